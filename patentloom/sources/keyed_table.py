@@ -1,0 +1,48 @@
+"""Upserts on plain Parquet."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from patentloom.sources.table_set import TableSet
+
+
+class KeyedTable:
+    """A table in which writing a key replaces all earlier rows of that key.
+
+    An upsert appends only the changed keys, and a reader takes each key's newest rows. After ``max_layers``
+    upserts the layers are folded into one, so the whole table is rewritten only that rarely.
+    """
+
+    def __init__(self, tables: TableSet, name: str, schema: str, keys: Sequence[str], max_layers: int = 32):
+        self.tables = tables
+        self.name = name
+        self.schema = f"{schema}, _layer bigint"
+        self.keys = list(keys)
+        self.max_layers = max_layers
+
+    def exists(self) -> bool:
+        return self.name in self.tables.version.folders
+
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, of all keys or of the keys found in ``only``."""
+        layers = self.tables.read(self.name, self.schema)
+        if only is not None:
+            layers = layers.join(only.select(*self.keys), self.keys, "left_semi")
+        return (self._newest(layers) if len(self.tables.folders(self.name)) > 1 else layers).drop("_layer")
+
+    def upsert(
+        self, rows: DataFrame, also_append: Mapping[str, DataFrame] | None = None, marks: Mapping[str, int] | None = None
+    ) -> None:
+        """Replace the rows of the keys in ``rows``, in one step with appends to other tables of the set."""
+        layer = rows.withColumn("_layer", F.lit(self.tables.version.number + 1).cast("long"))
+        if len(self.tables.folders(self.name)) < self.max_layers:
+            self.tables.write(append={self.name: layer, **(also_append or {})}, marks=marks)
+        else:
+            folded = self._newest(self.tables.read(self.name, self.schema).unionByName(layer))
+            self.tables.write(append=also_append, replace={self.name: folded}, marks=marks)
+
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))
+        return layers.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

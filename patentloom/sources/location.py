@@ -1,0 +1,66 @@
+"""The few file operations that Spark's readers and writers do not offer."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on any file system that the session can reach: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self._spark, f"{self}/{name}")
+
+    def __str__(self) -> str:
+        return self._fs.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._fs.isFile(self._path)
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def names(self) -> list[str]:
+        """The sorted names in this folder; none if it does not exist."""
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path)) if self.exists() else []
+
+    def mounted_path(self) -> str:
+        """The operating-system path, for libraries that cannot read through Hadoop."""
+        uri = self._fs.makeQualified(self._path).toUri()
+        if uri.getScheme() != "file":
+            raise ValueError(f"{self} must be on a file system that is mounted on every executor")
+        return uri.getPath()
+
+    def read_text(self) -> str:
+        stream = self._fs.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create(self, text: str) -> None:
+        """Write a new small file. An existing one is an error."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+
+    def move_if_free(self, target: "Location") -> bool:
+        """Rename this file to ``target`` unless that exists, and say whether it was moved."""
+        self._fs.mkdirs(target._path.getParent())
+        return not target.exists() and self._fs.rename(self._path, target._path)
+
+    def make_temporary_folder(self) -> None:
+        """Create this folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(str(self))
+        self._fs.mkdirs(self._path)
+        self._fs.deleteOnExit(self._path)

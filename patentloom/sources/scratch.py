@@ -1,0 +1,64 @@
+"""Intermediate results on shared storage.
+
+A result that is used twice, or that ends a step of an iteration, is written as Parquet below the folder
+that ``spark.checkpoint.dir`` names. Unlike a cache it survives the loss of an executor. Unlike a plain
+checkpoint it can be read by column and has a known size, from which Spark decides whether to broadcast it.
+"""
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from patentloom.sources.location import Location
+
+_folders: dict[tuple[str, str], str] = {}
+_folders_lock = threading.Lock()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in this application's own scratch folder, which lasts until the application ends."""
+    shared = _shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    with _folders_lock:
+        if key not in _folders:
+            folder = Location(spark, shared) / f"patentloom-{uuid.uuid4().hex}"
+            folder.make_temporary_folder()
+            _folders[key] = str(folder)
+    return f"{_folders[key]}/{label}-{uuid.uuid4().hex}"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if named:
+        return named
+    if not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return f"file://{tempfile.gettempdir()}"
+
+
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as read back. An existing ``path`` is an error."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
+    """Compute ``rows`` once, into the scratch folder, and cut their lineage."""
+    return save(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, with aggregates over all the rows taken in the same pass."""
+    observation = Observation()
+    written = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
+    return written, observation.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, with the number of rows."""
+    written, measures = materialize_measured(rows, n_rows=F.count("*"))
+    return written, measures["n_rows"]

@@ -1,0 +1,129 @@
+"""A folder of Parquet tables that change together or not at all.
+
+Every write goes to a new ``batch-*`` folder. It becomes visible when one small file is moved into
+``_versions``, listing the folders that now make up each table. A job that stops earlier leaves nothing
+that a reader sees, and no file is ever changed or removed, so running readers are safe too.
+
+One writer at a time is assumed. A writer that finds its version taken fails and can simply be rerun.
+"""
+
+import json
+import uuid
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from patentloom.session import concurrently
+from patentloom.sources.location import Location
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed the tables after this one had read them."""
+
+
+@dataclass(frozen=True)
+class Version:
+    number: int = 0
+    #: The folders of each table: relative to the root, or full addresses for tables adopted in place.
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    #: Progress that must change together with the tables, such as the last micro-batch a stream applied.
+    marks: dict[str, int] = field(default_factory=dict)
+
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few given rows, such as a report, which Spark reads without a Python task."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+class TableSet:
+    """The tables below ``root``, as of the version found on opening and this object's own writes."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = Location(spark, root)
+        self.version = self.version_at(self._latest_number())
+
+    def version_at(self, number: int) -> Version:
+        """An earlier version. Version 0 has no tables."""
+        return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
+
+    def folders(self, table: str, since: Version | None = None) -> list[str]:
+        """The addresses of a table's folders, oldest first, leaving out those it already had at ``since``."""
+        known = set(since.folders.get(table, ())) if since else set()
+        root = str(self.root)
+        listed = self.version.folders.get(table, ())
+        return [folder if ":/" in folder else f"{root}/{folder}" for folder in listed if folder not in known]
+
+    def read(self, table: str, schema: StructType | str, since: Version | None = None) -> DataFrame:
+        """A table's rows, or only those written after ``since``. A table never written is empty."""
+        folders = self.folders(table, since)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_table(self.spark, [], schema)
+
+    def write(
+        self,
+        append: Mapping[str, DataFrame] | None = None,
+        replace: Mapping[str, DataFrame] | None = None,
+        marks: Mapping[str, int] | None = None,
+    ) -> dict[str, int]:
+        """Append to some tables and replace others in one step, and return the rows written to each."""
+        append, replace = append or {}, replace or {}
+        frames = {**append, **replace}
+        batch = self.new_batch()
+        writes = [partial(_write_counting, rows, f"{batch}/{table}") for table, rows in frames.items()]
+        counts = dict(zip(frames, concurrently(self.spark, *writes), strict=True))
+        self.publish(
+            append={table: [f"{batch}/{table}"] if counts[table] else [] for table in append},
+            replace={table: [f"{batch}/{table}"] for table in replace},
+            marks=marks,
+        )
+        return counts
+
+    def new_batch(self) -> str:
+        """The address of an unused folder, to be filled and then published."""
+        return f"{self.root}/batch-{self.version.number + 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def publish(
+        self,
+        append: Mapping[str, list[str]] | None = None,
+        replace: Mapping[str, list[str]] | None = None,
+        marks: Mapping[str, int] | None = None,
+    ) -> None:
+        """Make completely written folders part of their tables. Without a change there is no new version."""
+        prefix = f"{self.root}/"
+        folders = {**self.version.folders, **{table: [] for table in replace or {}}}
+        for table, added in {**(append or {}), **(replace or {})}.items():
+            folders[table] = [*folders.get(table, ()), *(folder.removeprefix(prefix) for folder in added)]
+        version = Version(self.version.number + 1, folders, {**self.version.marks, **(marks or {})})
+        if (version.folders, version.marks) == (self.version.folders, self.version.marks):
+            return
+        draft = self.root / f"_drafts/{uuid.uuid4().hex}.json"
+        draft.create(json.dumps(asdict(version), indent=1))
+        if not draft.move_if_free(self._version_file(version.number)):
+            raise ConcurrentWriteError(f"another job wrote version {version.number} of {self.root}; run this one again")
+        self.version = version
+
+    def unused_batches(self) -> list[str]:
+        """The batch folders that the current version does not need, for a retention policy to act on."""
+        used = {folder.split("/")[0] for folders in self.version.folders.values() for folder in folders}
+        return [f"{self.root}/{name}" for name in self.root.names() if name.startswith("batch-") and name not in used]
+
+    def _version_file(self, number: int) -> Location:
+        return self.root / f"_versions/{number:09d}.json"
+
+    def _latest_number(self) -> int:
+        names = (self.root / "_versions").names()
+        return int(names[-1].removesuffix(".json")) if names else 0
+
+
+def _write_counting(rows: DataFrame, path: str) -> int:
+    observation = Observation()
+    rows.observe(observation, F.count("*").alias("n_rows")).write.parquet(path)
+    return observation.get["n_rows"]
