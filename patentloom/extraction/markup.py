@@ -54,6 +54,8 @@ _MARKUP = re.compile(
              | [!?/][^>]*+>? ))""",
     re.DOTALL | re.VERBOSE | re.ASCII,
 )
+# No character has such a number, and Python refuses to convert thousands of digits.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _TAG_NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?|(/>)""", re.ASCII)
 _OPENS, _CLOSES, _STANDS_ALONE = range(3)
@@ -105,23 +107,24 @@ class Page:
 
     def __init__(self, html: str, is_dutch: bool):
         self.is_dutch = is_dutch
-        pieces = _MARKUP.split(html)
+        pieces = _MARKUP.split(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self._tags = pieces[1::2]
         self._texts = [text and _text_node(unescape(text)) for text in pieces[2::2]]
         self._starts = starts = defaultdict(list)
         self._ends = ends = [len(self._tags)] * len(self._tags)
-        open_names, open_starts = [], []
+        open_elements, n_open = [], defaultdict(int)
         for at, (action, name, landmarks) in enumerate(map(_MEANINGS.__getitem__, self._tags)):
             if action == _CLOSES:
                 ends[at] = at
-                if open_names and (open_names[-1] == name or name in open_names):
-                    while open_names.pop() != name:
-                        ends[open_starts.pop()] = at
-                    ends[open_starts.pop()] = at
+                closed = None
+                while closed != name and n_open[name]:
+                    closed, start = open_elements.pop()
+                    n_open[closed] -= 1
+                    ends[start] = at
                 continue
             if action == _OPENS:
-                open_names.append(name)
-                open_starts.append(at)
+                open_elements.append((name, at))
+                n_open[name] += 1
             else:
                 ends[at] = at
             for landmark in landmarks:

@@ -12,7 +12,7 @@ from patentloom.operators.merges import citer_sightings, patent_changes
 from patentloom.operators.ordering import running_totals
 from patentloom.operators.stored import compacted, current_records, typed_patents
 from patentloom.schemas import FORWARD, MAIN_SHARD, PAGE_FIELDS, PATENTS, STORED_TABLES, TOTAL_FIELDS
-from patentloom.sources.crawl import read_captures
+from patentloom.sources.crawl import Crawl, read_captures
 from patentloom.sources.keyed_table import KeyedTable
 from patentloom.sources.location import Location
 from patentloom.sources.page_folder import as_captures, read_page_folder
@@ -33,6 +33,15 @@ def load_page_folder(
     return save(captures.coalesce(2 * spark.sparkContext.defaultParallelism), output)
 
 
+def adopt_tables(spark: SparkSession, folder: str, store: str) -> None:
+    """Make the stored tables of a crawl folder part of a store, where they lie and without copying them."""
+    crawl = Crawl(spark, folder)
+    paths = {table: crawl.path(table) for table in STORED_TABLES if Location(spark, crawl.path(table)).exists()}
+    if not paths:
+        raise FileNotFoundError(f"there is no stored table in {folder}")
+    PatentStore(spark, store).create().adopt(paths)
+
+
 def import_databases(spark: SparkSession, source: str, store: str, from_index: int = 0, to_index: int | None = None) -> DataFrame:
     """Import SQLite files into the store, and return the files that were skipped with their ``problem``.
 

@@ -10,6 +10,10 @@ from importlib.resources import files
 _SQL = files(__name__) / "sql"
 
 
+def has_reference_sql(query: str) -> bool:
+    return (_SQL / f"{query}.sql").is_file()
+
+
 def reference_sql(query: str) -> str:
     """The statement that must give the same rows as the named query, over views named after the crawl's tables."""
     shared, body = ((_SQL / f"{name}.sql").read_text(encoding="utf-8") for name in ("shared_terms", query))

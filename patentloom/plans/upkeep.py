@@ -1,12 +1,13 @@
 """Queries on the state of the store, and the jobs that maintain it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from patentloom.graph.edges import citer_counts
 from patentloom.jobs import maintenance
 from patentloom.operators import audits
-from patentloom.operators.merges import TRACKED_FIELDS
 from patentloom.operators.joins import stack
+from patentloom.operators.merges import TRACKED_FIELDS
 from patentloom.operators.stored import key_states, typed_patents
 from patentloom.schemas import FORWARD, PATENTS, STORED_TABLES
 from patentloom.sources.crawl import Crawl
@@ -47,7 +48,12 @@ def upsert_recaptured_patents(spark: SparkSession, folder: str) -> DataFrame:
     output = crawl.output("latest")
     changes = maintenance.upsert_patents(spark, crawl.new_store(PATENTS).path, crawl.path("captures"), output)
     merged = maintenance.latest_patents(spark, output).read().join(changes, "publication_number", "left")
-    return merged.fillna("kept", ["action"]).select("publication_number", "action", *TRACKED_FIELDS, "previous_status")
+    return merged.select(
+        "publication_number",
+        F.coalesce("action", F.lit("kept")).alias("action"),
+        *TRACKED_FIELDS,
+        F.nvl2("action", "previous_status", "status").alias("previous_status"),
+    )
 
 
 def merge_forward_citations(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,13 +115,13 @@ class ExportFolder:
         """The shards of which all four tables have been exported."""
         return self.manifest().groupBy("shard").count().where(F.col("count") == len(STORED_TABLES)).select("shard")
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, **options) -> DataFrame:
         """The records of a table's current exports, with their shard. An empty field comes back as null."""
         schema = stored_schema(table)
         folders = self.tables.folders("csv")
         if not folders:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(stored_schema(table).add("table_name", StringType())).options(**CSV_READ_OPTIONS)
+        reader = self.spark.read.schema(stored_schema(table).add("table_name", StringType())).options(**CSV_READ_OPTIONS, **options)
         batches = union_all(reader.csv(folder).withColumn("batch", F.lit(folder.split("/")[-2])) for folder in folders)
         records = batches.where(F.col("table_name") == table).fillna("", ["shard"])
         if len(folders) > 1:
@@ -129,8 +129,11 @@ class ExportFolder:
         return records.select(*schema.names)
 
     def record_counts(self) -> DataFrame:
-        """``csv_rows`` of each exported shard and table, counted on the files themselves."""
-        found = shard_row_counts({table: self.read(table) for table in STORED_TABLES})
+        """``csv_rows`` of each exported shard and table, counted on the files themselves.
+
+        A file that cannot be decompressed counts as far as it could be read, and so shows as a shortfall.
+        """
+        found = shard_row_counts({table: self.read(table, ignoreCorruptFiles=True) for table in STORED_TABLES})
         exported = self.manifest().select("shard", "table_name").join(found, ["shard", "table_name"], "left")
         return exported.select("shard", "table_name", F.coalesce("n_rows", F.lit(0)).alias("csv_rows"))
 

@@ -62,7 +62,7 @@ def parse_list_files(files: DataFrame) -> DataFrame:
     separator = _by_country("separator")
     delivered = first_per(files, ["file_name"], [F.lit(0)])
     split = delivered.select(
-        "file_name", "country", csv_records(F.regexp_replace("content", r"\A﻿", ""), separator).alias("records")
+        "file_name", "country", csv_records(F.regexp_replace("content", r"\A\ufeff", ""), separator).alias("records")
     ).withColumn("header", csv_fields(F.get("records", 0), separator))
 
     wanted = {"raw_key": _by_country("key"), "year": F.lit("year"), "firm": F.lit("firm")}
