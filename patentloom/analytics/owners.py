@@ -7,7 +7,7 @@ from patentloom.functions.cells import present, readable_count
 from patentloom.functions.text import ascii_upper, squeeze
 from patentloom.graph.components import connected_groups
 from patentloom.graph.edges import citation_edges, citer_counts, dated_links
-from patentloom.operators.joins import lookup
+from patentloom.operators.joins import fan_out, lookup
 from patentloom.operators.ordering import top_per
 from patentloom.operators.stored import current_records
 from patentloom.operators.worklist import list_years
@@ -41,7 +41,8 @@ def harmonize_assignees(mentions: DataFrame) -> DataFrame:
     """
     spellings = mentions.groupBy("assignee").agg(F.count("*").alias("n_rows"))
     spellings = materialize(spellings.withColumn("name_key", name_key(F.col("assignee"))))
-    groups = connected_groups(one_edit_links(spellings.select("name_key").distinct())).withColumnRenamed("node", "name_key")
+    keys = fan_out(spellings.select("name_key"), "name_key").distinct()
+    groups = connected_groups(one_edit_links(keys)).withColumnRenamed("node", "name_key")
     grouped = materialize(spellings.join(groups, "name_key", "left").withColumn("group", F.coalesce("group", "name_key")))
     leaders = grouped.groupBy("group").agg(F.min_by("assignee", F.struct(-F.col("n_rows"), "assignee")).alias("canonical"))
     return lookup(grouped, leaders, "group").select(*spellings.columns, "canonical")

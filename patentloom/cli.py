@@ -36,6 +36,7 @@ JOBS = {
     "adopt": maintenance.adopt_tables,
     "import-databases": maintenance.import_databases,
     "compact": maintenance.compact_store,
+    "unused-batches": maintenance.unused_batches,
     "upsert": maintenance.upsert_patents,
     "merge-citations": maintenance.merge_forward_citations,
     "export": delivery.export_main,

@@ -45,8 +45,10 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ASCII_SPACE = " \t\n\f\r"
 _INSIDE_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 # A comment, a script or a style is one piece of markup with its content, so nothing in it is text or a tag.
+# The second line is only a short cut for the plainest start tags, which make up most of a page.
 _MARKUP = re.compile(
     rf"""(<(?: /[A-Za-z][^>]*+>?
+             | (?!script|style)[a-z]++(?:>|[ ][a-z]++="[^"]*+">)
              | (?i:script)(?=[\s/>]).*?(?:</(?i:script)(?:[\s/][^>]*+)?>|\Z)
              | (?i:style)(?=[\s/>]).*?(?:</(?i:style)(?:[\s/][^>]*+)?>|\Z)
              | [A-Za-z]{_INSIDE_TAG}>?
@@ -109,7 +111,7 @@ class Page:
         self.is_dutch = is_dutch
         pieces = _MARKUP.split(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self._tags = pieces[1::2]
-        self._texts = [text and _text_node(unescape(text)) for text in pieces[2::2]]
+        self._texts = [_text_node(unescape(text)) if "&" in text or text.isspace() else text for text in pieces[2::2]]
         self._starts = starts = defaultdict(list)
         self._ends = ends = [len(self._tags)] * len(self._tags)
         open_elements, n_open = [], defaultdict(int)

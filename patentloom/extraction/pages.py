@@ -22,7 +22,7 @@ from patentloom.functions.patents import (
     literature_title,
     parenthesised_count,
 )
-from patentloom.functions.text import WHITESPACE, fold_fragments, scrub, strip
+from patentloom.functions.text import ANY_WHITESPACE, fold_fragments, scrub, strip
 from patentloom.schemas import CITATION_LISTS, LITERATURE_FIELDS, PAGE_FIELDS, PLACEHOLDER
 
 #: Every field of a nested record: the patent's own fields and its three citation lists.
@@ -30,7 +30,7 @@ RECORD_FIELDS = (*PAGE_FIELDS, *CITATION_LISTS.values())
 
 NOT_FOUND_TITLE = "Error 404"
 #: How the header row and the family divider of a citation table begin.
-_NOT_AN_ENTRY = rf"\A[{WHITESPACE}]*+(?:Publication|Family)"
+_NOT_AN_ENTRY = rf"\A{ANY_WHITESPACE}*+(?:Publication|Family)"
 #: The cells of a citation row are number, priority date, publication date, assignee and title.
 _CITATION_CELLS = 5
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Unicode white space, the no-break space included, and the separators U+001C to U+001F.
 WHITESPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+#: The same characters in a regular expression.
+ANY_WHITESPACE = r"[\t-\r\x1c-\x20\x85\p{Z}]"
 
 
 def strip(text: Column) -> Column:
@@ -23,7 +25,7 @@ def scrub(text: Column) -> Column:
 
 def squeeze(text: Column) -> Column:
     """Reduce each run of white space to one space, and strip the ends."""
-    return F.trim(F.regexp_replace(text, f"[{WHITESPACE}]+", " "))
+    return F.trim(F.regexp_replace(text, f"{ANY_WHITESPACE}+", " "))
 
 
 def fold_fragments(fragments: Column) -> Column:

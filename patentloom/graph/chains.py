@@ -13,13 +13,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.cells import valid_date
 from patentloom.graph.edges import citation_edges
 from patentloom.session import concurrently
-from patentloom.sources.scratch import materialize, materialize_measured, scratch_path
+from patentloom.sources.scratch import GrowingTable, materialize, materialize_measured
 
 #: The most edges that one task may walk, and the largest share of all edges.
 MAX_TASK_EDGES = 1_000_000
@@ -29,7 +30,7 @@ MAX_TASK_SHARE = 0.2
 _DAY_BITS = 23
 #: Logarithms of path counts are summed in brackets of this width, inside which ``exp`` cannot overflow.
 _BRACKET = 500.0
-_VALUES = "node string, value double"
+_VALUES = "node bigint, value double"
 
 
 def document_dates(all_links: DataFrame) -> DataFrame:
@@ -38,22 +39,28 @@ def document_dates(all_links: DataFrame) -> DataFrame:
     return dates.where(F.col("published").isNotNull())
 
 
-def dated_edges(all_links: DataFrame) -> DataFrame:
-    """The edges from a later to a strictly earlier document, with ``citing_date`` and ``cited_date``."""
-    dates = materialize(document_dates(all_links))
-    edges = citation_edges(all_links).join(dates.toDF("citing", "citing_date"), "citing").join(dates.toDF("cited", "cited_date"), "cited")
-    return materialize(edges.where(F.col("citing_date") > F.col("cited_date")))
+def dated_graph(all_links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The dated documents, each with an integer ``node``, and the edges from a later to a strictly earlier one.
+
+    An edge has ``citing``, ``citing_date`` and ``citing_node``, and the same for ``cited``.
+    """
+    documents, edges = concurrently(
+        all_links.sparkSession,
+        lambda: materialize(document_dates(all_links).withColumn("node", F.monotonically_increasing_id())),
+        lambda: materialize(citation_edges(all_links)),
+    )
+    for end in ("citing", "cited"):
+        edges = edges.join(documents.toDF(end, f"{end}_date", f"{end}_node"), end)
+    return documents, materialize(edges.where(F.col("citing_date") > F.col("cited_date")))
 
 
 def chain_depths(all_links: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """For each document of a dated edge, the ``depth`` of the longest chain of prior art behind it."""
-    edges = dated_edges(all_links)
-    depths = _sweep(_steps(edges, "cited", "citing", 1), _LONGEST_PATH, max_task_edges)
-    ends = F.array(*[F.struct(F.col(end).alias("node"), F.col(f"{end}_date").alias("published")) for end in ("citing", "cited")])
-    known = edges.select(F.inline(ends), F.lit(0.0).alias("value")).unionByName(depths, allowMissingColumns=True)
-    return known.groupBy(F.col("node").alias("document")).agg(
-        F.max("published").alias("published"), F.max("value").cast("int").alias("depth")
-    )
+    documents, edges = dated_graph(all_links)
+    values = _sweep(_steps(edges, "cited", "citing", 1), _LONGEST_PATH, max_task_edges)
+    known = values.unionByName(edges.select(F.col("cited_node").alias("node"), F.lit(0.0).alias("value")))
+    depths = known.groupBy("node").agg(F.max("value").cast("int").alias("depth"))
+    return documents.join(depths, "node").drop("node")
 
 
 def main_path_weights(all_links: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
@@ -62,13 +69,14 @@ def main_path_weights(all_links: DataFrame, max_task_edges: int = MAX_TASK_EDGES
     This is the search path count (Batagelj, 2003): the chains that lead to the citing end times those that
     go on from the cited end. Counts grow exponentially with chain length, so they are kept as logarithms.
     """
-    edges = dated_edges(all_links)
+    _, edges = dated_graph(all_links)
     leading, following = concurrently(
         edges.sparkSession,
         lambda: materialize(_total_counts(_sweep(_steps(edges, "citing", "cited", -1), _PATH_COUNT, max_task_edges))),
         lambda: materialize(_total_counts(_sweep(_steps(edges, "cited", "citing", 1), _PATH_COUNT, max_task_edges))),
     )
-    counted = edges.join(leading.toDF("citing", "leading"), "citing", "left").join(following.toDF("cited", "following"), "cited", "left")
+    counted = edges.join(leading.toDF("citing_node", "leading"), "citing_node", "left")
+    counted = counted.join(following.toDF("cited_node", "following"), "cited_node", "left")
     chains = F.coalesce("leading", F.lit(0.0)) + F.coalesce("following", F.lit(0.0))
     counted, measured = materialize_measured(
         counted.select("citing", "cited", chains.alias("chains"), F.col("leading").isNull().alias("starts_chain")),
@@ -111,26 +119,26 @@ def _steps(edges: DataFrame, source: str, target: str, direction: int) -> DataFr
         return F.unix_date(f"{end}_date") * direction + (1 << (_DAY_BITS - 1))
 
     return edges.select(
-        F.col(source).alias("source"), day(source).alias("source_day"), F.col(target).alias("node"), day(target).alias("day")
+        F.col(f"{source}_node").alias("source"),
+        day(source).alias("source_day"),
+        F.col(f"{target}_node").alias("node"),
+        day(target).alias("day"),
     )
 
 
 def _sweep(steps: DataFrame, recurrence: _Recurrence, max_task_edges: int) -> DataFrame:
     """Rows of ``node`` and ``value`` that combine to the value of each node that has a predecessor."""
-    spark = steps.sparkSession
     bands = _bands(steps, max_task_edges)
     if len(bands) > 16:
         # Sorted by day, the files let each band skip the steps of all others.
         steps = materialize(steps.orderBy("day", "node", "source"))
-    folders, settled = [], steps.select("node", F.lit(0.0).alias("value")).limit(0)
+    settled = GrowingTable(steps.select("node", F.lit(0.0).alias("value")).limit(0))
     for first_day, last_day in bands:
         arriving = steps.where(F.col("day").between(first_day, last_day))
-        entering = arriving.where(F.col("source_day") < first_day).join(settled.toDF("source", "value"), "source", "left")
+        entering = arriving.where(F.col("source_day") < first_day).join(settled.whole().toDF("source", "value"), "source", "left")
         seeds = recurrence.reduce(entering.select("node", (F.coalesce("value", F.lit(0.0)) + recurrence.step).alias("value")))
-        folders.append(scratch_path(spark, "band"))
-        seeds.unionByName(_walk(arriving.where(F.col("source_day") >= first_day), seeds, recurrence)).write.parquet(folders[-1])
-        settled = spark.read.schema(_VALUES).parquet(*folders)
-    return settled
+        settled.append(seeds.unionByName(_walk(arriving.where(F.col("source_day") >= first_day), seeds, recurrence)))
+    return settled.whole()
 
 
 def _bands(steps: DataFrame, max_task_edges: int) -> list[tuple[int, int]]:
@@ -157,17 +165,17 @@ def _walk(inner: DataFrame, seeds: DataFrame, recurrence: _Recurrence) -> DataFr
     """What the steps inside one band add to their nodes, given what their sources received from outside."""
     step, combine = recurrence.step, recurrence.combine
 
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values, added = {}, {}
         for batch in batches:
-            for source, node, value in zip(batch["source"], batch["node"], batch["value"]):
-                if isinstance(source, str):
+            for source, node, value in zip(*batch.to_pydict().values()):
+                if source is not None:
                     value = values.get(source, 0.0) + step
                     added[node] = combine(added[node], value) if node in added else value
                 values[node] = combine(values[node], value) if node in values else value
         if added:
-            yield pd.DataFrame({"node": added.keys(), "value": added.values()})
+            yield pa.record_batch({"node": list(added), "value": list(added.values())})
 
     needed = seeds.join(inner.select(F.col("source").alias("node")), "node", "left_semi")
     in_order = inner.unionByName(needed, allowMissingColumns=True).repartition(1).sortWithinPartitions(F.asc_nulls_first("day"))
-    return in_order.select("source", "node", "value").mapInPandas(walk, _VALUES)
+    return in_order.select("source", "node", "value").mapInArrow(walk, _VALUES)

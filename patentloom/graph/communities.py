@@ -8,9 +8,12 @@ that pays. Every step is a join or an aggregate that is combined before its shuf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.graph.components import compose, named_groups, regroup
+from patentloom.graph.components import both_ways, compose, named_groups, regroup, undirected
+from patentloom.graph.edges import numbered_graph
 from patentloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
+_NUDGE = 1e-7
+
 
 def technology_communities(edges: DataFrame, sweeps: int = 3, min_gain: float = 0.05) -> DataFrame:
     """The ``community`` of every document. Communities grow only along edges, so none spans two components.
@@ -18,9 +21,8 @@ def technology_communities(edges: DataFrame, sweeps: int = 3, min_gain: float =
     Each level makes ``sweeps`` passes of moves. The search ends with the first level that adds less than
     ``min_gain`` to the modularity, relative to what was reached before.
     """
-    pairs = edges.select(F.least("citing", "cited").alias("a"), F.greatest("citing", "cited").alias("b")).distinct()
-    both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    arcs, total = materialize_counted(pairs.select(F.inline(both_ways), F.lit(1).cast("long").alias("weight")))
+    documents, pairs = numbered_graph(edges)
+    arcs, total = materialize_counted(both_ways(undirected(pairs)).withColumn("weight", F.lit(1).cast("long")))
     nodes, modularity = _nodes(arcs, total)
     levels = [nodes.withColumn("group", F.col("node"))]
     while total:
@@ -34,7 +36,7 @@ def technology_communities(edges: DataFrame, sweeps: int = 3, min_gain: float =
         if reached - modularity <= min_gain * abs(modularity):
             break
         modularity = reached
-    return named_groups(compose(levels[1:] or levels), "community")
+    return named_groups(compose(levels[1:] or levels), documents, "community")
 
 
 def _nodes(arcs: DataFrame, total: int) -> tuple[DataFrame, float]:
@@ -51,12 +53,17 @@ def _gain(weight: Column, volume: Column, total: int) -> Column:
     return weight - F.col("degree") * (volume / total)
 
 
+def _tie_breaker(group: str) -> Column:
+    """A tiny fixed preference among communities. Ordering by one number keeps the choice a hash aggregate."""
+    return F.xxhash64(group) * (_NUDGE / 2**64)
+
+
 def _seed_groups(arcs: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
     """The first pass. Nodes move only towards a heavier neighbour, so no two can just swap places."""
     neighbours = arcs.join(nodes.toDF("a", "degree"), "a").join(nodes.toDF("b", "volume"), "b")
     gain = _gain(F.col("weight"), F.col("volume"), total)
     is_heavier = (F.col("volume") > F.col("degree")) | ((F.col("volume") == F.col("degree")) & (F.xxhash64("b") > F.xxhash64("a")))
-    best = F.max_by("b", F.when(is_heavier & (gain > 0), F.struct(gain, F.xxhash64("b"))))
+    best = F.max_by("b", F.when(is_heavier & (gain > 0), gain + _tie_breaker("b")))
     return materialize(neighbours.groupBy("a", "degree").agg(F.coalesce(best, "a").alias("group")).withColumnRenamed("a", "node"))
 
 
@@ -70,6 +77,6 @@ def _move(arcs: DataFrame, groups: DataFrame, total: int, takes_turn: Column) ->
 
     is_own = F.col("group") == F.col("own")
     gain = _gain(F.col("weight"), F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0), total)
-    best = F.max_by("group", F.struct(gain, is_own, F.xxhash64("group")))
+    best = F.max_by("group", gain + F.when(is_own, _NUDGE).otherwise(_tie_breaker("group")))
     moved = options.join(volumes, "group").join(members, "a").groupBy("a", "degree").agg(best.alias("group"))
     return materialize(moved.withColumnRenamed("a", "node"))

@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.graph.edges import numbered_graph
 from patentloom.operators.joins import lookup
 from patentloom.sources.scratch import materialize, materialize_counted
 
@@ -12,21 +13,31 @@ from patentloom.sources.scratch import materialize, materialize_counted
 def connected_groups(pairs: DataFrame) -> DataFrame:
     """``node`` and ``group`` for both columns of ``pairs``; nodes that a path joins have the same group.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): each node moves to the neighbour with the lowest
-    hash, and the graph of what they moved to is contracted in turn until no edge is left. It shrinks by a
-    constant factor per step whatever its shape, so even a long chain takes logarithmically many steps.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Nodes are ranked by a fresh hash, each
+    moves towards a low-ranked node nearby, and the graph of what they moved to is contracted in turn until no
+    edge is left. It shrinks by a constant factor per step, so even a long chain takes few steps.
     """
     edges, moves = materialize(pairs.toDF("a", "b")), []
     for step in count():
-        ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-        lowest = F.when(F.xxhash64(F.lit(step), "a") <= F.xxhash64(F.lit(step), "b"), F.col("a")).otherwise(F.col("b"))
-        moves.append(materialize(ends.groupBy("node").agg(F.min_by(lowest, F.xxhash64(F.lit(step), lowest)).alias("group"))))
-        between = regroup(edges, moves[-1]).where(F.col("a") != F.col("b"))
-        edges, n_edges = materialize_counted(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        rank_a, rank_b = (F.xxhash64(F.lit(step), end) for end in "ab")
+        lowest = materialize(both_ways(edges).groupBy("a").agg(F.min_by("b", rank_b).alias("b")))
+        downhill = lowest.select("a", F.when(rank_b < rank_a, F.col("b")).otherwise(F.col("a"))).toDF("node", "group")
+        # The first hop is taken even uphill, which brings all the leaves of a hub together in one step.
+        moves.append(materialize(compose([lowest.toDF("node", "group"), downhill, downhill, downhill])))
+        edges, n_edges = materialize_counted(undirected(regroup(edges, moves[-1])))
         if not n_edges:
-            break
-    # A node that has lost its last edge keeps its name, which no node of a later step can have.
-    return compose(moves)
+            return compose(moves)
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair once from ``a`` to ``b`` and once the other way round."""
+    return pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+
+
+def undirected(pairs: DataFrame) -> DataFrame:
+    """Each pair of different nodes once, with ``a`` below ``b``."""
+    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
 def regroup(edges: DataFrame, groups: DataFrame) -> DataFrame:
@@ -37,7 +48,10 @@ def regroup(edges: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def compose(levels: list[DataFrame]) -> DataFrame:
-    """The top group of each bottom node, where each level groups the groups of the one before it."""
+    """The top group of each bottom node, where each level groups the groups of the one before it.
+
+    A group that the next level does not mention stays as it is.
+    """
     top = levels[-1].select("node", "group")
     for level in reversed(levels[:-1]):
         above = top.select(F.col("node").alias("group"), F.col("group").alias("above"))
@@ -45,13 +59,14 @@ def compose(levels: list[DataFrame]) -> DataFrame:
     return top
 
 
-def named_groups(groups: DataFrame, name: str) -> DataFrame:
-    """Each ``document`` with the smallest key of its group, as ``name``, and the group's ``n_documents``."""
-    groups = materialize(groups)
-    summary = groups.groupBy("group").agg(F.min("node").alias(name), F.count("*").alias("n_documents"))
-    return lookup(groups, summary, "group").select(F.col("node").alias("document"), name, "n_documents")
+def named_groups(groups: DataFrame, documents: DataFrame, name: str) -> DataFrame:
+    """Each ``document`` with the smallest key of its node's group, as ``name``, and the group's ``n_documents``."""
+    members = materialize(groups.join(documents, "node").select("document", "group"))
+    summary = members.groupBy("group").agg(F.min("document").alias(name), F.count("*").alias("n_documents"))
+    return lookup(members, summary, "group").drop("group")
 
 
 def citation_components(edges: DataFrame) -> DataFrame:
     """The connected ``component`` of every document, whatever the direction of the citations."""
-    return named_groups(connected_groups(edges.select("citing", "cited")), "component")
+    documents, pairs = numbered_graph(edges)
+    return named_groups(connected_groups(pairs), documents, "component")

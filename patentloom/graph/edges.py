@@ -7,6 +7,7 @@ from patentloom.functions.cells import valid_date
 from patentloom.functions.patents import document_key
 from patentloom.operators.joins import stack
 from patentloom.schemas import PLACEHOLDER
+from patentloom.sources.scratch import materialize
 
 
 def links(citations: DataFrame) -> DataFrame:
@@ -57,6 +58,18 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def numbered_graph(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``degrees`` with a unique integer ``node`` per document, and the edges from node ``a`` to node ``b``.
+
+    Iterative algorithms join and group many times, which is much cheaper on integers than on text.
+    """
+    edges = materialize(edges)
+    documents = materialize(degrees(edges).withColumn("node", F.monotonically_increasing_id()))
+    nodes = documents.select("document", "node")
+    pairs = edges.join(nodes.toDF("citing", "a"), "citing").join(nodes.toDF("cited", "b"), "cited")
+    return documents, pairs.select("a", "b")
+
+
 def citer_counts(forward: DataFrame) -> DataFrame:
     """``n_citers`` of each patent: the distinct documents among its forward links."""
     return links(forward).groupBy("publication_number").agg(F.count_distinct("document").alias("n_citers"))

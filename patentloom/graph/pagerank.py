@@ -3,32 +3,60 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.graph.edges import degrees
-from patentloom.sources.scratch import materialize, materialize_counted, materialize_measured
+from patentloom.graph.edges import numbered_graph
+from patentloom.operators.joins import fan_out
+from patentloom.sources.scratch import GrowingTable, materialize
+
+#: A longer reference list is salted into parts of about this size, so that it does not land in one task.
+_PART_SIZE = 100_000
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``n_citers`` and the PageRank ``score`` of every document after a fixed number of iterations.
 
-    A score is a part that is the same for all documents plus what arrived along edges. Only the second part
-    is a table, and only cited documents are in it. Scores sum to 1, so the total of that table, measured
-    while it is written, also tells what the documents without references spread over everyone.
+    Each iteration moves the scores one edge on, and hands what damping and documents without references took
+    out to everyone equally. A score is therefore a sum of such hand-outs, each having travelled some number
+    of steps. Spark follows a wave of one unit per document along the edges. The sizes of the hand-outs follow
+    from the wave's totals, since scores sum to 1, so nothing is ever sent to all documents.
     """
-    edges = materialize(edges)
-    documents, n_documents = materialize_counted(degrees(edges))
-    senders = documents.select(F.col("document").alias("citing"), "n_references", "n_citers")
-    # Uncited documents always hold just the common part, so all their edges into a document act as one.
-    sender = F.when(F.col("n_citers") > 0, F.col("citing")).alias("document")
-    shares = materialize(edges.join(senders, "citing").groupBy(sender, "cited").agg(F.sum(1 / F.col("n_references")).alias("share")))
-    from_uncited = shares.where(F.col("document").isNull()).withColumn("arrived", F.lit(0.0))
-    from_cited = shares.where(F.col("document").isNotNull())
-
-    common, arrived = 1 / max(n_documents, 1), documents.select("document", F.lit(0.0).alias("arrived")).limit(0)
-    for _ in range(iterations if n_documents else 0):
-        sent = from_cited.join(arrived, "document", "left").fillna(0.0).unionByName(from_uncited)
-        received = damping * F.sum((common + F.col("arrived")) * F.col("share"))
-        arrived = sent.groupBy(F.col("cited").alias("document")).agg(received.alias("arrived"))
-        arrived, measured = materialize_measured(arrived, total=F.sum("arrived"))
-        common = (1 - measured["total"]) / n_documents
-    scored = documents.join(arrived, "document", "left").fillna(0.0)
-    return scored.select("document", "n_citers", (common + F.col("arrived")).alias("score"))
+    documents, pairs = numbered_graph(edges)
+    documents = documents.withColumn("n_parts", F.floor(F.col("n_references") / _PART_SIZE) + 1)
+    targets = documents.select(F.col("node").alias("b"), F.col("n_parts").alias("b_parts"))
+    shares = materialize(
+        pairs.withColumnRenamed("a", "node")
+        .join(documents, "node")
+        .join(targets, "b")
+        .withColumns({"part": F.pmod("b", "n_parts"), "share": damping / F.col("n_references")})
+        .select("node", "part", "b", "b_parts", "share", "n_citers")
+    )
+    # Nothing ever arrives at an uncited document, so its edges are done after the first step. The others
+    # are partitioned once and kept, so that each further step shuffles only the wave.
+    onward = fan_out(shares.where(F.col("n_citers") > 0), "node", "part").sortWithinPartitions("node", "part").persist()
+
+    waves = GrowingTable(documents.select("node", "n_parts", F.lit(0).alias("step"), F.lit(1.0).alias("amount")))
+    totals = [max(documents.count(), 1)]
+    try:
+        for step in range(iterations):
+            wave = _advance(waves.newest(), onward if step else shares)
+            totals.append(waves.append(wave, total=F.sum("amount"))["total"] or 0.0)
+    finally:
+        onward.unpersist()
+
+    score = F.sum(F.col("amount") * F.get(F.lit(_hand_outs(totals)), F.col("step")))
+    scores = waves.whole().groupBy("node").agg(score.alias("score"))
+    return documents.join(scores, "node").select("document", "n_citers", "score")
+
+
+def _advance(wave: DataFrame, shares: DataFrame) -> DataFrame:
+    senders = wave.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    arriving = shares.join(senders, ["node", "part"]).groupBy("b", "b_parts", F.col("step") + 1)
+    return arriving.agg(F.sum(F.col("amount") * F.col("share"))).toDF(*wave.columns)
+
+
+def _hand_outs(totals: list[float]) -> list[float]:
+    """What every document was handed 0, 1, 2 and more iterations before the end, given the wave's totals."""
+    sizes = []
+    for _ in totals:
+        travelling = sum(size * total for size, total in zip(sizes, totals[1:]))
+        sizes.insert(0, (1 - travelling) / totals[0])
+    return sizes

@@ -1,12 +1,9 @@
 """What builds on a document, directly and through others."""
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import union_all
-from patentloom.sources.scratch import materialize, materialize_counted
+from patentloom.sources.scratch import GrowingTable, materialize
 from patentloom.sources.table_set import small_table
 
 
@@ -21,16 +18,13 @@ def citation_generations(edges: DataFrame, root: str | None = None) -> DataFrame
         start = edges.groupBy("cited").count().orderBy(F.desc("count"), "cited").limit(1).select(F.col("cited").alias("document"))
     else:
         start = small_table(edges.sparkSession, [(root,)], "document string")
-    generations = [materialize(start.withColumns({"generation": F.lit(0), "via": F.lit(None).cast("string")}))]
-    for generation in count(1):
-        frontier = generations[-1].select(F.col("document").alias("cited"))
-        citers = edges.join(frontier, "cited", "left_semi").groupBy(F.col("citing").alias("document"))
-        reached = citers.agg(F.lit(generation).alias("generation"), F.min("cited").alias("via"))
-        new, n_new = materialize_counted(reached.join(union_all(generations), "document", "left_anti"))
-        if not n_new:
-            return union_all(generations)
-        # A very long chain of generations would otherwise make the plan grow without end.
-        generations = [materialize(union_all(generations)), new] if len(generations) >= 32 else [*generations, new]
+    found = GrowingTable(start.withColumns({"generation": F.lit(0), "via": F.lit(None).cast("string")}))
+    while True:
+        frontier = found.newest().select(F.col("document").alias("cited"), "generation")
+        citers = edges.join(frontier, "cited").groupBy(F.col("citing").alias("document"))
+        reached = citers.agg((F.max("generation") + 1).alias("generation"), F.min("cited").alias("via"))
+        if not found.append(reached.join(found.whole(), "document", "left_anti"))["n_rows"]:
+            return found.whole()
 
 
 def approx_indirect_citers(edges: DataFrame, steps: int = 3, precision: int = 11) -> DataFrame:

@@ -17,7 +17,7 @@ from patentloom.extraction.pages import RECORD_FIELDS, parse_pages, rejected_pag
 from patentloom.extraction.records import as_stored, citation_rows, tombstones
 from patentloom.functions.cells import present
 from patentloom.functions.patents import is_tombstone
-from patentloom.operators.attempts import captures_of, with_decisions
+from patentloom.operators.attempts import captures_of, patent_outcome, resolve_attempts
 from patentloom.operators.joins import stack
 from patentloom.operators.ordering import first_per, running_totals
 from patentloom.operators.stored import keyed, stored_keys
@@ -25,13 +25,15 @@ from patentloom.operators.worklist import SHARD_SIZE, check_range, first_mention
 from patentloom.schemas import CITATION_LISTS, FETCH_ORDER, MAIN_SHARD, PATENTS, TOTAL_FIELDS
 from patentloom.session import concurrently
 from patentloom.sources.crawl import read_captures
-from patentloom.sources.scratch import materialize
+from patentloom.sources.scratch import materialize, measured, scratch_scope
 from patentloom.sources.store import ORIGINS, REJECTS, PatentStore
 from patentloom.sources.table_set import Version
 from patentloom.sources.worklists import PREPARED_LIST, country_list, read_worklist
 
 log = logging.getLogger(__name__)
 
+_CAPTURED_OUTCOMES = ("fetch_error", "not_found", "incomplete", "rejected", "ok")
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -150,13 +152,12 @@ def _lowest_positions(positions: DataFrame) -> DataFrame:
     return first_per(patents, ["shard", "publication_number", "original_number"], ["row_idx"])
 
 
-def unfinished(listed: DataFrame, patents: DataFrame, policy: Policy) -> DataFrame:
-    """The listed patents that may still gain a row, and whether each ``has_tombstone``."""
+def with_progress(listed: DataFrame, patents: DataFrame, policy: Policy) -> DataFrame:
+    """Add to each listed patent whether it ``is_pending``, and whether it has nothing but a tombstone so far."""
     key = ["publication_number", "shard"] if policy.per_shard else ["publication_number"]
-    progress = keyed(patents).groupBy(*key).agg(F.bool_and(is_tombstone(F.col("status"))).alias("only_tombstones"))
-    is_new = F.col("only_tombstones").isNull()
-    is_open = is_new | F.col("only_tombstones") if policy.retry_not_found else is_new
-    return listed.join(progress, key, "left").where(is_open).select(*listed.columns, (~is_new).alias("has_tombstone"))
+    progress = keyed(patents).groupBy(*key).agg(F.bool_and(is_tombstone(F.col("status"))).alias("has_tombstone"))
+    is_pending = F.col("has_tombstone").isNull() | (F.col("has_tombstone") & policy.retry_not_found)
+    return listed.join(progress, key, "left").withColumn("is_pending", is_pending).fillna(False, ["has_tombstone"])
 
 
 def ingest(store: PatentStore, listed: DataFrame, captures: DataFrame, policy: Policy) -> IngestReport:
@@ -165,45 +166,57 @@ def ingest(store: PatentStore, listed: DataFrame, captures: DataFrame, policy: P
     ``listed`` has one row per ``shard`` and ``publication_number``, with the ``original_number`` to store
     and the ``row_idx`` by which new rows are numbered.
     """
-    store.create()
-    pending, last_ids = concurrently(
-        store.spark, lambda: materialize(unfinished(listed, store.table(PATENTS), policy)), store.last_ids
-    )
-    list_sizes = {f"n_{name}": F.array_size(name) for name in CITATION_LISTS.values()}
-    pages = materialize(parse_pages(captures_of(captures, pending), RECORD_FIELDS).withColumns(list_sizes), "pages")
+    with scratch_scope(store.spark):
+        report = _append_gains(store.create(), listed, captures, policy)
+    log.info("ingested into %s: %s", store.path, report)
+    return report
+
+
+def _append_gains(store: PatentStore, listed: DataFrame, captures: DataFrame, policy: Policy) -> IngestReport:
+    progress = with_progress(listed, store.table(PATENTS), policy)
+    progress, listing = measured(progress, n_listed=F.count("*"), n_pending=F.count_if("is_pending"))
+    pending, last_ids = concurrently(store.spark, lambda: materialize(progress.where("is_pending")), store.last_ids)
+
+    sizes = {f"n_{name}": F.array_size(name) for name in CITATION_LISTS.values()}
+    pages = materialize(parse_pages(captures_of(captures, pending), RECORD_FIELDS).withColumns(sizes), "pages")
+    gains, tally = _decide(pending, pages, policy)
 
-    is_record = F.col("result") == "record"
-    gains_row = is_record | ((F.col("result") == "tombstone") & ~F.col("has_tombstone") & F.lit(policy.retry_not_found))
-    decided = with_decisions(pending, pages, policy.order).withColumn("gains_row", gains_row)
     rejects = rejected_pages(pages).join(pending, "publication_number", "left_semi")
-    rejects = rejects.join(store.table(REJECTS), "capture_id", "left_anti")
-
-    gains, tally, n_listed, n_rejects = concurrently(
-        store.spark,
-        lambda: _reserve_ids(decided.where("gains_row"), pages, last_ids),
-        decided.groupBy("outcome", "gains_row", "has_tombstone").agg(F.count("*").alias("n")).collect,
-        listed.count,
-        rejects.count,
+    rejects = {REJECTS: rejects.join(store.table(REJECTS), "capture_id", "left_anti")}
+    if tally["ok"] or tally["n_tombstoned"]:
+        rows = store.append(_new_rows(_reserve_ids(gains, last_ids), pages) | rejects, last_ids)
+    else:
+        rows = store.tables.write(append=rejects)
+
+    n_listed, n_pending = listing.get["n_listed"], listing.get["n_pending"]
+    outcomes = Counter({outcome: tally[outcome] for outcome in _CAPTURED_OUTCOMES})
+    outcomes.update(skipped=n_listed - n_pending, no_page=n_pending - outcomes.total())
+    return IngestReport(outcomes, tally["n_recovered"], tally["n_tombstoned"], rows)
+
+
+def _decide(pending: DataFrame, pages: DataFrame, policy: Policy) -> tuple[DataFrame, dict[str, int]]:
+    """The pending patents that gain a row, with the sizes of their lists, and a tally of all captured ones."""
+    is_record = F.col("result") == "record"
+    gains_tombstone = (F.col("result") == "tombstone") & ~F.col("has_tombstone") & policy.retry_not_found
+    decisions = resolve_attempts(pages, policy.order, carry=[f"n_{name}" for name in CITATION_LISTS.values()])
+    decided, tally = measured(
+        pending.join(decisions, "publication_number"),
+        n_recovered=F.count_if(is_record & F.col("has_tombstone")),
+        n_tombstoned=F.count_if(gains_tombstone),
+        **{outcome: F.count_if(patent_outcome() == outcome) for outcome in _CAPTURED_OUTCOMES},
     )
-    has_news = n_rejects or any(group.gains_row for group in tally)
-    rows = store.append({**_new_rows(gains, pages), REJECTS: rejects}) if has_news else {}
-    report = _report(tally, n_listed, rows)
-    log.info("ingested into %s: %s", store.path, report)
-    return report
+    return materialize(decided.where(is_record | gains_tombstone)), tally.get
 
 
-def _reserve_ids(gains: DataFrame, pages: DataFrame, last_ids: DataFrame) -> DataFrame:
+def _reserve_ids(gains: DataFrame, last_ids: DataFrame) -> DataFrame:
     """Give each patent, in a column named after each table, the id of its first new row there.
 
     Ids go on from the shard's last one in list order. Only keys and list sizes are sorted for this.
     """
-    sizes = [f"n_{name}" for name in CITATION_LISTS.values()]
-    narrow = gains.select("shard", "publication_number", "original_number", "row_idx", "capture_id", "result")
-    sized = narrow.join(pages.select("capture_id", *sizes), "capture_id").fillna(0, sizes)
-    n_rows = {PATENTS: F.lit(1)} | {table: F.col(f"n_{name}") for table, name in CITATION_LISTS.items()}
-    totals = running_totals(sized, ["shard"], ["row_idx", "publication_number"], n_rows).join(last_ids, "shard", "left")
+    n_rows = {PATENTS: F.lit(1)} | {table: F.zeroifnull(f"n_{name}") for table, name in CITATION_LISTS.items()}
+    totals = running_totals(gains, ["shard"], ["row_idx", "publication_number"], n_rows).join(last_ids, "shard", "left")
     first_ids = {table: F.coalesce(f"last_{table}", F.lit(0)) + F.col(table) - n + 1 for table, n in n_rows.items()}
-    return materialize(totals.withColumns(first_ids).select(*narrow.columns, *first_ids))
+    return materialize(totals.withColumns(first_ids).select(*gains.columns, *first_ids))
 
 
 def _new_rows(gains: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
@@ -217,18 +230,6 @@ def _new_rows(gains: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
     return {**rows, ORIGINS: gains.select("shard", F.col(PATENTS).alias("id"), "row_idx", "capture_id")}
 
 
-def _report(tally: list, n_listed: int, rows: dict[str, int]) -> IngestReport:
-    outcomes = Counter(skipped=n_listed - sum(group.n for group in tally))
-    for group in tally:
-        outcomes[group.outcome] += group.n
-    return IngestReport(
-        outcomes,
-        n_recovered=sum(group.n for group in tally if group.outcome == "ok" and group.has_tombstone),
-        n_tombstoned=sum(group.n for group in tally if group.outcome != "ok" and group.gains_row),
-        rows=rows,
-    )
-
-
 def ingested_patents(store: PatentStore, since: Version | None = None) -> DataFrame:
     """The patent rows that ingest appended after a version, read back from the store.
 

@@ -12,13 +12,14 @@ from patentloom.operators.merges import citer_sightings, patent_changes
 from patentloom.operators.ordering import running_totals
 from patentloom.operators.stored import compacted, current_records, typed_patents
 from patentloom.schemas import FORWARD, MAIN_SHARD, PAGE_FIELDS, PATENTS, STORED_TABLES, TOTAL_FIELDS
+from patentloom.session import parallelism
 from patentloom.sources.crawl import Crawl, read_captures
 from patentloom.sources.keyed_table import KeyedTable
 from patentloom.sources.location import Location
 from patentloom.sources.page_folder import as_captures, read_page_folder
 from patentloom.sources.scratch import materialize, materialize_measured, save
 from patentloom.sources.shard_databases import find_databases, plan_pieces, read_pieces
-from patentloom.sources.store import PatentStore
+from patentloom.sources.store import ORIGINS, REJECTS, PatentStore
 from patentloom.sources.table_set import TableSet, small_table
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,7 @@ def load_page_folder(
     """Load a folder of saved HTML pages into a new captures table."""
     captures = as_captures(read_page_folder(spark, folder, name_pattern), run_no)
     # Spark packs only a few dozen small files into a task, which would leave as many tiny Parquet files.
-    return save(captures.coalesce(2 * spark.sparkContext.defaultParallelism), output)
+    return save(captures.coalesce(parallelism(spark)), output)
 
 
 def adopt_tables(spark: SparkSession, folder: str, store: str) -> None:
@@ -75,7 +76,16 @@ def compact_store(spark: SparkSession, store: str) -> dict[str, int]:
     Readers see the old tables until all four new ones are complete.
     """
     target = PatentStore.existing(spark, store)
-    return target.tables.write(replace=compacted(target.stored_tables()))
+    bookkeeping = {name: target.table(name) for name in (REJECTS, ORIGINS) if len(target.tables.folders(name)) > 1}
+    return target.tables.write(replace=compacted(target.stored_tables()) | bookkeeping)
+
+
+def unused_batches(spark: SparkSession, location: str) -> list[str]:
+    """List the folders of a store or a job's output that were replaced, or left by a stopped run.
+
+    The library never deletes them. They can go once no job or reader is at work on that location.
+    """
+    return TableSet(spark, location).unused_batches()
 
 
 def latest_patents(spark: SparkSession, path: str) -> KeyedTable:
@@ -112,8 +122,9 @@ def merge_forward_citations(spark: SparkSession, store: str, captures: str) -> D
     if found["n_new"]:
         new = citers.where(~F.col("is_stored")).select("publication_number", "entry.*").join(patents, "publication_number")
         numbered = running_totals(new, ["shard"], ["publication_number", "patent_citation"], {"id": F.lit(1)})
-        next_id = F.col("id") + F.coalesce(f"last_{FORWARD}", F.lit(0))
-        target.append({FORWARD: as_stored(numbered.join(target.last_ids(), "shard", "left").withColumn("id", next_id), FORWARD)})
+        last_ids = target.last_ids()
+        rows = numbered.join(last_ids, "shard", "left").withColumn("id", F.col("id") + F.zeroifnull(f"last_{FORWARD}"))
+        target.append({FORWARD: as_stored(rows, FORWARD)}, last_ids)
     counts = citers.groupBy("publication_number").agg(
         F.count_if("is_stored").alias("n_stored"),
         F.count_if(~F.col("is_stored")).alias("n_added"),

@@ -7,7 +7,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.analytics.owners import name_key
 from patentloom.functions.cells import readable_count, round_down, valid_date
 from patentloom.functions.patents import office
 from patentloom.graph.edges import links
@@ -41,7 +40,7 @@ def fit_examiner_model(backward: DataFrame, worklist_us: DataFrame) -> Fit:
         "undated_era": _category(F.when(F.col("year").isNull(), round_down(cited_year, 10))),
         "offices": _category(citing_office, cited_office),
         "same_office": _category(citing_office == cited_office),
-        "same_owner": _category(name_key(F.col("assignee")) == name_key(F.col("firm"))),
+        "same_owner": _category(F.col("assignee") == F.col("firm")),
     }
     shown = ["shard", "id", "publication_number", "is_examiner"]
     traits = F.array(*[F.concat(F.lit(f"{name}="), value) for name, value in features.items()]).alias("traits")

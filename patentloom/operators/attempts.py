@@ -1,8 +1,8 @@
-"""Reducing all fetch attempts of a patent to one decision."""
+"""Reducing the many fetch attempts of a patent to one decision, one page or one history."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.extraction.pages import good_pages
@@ -37,17 +37,19 @@ def captures_of(captures: DataFrame, patents: DataFrame, broadcast_bytes: int =
     return captures
 
 
-def resolve_attempts(pages: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
+def resolve_attempts(pages: DataFrame, order: Sequence[str] = FETCH_ORDER, carry: Sequence[str] = ()) -> DataFrame:
     """One decision per patent from its parsed captures.
 
     ``result`` is ``record`` with the ``capture_id`` of its first good capture. Failing that it is
     ``tombstone`` if a final attempt was not found, since an earlier 404 may be a passing fault, and else
-    ``nothing``. Also given are ``n_captures`` and the ``last_outcome``.
+    ``nothing``. Also given are ``n_captures``, the ``last_outcome``, and the ``carry`` columns of a record.
     """
     place = F.struct(*order)
+    place_if_good = F.when(F.col("outcome") == "good", place)
     gave_up = (F.col("outcome") == "not_found") & (F.col("attempt") == FINAL_ATTEMPT)
     attempts = keyed(pages).groupBy("publication_number").agg(
-        F.min_by("capture_id", F.when(F.col("outcome") == "good", place)).alias("good_id"),
+        F.min_by("capture_id", place_if_good).alias("good_id"),
+        *[F.min_by(name, place_if_good).alias(name) for name in carry],
         F.min_by("capture_id", F.when(gave_up, place)).alias("not_found_id"),
         F.count("*").alias("n_captures"),
         F.max_by("outcome", place).alias("last_outcome"),
@@ -59,14 +61,18 @@ def resolve_attempts(pages: DataFrame, order: Sequence[str] = FETCH_ORDER) -> Da
         F.coalesce("good_id", "not_found_id").alias("capture_id"),
         "n_captures",
         "last_outcome",
+        *carry,
     )
 
 
-def with_decisions(patents: DataFrame, pages: DataFrame, order: Sequence[str] = FETCH_ORDER) -> DataFrame:
-    """Add each patent's decision, and its ``outcome``: ``no_page``, ``ok`` or how its last capture failed."""
-    decided = patents.join(resolve_attempts(pages, order), "publication_number", "left").fillna("nothing", ["result"])
-    outcome = F.when(F.col("result") == "record", "ok").otherwise(F.coalesce("last_outcome", F.lit("no_page")))
-    return decided.withColumn("outcome", outcome)
+def patent_outcome() -> Column:
+    """How a patent fared, given its decision: ``ok``, how its last capture failed, or without one ``no_page``."""
+    return F.when(F.col("result") == "record", "ok").otherwise(F.coalesce("last_outcome", F.lit("no_page")))
+
+
+def with_decisions(patents: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add to each patent its decision, if it was captured, and its ``outcome``."""
+    return patents.join(resolve_attempts(pages), "publication_number", "left").withColumn("outcome", patent_outcome())
 
 
 def first_good_pages(captures: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -85,3 +91,30 @@ def capture_counts(captures: DataFrame) -> DataFrame:
     """``n_captures`` and ``last_capture_id`` of each patent. The HTML is not read."""
     last = F.max_by("capture_id", F.struct(*FETCH_ORDER))
     return keyed(captures).groupBy("publication_number").agg(F.count("*").alias("n_captures"), last.alias("last_capture_id"))
+
+
+def retry_yield(pages: DataFrame) -> DataFrame:
+    """How often trying again pays, by the way in which a visit's first attempt failed.
+
+    A visit is all captures of one patent in one run. It is rescued if any of them is good.
+    """
+    visits = keyed(pages).groupBy("publication_number", "run_no").agg(
+        F.min_by("outcome", F.struct(*FETCH_ORDER)).alias("first_outcome"),
+        F.bool_or(F.col("outcome") == "good").alias("is_rescued"),
+    )
+    failed = visits.where(F.col("first_outcome") != "good").groupBy("first_outcome")
+    counts = failed.agg(F.count("*").alias("n_visits"), F.count_if("is_rescued").alias("n_rescued"))
+    return counts.withColumn("rescued_share", F.col("n_rescued") / F.col("n_visits"))
+
+
+def status_history(captures: DataFrame) -> DataFrame:
+    """The legal statuses that each patent went through, from ``from_run`` up to but excluding ``to_run``.
+
+    A run's last good capture speaks for it, so a patent has one row per run before any window is applied.
+    ``to_run`` is null for the status that still holds.
+    """
+    pages = good_pages(keyed(captures), ["status"]).select("publication_number", *FETCH_ORDER, "status")
+    by_run = Window.partitionBy("publication_number").orderBy("run_no")
+    runs = last_per(pages, ["publication_number", "run_no"], FETCH_ORDER).withColumn("before", F.lag("status").over(by_run))
+    changes = runs.where(~F.col("status").eqNullSafe(F.col("before")))
+    return changes.select("publication_number", "status", F.col("run_no").alias("from_run"), F.lead("run_no").over(by_run).alias("to_run"))

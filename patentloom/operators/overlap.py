@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.operators.joins import fan_out
 from patentloom.operators.ordering import running_totals
 from patentloom.session import concurrently
 from patentloom.sources.scratch import materialize
@@ -64,9 +65,7 @@ def _meet_on_heads(ranked: DataFrame, qualifies) -> DataFrame:
         details = [F.col(column).alias(f"{column}_{name}") for column in ("n", "n_tail", "reach")]
         return heads.select("element", tile.alias("tile"), F.col("set").alias(name), *details)
 
-    # The number of tasks is fixed, because adaptive execution sizes them by a join's input, not its output.
-    n_tasks = int(ranked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = side("a", F.pmod(F.xxhash64("set"), n_tiles)).repartition(n_tasks, "element", "tile")
+    left = fan_out(side("a", F.pmod(F.xxhash64("set"), n_tiles)), "element", "tile")
     met = left.join(side("b", F.explode(F.sequence(F.lit(0), n_tiles - 1))), ["element", "tile"])
     possible = met.where((F.col("reach_a") < F.col("reach_b")) & qualifies(F.least("n_a", "n_b")))
     return possible.groupBy("a", "b", "n_a", "n_b", "n_tail_a").agg(F.count("*").alias("n_head"))

@@ -11,6 +11,7 @@ from patentloom.operators.stored import key_states, recorded_keys, stored_keys
 from patentloom.operators.worklist import clean_list, first_mentions, list_positions, list_years, worker_queue
 from patentloom.schemas import PLACEHOLDER
 from patentloom.sources.scratch import materialize
+from patentloom.sources.worklists import COUNTRY_LISTS
 
 _COVERAGE_CLASSES = ("stored", "waiting", "not_found", "failing", "untouched")
 
@@ -85,3 +86,14 @@ def citation_origins(worklists: dict[str, DataFrame], patents: DataFrame, captur
     return per_patent.groupBy(office(F.col("publication_number")).alias("country_code"), "cited_by").agg(
         F.sum("count").alias("n_citations"), F.count("*").alias("n_patents")
     )
+
+
+def crawl_frontier(all_links: DataFrame, known: DataFrame, site: str = DEFAULT_SITE) -> DataFrame:
+    """The Dutch and US documents that stored pages link to, but that are not among the ``known`` patents.
+
+    ``n_linked`` counts the patents that lead to each, so the documents that add most can be fetched first.
+    """
+    fetchable = all_links.where(office(F.col("document")).isin(*COUNTRY_LISTS))
+    linked = fetchable.groupBy("document").agg(F.count_distinct("publication_number").alias("n_linked"))
+    unknown = linked.withColumnRenamed("document", "publication_number").join(stored_keys(known), "publication_number", "left_anti")
+    return unknown.withColumn("url", page_url(F.col("publication_number"), site))

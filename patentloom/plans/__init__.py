@@ -16,5 +16,10 @@ def has_reference_sql(query: str) -> bool:
 
 def reference_sql(query: str) -> str:
     """The statement that must give the same rows as the named query, over views named after the crawl's tables."""
-    shared, body = ((_SQL / f"{name}.sql").read_text(encoding="utf-8") for name in ("shared_terms", query))
-    return f"{shared}SELECT * FROM (\n{body})"
+    return with_shared_terms((_SQL / f"{query}.sql").read_text(encoding="utf-8"))
+
+
+def with_shared_terms(statement: str) -> str:
+    """Put the definitions of links, edges, current records and the like in front of a statement."""
+    terms = (_SQL / "shared_terms.sql").read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{statement})"

@@ -75,3 +75,13 @@ def extract_patent_records(spark: SparkSession, folder: str) -> DataFrame:
     """One nested record per patent from its first good page: its fields and its three citation lists."""
     crawl = Crawl(spark, folder)
     return save(attempts.first_good_pages(crawl.pages(), pages.RECORD_FIELDS), crawl.output("records"))
+
+
+def retry_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of visits that a retry rescued, by how they first failed: the basis for a retry policy."""
+    return attempts.retry_yield(pages.parse_pages(Crawl(spark, folder).pages()))
+
+
+def legal_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patent's legal statuses over the crawl runs, which the store loses by keeping only the first page."""
+    return attempts.status_history(Crawl(spark, folder).pages())

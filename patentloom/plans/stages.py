@@ -54,7 +54,8 @@ def unstored_list_rows(spark: SparkSession, folder: str) -> DataFrame:
 def unfinished_patents(spark: SparkSession, folder: str) -> DataFrame:
     """The patents of the prepared list that an ingest lets through: each once, and only if new or never found."""
     crawl = Crawl(spark, folder)
-    return ingest.unfinished(ingest.prepared_patents(crawl["worklist_prepared"]), crawl[PATENTS], ingest.Policy()).drop("shard")
+    listed = ingest.with_progress(ingest.prepared_patents(crawl["worklist_prepared"]), crawl[PATENTS], ingest.Policy())
+    return listed.where("is_pending").select("publication_number", "original_number", "row_idx", "has_tombstone")
 
 
 def listed_page_outcomes(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from patentloom.functions.patents import page_url
 from patentloom.jobs import lists
 from patentloom.operators import progress
+from patentloom.operators.joins import union_all
 from patentloom.operators.stored import stored_keys
-from patentloom.operators.worklist import check_range, in_range, list_positions, range_shard
+from patentloom.operators.worklist import check_range, clean_list, in_range, list_positions, range_shard
+from patentloom.plans.network import links_of
 from patentloom.schemas import PATENTS
 from patentloom.sources.crawl import Crawl
 
@@ -86,3 +88,10 @@ def citation_origin_by_country(spark: SparkSession, folder: str) -> DataFrame:
     crawl = Crawl(spark, folder)
     worklists = {"NL": crawl["worklist_nl"], "US": crawl["worklist_us"]}
     return progress.citation_origins(worklists, crawl[PATENTS], crawl.pages())
+
+
+def crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
+    """The next list to crawl: Dutch and US documents that stored pages link to, but that no list or store has."""
+    crawl = Crawl(spark, folder)
+    known = [crawl[PATENTS], crawl["worklist_prepared"], clean_list(crawl["worklist_nl"], "NL"), clean_list(crawl["worklist_us"], "US")]
+    return progress.crawl_frontier(links_of(crawl), union_all(rows.select("publication_number") for rows in known))

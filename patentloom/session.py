@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,9 @@ _OWN_SESSION = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs here run many short stages. These two let them reuse generated code and compile it faster.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Only ASCII letters are ever case-folded, so the ICU tables need not be loaded.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
@@ -43,8 +47,13 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks the session wants for a heavy stage. Cores alone mislead while executors are still starting."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time, and return their results in order."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [job.result() for job in running]

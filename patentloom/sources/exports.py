@@ -1,22 +1,23 @@
 """CSV exports of the stored tables: writing them, and reading them back without loss."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StructType
 
-from patentloom.operators.joins import union_all
+from patentloom.operators.joins import stack
+from patentloom.operators.ordering import last_per
 from patentloom.operators.reconcile import shard_row_counts
-from patentloom.schemas import CRAWL_TABLES, STORED_TABLES, export_schema, stored_schema
+from patentloom.schemas import CRAWL_TABLES, STORED_TABLES, export_schema, stored_schema, text_fields
 from patentloom.session import concurrently
 from patentloom.sources.location import Location
-from patentloom.sources.scratch import save
+from patentloom.sources.scratch import measured, save
 from patentloom.sources.table_set import TableSet, small_table
 from patentloom.sources.worklists import is_parquet
 
@@ -87,42 +88,47 @@ class ExportFolder:
         done = {table: rows for table, rows in stored.items() if table not in failures}
         return ExportReport(self._finish(batch, done, write) if done else {}, failures)
 
-    def _finish(self, batch: str, done: Mapping[str, DataFrame], write) -> dict[str, int]:
-        """Give the empty tables their headers, then publish the manifest."""
-        n_rows = F.col("n_rows")
-        observation = Observation()
-        counts = shard_row_counts(done).observe(
-            observation,
-            F.count("*").alias("n_exports"),
-            F.count_if(n_rows == 0).alias("n_empty"),
-            *[F.sum(F.when(F.col("table_name") == table, n_rows)).alias(table) for table in done],
+    def _finish(self, batch: str, done: Mapping[str, DataFrame], write: Callable[..., None]) -> dict[str, int]:
+        """Bring the manifest up to date, give the empty tables their headers, and publish the batch."""
+        name = batch.rsplit("/", 1)[1]
+        entries = shard_row_counts(done).withColumn("batch", F.lit(name))
+        if self.exists():
+            entries = last_per(entries.unionByName(self.manifest()), ["shard", "table_name"], ["batch"])
+        table_name, is_new = F.col("table_name"), F.col("batch") == name
+        needs_header = is_new & (F.col("n_rows") == 0)
+        entries, observation = measured(
+            entries,
+            n_headers=F.count_if(needs_header),
+            **{f"rows_{table}": F.sum(F.when(is_new & (table_name == table), F.col("n_rows"))) for table in done},
+            **{f"batches_{table}": F.collect_set(F.when(table_name == table, F.col("batch"))) for table in done},
         )
-        manifest = save(counts.withColumn("batch", F.lit(batch.rsplit("/", 1)[1])), f"{batch}/manifest")
-        totals = observation.get
-        if totals["n_empty"]:
-            header = F.coalesce(*[F.when(F.col("table_name") == t, ",".join(export_schema(t).names)) for t in done])
-            write(manifest.where(n_rows == 0).select(header, "shard", "table_name"), header=False, sep="\t")
-        if totals["n_exports"]:
-            self.tables.publish(append={"csv": [f"{batch}/csv"], "manifest": [f"{batch}/manifest"]})
-        return {table: totals[table] or 0 for table in done}
+        manifest, found = save(entries, f"{batch}/manifest"), observation.get
+        if found["n_headers"]:
+            header = F.coalesce(*[F.when(table_name == table, ",".join(export_schema(table).names)) for table in done])
+            write(manifest.where(needs_header).select(header, "shard", "table_name"), header=False, sep="\t")
+        in_use = {table: [f"{kept}/csv" for kept in sorted(found[f"batches_{table}"])] for table in done}
+        self.tables.publish(replace={**in_use, "manifest": [f"{batch}/manifest"]})
+        return {table: found[f"rows_{table}"] or 0 for table in done}
 
     def manifest(self) -> DataFrame:
         """The current export of each shard and table: the rows that were written, and its batch folder."""
-        entries = self.tables.read("manifest", _MANIFEST).groupBy("shard", "table_name")
-        return entries.agg(F.max_by("n_rows", "batch").alias("n_rows"), F.max("batch").alias("batch"))
+        return self.tables.read("manifest", _MANIFEST)
 
-    def finished_shards(self) -> DataFrame:
-        """The shards of which all four tables have been exported."""
-        return self.manifest().groupBy("shard").count().where(F.col("count") == len(STORED_TABLES)).select("shard")
+    def finished_shards(self, up_to_date_with: Mapping[str, DataFrame] | None = None) -> DataFrame:
+        """The shards of which all four tables have been exported, if asked only those that gained no rows since."""
+        entries = self.manifest()
+        if up_to_date_with:
+            entries = entries.join(shard_row_counts(up_to_date_with), ["shard", "table_name", "n_rows"], "left_semi")
+        return entries.groupBy("shard").count().where(F.col("count") == len(STORED_TABLES)).select("shard")
 
     def read(self, table: str, **options) -> DataFrame:
         """The records of a table's current exports, with their shard. An empty field comes back as null."""
-        schema = stored_schema(table)
-        folders = self.tables.folders("csv")
+        schema, folders = stored_schema(table), self.tables.folders(table)
         if not folders:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(stored_schema(table).add("table_name", StringType())).options(**CSV_READ_OPTIONS, **options)
-        batches = union_all(reader.csv(folder).withColumn("batch", F.lit(folder.split("/")[-2])) for folder in folders)
+        reader = self.spark.read.schema(StructType([*schema, *text_fields("table_name")]))
+        reader = reader.options(**CSV_READ_OPTIONS, **options)
+        batches = stack({folder.split("/")[-2]: reader.csv(folder) for folder in folders}, "batch")
         records = batches.where(F.col("table_name") == table).fillna("", ["shard"])
         if len(folders) > 1:
             records = records.join(self.manifest(), ["shard", "table_name", "batch"], "left_semi")

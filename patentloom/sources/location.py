@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -58,9 +60,18 @@ class Location:
         self._fs.mkdirs(target._path.getParent())
         return not target.exists() and self._fs.rename(self._path, target._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(str(self))
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder below ``parent``. It is removed on ``discard`` or when the application ends.
+
+    This is the only thing that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/patentloom-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -8,26 +8,44 @@ checkpoint it can be read by column and has a known size, from which Spark decid
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.sources.location import Location
+from patentloom.sources.location import TemporaryFolder
 
-_folders: dict[tuple[str, str], str] = {}
-_folders_lock = threading.Lock()
+_application_folders: dict[tuple[str, str], str] = {}
+_application_folders_lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in this application's own scratch folder, which lasts until the application ends."""
+    """A new path that lasts until the enclosing ``scratch_scope`` ends, or without one the application."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate results of a block at its end, so that a long-running stream piles up nothing."""
+    folder = TemporaryFolder(spark, _shared_folder(spark))
+    outer = _scope_folder.set(str(folder))
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.discard()
+
+
+def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
-    with _folders_lock:
-        if key not in _folders:
-            folder = Location(spark, shared) / f"patentloom-{uuid.uuid4().hex}"
-            folder.make_temporary_folder()
-            _folders[key] = str(folder)
-    return f"{_folders[key]}/{label}-{uuid.uuid4().hex}"
+    with _application_folders_lock:
+        if key not in _application_folders:
+            _application_folders[key] = str(TemporaryFolder(spark, shared))
+        return _application_folders[key]
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -51,14 +69,41 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return save(rows, scratch_path(rows.sparkSession, label))
 
 
+def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and aggregates over them that are filled in by the first job that reads them."""
+    observation = Observation()
+    return rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]), observation
+
+
 def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, with aggregates over all the rows taken in the same pass."""
-    observation = Observation()
-    written = materialize(rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]))
-    return written, observation.get
+    rows, observation = measured(rows, **aggregates)
+    return materialize(rows), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, with the number of rows."""
     written, measures = materialize_measured(rows, n_rows=F.count("*"))
     return written, measures["n_rows"]
+
+
+class GrowingTable:
+    """A scratch table that an iteration appends to. It is read as one scan, however many parts it has."""
+
+    def __init__(self, first: DataFrame):
+        self._spark, self._schema, self._folders = first.sparkSession, first.schema, []
+        self.append(first)
+
+    def append(self, rows: DataFrame, **aggregates: Column) -> dict:
+        """Write another part, and return its ``n_rows`` and the given aggregates over it."""
+        rows, observation = measured(rows, n_rows=F.count("*"), **aggregates)
+        folder = scratch_path(self._spark, "part")
+        rows.write.parquet(folder)
+        self._folders.append(folder)
+        return observation.get
+
+    def newest(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._folders[-1])
+
+    def whole(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*self._folders)

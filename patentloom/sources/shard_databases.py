@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patentloom.operators.joins import fan_out
 from patentloom.schemas import STORED_COLUMNS, STORED_TABLES, stored_schema
 from patentloom.sources.location import Location
 
@@ -48,8 +49,7 @@ def plan_pieces(databases: DataFrame, rows_per_piece: int = 200_000) -> DataFram
                 pieces = [file | piece for piece in _pieces_of(file["path"], rows_per_piece)]
                 yield pa.RecordBatch.from_pylist(pieces, arrow_schema)
 
-    cores = databases.sparkSession.sparkContext.defaultParallelism
-    return databases.select("shard", "path").repartition(cores, "path").distinct().mapInArrow(plan, _PIECES)
+    return fan_out(databases.select("shard", "path"), "path").distinct().mapInArrow(plan, _PIECES)
 
 
 def read_pieces(pieces: DataFrame, table: str) -> DataFrame:
@@ -67,8 +67,7 @@ def read_pieces(pieces: DataFrame, table: str) -> DataFrame:
                     while rows := cursor.fetchmany(_ROWS_PER_FETCH):
                         yield pa.record_batch(list(map(list, zip(*rows))), schema=arrow_schema)
 
-    cores = pieces.sparkSession.sparkContext.defaultParallelism
-    return pieces.where(F.col("table_name") == table).repartition(cores, "path", "first_id").mapInArrow(read, schema)
+    return fan_out(pieces.where(F.col("table_name") == table), "path", "first_id").mapInArrow(read, schema)
 
 
 def _open(path: str) -> closing[sqlite3.Connection]:

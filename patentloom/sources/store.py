@@ -31,7 +31,6 @@ class PatentStore:
         self.spark = spark
         self.path = path
         self.tables = TableSet(spark, path)
-        self._last_ids: dict[int, DataFrame] = {}
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str) -> "PatentStore":
@@ -68,18 +67,17 @@ class PatentStore:
 
         ``append`` saves these figures, so only the rows written since then are scanned, not the whole store.
         """
-        if self.version.number not in self._last_ids:
-            known = self.table(_LAST_IDS)
-            saved_at = self.tables.version_at(self.version.marks.get(_LAST_IDS, 0))
-            grown = [table for table in STORED_TABLES if self.tables.folders(table, saved_at)]
-            for table in grown:
-                ids = self.table(table, saved_at).select("shard", F.col("id").alias(f"last_{table}"))
-                known = known.unionByName(ids, allowMissingColumns=True)
-            highest = known.groupBy("shard").agg(*[F.max(name).alias(name) for name in known.columns[1:]])
-            self._last_ids = {self.version.number: materialize(highest) if grown else known}
-        return self._last_ids[self.version.number]
-
-    def append(self, rows: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Append rows numbered on from ``last_ids`` to several tables in one step, and count them."""
-        written = self.tables.write(rows, replace={_LAST_IDS: self.last_ids()}, marks={_LAST_IDS: self.version.number})
+        known = self.table(_LAST_IDS)
+        saved_at = self.tables.version_at(self.version.marks.get(_LAST_IDS, 0))
+        grown = [table for table in STORED_TABLES if self.tables.folders(table, saved_at)]
+        if not grown:
+            return known
+        for table in grown:
+            ids = self.table(table, saved_at).select("shard", F.col("id").alias(f"last_{table}"))
+            known = known.unionByName(ids, allowMissingColumns=True)
+        return materialize(known.groupBy("shard").agg(*[F.max(name).alias(name) for name in known.columns[1:]]))
+
+    def append(self, rows: Mapping[str, DataFrame], last_ids: DataFrame) -> dict[str, int]:
+        """Append rows that were numbered on from ``last_ids`` to several tables in one step, and count them."""
+        written = self.tables.write(rows, replace={_LAST_IDS: last_ids}, marks={_LAST_IDS: self.version.number})
         return {table: written[table] for table in rows}

@@ -14,13 +14,14 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patentloom.session import concurrently
 from patentloom.sources.location import Location
+from patentloom.sources.scratch import measured
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -124,6 +125,6 @@ class TableSet:
 
 
 def _write_counting(rows: DataFrame, path: str) -> int:
-    observation = Observation()
-    rows.observe(observation, F.count("*").alias("n_rows")).write.parquet(path)
+    rows, observation = measured(rows, n_rows=F.count("*"))
+    rows.write.parquet(path)
     return observation.get["n_rows"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.cells import present
 from patentloom.functions.csv_text import csv_fields, csv_records
-from patentloom.operators.ordering import first_per, number_rows
+from patentloom.operators.ordering import number_rows
 from patentloom.schemas import CRAWL_TABLES
 
 
@@ -60,7 +60,7 @@ def parse_list_files(files: DataFrame) -> DataFrame:
     in ``record``. A refused file has one row without a ``record_no`` whose ``problem`` is the reason.
     """
     separator = _by_country("separator")
-    delivered = first_per(files, ["file_name"], [F.lit(0)])
+    delivered = files.dropDuplicates(["file_name"])
     split = delivered.select(
         "file_name", "country", csv_records(F.regexp_replace("content", r"\A\ufeff", ""), separator).alias("records")
     ).withColumn("header", csv_fields(F.get("records", 0), separator))

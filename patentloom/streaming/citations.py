@@ -19,30 +19,18 @@ def citation_counts(tables: TableSet) -> KeyedTable:
 def count_arriving_citations(spark: SparkSession, citations: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep each patent's distinct citers, examiner citers and latest citation date up to date.
 
-    A link states up to three facts: that a document cites the patent, that an examiner raised it, and a
-    date. Spark's state lets each fact through once, ever. It is keyed by the fact, so the citers of a much
-    cited patent spread over all partitions. Only the patents that a batch changed are written.
+    Spark's state lets a citer through once per patent, ever, and once more if an examiner raised it. The state
+    is keyed by the pair, so the citers of a much cited patent spread over all partitions. Dates bypass it,
+    since repeats cannot change a maximum. Only the patents that a batch touched are written.
     """
-    document, no_document, no_date = F.col("document"), F.lit(None).cast("string"), F.lit(None).cast("date")
-
-    def fact(citer, examiner_citer, published):
-        return F.struct(citer.alias("citer"), examiner_citer.alias("examiner_citer"), published.alias("published"))
-
-    facts = F.array(
-        fact(document, no_document, no_date),
-        fact(no_document, F.when(F.col("cited_by") == "examiner", document), no_date),
-        fact(no_document, no_document, valid_date(F.col("publication_date"))),
-    )
-    figures = (
-        links(arriving(spark, citations, stored_schema(FORWARD), pace))
-        .select("publication_number", F.inline(facts))
-        .dropDuplicates()
-        .groupBy("publication_number")
-        .agg(
-            F.count("citer").alias("n_citers"),
-            F.count("examiner_citer").alias("n_examiner_citers"),
-            F.max("published").alias("latest_date"),
-        )
+    arrived = links(arriving(spark, citations, stored_schema(FORWARD), pace))
+    roles = F.when(F.col("cited_by") == "examiner", F.lit([False, True])).otherwise(F.lit([False]))
+    new_citers = arrived.select("publication_number", "document", F.explode(roles).alias("as_examiner")).dropDuplicates()
+    dates = arrived.select("publication_number", valid_date(F.col("publication_date")).alias("published"))
+    figures = new_citers.unionByName(dates, allowMissingColumns=True).groupBy("publication_number").agg(
+        F.count_if(~F.col("as_examiner")).alias("n_citers"),
+        F.count_if("as_examiner").alias("n_examiner_citers"),
+        F.max("published").alias("latest_date"),
     )
 
     def apply(changed: DataFrame, tables: TableSet, marks: dict[str, int]) -> None:

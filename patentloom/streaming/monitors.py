@@ -16,6 +16,7 @@ from patentloom.streaming.runner import Pace, arriving, arriving_pages, run_once
 OUTAGE_SHARE = 0.25
 SESSION_GAP_MINUTES = 10
 
+_MAX_LOG_FOLDERS = 256
 _FETCH_KEY = ["publication_number", "run_no", "attempt", "fetched_at"]
 _STATE_COUNTS = {"fetch_error": "n_fetch_error", "not_found": "n_not_found", "incomplete": "n_incomplete", "ready": "n_loaded"}
 
@@ -35,7 +36,11 @@ def count_hourly_outcomes(spark: SparkSession, captures: str, output: str, pace:
 
     def apply(batch: DataFrame, tables: TableSet, marks: dict[str, int]) -> None:
         arrived, span = materialize_measured(batch, earliest=F.min("hour_start").cast("string"))
-        logged = tables.read("fetches", arrived.schema).where(F.col("hour_start") >= F.lit(span["earliest"]).cast("timestamp_ntz"))
+        if len(tables.folders("fetches")) >= _MAX_LOG_FOLDERS:
+            # Sorted by hour, the folded files let later batches skip the hours that they do not touch.
+            tables.write(replace={"fetches": tables.read("fetches", arrived.schema).orderBy("hour_start", "capture_id")})
+        earliest = F.lit(span["earliest"]).cast("timestamp_ntz")
+        logged = tables.read("fetches", arrived.schema).where(F.col("hour_start") >= earliest)
         touched = logged.join(arrived.select("hour_start").distinct(), "hour_start", "left_semi").unionByName(arrived)
         hourly_outcomes(tables).upsert(_count_by_hour(touched), also_append={"fetches": arrived}, marks=marks)
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from patentloom.schemas import CAPTURES
 from patentloom.sources.crawl import leaves_cores_idle
 from patentloom.sources.location import Location
+from patentloom.sources.scratch import scratch_scope
 from patentloom.sources.table_set import TableSet
 
 
@@ -22,9 +23,9 @@ class Pace:
     every: str | None = None
 
 
-def arriving(spark: SparkSession, path: str, schema: StructType, pace: Pace, file_format: str = "parquet", **options) -> DataFrame:
-    """The files of a folder as a stream, oldest first. A single file is a stream that has ended."""
-    reader = spark.readStream.format(file_format).schema(schema).options(**options)
+def arriving(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
+    """The Parquet files of a folder as a stream, oldest first. A single file is a stream that has ended."""
+    reader = spark.readStream.format("parquet").schema(schema)
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     location = Location(spark, path)
@@ -68,7 +69,8 @@ def run_once_per_batch(
         tables = TableSet(spark, output)
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if batch_id > tables.version.marks.get(stream_id, -1):
-            apply(batch, tables, {stream_id: batch_id})
+            with scratch_scope(spark):
+                apply(batch, tables, {stream_id: batch_id})
         else:
             # Stateful operators save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()

@@ -6,6 +6,7 @@ Each function is named after its query and takes the crawl.
 import re
 from collections import Counter, defaultdict
 from decimal import Decimal
+from itertools import groupby
 
 from patentloom.functions.cells import MISSING_TOKENS
 from patentloom.schemas import CITATION_LISTS, FORWARD, PAGE_FIELDS, PATENTS, STORED_COLUMNS, STORED_TABLES
@@ -128,6 +129,22 @@ def extract_patent_records(crawl):
     return [values(page, "publication_number", "capture_id", *PAGE_FIELDS, *LISTS) for page in firsts(good(crawl.pages)).values()]
 
 
+def retry_yield(crawl):
+    rescued = defaultdict(list)
+    for pages in grouped(crawl.pages).values():
+        for visit in grouped(pages, "run_no").values():
+            rescued[visit[0].outcome].append(bool(good(visit)))
+    return [(first, len(flags), sum(flags), sum(flags) / len(flags)) for first, flags in rescued.items() if first != "good"]
+
+
+def legal_status_history(crawl):
+    for key, pages in grouped(good(crawl.pages)).items():
+        runs = [visit[-1] for visit in grouped(pages, "run_no").values()]
+        changes = [next(same) for _, same in groupby(runs, lambda page: page.status)]
+        for change, following in zip(changes, [*changes[1:], None]):
+            yield key, change.status, change.run_no, following and following.run_no
+
+
 def page_records(crawl):
     return [values(page, "capture_id", "publication_number", "outcome", "reason", *PAGE_FIELDS, *LISTS) for page in crawl.pages]
 

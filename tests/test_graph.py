@@ -48,6 +48,11 @@ def test_chain_counts_do_not_overflow(spark, ladder):
     assert_same_rows(main_path_weights(network.links_of(Crawl(spark, ladder.folder))), graph_model.citation_main_path(ladder))
 
 
+def test_salting_long_reference_lists_changes_no_rank(spark, messy, monkeypatch):
+    monkeypatch.setattr("patentloom.graph.pagerank._PART_SIZE", 5)
+    assert_same_rows(network.citation_pagerank(spark, messy.folder), graph_model.citation_pagerank(messy))
+
+
 def test_a_long_path_is_one_component(spark):
     path = [(f"P{n:04d}", f"P{n + 1:04d}") for n in range(600)]
     components = citation_components(edge_frame(spark, [*path, ("B", "A"), ("A", "B")]))

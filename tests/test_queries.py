@@ -13,17 +13,30 @@ MODELS = {name: getattr(module, name) for module in (crawl_model, graph_model) f
 STATED_IN_SQL = list(filter(has_reference_sql, QUERIES))
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, crawl):
+    """The columns and rows of the selected queries. They run side by side, because each leaves most cores idle."""
+
+    def run(name: str) -> tuple[list[str], list]:
+        result = QUERIES[name](spark, crawl.folder)
+        return result.columns, result.collect()
+
+    selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in dict.fromkeys(reversed(selected))}
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_query_equals_its_sql(spark, crawl, name):
-    columns, expected = crawl.sql(reference_sql(name))
-    result = QUERIES[name](spark, crawl.folder)
-    assert result.columns == columns
-    assert_same_rows(result, expected)
+def test_query_equals_its_sql(crawl, results, name):
+    (columns, rows), (expected_columns, expected_rows) = results[name].result(), crawl.sql(reference_sql(name))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
 
 
 @pytest.mark.parametrize("name", MODELS)
-def test_query_equals_its_model(spark, crawl, name):
-    assert_same_rows(QUERIES[name](spark, crawl.folder), MODELS[name](crawl))
+def test_query_equals_its_model(crawl, results, name):
+    _, rows = results[name].result()
+    assert_same_rows(rows, MODELS[name](crawl))
 
 
 def test_only_open_ended_queries_lack_an_exact_check():

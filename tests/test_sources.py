@@ -9,8 +9,10 @@ import pytest
 
 from patentloom.jobs.maintenance import import_databases, load_page_folder
 from patentloom.schemas import BACKWARD, CAPTURES, PATENTS, STORED_COLUMNS
+from patentloom.session import concurrently
 from patentloom.sources.keyed_table import KeyedTable
-from patentloom.sources.scratch import materialize, scratch_path
+from patentloom.sources.location import Location
+from patentloom.sources.scratch import materialize, scratch_path, scratch_scope
 from patentloom.sources.shard_databases import find_databases, plan_pieces, read_pieces
 from patentloom.sources.table_set import ConcurrentWriteError, TableSet, small_table
 from patentloom.sources.worklists import COUNTRY_LISTS, read_worklist
@@ -108,6 +110,14 @@ def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_discards_its_own_results_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside] = concurrently(spark, lambda: materialize(spark.range(2)).inputFiles())
+    assert inside and not any(Location(spark, file).exists() for file in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
