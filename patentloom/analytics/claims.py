@@ -30,7 +30,9 @@ def claim_trees(patents: DataFrame) -> DataFrame:
         current_records(patents, "claims")
         .where(strip(claims) != "")
         .select("publication_number", F.split(claims, _BEFORE_LABEL).alias("pieces"))
-        .withColumn("labels", F.transform("pieces", lambda piece: F.regexp_extract(piece, rf"\A{_LABEL}", 1).try_cast("int")))
+        .withColumn(
+            "labels", F.transform("pieces", lambda piece: F.regexp_extract(piece, rf"\A{_LABEL}", 1).try_cast("int"))
+        )
         .withColumn("starts", _claim_starts(F.col("labels")))
         .select("publication_number", _claims(F.col("pieces"), F.col("starts")).alias("claims"))
         .withColumn("numbers", claims["claim_no"])
@@ -67,7 +69,9 @@ def _claims(pieces: Column, starts: Column) -> Column:
     def claim(start: Column, index: Column) -> Column:
         end = F.coalesce(F.get(starts, index + 1)["at"], F.size(pieces))
         text = F.array_join(F.slice(pieces, start["at"] + 1, end - start["at"]), "")
-        return F.struct(start["claim_no"].alias("claim_no"), strip(F.regexp_replace(text, rf"\A{_LABEL}", "")).alias("claim_text"))
+        return F.struct(
+            start["claim_no"].alias("claim_no"), strip(F.regexp_replace(text, rf"\A{_LABEL}", "")).alias("claim_text")
+        )
 
     only_claim = F.array(F.struct(F.lit(1).alias("claim_no"), F.lit(0).alias("at")))
     return F.transform(F.when(F.size(starts) > 0, starts).otherwise(only_claim), claim)
@@ -90,6 +94,8 @@ def _places(numbers: Column, depends_on: Column) -> Column:
     def add(places: Column, references: Column) -> Column:
         parent = F.get(places, F.array_position(numbers, F.get(references, 0)).cast("int") - 1)
         root = F.coalesce(parent["root_claim"], F.get(numbers, F.size(places)))
-        return F.array_append(places, F.struct(root.alias("root_claim"), F.coalesce(parent["depth"] + 1, F.lit(0)).alias("depth")))
+        return F.array_append(
+            places, F.struct(root.alias("root_claim"), F.coalesce(parent["depth"] + 1, F.lit(0)).alias("depth"))
+        )
 
     return F.aggregate(depends_on, F.array().cast("array<struct<root_claim: int, depth: int>>"), add)

@@ -32,8 +32,9 @@ def search(patents: DataFrame, query: str, k: int = 100) -> DataFrame:
         raise ValueError(f"there is no word to search for in {query!r}")
     length = F.size("words")
     occurrences = [(length - F.size(F.array_remove("words", word))).alias(name) for name, word in terms.items()]
+    split = patents.withColumn("words", words(*TEXT_FIELDS))
     counted, corpus = materialize_measured(
-        current_records(patents.withColumn("words", words(*TEXT_FIELDS)), "patent_title", length.alias("length"), *occurrences),
+        current_records(split, "patent_title", length.alias("length"), *occurrences),
         n_patents=F.count("*"),
         mean_length=F.avg("length"),
         **{name: F.count_if(F.col(name) > 0) for name in terms},
@@ -44,7 +45,9 @@ def search(patents: DataFrame, query: str, k: int = 100) -> DataFrame:
         * ((BM25_K1 + 1) * F.col(name) / (F.col(name) + damping))
         for name in terms
     )
-    matches = counted.where(sum(map(F.col, terms)) > 0).select("publication_number", "patent_title", score.alias("score"))
+    matches = counted.where(sum(map(F.col, terms)) > 0).select(
+        "publication_number", "patent_title", score.alias("score")
+    )
     return top(matches, [F.round("score", 9).desc(), "publication_number"], k).select("rank", *matches.columns)
 
 
@@ -54,9 +57,15 @@ def citation_text_similarity(edges: DataFrame, patents: DataFrame) -> DataFrame:
     A patent's vector is one map, no larger than its own text, so an edge is one row and not one per word.
     """
     texts = current_records(patents, words(*SUBJECT_FIELDS).alias("words"))
-    occurrences = texts.select("publication_number", F.explode_outer("words").alias("word")).groupBy("publication_number", "word").count()
+    occurrences = (
+        texts.select("publication_number", F.explode_outer("words").alias("word"))
+        .groupBy("publication_number", "word")
+        .count()
+    )
     # A patent without words keeps one row, under a word of no letters that is given no weight.
-    occurrences, n_patents = concurrently(patents.sparkSession, lambda: materialize(occurrences.fillna("")), recorded_keys(patents).count)
+    occurrences, n_patents = concurrently(
+        patents.sparkSession, lambda: materialize(occurrences.fillna("")), recorded_keys(patents).count
+    )
     rarities = occurrences.groupBy("word").agg(F.log(n_patents / F.count("*")).alias("rarity"))
     weight = F.when(F.col("word") != "", F.col("count") * F.col("rarity"))
     vectors = materialize(
@@ -67,18 +76,29 @@ def citation_text_similarity(edges: DataFrame, patents: DataFrame) -> DataFrame:
             F.sqrt(F.sum(weight * weight)).alias("norm"),
         )
     )
-    pairs = edges.join(vectors.toDF("citing", "x", "x_norm"), "citing").join(vectors.toDF("cited", "y", "y_norm"), "cited")
+    pairs = (
+        edges.join(vectors.toDF("citing", "x", "x_norm"), "citing")
+        .join(vectors.toDF("cited", "y", "y_norm"), "cited")
+    )
     pairs = pairs.withColumn("products", F.array_compact(F.map_values(F.map_zip_with("x", "y", lambda _, x, y: x * y))))
-    cosine = F.try_divide(F.aggregate("products", F.lit(0.0), lambda total, product: total + product), F.col("x_norm") * F.col("y_norm"))
+    dot_product = F.aggregate("products", F.lit(0.0), lambda total, product: total + product)
+    cosine = F.try_divide(dot_product, F.col("x_norm") * F.col("y_norm"))
     return pairs.select(
-        "citing", "cited", F.size("products").cast("long").alias("n_shared_words"), F.coalesce(cosine, F.lit(0.0)).alias("similarity")
+        "citing",
+        "cited",
+        F.size("products").cast("long").alias("n_shared_words"),
+        F.coalesce(cosine, F.lit(0.0)).alias("similarity"),
     )
 
 
-def title_term_trends(forward: DataFrame, period_years: int = 5, per_period: int = 20, min_letters: int = 4) -> DataFrame:
+def title_term_trends(
+    forward: DataFrame, period_years: int = 5, per_period: int = 20, min_letters: int = 4
+) -> DataFrame:
     """The terms whose share among the citing titles of a period most exceeds their share over all periods."""
     titled = dated_links(forward).where(F.col("title").isNotNull())
-    periods = titled.select("document", *INSERT_ORDER, "title", round_down(F.year("published"), period_years).alias("period"))
+    periods = titled.select(
+        "document", *INSERT_ORDER, "title", round_down(F.year("published"), period_years).alias("period")
+    )
     terms = F.array_distinct(F.filter(words("title"), lambda word: F.length(word) >= min_letters))
     # Every document also gets the empty term, whose counts are then the sizes of the periods.
     is_total = F.col("term") == ""
@@ -91,9 +111,15 @@ def title_term_trends(forward: DataFrame, period_years: int = 5, per_period: int
     )
     # There are at most as many periods as calendar years, which bounds the broadcast and the window.
     sizes = F.broadcast(counts.where(is_total).select("period", F.col("n_documents").alias("n_period")))
-    figures = counts.where(~is_total).withColumn("n_term", F.sum("n_documents").over(Window.partitionBy("term"))).join(sizes, "period")
+    figures = (
+        counts.where(~is_total)
+        .withColumn("n_term", F.sum("n_documents").over(Window.partitionBy("term")))
+        .join(sizes, "period")
+    )
     n_all = F.lit(overall["n_all"]).cast("long")
-    numerator = F.col("n_documents").cast("decimal(18)") * n_all - F.col("n_term").cast("decimal(18)") * F.col("n_period")
+    # Ranking by the whole-number numerator of the excess keeps rounding from deciding ties.
+    n_documents, n_term = (F.col(name).cast("decimal(18)") for name in ("n_documents", "n_term"))
+    numerator = n_documents * n_all - n_term * F.col("n_period")
     leaders = top_per(figures.withColumn("numerator", numerator), ["period"], [F.desc("numerator"), "term"], per_period)
     excess = F.col("numerator").cast("double") / F.col("n_period") / n_all
     return leaders.select("period", "rank", "term", "n_documents", excess.alias("excess"))

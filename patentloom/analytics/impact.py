@@ -17,7 +17,9 @@ from patentloom.sources.scratch import materialize
 def most_cited(edges: DataFrame, patents: DataFrame, per_office: int = 100) -> DataFrame:
     """The most cited documents of each patent office, and whether they are stored yet."""
     cited = edges.groupBy(F.col("cited").alias("document")).agg(F.count("*").alias("n_citers"))
-    leaders = top_per(cited.withColumn("office", office(F.col("document"))), ["office"], [F.desc("n_citers"), "document"], per_office)
+    leaders = top_per(
+        cited.withColumn("office", office(F.col("document"))), ["office"], [F.desc("n_citers"), "document"], per_office
+    )
     records = current_records(patents, "patent_title").withColumnRenamed("publication_number", "document")
     return leaders.join(records, "document", "left").select(
         "office", "rank", "document", "n_citers", F.col("id").isNotNull().alias("is_stored"), "patent_title"
@@ -43,7 +45,9 @@ def citation_lags(forward: DataFrame, worklist_us: DataFrame) -> DataFrame:
     )
     lags = (
         yearly.join(_known_years(worklist_us), "publication_number")
-        .groupBy(round_down(F.col("year"), 10).alias("decade"), (F.col("citing_year") - F.col("year")).alias("lag_years"))
+        .groupBy(
+            round_down(F.col("year"), 10).alias("decade"), (F.col("citing_year") - F.col("year")).alias("lag_years")
+        )
         .agg(F.sum("n_citations").alias("n_citations"), F.sum("n_examiner").alias("n_examiner"))
     )
     decade = Window.partitionBy("decade")
@@ -68,7 +72,10 @@ def early_citation_impact(patents: DataFrame, forward: DataFrame, worklist_us: D
     mean = F.sum(F.col("count") * F.col("n_citers")).over(cohort) / n_patents
     n_below = F.sum("count").over(cohort.orderBy("n_citers")) - F.col("count")
     standings = counted.groupBy("year", "n_citers").count().select(
-        "year", "n_citers", F.try_divide("n_citers", mean).alias("relative_impact"), (n_below / n_patents).alias("share_below")
+        "year",
+        "n_citers",
+        F.try_divide("n_citers", mean).alias("relative_impact"),
+        (n_below / n_patents).alias("share_below"),
     )
     return lookup(counted, standings, ["year", "n_citers"]).select("publication_number", *standings.columns)
 

@@ -43,8 +43,12 @@ def harmonize_assignees(mentions: DataFrame) -> DataFrame:
     spellings = materialize(spellings.withColumn("name_key", name_key(F.col("assignee"))))
     keys = fan_out(spellings.select("name_key"), "name_key").distinct()
     groups = connected_groups(one_edit_links(keys)).withColumnRenamed("node", "name_key")
-    grouped = materialize(spellings.join(groups, "name_key", "left").withColumn("group", F.coalesce("group", "name_key")))
-    leaders = grouped.groupBy("group").agg(F.min_by("assignee", F.struct(-F.col("n_rows"), "assignee")).alias("canonical"))
+    grouped = materialize(
+        spellings.join(groups, "name_key", "left").withColumn("group", F.coalesce("group", "name_key"))
+    )
+    leaders = grouped.groupBy("group").agg(
+        F.min_by("assignee", F.struct(-F.col("n_rows"), "assignee")).alias("canonical")
+    )
     return lookup(grouped, leaders, "group").select(*spellings.columns, "canonical")
 
 
@@ -56,17 +60,24 @@ def one_edit_links(keys: DataFrame) -> DataFrame:
     smallest, and no two keys are ever compared.
     """
     key, at = F.col("name_key"), F.col("at")
-    places = keys.where(F.length(key) >= MIN_FUZZY_LENGTH).select(key, F.explode(F.sequence(F.lit(0), F.length(key))).alias("at"))
+    places = keys.where(F.length(key) >= MIN_FUZZY_LENGTH).select(
+        key, F.explode(F.sequence(F.lit(0), F.length(key))).alias("at")
+    )
     without_one = F.concat(F.left(key, at), F.substr(key, at + 2))
     gaps = places.select(key, at, F.explode(F.array_distinct(F.array(key, without_one))).alias("around"))
-    shared = gaps.groupBy("at", "around").agg(F.min(key).alias("smallest"), F.count("*").alias("n_keys")).where(F.col("n_keys") > 1)
+    shared = (
+        gaps.groupBy("at", "around")
+        .agg(F.min(key).alias("smallest"), F.count("*").alias("n_keys"))
+        .where(F.col("n_keys") > 1)
+    )
     return lookup(gaps, shared, ["at", "around"]).where(key != F.col("smallest")).select(key, "smallest")
 
 
 def firm_year_panel(worklist_us: DataFrame, patents: DataFrame, forward: DataFrame) -> DataFrame:
     """Patents, claims and citations per firm and list year. A patent listed for several firms counts for each."""
     holdings = worklist_us.select(
-        present(F.col("firm")).alias("firm"), F.concat(F.lit("US"), present(F.col("patent_num"))).alias("publication_number")
+        present(F.col("firm")).alias("firm"),
+        F.concat(F.lit("US"), present(F.col("patent_num"))).alias("publication_number"),
     )
     records = current_records(patents, readable_count(F.col("total_number_of_claims")).alias("n_claims"))
     facts = (
@@ -106,8 +117,16 @@ def citation_flows(all_links: DataFrame) -> DataFrame:
     A document's owner is the assignee that most links give for it.
     """
     votes = all_links.where(F.col("assignee") != "").groupBy("document", "assignee").count()
-    owners = materialize(votes.groupBy("document").agg(F.min_by("assignee", F.struct(-F.col("count"), "assignee")).alias("owner")))
-    owned = citation_edges(all_links).join(owners.toDF("citing", "citing_owner"), "citing").join(owners.toDF("cited", "cited_owner"), "cited")
+    owners = materialize(
+        votes.groupBy("document").agg(F.min_by("assignee", F.struct(-F.col("count"), "assignee")).alias("owner"))
+    )
+    owned = (
+        citation_edges(all_links)
+        .join(owners.toDF("citing", "citing_owner"), "citing")
+        .join(owners.toDF("cited", "cited_owner"), "cited")
+    )
     flows = materialize(owned.groupBy("citing_owner", "cited_owner").agg(F.count("*").alias("n_edges")))
     totals = flows.groupBy("citing_owner").agg(F.sum("n_edges").alias("n_all"))
-    return lookup(flows, totals, "citing_owner").select(*flows.columns, (F.col("n_edges") / F.col("n_all")).alias("share"))
+    return lookup(flows, totals, "citing_owner").select(
+        *flows.columns, (F.col("n_edges") / F.col("n_all")).alias("share")
+    )

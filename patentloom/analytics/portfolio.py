@@ -44,4 +44,7 @@ def top_literature(literature: DataFrame, k: int = 100) -> DataFrame:
     counts = _real_references(literature).groupBy(reference.alias("reference")).agg(
         F.count_distinct("publication_number").alias("n_patents"), F.count_distinct("title").alias("n_spellings")
     )
-    return top(counts.where(F.col("reference") != ""), [F.desc("n_patents"), "reference"], k).select("rank", *counts.columns)
+    return (
+        top(counts.where(F.col("reference") != ""), [F.desc("n_patents"), "reference"], k)
+        .select("rank", *counts.columns)
+    )

@@ -30,16 +30,22 @@ def citer_sketches(forward: DataFrame, precision: int = 14) -> DataFrame:
 def distinct_citers(sketches: DataFrame) -> DataFrame:
     """Estimates for each shard (level 1) and, by merging their ``citer_sketches``, for all of them (level 0)."""
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"n_{name}") for name in ("citers", "assignees")]
-    merged = sketches.rollup("shard").agg((1 - F.grouping("shard")).alias("level"), F.sum("n_links").alias("n_links"), *estimates)
+    merged = sketches.rollup("shard").agg(
+        (1 - F.grouping("shard")).alias("level"), F.sum("n_links").alias("n_links"), *estimates
+    )
     return merged.fillna("ALL").select("level", "shard", "n_links", "n_citers", "n_assignees")
 
 
-def text_length_quantiles(patents: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 10_000) -> DataFrame:
+def text_length_quantiles(
+    patents: DataFrame, percents: Sequence[int] = (1, 25, 50, 75, 99), accuracy: int = 10_000
+) -> DataFrame:
     """Quantiles of each text field's length by country, to within 1/``accuracy`` of the rank."""
     lengths = real_records(patents).select(
-        office(F.col("publication_number")).alias("country"), *[F.length(name).cast("long").alias(name) for name in TEXT_FIELDS]
+        office(F.col("publication_number")).alias("country"),
+        *[F.length(name).cast("long").alias(name) for name in TEXT_FIELDS],
     )
-    profiles = lengths.unpivot("country", list(TEXT_FIELDS), "field", "length").dropna().groupBy("country", "field").agg(
+    values = lengths.unpivot("country", list(TEXT_FIELDS), "field", "length").dropna()
+    profiles = values.groupBy("country", "field").agg(
         F.count("*").alias("n_values"),
         F.max("length").alias("max_length"),
         F.percentile_approx("length", [percent / 100 for percent in percents], accuracy).alias("length"),
@@ -57,7 +63,9 @@ def heavy_assignees(mentions: DataFrame, share: float = 0.005, tolerance: float
     """
     cut = share - tolerance / 2
     most, tracked = math.ceil(1 / (share - tolerance)), math.ceil(7 / tolerance)
-    summary = mentions.agg(F.expr(f"approx_top_k(assignee, {most}, {tracked})").alias("leaders"), F.count("*").alias("n_total"))
+    summary = mentions.agg(
+        F.expr(f"approx_top_k(assignee, {most}, {tracked})").alias("leaders"), F.count("*").alias("n_total")
+    )
     leaders = summary.select(F.inline("leaders").alias("assignee", "n_rows"), "n_total")
     return leaders.where(F.col("n_rows") >= F.col("n_total") * cut)
 
@@ -72,14 +80,16 @@ def key_filter(keys: DataFrame) -> DataFrame:
     n_words = n_keys // _KEYS_PER_WORD + 32
     filled = keys.groupBy(_word_no(n_words).alias("word_no")).agg(F.bit_or(_mask()).alias("bits"))
     first_word = F.col("word_no") - F.col("word_no") % _WORDS_PER_ROW
-    rows = filled.groupBy(first_word.alias("first_word")).agg(F.map_from_entries(F.collect_list(F.struct("word_no", "bits"))).alias("filled"))
+    rows = filled.groupBy(first_word.alias("first_word")).agg(
+        F.map_from_entries(F.collect_list(F.struct("word_no", "bits"))).alias("filled")
+    )
     word_nos = F.sequence("first_word", F.least(F.col("first_word") + _WORDS_PER_ROW, F.lit(n_words)) - 1)
     words = F.transform(word_nos, lambda word_no: F.coalesce(F.try_element_at("filled", word_no), F.lit(0)))
     return rows.select(F.lit(n_words).cast("long").alias("n_words"), "first_word", words.alias("words"))
 
 
 def ask_key_filter(summary: DataFrame, keys: DataFrame) -> DataFrame:
-    """Add ``maybe_stored`` to each ``publication_number``. Where it is false, the key is certainly not in the filter."""
+    """Add ``maybe_stored`` to each ``publication_number``. Where it is false, the key is certainly new."""
     any_row = summary.select("n_words").first()
     words = summary.select("first_word", F.posexplode("words").alias("offset", "bits"))
     words = words.select((F.col("first_word") + F.col("offset")).alias("word_no"), "bits")

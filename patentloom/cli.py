@@ -82,9 +82,13 @@ def _add_command(commands, name: str, function: Callable) -> None:
             continue
         has_default = parameter.default is not parameter.empty
         need = {"default": parameter.default, "help": "default: %(default)s"} if has_default else {"required": True}
-        command.add_argument(f"--{parameter.name.replace('_', '-')}", **need, **_OPTION_STYLES.get(parameter.annotation, {}))
+        command.add_argument(
+            f"--{parameter.name.replace('_', '-')}", **need, **_OPTION_STYLES.get(parameter.annotation, {})
+        )
     if signature.return_annotation is DataFrame:
-        command.add_argument("--result", help="write all resulting rows to this new Parquet folder instead of showing some")
+        command.add_argument(
+            "--result", help="write all resulting rows to this new Parquet folder instead of showing some"
+        )
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:

@@ -181,7 +181,8 @@ class Page:
         table = self.first(TABLE, after=self.first(heading))
         if table is None:
             return {"rows": None}
-        return {"rows": [(self.text(row), list(map(self.text, self.inside(row, CELL)))) for row in self.inside(table, ROW)]}
+        rows = self.inside(table, ROW)
+        return {"rows": [(self.text(row), list(map(self.text, self.inside(row, CELL)))) for row in rows]}
 
 
 _TABLE_TYPE = "struct<rows: array<struct<text: string, cells: array<string>>>>"

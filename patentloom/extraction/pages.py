@@ -96,7 +96,9 @@ def _cut_fragments(captures: DataFrame, names: Sequence[str]) -> DataFrame:
                 for column, cutter in zip(columns, cutters):
                     column.append(cutter(page))
             passed = batch.drop_columns(["html", "is_dutch"])
-            yield pa.record_batch([*passed.columns, *map(pa.array, columns, arrow_types)], [*passed.schema.names, *names])
+            yield pa.record_batch(
+                [*passed.columns, *map(pa.array, columns, arrow_types)], [*passed.schema.names, *names]
+            )
 
     pages = captures.select(
         *kept.names, F.make_valid_utf8("html").alias("html"), is_dutch(F.col("publication_number")).alias("is_dutch")

@@ -103,7 +103,9 @@ def _sum_counts(values: DataFrame) -> DataFrame:
 
 
 def _total_counts(values: DataFrame) -> DataFrame:
-    brackets = _sum_counts(values).groupBy("node").agg(F.collect_list("value").alias("parts"), F.max("value").alias("most"))
+    brackets = _sum_counts(values).groupBy("node").agg(
+        F.collect_list("value").alias("parts"), F.max("value").alias("most")
+    )
     rest = F.aggregate("parts", F.lit(0.0), lambda total, part: total + F.exp(part - F.col("most")))
     return brackets.select("node", (F.col("most") + F.log(rest)).alias("value"))
 
@@ -135,9 +137,10 @@ def _sweep(steps: DataFrame, recurrence: _Recurrence, max_task_edges: int) -> Da
     settled = GrowingTable(steps.select("node", F.lit(0.0).alias("value")).limit(0))
     for first_day, last_day in bands:
         arriving = steps.where(F.col("day").between(first_day, last_day))
-        entering = arriving.where(F.col("source_day") < first_day).join(settled.whole().toDF("source", "value"), "source", "left")
-        seeds = recurrence.reduce(entering.select("node", (F.coalesce("value", F.lit(0.0)) + recurrence.step).alias("value")))
-        settled.append(seeds.unionByName(_walk(arriving.where(F.col("source_day") >= first_day), seeds, recurrence)))
+        is_inner = F.col("source_day") >= first_day
+        entering = arriving.where(~is_inner).join(settled.whole().toDF("source", "value"), "source", "left")
+        seeds = recurrence.reduce(entering.select("node", (F.zeroifnull("value") + recurrence.step).alias("value")))
+        settled.append(seeds.unionByName(_walk(arriving.where(is_inner), seeds, recurrence)))
     return settled.whole()
 
 
@@ -177,5 +180,9 @@ def _walk(inner: DataFrame, seeds: DataFrame, recurrence: _Recurrence) -> DataFr
             yield pa.record_batch({"node": list(added), "value": list(added.values())})
 
     needed = seeds.join(inner.select(F.col("source").alias("node")), "node", "left_semi")
-    in_order = inner.unionByName(needed, allowMissingColumns=True).repartition(1).sortWithinPartitions(F.asc_nulls_first("day"))
+    in_order = (
+        inner.unionByName(needed, allowMissingColumns=True)
+        .repartition(1)
+        .sortWithinPartitions(F.asc_nulls_first("day"))
+    )
     return in_order.select("source", "node", "value").mapInArrow(walk, _VALUES)

@@ -27,8 +27,9 @@ def technology_communities(edges: DataFrame, sweeps: int = 3, min_gain: float =
     levels = [nodes.withColumn("group", F.col("node"))]
     while total:
         groups = _seed_groups(arcs, nodes, total)
+        half = F.pmod(F.xxhash64("a", F.lit(len(levels))), F.lit(2))
         for sweep in range(1, sweeps):
-            groups = _move(arcs, groups, total, takes_turn=F.pmod(F.xxhash64("a", F.lit(len(levels))), F.lit(2)) == sweep % 2)
+            groups = _move(arcs, groups, total, takes_turn=half == sweep % 2)
         arcs = materialize(regroup(arcs, groups).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
         nodes, reached = _nodes(arcs, total)
         if reached > modularity:
@@ -62,17 +63,19 @@ def _seed_groups(arcs: DataFrame, nodes: DataFrame, total: int) -> DataFrame:
     """The first pass. Nodes move only towards a heavier neighbour, so no two can just swap places."""
     neighbours = arcs.join(nodes.toDF("a", "degree"), "a").join(nodes.toDF("b", "volume"), "b")
     gain = _gain(F.col("weight"), F.col("volume"), total)
-    is_heavier = (F.col("volume") > F.col("degree")) | ((F.col("volume") == F.col("degree")) & (F.xxhash64("b") > F.xxhash64("a")))
+    is_heavier = F.array("volume", F.xxhash64("b")) > F.array("degree", F.xxhash64("a"))
     best = F.max_by("b", F.when(is_heavier & (gain > 0), gain + _tie_breaker("b")))
-    return materialize(neighbours.groupBy("a", "degree").agg(F.coalesce(best, "a").alias("group")).withColumnRenamed("a", "node"))
+    moved = neighbours.groupBy("a", "degree").agg(F.coalesce(best, "a").alias("group"))
+    return materialize(moved.withColumnRenamed("a", "node"))
 
 
 def _move(arcs: DataFrame, groups: DataFrame, total: int, takes_turn: Column) -> DataFrame:
     """Move the nodes whose turn it is to their best community. The others stay, which damps oscillation."""
-    towards = arcs.where(takes_turn & (F.col("a") != F.col("b"))).join(groups.select(F.col("node").alias("b"), "group"), "b")
+    outgoing = arcs.where(takes_turn & (F.col("a") != F.col("b")))
+    towards = outgoing.join(groups.withColumnRenamed("node", "b"), "b").select("a", "group", "weight")
     members = groups.select(F.col("node").alias("a"), "degree", F.col("group").alias("own"))
     staying = members.select("a", F.col("own").alias("group"), F.lit(0).alias("weight"))
-    options = towards.select(*staying.columns).unionByName(staying).groupBy("a", "group").agg(F.sum("weight").alias("weight"))
+    options = towards.unionByName(staying).groupBy("a", "group").agg(F.sum("weight").alias("weight"))
     volumes = materialize(groups.groupBy("group").agg(F.sum("degree").alias("volume")))
 
     is_own = F.col("group") == F.col("own")

@@ -43,7 +43,11 @@ def undirected(pairs: DataFrame) -> DataFrame:
 def regroup(edges: DataFrame, groups: DataFrame) -> DataFrame:
     """Replace the ends ``a`` and ``b`` of each edge by their groups."""
     for end in ("a", "b"):
-        edges = edges.join(groups.select(F.col("node").alias(end), "group"), end).drop(end).withColumnRenamed("group", end)
+        edges = (
+            edges.join(groups.select(F.col("node").alias(end), "group"), end)
+            .drop(end)
+            .withColumnRenamed("group", end)
+        )
     return edges
 
 

@@ -18,12 +18,19 @@ def links(citations: DataFrame) -> DataFrame:
     """
     patent = F.col("publication_number")
     real = citations.where((F.col("patent_citation") != PLACEHOLDER) & (patent != ""))
-    return real.withColumn("document", document_key(F.col("patent_citation"))).where(~F.col("document").isin(F.lit(""), patent))
+    return (
+        real.withColumn("document", document_key(F.col("patent_citation")))
+        .where(~F.col("document").isin(F.lit(""), patent))
+    )
 
 
 def dated_links(citations: DataFrame) -> DataFrame:
     """The links that have a valid date, which is added as ``published``."""
-    return links(citations).withColumn("published", valid_date(F.col("publication_date"))).where(F.col("published").isNotNull())
+    return (
+        links(citations)
+        .withColumn("published", valid_date(F.col("publication_date")))
+        .where(F.col("published").isNotNull())
+    )
 
 
 def directed_links(backward: DataFrame, forward: DataFrame) -> DataFrame:

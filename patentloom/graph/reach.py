@@ -15,7 +15,8 @@ def citation_generations(edges: DataFrame, root: str | None = None) -> DataFrame
     """
     edges = materialize(edges)
     if root is None:
-        start = edges.groupBy("cited").count().orderBy(F.desc("count"), "cited").limit(1).select(F.col("cited").alias("document"))
+        citer_counts = edges.groupBy(F.col("cited").alias("document")).count()
+        start = citer_counts.orderBy(F.desc("count"), "document").limit(1).select("document")
     else:
         start = small_table(edges.sparkSession, [(root,)], "document string")
     found = GrowingTable(start.withColumns({"generation": F.lit(0), "via": F.lit(None).cast("string")}))
@@ -37,7 +38,8 @@ def approx_indirect_citers(edges: DataFrame, steps: int = 3, precision: int = 11
     edges = materialize(edges)
     members = edges.select(F.col("cited").alias("document"), F.explode(F.array("citing", "cited")).alias("member"))
     reach = members.groupBy("document").agg(
-        F.count_if(F.col("member") != F.col("document")).alias("n_direct"), F.hll_sketch_agg("member", precision).alias("sketch")
+        F.count_if(F.col("member") != F.col("document")).alias("n_direct"),
+        F.hll_sketch_agg("member", precision).alias("sketch"),
     )
     for _ in range(steps - 1):
         reach = materialize(reach)
@@ -45,4 +47,6 @@ def approx_indirect_citers(edges: DataFrame, steps: int = 3, precision: int = 11
         arriving = passed_on.select(F.col("cited").alias("document"), F.lit(0).alias("n_direct"), "sketch")
         merged = reach.unionByName(arriving).groupBy("document")
         reach = merged.agg(F.max("n_direct").alias("n_direct"), F.hll_union_agg("sketch").alias("sketch"))
-    return reach.select("document", "n_direct", F.greatest(F.hll_sketch_estimate("sketch") - 1, "n_direct").alias("n_within"))
+    return reach.select(
+        "document", "n_direct", F.greatest(F.hll_sketch_estimate("sketch") - 1, "n_direct").alias("n_within")
+    )

@@ -19,7 +19,10 @@ def co_citation_pairs(edges: DataFrame, min_shared: int = 3) -> DataFrame:
 def bibliographic_coupling(edges: DataFrame, min_shared: int = 3, min_jaccard: float = 0.5) -> DataFrame:
     """Pairs of documents whose reference lists largely coincide, as those of a patent and its continuation do."""
     pairs = overlapping_sets(edges.select("citing", "cited"), min_shared, min_jaccard).withColumnsRenamed(_PAIR_NAMES)
-    return pairs.withColumn("jaccard", F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared"))).drop("n_a", "n_b")
+    return (
+        pairs.withColumn("jaccard", F.col("n_shared") / (F.col("n_a") + F.col("n_b") - F.col("n_shared")))
+        .drop("n_a", "n_b")
+    )
 
 
 def disruption_index(edges: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from patentloom.functions.patents import is_tombstone
 from patentloom.operators.attempts import captures_of, patent_outcome, resolve_attempts
 from patentloom.operators.joins import stack
 from patentloom.operators.ordering import first_per, running_totals
-from patentloom.operators.stored import keyed, stored_keys
+from patentloom.operators.stored import keyed, of_patents, stored_keys
 from patentloom.operators.worklist import SHARD_SIZE, check_range, first_mentions, in_range, list_positions, range_shard
 from patentloom.schemas import CITATION_LISTS, FETCH_ORDER, MAIN_SHARD, PATENTS, TOTAL_FIELDS
 from patentloom.session import concurrently
@@ -121,7 +121,10 @@ def ingest_runs(spark: SparkSession, worklist: str, captures: str, store: str) -
         lambda: materialize(prepared_patents(read_worklist(spark, worklist, PREPARED_LIST))),
         lambda: sorted(run.run_no for run in pages.select("run_no").distinct().collect()),
     )
-    return {run: ingest(PatentStore(spark, store), listed, pages.where(F.col("run_no") == run), Policy()) for run in runs}
+    return {
+        run: ingest(PatentStore(spark, store), listed, pages.where(F.col("run_no") == run), Policy())
+        for run in runs
+    }
 
 
 def ingest_all_captured(spark: SparkSession, captures: str, store: str) -> IngestReport:
@@ -139,7 +142,7 @@ def ingest_all_captured(spark: SparkSession, captures: str, store: str) -> Inges
 
 def prepared_patents(worklist_prepared: DataFrame) -> DataFrame:
     """Each patent of a prepared list once, in the form that ``ingest`` takes."""
-    return first_mentions(worklist_prepared.select("src_order", "publication_number", "patent_num"), "publication_number").select(
+    return first_mentions(worklist_prepared, "publication_number", "patent_num").select(
         F.lit(MAIN_SHARD).alias("shard"),
         "publication_number",
         present(F.col("patent_num")).alias("original_number"),
@@ -160,20 +163,24 @@ def with_progress(listed: DataFrame, patents: DataFrame, policy: Policy) -> Data
     return listed.join(progress, key, "left").withColumn("is_pending", is_pending).fillna(False, ["has_tombstone"])
 
 
-def ingest(store: PatentStore, listed: DataFrame, captures: DataFrame, policy: Policy) -> IngestReport:
+def ingest(
+    store: PatentStore, listed: DataFrame, captures: DataFrame, policy: Policy, stored: DataFrame | None = None
+) -> IngestReport:
     """Append what the captures hold for the listed patents that are not done.
 
     ``listed`` has one row per ``shard`` and ``publication_number``, with the ``original_number`` to store
-    and the ``row_idx`` by which new rows are numbered.
+    and the ``row_idx`` by which new rows are numbered. A caller with few patents can pass their ``stored``
+    rows, which saves grouping the keys of the whole store.
     """
+    store.create()
+    progress = with_progress(listed, store.table(PATENTS) if stored is None else stored, policy)
     with scratch_scope(store.spark):
-        report = _append_gains(store.create(), listed, captures, policy)
+        report = _append_gains(store, progress, captures, policy)
     log.info("ingested into %s: %s", store.path, report)
     return report
 
 
-def _append_gains(store: PatentStore, listed: DataFrame, captures: DataFrame, policy: Policy) -> IngestReport:
-    progress = with_progress(listed, store.table(PATENTS), policy)
+def _append_gains(store: PatentStore, progress: DataFrame, captures: DataFrame, policy: Policy) -> IngestReport:
     progress, listing = measured(progress, n_listed=F.count("*"), n_pending=F.count_if("is_pending"))
     pending, last_ids = concurrently(store.spark, lambda: materialize(progress.where("is_pending")), store.last_ids)
 
@@ -181,8 +188,8 @@ def _append_gains(store: PatentStore, listed: DataFrame, captures: DataFrame, po
     pages = materialize(parse_pages(captures_of(captures, pending), RECORD_FIELDS).withColumns(sizes), "pages")
     gains, tally = _decide(pending, pages, policy)
 
-    rejects = rejected_pages(pages).join(pending, "publication_number", "left_semi")
-    rejects = {REJECTS: rejects.join(store.table(REJECTS), "capture_id", "left_anti")}
+    rejected = of_patents(rejected_pages(pages), pending)
+    rejects = {REJECTS: rejected.join(store.table(REJECTS), "capture_id", "left_anti")}
     if tally["ok"] or tally["n_tombstoned"]:
         rows = store.append(_new_rows(_reserve_ids(gains, last_ids), pages) | rejects, last_ids)
     else:
@@ -238,7 +245,9 @@ def ingested_patents(store: PatentStore, since: Version | None = None) -> DataFr
     """
     tables, key = store.stored_tables(since), ["shard", "publication_number"]
     citations = stack({name: tables[table].select(*key) for table, name in CITATION_LISTS.items()}, "list")
-    counts = citations.groupBy(*key).agg(*[F.count_if(F.col("list") == name).alias(name) for name in CITATION_LISTS.values()])
+    counts = citations.groupBy(*key).agg(
+        *[F.count_if(F.col("list") == name).alias(name) for name in CITATION_LISTS.values()]
+    )
     is_record = ~is_tombstone(F.col("status"))
     sizes = {f"n_{name}": F.coalesce(F.when(is_record, F.col(name)), F.lit(0)) for name in CITATION_LISTS.values()}
     patents = tables[PATENTS].join(store.table(ORIGINS, since), ["shard", "id"]).join(counts, key, "left")

@@ -44,7 +44,9 @@ def read_split_worklist(spark: SparkSession, output: str, columns: list[str]) ->
     records = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(TableSet(spark, output).folders("parts"))
     in_file = Window.partitionBy("file_no").orderBy("_read_order")
     numbered = records.withColumn("_read_order", F.monotonically_increasing_id())
-    return numbered.select("file_no", F.row_number().over(in_file).cast("long").alias("record_no"), *[f"`{name}`" for name in columns])
+    return numbered.select(
+        "file_no", F.row_number().over(in_file).cast("long").alias("record_no"), *[f"`{name}`" for name in columns]
+    )
 
 
 def plan_worker_shares(
@@ -68,7 +70,9 @@ def load_list_files(spark: SparkSession, files: str, output: str) -> DataFrame:
     written = tables.write(
         replace={
             "rows": rows,
-            "quarantine": records.where(F.col("record").isNotNull()).select("file_name", "record_no", "problem", "record"),
+            "quarantine": records.where(F.col("record").isNotNull()).select(
+                "file_name", "record_no", "problem", "record"
+            ),
             "refused_files": records.where(F.col("record_no").isNull()).select("file_name", "country", "problem"),
         }
     )
@@ -82,4 +86,6 @@ def report_dropped_rows(spark: SparkSession, worklist_nl: str, worklist_us: str,
     lists = {country: read_worklist(spark, path, country_list(country)) for country, path in paths.items()}
     verdicts = materialize(cleaning_verdicts(lists))
     TableSet(spark, output).write(replace={"dropped": verdicts.where(F.col("verdict") != "kept")})
-    return verdicts.groupBy("country", "verdict").agg(F.count("*").alias("n_rows"), F.min("src_order").alias("first_src_order"))
+    return verdicts.groupBy("country", "verdict").agg(
+        F.count("*").alias("n_rows"), F.min("src_order").alias("first_src_order")
+    )

@@ -43,7 +43,9 @@ def adopt_tables(spark: SparkSession, folder: str, store: str) -> None:
     PatentStore(spark, store).create().adopt(paths)
 
 
-def import_databases(spark: SparkSession, source: str, store: str, from_index: int = 0, to_index: int | None = None) -> DataFrame:
+def import_databases(
+    spark: SparkSession, source: str, store: str, from_index: int = 0, to_index: int | None = None
+) -> DataFrame:
     """Import SQLite files into the store, and return the files that were skipped with their ``problem``.
 
     ``source`` is a single file, which becomes the main shard, or a folder of shard files. Of those, all are
@@ -53,7 +55,9 @@ def import_databases(spark: SparkSession, source: str, store: str, from_index: i
     if location.is_file():
         databases = small_table(spark, [(MAIN_SHARD, location.mounted_path())], "shard string, path string")
     else:
-        databases = find_databases(spark, source, None if to_index is None else range_shards(spark, from_index, to_index))
+        databases = find_databases(
+            spark, source, None if to_index is None else range_shards(spark, from_index, to_index)
+        )
     return import_shard_files(PatentStore(spark, store), databases)
 
 
@@ -120,7 +124,11 @@ def merge_forward_citations(spark: SparkSession, store: str, captures: str) -> D
     recaptured, citers = citer_sightings(patents, target.table(FORWARD), read_captures(spark, captures))
     citers, found = materialize_measured(citers, n_new=F.count_if(~F.col("is_stored")))
     if found["n_new"]:
-        new = citers.where(~F.col("is_stored")).select("publication_number", "entry.*").join(patents, "publication_number")
+        new = (
+            citers.where(~F.col("is_stored"))
+            .select("publication_number", "entry.*")
+            .join(patents, "publication_number")
+        )
         numbered = running_totals(new, ["shard"], ["publication_number", "patent_citation"], {"id": F.lit(1)})
         last_ids = target.last_ids()
         rows = numbered.join(last_ids, "shard", "left").withColumn("id", F.col("id") + F.zeroifnull(f"last_{FORWARD}"))

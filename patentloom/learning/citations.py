@@ -31,7 +31,9 @@ def fit_examiner_model(backward: DataFrame, worklist_us: DataFrame) -> Fit:
     regression learns this from keys, dates and owners, never from the markers. All its features are
     categories, so it trains on one weighted row per combination, however many links there are.
     """
-    labelled = lookup(links(backward).where(F.col("cited_by").isNotNull()), list_years(worklist_us), "publication_number", "left")
+    labelled = lookup(
+        links(backward).where(F.col("cited_by").isNotNull()), list_years(worklist_us), "publication_number", "left"
+    )
     cited_year = F.year(valid_date(F.col("publication_date")))
     age = F.col("year") - cited_year
     citing_office, cited_office = office(F.col("publication_number")), office(F.col("document"))
@@ -53,7 +55,9 @@ def fit_examiner_model(backward: DataFrame, worklist_us: DataFrame) -> Fit:
     prior = small_table(backward.sparkSession, [(0.0, ["prior"], 0.5), (1.0, ["prior"], 0.5)], counts.schema)
     stages = [
         CountVectorizer(inputCol="traits", outputCol="features", vocabSize=1_000),
-        GeneralizedLinearRegression(family="binomial", weightCol="weight", predictionCol="probability", regParam=0.01, tol=1e-3),
+        GeneralizedLinearRegression(
+            family="binomial", weightCol="weight", predictionCol="probability", regParam=0.01, tol=1e-3
+        ),
     ]
     model = Pipeline(stages=stages).fit(materialize(counts.unionByName(prior)))
 
@@ -106,7 +110,9 @@ def fit_impact_model(patents: DataFrame, worklist_us: DataFrame) -> Fit:
         return F.sqrt(F.avg((F.col("actual") - estimate) ** 2))
 
     predictions, quality = materialize_measured(
-        scored.where(held_out).select("publication_number", "actual", F.greatest("prediction", F.lit(0.0)).alias("predicted")),
+        scored.where(held_out).select(
+            "publication_number", "actual", F.greatest("prediction", F.lit(0.0)).alias("predicted")
+        ),
         n_held_out=F.count("*"),
         rmse=rmse(F.col("predicted")),
         rmse_of_mean=rmse(F.lit(training["mean"])),

@@ -27,33 +27,38 @@ def recommend_prior_art(patents: DataFrame, all_links: DataFrame, k: int = 10, n
     from that topic around that period, then from the topic at any time, then from anywhere. Each ranking is
     computed once over all visible edges and shared by its patents, so patents are never compared in pairs.
     """
-    held_out = materialize(recorded_keys(patents).where(is_held_out(F.col("publication_number"))).toDF("citing"))
-    visible_links = all_links.join(held_out, "citing", "left_anti")
+    keys = recorded_keys(patents)
+    held_out = materialize(keys.where(is_held_out(F.col("publication_number"))).toDF("citing"))
+    marked_edges = citation_edges(all_links).join(held_out.withColumn("hidden", F.lit(True)), "citing", "left")
     topics, periods, edges = concurrently(
         patents.sparkSession,
-        lambda: cluster_topics(patents, n_topics),
-        lambda: materialize(_periods(recorded_keys(patents).toDF("document"), visible_links)),
-        lambda: materialize(citation_edges(all_links).join(held_out.withColumn("hidden", F.lit(True)), "citing", "left")),
+        lambda: cluster_topics(patents, n_topics).select("publication_number", "topic"),
+        lambda: materialize(_periods(keys.toDF("document"), all_links.join(held_out, "citing", "left_anti"))),
+        lambda: materialize(marked_edges.fillna(False)),
     )
-    placed = topics.select(F.col("publication_number").alias("citing"), "topic").join(periods.toDF("citing", "period"), "citing")
+    placed = topics.toDF("citing", "topic").join(periods.toDF("citing", "period"), "citing")
     # One more than k, because a patent may find itself in a ranking.
-    rankings = materialize(_rankings(edges.where(F.col("hidden").isNull()), placed, k + 1))
-
-    topic, period, anything = F.col("topic"), F.col("period"), F.lit(_ANY)
-    audiences = F.array(_audience(topic, period), _audience(topic, anything), _audience(anything, anything))
-    asking = placed.join(held_out, "citing").select("citing", F.posexplode(audiences).alias("fallback", "audience"))
-    offers = asking.join(rankings, "audience").where(F.col("citing") != F.col("cited"))
-    best_offers = offers.groupBy("citing", "cited").agg(F.min(F.col("fallback") * (k + 1) + F.col("rank")).alias("place"))
-    suggestions = top_per(best_offers, ["citing"], ["place"], k).join(edges.where("hidden"), ["citing", "cited"], "left")
+    rankings = materialize(_rankings(edges.where(~F.col("hidden")), placed, k + 1))
+    suggestions = _suggest(placed.join(held_out, "citing"), rankings, k)
 
+    hidden = edges.where("hidden")
     most_cited = rankings.where((F.col("audience.topic") == _ANY) & (F.col("rank") <= k))
-    (suggestions, quality), n_popular_hits = concurrently(
-        patents.sparkSession,
-        lambda: materialize_measured(suggestions, n_suggestions=F.count("*"), n_hits=F.count("hidden")),
-        edges.where("hidden").join(most_cited, "cited", "left_semi").count,
+    checked, quality = materialize_measured(
+        suggestions.join(hidden, ["citing", "cited"], "left"), n_suggestions=F.count("*"), n_hits=F.count("hidden")
     )
-    predictions = suggestions.select(F.col("citing").alias("publication_number"), "rank", F.col("cited").alias("document"))
-    return Fit(predictions, {**quality, "n_hits_of_most_cited": n_popular_hits}, None)
+    quality["n_hits_of_most_cited"] = hidden.join(F.broadcast(most_cited), "cited", "left_semi").count()
+    return Fit(checked.select("citing", "rank", "cited").toDF("publication_number", "rank", "document"), quality, None)
+
+
+def _suggest(patents: DataFrame, rankings: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` other documents in the rankings of a patent's audiences, the narrowest first."""
+    topic, period, anything = F.col("topic"), F.col("period"), F.lit(_ANY)
+    audiences = F.array(_audience(topic, period), _audience(topic, anything), _audience(anything, anything))
+    asking = patents.select("citing", F.posexplode(audiences).alias("fallback", "audience"))
+    # The rankings have k + 1 rows per topic and calendar period, however many patents there are.
+    offers = asking.join(F.broadcast(rankings), "audience").where(F.col("citing") != F.col("cited"))
+    place = F.min(F.col("fallback") * (k + 1) + F.col("rank"))
+    return top_per(offers.groupBy("citing", "cited").agg(place.alias("place")), ["citing"], ["place"], k)
 
 
 def _audience(topic: Column, period: Column) -> Column:
@@ -66,7 +71,9 @@ def _periods(patents: DataFrame, visible_links: DataFrame) -> DataFrame:
     years = materialize(document_dates(visible_links).select("document", F.year("published").alias("year")))
     typical = years.groupBy(series).agg(F.percentile_approx("year", 0.5, 100).alias("typical_year"))
     dated = lookup(patents.join(years, "document", "left").select("*", series), typical, "series", "left")
-    return dated.select("document", F.floor(F.coalesce("year", "typical_year") / PERIOD_YEARS).cast("int").alias("period"))
+    return dated.select(
+        "document", F.floor(F.coalesce("year", "typical_year") / PERIOD_YEARS).cast("int").alias("period")
+    )
 
 
 def _rankings(visible: DataFrame, placed: DataFrame, length: int) -> DataFrame:
@@ -77,10 +84,14 @@ def _rankings(visible: DataFrame, placed: DataFrame, length: int) -> DataFrame:
         return F.when(counts, F.struct(audience.alias("audience"), (F.col("count") * weight).alias("weight")))
 
     votes = F.array(
-        *[vote(_audience(topic, period + later), weight, period + later >= 0) for later, weight in _PERIOD_WEIGHTS.items()],
+        *[
+            vote(_audience(topic, period + later), weight, period + later >= 0)
+            for later, weight in _PERIOD_WEIGHTS.items()
+        ],
         vote(_audience(topic, anything), 1.0, topic.isNotNull()),
         vote(_audience(anything, anything), 1.0, F.lit(True)),
     )
     citations = visible.join(placed, "citing", "left").groupBy("cited", "topic", "period").count()
-    scores = citations.select("cited", F.inline(F.array_compact(votes))).groupBy("audience", "cited")
-    return top_per(scores.agg(F.round(F.sum("weight"), 6).alias("score")), ["audience"], [F.desc("score"), "cited"], length)
+    cast = citations.select("cited", F.inline(F.array_compact(votes)))
+    scores = cast.groupBy("audience", "cited").agg(F.round(F.sum("weight"), 6).alias("score"))
+    return top_per(scores, ["audience"], [F.desc("score"), "cited"], length)

@@ -13,7 +13,7 @@ from patentloom.learning.holdout import Fit, is_held_out
 from patentloom.operators.ordering import top_per
 from patentloom.operators.stored import current_records
 from patentloom.schemas import TEXT_FIELDS
-from patentloom.sources.scratch import materialize, materialize_measured
+from patentloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
 N_TOPICS = 12
 #: Words are hashed into this many features, so a model's size does not grow with the vocabulary.
@@ -29,12 +29,20 @@ def fit_industry_model(patents: DataFrame, codes: DataFrame) -> Fit:
     """Predict the industry code of the patents that are held out or have none in ``codes``, by naive Bayes."""
     texts = current_records(patents, F.array_distinct(words(*TEXT_FIELDS)).alias("words"))
     is_example = F.col("sic").isNotNull() & ~is_held_out(F.col("publication_number"))
-    texts, found = materialize_measured(texts.join(codes, "publication_number", "left"), n_examples=F.count_if(is_example))
+    texts, found = materialize_measured(
+        texts.join(codes, "publication_number", "left"), n_examples=F.count_if(is_example)
+    )
 
     if found["n_examples"]:
-        stages = [StringIndexer(inputCol="sic", outputCol="label"), _word_features("features"), NaiveBayes(smoothing=0.1)]
+        stages = [
+            StringIndexer(inputCol="sic", outputCol="label"),
+            _word_features("features"),
+            NaiveBayes(smoothing=0.1),
+        ]
         indexer, *classifier = Pipeline(stages=stages).fit(texts.where(is_example)).stages
-        model = PipelineModel([*classifier, IndexToString(inputCol="prediction", outputCol="predicted_sic", labels=indexer.labels)])
+        model = PipelineModel(
+            [*classifier, IndexToString(inputCol="prediction", outputCol="predicted_sic", labels=indexer.labels)]
+        )
         scored = model.transform(texts.where(~is_example))
     else:
         model, scored = None, texts.withColumn("predicted_sic", F.lit(None).cast("string"))
@@ -51,11 +59,13 @@ def cluster_topics(patents: DataFrame, n_topics: int = N_TOPICS, iterations: int
 
     A patent with no word that tells patents apart has no direction. It is left out of the fit and gets topic 0.
     """
-    texts = materialize(current_records(patents, F.array_distinct(words(*SUBJECT_FIELDS)).alias("words")).select("publication_number", "words"))
+    subjects = current_records(patents, F.array_distinct(words(*SUBJECT_FIELDS)).alias("words"))
+    texts, n_patents = materialize_counted(subjects.select("publication_number", "words"))
     unplaced = texts.withColumn("topic", F.lit(0))
-    if texts.isEmpty():
+    if not n_patents:
         return unplaced
-    weighting = Pipeline(stages=[_word_features("present"), IDF(inputCol="present", outputCol="features", minDocFreq=2)]).fit(texts)
+    rarity = IDF(inputCol="present", outputCol="features", minDocFreq=2)
+    weighting = Pipeline(stages=[_word_features("present"), rarity]).fit(texts)
     has_direction = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
     vectors, found = materialize_measured(
         weighting.transform(texts).select(*texts.columns, "features", has_direction.alias("has_direction")),
@@ -65,8 +75,9 @@ def cluster_topics(patents: DataFrame, n_topics: int = N_TOPICS, iterations: int
         return unplaced
     usable = vectors.where("has_direction")
     clustering = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=iterations, seed=seed, predictionCol="topic")
-    placed = clustering.fit(usable).transform(usable).unionByName(vectors.where("not has_direction").withColumn("topic", F.lit(0)))
-    return materialize(placed.select(*unplaced.columns))
+    placed = clustering.fit(usable).transform(usable)
+    others = vectors.where(~F.col("has_direction")).withColumn("topic", F.lit(0))
+    return materialize(placed.unionByName(others).select(*unplaced.columns))
 
 
 def describe_topics(topics: DataFrame, n_words: int = 10) -> DataFrame:
@@ -74,5 +85,7 @@ def describe_topics(topics: DataFrame, n_words: int = 10) -> DataFrame:
     uses = topics.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
     salience = F.col("count") * (F.col("count") / F.sum("count").over(Window.partitionBy("word"))) ** 2
     leaders = top_per(uses.withColumn("salience", salience), ["topic"], [F.desc("salience"), "word"], n_words)
-    listed = leaders.groupBy("topic").agg(F.array_sort(F.collect_list(F.struct("rank", "word")))["word"].alias("leading_words"))
+    listed = leaders.groupBy("topic").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "word")))["word"].alias("leading_words")
+    )
     return topics.groupBy("topic").agg(F.count("*").alias("n_patents")).join(listed, "topic", "left")

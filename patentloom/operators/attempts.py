@@ -90,7 +90,9 @@ def last_good_pages(captures: DataFrame, fields: Sequence[str]) -> DataFrame:
 def capture_counts(captures: DataFrame) -> DataFrame:
     """``n_captures`` and ``last_capture_id`` of each patent. The HTML is not read."""
     last = F.max_by("capture_id", F.struct(*FETCH_ORDER))
-    return keyed(captures).groupBy("publication_number").agg(F.count("*").alias("n_captures"), last.alias("last_capture_id"))
+    return keyed(captures).groupBy("publication_number").agg(
+        F.count("*").alias("n_captures"), last.alias("last_capture_id")
+    )
 
 
 def retry_yield(pages: DataFrame) -> DataFrame:
@@ -115,6 +117,11 @@ def status_history(captures: DataFrame) -> DataFrame:
     """
     pages = good_pages(keyed(captures), ["status"]).select("publication_number", *FETCH_ORDER, "status")
     by_run = Window.partitionBy("publication_number").orderBy("run_no")
-    runs = last_per(pages, ["publication_number", "run_no"], FETCH_ORDER).withColumn("before", F.lag("status").over(by_run))
+    runs = (
+        last_per(pages, ["publication_number", "run_no"], FETCH_ORDER)
+        .withColumn("before", F.lag("status").over(by_run))
+    )
     changes = runs.where(~F.col("status").eqNullSafe(F.col("before")))
-    return changes.select("publication_number", "status", F.col("run_no").alias("from_run"), F.lead("run_no").over(by_run).alias("to_run"))
+    return changes.select(
+        "publication_number", "status", F.col("run_no").alias("from_run"), F.lead("run_no").over(by_run).alias("to_run")
+    )

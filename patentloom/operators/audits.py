@@ -40,8 +40,13 @@ def partial_writes(stored: Mapping[str, DataFrame]) -> DataFrame:
 
 def declared_count_gaps(stored: Mapping[str, DataFrame]) -> DataFrame:
     """Patents whose page declared an unreadable total, or another than the distinct citations stored."""
-    totals = [readable_count(F.col(total)).cast("long").alias(direction) for direction, (total, _) in _DIRECTIONS.items()]
-    declared = current_records(stored[PATENTS], *totals).unpivot("publication_number", list(_DIRECTIONS), "direction", "declared")
+    totals = [
+        readable_count(F.col(total)).cast("long").alias(direction)
+        for direction, (total, _) in _DIRECTIONS.items()
+    ]
+    declared = current_records(stored[PATENTS], *totals).unpivot(
+        "publication_number", list(_DIRECTIONS), "direction", "declared"
+    )
     listed = (
         stack({direction: stored[table] for direction, (_, table) in _DIRECTIONS.items()}, "direction")
         .where(~F.col("patent_citation").isin("", PLACEHOLDER))

@@ -11,7 +11,7 @@ from patentloom.extraction.records import citation_rows
 from patentloom.functions.patents import is_tombstone
 from patentloom.graph.edges import links
 from patentloom.operators.attempts import captures_of
-from patentloom.operators.stored import stored_keys
+from patentloom.operators.stored import of_patents, stored_keys
 from patentloom.schemas import CITATION_FIELDS, FETCH_ORDER, FORWARD
 from patentloom.sources.scratch import materialize
 
@@ -24,7 +24,8 @@ def patent_changes(pages: DataFrame, target: DataFrame) -> DataFrame:
 
     The action is ``inserted``, ``recovered`` (from a tombstone), ``updated`` or ``unchanged``.
     """
-    compared = pages.join(target.select("publication_number", F.struct(*TRACKED_FIELDS).alias("before")), "publication_number", "left")
+    tracked = target.select("publication_number", F.struct(*TRACKED_FIELDS).alias("before"))
+    compared = pages.join(tracked, "publication_number", "left")
     before = F.col("before")
     action = (
         F.when(before.isNull(), "inserted")
@@ -41,12 +42,12 @@ def citer_sightings(patents: DataFrame, forward: DataFrame, captures: DataFrame)
     A citer's row says whether it ``is_stored`` and holds the first ``entry`` that shows it on a page, null if
     none does. Citers are compared by document key, so markers and kind codes never make one new.
     """
-    pages = good_pages(captures_of(captures, patents), ["forward"]).select("publication_number", *FETCH_ORDER, "forward")
-    pages = materialize(pages.join(patents, "publication_number", "left_semi"))
+    pages = of_patents(good_pages(captures_of(captures, patents), ["forward"]), patents)
+    pages = materialize(pages.select("publication_number", *FETCH_ORDER, "forward"))
     recaptured = materialize(stored_keys(pages))
     pair = ["publication_number", "document"]
     first_entry = F.min_by(F.struct(*CITATION_FIELDS), F.struct(*FETCH_ORDER, "pos"))
     captured = links(citation_rows(pages, FORWARD, *FETCH_ORDER)).groupBy(*pair).agg(first_entry.alias("entry"))
-    stored = links(forward).join(recaptured, "publication_number", "left_semi").select(*pair).distinct()
+    stored = of_patents(links(forward), recaptured).select(*pair).distinct()
     both = stored.withColumn("is_stored", F.lit(True)).join(captured, pair, "full")
     return recaptured, both.fillna(False, ["is_stored"])

@@ -68,7 +68,9 @@ def number_rows(rows: DataFrame, order_by: Ordering, name: str = "row_idx") -> D
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], order_by: Ordering, amounts: Mapping[str, Column]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], order_by: Ordering, amounts: Mapping[str, Column]
+) -> DataFrame:
     """Add, for each of ``amounts``, its sum over the key's rows up to and including the present one.
 
     A plain window would sort all rows of a hot key in one task. Here the key is cut into ranges that are

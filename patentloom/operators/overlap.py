@@ -29,11 +29,15 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0
     sizes, frequencies = concurrently(
         members.sparkSession,
         lambda: materialize(members.groupBy("set").agg(F.count("*").alias("n")).where(F.col("n") >= min_shared)),
-        lambda: materialize(members.groupBy("element").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)),
+        lambda: materialize(
+            members.groupBy("element").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
+        ),
     )
     shareable = members.join(sizes, "set").join(frequencies, "element")
     ranked = running_totals(shareable, ["set"], [F.desc("frequency"), F.desc("element")], {"rank": F.lit(1)})
-    ranked = materialize(ranked.withColumn("n_tail", F.greatest(F.lit(min_shared), F.ceil(F.col("n") * min_jaccard - _ROUNDING)) - 1))
+    ranked = materialize(
+        ranked.withColumn("n_tail", F.greatest(F.lit(min_shared), F.ceil(F.col("n") * min_jaccard - _ROUNDING)) - 1)
+    )
 
     def qualifies(n_shared: Column) -> Column:
         union = F.col("n_a") + F.col("n_b") - n_shared

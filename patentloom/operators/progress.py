@@ -7,7 +7,7 @@ from patentloom.extraction.pages import parse_pages
 from patentloom.functions.patents import DEFAULT_SITE, office, page_url
 from patentloom.operators.attempts import capture_counts, captures_of, first_good_pages, with_decisions
 from patentloom.operators.joins import union_all
-from patentloom.operators.stored import key_states, recorded_keys, stored_keys
+from patentloom.operators.stored import key_states, of_patents, recorded_keys, stored_keys
 from patentloom.operators.worklist import clean_list, first_mentions, list_positions, list_years, worker_queue
 from patentloom.schemas import PLACEHOLDER
 from patentloom.sources.scratch import materialize
@@ -80,7 +80,7 @@ def citation_origins(worklists: dict[str, DataFrame], patents: DataFrame, captur
     """Backward citations of the listed patents not stored yet, by the patent's country and who raised them."""
     listed = union_all(clean_list(rows, country).select("publication_number") for country, rows in worklists.items())
     pending = materialize(not_stored(listed, patents))
-    pages = first_good_pages(captures_of(captures, pending), ["backward"]).join(pending, "publication_number", "left_semi")
+    pages = of_patents(first_good_pages(captures_of(captures, pending), ["backward"]), pending)
     citations = pages.select("publication_number", F.inline("backward")).where(F.col("patent_citation") != PLACEHOLDER)
     per_patent = citations.groupBy("publication_number", "cited_by").count()
     return per_patent.groupBy(office(F.col("publication_number")).alias("country_code"), "cited_by").agg(
@@ -95,5 +95,5 @@ def crawl_frontier(all_links: DataFrame, known: DataFrame, site: str = DEFAULT_S
     """
     fetchable = all_links.where(office(F.col("document")).isin(*COUNTRY_LISTS))
     linked = fetchable.groupBy("document").agg(F.count_distinct("publication_number").alias("n_linked"))
-    unknown = linked.withColumnRenamed("document", "publication_number").join(stored_keys(known), "publication_number", "left_anti")
+    unknown = not_stored(linked.withColumnRenamed("document", "publication_number"), known)
     return unknown.withColumn("url", page_url(F.col("publication_number"), site))

@@ -46,7 +46,8 @@ def csv_record_counts(export_files: DataFrame) -> DataFrame:
 
 def compare_counts(stored: Mapping[str, DataFrame], exported: DataFrame) -> DataFrame:
     """The ``verdict`` on each stored shard and table, given its ``csv_rows``: ok, mismatch or missing_csv."""
-    counts = shard_row_counts(stored).withColumnRenamed("n_rows", "db_rows").join(exported, ["shard", "table_name"], "left")
+    in_store = shard_row_counts(stored).withColumnRenamed("n_rows", "db_rows")
+    counts = in_store.join(exported, ["shard", "table_name"], "left")
     verdict = F.when(F.col("csv_rows").isNull(), "missing_csv").when(F.col("csv_rows") == F.col("db_rows"), "ok")
     return counts.withColumn("verdict", verdict.otherwise("mismatch"))
 

@@ -17,6 +17,11 @@ def keyed(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("publication_number").isNotNull())
 
 
+def of_patents(rows: DataFrame, patents: DataFrame) -> DataFrame:
+    """The rows that belong to one of the given patents."""
+    return rows.join(patents.select("publication_number"), "publication_number", "left_semi")
+
+
 def real_records(patents: DataFrame) -> DataFrame:
     return keyed(patents).where(~is_tombstone(F.col("status")))
 
@@ -69,7 +74,10 @@ def current_rows(patents: DataFrame) -> DataFrame:
 
 def typed_patents(patents: DataFrame) -> DataFrame:
     """``current_rows`` for analysts: totals as integers, null where unreadable, and ``is_tombstone``."""
-    fields = [readable_count(F.col(name)).alias(name) if name in TOTAL_FIELDS else name for name in STORED_COLUMNS[PATENTS][1:]]
+    fields = [
+        readable_count(F.col(name)).alias(name) if name in TOTAL_FIELDS else name
+        for name in STORED_COLUMNS[PATENTS][1:]
+    ]
     tombstone = is_tombstone(F.col("status")).alias("is_tombstone")
     return current_rows(patents).select("publication_number", *INSERT_ORDER, *fields, tombstone)
 
@@ -79,6 +87,6 @@ def compacted(stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     recorded = materialize(recorded_keys(stored[PATENTS]))
     tables = {PATENTS: current_rows(stored[PATENTS])}
     for table in CITATION_LISTS:
-        owned = stored[table].join(recorded, "publication_number", "left_semi").select(*stored[table].columns)
+        owned = of_patents(stored[table], recorded).select(*stored[table].columns)
         tables[table] = first_per(owned, STORED_COLUMNS[table], INSERT_ORDER)
     return tables

@@ -15,20 +15,21 @@ SHARD_SIZE = 10_000
 _SHORT_PREFIX = 100_000
 
 
-def first_mentions(worklist: DataFrame, key: str) -> DataFrame:
-    """The first row of each key, comparing keys as written. Rows with a missing key are dropped."""
-    return first_per(worklist.where(present(F.col(key)).isNotNull()), [key], ["src_order"])
+def first_mentions(worklist: DataFrame, key: str, *columns: str) -> DataFrame:
+    """``src_order``, the key and the given columns of each key's first row. Missing keys are dropped."""
+    rows = worklist.select("src_order", key, *columns).where(present(F.col(key)).isNotNull())
+    return first_per(rows, [key], ["src_order"])
 
 
-def clean_list(worklist: DataFrame, country: str, numeric: bool = False) -> DataFrame:
-    """A country's raw list without repeats, with ``original_number`` and ``publication_number``.
+def clean_list(worklist: DataFrame, country: str, *columns: str, numeric: bool = False) -> DataFrame:
+    """A country's raw list without repeats, with ``original_number``, ``publication_number`` and ``columns``.
 
     Dutch keys, and with ``numeric`` also US keys, must be numbers and are reduced to their integer value.
     Repeats are judged before that, so ``007`` and ``7`` both keep a position and name the same patent.
     """
     key = country_list(country).key
     number = integer_value(F.col(key)).cast("string") if numeric or country == "NL" else F.col(key)
-    usable = first_mentions(worklist.where(number.isNotNull()), key).withColumn("original_number", number)
+    usable = first_mentions(worklist.where(number.isNotNull()), key, *columns).withColumn("original_number", number)
     return usable.withColumn("publication_number", F.concat(F.lit(country), "original_number"))
 
 
@@ -44,7 +45,9 @@ def in_range(rows: DataFrame, from_index: int = 0, to_index: int | None = None)
     return later if to_index is None else later.where(F.col("row_idx") < to_index)
 
 
-def list_positions(worklist: DataFrame, country: str, newest_first: bool = False, to_index: int | None = None) -> DataFrame:
+def list_positions(
+    worklist: DataFrame, country: str, newest_first: bool = False, to_index: int | None = None
+) -> DataFrame:
     """The cleaned list with each patent's position from 0 in ``row_idx``, as far as ``to_index``.
 
     The order is that of the file. ``newest_first`` keeps only numeric keys and orders by ``year`` descending,
@@ -52,11 +55,12 @@ def list_positions(worklist: DataFrame, country: str, newest_first: bool = False
     a range means the same patents in every run.
     """
     check_range(0, to_index)
-    columns, order = ["src_order", "original_number", "publication_number"], [F.col("src_order")]
     if newest_first:
-        columns.append(numeric_value(F.col("year")).alias("year"))
-        order.insert(0, F.desc_nulls_last("year"))
-    cleaned = clean_list(worklist, country, numeric=newest_first).select(*columns)
+        cleaned = clean_list(worklist.withColumn("year", numeric_value(F.col("year"))), country, "year", numeric=True)
+        order = [F.desc_nulls_last("year"), "src_order"]
+    else:
+        cleaned, order = clean_list(worklist, country), ["src_order"]
+    cleaned = cleaned.drop(country_list(country).key)
     if to_index is not None and to_index <= _SHORT_PREFIX:
         cleaned = cleaned.orderBy(*order).limit(to_index)
     return in_range(number_rows(cleaned, order), 0, to_index)
@@ -73,17 +77,22 @@ def range_shard(country: str, row_idx: Column, shard_size: int = SHARD_SIZE) ->
 def list_years(worklist_us: DataFrame) -> DataFrame:
     """``year`` and ``firm`` of each patent of the US list, from its first row; null where unknown."""
     year = integer_value(F.col("year"))
-    typed = worklist_us.withColumns({"year": F.when(year.between(1, 9999), year).cast("int"), "firm": present(F.col("firm"))})
-    return clean_list(typed, "US").select("publication_number", "year", "firm")
+    typed = worklist_us.withColumns(
+        {"year": F.when(year.between(1, 9999), year).cast("int"), "firm": present(F.col("firm"))}
+    )
+    return clean_list(typed, "US", "year", "firm").select("publication_number", "year", "firm")
 
 
 def industry_codes(worklist_prepared: DataFrame) -> DataFrame:
     """``sic`` of each patent of the prepared list, from its first row that has one."""
     labelled = worklist_prepared.where(present(F.col("sic")).isNotNull() & F.col("publication_number").isNotNull())
-    return first_per(labelled, ["publication_number"], ["src_order"]).select("publication_number", "sic")
+    rows = labelled.select("publication_number", "sic", "src_order")
+    return first_per(rows, ["publication_number"], ["src_order"]).drop("src_order")
 
 
-def worker_queue(worklist_prepared: DataFrame, patents: DataFrame, n_workers: int, site: str = DEFAULT_SITE) -> DataFrame:
+def worker_queue(
+    worklist_prepared: DataFrame, patents: DataFrame, n_workers: int, site: str = DEFAULT_SITE
+) -> DataFrame:
     """The rows of the prepared list that are new or were once not found, dealt out in turn to the workers.
 
     All shares are cut from one snapshot of the store, so they are disjoint and complete. Repeated and
@@ -116,7 +125,10 @@ def cleaning_verdicts(worklists: dict[str, DataFrame]) -> DataFrame:
     ``alias`` (of an earlier number, as ``007`` after ``7``) and ``kept``. First rows are joined back by their
     unique place in the list, so a key that fills much of it causes no skew.
     """
-    keyed = {country: rows.select("src_order", F.col(country_list(country).key).alias("raw_key")) for country, rows in worklists.items()}
+    keyed = {
+        country: rows.select("src_order", F.col(country_list(country).key).alias("raw_key"))
+        for country, rows in worklists.items()
+    }
     rows = stack(keyed, "country").withColumn("number", integer_value(F.col("raw_key")))
 
     def firsts(of: str) -> DataFrame:

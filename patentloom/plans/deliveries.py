@@ -30,7 +30,9 @@ def export_new_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A sweep of the range shards: what it did with each, and the records that it wrote per table."""
     crawl = Crawl(spark, folder)
     output = crawl.output("exports")
-    actions = delivery.export_new_shards(spark, crawl.new_store(*STORED_TABLES).path, output, crawl.path("export_files"))
+    actions = delivery.export_new_shards(
+        spark, crawl.new_store(*STORED_TABLES).path, output, crawl.path("export_files")
+    )
     written = ExportFolder(spark, output).record_counts().groupBy("shard").agg(
         *[F.sum(F.when(F.col("table_name") == table, F.col("csv_rows"))).alias(f"n_{table}") for table in STORED_TABLES]
     )
@@ -48,8 +50,8 @@ def export_cited_by(spark: SparkSession, folder: str) -> DataFrame:
 def export_patents_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The patent texts of every shard, exported as plain CSV and read back."""
     crawl = Crawl(spark, folder)
-    output = crawl.output("exports")
-    delivery.export_shards(spark, crawl.new_store(PATENTS).path, output, tables=[PATENTS], compress=False).require_complete()
+    store, output = crawl.new_store(PATENTS).path, crawl.output("exports")
+    delivery.export_shards(spark, store, output, tables=[PATENTS], compress=False).require_complete()
     return ExportFolder(spark, output).read(PATENTS).select("shard", *export_schema(PATENTS).names)
 
 

@@ -37,7 +37,10 @@ def ingest_us_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_us_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The records that the numeric US patents, newest first, add to the shards of their list positions."""
-    return _appended_by(ingest.ingest_shards, Crawl(spark, folder), "worklist_us", "US").select("shard", "row_idx", *_APPENDED)
+    return (
+        _appended_by(ingest.ingest_shards, Crawl(spark, folder), "worklist_us", "US")
+        .select("shard", "row_idx", *_APPENDED)
+    )
 
 
 def ingest_successive_runs(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +48,15 @@ def ingest_successive_runs(spark: SparkSession, folder: str) -> DataFrame:
     crawl = Crawl(spark, folder)
     reports = ingest.ingest_runs(spark, crawl.path("worklist_prepared"), crawl.path("captures"), crawl.output("store"))
     rows = [
-        (run_no, run.n_pending, run.outcomes["ok"], run.n_recovered, run.n_tombstoned, run.outcomes["no_page"], run.n_failed)
+        (
+            run_no,
+            run.n_pending,
+            run.outcomes["ok"],
+            run.n_recovered,
+            run.n_tombstoned,
+            run.outcomes["no_page"],
+            run.n_failed,
+        )
         for run_no, run in reports.items()
     ]
     counts = ("n_pending", "n_stored", "n_recovered", "n_tombstoned", "n_no_page", "n_failed")
@@ -59,4 +70,6 @@ def rebuild_and_deliver(spark: SparkSession, folder: str) -> DataFrame:
     delivery.rebuild_and_deliver(spark, crawl.path("captures"), crawl.output("store"), output)
     delivered = ExportFolder(spark, output)
     rows = stack({table: delivered.read(table).select("publication_number", "id") for table in STORED_TABLES})
-    return rows.groupBy("table_name", "publication_number").agg(F.count("*").alias("n_rows"), F.min("id").alias("first_id"))
+    return rows.groupBy("table_name", "publication_number").agg(
+        F.count("*").alias("n_rows"), F.min("id").alias("first_id")
+    )

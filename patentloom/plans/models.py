@@ -42,4 +42,5 @@ def cluster_patent_topics(spark: SparkSession, folder: str, save_to: str | None
 def recommend_prior_art(spark: SparkSession, folder: str, save_to: str | None = None) -> DataFrame:
     """Ten documents that each held-out patent might cite, best first."""
     crawl = Crawl(spark, folder)
-    return prior_art.recommend_prior_art(crawl.texts(), links_of(crawl)).save(save_to or crawl.output("model")).predictions
+    fit = prior_art.recommend_prior_art(crawl.texts(), links_of(crawl))
+    return fit.save(save_to or crawl.output("model")).predictions

@@ -14,6 +14,7 @@ from patentloom.plans.pages import page_fields
 from patentloom.schemas import BACKWARD, CITATION_LISTS, LITERATURE_FIELDS, PAGE_FIELDS, PATENTS, PLACEHOLDER
 from patentloom.sources.crawl import Crawl
 from patentloom.sources.store import PatentStore
+from patentloom.sources.worklists import COUNTRY_LISTS
 
 
 def listed_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,20 +25,25 @@ def listed_keys(spark: SparkSession, folder: str) -> DataFrame:
 def numeric_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys of the Dutch list that are numbers, as written and as integers."""
     rows = Crawl(spark, folder)["worklist_nl"]
-    return rows.select("src_order", "appln_nr_original", integer_value(F.col("appln_nr_original")).alias("number")).dropna()
+    return (
+        rows.select("src_order", "appln_nr_original", integer_value(F.col("appln_nr_original")).alias("number"))
+        .dropna()
+    )
 
 
 def first_list_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The row of the US list that counts for each key: its first."""
-    return worklist.first_mentions(Crawl(spark, folder)["worklist_us"], "patent_num")
+    return worklist.first_mentions(Crawl(spark, folder)["worklist_us"], "patent_num", "year", "firm")
 
 
 def listed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The publication number and page address that each cleaned key of both raw lists stands for."""
     crawl = Crawl(spark, folder)
-    cleaned = {"NL": worklist.clean_list(crawl["worklist_nl"], "NL"), "US": worklist.clean_list(crawl["worklist_us"], "US")}
-    numbers = stack({country: rows.select("src_order", "original_number", "publication_number") for country, rows in cleaned.items()}, "country")
-    return numbers.withColumn("url", patents.page_url(F.col("publication_number")))
+    cleaned = {
+        country: worklist.clean_list(crawl[layout.table], country).drop(layout.key)
+        for country, layout in COUNTRY_LISTS.items()
+    }
+    return stack(cleaned, "country").withColumn("url", patents.page_url(F.col("publication_number")))
 
 
 def list_chunks(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +54,10 @@ def list_chunks(spark: SparkSession, folder: str) -> DataFrame:
 def unstored_list_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned rows of the Dutch list whose patent has no stored row."""
     crawl = Crawl(spark, folder)
-    return progress.not_stored(worklist.clean_list(crawl["worklist_nl"], "NL"), crawl[PATENTS]).select("src_order", "publication_number")
+    return (
+        progress.not_stored(worklist.clean_list(crawl["worklist_nl"], "NL"), crawl[PATENTS])
+        .select("src_order", "publication_number")
+    )
 
 
 def unfinished_patents(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,7 +136,10 @@ def page_placeholders(spark: SparkSession, folder: str) -> DataFrame:
 def tombstone_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The row that stands for each captured patent whose page stays not found."""
     decisions = resolve_attempts(pages.parse_pages(Crawl(spark, folder).pages()))
-    return records.tombstones(decisions.where(F.col("result") == "tombstone")).select("publication_number", *PAGE_FIELDS)
+    return (
+        records.tombstones(decisions.where(F.col("result") == "tombstone"))
+        .select("publication_number", *PAGE_FIELDS)
+    )
 
 
 def _rebuilt_store(crawl: Crawl) -> PatentStore:
@@ -144,4 +156,6 @@ def appended_patent_rows(spark: SparkSession, folder: str) -> DataFrame:
 def appended_citation_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The three citation tables, with ids, that all captures give in an empty store."""
     store = _rebuilt_store(Crawl(spark, folder))
-    return stack({table: store.table(table).select("id", "publication_number", *LITERATURE_FIELDS) for table in CITATION_LISTS})
+    return stack(
+        {table: store.table(table).select("id", "publication_number", *LITERATURE_FIELDS) for table in CITATION_LISTS}
+    )

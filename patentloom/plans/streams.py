@@ -48,7 +48,9 @@ def stream_retry_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_new_worklist_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The fetch queue: each unfinished patent of the prepared list exactly once."""
     crawl = Crawl(spark, folder)
-    return queue_arriving_keys(spark, crawl.path("worklist_prepared"), crawl.new_store(PATENTS).path, crawl.output("queue"))
+    return queue_arriving_keys(
+        spark, crawl.path("worklist_prepared"), crawl.new_store(PATENTS).path, crawl.output("queue")
+    )
 
 
 def stream_citation_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,10 @@ def slice_newest_range(spark: SparkSession, folder: str, from_index: int = 130,
     check_range(from_index, to_index)
     crawl = Crawl(spark, folder)
     page = in_range(list_positions(crawl["worklist_us"], "US", newest_first=True, to_index=to_index), from_index)
-    stored = stored_keys(crawl[PATENTS].join(page, "publication_number", "left_semi")).withColumn("is_stored", F.lit(True))
+    stored = (
+        stored_keys(crawl[PATENTS].join(page, "publication_number", "left_semi"))
+        .withColumn("is_stored", F.lit(True))
+    )
     flagged = page.join(stored, "publication_number", "left").fillna(False)
     return flagged.select("row_idx", "src_order", "publication_number", "is_stored")
 
@@ -48,7 +51,9 @@ def plan_worker_shares(spark: SparkSession, folder: str, n_workers: int = lists.
     """The new and once-not-found rows of the prepared list, dealt out to the fetch workers."""
     crawl = Crawl(spark, folder)
     store = crawl.new_store(PATENTS)
-    return lists.plan_worker_shares(spark, crawl.path("worklist_prepared"), store.path, crawl.output("shares"), n_workers)
+    return lists.plan_worker_shares(
+        spark, crawl.path("worklist_prepared"), store.path, crawl.output("shares"), n_workers
+    )
 
 
 def split_worklist(spark: SparkSession, folder: str, rows_per_file: int = lists.ROWS_PER_FILE) -> DataFrame:
@@ -68,7 +73,9 @@ def read_worklist_files(spark: SparkSession, folder: str) -> DataFrame:
 def worklist_drop_report(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows of each raw list numeric cleaning keeps, and why it drops the others."""
     crawl = Crawl(spark, folder)
-    return lists.report_dropped_rows(spark, crawl.path("worklist_nl"), crawl.path("worklist_us"), crawl.output("dropped"))
+    return lists.report_dropped_rows(
+        spark, crawl.path("worklist_nl"), crawl.path("worklist_us"), crawl.output("dropped")
+    )
 
 
 def run_summary(spark: SparkSession, folder: str, n_workers: int = lists.N_WORKERS) -> DataFrame:
@@ -93,5 +100,10 @@ def citation_origin_by_country(spark: SparkSession, folder: str) -> DataFrame:
 def crawl_frontier(spark: SparkSession, folder: str) -> DataFrame:
     """The next list to crawl: Dutch and US documents that stored pages link to, but that no list or store has."""
     crawl = Crawl(spark, folder)
-    known = [crawl[PATENTS], crawl["worklist_prepared"], clean_list(crawl["worklist_nl"], "NL"), clean_list(crawl["worklist_us"], "US")]
+    known = [
+        crawl[PATENTS],
+        crawl["worklist_prepared"],
+        clean_list(crawl["worklist_nl"], "NL"),
+        clean_list(crawl["worklist_us"], "US"),
+    ]
     return progress.crawl_frontier(links_of(crawl), union_all(rows.select("publication_number") for rows in known))

@@ -33,7 +33,10 @@ class KeyedTable:
         return (self._newest(layers) if len(self.tables.folders(self.name)) > 1 else layers).drop("_layer")
 
     def upsert(
-        self, rows: DataFrame, also_append: Mapping[str, DataFrame] | None = None, marks: Mapping[str, int] | None = None
+        self,
+        rows: DataFrame,
+        also_append: Mapping[str, DataFrame] | None = None,
+        marks: Mapping[str, int] | None = None,
     ) -> None:
         """Replace the rows of the keys in ``rows``, in one step with appends to other tables of the set."""
         layer = rows.withColumn("_layer", F.lit(self.tables.version.number + 1).cast("long"))

@@ -84,7 +84,9 @@ def _pieces_of(path: str, rows_per_piece: int) -> list[dict]:
                 {"table_name": table, "first_id": first, "last_id": last}
                 for table in STORED_TABLES
                 if table in held
-                for first, last in database.execute(f"SELECT min(id), max(id) FROM {table} GROUP BY id / ?", [rows_per_piece])
+                for first, last in database.execute(
+                    f"SELECT min(id), max(id) FROM {table} GROUP BY id / ?", [rows_per_piece]
+                )
             ]
     except sqlite3.DatabaseError:
         return [{"problem": "unreadable"}]

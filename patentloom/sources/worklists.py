@@ -75,7 +75,9 @@ def parse_list_files(files: DataFrame) -> DataFrame:
     records = (
         split.withColumns({**places, "width": F.size("header")})
         .withColumn("refusal", refusal)
-        .select("*", F.posexplode_outer(F.when(F.col("refusal").isNull(), F.col("records"))).alias("record_no", "record"))
+        .select(
+            "*", F.posexplode_outer(F.when(F.col("refusal").isNull(), F.col("records"))).alias("record_no", "record")
+        )
         .where(~F.col("record_no").eqNullSafe(0))
         .withColumn("fields", csv_fields(F.col("record"), separator))
     )
@@ -91,5 +93,8 @@ def parse_list_files(files: DataFrame) -> DataFrame:
 
 
 def _by_country(setting: str) -> Column:
-    choices = [F.when(F.col("country") == country, getattr(layout, setting)) for country, layout in COUNTRY_LISTS.items()]
+    choices = [
+        F.when(F.col("country") == country, getattr(layout, setting))
+        for country, layout in COUNTRY_LISTS.items()
+    ]
     return F.coalesce(*choices)

@@ -25,7 +25,10 @@ def count_arriving_citations(spark: SparkSession, citations: str, output: str, p
     """
     arrived = links(arriving(spark, citations, stored_schema(FORWARD), pace))
     roles = F.when(F.col("cited_by") == "examiner", F.lit([False, True])).otherwise(F.lit([False]))
-    new_citers = arrived.select("publication_number", "document", F.explode(roles).alias("as_examiner")).dropDuplicates()
+    new_citers = (
+        arrived.select("publication_number", "document", F.explode(roles).alias("as_examiner"))
+        .dropDuplicates()
+    )
     dates = arrived.select("publication_number", valid_date(F.col("publication_date")).alias("published"))
     figures = new_citers.unionByName(dates, allowMissingColumns=True).groupBy("publication_number").agg(
         F.count_if(~F.col("as_examiner")).alias("n_citers"),

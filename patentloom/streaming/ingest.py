@@ -6,26 +6,32 @@ from pyspark.sql import functions as F
 from patentloom.functions.cells import present
 from patentloom.functions.patents import DEFAULT_SITE, page_url
 from patentloom.jobs.ingest import Policy, ingest, prepared_patents
-from patentloom.operators.stored import recorded_keys
+from patentloom.operators.stored import of_patents, recorded_keys, stored_keys
 from patentloom.operators.worklist import first_mentions
 from patentloom.schemas import CRAWL_TABLES, PATENTS
 from patentloom.sources.keyed_table import KeyedTable
+from patentloom.sources.scratch import materialize, scratch_scope
 from patentloom.sources.store import PatentStore
 from patentloom.sources.table_set import TableSet
 from patentloom.sources.worklists import PREPARED_LIST, read_worklist
 from patentloom.streaming.runner import Pace, arriving, arriving_pages, run, run_once_per_batch
 
 
-def ingest_arriving_captures(spark: SparkSession, worklist: str, captures: str, store: str, pace: Pace = Pace()) -> None:
+def ingest_arriving_captures(
+    spark: SparkSession, worklist: str, captures: str, store: str, pace: Pace = Pace()
+) -> None:
     """Run the batch ingest on each micro-batch of captures, trying a patent's pages in order of arrival.
 
     The state is the store itself, not a watermarked deduplication: a 404 can recover at any later time, and
-    a replayed batch finds its patents done and adds nothing. The list is read anew for every batch.
+    a replayed batch finds its patents done and adds nothing. Of the list, which is read anew each time, and of
+    the store, only the rows of the batch's own patents are shuffled.
     """
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        listed = prepared_patents(read_worklist(spark, worklist, PREPARED_LIST))
-        ingest(PatentStore(spark, store), listed, batch, Policy(order=["capture_id"]))
+        with scratch_scope(spark):
+            target, arrived = PatentStore(spark, store), materialize(stored_keys(batch))
+            listed = prepared_patents(of_patents(read_worklist(spark, worklist, PREPARED_LIST), arrived))
+            ingest(target, listed, batch, Policy(order=["capture_id"]), of_patents(target.table(PATENTS), arrived))
 
     run(arriving_pages(spark, captures, pace), f"{store}/_checkpoint", pace, handle)
 
@@ -44,12 +50,10 @@ def queue_arriving_keys(
     """
 
     def apply(batch: DataFrame, tables: TableSet, marks: dict[str, int]) -> None:
-        queue = fetch_queue(tables)
-        new = (
-            first_mentions(batch, "publication_number")
-            .join(recorded_keys(PatentStore(spark, store).table(PATENTS)), "publication_number", "left_anti")
-            .join(queue.read(), "publication_number", "left_anti")
-        )
+        queue, arrived = fetch_queue(tables), materialize(first_mentions(batch, "publication_number", "patent_num"))
+        recorded = recorded_keys(of_patents(PatentStore(spark, store).table(PATENTS), arrived))
+        known = recorded.unionByName(queue.read(only=arrived).select("publication_number"))
+        new = arrived.join(known, "publication_number", "left_anti")
         rows = new.select(
             "publication_number",
             "src_order",
@@ -58,5 +62,6 @@ def queue_arriving_keys(
         )
         queue.upsert(rows, marks=marks)
 
-    run_once_per_batch(arriving(spark, worklist, CRAWL_TABLES[PREPARED_LIST.table], pace).drop("sic"), output, pace, apply)
+    list_rows = arriving(spark, worklist, CRAWL_TABLES[PREPARED_LIST.table], pace).drop("sic")
+    run_once_per_batch(list_rows, output, pace, apply)
     return fetch_queue(TableSet(spark, output)).read()

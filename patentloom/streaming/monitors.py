@@ -18,7 +18,12 @@ SESSION_GAP_MINUTES = 10
 
 _MAX_LOG_FOLDERS = 256
 _FETCH_KEY = ["publication_number", "run_no", "attempt", "fetched_at"]
-_STATE_COUNTS = {"fetch_error": "n_fetch_error", "not_found": "n_not_found", "incomplete": "n_incomplete", "ready": "n_loaded"}
+_STATE_COUNTS = {
+    "fetch_error": "n_fetch_error",
+    "not_found": "n_not_found",
+    "incomplete": "n_incomplete",
+    "ready": "n_loaded",
+}
 
 
 def hourly_outcomes(tables: TableSet) -> KeyedTable:
@@ -38,7 +43,9 @@ def count_hourly_outcomes(spark: SparkSession, captures: str, output: str, pace:
         arrived, span = materialize_measured(batch, earliest=F.min("hour_start").cast("string"))
         if len(tables.folders("fetches")) >= _MAX_LOG_FOLDERS:
             # Sorted by hour, the folded files let later batches skip the hours that they do not touch.
-            tables.write(replace={"fetches": tables.read("fetches", arrived.schema).orderBy("hour_start", "capture_id")})
+            tables.write(
+                replace={"fetches": tables.read("fetches", arrived.schema).orderBy("hour_start", "capture_id")}
+            )
         earliest = F.lit(span["earliest"]).cast("timestamp_ntz")
         logged = tables.read("fetches", arrived.schema).where(F.col("hour_start") >= earliest)
         touched = logged.join(arrived.select("hour_start").distinct(), "hour_start", "left_semi").unionByName(arrived)
@@ -47,13 +54,17 @@ def count_hourly_outcomes(spark: SparkSession, captures: str, output: str, pace:
     classified = classify_captures(arriving_pages(spark, captures, pace))
     # Counted from midnight, because date_trunc would take the wall-clock time through the session's time zone.
     hour_start = F.to_date("fetched_at").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("fetched_at"))
-    run_once_per_batch(classified.select(*_FETCH_KEY, "capture_id", "state", hour_start.alias("hour_start")), output, pace, apply)
+    run_once_per_batch(
+        classified.select(*_FETCH_KEY, "capture_id", "state", hour_start.alias("hour_start")), output, pace, apply
+    )
     return hourly_outcomes(TableSet(spark, output)).read()
 
 
 def _count_by_hour(captures: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col("state") == state).alias(name) for state, name in _STATE_COUNTS.items()]
-    hours = first_per(captures, _FETCH_KEY, ["capture_id"]).groupBy("hour_start").agg(F.count("*").alias("n_fetches"), *counts)
+    hours = first_per(captures, _FETCH_KEY, ["capture_id"]).groupBy("hour_start").agg(
+        F.count("*").alias("n_fetches"), *counts
+    )
     return hours.withColumn("is_outage", F.col("n_fetch_error") > F.col("n_fetches") * OUTAGE_SHARE)
 
 
@@ -77,7 +88,9 @@ def track_retry_sessions(
     def apply(batch: DataFrame, tables: TableSet, marks: dict[str, int]) -> None:
         sessions = retry_sessions(tables)
         # Fetches within one gap-long slot always share a session. That leaves a hot patent one row per slot.
-        arrived = materialize(_span(batch.groupBy("publication_number", F.window("first_at", f"{gap_minutes} minutes"))))
+        arrived = materialize(
+            _span(batch.groupBy("publication_number", F.window("first_at", f"{gap_minutes} minutes")))
+        )
         stored = sessions.read(only=arrived)
         sessions.upsert(_merge_spans(arrived.unionByName(stored), gap_minutes), marks=marks)
 
@@ -95,7 +108,10 @@ def track_retry_sessions(
 
 def _span(groups) -> DataFrame:
     figures = {"first_at": F.min, "last_at": F.max, "n_captures": F.sum, "n_errors": F.sum, "max_attempt": F.max}
-    return groups.agg(*[combine(name).alias(name) for name, combine in figures.items()]).select("publication_number", *figures)
+    return (
+        groups.agg(*[combine(name).alias(name) for name, combine in figures.items()])
+        .select("publication_number", *figures)
+    )
 
 
 def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:

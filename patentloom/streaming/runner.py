@@ -44,7 +44,9 @@ def arriving_pages(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
     return captures
 
 
-def run(stream: DataFrame, checkpoint: str, pace: Pace, handle: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def run(
+    stream: DataFrame, checkpoint: str, pace: Pace, handle: Callable[[DataFrame, int], None], mode: str = "append"
+) -> None:
     """Pass each micro-batch to ``handle`` until the stream ends. After a stop the last one may come again."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
@@ -56,7 +58,11 @@ def run(stream: DataFrame, checkpoint: str, pace: Pace, handle: Callable[[DataFr
 
 
 def run_once_per_batch(
-    stream: DataFrame, output: str, pace: Pace, apply: Callable[[DataFrame, TableSet, dict[str, int]], None], mode: str = "append"
+    stream: DataFrame,
+    output: str,
+    pace: Pace,
+    apply: Callable[[DataFrame, TableSet, dict[str, int]], None],
+    mode: str = "append",
 ) -> None:
     """Like ``run``, for changes that must not be applied twice.
 

@@ -67,7 +67,11 @@ def us_list(crawl) -> list:
 
 
 def nl_numbers(crawl) -> list[str]:
-    return [str(int(number(key))) for key in firsts(crawl.rows("worklist_nl"), "appln_nr_original") if number(key) is not None]
+    return [
+        str(int(number(key)))
+        for key in firsts(crawl.rows("worklist_nl"), "appln_nr_original")
+        if number(key) is not None
+    ]
 
 
 def appended(page) -> tuple:
@@ -84,11 +88,18 @@ def entries(page, name) -> list[tuple]:
 
 
 def entry_rows(crawl, name):
-    return [(p.capture_id, pos, p.publication_number, *entry) for p in good(crawl.pages) for pos, entry in enumerate(entries(p, name))]
+    return [
+        (p.capture_id, pos, p.publication_number, *entry)
+        for p in good(crawl.pages)
+        for pos, entry in enumerate(entries(p, name))
+    ]
 
 
 def classify_captures(crawl):
-    return [values(page, "capture_id", "publication_number", "is_not_found", "has_footer", "state") for page in crawl.pages]
+    return [
+        values(page, "capture_id", "publication_number", "is_not_found", "has_footer", "state")
+        for page in crawl.pages
+    ]
 
 
 def reject_pages(crawl):
@@ -97,7 +108,10 @@ def reject_pages(crawl):
 
 def resolve_attempts(crawl):
     for key, pages in grouped(crawl.pages).items():
-        results = [("record", p.capture_id) for p in good(pages)] + [("tombstone", p.capture_id) for p in gave_up(pages)]
+        results = [("record", p.capture_id) for p in good(pages)] + [
+            ("tombstone", p.capture_id)
+            for p in gave_up(pages)
+        ]
         yield key, *[*results, ("nothing", None)][0], len(pages), pages[-1].outcome
 
 
@@ -126,7 +140,10 @@ def extract_literature_citations(crawl):
 
 
 def extract_patent_records(crawl):
-    return [values(page, "publication_number", "capture_id", *PAGE_FIELDS, *LISTS) for page in firsts(good(crawl.pages)).values()]
+    return [
+        values(page, "publication_number", "capture_id", *PAGE_FIELDS, *LISTS)
+        for page in firsts(good(crawl.pages)).values()
+    ]
 
 
 def retry_yield(crawl):
@@ -134,7 +151,11 @@ def retry_yield(crawl):
     for pages in grouped(crawl.pages).values():
         for visit in grouped(pages, "run_no").values():
             rescued[visit[0].outcome].append(bool(good(visit)))
-    return [(first, len(flags), sum(flags), sum(flags) / len(flags)) for first, flags in rescued.items() if first != "good"]
+    return [
+        (first, len(flags), sum(flags), sum(flags) / len(flags))
+        for first, flags in rescued.items()
+        if first != "good"
+    ]
 
 
 def legal_status_history(crawl):
@@ -146,7 +167,10 @@ def legal_status_history(crawl):
 
 
 def page_records(crawl):
-    return [values(page, "capture_id", "publication_number", "outcome", "reason", *PAGE_FIELDS, *LISTS) for page in crawl.pages]
+    return [
+        values(page, "capture_id", "publication_number", "outcome", "reason", *PAGE_FIELDS, *LISTS)
+        for page in crawl.pages
+    ]
 
 
 def page_claim_counts(crawl):
@@ -155,7 +179,12 @@ def page_claim_counts(crawl):
 
 def page_placeholders(crawl):
     placeholders = (["0"], [("0", "0", "0", "0", "")])
-    return [(page.capture_id, name) for page in good(crawl.pages) for name in LISTS if getattr(page, name) in placeholders]
+    return [
+        (page.capture_id, name)
+        for page in good(crawl.pages)
+        for name in LISTS
+        if getattr(page, name) in placeholders
+    ]
 
 
 def tombstone_rows(crawl):
@@ -163,12 +192,17 @@ def tombstone_rows(crawl):
 
 
 def listed_page_outcomes(crawl):
-    found = {key: ("ok" if result == "record" else last, chosen) for key, result, chosen, _, last in resolve_attempts(crawl)}
+    found = {
+        key: ("ok" if result == "record" else last, chosen)
+        for key, result, chosen, _, last in resolve_attempts(crawl)
+    }
     return [(key, *found.get(key, ("no_page", None))) for key in prepared(crawl)]
 
 
 def ingest_prepared_worklist(crawl):
-    pages, lost, done = firsts(good(crawl.pages)), firsts(gave_up(crawl.pages)).keys() - tombstoned(crawl), recorded(crawl)
+    pages, lost, done = firsts(good(crawl.pages)), firsts(
+        gave_up(crawl.pages)
+    ).keys() - tombstoned(crawl), recorded(crawl)
     for key, row in prepared(crawl).items():
         if key not in done and (key in pages or key in lost):
             yield key, present(row.patent_num), *(appended(pages[key]) if key in pages else (*TOMBSTONE, 0, 0, 0))
@@ -213,7 +247,9 @@ def stream_ingest_captures(crawl):
     pages = firsts(good(sorted(crawl.pages, key=lambda page: page.capture_id)))
     for key, *_ in ingest_prepared_worklist(crawl):
         if key in pages:
-            yield key, *values(pages[key], "capture_id", "patent_title", "status", "total_number_of_claims"), *appended(pages[key])[-3:]
+            yield key, *values(
+                pages[key], "capture_id", "patent_title", "status", "total_number_of_claims"
+            ), *appended(pages[key])[-3:]
         else:
             yield key, None, "", "404", 0, 0, 0, 0
 
@@ -233,19 +269,28 @@ def appended_citation_rows(crawl):
 
 def rebuild_and_deliver(crawl):
     ids = defaultdict(list)
-    for table, row_id, key, *_ in [*((PATENTS, *row) for row in appended_patent_rows(crawl)), *appended_citation_rows(crawl)]:
+    for table, row_id, key, *_ in [
+        *((PATENTS, *row) for row in appended_patent_rows(crawl)),
+        *appended_citation_rows(crawl),
+    ]:
         ids[table, key].append(row_id)
     return [(*place, len(found), min(found)) for place, found in ids.items()]
 
 
 def run_summary(crawl):
-    done, buried, outcomes = recorded(crawl), tombstoned(crawl), {key: outcome for key, outcome, _ in listed_page_outcomes(crawl)}
+    done, buried, outcomes = recorded(crawl), tombstoned(crawl), {
+        key: outcome
+        for key, outcome, _ in listed_page_outcomes(crawl)
+    }
     counts, n_queued = Counter(), 0
     for key in (present(row.publication_number) for row in crawl.rows("worklist_prepared")):
         if key in done and key not in buried:
             counts[-1, "skipped"] += 1
         else:
-            counts[n_queued % 4, "no_page" if key is None else "skipped" if key in done else outcomes.pop(key, "skipped")] += 1
+            counts[
+                n_queued % 4,
+                "no_page" if key is None else "skipped" if key in done else outcomes.pop(key, "skipped"),
+            ] += 1
             n_queued += 1
     return [(*group, n) for group, n in counts.items()]
 
@@ -256,7 +301,9 @@ def crawl_coverage_by_year(crawl):
     years = defaultdict(lambda: [0] * 5)
     for row in us_list(crawl):
         year = int(number(row.year) or 0)
-        years[year if 1 <= year <= 9999 else 0][[*(f"US{row.patent_num}" in keys for keys in classes), True].index(True)] += 1
+        years[year if 1 <= year <= 9999 else 0][
+            [*(f"US{row.patent_num}" in keys for keys in classes), True].index(True)
+        ] += 1
     return [(year, sum(counts), *counts, counts[0] / sum(counts)) for year, counts in years.items()]
 
 
@@ -271,14 +318,27 @@ def citation_origin_by_country(crawl):
 
 
 def upsert_recaptured_patents(crawl):
-    source = {key: values(pages[-1], "patent_title", "status", "total_cited_by") for key, pages in grouped(good(crawl.pages)).items()}
+    source = {
+        key: values(pages[-1], "patent_title", "status", "total_cited_by")
+        for key, pages in grouped(good(crawl.pages)).items()
+    }
     target = {
-        key: (row.patent_title, row.status, int(row.total_cited_by) if re.fullmatch("[0-9]{1,9}", row.total_cited_by or "") else None)
+        key: (
+            row.patent_title,
+            row.status,
+            int(row.total_cited_by) if re.fullmatch("[0-9]{1,9}", row.total_cited_by or "") else None,
+        )
         for key, row in (tombstoned(crawl) | recorded(crawl)).items()
     }
     for key in source.keys() | target.keys():
         new, old = source.get(key), target.get(key)
-        tests = {"inserted": not old, "kept": not new, "recovered": old and old[1] == "404", "updated": new != old, "unchanged": True}
+        tests = {
+            "inserted": not old,
+            "kept": not new,
+            "recovered": old and old[1] == "404",
+            "updated": new != old,
+            "unchanged": True,
+        }
         yield key, next(action for action, applies in tests.items() if applies), *(new or old), old and old[1]
 
 
@@ -298,18 +358,26 @@ def stream_hourly_outcomes(crawl):
     for page in fetches.values():
         hours[page.fetched_at.replace(minute=0, second=0, microsecond=0)][page.state] += 1
     states = ("fetch_error", "not_found", "incomplete", "ready")
-    return [(hour, n.total(), *(n[state] for state in states), 4 * n["fetch_error"] > n.total()) for hour, n in hours.items()]
+    return [
+        (hour, n.total(), *(n[state] for state in states), 4 * n["fetch_error"] > n.total())
+        for hour, n in hours.items()
+    ]
 
 
 def read_worklist_files(crawl):
     layouts = {"NL": (";", "appln_nr_original"), "US": (",", "patent_num")}
     for file in firsts(crawl.rows("worklist_files"), "file_name").values():
         separator, key = layouts.get(file.country, (",", None))
-        header, *records = [fields for fields, _ in read_records(file.content.removeprefix("\ufeff"), separator)] or [[]]
+        header, *records = [
+            fields
+            for fields, _ in read_records(file.content.removeprefix("\ufeff"), separator)
+        ] or [[]]
         for record_no, fields in enumerate(records, 1):
             if key in header and len(fields) <= len(header):
                 cells = dict(reversed(list(zip(header, fields))))
-                yield file.file_name, record_no, file.country, *(present(cells.get(name)) for name in (key, "year", "firm"))
+                yield file.file_name, record_no, file.country, *(
+                    present(cells.get(name)) for name in (key, "year", "firm")
+                )
 
 
 def csv_record_counts(crawl):
@@ -338,7 +406,10 @@ def sound_records(crawl, table) -> dict[tuple, list]:
 
 
 def restore_cited_by_exports(crawl):
-    return [(*place, *(field or None for field in copies[0])) for place, copies in sound_records(crawl, FORWARD).items()]
+    return [
+        (*place, *(field or None for field in copies[0]))
+        for place, copies in sound_records(crawl, FORWARD).items()
+    ]
 
 
 def diff_exported_patents(crawl):
@@ -348,5 +419,10 @@ def diff_exported_patents(crawl):
     exported = sound_records(crawl, PATENTS)
     for place in stored.keys() | exported.keys():
         copies, row = exported.get(place, []), stored.get(place)
-        tests = {"not_exported": not copies, "not_stored": not row, "changed": copies.count(row) < len(copies), "repeated": copies[1:]}
+        tests = {
+            "not_exported": not copies,
+            "not_stored": not row,
+            "changed": copies.count(row) < len(copies),
+            "repeated": copies[1:],
+        }
         yield from [(*place, finding, len(copies)) for finding, applies in tests.items() if applies][:1]

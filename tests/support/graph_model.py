@@ -75,7 +75,11 @@ def citation_generations(crawl):
     references, citers = adjacency(edges(crawl))
     roots = sorted(citers, key=lambda document: (-len(citers[document]), document))
     found = layers(roots[0], citers.__getitem__) if roots else []
-    return [(d, n, min(references[d] & found[n - 1]) if n else None) for n, generation in enumerate(found) for d in generation]
+    return [
+        (d, n, min(references[d] & found[n - 1]) if n else None)
+        for n, generation in enumerate(found)
+        for d in generation
+    ]
 
 
 def dated_edges(crawl) -> tuple[list[tuple[str, str]], dict[str, date]]:
@@ -88,7 +92,11 @@ def dated_edges(crawl) -> tuple[list[tuple[str, str]], dict[str, date]]:
             continue
         if day.isoformat() == link.publication_date:
             dates[link.document] = min(day, dates.get(link.document, day))
-    kept = [(citing, cited) for citing, cited in edges(crawl) if dates.get(citing, date.min) > dates.get(cited, date.max)]
+    kept = [
+        (citing, cited)
+        for citing, cited in edges(crawl)
+        if dates.get(citing, date.min) > dates.get(cited, date.max)
+    ]
     return sorted(kept, key=lambda edge: dates[edge[0]]), dates
 
 
@@ -110,7 +118,11 @@ def citation_main_path(crawl):
 
 
 def assignee_counts(crawl) -> Counter:
-    return Counter(row.assignee for row in crawl.rows(BACKWARD) + crawl.rows(FORWARD) if row.assignee and row.patent_citation != "0")
+    return Counter(
+        row.assignee
+        for row in crawl.rows(BACKWARD) + crawl.rows(FORWARD)
+        if row.assignee and row.patent_citation != "0"
+    )
 
 
 def name_key(assignee: str) -> str:

@@ -9,11 +9,40 @@ from patentloom.schemas import BACKWARD, FORWARD, LITERATURE, PATENTS, export_sc
 from tests.support import samples
 
 ODD_KEYS = [
-    None, "", "NA", "nan", "007", "7", "7.0", "12.7", "-3.9", "1e1", " 8", "9 ", "\t5\n", "+4", ".5", "D12", "RE3", "12d",
+    None,
+    "",
+    "NA",
+    "nan",
+    "007",
+    "7",
+    "7.0",
+    "12.7",
+    "-3.9",
+    "1e1",
+    " 8",
+    "9 ",
+    "\t5\n",
+    "+4",
+    ".5",
+    "D12",
+    "RE3",
+    "12d",
     "0x1", "1_0", "inf", "1e15", "999999999999999", "\u0663", "a/b%20+c", "\U0001f600", "\uff21", "1e999", "#7", '"q"',
 ]
 ODD_TEXTS = [
-    None, "", " ", "NULL", " edge ", 'say "hi"', '"', "a,b", "back\\slash\\", '\\"', "line\nbreak", "cr\rlf\r\n", "end\r",
+    None,
+    "",
+    " ",
+    "NULL",
+    " edge ",
+    'say "hi"',
+    '"',
+    "a,b",
+    "back\\slash\\",
+    '\\"',
+    "line\nbreak",
+    "cr\rlf\r\n",
+    "end\r",
     "tab\there; too", "é😀K\u0130", "#hash", " ", "0",
 ]
 WORDS = "Battery separator housing rotor PUMP valve anode lens cell of a the x2y".split()
@@ -22,14 +51,30 @@ FIRMS = [
     "Borealis  Works", "Borealis Work", "Borealis Worms GmbH", "Boreali Worms", "Borealis1", "Borealis12", "Borealis13",
     "Électronique 😀 SA", "électronique 😀 SA", "Électronique 😁 SA",
 ]
-ODD_DATES = [None, "", "1998", "2003-02-30", "2009-6-1", "0000-01-01", "0001-01-01", "1582-10-10", "9999-12-31", "2001-01-01\n"]
+ODD_DATES = [
+    None,
+    "",
+    "1998",
+    "2003-02-30",
+    "2009-6-1",
+    "0000-01-01",
+    "0001-01-01",
+    "1582-10-10",
+    "9999-12-31",
+    "2001-01-01\n",
+]
 COUNTS = [None, "", "0", "1", "2", "3", "007", "1,204", "12.0", " 4", "5\n", "-1", "1234567890"]
 SHARDS = ["main", "main", "main", "US_0_10000", "US_0_10000", "US_10000_20000", "US_100000_110000", "007", "a b=c/d%"]
 
 
 def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     dice = random.Random(seed)
-    tables = {**_worklists(dice), **_stored_tables(dice), "captures": _captures(dice), "worklist_files": _list_files(dice)}
+    tables = {
+        **_worklists(dice),
+        **_stored_tables(dice),
+        "captures": _captures(dice),
+        "worklist_files": _list_files(dice),
+    }
     return {**tables, "export_files": _export_files(dice, tables)}
 
 
@@ -84,18 +129,28 @@ def _page(dice: random.Random) -> str | None:
         "links": [f'<a href="#citedBy">Cited By {count}</a>' for count in ("( 7 )", "(3) (4)", "(-2", "(1,234)", "")],
         "abstract": ["", '<div class="style-scope abstract patent-text">Wrong order</div>'],
         "status": ["", samples.STATUS_LABEL, samples.status_block("Expired")],
-        "description": ["", f'<patent-text name="description"><description><p>{translated}<p>{translated}</patent-text>'],
+        "description": [
+            "",
+            f'<patent-text name="description"><description><p>{translated}<p>{translated}</patent-text>',
+        ],
         "claims": [
             '<patent-text name="claims">Loose</patent-text>',
             f'<section id="claims"><patent-text name="claims"><claim>{translated}</claim><claim>Niet</claim></section>',
         ],
-        "backward": ["", '<h3 id="patentCitations">None</h3>', samples.table("patentCitations"), samples.table("patentCitations", short_row)],
+        "backward": [
+            "",
+            '<h3 id="patentCitations">None</h3>',
+            samples.table("patentCitations"),
+            samples.table("patentCitations", short_row),
+        ],
         "literature": ["", samples.table("nplCitations"), '<h3 id="nplCitations">None</h3>'],
         "footer": ['<p class="a footer">', '<!-- <div class="footer"> --><div class="footer-hint">'],
     }
     parts = {name: dice.choice(choices) for name, choices in variants.items() if dice.random() < 0.15}
     if dice.random() < 0.7:
-        parts["forward"] = samples.table("citedBy", *[samples.citation_row(_cited_number(dice)) for _ in range(dice.randint(0, 6))])
+        parts["forward"] = samples.table(
+            "citedBy", *[samples.citation_row(_cited_number(dice)) for _ in range(dice.randint(0, 6))]
+        )
     return samples.page(**parts)
 
 
@@ -120,7 +175,10 @@ def _captures(dice: random.Random) -> list[dict]:
 def _stored_tables(dice: random.Random) -> dict[str, list[dict]]:
     def patent_row() -> dict:
         texts = {name: _text(dice) for name in ("original_number", "patent_title", "abstract", "description", "claims")}
-        totals = {name: dice.choice(COUNTS) for name in ("total_number_of_claims", "total_cited_by", "total_patent_citations")}
+        totals = {
+            name: dice.choice(COUNTS)
+            for name in ("total_number_of_claims", "total_cited_by", "total_patent_citations")
+        }
         status = dice.choice(["Active", "Expired", "404", "404", "404 ", "", None, "unknown", "ALL"])
         return {"publication_number": _patent(dice, hot_share=0.2), "status": status, **texts, **totals}
 
@@ -137,7 +195,20 @@ def _stored_tables(dice: random.Random) -> dict[str, list[dict]]:
         }
 
     def literature_row() -> dict:
-        titles = ["0", "0", " 0", "", "* †", None, "Doe,  Pumps*", "doe, pumps", " DOE, Pumps\x1c", "École", "école", _text(dice)]
+        titles = [
+            "0",
+            "0",
+            " 0",
+            "",
+            "* †",
+            None,
+            "Doe,  Pumps*",
+            "doe, pumps",
+            " DOE, Pumps\x1c",
+            "École",
+            "école",
+            _text(dice),
+        ]
         return {"publication_number": _patent(dice), "patent_citation": "0", "title": dice.choice(titles)}
 
     def inserted(rows: list[dict]) -> list[dict]:
@@ -150,7 +221,9 @@ def _stored_tables(dice: random.Random) -> dict[str, list[dict]]:
         for cited in dice.sample(range(1, 9), dice.randint(3, 7))
     ]
     return {
-        PATENTS: inserted([patent_row() for _ in range(110)] + [patent_row() | {"description": 'long "text",\n' * 25_000}]),
+        PATENTS: inserted(
+            [patent_row() for _ in range(110)] + [patent_row() | {"description": 'long "text",\n' * 25_000}]
+        ),
         BACKWARD: inserted([citation_row() for _ in range(700)] + continuations),
         LITERATURE: [*inserted([literature_row() for _ in range(120)]), {"id": 1, "shard": "US_20000_30000"}],
         FORWARD: inserted([citation_row() for _ in range(700)]),
@@ -165,23 +238,39 @@ def _csv_text(records: list[list], separator: str = ",", line_end: str = "\n") -
 
 def _damaged(dice: random.Random, text: str) -> str:
     cut = dice.randrange(len(text) + 1)
-    return dice.choice([text, text, text[:cut], text[:cut] + dice.choice('"\n,;\rx') + text[cut:], f"\n{text}\r\n", text + text])
+    return dice.choice(
+        [text, text, text[:cut], text[:cut] + dice.choice('"\n,;\rx') + text[cut:], f"\n{text}\r\n", text + text]
+    )
 
 
 def _list_files(dice: random.Random) -> list[dict]:
-    files = [{"file_name": "empty", "country": "US", "content": ""}, {"file_name": "mark", "country": "NL", "content": "\ufeff"}]
+    files = [
+        {"file_name": "empty", "country": "US", "content": ""},
+        {"file_name": "mark", "country": "NL", "content": "\ufeff"},
+    ]
     for number in range(60):
         country, separator, key = dice.choice([("NL", ";", "appln_nr_original"), ("US", ",", "patent_num")])
         header = dice.sample([key, key, "year", "firm", "remark", " firm"], dice.randint(1, 6))
         widths = [len(header) + dice.choice([0, 0, 0, -1, 1]) for _ in range(dice.randint(0, 8))]
         records = [[dice.choice(ODD_KEYS + ODD_TEXTS) for _ in range(width)] for width in widths]
-        content = dice.choice(["", "\ufeff"]) + _damaged(dice, _csv_text([header, *records], separator, dice.choice(["\n", "\r\n"])))
-        files.append({"file_name": f"list_{number}.csv", "country": dice.choice([country] * 8 + ["us", None]), "content": content})
+        content = dice.choice(["", "\ufeff"]) + _damaged(
+            dice, _csv_text([header, *records], separator, dice.choice(["\n", "\r\n"]))
+        )
+        files.append(
+            {
+                "file_name": f"list_{number}.csv",
+                "country": dice.choice([country] * 8 + ["us", None]),
+                "content": content,
+            }
+        )
     return files + files[::7]
 
 
 def _export_files(dice: random.Random, tables: dict[str, list[dict]]) -> list[dict]:
-    files = [{"file_name": f"{shard}.zip", "shard": shard} for shard in ("US_0_10000", "US_10000_20000", "US_50000_60000")]
+    files = [
+        {"file_name": f"{shard}.zip", "shard": shard}
+        for shard in ("US_0_10000", "US_10000_20000", "US_50000_60000")
+    ]
     files.append({"file_name": "stray", "shard": "US_60000_70000", "table_name": "notes", "content": "a\nb\n"})
     files.append({"file_name": "blank", "shard": "US_100000_110000", "table_name": PATENTS, "content": None})
     for shard in ("main", "US_0_10000", "007"):
@@ -191,5 +280,12 @@ def _export_files(dice: random.Random, tables: dict[str, list[dict]]) -> list[di
             for start in range(0, len(records), 9):
                 content = _csv_text([header, *records[start : start + 9]], line_end=dice.choice(["\n", "\r\n"]))
                 content = content if table == LITERATURE else _damaged(dice, content)
-                files.append({"file_name": f"{shard}/{table}/{start}.csv", "shard": shard, "table_name": table, "content": content})
+                files.append(
+                    {
+                        "file_name": f"{shard}/{table}/{start}.csv",
+                        "shard": shard,
+                        "table_name": table,
+                        "content": content,
+                    }
+                )
     return files

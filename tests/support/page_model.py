@@ -140,7 +140,10 @@ def record(everything: list[Element], is_dutch: bool) -> dict:
 
     labels = select(everything, "div", classes="legal-status style-scope application-timeline")
     places = [everything.index(label) for label in labels if label.text == "Status"][:1]
-    values = [select(everything[place:], "span", classes="title-text style-scope application-timeline") for place in places]
+    values = [
+        select(everything[place:], "span", classes="title-text style-scope application-timeline")
+        for place in places
+    ]
     fields["status"] = "".join(required(found, "missing_status_value").text.strip() for found in values)
 
     for name in () if is_dutch else ("claims", "description"):
@@ -149,9 +152,17 @@ def record(everything: list[Element], is_dutch: bool) -> dict:
     if is_dutch:
         paragraphs = [p for part in select(everything, "description")[:1] for p in select(part.descendants(), "p")]
         claims = select(section, "claim")
-        fields |= {"claims": translated(claims), "description": translated(paragraphs), "total_number_of_claims": len(claims)}
+        fields |= {
+            "claims": translated(claims),
+            "description": translated(paragraphs),
+            "total_number_of_claims": len(claims),
+        }
     else:
-        counts = [n for heading in select(section, "h3")[:1] for n in re.findall(r"Claims \(([0-9]{1,9})\)", heading.text)]
+        counts = [
+            n
+            for heading in select(section, "h3")[:1]
+            for n in re.findall(r"Claims \(([0-9]{1,9})\)", heading.text)
+        ]
         fields["total_number_of_claims"] = int([*counts, 0][0])
 
     works = table_rows(everything, "nplCitations")

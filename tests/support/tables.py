@@ -39,7 +39,10 @@ class CrawlData:
     def pages(self) -> list[SimpleNamespace]:
         """The captures in the order of fetching, each with what the page model finds in it."""
         captures = sorted(self.rows("captures"), key=lambda row: (row.run_no, row.attempt, row.capture_id))
-        return [SimpleNamespace(**vars(row), **read_page(row.html, row.publication_number, row.error)) for row in captures]
+        return [
+            SimpleNamespace(**vars(row), **read_page(row.html, row.publication_number, row.error))
+            for row in captures
+        ]
 
     def sql(self, statement: str) -> tuple[list[str], list[tuple]]:
         database = duckdb.connect()
@@ -61,7 +64,9 @@ def write_crawl(folder: Path, tables: dict[str, list[dict]], n_files: int = 1) -
     """Save a crawl folder. Tables that are not given are empty."""
     for table in CRAWL_TABLES:
         for part in range(n_files):
-            write_rows(folder / f"{table}.parquet" / f"part-{part}.parquet", table, tables.get(table, [])[part::n_files])
+            write_rows(
+                folder / f"{table}.parquet" / f"part-{part}.parquet", table, tables.get(table, [])[part::n_files]
+            )
     return CrawlData(folder)
 
 
@@ -121,4 +126,7 @@ def stopped_before_publishing():
 def store_contents(spark: SparkSession, path: str) -> dict[str, list[tuple]]:
     """All rows of a store's four tables and its rejects, in a fixed order."""
     store = PatentStore(spark, path)
-    return {table: sorted(store.table(table).collect(), key=lambda row: (row[-1], row[0])) for table in (*STORED_TABLES, REJECTS)}
+    return {
+        table: sorted(store.table(table).collect(), key=lambda row: (row[-1], row[0]))
+        for table in (*STORED_TABLES, REJECTS)
+    }

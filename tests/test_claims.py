@@ -16,8 +16,8 @@ CASES = {
         (3, [2], 1, 2, "The pump of Claim 2, at 0.5 bar."),
         (4, [], 4, 0, "A valve."),
     ],
-    "We claim: 1. A as in FIG. 2. Size 9. B 2. C 3. D of claims 2, or 1 4. E of claims 1-3 5. F of any preceding claim": [
-        (1, [], 1, 0, "A as in FIG. 2. Size 9. B"),
+    "Claimed: 1. A as in FIG. 2. No 9. B 2. C 3. D of claims 2, or 1 4. E of claims 1-3 5. F of any preceding claim": [
+        (1, [], 1, 0, "A as in FIG. 2. No 9. B"),
         (2, [], 2, 0, "C"),
         (3, [2, 1], 2, 1, "D of claims 2, or 1"),
         (4, [1, 2, 3], 1, 1, "E of claims 1-3"),
@@ -49,6 +49,8 @@ def test_the_claims_of_a_patent_add_up_to_its_text(spark, supplied):
     texts = {key: row.claims for key, row in crawl_model.recorded(supplied).items() if (row.claims or "").strip()}
     assert found.keys() == texts.keys()
     for key, claims in found.items():
-        assert re.sub(r"\s", "", "".join(f"{claim.claim_no}.{claim.claim_text}" for claim in claims)) == re.sub(r"\s", "", texts[key])
+        assert re.sub(
+            r"\s", "", "".join(f"{claim.claim_no}.{claim.claim_text}" for claim in claims)
+        ) == re.sub(r"\s", "", texts[key])
         depths = {claim.claim_no: claim.depth for claim in claims}
         assert all(claim.depth == depths.get(claim.parent_claim, -1) + 1 for claim in claims)

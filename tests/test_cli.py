@@ -16,7 +16,9 @@ def test_from_saved_pages_to_a_verified_delivery(spark, command, tmp_path):
     (tmp_path / "pages" / "US1.html").write_text(page())
     (tmp_path / "list.csv").write_text("patent_num\n1\n2\n")
     assert command("load-pages --folder ~/pages --output ~/captures") == 0
-    assert command("ingest-range --worklist ~/list.csv --captures ~/captures --store ~/store --country US --to-index 5") == 0
+    assert command(
+        "ingest-range --worklist ~/list.csv --captures ~/captures --store ~/store --country US --to-index 5"
+    ) == 0
     assert command("export --store ~/store --output ~/out --tables patent_datas patent_citations") == 0
     assert command("verify --store ~/store --exports ~/out --result ~/checks") == 0
     assert command("stream-sessions --captures ~/captures --output ~/sessions --max-files 1") == 0

@@ -51,7 +51,10 @@ def test_each_fault_rejects_the_page_and_the_first_one_is_named(spark):
     }
     breaks = list(faults.values())
     alone = [page(**parts) for parts in breaks]
-    with_later_ones = [page(**{name: html for parts in breaks[n:] for name, html in parts.items()}) for n in range(len(breaks))]
+    with_later_ones = [
+        page(**{name: html for parts in breaks[n:] for name, html in parts.items()})
+        for n in range(len(breaks))
+    ]
     found = parse(spark, alone + with_later_ones)
     assert [(row.outcome, row.reason) for row in found] == [("rejected", reason) for reason in faults] * 2
     assert all(row[name] is None for row in found for name in RECORD_FIELDS)
@@ -60,7 +63,13 @@ def test_each_fault_rejects_the_page_and_the_first_one_is_named(spark):
 def test_pages_that_did_not_load(spark):
     hidden_footers = '<!-- <p class="footer"> --><script>"<p class=footer>"</script><p class="footer-hint">'
     pages = [NOT_FOUND, page(head="<title>US404 - Error handling</title>"), page(footer=hidden_footers), "", None]
-    assert [row.outcome for row in parse(spark, pages)] == ["not_found", "good", "incomplete", "incomplete", "incomplete"]
+    assert [row.outcome for row in parse(spark, pages)] == [
+        "not_found",
+        "good",
+        "incomplete",
+        "incomplete",
+        "incomplete",
+    ]
     assert {row.outcome for row in parse(spark, pages, error="")} == {"fetch_error"}
 
 
@@ -71,7 +80,10 @@ def test_an_absent_heading_differs_from_an_empty_table_and_from_a_borrowed_one(s
         [
             page(backward="", literature=""),
             page(backward=table("patentCitations", divider), literature=table("nplCitations")),
-            page(backward='<h3 id="patentCitations"></h3>', forward=table("citedBy", citation_row("US7"), citation_row("US7"))),
+            page(
+                backward='<h3 id="patentCitations"></h3>',
+                forward=table("citedBy", citation_row("US7"), citation_row("US7")),
+            ),
             page(backward=table("patentCitations", '<div class="tr"><span class="td">US7</span></div>')),
         ],
     )
@@ -82,10 +94,36 @@ def test_an_absent_heading_differs_from_an_empty_table_and_from_a_borrowed_one(s
 
 
 SOUP = [
-    "<div>", "</div>", "<span>", "</span>", "<p>", "</P>", "<b>", "</b >", "<br>", "<i/>", "</section>", "</h1>", "<claim>",
+    "<div>",
+    "</div>",
+    "<span>",
+    "</span>",
+    "<p>",
+    "</P>",
+    "<b>",
+    "</b >",
+    "<br>",
+    "<i/>",
+    "</section>",
+    "</h1>",
+    "<claim>",
     "</claim>", "<description>", "<img alt='a > b' src=x>", '<div class="tr">', "<SPAN CLASS='x td'>", "<h1 id=title>",
-    '<span class=" notranslate  style-scope patent-text">', "<!-- <div> -->", "<!-- -->", "<script>a<b;'</div>'</script>",
-    "<style>p>b{}</style>", "text", " ", "\n ", ";", "&amp;", "&nbsp;", "&#32;", "&#x3b2;", "1 < 2", "Family", status_block("Odd"),
+    '<span class=" notranslate  style-scope patent-text">',
+    "<!-- <div> -->",
+    "<!-- -->",
+    "<script>a<b;'</div>'</script>",
+    "<style>p>b{}</style>",
+    "text",
+    " ",
+    "\n ",
+    ";",
+    "&amp;",
+    "&nbsp;",
+    "&#32;",
+    "&#x3b2;",
+    "1 < 2",
+    "Family",
+    status_block("Odd"),
 ]
 
 
@@ -107,11 +145,18 @@ def test_pages_with_stray_markup_match_the_tree_model(spark):
 @given(st.lists(st.sampled_from(SOUP), max_size=25).map("".join))
 def test_the_index_sees_the_same_rows_as_a_full_tree(html):
     index, tree = markup.Page(html, False), TreeBuilder(html).root
-    assert index.text(index.first(markup.ROW)) == next((row.text for row in select(tree.descendants(), "div", "tr")), None)
+    assert index.text(index.first(markup.ROW)) == next(
+        (row.text for row in select(tree.descendants(), "div", "tr")), None
+    )
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*SOUP, *"<>/!=\"'&#-?", "&#xD800;", "<a ", "<script"]) | st.text(max_size=3)).map("".join), st.booleans())
+@given(
+    st.lists(
+        st.sampled_from([*SOUP, *"<>/!=\"'&#-?", "&#xD800;", "<a ", "<script"]) | st.text(max_size=3)
+    ).map("".join),
+    st.booleans(),
+)
 def test_no_text_makes_the_index_fail(soup, is_dutch):
     index = markup.Page(page(footer="", claims=f'<section id="claims"><claim>{soup}'), is_dutch)
     for _, cut in markup.FRAGMENTS.values():

@@ -29,7 +29,11 @@ EXAMPLES = {
         "007": 7, "12.7": 12, "-3.9": -3, "1e3": 1000, " +5\n": 5, ".5": 0, "5.": 5, "999999999999999": 10**15 - 1,
         **dict.fromkeys(["1e15", "12d", "12f", "0x1p3", "1_0", "inf", "NaN", "D12", ".", "", " 5", "٣"]),
     },
-    cells.readable_count: {"007": 7, "999999999": 999_999_999, **dict.fromkeys(["", "1,204", "12.0", "5\n", "1234567890"])},
+    cells.readable_count: {
+        "007": 7,
+        "999999999": 999_999_999,
+        **dict.fromkeys(["", "1,204", "12.0", "5\n", "1234567890"]),
+    },
     cells.valid_date: {
         "2004-02-29": date(2004, 2, 29),
         "0001-01-01": date(1, 1, 1),
@@ -37,15 +41,35 @@ EXAMPLES = {
     },
     patents.compact_citation_number: {"US 1 A †\n *": "US1A†*", "\tUS2\tB ": "US2\tB"},
     patents.citation_origin: {"US1A†*": "examiner", "US2B‡†": "third_party", "US3C‡": "family_to_family", "US4": ""},
-    patents.document_key: {"US332B2*": "US332", "US1A": "US1", "USD12S†": "USD12", "US1A12": "US1A12", "USA": "USA", "US1b2": "US1b2"},
+    patents.document_key: {
+        "US332B2*": "US332",
+        "US1A": "US1",
+        "USD12S†": "USD12",
+        "US1A12": "US1A12",
+        "USA": "USA",
+        "US1b2": "US1b2",
+    },
     patents.literature_title: {" *Doe † * ": "Doe †"},
     patents.parenthesised_count: {
         "Cited By ( 7 )": 7, "A (3) B (4)": 3, "(12": 12, "(5(6)": 5, "(-2147483648)": -(2**31),
         **dict.fromkeys(["Cited By (1,234)", "Cited By", "()", "(2147483648)", "(1.0)"]),
     },
-    patents.claims_heading_count: {"Claims (20)": 20, "Claims": 0, "claims (3)": 0, "Claims (1234567890) Claims (2)": 2, None: 0},
+    patents.claims_heading_count: {
+        "Claims (20)": 20,
+        "Claims": 0,
+        "claims (3)": 0,
+        "Claims (1234567890) Claims (2)": 2,
+        None: 0,
+    },
     patents.page_url: {"US1": "https://patents.example/patent/US1/en?oq=US1", None: None},
-    name_key: {"Acme  Co., Ltd.": "ACME", "Co Ltd": "CO", "Zinc": "ZINC", "Inc Works b.v.": "INC WORKS", "é.": "é", ".": ""},
+    name_key: {
+        "Acme  Co., Ltd.": "ACME",
+        "Co Ltd": "CO",
+        "Zinc": "ZINC",
+        "Inc Works b.v.": "INC WORKS",
+        "é.": "é",
+        ".": "",
+    },
 }
 
 
@@ -73,7 +97,10 @@ def test_folding_once_equals_cleaning_after_every_fragment(spark):
 def parsed_csv(spark, texts, separator=","):
     def parse(content):
         mark = F.lit(separator)
-        return F.transform(csv_records(content, mark), lambda record: F.struct(csv_fields(record, mark), has_unclosed_quote(record, mark)))
+        return F.transform(
+            csv_records(content, mark),
+            lambda record: F.struct(csv_fields(record, mark), has_unclosed_quote(record, mark)),
+        )
 
     return [list(map(tuple, records)) for records in evaluate(spark, parse, texts)]
 

@@ -45,7 +45,9 @@ def test_long_chains_are_followed_to_their_end_across_many_bands(spark, ladder):
 
 
 def test_chain_counts_do_not_overflow(spark, ladder):
-    assert_same_rows(main_path_weights(network.links_of(Crawl(spark, ladder.folder))), graph_model.citation_main_path(ladder))
+    assert_same_rows(
+        main_path_weights(network.links_of(Crawl(spark, ladder.folder))), graph_model.citation_main_path(ladder)
+    )
 
 
 def test_salting_long_reference_lists_changes_no_rank(spark, messy, monkeypatch):
@@ -69,7 +71,10 @@ def test_generations_from_a_chosen_root_go_round_a_long_cycle_once(spark):
 def test_the_overlap_join_misses_no_pair(spark, monkeypatch, min_shared, min_jaccard):
     monkeypatch.setattr(overlap, "_TILE", 7)
     dice = random.Random(min_shared)
-    sets = {f"S{n:03d}": {"hub", *(str(int(dice.paretovariate(0.5)) % 60) for _ in range(dice.randrange(14)))} for n in range(150)}
+    sets = {
+        f"S{n:03d}": {"hub", *(str(int(dice.paretovariate(0.5)) % 60) for _ in range(dice.randrange(14)))}
+        for n in range(150)
+    }
     sets["all"] = set().union(*sets.values())
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a]), len(sets[b]))
@@ -84,7 +89,9 @@ def test_the_overlap_join_misses_no_pair(spark, monkeypatch, min_shared, min_jac
 def test_planted_communities_are_found(spark):
     cliques = [[f"C{clique}-{n}" for n in range(8)] for clique in range(6)]
     bridges = [(cliques[n][1], cliques[n - 1][2]) for n in range(6)]
-    found = technology_communities(edge_frame(spark, [pair for clique in cliques for pair in combinations(clique, 2)] + bridges))
+    found = technology_communities(
+        edge_frame(spark, [pair for clique in cliques for pair in combinations(clique, 2)] + bridges)
+    )
     assert_same_rows(found, [(document, clique[0], 8) for clique in cliques for document in clique])
 
 
@@ -96,7 +103,9 @@ def test_communities_partition_the_graph_with_high_modularity(spark, supplied):
     sizes = Counter(community.values())
     assert sorted(row.document for row in rows) == sorted(component)
     for document, name, n_documents in rows:
-        assert community[name] == name <= document and component[name] == component[document] and n_documents == sizes[name]
+        assert community[name] == name <= document and component[name] == component[
+            document
+        ] and n_documents == sizes[name]
 
     inside = sum(community[a] == community[b] for a, b in pairs) / len(pairs)
     ends = Counter(community[document] for pair in pairs for document in pair)

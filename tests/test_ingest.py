@@ -28,13 +28,17 @@ FIRST_RUN = captures(
 
 @pytest.fixture
 def paths(tmp_path) -> SimpleNamespace:
-    (tmp_path / "list.csv").write_text("patent_num,publication_number\n2,US2\n001,US1\n1,US1\n3,US3\n4,US4\n5,US5\n6,NA\n")
+    (tmp_path / "list.csv").write_text(
+        "patent_num,publication_number\n2,US2\n001,US1\n1,US1\n3,US3\n4,US4\n5,US5\n6,NA\n"
+    )
     write_rows(tmp_path / "captures" / "first.parquet", "captures", FIRST_RUN)
     return SimpleNamespace(worklist=f"{tmp_path}/list.csv", captures=f"{tmp_path}/captures", store=f"{tmp_path}/store")
 
 
 def patents_in(spark, store: str) -> list[tuple]:
-    rows = PatentStore(spark, store).table(PATENTS).select("shard", "id", "publication_number", "original_number", "status")
+    rows = PatentStore(spark, store).table(PATENTS).select(
+        "shard", "id", "publication_number", "original_number", "status"
+    )
     return sorted(map(tuple, rows.collect()))
 
 
@@ -53,7 +57,11 @@ def test_a_first_run_a_rerun_and_a_recovery(spark, paths, tmp_path):
     assert (again.outcomes["skipped"], again.n_tombstoned, sum(again.rows.values())) == (1, 0, 0)
     assert PatentStore(spark, paths.store).version == version
 
-    write_rows(tmp_path / "captures" / "second.parquet", "captures", captures(("US2", 1, page()), ("US1", 1, page()), first_id=20, run_no=2))
+    write_rows(
+        tmp_path / "captures" / "second.parquet",
+        "captures",
+        captures(("US2", 1, page()), ("US1", 1, page()), first_id=20, run_no=2),
+    )
     assert ingest_prepared(spark, **vars(paths)).n_recovered == 1
     assert patents_in(spark, paths.store)[2:] == [("main", 3, "US2", "2", "Active")]
 
@@ -77,8 +85,10 @@ def test_a_stopped_run_shows_nothing_and_its_repeat_equals_an_undisturbed_one(sp
 
 
 def test_range_by_range_equals_all_at_once(spark, tmp_path):
-    (tmp_path / "nl.csv").write_text("firm;appln_nr_original\na;007\nb;7\nc;7\nd;\ne;12.7\nf;D1\ng;1e3\n")
-    pages = write_rows(tmp_path / "captures.parquet", "captures", captures(*[(n, 1, page()) for n in ("NL7", "NL12", "NL1000")]))
+    (tmp_path / "nl.csv").write_text("firm.name;appln_nr_original\na;007\nb;7\nc;7\nd;\ne;12.7\nf;D1\ng;1e3\n")
+    pages = write_rows(
+        tmp_path / "captures.parquet", "captures", captures(*[(n, 1, page()) for n in ("NL7", "NL12", "NL1000")])
+    )
     added = [
         ingest_range(spark, f"{tmp_path}/nl.csv", pages, f"{tmp_path}/ranges", "NL", *bounds).outcomes["ok"]
         for bounds in ((1, 2), (0, 3), (2, 100))
@@ -94,7 +104,11 @@ def test_each_shard_resumes_by_itself_and_continues_its_own_ids(spark, tmp_path)
     earlier = stored({"publication_number": "US1", "status": "404"}, {"publication_number": "US2"}, shard="US_0_2")
     PatentStore(spark, f"{tmp_path}/store").adopt({PATENTS: write_rows(tmp_path / "earlier.parquet", PATENTS, earlier)})
     ingest_shards(spark, f"{tmp_path}/us.csv", pages, f"{tmp_path}/store", shard_size=2)
-    assert [row[:3] for row in patents_in(spark, f"{tmp_path}/store")][2:] == [("US_0_2", 3, "US3"), ("US_2_4", 1, "US3"), ("US_2_4", 2, "US2")]
+    assert [row[:3] for row in patents_in(spark, f"{tmp_path}/store")][2:] == [
+        ("US_0_2", 3, "US3"),
+        ("US_2_4", 1, "US3"),
+        ("US_2_4", 2, "US2"),
+    ]
 
 
 @pytest.mark.parametrize("job", [ingest_range, ingest_shards])
@@ -118,4 +132,8 @@ def test_bad_arguments_are_refused_before_anything_is_written(spark, paths, job,
 def test_captures_are_narrowed_only_where_it_pays(spark, paths, wanted, broadcast_bytes, kept):
     patents = small_table(spark, [(key,) for key in wanted], "publication_number string")
     narrowed = captures_of(read_captures(spark, paths.captures), patents, broadcast_bytes)
-    assert sorted(row.capture_id for row in narrowed.collect()) == [r["capture_id"] for r in FIRST_RUN if r["publication_number"] in kept]
+    assert sorted(row.capture_id for row in narrowed.collect()) == [
+        r["capture_id"]
+        for r in FIRST_RUN
+        if r["publication_number"] in kept
+    ]

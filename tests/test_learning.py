@@ -40,7 +40,11 @@ def industry_codes(crawl) -> dict[str, str]:
 
 def citation_totals(crawl) -> dict[str, float]:
     records = crawl_model.recorded(crawl).items()
-    return {key: math.log1p(int(row.total_cited_by)) for key, row in records if re.fullmatch("[0-9]{1,9}", row.total_cited_by or "")}
+    return {
+        key: math.log1p(int(row.total_cited_by))
+        for key, row in records
+        if re.fullmatch("[0-9]{1,9}", row.total_cited_by or "")
+    }
 
 
 def test_examiner_citations_are_ranked_well(spark, large, tmp_path):
@@ -54,7 +58,9 @@ def test_examiner_citations_are_ranked_well(spark, large, tmp_path):
 
 def test_held_out_labels_and_markers_change_no_probability(spark, messy):
     crawl = Crawl(spark, messy.folder)
-    hidden = is_held_out(F.col("publication_number")) & F.col("cited_by").isNotNull() & (F.col("patent_citation") != "0")
+    hidden = is_held_out(F.col("publication_number")) & F.col("cited_by").isNotNull() & (
+        F.col("patent_citation") != "0"
+    )
     relabelled = crawl[BACKWARD].withColumns(
         {
             "cited_by": F.when(hidden, "examiner").otherwise(F.col("cited_by")),
@@ -62,8 +68,14 @@ def test_held_out_labels_and_markers_change_no_probability(spark, messy):
         }
     )
     scored = fit_examiner_model(crawl[BACKWARD], crawl["worklist_us"]).predictions
-    links = [link for link in graph_model.links(messy, BACKWARD) if link.cited_by is not None and held_out(link.publication_number)]
-    assert_same_rows(scored.drop("probability"), [(k.shard, k.id, k.publication_number, k.cited_by == "examiner") for k in links])
+    links = [
+        link
+        for link in graph_model.links(messy, BACKWARD)
+        if link.cited_by is not None and held_out(link.publication_number)
+    ]
+    assert_same_rows(
+        scored.drop("probability"), [(k.shard, k.id, k.publication_number, k.cited_by == "examiner") for k in links]
+    )
     assert all(0 <= row.probability <= 1 for row in scored.collect())
     rescored = fit_examiner_model(relabelled, crawl["worklist_us"]).predictions
     assert_same_rows(rescored.drop("is_examiner"), scored.drop("is_examiner").collect())
@@ -98,7 +110,9 @@ def test_industries_come_from_the_training_codes(spark, messy):
 
 
 def test_topics_follow_industries(spark, large, tmp_path):
-    rows, codes = models.cluster_patent_topics(spark, large.folder, f"{tmp_path}/topics").collect(), defaultdict(Counter)
+    rows, codes = models.cluster_patent_topics(
+        spark, large.folder, f"{tmp_path}/topics"
+    ).collect(), defaultdict(Counter)
     for row in rows:
         codes[row.topic].update(filter(None, [row.sic]))
     assert sum(max(n.values(), default=0) for n in codes.values()) >= 0.5 * sum(n.total() for n in codes.values())
@@ -128,7 +142,9 @@ def checked_suggestions(crawl, rows) -> tuple[int, int]:
 
 
 def test_prior_art_beats_the_most_cited_documents(spark, supplied, tmp_path):
-    n_hits, n_popular_hits = checked_suggestions(supplied, models.recommend_prior_art(spark, supplied.folder, str(tmp_path)).collect())
+    n_hits, n_popular_hits = checked_suggestions(
+        supplied, models.recommend_prior_art(spark, supplied.folder, str(tmp_path)).collect()
+    )
     quality = saved_quality(tmp_path)
     assert n_hits >= 1.2 * n_popular_hits
     assert (quality["n_hits"], quality["n_hits_of_most_cited"]) == (n_hits, n_popular_hits)

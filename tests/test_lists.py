@@ -34,8 +34,12 @@ def test_splitting_writes_one_file_per_chunk_and_a_rerun_replaces_them(spark, tm
 
 
 def test_shares_keep_repeats_and_requeue_every_tombstone(spark, tmp_path):
-    worklist = write_rows(tmp_path / "list.parquet", "worklist_prepared", prepared_list("US1", "US2", "US3", "US3", "US4"))
-    patents = stored(*({"publication_number": key, "status": status} for key, status in [("US1", ""), ("US2", "404"), ("US2", "")]))
+    worklist = write_rows(
+        tmp_path / "list.parquet", "worklist_prepared", prepared_list("US1", "US2", "US3", "US3", "US4")
+    )
+    patents = stored(
+        *({"publication_number": key, "status": status} for key, status in [("US1", ""), ("US2", "404"), ("US2", "")])
+    )
     PatentStore(spark, f"{tmp_path}/store").adopt({PATENTS: write_rows(tmp_path / "patents.parquet", PATENTS, patents)})
     shares = lists.plan_worker_shares(spark, worklist, f"{tmp_path}/store", f"{tmp_path}/shares", n_workers=3)
     assert_same_rows(shares.select("worker", "publication_number"), [(0, "US2"), (1, "US3"), (2, "US3"), (0, "US4")])
@@ -45,9 +49,16 @@ def test_shares_keep_repeats_and_requeue_every_tombstone(spark, tmp_path):
 
 
 def test_refused_files_and_wide_records_are_set_aside(spark, tmp_path):
-    deliveries = [("a", "US", "year,patent_num\n1,2,3\n4,007\n"), ("b", "DE", "x\n"), ("c", "NL", "\n"), ("d", "NL", "patent_num\n1\n")]
+    deliveries = [
+        ("a", "US", "year,patent_num\n1,2,3\n4,007\n"),
+        ("b", "DE", "x\n"),
+        ("c", "NL", "\n"),
+        ("d", "NL", "patent_num\n1\n"),
+    ]
     rows = [dict(zip(("file_name", "country", "content"), delivery)) for delivery in deliveries]
-    loaded = lists.load_list_files(spark, write_rows(tmp_path / "files.parquet", "worklist_files", rows), f"{tmp_path}/out")
+    loaded = lists.load_list_files(
+        spark, write_rows(tmp_path / "files.parquet", "worklist_files", rows), f"{tmp_path}/out"
+    )
     tables = TableSet(spark, f"{tmp_path}/out")
     assert_same_rows(loaded, [("a", 2, "US", "007", "4", None)])
     assert_same_rows(tables.read("quarantine", "file_name string, record_no long, record string"), [("a", 1, "1,2,3")])
@@ -64,9 +75,15 @@ def test_dropped_rows_are_written_with_their_verdict(spark, tmp_path):
 
 
 def test_slices_of_the_newest_patents(spark, tmp_path):
-    rows = [{"src_order": n, "patent_num": str(n), "year": year} for n, year in enumerate(["1999", None, "2005", "2001"])]
+    rows = [
+        {"src_order": n, "patent_num": str(n), "year": year}
+        for n, year in enumerate(["1999", None, "2005", "2001"])
+    ]
     folder = write_crawl(tmp_path, {"worklist_us": rows}).folder
     for bounds, expected in {(1, 3): ["US3", "US0"], (3, 10**12): ["US1"], (2, 2): [], (0, 0): []}.items():
-        assert [row.publication_number for row in sorted(slice_newest_range(spark, folder, *bounds).collect())] == expected
+        assert [
+            row.publication_number
+            for row in sorted(slice_newest_range(spark, folder, *bounds).collect())
+        ] == expected
     with pytest.raises(ValueError, match="negative"):
         slice_newest_range(spark, folder, -1, 3)

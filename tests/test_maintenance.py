@@ -12,7 +12,14 @@ CITERS = table("citedBy", *map(citation_row, ["US7B2 *", "US8A", "US8B1", "US1A"
 
 @pytest.fixture
 def pages_and_store(spark, tmp_path) -> tuple[str, str]:
-    patents = [("US1", "404"), ("US1", "Active"), ("US1", "Lapsed"), ("US2", "404"), ("US3", "Active"), (None, "Active")]
+    patents = [
+        ("US1", "404"),
+        ("US1", "Active"),
+        ("US1", "Lapsed"),
+        ("US2", "404"),
+        ("US3", "Active"),
+        (None, "Active"),
+    ]
     forward = [("US1", "US7A"), ("US1", "US7A"), ("US1", "US6A"), ("US2", "US7A")]
     tables = {
         PATENTS: stored(*({"publication_number": key, "status": status} for key, status in patents)),

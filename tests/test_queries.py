@@ -9,7 +9,12 @@ from patentloom.plans.catalog import QUERIES
 from tests.support import crawl_model, graph_model
 from tests.support.tables import assert_same_rows, write_crawl
 
-MODELS = {name: getattr(module, name) for module in (crawl_model, graph_model) for name in QUERIES if hasattr(module, name)}
+MODELS = {
+    name: getattr(module, name)
+    for module in (crawl_model, graph_model)
+    for name in QUERIES
+    if hasattr(module, name)
+}
 STATED_IN_SQL = list(filter(has_reference_sql, QUERIES))
 
 

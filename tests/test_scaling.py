@@ -53,7 +53,8 @@ def test_counting_captures_reads_no_html(plans_of):
 
 
 @pytest.mark.parametrize(
-    "name", ["rank_us_newest_first", "plan_worker_shares", "rebuild_and_deliver", "co_citation_pairs", "harmonize_assignees"]
+    "name",
+    ["rank_us_newest_first", "plan_worker_shares", "rebuild_and_deliver", "co_citation_pairs", "harmonize_assignees"],
 )
 def test_no_step_gathers_all_rows_or_pairs_them_all(plans_of, name):
     assert not re.search("SinglePartition|CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans_of(name))

@@ -34,7 +34,9 @@ def test_text_length_quantiles(spark, crawl):
             if row.publication_number is not None and row.status != "404" and getattr(row, field) is not None:
                 lengths[row.publication_number[:2], field].append(len(getattr(row, field)))
     found = reports.approx_text_length_quantiles(spark, crawl.folder).collect()
-    assert sorted(row[:3] for row in found) == sorted((*group, percent) for group in lengths for percent in (1, 25, 50, 75, 99))
+    assert sorted(row[:3] for row in found) == sorted(
+        (*group, percent) for group in lengths for percent in (1, 25, 50, 75, 99)
+    )
     for country, field, percent, n_values, max_length, length in found:
         exact = lengths[country, field]
         assert (n_values, max_length) == (len(exact), max(exact)) and length in exact
@@ -52,8 +54,16 @@ def test_heavy_assignees(spark, crawl):
 
 def test_heavy_assignees_among_far_more_names_than_the_sketch_holds(spark):
     slot = F.col("id") % 1000
-    name = F.when(slot < 5, "heavy").when(slot < 8, "light").when(slot < 340, "hot").otherwise(F.col("id").cast("string"))
-    found = {row.assignee: row.n_rows for row in sketches.heavy_assignees(spark.range(10**6).select(name.alias("assignee"))).collect()}
+    name = (
+        F.when(slot < 5, "heavy")
+        .when(slot < 8, "light")
+        .when(slot < 340, "hot")
+        .otherwise(F.col("id").cast("string"))
+    )
+    found = {
+        row.assignee: row.n_rows
+        for row in sketches.heavy_assignees(spark.range(10**6).select(name.alias("assignee"))).collect()
+    }
     assert found.keys() == {"heavy", "hot"} and abs(found["heavy"] - 5000) <= 1000
 
 
@@ -69,7 +79,9 @@ def test_a_large_key_filter_is_small_on_disk_and_rarely_wrong(spark, tmp_path):
     keys = spark.range(300_000).select("id", F.concat(F.lit("US"), "id").alias("publication_number"))
     summary = save(sketches.key_filter(keys.where("id < 100000")), f"{tmp_path}/filter")
     assert sum(file.stat().st_size for file in tmp_path.glob("filter/*.parquet")) < 3 * 100_000
-    answers = sketches.ask_key_filter(summary, keys).groupBy(F.col("id") < 100_000).agg(F.avg(F.col("maybe_stored").cast("int")))
+    answers = sketches.ask_key_filter(summary, keys).groupBy(F.col("id") < 100_000).agg(
+        F.avg(F.col("maybe_stored").cast("int"))
+    )
     shares = dict(answers.collect())
     assert shares[True] == 1 and shares[False] < 0.007
 

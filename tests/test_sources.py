@@ -37,7 +37,12 @@ def test_file_order_survives_splitting_files_between_tasks(spark, tmp_path):
 
 
 def test_a_page_folder_loads_unchanged_as_captures(spark, tmp_path):
-    files = {"US1.html": "﻿<p>é\r\n\n", "deep/NL2.htm": "x" * 300_000, "a%2Fb+c 100%25.html": "<b>", "notes.txt": "no page"}
+    files = {
+        "US1.html": "﻿<p>é\r\n\n",
+        "deep/NL2.htm": "x" * 300_000,
+        "a%2Fb+c 100%25.html": "<b>",
+        "notes.txt": "no page",
+    }
     for name, content in files.items():
         (tmp_path / "pages" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "pages" / name).write_bytes(content.encode())
@@ -59,11 +64,16 @@ def test_importing_databases_skips_bad_files_and_repeats_nothing(spark, tmp_path
     digest = hashlib.sha256(file.read_bytes()).digest()
 
     skipped = import_databases(spark, str(tmp_path), store, 0, 30_000)
-    assert_same_rows(skipped.select("shard", "problem"), [("US_10000_20000", "missing"), ("US_20000_30000", "unreadable")])
+    assert_same_rows(
+        skipped.select("shard", "problem"), [("US_10000_20000", "missing"), ("US_20000_30000", "unreadable")]
+    )
     assert import_databases(spark, str(tmp_path), store).count() == 1
     assert import_databases(spark, str(file), store).count() == 0
     contents = store_contents(spark, store)
-    assert contents[BACKWARD] == [(1, "007", "0", None, "", "é\n", "examiner", shard) for shard in ("US_0_10000", "main")]
+    assert contents[BACKWARD] == [
+        (1, "007", "0", None, "", "é\n", "examiner", shard)
+        for shard in ("US_0_10000", "main")
+    ]
     assert contents[PATENTS] == []
     assert hashlib.sha256(file.read_bytes()).digest() == digest
 
@@ -91,7 +101,9 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_fails(spark, tmp_path):
 
 def test_one_failing_table_keeps_all_tables_unchanged(spark, tmp_path):
     with pytest.raises(Exception, match="on purpose"):
-        TableSet(spark, str(tmp_path)).write(append={"a": spark.range(2), "b": spark.range(1).selectExpr("int(raise_error('on purpose')) id")})
+        TableSet(spark, str(tmp_path)).write(
+            append={"a": spark.range(2), "b": spark.range(1).selectExpr("int(raise_error('on purpose')) id")}
+        )
     assert TableSet(spark, str(tmp_path)).read("a", "id long").isEmpty()
 
 
