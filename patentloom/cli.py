@@ -8,6 +8,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.jobs import delivery, ingest, lists, maintenance
@@ -101,7 +102,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
         result = function(spark, **options)
         if isinstance(result, ExportReport):
             result.require_complete()
-    except (ValueError, FileNotFoundError, DeliveryError, ConcurrentWriteError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException, DeliveryError, ConcurrentWriteError) as error:
         log.error("%s", error)
         return 1
     if result_path:

@@ -68,27 +68,28 @@ class _TagMeanings(dict):
 
     capacity = 50_000
 
-    def __missing__(self, markup: str) -> tuple[int, str, frozenset[str]]:
+    def __missing__(self, markup: str) -> tuple[int, str, tuple[str, ...]]:
         tag = _TAG_NAME.match(markup)
         name = tag[2].lower() if tag else ""
         if name in ("", "script", "style"):
-            return _STANDS_ALONE, name, frozenset()
+            return _STANDS_ALONE, name, ()
         if len(self) >= self.capacity:
             self.clear()
-        meaning = (_CLOSES, name, frozenset()) if tag[1] else _start_tag(name, markup[tag.end() :])
+        meaning = (_CLOSES, name, ()) if tag[1] else _start_tag(name, markup[tag.end() :])
         if len(markup) <= 500:
             self[markup] = meaning
         return meaning
 
 
-def _start_tag(name: str, rest: str) -> tuple[int, str, frozenset[str]]:
+def _start_tag(name: str, rest: str) -> tuple[int, str, tuple[str, ...]]:
     found = _ATTRIBUTE.findall(rest)
     attributes = {key.lower(): unescape(double or single or bare) for key, double, single, bare, _ in found}
     classes = attributes.get("class", "").split()
     attributes["class"] = " ".join(classes)
     tests = [f".{token}" for token in classes] + [f"[{key}={value}]" for key, value in attributes.items()]
     is_empty = name in _VOID or any(slash for *_, slash in found)
-    return _STANDS_ALONE if is_empty else _OPENS, name, _LANDMARKS & {name, *tests, *(name + test for test in tests)}
+    landmarks = _LANDMARKS & {name, *tests, *(name + test for test in tests)}
+    return _STANDS_ALONE if is_empty else _OPENS, name, tuple(landmarks)
 
 
 _MEANINGS = _TagMeanings()
@@ -100,11 +101,43 @@ def _text_node(text: str) -> str:
     return "\n" if "\n" in text else " "
 
 
+def _index(tags: list[str]) -> tuple[dict[str, list[int]], list[int]]:
+    """The positions at which each landmark starts, and for each tag the position at which its element ends.
+
+    An end tag closes the nearest open element of its name, with everything opened since. If there is none,
+    that is remembered, so that stray end tags never search the same open elements twice.
+    """
+    starts, ends = defaultdict(list), list(range(len(tags)))
+    open_names, open_starts, last_stray = [None], [-1], {}
+    for at, (action, name, landmarks) in enumerate(map(_MEANINGS.__getitem__, tags)):
+        if action != _CLOSES:
+            if action == _OPENS:
+                open_names.append(name)
+                open_starts.append(at)
+            for landmark in landmarks:
+                starts[landmark].append(at)
+        elif open_names[-1] == name:
+            open_names.pop()
+            ends[open_starts.pop()] = at
+        else:
+            depth = len(open_names) - 1
+            while open_names[depth] != name and open_starts[depth] > last_stray.get(name, -1):
+                depth -= 1
+            if open_names[depth] != name:
+                last_stray[name] = at
+                continue
+            for start in open_starts[depth:]:
+                ends[start] = at
+            del open_names[depth:], open_starts[depth:]
+    for start in open_starts[1:]:
+        ends[start] = len(tags)
+    return starts, ends
+
+
 class Page:
     """An index of a page's landmarks. An element is the position of its start tag, and None if absent.
 
     ``_texts[i]`` is the text that follows ``_tags[i]``, so an element's text is one slice of that list.
-    An end tag closes the nearest open element of its name, with everything opened since.
     """
 
     def __init__(self, html: str, is_dutch: bool):
@@ -112,25 +145,7 @@ class Page:
         pieces = _MARKUP.split(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
         self._tags = pieces[1::2]
         self._texts = [_text_node(unescape(text)) if "&" in text or text.isspace() else text for text in pieces[2::2]]
-        self._starts = starts = defaultdict(list)
-        self._ends = ends = [len(self._tags)] * len(self._tags)
-        open_elements, n_open = [], defaultdict(int)
-        for at, (action, name, landmarks) in enumerate(map(_MEANINGS.__getitem__, self._tags)):
-            if action == _CLOSES:
-                ends[at] = at
-                closed = None
-                while closed != name and n_open[name]:
-                    closed, start = open_elements.pop()
-                    n_open[closed] -= 1
-                    ends[start] = at
-                continue
-            if action == _OPENS:
-                open_elements.append((name, at))
-                n_open[name] += 1
-            else:
-                ends[at] = at
-            for landmark in landmarks:
-                starts[landmark].append(at)
+        self._starts, self._ends = _index(self._tags)
 
     def has(self, landmark: str) -> bool:
         return bool(self._starts[landmark])

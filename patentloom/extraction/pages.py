@@ -5,6 +5,7 @@ cuts out the raw fragments that the requested fields need. Everything after it i
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -33,6 +34,8 @@ NOT_FOUND_TITLE = "Error 404"
 _NOT_AN_ENTRY = rf"\A{ANY_WHITESPACE}*+(?:Publication|Family)"
 #: The cells of a citation row are number, priority date, publication date, assignee and title.
 _CITATION_CELLS = 5
+#: Results go back in small slices, so that the JVM cleans one while Python cuts the next.
+_PAGES_PER_SLICE = 256
 
 
 def classify_captures(captures: DataFrame) -> DataFrame:
@@ -63,8 +66,7 @@ def parse_pages(captures: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
         .withColumn("reason", F.when(F.col("_failure").isNull(), _first_fault()))
         .withColumn("outcome", F.coalesce("_failure", F.when(F.col("reason").isNull(), "good").otherwise("rejected")))
     )
-    values = [F.when(F.col("outcome") == "good", _FIELDS[name].column()).alias(name) for name in fields]
-    return judged.select(*_without_html(captures), "outcome", "reason", *values)
+    return judged.select(*_without_html(captures), "outcome", "reason", *map(_field, fields))
 
 
 def good_pages(captures: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -88,22 +90,24 @@ def _cut_fragments(captures: DataFrame, names: Sequence[str]) -> DataFrame:
     arrow_types = [to_arrow_type(field.dataType) for field in added]
     cutters = [FRAGMENTS[name][1] for name in names]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = [[] for _ in cutters]
+        for html, dutch in zip(batch["html"], batch["is_dutch"].to_pylist()):
+            page = Page(html.as_py() or "", dutch)
+            for column, cutter in zip(columns, cutters):
+                column.append(cutter(page))
+        arrays = [*batch.select(kept.names).columns, *map(pa.array, columns, arrow_types)]
+        return pa.record_batch(arrays, [*kept.names, *names])
+
+    def cut_in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [[] for _ in cutters]
-            for html, dutch in zip(batch["html"], batch["is_dutch"].to_pylist()):
-                page = Page(html.as_py() or "", dutch)
-                for column, cutter in zip(columns, cutters):
-                    column.append(cutter(page))
-            passed = batch.drop_columns(["html", "is_dutch"])
-            yield pa.record_batch(
-                [*passed.columns, *map(pa.array, columns, arrow_types)], [*passed.schema.names, *names]
-            )
+            for start in range(0, len(batch), _PAGES_PER_SLICE):
+                yield cut(batch.slice(start, _PAGES_PER_SLICE))
 
     pages = captures.select(
         *kept.names, F.make_valid_utf8("html").alias("html"), is_dutch(F.col("publication_number")).alias("is_dutch")
     )
-    return pages.mapInArrow(cut, StructType([*kept, *added]))
+    return pages.mapInArrow(cut_in_slices, StructType([*kept, *added]))
 
 
 _VERDICT_FRAGMENTS = (
@@ -124,6 +128,7 @@ def _load_failure() -> Column:
     )
 
 
+@cache
 def _first_fault() -> Column:
     bad_count = _declared_total(F.col("cited_by_label")).isNull() | _declared_total(F.col("citations_label")).isNull()
     backward, forward = F.col("backward_table"), F.col("forward_table")
@@ -185,9 +190,6 @@ class _Field(NamedTuple):
     fragments: tuple[str, ...]
     clean: Callable[..., Column]
 
-    def column(self) -> Column:
-        return self.clean(*map(F.col, self.fragments))
-
 
 _FIELDS = {
     "patent_title": _Field(("title",), strip),
@@ -202,3 +204,10 @@ _FIELDS = {
     "literature": _Field(("literature_table",), _literature),
     "forward": _Field(("forward_table",), _citations),
 }
+
+
+@cache
+def _field(name: str) -> Column:
+    """Cached, because building these expressions takes longer than parsing a small micro-batch."""
+    fragments, clean = _FIELDS[name]
+    return F.when(F.col("outcome") == "good", clean(*map(F.col, fragments))).alias(name)

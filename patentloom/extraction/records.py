@@ -33,4 +33,4 @@ def citation_rows(records: DataFrame, table: str, *keep: Column | str) -> DataFr
 
 def as_stored(rows: DataFrame, table: str) -> DataFrame:
     """The columns of a stored table in their order and type. The store keeps totals as text."""
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in stored_schema(table)])
+    return rows.to(stored_schema(table))

@@ -34,8 +34,12 @@ def fold_fragments(fragments: Column) -> Column:
     A fragment thus loses its trailing white space and keeps its leading one: ``A pump; `` and
     ``A valve.`` give ``A pumpA valve.``. Treating each fragment once keeps the cost linear.
     """
-    blanks = F.lit(WHITESPACE)
-    return F.ltrim(F.array_join(F.transform(fragments, lambda piece: F.rtrim(scrub(piece), blanks)), ""), blanks)
+    return strip(F.array_join(F.transform(fragments, lambda piece: _strip_end(scrub(piece))), ""))
+
+
+def _strip_end(text: Column) -> Column:
+    # A leading full stop shields the start of the text. Spark has deprecated rtrim with a set of characters.
+    return F.substr(strip(F.concat(F.lit("."), text)), F.lit(2))
 
 
 def ascii_lower(text: Column) -> Column:

@@ -12,7 +12,6 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -130,13 +129,14 @@ def _steps(edges: DataFrame, source: str, target: str, direction: int) -> DataFr
 
 def _sweep(steps: DataFrame, recurrence: _Recurrence, max_task_edges: int) -> DataFrame:
     """Rows of ``node`` and ``value`` that combine to the value of each node that has a predecessor."""
-    bands = _bands(steps, max_task_edges)
-    if len(bands) > 16:
-        # Sorted by day, the files let each band skip the steps of all others.
-        steps = materialize(steps.orderBy("day", "node", "source"))
+    # Sorted by day, the files let each band skip the steps of all others.
+    in_order = steps.orderBy("day", "node", "source")
+    bands, by_day = concurrently(
+        steps.sparkSession, lambda: _bands(steps, max_task_edges), lambda: materialize(in_order)
+    )
     settled = GrowingTable(steps.select("node", F.lit(0.0).alias("value")).limit(0))
     for first_day, last_day in bands:
-        arriving = steps.where(F.col("day").between(first_day, last_day))
+        arriving = by_day.where(F.col("day").between(first_day, last_day))
         is_inner = F.col("source_day") >= first_day
         entering = arriving.where(~is_inner).join(settled.whole().toDF("source", "value"), "source", "left")
         seeds = recurrence.reduce(entering.select("node", (F.zeroifnull("value") + recurrence.step).alias("value")))
@@ -145,23 +145,38 @@ def _sweep(steps: DataFrame, recurrence: _Recurrence, max_task_edges: int) -> Da
 
 
 def _bands(steps: DataFrame, max_task_edges: int) -> list[tuple[int, int]]:
-    """Halve the calendar until no part holds too many steps. At most 23 counts per day are collected for it."""
+    """First and last day of each band, found by halving the calendar until no part holds too many steps.
+
+    Only the spans that are too full are collected, and each of those stands for a whole budget of steps.
+    """
+    budget = min(max_task_edges, MAX_TASK_SHARE * steps.count())
     # A step lies inside an aligned span of 2^k days if its two day numbers differ in their last k bits only.
-    bits = F.length(F.bin(F.col("day").bitwiseXOR(F.col("source_day"))))
-    counts = steps.groupBy("day", bits.alias("bits")).count().toArrow().to_pandas()
-    budget = min(max_task_edges, MAX_TASK_SHARE * counts["count"].sum())
+    differing_bits = F.length(F.bin(F.col("day").bitwiseXOR(F.col("source_day"))))
+    spans = (
+        steps.groupBy("day", differing_bits.alias("differing_bits"))
+        .count()
+        .withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(_DAY_BITS))))
+        .groupBy(F.expr("shiftleft(shiftright(day, k), k)").alias("first_day"), "k")
+        .agg(
+            F.sum(F.when(F.col("differing_bits") <= F.col("k"), F.col("count"))).alias("n_inside"),
+            F.min("day").alias("earliest"),
+            F.max("day").alias("latest"),
+        )
+    )
+    too_full = {(span.first_day, span.k): span for span in spans.where(F.col("n_inside") > budget).collect()}
 
-    def cut(part: pd.DataFrame, first_day: int, span_bits: int) -> Iterator[tuple[int, int]]:
-        if part.empty:
-            return
-        if part["count"][part["bits"] <= span_bits].sum() <= budget:
-            yield first_day, first_day + (1 << span_bits) - 1
+    def cut(first_day: int, k: int) -> Iterator[tuple[int, int]]:
+        span = too_full.get((first_day, k))
+        if span is None:
+            yield first_day, first_day + (1 << k) - 1
             return
-        middle = first_day + (1 << (span_bits - 1))
-        yield from cut(part[part["day"] < middle], first_day, span_bits - 1)
-        yield from cut(part[part["day"] >= middle], middle, span_bits - 1)
+        middle = first_day + (1 << (k - 1))
+        if span.earliest < middle:
+            yield from cut(first_day, k - 1)
+        if span.latest >= middle:
+            yield from cut(middle, k - 1)
 
-    return list(cut(counts, 0, _DAY_BITS))
+    return list(cut(0, _DAY_BITS))
 
 
 def _walk(inner: DataFrame, seeds: DataFrame, recurrence: _Recurrence) -> DataFrame:

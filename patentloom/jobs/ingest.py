@@ -227,8 +227,8 @@ def _reserve_ids(gains: DataFrame, last_ids: DataFrame) -> DataFrame:
 
 
 def _new_rows(gains: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
-    is_record = F.col("result") == "record"
-    records = pages.select("capture_id", *RECORD_FIELDS).join(gains.where(is_record), "capture_id")
+    is_record, capture = F.col("result") == "record", ["publication_number", "capture_id"]
+    records = pages.select(*capture, *RECORD_FIELDS).join(gains.where(is_record), capture)
     patents = records.drop(*CITATION_LISTS.values()).unionByName(tombstones(gains.where(~is_record)))
     rows = {PATENTS: as_stored(patents.withColumn("id", F.col(PATENTS)), PATENTS)}
     for table in CITATION_LISTS:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from patentloom.extraction.records import as_stored
 from patentloom.jobs.delivery import range_shards
 from patentloom.operators.attempts import last_good_pages
-from patentloom.operators.merges import citer_sightings, patent_changes
+from patentloom.operators.merges import citer_sightings, patent_changes, unseen_rows
 from patentloom.operators.ordering import running_totals
 from patentloom.operators.stored import compacted, current_records, typed_patents
 from patentloom.schemas import FORWARD, MAIN_SHARD, PAGE_FIELDS, PATENTS, STORED_TABLES, TOTAL_FIELDS
@@ -65,10 +65,7 @@ def import_shard_files(store: PatentStore, databases: DataFrame) -> DataFrame:
     """Append the rows of the files in ``databases`` (``shard``, ``path``) whose shard and id are not stored yet."""
     pieces, found = materialize_measured(plan_pieces(databases), n_skipped=F.count("problem"))
     store.create()
-    new_rows = {
-        table: as_stored(read_pieces(pieces, table).join(store.table(table), ["shard", "id"], "left_anti"), table)
-        for table in STORED_TABLES
-    }
+    new_rows = {table: unseen_rows(read_pieces(pieces, table), store.table(table)) for table in STORED_TABLES}
     written = store.tables.write(append=new_rows)
     log.info("imported %s into %s and skipped %d files", written, store.path, found["n_skipped"])
     return pieces.where(F.col("problem").isNotNull()).select("shard", "path", "problem")

@@ -1,12 +1,12 @@
 """Firsts, top-k, row numbers and running totals, none of which sends a whole group to one task."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.sources.scratch import materialize
-from patentloom.sources.table_set import small_table
 
 Ordering = Sequence[Column | str]
 
@@ -56,16 +56,17 @@ def number_rows(rows: DataFrame, order_by: Ordering, name: str = "row_idx") -> D
 
     The rows are sorted into ranges and numbered within each. Writing them out fixes those numbers against
     task retries; each range is then shifted by the sizes of the ranges before it. Only one row per range
-    is collected and broadcast.
+    is collected.
     """
     ranged = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     slotted = materialize(ranged.withColumns({"_range": F.spark_partition_id(), name: F.monotonically_increasing_id()}))
-    shifts, n_before = [], 0
+    shifts, n_before = {}, 0
     for range_id, first_slot, n_rows in sorted(slotted.groupBy("_range").agg(F.min(name), F.count("*")).collect()):
-        shifts.append((range_id, n_before - first_slot))
+        shifts[range_id] = n_before - first_slot
         n_before += n_rows
-    shifted = slotted.join(F.broadcast(small_table(rows.sparkSession, shifts, "_range int, _shift bigint")), "_range")
-    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_range", "_shift")
+    by_range = json.dumps([shifts.get(range_id) for range_id in range(max(shifts, default=0) + 1)])
+    shift = F.get(F.from_json(F.lit(by_range), "array<bigint>"), F.col("_range"))
+    return slotted.withColumn(name, F.col(name) + shift).drop("_range")
 
 
 def running_totals(

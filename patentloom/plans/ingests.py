@@ -70,6 +70,7 @@ def rebuild_and_deliver(spark: SparkSession, folder: str) -> DataFrame:
     delivery.rebuild_and_deliver(spark, crawl.path("captures"), crawl.output("store"), output)
     delivered = ExportFolder(spark, output)
     rows = stack({table: delivered.read(table).select("publication_number", "id") for table in STORED_TABLES})
-    return rows.groupBy("table_name", "publication_number").agg(
+    # No stored key is null here, so an empty field stands for an empty number.
+    return rows.fillna("").groupBy("table_name", "publication_number").agg(
         F.count("*").alias("n_rows"), F.min("id").alias("first_id")
     )

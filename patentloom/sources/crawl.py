@@ -1,4 +1,7 @@
-"""A crawl folder: the lists, captures, stored tables and earlier exports, each as ``<name>.parquet``."""
+"""A crawl folder: the lists, captures, stored tables and earlier exports, each as ``<name>.parquet``.
+
+If the folder also has a patent store named ``store``, the stored tables are read from that instead.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,11 +40,14 @@ class Crawl:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = apply_defaults(spark)
         self.folder = str(folder).rstrip("/")
+        self._store = PatentStore(spark, f"{self.folder}/store")
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
+        if table in STORED_TABLES and self._store.exists():
+            return self._store.table(table)
         return self.spark.read.schema(CRAWL_TABLES[table]).parquet(self.path(table))
 
     def pages(self) -> DataFrame:
@@ -62,5 +68,6 @@ class Crawl:
     def new_store(self, *tables: str) -> PatentStore:
         """A writable store that starts from the given stored tables of the crawl, without copying them."""
         store = PatentStore(self.spark, self.output("store"))
-        store.adopt({table: self.path(table) for table in tables})
+        locate = self._store.tables.folders if self._store.exists() else self.path
+        store.adopt({table: locate(table) for table in tables})
         return store

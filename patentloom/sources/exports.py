@@ -48,6 +48,8 @@ class ExportReport:
     records: dict[str, int]
     #: The error, for each table that was not.
     failures: dict[str, str]
+    #: Where the shards' folders are, if any table was exported.
+    folder: str | None = None
 
     def require_complete(self) -> None:
         if self.failures:
@@ -88,7 +90,9 @@ class ExportFolder:
         )
         failures = {table: error for table, error in errors.items() if error is not None}
         done = {table: rows for table, rows in stored.items() if table not in failures}
-        return ExportReport(self._finish(batch, done, write) if done else {}, failures)
+        if not done:
+            return ExportReport({}, failures)
+        return ExportReport(self._finish(batch, done, write), failures, f"{batch}/csv")
 
     def _finish(self, batch: str, done: Mapping[str, DataFrame], write: Callable[..., None]) -> dict[str, int]:
         """Bring the manifest up to date, give the empty tables their headers, and publish the batch."""
@@ -123,25 +127,26 @@ class ExportFolder:
             entries = entries.join(shard_row_counts(up_to_date_with), ["shard", "table_name", "n_rows"], "left_semi")
         return entries.groupBy("shard").count().where(F.col("count") == len(STORED_TABLES)).select("shard")
 
-    def read(self, table: str, **options) -> DataFrame:
-        """The records of a table's current exports, with their shard. An empty field comes back as null."""
-        schema, folders = stored_schema(table), self.tables.folders(table)
+    def read(self, table: str, skip_damage: bool = False) -> DataFrame:
+        """The records of a table's current exports, with their shard. An empty field comes back as null.
+
+        With ``skip_damage``, a lost folder gives no records and a corrupt file those before the damage.
+        """
+        schema, listed = stored_schema(table), self.tables.folders(table)
+        folders = [folder for folder in listed if not skip_damage or Location(self.spark, folder).exists()]
         if not folders:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(StructType([*schema, *text_fields("table_name")]))
-        reader = reader.options(**CSV_READ_OPTIONS, **options)
+        reader = reader.options(**CSV_READ_OPTIONS, ignoreCorruptFiles=skip_damage)
         batches = stack({folder.split("/")[-2]: reader.csv(folder) for folder in folders}, "batch")
         records = batches.where(F.col("table_name") == table).fillna("", ["shard"])
-        if len(folders) > 1:
+        if len(listed) > 1:
             records = records.join(self.manifest(), ["shard", "table_name", "batch"], "left_semi")
         return records.select(*schema.names)
 
     def record_counts(self) -> DataFrame:
-        """``csv_rows`` of each exported shard and table, counted on the files themselves.
-
-        A file that cannot be decompressed counts as far as it could be read, and so shows as a shortfall.
-        """
-        found = shard_row_counts({table: self.read(table, ignoreCorruptFiles=True) for table in STORED_TABLES})
+        """``csv_rows`` of each exported shard and table, counted on the files. Damage shows as a shortfall."""
+        found = shard_row_counts({table: self.read(table, skip_damage=True) for table in STORED_TABLES})
         exported = self.manifest().select("shard", "table_name").join(found, ["shard", "table_name"], "left")
         return exported.select("shard", "table_name", F.coalesce("n_rows", F.lit(0)).alias("csv_rows"))
 

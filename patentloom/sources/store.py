@@ -1,6 +1,6 @@
 """The patent store: the four stored tables and their bookkeeping, written together or not at all."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ class PatentStore:
     def existing(cls, spark: SparkSession, path: str) -> "PatentStore":
         """Open a store that must be there already."""
         store = cls(spark, path)
-        if not store.version.number:
+        if not store.exists():
             raise FileNotFoundError(f"there is no patent store at {path}")
         return store
 
@@ -44,16 +44,22 @@ class PatentStore:
     def version(self) -> Version:
         return self.tables.version
 
+    def exists(self) -> bool:
+        return self.version.number > 0
+
     def create(self) -> "PatentStore":
         """Create those of the four tables that are absent, empty."""
         self.tables.publish(append={table: [] for table in STORED_TABLES})
         return self
 
-    def adopt(self, paths: Mapping[str, str]) -> None:
+    def adopt(self, paths: Mapping[str, str | Sequence[str]]) -> None:
         """Take in Parquet tables of earlier runs where they lie. They are read, never changed or copied."""
-        addresses = {table: str(Location(self.spark, path)) for table, path in paths.items()}
-        new = {table: [address] for table, address in addresses.items() if address not in self.tables.folders(table)}
-        self.tables.publish(append=new)
+
+        def unknown(table: str, given: str | Sequence[str]) -> list[str]:
+            addresses = [str(Location(self.spark, path)) for path in ([given] if isinstance(given, str) else given)]
+            return [address for address in addresses if address not in self.tables.folders(table)]
+
+        self.tables.publish(append={table: unknown(table, given) for table, given in paths.items()})
 
     def table(self, name: str, since: Version | None = None) -> DataFrame:
         """A table's rows, or only those written after the version ``since``."""
@@ -62,6 +68,11 @@ class PatentStore:
     def stored_tables(self, since: Version | None = None) -> dict[str, DataFrame]:
         return {table: self.table(table, since) for table in STORED_TABLES}
 
+    def register_views(self) -> None:
+        """Make the four tables, as of the present version, available to ``spark.sql`` under their names."""
+        for name, rows in self.stored_tables().items():
+            rows.createOrReplaceTempView(name)
+
     def last_ids(self) -> DataFrame:
         """The highest id so far, as ``last_<table>``, in each shard that has rows.
 

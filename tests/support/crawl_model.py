@@ -347,7 +347,9 @@ def merge_forward_citations(crawl):
     for key, pages in grouped(good(crawl.pages)).items():
         if key in done:
             old = {link.document for link in citers.get(key, [])}
-            new = {document_key(entry[0]) for page in pages for entry in page.forward if entry[0] != "0"} - {"", key}
+            # A patent whose number is empty can have no links, neither stored nor new ones.
+            shown = [entry[0] for page in pages for entry in page.forward if key and entry[0] != "0"]
+            new = set(map(document_key, shown)) - {"", key}
             yield key, len(old), len(new - old), len(old - new), len(old | new)
 
 

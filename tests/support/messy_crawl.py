@@ -168,6 +168,8 @@ def _captures(dice: random.Random) -> list[dict]:
         }
         for _ in range(500)
     ]
+    citers = samples.table("citedBy", samples.citation_row("US2A"))
+    rows.append(rows[0] | {"publication_number": "", "html": samples.page(forward=citers), "error": None})
     redelivered = [row | {"html": _page(dice)} for row in dice.sample(rows, 40)]
     return [row | {"capture_id": 5 * n} for n, row in enumerate(rows + redelivered)]
 
@@ -220,10 +222,9 @@ def _stored_tables(dice: random.Random) -> dict[str, list[dict]]:
         for citing in range(100, 106)
         for cited in dice.sample(range(1, 9), dice.randint(3, 7))
     ]
+    extremes = [{"description": 'long "text",\n' * 25_000}, {"publication_number": "", "status": "Active"}]
     return {
-        PATENTS: inserted(
-            [patent_row() for _ in range(110)] + [patent_row() | {"description": 'long "text",\n' * 25_000}]
-        ),
+        PATENTS: inserted([patent_row() for _ in range(110)] + [patent_row() | extreme for extreme in extremes]),
         BACKWARD: inserted([citation_row() for _ in range(700)] + continuations),
         LITERATURE: [*inserted([literature_row() for _ in range(120)]), {"id": 1, "shard": "US_20000_30000"}],
         FORWARD: inserted([citation_row() for _ in range(700)]),

@@ -3,6 +3,7 @@
 import pytest
 
 from patentloom.cli import JOBS, build_parser, run
+from patentloom.sources.store import PatentStore
 from tests.support.samples import page
 
 
@@ -25,6 +26,12 @@ def test_from_saved_pages_to_a_verified_delivery(spark, command, tmp_path):
     checks = spark.read.parquet(f"{tmp_path}/checks").where("verdict = 'ok'")
     assert {row.table_name: row.csv_rows for row in checks.collect()} == {"patent_datas": 1, "patent_citations": 2}
 
+    assert command("query build_citation_graph --folder ~ --result ~/edges") == 0
+    assert command("query export_patents_csv --folder ~ --result ~/patents") == 0
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("edges", "patents")] == [2, 1]
+    PatentStore(spark, f"{tmp_path}/store").register_views()
+    assert spark.sql("SELECT publication_number FROM patent_datas").collect() == [("US1",)]
+
 
 def test_a_named_query_takes_its_parameters(command, messy, capsys):
     assert command(f"query search_patent_text --folder {messy.folder} --query rotor") == 0

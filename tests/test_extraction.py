@@ -163,7 +163,9 @@ def test_no_text_makes_the_index_fail(soup, is_dutch):
         cut(index)
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<!--", "<script ", '<a b="', "<div>", "<div></b>", "<", "&#1111111111"])
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<!--", "<script ", '<a b="', "<div>", "<div></b>", "<p><b><i></b>", "<", "&#1111111111"]
+)
 def test_hostile_pages_take_linear_time(piece):
     started = time.perf_counter()
     markup.Page(f"<p>&#{'1' * 5000}" + piece * 200_000, False)

@@ -78,6 +78,15 @@ def test_importing_databases_skips_bad_files_and_repeats_nothing(spark, tmp_path
     assert hashlib.sha256(file.read_bytes()).digest() == digest
 
 
+def test_an_import_whose_ids_are_taken_fails_and_changes_nothing(spark, tmp_path):
+    save_database(tmp_path / "first.db", [(1, *"abcdef")])
+    save_database(tmp_path / "other.db", [(1, *"uvwxyz"), (2, *"uvwxyz")])
+    import_databases(spark, f"{tmp_path}/first.db", f"{tmp_path}/store")
+    with pytest.raises(Exception, match="id 1 of shard main already belongs to another patent"):
+        import_databases(spark, f"{tmp_path}/other.db", f"{tmp_path}/store")
+    assert store_contents(spark, f"{tmp_path}/store")[BACKWARD] == [(1, *"abcdef", "main")]
+
+
 def test_a_large_table_is_read_in_pieces(spark, tmp_path):
     ids = [*range(1, 2500), 10**15]
     save_database(tmp_path / "patent_data_US_0_10000.db", [(row_id, *"abcdef") for row_id in ids])
