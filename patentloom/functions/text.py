@@ -42,6 +42,11 @@ def _strip_end(text: Column) -> Column:
     return F.substr(strip(F.concat(F.lit("."), text)), F.lit(2))
 
 
+def percent_decode(text: Column) -> Column:
+    """Undo the ``%xx`` escapes of a path. A plus stays a plus, and a text with a broken escape stays as it is."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.cells import valid_date
@@ -116,7 +116,7 @@ _PATH_COUNT = _Recurrence(0.0, np.logaddexp, _sum_counts)
 def _steps(edges: DataFrame, source: str, target: str, direction: int) -> DataFrame:
     """The edges as steps from ``source`` to ``node``, with day numbers that rise along every step."""
 
-    def day(end: str):
+    def day(end: str) -> Column:
         return F.unix_date(f"{end}_date") * direction + (1 << (_DAY_BITS - 1))
 
     return edges.select(

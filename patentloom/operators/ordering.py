@@ -1,7 +1,7 @@
 """Firsts, top-k, row numbers and running totals, none of which sends a whole group to one task."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def last_per(rows: DataFrame, keys: Sequence[str], order_by: Ordering) -> DataFr
     return _one_per(rows, keys, order_by, F.max_by)
 
 
-def _one_per(rows: DataFrame, keys: Sequence[str], order_by: Ordering, pick) -> DataFrame:
+def _one_per(rows: DataFrame, keys: Sequence[str], order_by: Ordering, pick: Callable[..., Column]) -> DataFrame:
     others = [name for name in rows.columns if name not in keys]
     if len(order_by) == 1:
         # Column by column, Spark prunes what nobody reads and hash-aggregates numbers.

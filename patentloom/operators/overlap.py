@@ -1,4 +1,11 @@
-"""An exact self-join of sets on their overlap, by prefix filtering (Chaudhuri, Ganti and Kaushik, 2006)."""
+"""An exact self-join of sets on their overlap, by prefix filtering (Xiao, Wang, Lin and Yu, 2008).
+
+A set that must share t elements with a partner cannot do so with its t - 1 commonest alone. Those form its
+tail and propose no partners, so the elements that very many sets hold never multiply into pairs. Candidates
+meet on the rarer elements of their heads, and their exact overlap is completed by looking up one tail.
+"""
+
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,68 +15,81 @@ from patentloom.operators.ordering import running_totals
 from patentloom.session import concurrently
 from patentloom.sources.scratch import materialize
 
-#: The holders of one element are met in tiles of about this many, each tile in a task of its own.
+#: The holders of one element are met in tiles of about this many, which go to different tasks.
 _TILE = 500
 _ROUNDING = 1e-9
 
 
+class _Threshold(NamedTuple):
+    min_shared: int
+    min_jaccard: float
+
+    def needed(self, n_a: Column, n_b: Column) -> Column:
+        """How many elements two sets of these sizes must share."""
+        for_jaccard = (n_a + n_b) * self.min_jaccard / (1 + self.min_jaccard)
+        return F.greatest(F.lit(self.min_shared), F.ceil(for_jaccard - _ROUNDING))
+
+
 def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0.0) -> DataFrame:
     """Every pair of sets that shares at least ``min_shared`` elements and reaches ``min_jaccard``.
 
     ``members`` holds distinct (set, element) rows. The result has the sets ``a`` before ``b``, ``n_shared``,
     and their sizes ``n_a`` and ``n_b``.
-
-    A set that must share t elements with a partner cannot do so with its t - 1 commonest alone. Those form
-    its tail and propose no partners, so the elements that nearly all sets hold never multiply into pairs.
-    Candidates meet on the rarer elements, and their exact overlap is completed by looking up one tail.
     """
     if min_shared < 2:
         raise ValueError("sets must share at least two elements; one would pair all holders of every element")
-    members = materialize(members.toDF("set", "element"))
+    threshold = _Threshold(min_shared, min_jaccard)
+    ranked = _rank_elements(materialize(members.toDF("set", "element")), min_shared)
+    candidates = _meet_on_heads(ranked, threshold)
+
+    # Every common element outside the two heads lies in the tail that reaches down to the rarer element.
+    a, b = F.col("a"), F.col("b")
+    needed = threshold.needed(a["n"], b["n"])
+    sides = {"a": F.least("smaller", "larger"), "b": F.greatest("smaller", "larger")}
+    hopeful = candidates.withColumns(sides).select("a", "b", "n_head").where(F.col("n_head") + a["n_tail"] >= needed)
+    tails = hopeful.withColumn("set", a["set"]).join(ranked, "set").where(F.col("rank") <= a["n_tail"])
+    probed = tails.select(*hopeful.columns, b["set"].alias("set"), "element").join(ranked, ["set", "element"], "left")
+    pairs = probed.groupBy(a["set"].alias("a"), b["set"].alias("b")).agg(
+        (F.max("n_head") + F.count("rank")).alias("n_shared"), F.max(a["n"]).alias("n_a"), F.max(b["n"]).alias("n_b")
+    )
+    swapped = {"a": "b", "b": "a", "n_a": "n_b", "n_b": "n_a"}
+    in_order = {name: F.when(a < b, F.col(name)).otherwise(F.col(other)) for name, other in swapped.items()}
+    return pairs.where(F.col("n_shared") >= threshold.needed(F.col("n_a"), F.col("n_b"))).withColumns(in_order)
+
+
+def _rank_elements(members: DataFrame, min_size: int) -> DataFrame:
+    """The members that can be shared, with their set's size ``n`` and their ``rank`` in it, commonest first."""
+    counted = members.groupBy("element").agg(F.count("*").alias("frequency"))
     sizes, frequencies = concurrently(
         members.sparkSession,
-        lambda: materialize(members.groupBy("set").agg(F.count("*").alias("n")).where(F.col("n") >= min_shared)),
-        lambda: materialize(
-            members.groupBy("element").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
-        ),
+        lambda: materialize(members.groupBy("set").agg(F.count("*").alias("n")).where(F.col("n") >= min_size)),
+        lambda: materialize(counted.where(F.col("frequency") > 1)),
     )
     shareable = members.join(sizes, "set").join(frequencies, "element")
-    ranked = running_totals(shareable, ["set"], [F.desc("frequency"), F.desc("element")], {"rank": F.lit(1)})
-    ranked = materialize(
-        ranked.withColumn("n_tail", F.greatest(F.lit(min_shared), F.ceil(F.col("n") * min_jaccard - _ROUNDING)) - 1)
-    )
+    return materialize(running_totals(shareable, ["set"], [F.desc("frequency"), F.desc("element")], {"rank": F.lit(1)}))
 
-    def qualifies(n_shared: Column) -> Column:
-        union = F.col("n_a") + F.col("n_b") - n_shared
-        return (n_shared >= min_shared) & (n_shared >= union * min_jaccard - _ROUNDING)
-
-    candidates = _meet_on_heads(ranked, qualifies).where(qualifies(F.col("n_head") + F.col("n_tail_a")))
-    tails = ranked.where(F.col("rank") <= F.col("n_tail")).select(F.col("set").alias("a"), "element")
-    held = ranked.select(F.col("set").alias("b"), "element", F.lit(1).alias("held"))
-    probed = candidates.join(tails, "a").join(held, ["b", "element"], "left")
-    pairs = probed.groupBy("a", "b", "n_a", "n_b").agg((F.max("n_head") + F.count("held")).alias("n_shared"))
-    first, second = (F.struct(F.col(side).alias("set"), F.col(f"n_{side}").alias("n")) for side in "ab")
-    low, high = F.least(first, second), F.greatest(first, second)
-    return pairs.where(qualifies(F.col("n_shared"))).select(
-        low["set"].alias("a"), high["set"].alias("b"), "n_shared", low["n"].alias("n_a"), high["n"].alias("n_b")
-    )
+
+def _heads(ranked: DataFrame, n_needed: Column, name: str) -> DataFrame:
+    """The elements outside each set's tail, with the set as a struct that orders by where its tail ends."""
+    cut = ranked.withColumn("n_tail", n_needed - 1)
+    described = F.struct("frequency", "element", "set", "n", "n_tail").alias(name)
+    tail_ends = cut.where(F.col("rank") == F.col("n_tail")).select("set", described)
+    return cut.where(F.col("rank") > F.col("n_tail")).join(tail_ends, "set").select("element", "frequency", name)
 
 
-def _meet_on_heads(ranked: DataFrame, qualifies) -> DataFrame:
-    """Pairs of sets with ``n_head`` common elements outside both tails.
+def _meet_on_heads(ranked: DataFrame, threshold: _Threshold) -> DataFrame:
+    """Pairs of a ``smaller`` and a ``larger`` set with ``n_head`` common elements outside both tails.
 
-    ``a`` is the set whose tail reaches down to the rarer element, so every further common element is in it.
+    A set needs more in common with a partner at least as large than with the smallest possible one, so it has
+    a longer tail in the role of the smaller set.
     """
-    last_of_tail = ranked.where(F.col("rank") == F.col("n_tail"))
-    reaches = last_of_tail.select("set", F.struct("frequency", "element", "set").alias("reach"))
-    heads = ranked.where(F.col("rank") > F.col("n_tail")).join(reaches, "set")
-    n_tiles = F.ceil(F.col("frequency") / _TILE)
-
-    def side(name: str, tile: Column) -> DataFrame:
-        details = [F.col(column).alias(f"{column}_{name}") for column in ("n", "n_tail", "reach")]
-        return heads.select("element", tile.alias("tile"), F.col("set").alias(name), *details)
-
-    left = fan_out(side("a", F.pmod(F.xxhash64("set"), n_tiles)), "element", "tile")
-    met = left.join(side("b", F.explode(F.sequence(F.lit(0), n_tiles - 1))), ["element", "tile"])
-    possible = met.where((F.col("reach_a") < F.col("reach_b")) & qualifies(F.least("n_a", "n_b")))
-    return possible.groupBy("a", "b", "n_a", "n_b", "n_tail_a").agg(F.count("*").alias("n_head"))
+    n, n_tiles = F.col("n"), F.ceil(F.col("frequency") / _TILE)
+    as_smaller = _heads(ranked, threshold.needed(n, n), "smaller")
+    as_larger = _heads(ranked, threshold.needed(n, n * threshold.min_jaccard), "larger")
+    in_one_tile = as_smaller.withColumn("tile", F.pmod(F.xxhash64("smaller.set"), n_tiles))
+    in_all_tiles = as_larger.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    met = fan_out(in_one_tile, "element", "tile").join(in_all_tiles, ["element", "tile"])
+
+    in_their_roles = F.struct("smaller.n", "smaller.set") < F.struct("larger.n", "larger.set")
+    sizes_allow = F.col("smaller.n") >= threshold.needed(F.col("smaller.n"), F.col("larger.n"))
+    return met.where(in_their_roles & sizes_allow).groupBy("smaller", "larger").agg(F.count("*").alias("n_head"))

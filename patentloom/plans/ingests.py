@@ -1,5 +1,7 @@
 """The ingest jobs, run on a new store that starts from the crawl's stored patents, and read back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from patentloom.sources.table_set import small_table
 _APPENDED = (*STORED_COLUMNS[PATENTS], "n_backward", "n_literature", "n_forward")
 
 
-def _appended_by(job, crawl: Crawl, worklist: str, *arguments) -> DataFrame:
+def _appended_by(job: Callable[..., ingest.IngestReport], crawl: Crawl, worklist: str, *arguments: str) -> DataFrame:
     before = crawl.new_store(PATENTS)
     job(crawl.spark, crawl.path(worklist), crawl.path("captures"), before.path, *arguments)
     return ingest.ingested_patents(PatentStore(crawl.spark, before.path), since=before.version)

@@ -7,13 +7,14 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from patentloom.functions.text import percent_decode
 from patentloom.operators.joins import stack
 from patentloom.operators.ordering import last_per
-from patentloom.operators.reconcile import shard_row_counts
+from patentloom.operators.reconcile import csv_record_counts, shard_row_counts
 from patentloom.schemas import CRAWL_TABLES, STORED_TABLES, export_schema, stored_schema, text_fields
 from patentloom.session import concurrently
 from patentloom.sources.location import Location
@@ -36,6 +37,7 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
 
 _MANIFEST = "shard string, table_name string, n_rows bigint, batch string"
+_PLACE = ("file_name", "shard", "table_name")
 
 
 class DeliveryError(RuntimeError):
@@ -165,17 +167,30 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """
     if is_parquet(path):
         return spark.read.schema(CRAWL_TABLES["export_files"]).parquet(path)
-    name = F.substr("path", F.lit(len(str(Location(spark, path))) + 2))
-
-    def listed(glob: str) -> DataFrame:
-        files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob).load(path)
-        return files.withColumn("file_name", name)
-
-    tables = listed("*.csv").where(name.contains("/")).select(
-        "file_name",
-        F.substring_index(name, "/", 1).alias("shard"),
-        F.regexp_extract(name, r"/([^/.]*)", 1).alias("table_name"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
-    )
-    archives = listed("*.zip").select("file_name", F.regexp_extract(name, r"([^/]*)\.zip\z", 1).alias("shard"))
-    return tables.unionByName(archives, allowMissingColumns=True)
+    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
+    tables = _find(spark.read.format("binaryFile"), Location(spark, path), "csv").select(*_PLACE, content)
+    archives = _find(spark.read.format("binaryFile"), Location(spark, path), "zip").select("file_name")
+    archives = archives.withColumn("shard", F.regexp_extract("file_name", r"([^/]*)\.zip\z", 1))
+    return tables.where(F.col("table_name") != "").unionByName(archives, allowMissingColumns=True)
+
+
+def count_exported_records(spark: SparkSession, path: str) -> DataFrame:
+    """``csv_rows`` per shard and table in an ``ExportFolder``, or in anything that ``read_export_files`` reads."""
+    own = ExportFolder(spark, path)
+    if own.exists() or not Location(spark, path).exists():
+        return own.record_counts()
+    if is_parquet(path):
+        return csv_record_counts(read_export_files(spark, path))
+    # Plain files may be of any size, so they are streamed. The listing adds those that have only a header.
+    reader = spark.read.format("csv").schema("id string").options(header=True, escape='"', multiLine=True)
+    records = _find(reader, Location(spark, path), "csv").select(*_PLACE, F.lit(1).alias("n"))
+    files = read_export_files(spark, path).select(*_PLACE, F.lit(0).alias("n"))
+    return records.unionByName(files).groupBy("shard", "table_name").agg(F.sum("n").alias("csv_rows"))
+
+
+def _find(reader: DataFrameReader, folder: Location, suffix: str) -> DataFrame:
+    """Read all files of one kind below a folder, adding each one's name in it and the shard and table it names."""
+    rows = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{suffix}").load(str(folder))
+    name = F.substr(percent_decode(F.col("_metadata.file_path")), F.lit(len(str(folder)) + 2))
+    place = (name, F.substring_index(name, "/", 1), F.regexp_extract(name, r"/([^/.]*)", 1))
+    return rows.withColumns(dict(zip(_PLACE, place, strict=True)))

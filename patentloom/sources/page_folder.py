@@ -1,8 +1,9 @@
 """Loading pages that were saved as one HTML file per patent."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.functions.text import percent_decode
 from patentloom.schemas import CAPTURES, FINAL_ATTEMPT
 
 
@@ -14,8 +15,8 @@ def read_page_folder(spark: SparkSession, folder: str, name_pattern: str = r"(.*
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     name, whole_name = F.substring_index("path", "/", -1), rf"\A(?:{name_pattern})\z"
-    return files.where(_percent_decode(F.col("_metadata.file_name")).rlike(whole_name)).select(
-        _percent_decode(F.regexp_extract(name, whole_name, 1)).alias("publication_number"),
+    return files.where(percent_decode(F.col("_metadata.file_name")).rlike(whole_name)).select(
+        percent_decode(F.regexp_extract(name, whole_name, 1)).alias("publication_number"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("html"),
         "path",
         F.col("modificationTime").alias("saved_at"),
@@ -36,7 +37,3 @@ def as_captures(pages: DataFrame, run_no: int = 1) -> DataFrame:
         "error": F.lit(None),
     }
     return pages.withColumns(values).select(*[F.col(field.name).cast(field.dataType) for field in CAPTURES])
-
-
-def _percent_decode(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -4,11 +4,12 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patentloom.functions.cells import present
-from patentloom.functions.csv_text import csv_fields, csv_records
+from patentloom.functions.csv_text import csv_fields, csv_records, has_unclosed_quote
 from patentloom.operators.ordering import number_rows
-from patentloom.schemas import CRAWL_TABLES
+from patentloom.schemas import CRAWL_TABLES, text_fields
 
 
 class ListLayout(NamedTuple):
@@ -34,18 +35,18 @@ def is_parquet(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
-def read_worklist(spark: SparkSession, path: str, layout: ListLayout, quoted_line_breaks: bool = True) -> DataFrame:
+def read_worklist(spark: SparkSession, path: str, layout: ListLayout) -> DataFrame:
     """A list with its file order in ``src_order``, from CSV or from a ``*.parquet`` table loaded earlier.
 
     A CSV list is one file, or a folder of files with the same header that follow each other by name. Its
-    columns are found by name, and all of them are kept. Pass ``quoted_line_breaks=False`` for a very large
-    file without line breaks inside cells, so that Spark may split it between tasks.
+    columns are found by name, declared as text, and all kept. Spark can split a large file between tasks
+    only if no cell holds a line break, so a first parallel pass over the lines checks for that.
     """
     if is_parquet(path):
         return spark.read.schema(CRAWL_TABLES[layout.table]).parquet(path)
-    rows = spark.read.csv(
-        path, sep=layout.separator, header=True, escape='"', multiLine=quoted_line_breaks, enforceSchema=False
-    )
+    broken_lines = spark.read.text(path).where(has_unclosed_quote(F.col("value"), F.lit(layout.separator)))
+    reader = spark.read.options(sep=layout.separator, header=True, escape='"', multiLine=not broken_lines.isEmpty())
+    rows = reader.csv(path, schema=StructType(text_fields(*reader.csv(path).columns)), enforceSchema=False)
     if layout.key not in rows.columns:
         raise ValueError(f"{path} has no column {layout.key!r}; its header is {rows.columns}")
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())

@@ -1,6 +1,6 @@
 """Watching the crawl as captures arrive: outcomes per hour, and bursts of retries per patent."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.extraction.pages import classify_captures
@@ -106,7 +106,7 @@ def track_retry_sessions(
     return retry_sessions(TableSet(spark, output)).read()
 
 
-def _span(groups) -> DataFrame:
+def _span(groups: GroupedData) -> DataFrame:
     figures = {"first_at": F.min, "last_at": F.max, "n_captures": F.sum, "n_errors": F.sum, "max_attempt": F.max}
     return (
         groups.agg(*[combine(name).alias(name) for name, combine in figures.items()])

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from patentloom.graph.chains import chain_depths, main_path_weights
 from patentloom.graph.communities import technology_communities
@@ -67,7 +68,7 @@ def test_generations_from_a_chosen_root_go_round_a_long_cycle_once(spark):
     assert_same_rows(citation_generations(edge_frame(spark, cycle), root="P5"), expected)
 
 
-@pytest.mark.parametrize(("min_shared", "min_jaccard"), [(2, 0.0), (3, 0.5), (4, 0.3)])
+@pytest.mark.parametrize(("min_shared", "min_jaccard"), [(2, 0.0), (3, 0.5), (4, 0.3), (2, 0.7)])
 def test_the_overlap_join_misses_no_pair(spark, monkeypatch, min_shared, min_jaccard):
     monkeypatch.setattr(overlap, "_TILE", 7)
     dice = random.Random(min_shared)
@@ -86,6 +87,13 @@ def test_the_overlap_join_misses_no_pair(spark, monkeypatch, min_shared, min_jac
     assert_same_rows(overlap.overlapping_sets(members, min_shared, min_jaccard), expected)
 
 
+def test_hubs_that_cannot_make_a_match_propose_no_pairs(spark):
+    # Each of 100,000 documents cites the same three hubs and three documents of its own: five billion near misses.
+    own = [F.concat_ws("-", F.lit(name), "id") for name in "xyz"]
+    members = spark.range(100_000).select("id", F.explode(F.array(*map(F.lit, ["hub1", "hub2", "hub3"]), *own)))
+    assert overlap.overlapping_sets(members, min_shared=3, min_jaccard=0.5).isEmpty()
+
+
 def test_planted_communities_are_found(spark):
     cliques = [[f"C{clique}-{n}" for n in range(8)] for clique in range(6)]
     bridges = [(cliques[n][1], cliques[n - 1][2]) for n in range(6)]

@@ -32,7 +32,7 @@ def test_file_order_survives_splitting_files_between_tasks(spark, tmp_path):
     for name, keys in (("b.csv", range(500, 4000)), ("a.csv", range(500))):
         (tmp_path / name).write_text("patent_num\n" + "".join(f"{key}\n" for key in keys))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
-        rows = read_worklist(spark, str(tmp_path), COUNTRY_LISTS["US"], quoted_line_breaks=False)
+        rows = read_worklist(spark, str(tmp_path), COUNTRY_LISTS["US"])
     assert_same_rows(rows, [(str(n), n) for n in range(4000)])
 
 
