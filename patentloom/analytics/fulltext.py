@@ -76,8 +76,10 @@ def citation_text_similarity(edges: DataFrame, patents: DataFrame) -> DataFrame:
             F.sqrt(F.sum(weight * weight)).alias("norm"),
         )
     )
+    # Most edges lead to a document that is not stored. They go first, before any edge has a vector to carry.
     pairs = (
-        edges.join(vectors.toDF("citing", "x", "x_norm"), "citing")
+        edges.join(vectors.select(F.col("publication_number").alias("cited")), "cited", "left_semi")
+        .join(vectors.toDF("citing", "x", "x_norm"), "citing")
         .join(vectors.toDF("cited", "y", "y_norm"), "cited")
     )
     pairs = pairs.withColumn("products", F.array_compact(F.map_values(F.map_zip_with("x", "y", lambda _, x, y: x * y))))

@@ -77,11 +77,11 @@ def main_path_weights(all_links: DataFrame, max_task_edges: int = MAX_TASK_EDGES
     counted = edges.join(leading.toDF("citing_node", "leading"), "citing_node", "left")
     counted = counted.join(following.toDF("cited_node", "following"), "cited_node", "left")
     chains = F.coalesce("leading", F.lit(0.0)) + F.coalesce("following", F.lit(0.0))
-    counted, measured = materialize_measured(
+    counted, found = materialize_measured(
         counted.select("citing", "cited", chains.alias("chains"), F.col("leading").isNull().alias("starts_chain")),
         most=F.coalesce(F.max("chains"), F.lit(0.0)),
     )
-    scaled = F.exp(F.col("chains") - measured["most"])
+    scaled = F.exp(F.col("chains") - found["most"])
     all_chains = counted.where("starts_chain").agg(F.sum(scaled)).first()[0]
     return counted.select("citing", "cited", (scaled / F.lit(all_chains)).alias("weight"))
 

@@ -12,6 +12,7 @@ from patentloom.graph.components import both_ways, compose, named_groups, regrou
 from patentloom.graph.edges import numbered_graph
 from patentloom.sources.scratch import materialize, materialize_counted, materialize_measured
 
+#: Far below any real difference in gain; it only decides ties, and in favour of staying.
 _NUDGE = 1e-7
 
 
@@ -45,8 +46,8 @@ def _nodes(arcs: DataFrame, total: int) -> tuple[DataFrame, float]:
     inside = F.sum(F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0))
     nodes = arcs.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"), inside.alias("inside"))
     share = F.col("inside") / total - (F.col("degree") / total) ** 2
-    nodes, measured = materialize_measured(nodes, modularity=F.sum(share))
-    return nodes.drop("inside"), round(measured["modularity"] or 0.0, 9)
+    nodes, found = materialize_measured(nodes, modularity=F.sum(share))
+    return nodes.drop("inside"), round(found["modularity"] or 0.0, 9)
 
 
 def _gain(weight: Column, volume: Column, total: int) -> Column:

@@ -30,7 +30,7 @@ def connected_groups(pairs: DataFrame) -> DataFrame:
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each pair once from ``a`` to ``b`` and once the other way round."""
+    """Each pair once from ``a`` to ``b`` and once from ``b`` to ``a``."""
     return pairs.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
 
 

@@ -151,6 +151,7 @@ def prepared_patents(worklist_prepared: DataFrame) -> DataFrame:
 
 
 def _lowest_positions(positions: DataFrame) -> DataFrame:
+    """One position per patent and shard, since spellings such as ``007`` and ``7`` each hold their own."""
     patents = positions.select("shard", "publication_number", "original_number", "row_idx")
     return first_per(patents, ["shard", "publication_number", "original_number"], ["row_idx"])
 
@@ -216,25 +217,26 @@ def _decide(pending: DataFrame, pages: DataFrame, policy: Policy) -> tuple[DataF
 
 
 def _reserve_ids(gains: DataFrame, last_ids: DataFrame) -> DataFrame:
-    """Give each patent, in a column named after each table, the id of its first new row there.
+    """Give each patent, as ``first_<table>``, the id of its first new row in each table.
 
     Ids go on from the shard's last one in list order. Only keys and list sizes are sorted for this.
     """
     n_rows = {PATENTS: F.lit(1)} | {table: F.zeroifnull(f"n_{name}") for table, name in CITATION_LISTS.items()}
     totals = running_totals(gains, ["shard"], ["row_idx", "publication_number"], n_rows).join(last_ids, "shard", "left")
-    first_ids = {table: F.coalesce(f"last_{table}", F.lit(0)) + F.col(table) - n + 1 for table, n in n_rows.items()}
+    first_ids = {f"first_{table}": F.zeroifnull(f"last_{table}") + F.col(table) - n + 1 for table, n in n_rows.items()}
     return materialize(totals.withColumns(first_ids).select(*gains.columns, *first_ids))
 
 
 def _new_rows(gains: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
+    """The rows to append to each table. Each table's write reads only its own columns of the parsed pages."""
     is_record, capture = F.col("result") == "record", ["publication_number", "capture_id"]
     records = pages.select(*capture, *RECORD_FIELDS).join(gains.where(is_record), capture)
     patents = records.drop(*CITATION_LISTS.values()).unionByName(tombstones(gains.where(~is_record)))
-    rows = {PATENTS: as_stored(patents.withColumn("id", F.col(PATENTS)), PATENTS)}
+    rows = {PATENTS: as_stored(patents.withColumn("id", F.col(f"first_{PATENTS}")), PATENTS)}
     for table in CITATION_LISTS:
-        entries = citation_rows(records, table, "shard", table)
-        rows[table] = as_stored(entries.withColumn("id", F.col(table) + F.col("pos")), table)
-    return {**rows, ORIGINS: gains.select("shard", F.col(PATENTS).alias("id"), "row_idx", "capture_id")}
+        entries = citation_rows(records, table, "shard", f"first_{table}")
+        rows[table] = as_stored(entries.withColumn("id", F.col(f"first_{table}") + F.col("pos")), table)
+    return {**rows, ORIGINS: gains.select("shard", F.col(f"first_{PATENTS}").alias("id"), "row_idx", "capture_id")}
 
 
 def ingested_patents(store: PatentStore, since: Version | None = None) -> DataFrame:

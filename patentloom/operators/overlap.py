@@ -40,20 +40,11 @@ def overlapping_sets(members: DataFrame, min_shared: int, min_jaccard: float = 0
         raise ValueError("sets must share at least two elements; one would pair all holders of every element")
     threshold = _Threshold(min_shared, min_jaccard)
     ranked = _rank_elements(materialize(members.toDF("set", "element")), min_shared)
-    candidates = _meet_on_heads(ranked, threshold)
-
-    # Every common element outside the two heads lies in the tail that reaches down to the rarer element.
-    a, b = F.col("a"), F.col("b")
-    needed = threshold.needed(a["n"], b["n"])
-    sides = {"a": F.least("smaller", "larger"), "b": F.greatest("smaller", "larger")}
-    hopeful = candidates.withColumns(sides).select("a", "b", "n_head").where(F.col("n_head") + a["n_tail"] >= needed)
-    tails = hopeful.withColumn("set", a["set"]).join(ranked, "set").where(F.col("rank") <= a["n_tail"])
-    probed = tails.select(*hopeful.columns, b["set"].alias("set"), "element").join(ranked, ["set", "element"], "left")
-    pairs = probed.groupBy(a["set"].alias("a"), b["set"].alias("b")).agg(
-        (F.max("n_head") + F.count("rank")).alias("n_shared"), F.max(a["n"]).alias("n_a"), F.max(b["n"]).alias("n_b")
-    )
-    swapped = {"a": "b", "b": "a", "n_a": "n_b", "n_b": "n_a"}
-    in_order = {name: F.when(a < b, F.col(name)).otherwise(F.col(other)) for name, other in swapped.items()}
+    pairs = _complete_overlaps(_meet_on_heads(ranked, threshold), ranked, threshold)
+    in_order = {
+        name: F.when(F.col("a") < F.col("b"), F.col(name)).otherwise(F.col(other))
+        for name, other in {"a": "b", "b": "a", "n_a": "n_b", "n_b": "n_a"}.items()
+    }
     return pairs.where(F.col("n_shared") >= threshold.needed(F.col("n_a"), F.col("n_b"))).withColumns(in_order)
 
 
@@ -93,3 +84,20 @@ def _meet_on_heads(ranked: DataFrame, threshold: _Threshold) -> DataFrame:
     in_their_roles = F.struct("smaller.n", "smaller.set") < F.struct("larger.n", "larger.set")
     sizes_allow = F.col("smaller.n") >= threshold.needed(F.col("smaller.n"), F.col("larger.n"))
     return met.where(in_their_roles & sizes_allow).groupBy("smaller", "larger").agg(F.count("*").alias("n_head"))
+
+
+def _complete_overlaps(candidates: DataFrame, ranked: DataFrame, threshold: _Threshold) -> DataFrame:
+    """The exact ``n_shared`` of the candidates that can still qualify.
+
+    Every common element outside the two heads lies in the tail that reaches down to the rarer element. That
+    set becomes ``a``, and its tail is looked up in ``b``.
+    """
+    a, b = F.col("a"), F.col("b")
+    sides = candidates.select(F.least("smaller", "larger"), F.greatest("smaller", "larger"), "n_head")
+    hopeful = sides.toDF("a", "b", "n_head").where(F.col("n_head") + a["n_tail"] >= threshold.needed(a["n"], b["n"]))
+    longest_tails = ranked.where(F.col("rank") < threshold.needed(F.col("n"), F.col("n")))
+    tails = hopeful.withColumn("set", a["set"]).join(longest_tails, "set").where(F.col("rank") <= a["n_tail"])
+    probed = tails.select(*hopeful.columns, b["set"].alias("set"), "element").join(ranked, ["set", "element"], "left")
+    return probed.groupBy(a["set"].alias("a"), b["set"].alias("b")).agg(
+        (F.max("n_head") + F.count("rank")).alias("n_shared"), F.max(a["n"]).alias("n_a"), F.max(b["n"]).alias("n_b")
+    )

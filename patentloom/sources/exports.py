@@ -87,10 +87,8 @@ class ExportFolder:
                 return str(error)
             return None
 
-        errors = dict(
-            zip(stored, concurrently(self.spark, *[partial(attempt, table) for table in stored]), strict=True)
-        )
-        failures = {table: error for table, error in errors.items() if error is not None}
+        errors = concurrently(self.spark, *[partial(attempt, table) for table in stored])
+        failures = {table: error for table, error in zip(stored, errors, strict=True) if error is not None}
         done = {table: rows for table, rows in stored.items() if table not in failures}
         if not done:
             return ExportReport({}, failures)

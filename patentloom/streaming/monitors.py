@@ -43,9 +43,8 @@ def count_hourly_outcomes(spark: SparkSession, captures: str, output: str, pace:
         arrived, span = materialize_measured(batch, earliest=F.min("hour_start").cast("string"))
         if len(tables.folders("fetches")) >= _MAX_LOG_FOLDERS:
             # Sorted by hour, the folded files let later batches skip the hours that they do not touch.
-            tables.write(
-                replace={"fetches": tables.read("fetches", arrived.schema).orderBy("hour_start", "capture_id")}
-            )
+            by_hour = tables.read("fetches", arrived.schema).orderBy("hour_start", "capture_id")
+            tables.write(replace={"fetches": by_hour})
         earliest = F.lit(span["earliest"]).cast("timestamp_ntz")
         logged = tables.read("fetches", arrived.schema).where(F.col("hour_start") >= earliest)
         touched = logged.join(arrived.select("hour_start").distinct(), "hour_start", "left_semi").unionByName(arrived)
@@ -54,9 +53,8 @@ def count_hourly_outcomes(spark: SparkSession, captures: str, output: str, pace:
     classified = classify_captures(arriving_pages(spark, captures, pace))
     # Counted from midnight, because date_trunc would take the wall-clock time through the session's time zone.
     hour_start = F.to_date("fetched_at").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour("fetched_at"))
-    run_once_per_batch(
-        classified.select(*_FETCH_KEY, "capture_id", "state", hour_start.alias("hour_start")), output, pace, apply
-    )
+    fetches = classified.select(*_FETCH_KEY, "capture_id", "state", hour_start.alias("hour_start"))
+    run_once_per_batch(fetches, output, pace, apply)
     return hourly_outcomes(TableSet(spark, output)).read()
 
 
@@ -88,9 +86,8 @@ def track_retry_sessions(
     def apply(batch: DataFrame, tables: TableSet, marks: dict[str, int]) -> None:
         sessions = retry_sessions(tables)
         # Fetches within one gap-long slot always share a session. That leaves a hot patent one row per slot.
-        arrived = materialize(
-            _span(batch.groupBy("publication_number", F.window("first_at", f"{gap_minutes} minutes")))
-        )
+        slot = F.window("first_at", f"{gap_minutes} minutes")
+        arrived = materialize(_span(batch.groupBy("publication_number", slot)))
         stored = sessions.read(only=arrived)
         sessions.upsert(_merge_spans(arrived.unionByName(stored), gap_minutes), marks=marks)
 

@@ -94,6 +94,15 @@ def test_hubs_that_cannot_make_a_match_propose_no_pairs(spark):
     assert overlap.overlapping_sets(members, min_shared=3, min_jaccard=0.5).isEmpty()
 
 
+def test_a_huge_set_is_not_scanned_once_per_partner(spark):
+    # One set holds 400,000 elements, and each of 100,000 others shares four with it and has two that all of them have.
+    ids = spark.range(400_000).select((F.col("id") % 100_000).alias("set"), F.col("id").alias("element"))
+    common = spark.range(100_000).select("id", F.explode(F.lit([-1, -2])))
+    members = ids.union(ids.withColumn("set", F.lit(-1))).union(common)
+    found = overlap.overlapping_sets(members, min_shared=3).groupBy("a", "n_shared").count()
+    assert_same_rows(found, [(-1, 4, 100_000)])
+
+
 def test_planted_communities_are_found(spark):
     cliques = [[f"C{clique}-{n}" for n in range(8)] for clique in range(6)]
     bridges = [(cliques[n][1], cliques[n - 1][2]) for n in range(6)]
