@@ -26,7 +26,10 @@ def _word_features(output: str) -> HashingTF:
 
 
 def fit_industry_model(patents: DataFrame, codes: DataFrame) -> Fit:
-    """Predict the industry code of the patents that are held out or have none in ``codes``, by naive Bayes."""
+    """Predict the industry code of the patents that are held out or have none in ``codes``.
+
+    Complement naive Bayes (Rennie and others, 2003) trains in one pass and copes with codes of few patents.
+    """
     texts = current_records(patents, F.array_distinct(words(*TEXT_FIELDS)).alias("words"))
     is_example = F.col("sic").isNotNull() & ~is_held_out(F.col("publication_number"))
     texts, found = materialize_measured(
@@ -37,7 +40,7 @@ def fit_industry_model(patents: DataFrame, codes: DataFrame) -> Fit:
         stages = [
             StringIndexer(inputCol="sic", outputCol="label"),
             _word_features("features"),
-            NaiveBayes(smoothing=0.1),
+            NaiveBayes(modelType="complement"),
         ]
         indexer, *classifier = Pipeline(stages=stages).fit(texts.where(is_example)).stages
         model = PipelineModel(
@@ -74,7 +77,10 @@ def cluster_topics(patents: DataFrame, n_topics: int = N_TOPICS, iterations: int
     if not found["n_usable"]:
         return unplaced
     usable = vectors.where("has_direction")
-    clustering = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=iterations, seed=seed, predictionCol="topic")
+    # Sparse texts are all about equally far apart, so seeding by distance costs passes and finds worse topics.
+    clustering = KMeans(
+        k=n_topics, distanceMeasure="cosine", initMode="random", maxIter=iterations, seed=seed, predictionCol="topic"
+    )
     placed = clustering.fit(usable).transform(usable)
     others = vectors.where(~F.col("has_direction")).withColumn("topic", F.lit(0))
     return materialize(placed.unionByName(others).select(*unplaced.columns))
