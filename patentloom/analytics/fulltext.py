@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.cells import round_down
 from patentloom.functions.text import words
-from patentloom.graph.edges import dated_links
 from patentloom.operators.joins import lookup
+from patentloom.operators.links import dated_links
 from patentloom.operators.ordering import first_per, top, top_per
 from patentloom.operators.stored import current_records, recorded_keys
-from patentloom.schemas import INSERT_ORDER, TEXT_FIELDS
+from patentloom.persistence.scratch import materialize, materialize_measured
+from patentloom.schemas import INSERT_ORDER, SUBJECT_FIELDS, TEXT_FIELDS
 from patentloom.session import concurrently
-from patentloom.sources.scratch import materialize, materialize_measured
 
 #: The usual BM25 constants: how fast repeats saturate, and how much a long text is discounted.
 BM25_K1, BM25_B = 1.2, 0.75
-#: The fields that say what an invention is. Descriptions are mostly background and boilerplate.
-SUBJECT_FIELDS = ("patent_title", "abstract", "claims")
 
 
 def search(patents: DataFrame, query: str, k: int = 100) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.cells import round_down
 from patentloom.functions.patents import office
-from patentloom.graph.edges import dated_links
 from patentloom.operators.joins import lookup
+from patentloom.operators.links import dated_links
 from patentloom.operators.ordering import first_per, top_per
 from patentloom.operators.stored import current_records, recorded_keys
 from patentloom.operators.worklist import list_years
+from patentloom.persistence.scratch import materialize
 from patentloom.schemas import INSERT_ORDER
-from patentloom.sources.scratch import materialize
 
 
 def most_cited(edges: DataFrame, patents: DataFrame, per_office: int = 100) -> DataFrame:

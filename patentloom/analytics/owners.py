@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from patentloom.functions.cells import present, readable_count
 from patentloom.functions.text import ascii_upper, squeeze
 from patentloom.graph.components import connected_groups
-from patentloom.graph.edges import citation_edges, citer_counts, dated_links
+from patentloom.graph.edges import citation_edges
 from patentloom.operators.joins import fan_out, lookup
+from patentloom.operators.links import citer_counts, dated_links
 from patentloom.operators.ordering import top_per
 from patentloom.operators.stored import current_records
 from patentloom.operators.worklist import list_years
+from patentloom.persistence.scratch import materialize
 from patentloom.schemas import PLACEHOLDER
-from patentloom.sources.scratch import materialize
 
 #: Legal forms that end a company name without being part of it.
 LEGAL_FORMS = ("INC", "CORP", "LTD", "CO", "LLC", "BV", "NV", "GMBH")

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.functions.patents import office
-from patentloom.graph.edges import links
+from patentloom.operators.links import links
 from patentloom.operators.stored import real_records
+from patentloom.persistence.scratch import materialize_counted
 from patentloom.schemas import TEXT_FIELDS
-from patentloom.sources.scratch import materialize_counted
 
 #: The key filter spends two bytes per key, and sets six bits of one 64-bit word: about 0.4% false hits.
 _KEYS_PER_WORD, _BITS_PER_KEY = 4, 6

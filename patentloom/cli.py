@@ -12,10 +12,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.jobs import delivery, ingest, lists, maintenance
+from patentloom.persistence.table_set import ConcurrentWriteError
 from patentloom.plans.catalog import QUERIES
 from patentloom.session import build_session
 from patentloom.sources.exports import DeliveryError, ExportReport
-from patentloom.sources.table_set import ConcurrentWriteError
 from patentloom.streaming.citations import count_arriving_citations
 from patentloom.streaming.ingest import ingest_arriving_captures, queue_arriving_keys
 from patentloom.streaming.monitors import count_hourly_outcomes, track_retry_sessions

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.functions.cells import valid_date
 from patentloom.graph.edges import citation_edges
+from patentloom.operators.links import document_dates
+from patentloom.persistence.scratch import GrowingTable, materialize, materialize_measured
 from patentloom.session import concurrently
-from patentloom.sources.scratch import GrowingTable, materialize, materialize_measured
 
 #: The most edges that one task may walk, and the largest share of all edges.
 MAX_TASK_EDGES = 1_000_000
@@ -32,12 +32,6 @@ _BRACKET = 500.0
 _VALUES = "node bigint, value double"
 
 
-def document_dates(all_links: DataFrame) -> DataFrame:
-    """When each document was ``published``: the earliest valid date that any link gives for it."""
-    dates = all_links.groupBy("document").agg(F.min(valid_date(F.col("publication_date"))).alias("published"))
-    return dates.where(F.col("published").isNotNull())
-
-
 def dated_graph(all_links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The dated documents, each with an integer ``node``, and the edges from a later to a strictly earlier one.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patentloom.graph.components import both_ways, compose, named_groups, regroup, undirected
 from patentloom.graph.edges import numbered_graph
-from patentloom.sources.scratch import materialize, materialize_counted, materialize_measured
+from patentloom.persistence.scratch import materialize, materialize_counted, materialize_measured
 
 #: Far below any real difference in gain; it only decides ties, and in favour of staying.
 _NUDGE = 1e-7

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patentloom.graph.edges import numbered_graph
 from patentloom.operators.joins import lookup
-from patentloom.sources.scratch import materialize, materialize_counted
+from patentloom.persistence.scratch import materialize, materialize_counted
 
 
 def connected_groups(pairs: DataFrame) -> DataFrame:

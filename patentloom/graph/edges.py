@@ -1,46 +1,9 @@
-"""From the two citation tables to one graph with joinable keys."""
+"""From the directed links of the two citation tables to one graph."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.functions.cells import valid_date
-from patentloom.functions.patents import document_key
-from patentloom.operators.joins import stack
-from patentloom.schemas import PLACEHOLDER
-from patentloom.sources.scratch import materialize
-
-
-def links(citations: DataFrame) -> DataFrame:
-    """The rows of a citation table that join two different documents, with the other one's key as ``document``.
-
-    Placeholders, rows with a null or empty key, and self-citations are not links. A link's date, assignee
-    and title describe its ``document``.
-    """
-    patent = F.col("publication_number")
-    real = citations.where((F.col("patent_citation") != PLACEHOLDER) & (patent != ""))
-    return (
-        real.withColumn("document", document_key(F.col("patent_citation")))
-        .where(~F.col("document").isin(F.lit(""), patent))
-    )
-
-
-def dated_links(citations: DataFrame) -> DataFrame:
-    """The links that have a valid date, which is added as ``published``."""
-    return (
-        links(citations)
-        .withColumn("published", valid_date(F.col("publication_date")))
-        .where(F.col("published").isNotNull())
-    )
-
-
-def directed_links(backward: DataFrame, forward: DataFrame) -> DataFrame:
-    """The links of both tables, repeats included, with ``citing``, ``cited`` and the ``side`` they came from."""
-    patent, document = F.col("publication_number"), F.col("document")
-    sides = {
-        "backward": links(backward).withColumns({"citing": patent, "cited": document}),
-        "forward": links(forward).withColumns({"citing": document, "cited": patent}),
-    }
-    return stack(sides, "side")
+from patentloom.persistence.scratch import materialize
 
 
 def citation_edges(all_links: DataFrame) -> DataFrame:
@@ -75,8 +38,3 @@ def numbered_graph(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     nodes = documents.select("document", "node")
     pairs = edges.join(nodes.toDF("citing", "a"), "citing").join(nodes.toDF("cited", "b"), "cited")
     return documents, pairs.select("a", "b")
-
-
-def citer_counts(forward: DataFrame) -> DataFrame:
-    """``n_citers`` of each patent: the distinct documents among its forward links."""
-    return links(forward).groupBy("publication_number").agg(F.count_distinct("document").alias("n_citers"))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.sources.scratch import GrowingTable, materialize
-from patentloom.sources.table_set import small_table
+from patentloom.persistence.scratch import GrowingTable, materialize
+from patentloom.session import small_table
 
 
 def citation_generations(edges: DataFrame, root: str | None = None) -> DataFrame:

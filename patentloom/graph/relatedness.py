@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patentloom.graph.edges import degrees
 from patentloom.operators.overlap import overlapping_sets
-from patentloom.sources.scratch import materialize
+from patentloom.persistence.scratch import materialize
 
 _PAIR_NAMES = {"a": "document_a", "b": "document_b"}
 

@@ -22,13 +22,21 @@ from patentloom.operators.joins import stack
 from patentloom.operators.ordering import first_per, running_totals
 from patentloom.operators.stored import keyed, of_patents, stored_keys
 from patentloom.operators.worklist import SHARD_SIZE, check_range, first_mentions, in_range, list_positions, range_shard
-from patentloom.schemas import CITATION_LISTS, FETCH_ORDER, MAIN_SHARD, PATENTS, TOTAL_FIELDS
+from patentloom.persistence.scratch import materialize, measured, scratch_scope
+from patentloom.persistence.table_set import Version
+from patentloom.schemas import (
+    CITATION_LISTS,
+    FETCH_ORDER,
+    MAIN_SHARD,
+    PATENTS,
+    PREPARED_LIST,
+    TOTAL_FIELDS,
+    country_list,
+)
 from patentloom.session import concurrently
 from patentloom.sources.crawl import read_captures
-from patentloom.sources.scratch import materialize, measured, scratch_scope
 from patentloom.sources.store import ORIGINS, REJECTS, PatentStore
-from patentloom.sources.table_set import Version
-from patentloom.sources.worklists import PREPARED_LIST, country_list, read_worklist
+from patentloom.sources.worklists import read_worklist
 
 log = logging.getLogger(__name__)
 

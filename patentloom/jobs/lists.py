@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from patentloom.functions.cells import present
 from patentloom.functions.patents import DEFAULT_SITE
 from patentloom.operators.worklist import assign_chunks, cleaning_verdicts, worker_queue
-from patentloom.schemas import CRAWL_TABLES, PATENTS
+from patentloom.persistence.scratch import materialize
+from patentloom.persistence.table_set import TableSet
+from patentloom.schemas import CRAWL_TABLES, PATENTS, PREPARED_LIST, country_list
 from patentloom.sources.exports import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS
-from patentloom.sources.scratch import materialize
 from patentloom.sources.store import PatentStore
-from patentloom.sources.table_set import TableSet
-from patentloom.sources.worklists import PREPARED_LIST, country_list, parse_list_files, read_worklist
+from patentloom.sources.worklists import parse_list_files, read_worklist
 
 log = logging.getLogger(__name__)
 

@@ -11,16 +11,16 @@ from patentloom.operators.attempts import last_good_pages
 from patentloom.operators.merges import citer_sightings, patent_changes, unseen_rows
 from patentloom.operators.ordering import running_totals
 from patentloom.operators.stored import compacted, current_records, typed_patents
+from patentloom.persistence.keyed_table import KeyedTable
+from patentloom.persistence.location import Location
+from patentloom.persistence.scratch import materialize, materialize_measured, save
+from patentloom.persistence.table_set import TableSet
 from patentloom.schemas import FORWARD, MAIN_SHARD, PAGE_FIELDS, PATENTS, STORED_TABLES, TOTAL_FIELDS
-from patentloom.session import parallelism
+from patentloom.session import parallelism, small_table
 from patentloom.sources.crawl import Crawl, read_captures
-from patentloom.sources.keyed_table import KeyedTable
-from patentloom.sources.location import Location
 from patentloom.sources.page_folder import as_captures, read_page_folder
-from patentloom.sources.scratch import materialize, materialize_measured, save
 from patentloom.sources.shard_databases import find_databases, plan_pieces, read_pieces
 from patentloom.sources.store import ORIGINS, REJECTS, PatentStore
-from patentloom.sources.table_set import TableSet, small_table
 
 log = logging.getLogger(__name__)
 

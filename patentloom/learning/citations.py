@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from patentloom.functions.cells import readable_count, round_down, valid_date
 from patentloom.functions.patents import office
-from patentloom.graph.edges import links
 from patentloom.learning.holdout import Fit, is_held_out
 from patentloom.operators.joins import lookup
+from patentloom.operators.links import links
 from patentloom.operators.stored import current_records
 from patentloom.operators.worklist import list_years
+from patentloom.persistence.scratch import materialize, materialize_measured
 from patentloom.schemas import TEXT_FIELDS
-from patentloom.sources.scratch import materialize, materialize_measured
-from patentloom.sources.table_set import small_table
+from patentloom.session import small_table
+
+#: Later digits of an estimate depend on the order in which the tasks of a fit happened to finish.
+_DIGITS = 8
 
 
 def _category(*parts: Column) -> Column:
@@ -61,7 +64,8 @@ def fit_examiner_model(backward: DataFrame, worklist_us: DataFrame) -> Fit:
     ]
     model = Pipeline(stages=stages).fit(materialize(counts.unionByName(prior)))
 
-    scored = model.transform(examples.where(held_out)).select(*shown, "probability")
+    scored = model.transform(examples.where(held_out))
+    scored = scored.select(*shown, F.round("probability", _DIGITS).alias("probability"))
     scored, found = materialize_measured(scored, n_held_out=F.count("*"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     area = evaluator.evaluate(scored.select(label, "probability")) if found["n_held_out"] else None
@@ -109,10 +113,9 @@ def fit_impact_model(patents: DataFrame, worklist_us: DataFrame) -> Fit:
     def rmse(estimate: Column) -> Column:
         return F.sqrt(F.avg((F.col("actual") - estimate) ** 2))
 
+    predicted = F.round(F.greatest("prediction", F.lit(0.0)), _DIGITS).alias("predicted")
     predictions, quality = materialize_measured(
-        scored.where(held_out).select(
-            "publication_number", "actual", F.greatest("prediction", F.lit(0.0)).alias("predicted")
-        ),
+        scored.where(held_out).select("publication_number", "actual", predicted),
         n_held_out=F.count("*"),
         rmse=rmse(F.col("predicted")),
         rmse_of_mean=rmse(F.lit(training["mean"])),

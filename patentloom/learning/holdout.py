@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.sources.location import Location
+from patentloom.persistence.location import Location
 
 log = logging.getLogger(__name__)
 

@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.graph.chains import document_dates
 from patentloom.graph.edges import citation_edges
 from patentloom.learning.holdout import Fit, is_held_out
 from patentloom.learning.topics import cluster_topics
 from patentloom.operators.joins import lookup
+from patentloom.operators.links import document_dates
 from patentloom.operators.ordering import top_per
 from patentloom.operators.stored import recorded_keys
+from patentloom.persistence.scratch import materialize, materialize_measured
 from patentloom.session import concurrently
-from patentloom.sources.scratch import materialize, materialize_measured
 
 PERIOD_YEARS = 4
 #: How much a citation counts for a patent that is this many periods younger than the citing one. It counts
@@ -69,7 +69,7 @@ def _periods(patents: DataFrame, visible_links: DataFrame) -> DataFrame:
     """Each patent's period. Offices issue numbers in order, so an undated one takes that of nearby numbers."""
     series = F.regexp_replace("document", r"[0-9]{1,5}\z", "").alias("series")
     years = materialize(document_dates(visible_links).select("document", F.year("published").alias("year")))
-    typical = years.groupBy(series).agg(F.percentile_approx("year", 0.5, 100).alias("typical_year"))
+    typical = years.groupBy(series).agg(F.median("year").alias("typical_year"))
     dated = lookup(patents.join(years, "document", "left").select("*", series), typical, "series", "left")
     return dated.select(
         "document", F.floor(F.coalesce("year", "typical_year") / PERIOD_YEARS).cast("int").alias("period")

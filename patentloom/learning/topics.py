@@ -7,13 +7,12 @@ from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patentloom.analytics.fulltext import SUBJECT_FIELDS
 from patentloom.functions.text import words
 from patentloom.learning.holdout import Fit, is_held_out
 from patentloom.operators.ordering import top_per
 from patentloom.operators.stored import current_records
-from patentloom.schemas import TEXT_FIELDS
-from patentloom.sources.scratch import materialize, materialize_counted, materialize_measured
+from patentloom.persistence.scratch import materialize, materialize_counted, materialize_measured
+from patentloom.schemas import SUBJECT_FIELDS, TEXT_FIELDS
 
 N_TOPICS = 12
 #: Words are hashed into this many features, so a model's size does not grow with the vocabulary.

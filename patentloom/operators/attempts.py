@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from patentloom.extraction.pages import good_pages
 from patentloom.operators.ordering import first_per, last_per
 from patentloom.operators.stored import keyed
+from patentloom.persistence.scratch import materialize_measured
 from patentloom.schemas import FETCH_ORDER, FINAL_ATTEMPT
-from patentloom.sources.scratch import materialize_measured
 
 #: The most memory that a set of keys may take to be broadcast.
 BROADCAST_BYTES = 64 << 20

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from patentloom.extraction.pages import good_pages
 from patentloom.extraction.records import citation_rows
 from patentloom.functions.patents import is_tombstone
-from patentloom.graph.edges import links
 from patentloom.operators.attempts import captures_of
+from patentloom.operators.links import links
 from patentloom.operators.stored import of_patents, stored_keys
+from patentloom.persistence.scratch import materialize
 from patentloom.schemas import CITATION_FIELDS, FETCH_ORDER, FORWARD, INSERT_ORDER
-from patentloom.sources.scratch import materialize
 
 #: The fields that change during a patent's life, and so decide whether a page is an update.
 TRACKED_FIELDS = ("patent_title", "status", "total_cited_by")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from patentloom.sources.scratch import materialize
+from patentloom.persistence.scratch import materialize
 
 Ordering = Sequence[Column | str]
 

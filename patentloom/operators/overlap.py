@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from patentloom.operators.joins import fan_out
 from patentloom.operators.ordering import running_totals
+from patentloom.persistence.scratch import materialize
 from patentloom.session import concurrently
-from patentloom.sources.scratch import materialize
 
 #: The holders of one element are met in tiles of about this many, which go to different tasks.
 _TILE = 500

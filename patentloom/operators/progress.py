@@ -9,9 +9,8 @@ from patentloom.operators.attempts import capture_counts, captures_of, first_goo
 from patentloom.operators.joins import union_all
 from patentloom.operators.stored import key_states, of_patents, recorded_keys, stored_keys
 from patentloom.operators.worklist import clean_list, first_mentions, list_positions, list_years, worker_queue
-from patentloom.schemas import PLACEHOLDER
-from patentloom.sources.scratch import materialize
-from patentloom.sources.worklists import COUNTRY_LISTS
+from patentloom.persistence.scratch import materialize
+from patentloom.schemas import COUNTRY_LISTS, PLACEHOLDER
 
 _COVERAGE_CLASSES = ("stored", "waiting", "not_found", "failing", "untouched")
 

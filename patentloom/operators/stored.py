@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from patentloom.functions.cells import readable_count
 from patentloom.functions.patents import is_tombstone
 from patentloom.operators.ordering import first_per
+from patentloom.persistence.scratch import materialize
 from patentloom.schemas import CITATION_LISTS, INSERT_ORDER, PATENTS, STORED_COLUMNS, TOTAL_FIELDS
-from patentloom.sources.scratch import materialize
 
 
 def keyed(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from patentloom.functions.patents import DEFAULT_SITE, page_url
 from patentloom.operators.joins import lookup, stack
 from patentloom.operators.ordering import first_per, number_rows
 from patentloom.operators.stored import settled_keys
-from patentloom.sources.worklists import country_list
+from patentloom.schemas import country_list
 
 SHARD_SIZE = 10_000
 #: Up to this position, a range is found by a top-k instead of by sorting the whole list.

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patentloom.sources.table_set import TableSet
+from patentloom.persistence.table_set import TableSet
 
 
 class KeyedTable:

@@ -75,3 +75,8 @@ class TemporaryFolder(Location):
     def discard(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def is_parquet(path: str) -> bool:
+    """Whether a path names a Parquet table, be that one file or a folder."""
+    return str(path).rstrip("/").endswith(".parquet")

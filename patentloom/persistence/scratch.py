@@ -15,7 +15,7 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.sources.location import TemporaryFolder
+from patentloom.persistence.location import TemporaryFolder
 
 _application_folders: dict[tuple[str, str], str] = {}
 _application_folders_lock = threading.Lock()

@@ -13,15 +13,13 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patentloom.session import concurrently
-from patentloom.sources.location import Location
-from patentloom.sources.scratch import measured
+from patentloom.persistence.location import Location
+from patentloom.persistence.scratch import measured
+from patentloom.session import concurrently, small_table
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -37,13 +35,6 @@ class Version:
     marks: dict[str, int] = field(default_factory=dict)
 
 
-def small_table(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
-    """A DataFrame of a few given rows, such as a report, which Spark reads without a Python task."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
 class TableSet:
     """The tables below ``root``, as of the version found on opening and this object's own writes."""
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from patentloom.jobs import delivery, ingest
 from patentloom.operators.joins import stack
 from patentloom.schemas import PATENTS, STORED_COLUMNS, STORED_TABLES
+from patentloom.session import small_table
 from patentloom.sources.crawl import Crawl
 from patentloom.sources.exports import ExportFolder
 from patentloom.sources.store import PatentStore
-from patentloom.sources.table_set import small_table
 
 _APPENDED = (*STORED_COLUMNS[PATENTS], "n_backward", "n_literature", "n_forward")
 

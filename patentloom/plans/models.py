@@ -6,10 +6,10 @@ from patentloom.learning import prior_art
 from patentloom.learning.citations import fit_examiner_model, fit_impact_model
 from patentloom.learning.topics import cluster_topics, describe_topics, fit_industry_model
 from patentloom.operators.worklist import industry_codes
+from patentloom.persistence.scratch import save
 from patentloom.plans.network import links_of
 from patentloom.schemas import BACKWARD, PATENTS
 from patentloom.sources.crawl import Crawl
-from patentloom.sources.scratch import save
 
 
 def predict_examiner_citations(spark: SparkSession, folder: str, save_to: str | None = None) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patentloom.graph import chains, communities, components, reach, relatedness
-from patentloom.graph.edges import citation_edges, directed_links, edge_table
+from patentloom.graph.edges import citation_edges, edge_table
 from patentloom.graph.pagerank import pagerank
+from patentloom.operators.links import directed_links
+from patentloom.persistence.scratch import save
 from patentloom.schemas import BACKWARD, FORWARD
 from patentloom.sources.crawl import Crawl
-from patentloom.sources.scratch import save
 
 
 def links_of(crawl: Crawl) -> DataFrame:

@@ -7,9 +7,9 @@ from patentloom.extraction import pages
 from patentloom.extraction.records import citation_rows
 from patentloom.functions.patents import is_dutch
 from patentloom.operators import attempts
+from patentloom.persistence.scratch import save
 from patentloom.schemas import BACKWARD, CITATION_LISTS, FORWARD, LITERATURE
 from patentloom.sources.crawl import Crawl
-from patentloom.sources.scratch import save
 
 _BODY_FIELDS = ("claims", "description", "total_number_of_claims")
 

@@ -6,10 +6,10 @@ from patentloom.analytics import fulltext, impact, owners, portfolio, sketches
 from patentloom.analytics.claims import claim_trees
 from patentloom.operators.stored import recorded_keys
 from patentloom.operators.worklist import first_mentions
+from patentloom.persistence.scratch import save
 from patentloom.plans.network import edges_of, links_of
 from patentloom.schemas import BACKWARD, FORWARD, LITERATURE, PATENTS
 from patentloom.sources.crawl import Crawl
-from patentloom.sources.scratch import save
 
 
 def most_cited_patents(spark: SparkSession, folder: str) -> DataFrame:

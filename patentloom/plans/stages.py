@@ -11,10 +11,17 @@ from patentloom.operators import progress, reconcile, stored, worklist
 from patentloom.operators.attempts import resolve_attempts, with_decisions
 from patentloom.operators.joins import stack
 from patentloom.plans.pages import page_fields
-from patentloom.schemas import BACKWARD, CITATION_LISTS, LITERATURE_FIELDS, PAGE_FIELDS, PATENTS, PLACEHOLDER
+from patentloom.schemas import (
+    BACKWARD,
+    CITATION_LISTS,
+    COUNTRY_LISTS,
+    LITERATURE_FIELDS,
+    PAGE_FIELDS,
+    PATENTS,
+    PLACEHOLDER,
+)
 from patentloom.sources.crawl import Crawl
 from patentloom.sources.store import PatentStore
-from patentloom.sources.worklists import COUNTRY_LISTS
 
 
 def listed_keys(spark: SparkSession, folder: str) -> DataFrame:

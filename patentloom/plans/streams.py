@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from patentloom.functions.patents import is_tombstone
 from patentloom.jobs.ingest import ingested_patents
 from patentloom.operators.ordering import last_per
+from patentloom.persistence.table_set import Version
 from patentloom.schemas import FORWARD, PATENTS
 from patentloom.sources.crawl import Crawl
 from patentloom.sources.store import PatentStore
-from patentloom.sources.table_set import Version
 from patentloom.streaming.citations import count_arriving_citations
 from patentloom.streaming.ingest import ingest_arriving_captures, queue_arriving_keys
 from patentloom.streaming.monitors import count_hourly_outcomes, track_retry_sessions

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.graph.edges import citer_counts
 from patentloom.jobs import maintenance
 from patentloom.operators import audits
 from patentloom.operators.joins import stack
+from patentloom.operators.links import citer_counts
 from patentloom.operators.merges import TRACKED_FIELDS
 from patentloom.operators.stored import key_states, typed_patents
 from patentloom.schemas import FORWARD, PATENTS, STORED_TABLES

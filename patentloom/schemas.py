@@ -1,5 +1,7 @@
 """Declared schemas of the crawl's inputs and of the four stored tables. Nothing is ever inferred."""
 
+from typing import NamedTuple
+
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 PATENTS = "patent_datas"
@@ -17,6 +19,8 @@ MAIN_SHARD = "main"
 FINAL_ATTEMPT = 3
 
 TEXT_FIELDS = ("patent_title", "abstract", "description", "claims")
+#: The fields that say what an invention is. Descriptions are mostly background and boilerplate.
+SUBJECT_FIELDS = ("patent_title", "abstract", "claims")
 TOTAL_FIELDS = ("total_number_of_claims", "total_cited_by", "total_patent_citations")
 PAGE_FIELDS = (*TEXT_FIELDS, *TOTAL_FIELDS, "status")
 LITERATURE_FIELDS = ("patent_citation", "publication_date", "assignee", "title")
@@ -78,3 +82,24 @@ CRAWL_TABLES = {
     "export_files": StructType(text_fields("file_name", "shard", "table_name", "content")),
     **{table: stored_schema(table) for table in STORED_TABLES},
 }
+
+
+class ListLayout(NamedTuple):
+    """A kind of list: its table in a crawl folder, its CSV separator and its key column."""
+
+    table: str
+    separator: str
+    key: str
+
+
+COUNTRY_LISTS = {
+    "NL": ListLayout("worklist_nl", ";", "appln_nr_original"),
+    "US": ListLayout("worklist_us", ",", "patent_num"),
+}
+PREPARED_LIST = ListLayout("worklist_prepared", ",", "publication_number")
+
+
+def country_list(country: str) -> ListLayout:
+    if country not in COUNTRY_LISTS:
+        raise ValueError(f"unknown country {country!r}; expected one of {', '.join(COUNTRY_LISTS)}")
+    return COUNTRY_LISTS[country]

@@ -5,10 +5,10 @@ If the folder also has a patent store named ``store``, the stored tables are rea
 
 from pyspark.sql import DataFrame, SparkSession
 
+from patentloom.persistence.location import Location
+from patentloom.persistence.scratch import scratch_path
 from patentloom.schemas import CAPTURES, CRAWL_TABLES, INSERT_ORDER, PATENTS, STORED_TABLES
 from patentloom.session import apply_defaults
-from patentloom.sources.location import Location
-from patentloom.sources.scratch import scratch_path
 from patentloom.sources.store import PatentStore
 
 #: Spark gives a task at least this many bytes of files, however much work they hold once decompressed.

@@ -15,12 +15,11 @@ from patentloom.functions.text import percent_decode
 from patentloom.operators.joins import stack
 from patentloom.operators.ordering import last_per
 from patentloom.operators.reconcile import csv_record_counts, shard_row_counts
+from patentloom.persistence.location import Location, is_parquet
+from patentloom.persistence.scratch import measured, save
+from patentloom.persistence.table_set import TableSet
 from patentloom.schemas import CRAWL_TABLES, STORED_TABLES, export_schema, stored_schema, text_fields
-from patentloom.session import concurrently
-from patentloom.sources.location import Location
-from patentloom.sources.scratch import measured, save
-from patentloom.sources.table_set import TableSet, small_table
-from patentloom.sources.worklists import is_parquet
+from patentloom.session import concurrently, small_table
 
 log = logging.getLogger(__name__)
 

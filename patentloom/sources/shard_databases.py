@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from patentloom.operators.joins import fan_out
+from patentloom.persistence.location import Location
 from patentloom.schemas import STORED_COLUMNS, STORED_TABLES, stored_schema
-from patentloom.sources.location import Location
 
 #: A shard's file is named ``patent_data_<shard>.db``.
 FILE_PREFIX, FILE_SUFFIX = "patent_data_", ".db"

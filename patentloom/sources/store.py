@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patentloom.persistence.location import Location
+from patentloom.persistence.scratch import materialize
+from patentloom.persistence.table_set import TableSet, Version
 from patentloom.schemas import STORED_TABLES, stored_schema
-from patentloom.sources.location import Location
-from patentloom.sources.scratch import materialize
-from patentloom.sources.table_set import TableSet, Version
 
 #: Pages that could not be extracted, each with the reason.
 REJECTS = "rejects"

@@ -1,7 +1,5 @@
 """Reading lists of patent numbers. Every cell stays text, so that a key such as ``007`` is not damaged."""
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,30 +7,8 @@ from pyspark.sql.types import StructType
 from patentloom.functions.cells import present
 from patentloom.functions.csv_text import csv_fields, csv_records, has_unclosed_quote
 from patentloom.operators.ordering import number_rows
-from patentloom.schemas import CRAWL_TABLES, text_fields
-
-
-class ListLayout(NamedTuple):
-    table: str
-    separator: str
-    key: str
-
-
-COUNTRY_LISTS = {
-    "NL": ListLayout("worklist_nl", ";", "appln_nr_original"),
-    "US": ListLayout("worklist_us", ",", "patent_num"),
-}
-PREPARED_LIST = ListLayout("worklist_prepared", ",", "publication_number")
-
-
-def country_list(country: str) -> ListLayout:
-    if country not in COUNTRY_LISTS:
-        raise ValueError(f"unknown country {country!r}; expected one of {', '.join(COUNTRY_LISTS)}")
-    return COUNTRY_LISTS[country]
-
-
-def is_parquet(path: str) -> bool:
-    return str(path).rstrip("/").endswith(".parquet")
+from patentloom.persistence.location import is_parquet
+from patentloom.schemas import COUNTRY_LISTS, CRAWL_TABLES, ListLayout, text_fields
 
 
 def read_worklist(spark: SparkSession, path: str, layout: ListLayout) -> DataFrame:

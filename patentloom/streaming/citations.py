@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.functions.cells import valid_date
-from patentloom.graph.edges import links
+from patentloom.operators.links import links
+from patentloom.persistence.keyed_table import KeyedTable
+from patentloom.persistence.table_set import TableSet
 from patentloom.schemas import FORWARD, stored_schema
-from patentloom.sources.keyed_table import KeyedTable
-from patentloom.sources.table_set import TableSet
 from patentloom.streaming.runner import Pace, arriving, run_once_per_batch
 
 

@@ -8,12 +8,12 @@ from patentloom.functions.patents import DEFAULT_SITE, page_url
 from patentloom.jobs.ingest import Policy, ingest, prepared_patents
 from patentloom.operators.stored import of_patents, recorded_keys, stored_keys
 from patentloom.operators.worklist import first_mentions
-from patentloom.schemas import CRAWL_TABLES, PATENTS
-from patentloom.sources.keyed_table import KeyedTable
-from patentloom.sources.scratch import materialize, scratch_scope
+from patentloom.persistence.keyed_table import KeyedTable
+from patentloom.persistence.scratch import materialize, scratch_scope
+from patentloom.persistence.table_set import TableSet
+from patentloom.schemas import CRAWL_TABLES, PATENTS, PREPARED_LIST
 from patentloom.sources.store import PatentStore
-from patentloom.sources.table_set import TableSet
-from patentloom.sources.worklists import PREPARED_LIST, read_worklist
+from patentloom.sources.worklists import read_worklist
 from patentloom.streaming.runner import Pace, arriving, arriving_pages, run, run_once_per_batch
 
 

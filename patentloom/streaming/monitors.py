@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from patentloom.extraction.pages import classify_captures
 from patentloom.operators.ordering import first_per
 from patentloom.operators.stored import keyed
+from patentloom.persistence.keyed_table import KeyedTable
+from patentloom.persistence.scratch import materialize, materialize_measured
+from patentloom.persistence.table_set import TableSet
 from patentloom.schemas import CAPTURES
-from patentloom.sources.keyed_table import KeyedTable
-from patentloom.sources.scratch import materialize, materialize_measured
-from patentloom.sources.table_set import TableSet
 from patentloom.streaming.runner import Pace, arriving, arriving_pages, run_once_per_batch
 
 #: An hour is an outage if more than this share of its fetches failed.

@@ -14,9 +14,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from patentloom.persistence.table_set import TableSet
 from patentloom.schemas import CRAWL_TABLES, STORED_TABLES
 from patentloom.sources.store import REJECTS, PatentStore
-from patentloom.sources.table_set import TableSet
 from tests.support.page_model import read_page
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from patentloom.extraction import markup
 from patentloom.extraction.pages import RECORD_FIELDS, parse_pages
-from patentloom.sources.table_set import small_table
+from patentloom.session import small_table
 from tests.support.page_model import TreeBuilder, read_page, select
 from tests.support.samples import NOT_FOUND, STATUS_LABEL, citation_row, page, status_block, table, translation
 from tests.support.tables import assert_same_rows

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from patentloom.analytics.owners import name_key
 from patentloom.functions import cells, patents, text
 from patentloom.functions.csv_text import csv_fields, csv_records, has_unclosed_quote
-from patentloom.sources.table_set import small_table
+from patentloom.session import small_table
 from tests.support.csv_model import read_records
 from tests.support.page_model import scrub
 

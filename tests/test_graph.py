@@ -15,8 +15,8 @@ from patentloom.graph.reach import citation_generations
 from patentloom.operators import overlap
 from patentloom.plans import network
 from patentloom.schemas import BACKWARD, FORWARD
+from patentloom.session import small_table
 from patentloom.sources.crawl import Crawl
-from patentloom.sources.table_set import small_table
 from tests.support import graph_model
 from tests.support.samples import stored
 from tests.support.tables import assert_same_rows, write_crawl

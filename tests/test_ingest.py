@@ -7,9 +7,9 @@ import pytest
 from patentloom.jobs.ingest import ingest_prepared, ingest_range, ingest_shards
 from patentloom.operators.attempts import captures_of
 from patentloom.schemas import BACKWARD, FORWARD, LITERATURE, PATENTS, STORED_TABLES
+from patentloom.session import small_table
 from patentloom.sources.crawl import read_captures
 from patentloom.sources.store import REJECTS, PatentStore
-from patentloom.sources.table_set import small_table
 from tests.support.samples import NOT_FOUND, captures, page, stored
 from tests.support.tables import stopped_before_publishing, store_contents, write_rows
 

@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 
 from patentloom.jobs import lists
+from patentloom.persistence.table_set import TableSet
 from patentloom.plans.worklists import slice_newest_range
 from patentloom.schemas import PATENTS
 from patentloom.sources.store import PatentStore
-from patentloom.sources.table_set import TableSet
 from tests.support.samples import prepared_list, stored
 from tests.support.tables import assert_same_rows, write_crawl, write_rows
 

@@ -5,9 +5,9 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from patentloom.analytics import sketches
+from patentloom.persistence.scratch import save
 from patentloom.plans import network, reports
 from patentloom.schemas import FORWARD, PATENTS, TEXT_FIELDS
-from patentloom.sources.scratch import save
 from tests.support import crawl_model, graph_model
 
 

@@ -8,14 +8,14 @@ from types import SimpleNamespace
 import pytest
 
 from patentloom.jobs.maintenance import import_databases, load_page_folder
-from patentloom.schemas import BACKWARD, CAPTURES, PATENTS, STORED_COLUMNS
-from patentloom.session import concurrently
-from patentloom.sources.keyed_table import KeyedTable
-from patentloom.sources.location import Location
-from patentloom.sources.scratch import materialize, scratch_path, scratch_scope
+from patentloom.persistence.keyed_table import KeyedTable
+from patentloom.persistence.location import Location
+from patentloom.persistence.scratch import materialize, scratch_path, scratch_scope
+from patentloom.persistence.table_set import ConcurrentWriteError, TableSet
+from patentloom.schemas import BACKWARD, CAPTURES, COUNTRY_LISTS, PATENTS, STORED_COLUMNS
+from patentloom.session import concurrently, small_table
 from patentloom.sources.shard_databases import find_databases, plan_pieces, read_pieces
-from patentloom.sources.table_set import ConcurrentWriteError, TableSet, small_table
-from patentloom.sources.worklists import COUNTRY_LISTS, read_worklist
+from patentloom.sources.worklists import read_worklist
 from tests.support.tables import assert_same_rows, settings, store_contents
 
 
