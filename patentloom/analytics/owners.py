@@ -7,9 +7,10 @@ from patentloom.functions.cells import present, readable_count
 from patentloom.functions.text import ascii_upper, squeeze
 from patentloom.graph.components import connected_groups
 from patentloom.graph.edges import citation_edges
-from patentloom.operators.joins import fan_out, lookup
+from patentloom.operators.joins import lookup
 from patentloom.operators.links import citer_counts, dated_links
 from patentloom.operators.ordering import top_per
+from patentloom.operators.parallel import fan_out
 from patentloom.operators.stored import current_records
 from patentloom.operators.worklist import list_years
 from patentloom.persistence.scratch import materialize
@@ -66,6 +67,8 @@ def one_edit_links(keys: DataFrame) -> DataFrame:
     )
     without_one = F.concat(F.left(key, at), F.substr(key, at + 2))
     gaps = places.select(key, at, F.explode(F.array_distinct(F.array(key, without_one))).alias("around"))
+    # A digest keeps the shuffled bytes of a freakishly long name from growing with the square of its length.
+    gaps = gaps.withColumn("around", F.when(F.length("around") < 64, F.col("around")).otherwise(F.sha2("around", 256)))
     shared = (
         gaps.groupBy("at", "around")
         .agg(F.min(key).alias("smallest"), F.count("*").alias("n_keys"))

@@ -41,6 +41,7 @@ JOBS = {
     "upsert": maintenance.upsert_patents,
     "merge-citations": maintenance.merge_forward_citations,
     "export": delivery.export_main,
+    "export-range": delivery.export_range,
     "export-shards": delivery.export_shards,
     "export-new-shards": delivery.export_new_shards,
     "verify": delivery.verify_exports,

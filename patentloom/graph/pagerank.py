@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.graph.edges import numbered_graph
-from patentloom.operators.joins import fan_out
+from patentloom.operators.parallel import fan_out
 from patentloom.persistence.scratch import GrowingTable, materialize
 
 #: A longer reference list is salted into parts of about this size, so that it does not land in one task.

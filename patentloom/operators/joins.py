@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.persistence.scratch import materialize
-from patentloom.session import parallelism
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,14 +19,6 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(materialize(table), on if isinstance(on, str) else list(on), how)
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over all shuffle partitions ahead of a step that multiplies them.
-
-    Adaptive execution sizes tasks by their input, and would pack such rows into a few overloaded ones.
-    """
-    return rows.repartition(parallelism(rows.sparkSession), *keys)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

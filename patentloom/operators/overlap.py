@@ -10,8 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.operators.joins import fan_out
 from patentloom.operators.ordering import running_totals
+from patentloom.operators.parallel import fan_out
 from patentloom.persistence.scratch import materialize
 from patentloom.session import concurrently
 

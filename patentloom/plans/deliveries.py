@@ -27,7 +27,11 @@ def export_shard_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_new_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """A sweep of the range shards: what it did with each, and the records that it wrote per table."""
+    """A sweep of the range shards: what it did with each, and the records that it wrote per table.
+
+    A shard is ``skipped`` if an earlier export left both its archive and a table file, ``no_database`` if
+    nothing of it is stored, and otherwise ``exported``.
+    """
     crawl = Crawl(spark, folder)
     output = crawl.output("exports")
     actions = delivery.export_new_shards(
@@ -40,7 +44,11 @@ def export_new_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_cited_by(spark: SparkSession, folder: str) -> DataFrame:
-    """The main shard's forward citations, exported as compressed CSV and read back."""
+    """The main shard's forward citations, exported as compressed CSV and read back.
+
+    Every value survives, except that null and empty text are both written as an empty field and come back as
+    null.
+    """
     crawl = Crawl(spark, folder)
     output = crawl.output("exports")
     delivery.export_main(spark, crawl.new_store(FORWARD).path, output).require_complete()
@@ -56,13 +64,21 @@ def export_patents_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def verify_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored rows against the records of the earlier exports, per shard and table."""
+    """Stored rows against the records of the earlier exports, per shard and table.
+
+    Records are counted, not lines, since a text may hold line breaks. The verdict is ``ok``, ``mismatch`` or
+    ``missing_csv``.
+    """
     crawl = Crawl(spark, folder)
     return delivery.verify_exports(spark, crawl.new_store(*STORED_TABLES).path, crawl.path("export_files"))
 
 
 def restore_cited_by_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The forward-citation table rebuilt from the sound records of the earlier exports."""
+    """The forward-citation table rebuilt from the sound records of the earlier exports.
+
+    Records that are cut off, have the wrong number of fields or lack a readable id are quarantined. Of several
+    records with one id, the first counts.
+    """
     crawl = Crawl(spark, folder)
     return delivery.restore_table(spark, crawl.path("export_files"), crawl.output("restored"), FORWARD)
 

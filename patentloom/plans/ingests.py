@@ -23,12 +23,19 @@ def _appended_by(job: Callable[..., ingest.IngestReport], crawl: Crawl, worklist
 
 
 def ingest_prepared_worklist(spark: SparkSession, folder: str) -> DataFrame:
-    """The records and tombstones that the prepared list and the captures add to the store."""
+    """The records and tombstones that the prepared list and the captures add to the store.
+
+    Patents with a real record are skipped, and those with only a tombstone are tried again. ``n_backward``,
+    ``n_literature`` and ``n_forward`` count the citation rows that came with each new row.
+    """
     return _appended_by(ingest.ingest_prepared, Crawl(spark, folder), "worklist_prepared").select(*_APPENDED)
 
 
 def ingest_nl_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that all ranges of the raw Dutch list add to the store. One pass serves all ranges."""
+    """The records that all ranges of the raw Dutch list add to the store. One pass serves all ranges.
+
+    Any stored row, a tombstone too, makes a patent done. Pages that fail store nothing.
+    """
     return _appended_by(ingest.ingest_range, Crawl(spark, folder), "worklist_nl", "NL").select("row_idx", *_APPENDED)
 
 
@@ -38,7 +45,10 @@ def ingest_us_ranges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_us_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that the numeric US patents, newest first, add to the shards of their list positions."""
+    """The records that the numeric US patents, newest first, add to the shards of their list positions.
+
+    A patent is done only if its own shard has it, so each shard resumes without the others.
+    """
     return (
         _appended_by(ingest.ingest_shards, Crawl(spark, folder), "worklist_us", "US")
         .select("shard", "row_idx", *_APPENDED)
@@ -46,7 +56,11 @@ def ingest_us_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_successive_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """What each crawl run achieves when the prepared list is ingested run after run into an empty store."""
+    """What each crawl run achieves when the prepared list is ingested run after run into an empty store.
+
+    Every pending patent of a run is stored, tombstoned, without a page, or failed. ``n_recovered`` are those of
+    the stored that had a tombstone.
+    """
     crawl = Crawl(spark, folder)
     reports = ingest.ingest_runs(spark, crawl.path("worklist_prepared"), crawl.path("captures"), crawl.output("store"))
     rows = [

@@ -1,4 +1,7 @@
-"""Queries that fit a model, save it with its held-out quality, and return its predictions."""
+"""Queries that fit a model, save it with its held-out quality, and return its predictions.
+
+Patents whose number ends in 0 or 5 are held out. Give ``save_to`` a new folder to keep what is saved.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -62,15 +62,24 @@ def citation_main_path(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def co_citation_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Related prior art: pairs of documents that are repeatedly cited together."""
+    """Related prior art: pairs of documents that are repeatedly cited together.
+
+    A pair needs three common citers. ``strength`` sets them against how often each of the two is cited at all.
+    """
     return relatedness.co_citation_pairs(edges_of(Crawl(spark, folder)))
 
 
 def bibliographic_coupling(spark: SparkSession, folder: str) -> DataFrame:
-    """Closely related patents: pairs that share at least half of what they cite."""
+    """Closely related patents: pairs that share at least half of what they cite.
+
+    A pair also needs three common references. The result is exact, however often a reference is cited.
+    """
     return relatedness.bibliographic_coupling(edges_of(Crawl(spark, folder)))
 
 
 def disruption_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether later patents cite a patent instead of its prior art or together with it."""
+    """Whether later patents cite a patent instead of its prior art or together with it.
+
+    ``disruption`` runs from -1, if every citer also cites one of its references, to 1, if none does.
+    """
     return relatedness.disruption_index(edges_of(Crawl(spark, folder)))

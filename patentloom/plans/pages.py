@@ -36,12 +36,18 @@ def reject_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resolve_attempts(spark: SparkSession, folder: str) -> DataFrame:
-    """For each captured patent, whether to store a record, a tombstone or nothing."""
+    """For each captured patent, whether to store a record, a tombstone or nothing.
+
+    The first good capture gives the record. Only a 404 on a final attempt gives a tombstone.
+    """
     return attempts.resolve_attempts(pages.parse_pages(Crawl(spark, folder).pages()))
 
 
 def extract_front_matter(spark: SparkSession, folder: str) -> DataFrame:
-    """Title, abstract, legal status and the declared citation totals of every good page."""
+    """Title, abstract, legal status and the declared citation totals of every good page.
+
+    The totals are what the page declares, which may be more than the entries that it lists.
+    """
     fields = ("patent_title", "abstract", "status", "total_cited_by", "total_patent_citations")
     return page_fields(Crawl(spark, folder).pages(), *fields)
 
@@ -57,7 +63,10 @@ def extract_nl_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_backward_citations(spark: SparkSession, folder: str) -> DataFrame:
-    """The patents that each good page cites, in page order, with who raised each citation."""
+    """The patents that each good page cites, in page order, with who raised each citation.
+
+    A page without that section gives one placeholder; a section without entries gives no row.
+    """
     return _entries(Crawl(spark, folder).pages(), BACKWARD)
 
 

@@ -34,13 +34,20 @@ def stream_ingest_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_hourly_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Fetch outcomes per hour, with outages flagged."""
+    """Fetch outcomes per hour, with outages flagged.
+
+    Redelivered captures count once, and late ones in their own hour. An hour is an outage if more than a
+    quarter of its fetches failed.
+    """
     crawl = Crawl(spark, folder)
     return count_hourly_outcomes(spark, crawl.path("captures"), crawl.output("hours"))
 
 
 def stream_retry_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each patent's bursts of fetches, which reveal the keys that waste the crawler's time."""
+    """Each patent's bursts of fetches, which reveal the keys that waste the crawler's time.
+
+    A pause of more than ten minutes ends a burst. A late capture can still join two bursts into one.
+    """
     crawl = Crawl(spark, folder)
     return track_retry_sessions(spark, crawl.path("captures"), crawl.output("sessions"))
 

@@ -9,7 +9,7 @@ from patentloom.operators.joins import stack
 from patentloom.operators.links import citer_counts
 from patentloom.operators.merges import TRACKED_FIELDS
 from patentloom.operators.stored import key_states, typed_patents
-from patentloom.schemas import FORWARD, PATENTS, STORED_TABLES
+from patentloom.schemas import BACKWARD, FORWARD, PATENTS, STORED_TABLES
 from patentloom.sources.crawl import Crawl
 from patentloom.sources.store import PatentStore
 
@@ -31,7 +31,8 @@ def audit_partial_writes(spark: SparkSession, folder: str) -> DataFrame:
 
 def declared_count_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Patents whose stored citation lists disagree with the totals that their pages declared."""
-    return audits.declared_count_gaps(Crawl(spark, folder).stored_tables())
+    crawl = Crawl(spark, folder)
+    return audits.declared_count_gaps({table: crawl[table] for table in (PATENTS, BACKWARD, FORWARD)})
 
 
 def compact_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +44,11 @@ def compact_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_recaptured_patents(spark: SparkSession, folder: str) -> DataFrame:
-    """The table of one row per patent after merging the newest good pages, with what happened to each."""
+    """The table of one row per patent after merging the newest good pages, with what happened to each.
+
+    The action is ``inserted``, ``kept`` (no good page), ``recovered`` (from a tombstone), ``updated`` or
+    ``unchanged``. A failed capture never changes a row.
+    """
     crawl = Crawl(spark, folder)
     output = crawl.output("latest")
     changes = maintenance.upsert_patents(spark, crawl.new_store(PATENTS).path, crawl.path("captures"), output)
@@ -57,7 +62,11 @@ def upsert_recaptured_patents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_forward_citations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each recaptured patent's citers before and after adding those that its pages newly show."""
+    """Each recaptured patent's citers before and after adding those that its pages newly show.
+
+    Patents keep being cited after they were stored. Citers are compared without kind codes and markers, and
+    none is ever removed.
+    """
     crawl = Crawl(spark, folder)
     store = crawl.new_store(PATENTS, FORWARD).path
     merged = maintenance.merge_forward_citations(spark, store, crawl.path("captures"))

@@ -15,21 +15,32 @@ from patentloom.sources.crawl import Crawl
 
 
 def clean_nl_worklist(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw Dutch list as numbered, cleaned publication numbers with the page address to fetch."""
+    """The raw Dutch list as numbered, cleaned publication numbers with the page address to fetch.
+
+    Repeats are judged on the text, before it is read as a number, so ``007`` and ``7`` both keep a position.
+    """
     positions = list_positions(Crawl(spark, folder)["worklist_nl"], "NL")
     url = page_url(F.col("publication_number")).alias("url")
     return positions.select("row_idx", "src_order", "original_number", "publication_number", url)
 
 
 def rank_us_newest_first(spark: SparkSession, folder: str) -> DataFrame:
-    """Every numeric patent of the US list with its position, newest first, and the shard of that position."""
+    """Every numeric patent of the US list with its position, newest first, and the shard of that position.
+
+    Recent patents matter most, so they are crawled first. Unknown years come last, and ties keep the file
+    order.
+    """
     positions = list_positions(Crawl(spark, folder)["worklist_us"], "US", newest_first=True)
     shard = range_shard("US", F.col("row_idx")).alias("shard")
     return positions.select("row_idx", "src_order", "publication_number", "year", shard)
 
 
 def slice_newest_range(spark: SparkSession, folder: str, from_index: int = 130, to_index: int = 140) -> DataFrame:
-    """One page of the newest US patents, saying which are stored already."""
+    """One page of the newest US patents, saying which are stored already.
+
+    The page is the positions from ``from_index`` up to but excluding ``to_index``. A tombstone counts as
+    stored.
+    """
     check_range(from_index, to_index)
     crawl = Crawl(spark, folder)
     page = in_range(list_positions(crawl["worklist_us"], "US", newest_first=True, to_index=to_index), from_index)
@@ -42,13 +53,19 @@ def slice_newest_range(spark: SparkSession, folder: str, from_index: int = 130,
 
 
 def pending_us_patents(spark: SparkSession, folder: str) -> DataFrame:
-    """The patents of the raw US list that are not stored, with their page address and waiting captures."""
+    """The patents of the raw US list that are not stored, with their page address and waiting captures.
+
+    Positions are given before the store is consulted, so they stay the same from run to run.
+    """
     crawl = Crawl(spark, folder)
     return progress.pending_patents(crawl["worklist_us"], "US", crawl[PATENTS], crawl["captures"])
 
 
 def plan_worker_shares(spark: SparkSession, folder: str, n_workers: int = lists.N_WORKERS) -> DataFrame:
-    """The new and once-not-found rows of the prepared list, dealt out to the fetch workers."""
+    """The new and once-not-found rows of the prepared list, dealt out to the fetch workers.
+
+    Rows go to the workers in turn, so the shares differ in size by at most one. Each share is also written out.
+    """
     crawl = Crawl(spark, folder)
     store = crawl.new_store(PATENTS)
     return lists.plan_worker_shares(
@@ -65,7 +82,11 @@ def split_worklist(spark: SparkSession, folder: str, rows_per_file: int = lists.
 
 
 def read_worklist_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The usable records of the delivered Dutch and US list files, keys as text, in file order."""
+    """The usable records of the delivered Dutch and US list files, keys as text, in file order.
+
+    Files of an unknown country or without their key column are refused, and records wider than their header are
+    quarantined. Shorter records are padded with nulls.
+    """
     crawl = Crawl(spark, folder)
     return lists.load_list_files(spark, crawl.path("worklist_files"), crawl.output("lists"))
 
@@ -79,19 +100,30 @@ def worklist_drop_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, folder: str, n_workers: int = lists.N_WORKERS) -> DataFrame:
-    """Every row of the prepared list accounted for by worker and outcome."""
+    """Every row of the prepared list accounted for by worker and outcome.
+
+    Rows that were never queued have worker -1. The counts add up to the size of the list, so no row can go
+    missing unnoticed.
+    """
     crawl = Crawl(spark, folder)
     return progress.run_summary(crawl["worklist_prepared"], crawl[PATENTS], crawl.pages(), n_workers)
 
 
 def crawl_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    """For each year of the US list, how much is stored, waiting, not found, failing or untouched."""
+    """For each year of the US list, how much is stored, waiting, not found, failing or untouched.
+
+    A patent is in the first class that applies: it has a real record, a good capture, a 404, any capture, or
+    nothing. Year 0 holds the patents of unknown year.
+    """
     crawl = Crawl(spark, folder)
     return progress.coverage_by_year(crawl["worklist_us"], crawl[PATENTS], crawl.pages())
 
 
 def citation_origin_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Who raised the backward citations of the patents not stored yet, by country, straight from lists and pages."""
+    """Who raised the backward citations of the patents not stored yet, by country, straight from lists and pages.
+
+    It previews what the next ingest would bring. Each patent's first good page counts, without placeholders.
+    """
     crawl = Crawl(spark, folder)
     worklists = {"NL": crawl["worklist_nl"], "US": crawl["worklist_us"]}
     return progress.citation_origins(worklists, crawl[PATENTS], crawl.pages())

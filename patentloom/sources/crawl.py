@@ -5,29 +5,12 @@ If the folder also has a patent store named ``store``, the stored tables are rea
 
 from pyspark.sql import DataFrame, SparkSession
 
-from patentloom.persistence.location import Location
+from patentloom.operators.parallel import spread
 from patentloom.persistence.scratch import scratch_path
 from patentloom.schemas import CAPTURES, CRAWL_TABLES, INSERT_ORDER, PATENTS, STORED_TABLES
 from patentloom.session import apply_defaults
 from patentloom.sources.store import PatentStore
 
-#: Spark gives a task at least this many bytes of files, however much work they hold once decompressed.
-_SMALLEST_SPLIT = 4 << 20
-
-
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether the scanned files are so few and small that most cores would get no task."""
-    spark = scan.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
-    return 0 < len(files) < cores and sum(Location(spark, file).size() for file in files) < cores * _SMALLEST_SPLIT // 2
-
-
-def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
-    """Deal a small scan over all cores ahead of costly work on each row. A large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *unique_key) if leaves_cores_idle(scan) else scan
-
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """Captured pages, laid out for parsing."""

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from patentloom.functions.text import percent_decode
 from patentloom.operators.joins import stack
 from patentloom.operators.ordering import last_per
+from patentloom.operators.parallel import spread
 from patentloom.operators.reconcile import csv_record_counts, shard_row_counts
 from patentloom.persistence.location import Location, is_parquet
 from patentloom.persistence.scratch import measured, save
@@ -163,7 +164,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     ``<shard>/<table>/*.csv``. An archive ``<shard>.zip`` has a row without table name and content.
     """
     if is_parquet(path):
-        return spark.read.schema(CRAWL_TABLES["export_files"]).parquet(path)
+        return spread(spark.read.schema(CRAWL_TABLES["export_files"]).parquet(path), "file_name")
     content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
     tables = _find(spark.read.format("binaryFile"), Location(spark, path), "csv").select(*_PLACE, content)
     archives = _find(spark.read.format("binaryFile"), Location(spark, path), "zip").select("file_name")

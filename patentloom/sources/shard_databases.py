@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from patentloom.operators.joins import fan_out
+from patentloom.operators.parallel import fan_out
 from patentloom.persistence.location import Location
 from patentloom.schemas import STORED_COLUMNS, STORED_TABLES, stored_schema
 

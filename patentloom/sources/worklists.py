@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from patentloom.functions.cells import present
 from patentloom.functions.csv_text import csv_fields, csv_records, has_unclosed_quote
 from patentloom.operators.ordering import number_rows
+from patentloom.operators.parallel import fan_out
 from patentloom.persistence.location import is_parquet
 from patentloom.schemas import COUNTRY_LISTS, CRAWL_TABLES, ListLayout, text_fields
 
@@ -37,7 +38,7 @@ def parse_list_files(files: DataFrame) -> DataFrame:
     in ``record``. A refused file has one row without a ``record_no`` whose ``problem`` is the reason.
     """
     separator = _by_country("separator")
-    delivered = files.dropDuplicates(["file_name"])
+    delivered = fan_out(files, "file_name").dropDuplicates(["file_name"])
     split = delivered.select(
         "file_name", "country", csv_records(F.regexp_replace("content", r"\A\ufeff", ""), separator).alias("records")
     ).withColumn("header", csv_fields(F.get("records", 0), separator))

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from patentloom.operators.parallel import leaves_cores_idle
 from patentloom.persistence.location import Location
 from patentloom.persistence.scratch import scratch_scope
 from patentloom.persistence.table_set import TableSet
 from patentloom.schemas import CAPTURES
-from patentloom.sources.crawl import leaves_cores_idle
 
 
 @dataclass(frozen=True)

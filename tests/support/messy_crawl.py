@@ -50,6 +50,7 @@ FIRMS = [
     None, "", "NA", "Acme", "ACME Inc.", "Acme, Co., Ltd.", "Acne", "Inc", "Co Ltd", " ", "..", "Borealis Works B.V.",
     "Borealis  Works", "Borealis Work", "Borealis Worms GmbH", "Boreali Worms", "Borealis1", "Borealis12", "Borealis13",
     "Électronique 😀 SA", "électronique 😀 SA", "Électronique 😁 SA",
+    *("Long" * 15 + ending for ending in ("abc", "abcd", "abcde", "abXde", "vwxyz")),
 ]
 ODD_DATES = [
     None,

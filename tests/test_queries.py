@@ -1,6 +1,8 @@
 """Every query with an exact result, against its SQL statement or a plain Python model."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -61,6 +63,11 @@ def test_only_open_ended_queries_lack_an_exact_check():
     }
 
 
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### `(\w+)`$", text, re.MULTILINE) == list(QUERIES)
+
+
 def test_every_query_gives_no_rows_for_an_empty_crawl(spark, tmp_path):
     folder = write_crawl(tmp_path, {}).folder
 
