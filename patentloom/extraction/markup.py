@@ -71,7 +71,8 @@ class _TagMeanings(dict):
     def __missing__(self, markup: str) -> tuple[int, str, tuple[str, ...]]:
         tag = _TAG_NAME.match(markup)
         name = tag[2].lower() if tag else ""
-        if name in ("", "script", "style"):
+        # A page that stopped loading may end inside a tag, which then opens nothing.
+        if name in ("", "script", "style") or not markup.endswith(">"):
             return _STANDS_ALONE, name, ()
         if len(self) >= self.capacity:
             self.clear()
@@ -151,17 +152,20 @@ class Page:
         return bool(self._starts[landmark])
 
     def first(self, landmark: str, after: int = -1) -> int | None:
+        """The first such element in document order that starts after the given one."""
         starts = self._starts[landmark]
         index = bisect_right(starts, after)
         return starts[index] if index < len(starts) else None
 
     def inside(self, parent: int | None, landmark: str) -> list[int]:
+        """All such elements at any depth below ``parent``."""
         if parent is None:
             return []
         starts = self._starts[landmark]
         return starts[bisect_right(starts, parent) : bisect_left(starts, self._ends[parent])]
 
     def text(self, element: int | None) -> str | None:
+        """All text below an element, joined directly."""
         return None if element is None else "".join(self._texts[element : self._ends[element]])
 
     def own_text(self, element: int) -> str:

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from patentloom.graph.edges import numbered_graph
 from patentloom.operators.parallel import fan_out
-from patentloom.persistence.scratch import GrowingTable, materialize
+from patentloom.persistence.scratch import GrowingTable, materialize_counted
 
 #: A longer reference list is salted into parts of about this size, so that it does not land in one task.
 _PART_SIZE = 100_000
+_FEWEST_TASK_EDGES = 50_000
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -22,7 +23,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     documents, pairs = numbered_graph(edges)
     documents = documents.withColumn("n_parts", F.floor(F.col("n_references") / _PART_SIZE) + 1)
     targets = documents.select(F.col("node").alias("b"), F.col("n_parts").alias("b_parts"))
-    shares = materialize(
+    shares, n_edges = materialize_counted(
         pairs.withColumnRenamed("a", "node")
         .join(documents, "node")
         .join(targets, "b")
@@ -31,7 +32,8 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     )
     # Nothing ever arrives at an uncited document, so its edges are done after the first step. The others
     # are partitioned once and kept, so that each further step shuffles only the wave.
-    onward = fan_out(shares.where(F.col("n_citers") > 0), "node", "part").sortWithinPartitions("node", "part").persist()
+    onward = fan_out(shares.where(F.col("n_citers") > 0), "node", "part", at_most=n_edges // _FEWEST_TASK_EDGES)
+    onward = onward.sortWithinPartitions("node", "part").persist()
 
     waves = GrowingTable(documents.select("node", "n_parts", F.lit(0).alias("step"), F.lit(1.0).alias("amount")))
     totals = [max(documents.count(), 1)]

@@ -23,9 +23,10 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan.repartition(cores, *unique_key) if leaves_cores_idle(scan) else scan
 
 
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows over all shuffle partitions ahead of a step that multiplies them.
+def fan_out(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame:
+    """Deal rows over all shuffle partitions, or ``at_most`` so many, ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, and would pack such rows into a few overloaded ones.
     """
-    return rows.repartition(parallelism(rows.sparkSession), *keys)
+    n_tasks = parallelism(rows.sparkSession)
+    return rows.repartition(n_tasks if at_most is None else max(1, min(n_tasks, at_most)), *keys)

@@ -9,6 +9,7 @@ One writer at a time is assumed. A writer that finds its version taken fails and
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -111,8 +112,11 @@ class TableSet:
         return self.root / f"_versions/{number:09d}.json"
 
     def _latest_number(self) -> int:
-        names = (self.root / "_versions").names()
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """Versions have no gaps, so a few probes find the last one even after a stream has written very many."""
+        beyond = 1
+        while self._version_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda number: not self._version_file(number).exists())
 
 
 def _write_counting(rows: DataFrame, path: str) -> int:

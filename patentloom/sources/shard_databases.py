@@ -49,7 +49,8 @@ def plan_pieces(databases: DataFrame, rows_per_piece: int = 200_000) -> DataFram
                 pieces = [file | piece for piece in _pieces_of(file["path"], rows_per_piece)]
                 yield pa.RecordBatch.from_pylist(pieces, arrow_schema)
 
-    return fan_out(databases.select("shard", "path"), "path").distinct().mapInArrow(plan, _PIECES)
+    files = fan_out(databases.select("shard", "path"), "path", at_most=databases.count())
+    return files.distinct().mapInArrow(plan, _PIECES)
 
 
 def read_pieces(pieces: DataFrame, table: str) -> DataFrame:
@@ -67,7 +68,8 @@ def read_pieces(pieces: DataFrame, table: str) -> DataFrame:
                     while rows := cursor.fetchmany(_ROWS_PER_FETCH):
                         yield pa.record_batch(list(map(list, zip(*rows))), schema=arrow_schema)
 
-    return fan_out(pieces.where(F.col("table_name") == table), "path", "first_id").mapInArrow(read, schema)
+    wanted = pieces.where(F.col("table_name") == table)
+    return fan_out(wanted, "path", "first_id", at_most=wanted.count()).mapInArrow(read, schema)
 
 
 def _open(path: str) -> closing[sqlite3.Connection]:

@@ -141,6 +141,12 @@ def test_pages_with_stray_markup_match_the_tree_model(spark):
         assert_same_rows(parse(spark, pages, number), expected)
 
 
+def test_a_page_cut_off_anywhere_matches_the_tree_model(spark):
+    pages = [whole[:end] for whole in (page(), NOT_FOUND) for end in range(len(whole) + 1)]
+    expected = [(n, read_page(html, "US1")["outcome"]) for n, html in enumerate(pages)]
+    assert [row[:2] for row in parse(spark, pages)] == expected
+
+
 @settings(max_examples=500, deadline=None, database=None)
 @given(st.lists(st.sampled_from(SOUP), max_size=25).map("".join))
 def test_the_index_sees_the_same_rows_as_a_full_tree(html):

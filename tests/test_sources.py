@@ -108,6 +108,13 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_fails(spark, tmp_path):
     assert_same_rows(fresh.read("a", "id long", since=stale.version), [(2,)])
 
 
+def test_opening_finds_the_latest_version(spark, tmp_path):
+    for number in range(20):
+        tables = TableSet(spark, str(tmp_path))
+        assert tables.version.number == number
+        tables.publish(marks={"batch": number})
+
+
 def test_one_failing_table_keeps_all_tables_unchanged(spark, tmp_path):
     with pytest.raises(Exception, match="on purpose"):
         TableSet(spark, str(tmp_path)).write(
