@@ -20,7 +20,7 @@ from patentloom.persistence.location import Location, is_parquet
 from patentloom.persistence.scratch import measured, save
 from patentloom.persistence.table_set import TableSet
 from patentloom.schemas import CRAWL_TABLES, STORED_TABLES, export_schema, stored_schema, text_fields
-from patentloom.session import concurrently, small_table
+from patentloom.session import small_table
 
 log = logging.getLogger(__name__)
 
@@ -76,20 +76,18 @@ class ExportFolder:
         """Export the given tables for every shard found in any of them. A table that fails is reported."""
         batch = self.tables.new_batch()
         write = partial(_write_csv, path=f"{batch}/csv", compression="gzip" if compress else "none")
-
-        def attempt(table: str) -> str | None:
+        done, failures = {}, {}
+        # One after the other, because Spark jobs that append below the same folder share their staging area.
+        for table, rows in stored.items():
             # Ranges of (shard, id) give few files per shard, in id order, and split a very large shard evenly.
-            rows = stored[table].select(*stored_schema(table).names).repartitionByRange("shard", "id")
+            ranged = rows.select(*stored_schema(table).names).repartitionByRange("shard", "id")
             try:
-                write(rows.withColumn("table_name", F.lit(table)).sortWithinPartitions("shard", "table_name", "id"))
+                write(ranged.withColumn("table_name", F.lit(table)).sortWithinPartitions("shard", "table_name", "id"))
             except (PySparkException, Py4JJavaError) as error:
                 log.error("could not export %s: %s", table, error)
-                return str(error)
-            return None
-
-        errors = concurrently(self.spark, *[partial(attempt, table) for table in stored])
-        failures = {table: error for table, error in zip(stored, errors, strict=True) if error is not None}
-        done = {table: rows for table, rows in stored.items() if table not in failures}
+                failures[table] = str(error)
+            else:
+                done[table] = rows
         if not done:
             return ExportReport({}, failures)
         return ExportReport(self._finish(batch, done, write), failures, f"{batch}/csv")
@@ -152,9 +150,7 @@ class ExportFolder:
 
 
 def _write_csv(rows: DataFrame, path: str, **options) -> None:
-    # The batch folder is new. Dynamic mode stages each job apart, which lets the tables go out side by side.
-    writer = rows.write.partitionBy("shard", "table_name").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.options(**CSV_WRITE_OPTIONS | options).csv(path)
+    rows.write.mode("append").partitionBy("shard", "table_name").options(**CSV_WRITE_OPTIONS | options).csv(path)
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
