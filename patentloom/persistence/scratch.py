@@ -8,7 +8,7 @@ checkpoint it can be read by column and has a known size, from which Spark decid
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -69,6 +69,13 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return save(rows, scratch_path(rows.sparkSession, label))
 
 
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``build`` returns, and discard every intermediate result that it wrote on the way."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        return save(build(), path)
+
+
 def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """The same rows, and aggregates over them that are filled in by the first job that reads them."""
     observation = Observation()

@@ -43,9 +43,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return apply_defaults((builder.master(master) if master else builder).getOrCreate())
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set each of ``RUNTIME_DEFAULTS`` that the session's owner has left unset. None affects a result."""
-    for key, value in RUNTIME_DEFAULTS.items():
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = RUNTIME_DEFAULTS) -> SparkSession:
+    """Set each of ``defaults`` that the session's owner has left unset. None affects a result."""
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
