@@ -8,10 +8,12 @@ what precedes it is stored. Reading these back from the end gives the ids, in ti
 
 import json
 import math
+import sys
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -21,6 +23,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from patentloom.llm.batches import list_array
 from patentloom.llm.columns import text_of
@@ -41,12 +44,14 @@ class Vocabulary:
     ``spellings`` has the bytes of each id, and ``ranks`` the rank of each pair of ids that merges. ``origins`` has,
     for each token that a text can produce, the rank and the two parts of the merge that makes it; a single byte has
     rank -1. ``added`` has the ids of strings that are never split, such as the end-of-text marker.
+    ``unknown_letters`` are the letters and digits too new for the tokenizer, which cuts them off like punctuation.
     """
 
     spellings: list[bytes]
     ranks: dict[tuple[int, int], int]
     origins: dict[int, tuple[int, int, int]]
     added: dict[str, int]
+    unknown_letters: frozenset[str]
 
     def compatible(self, left: int, right: int, until: float = math.inf) -> bool:
         """Whether no merge of a rank below ``until`` reaches across the boundary between two tokens.
@@ -75,7 +80,8 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     for name, token in (ids | added).items():
         spellings[token] = name.encode() if name in added else bytes(map(byte_of.get, name))
 
-    vocabulary = Vocabulary(spellings, {}, {ids[letter]: (-1, -1, -1) for letter in byte_of}, added)
+    single_bytes = {ids[letter]: (-1, -1, -1) for letter in byte_of}
+    vocabulary = Vocabulary(spellings, {}, single_bytes, added, _unknown_letters())
     for rank, merge in enumerate(file["model"]["merges"]):
         first, second = merge.split(" ") if isinstance(merge, str) else merge
         left, right = ids[first], ids[second]
@@ -104,64 +110,75 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in visible} | {chr(256 + at): byte for at, byte in enumerate(hidden)}
 
 
-class _PieceMemory(dict):
-    """The packed ids of the pieces seen so far. It starts afresh when it is full."""
+def _unknown_letters() -> frozenset[str]:
+    """Where the Unicode tables of the ``regex`` package are ahead of those that define the tokenizer format."""
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
+    recent = [letter for letter in regex.findall(r"[\p{L}\p{N}]", characters) if not letter.isalnum()]
+    split = ByteLevel(add_prefix_space=False).pre_tokenize_str
+    return frozenset(letter for letter in recent if len(split(f"{letter}!")) == 1)
 
-    def __init__(self, encode: Callable[[str], bytes]):
-        self._encode, self._n_bytes = encode, 0
+
+class _PieceEncodings(dict):
+    """The packed ids of any piece, worked out when first asked for. It starts afresh when it has grown too large."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._n_bytes = 0
+        self._lengths = [len(spelling) for spelling in vocabulary.spellings]
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(vocabulary.compatible)
+        self._suffixes = ahocorasick.Automaton()
+        for token in vocabulary.origins:
+            self._suffixes.add_word(vocabulary.spellings[token].decode("latin-1"), token)
+        self._suffixes.make_automaton()
 
     def __missing__(self, piece: str) -> bytes:
         if self._n_bytes > _REMEMBERED_BYTES:
             self.clear()
             self._n_bytes = 0
-        ids = self[piece] = self._encode(piece)
-        self._n_bytes += _BYTES_PER_ENTRY + len(piece) + len(ids)
-        return ids
+        last_tokens, ids = self._last_tokens(piece.encode()), array("i")
+        end = len(last_tokens) - 1
+        while end >= 0:
+            ids.append(last_tokens[end])
+            end -= self._lengths[ids[-1]]
+        packed = self[piece] = ids[::-1].tobytes()
+        self._n_bytes += _BYTES_PER_ENTRY + len(piece) + len(packed)
+        return packed
+
+    def _last_tokens(self, piece: bytes) -> list[int]:
+        """The last token of each prefix's encoding."""
+        lengths, compatible, last_tokens = self._lengths, self._compatible, []
+        for end, token in self._suffixes.iter(piece.decode("latin-1")):
+            if end == len(last_tokens):
+                before = end - lengths[token]
+                if before < 0 or compatible(last_tokens[before], token):
+                    last_tokens.append(token)
+        return last_tokens
 
 
 class Encoder:
-    """What one task needs to encode texts: the automaton, and bounded memories of pieces and token pairs."""
+    """Encodes texts within one task."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._added = vocabulary.added
+        self._added = {name: array("i", [token]).tobytes() for name, token in vocabulary.added.items()}
         longest_first = sorted(vocabulary.added, key=len, reverse=True)
-        self._split_at_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
-        self._pieces = regex.compile(PIECE).findall
-        self._lengths = [len(spelling) for spelling in vocabulary.spellings]
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(vocabulary.compatible)
-        self._suffixes = ahocorasick.Automaton()
-        for token in vocabulary.origins:
-            self._suffixes.add_word(vocabulary.spellings[token].decode("latin-1"), token)
-        self._suffixes.make_automaton()
-
-    def encode_batches(self, batches: Iterator[list[str]]) -> Iterator[list[np.ndarray]]:
-        memory = _PieceMemory(self._encode_piece)
-        for texts in batches:
-            yield [self._encode_text(text, memory) for text in texts]
+        self._added_token = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self._piece, self._unknown_letters = regex.compile(PIECE), vocabulary.unknown_letters
+        self._encodings = _PieceEncodings(vocabulary)
 
-    def _encode_text(self, text: str, memory: _PieceMemory) -> np.ndarray:
+    def encode(self, text: str) -> np.ndarray:
         packed = []
-        for part in self._split_at_added(text):
+        for part in self._added_token.split(text, concurrent=False):
             if part in self._added:
-                packed.append(array("i", [self._added[part]]).tobytes())
+                packed.append(self._added[part])
             else:
-                packed.extend(map(memory.__getitem__, self._pieces(part, concurrent=False)))
+                packed.extend(map(self._encodings.__getitem__, self._pieces(part)))
         return np.frombuffer(b"".join(packed), np.int32)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        spelled, lengths, compatible = piece.encode().decode("latin-1"), self._lengths, self._compatible
-        last_tokens, n_settled = [], 0
-        for end, token in self._suffixes.iter(spelled):
-            if end == n_settled:
-                before = end - lengths[token]
-                if before < 0 or compatible(last_tokens[before], token):
-                    last_tokens.append(token)
-                    n_settled += 1
-        ids, end = array("i"), len(spelled) - 1
-        while end >= 0:
-            ids.append(last_tokens[end])
-            end -= lengths[ids[-1]]
-        return ids[::-1].tobytes()
+    def _pieces(self, text: str) -> list[str]:
+        if text.isascii() or self._unknown_letters.isdisjoint(text):
+            return self._piece.findall(text, concurrent=False)
+        masked = "".join("!" if character in self._unknown_letters else character for character in text)
+        bounds = accumulate(map(len, self._piece.findall(masked)), initial=0)
+        return [text[start:stop] for start, stop in pairwise(bounds)]
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
@@ -174,8 +191,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text"
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for encoded in Encoder(vocabulary).encode_batches(texts.to_pylist() for texts in batches):
-            yield list_array(encoded, np.int32)
+        encoder = Encoder(vocabulary)
+        for texts in batches:
+            yield list_array([encoder.encode(text) for text in texts.to_pylist()], np.int32)
 
     return docs.withColumn(ids_col, encode(text_of(text_col)))
 
