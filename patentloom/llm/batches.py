@@ -52,6 +52,12 @@ def _hash_pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mixed * _ODD_MULTIPLIERS[1]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in rising order."""
+    ordered = np.sort(values)
+    return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
+
+
 def list_array(lists: list[np.ndarray], dtype: type) -> pa.ListArray:
     """An Arrow list column from one array per row, whose bits are read as ``dtype``."""
     offsets = pa.array(np.cumsum([0, *map(len, lists)]), pa.int32())

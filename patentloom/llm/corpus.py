@@ -8,6 +8,8 @@ from patentloom.llm.bpe import Vocabulary, load_vocabulary
 from patentloom.llm.settings import corpus_session
 from patentloom.operators.parallel import spread
 
+SURROGATE_KEY_SETTING = "spark.patentloom.surrogate.secret"
+
 
 class Corpus:
     """Read-only access to a corpus folder."""
@@ -40,3 +42,8 @@ class Corpus:
 def default_vocabulary(folder: str | None = None) -> Vocabulary:
     """The byte-level tokenizer of 50,257 ids in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The key for surrogates. The default is public and only fit for trials; set your own for real personal data."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, "patentloom trial").encode()

@@ -67,7 +67,8 @@ def _votes(words: DataFrame, templates: Sequence[Template], k: int) -> DataFrame
         grams += [(*about, at, tokens[at : at + k]) for at in range(max(len(tokens) - k + 1, 1)) if tokens]
     index = small_table(words.sparkSession, grams, _INDEX).withColumn("hash", F.xxhash64("gram"))
     windows = rolling_windows(words, "words", sorted({len(gram) for *_, gram in grams}))
-    hashed = windows.select("doc", "start", F.xxhash64(in_window("words")).alias("hash"), in_window("words").alias("seen"))
+    seen = in_window("words")
+    hashed = windows.select("doc", "start", F.xxhash64(seen).alias("hash"), seen.alias("seen"))
     return hashed.join(F.broadcast(index) if len(grams) <= _BROADCAST_GRAMS else index, "hash")
 
 

@@ -1,22 +1,40 @@
 """Named queries over a corpus folder. Each applies one operator to a whole table, and returns a row per input row."""
 
 import hashlib
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.llm.bpe import decode_ids, encode_texts
-from patentloom.llm.columns import text_of
-from patentloom.llm.corpus import Corpus, default_vocabulary
+from patentloom.llm.columns import find_all, text_of
+from patentloom.llm.corpus import Corpus, default_vocabulary, surrogate_key
+from patentloom.llm.decontamination import find_contamination
 from patentloom.llm.language_id import identify_languages, learn_languages
 from patentloom.llm.license_templates import BASE_PHRASES, STANDARD_TEMPLATES
 from patentloom.llm.licenses import LICENSE_WORD, scan_licenses
+from patentloom.llm.near_dedup import group_near_copies
+from patentloom.llm.pii import pseudonymise
+from patentloom.llm.quality_classifier import select_like_labelled
 from patentloom.llm.quality_rules import apply_cascade, base_rules, plan_cascade, standard_rules, text_measures
+from patentloom.llm.substring_dedup import remove_repeated_spans
+from patentloom.llm.tile_links import Similarity
 from patentloom.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls
 from patentloom.session import small_table
 
-URL_RULES = [("net", "/", BLOCK), ("example.net", "/en/", ALLOW), ("example.com", "/de/", BLOCK), ("org", "/fr/", ALLOW)]
+#: The host, path and verdict of each rule that ``url_verdicts`` applies.
+URL_RULES = [
+    ("net", "/", BLOCK),
+    ("example.net", "/en/", ALLOW),
+    ("example.com", "/de/", BLOCK),
+    ("org", "/fr/", ALLOW),
+]
+
+
+def reference_sql(query: str) -> str:
+    """A DuckDB statement, over views named after the corpus's tables, that must give the same rows as a query."""
+    return (files(__package__) / "sql" / f"{query}.sql").read_text(encoding="utf-8")
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +56,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return guessed.select("doc_id", "held_out", "lang_pred", "score", _listed(F.map_keys("lang_shares")).alias("langs"))
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and how much of the most complete one."""
+    corpus = Corpus(spark, folder)
+    return find_contamination(corpus.texts(), corpus.benchmark()).select(
+        "doc_id",
+        "contaminated",
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.coalesce(F.array_max("leaks.coverage"), F.lit(0.0)).alias("coverage"),
+        F.array_contains("leaks.reparameterised", True).alias("reparameterised"),
+    )
+
+
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and the SHA-256 of its ids and of the text that they decode to."""
 
@@ -54,6 +85,33 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data and secrets, their number, and their kinds."""
+    rewritten = pseudonymise(Corpus(spark, folder).texts(), surrogate_key(spark))
+    n_entities = F.size("entities").cast("long").alias("n_entities")
+    return rewritten.select("doc_id", "text", n_entities, _listed(F.col("entities.kind")).alias("kinds"))
+
+
+def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to 50-word windows of earlier documents, and a digest of those it keeps."""
+    shortened = remove_repeated_spans(Corpus(spark, folder).texts()).withColumn("words", find_all(text_of("text")))
+    n_words = (F.size("words") + F.col("n_removed")).alias("n_words")
+    kept_sha256 = F.sha2(F.array_join("words", " "), 256).alias("kept_sha256")
+    return shortened.select("doc_id", n_words, "n_removed", kept_sha256)
+
+
+def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's importance weight against the documents labelled as good, and whether it is drawn."""
+    corpus = Corpus(spark, folder)
+    return select_like_labelled(corpus.texts(), corpus.labels()).select("doc_id", "log_weight", "kept")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by word pairs and a similarity of 0.8, and whether it is the first."""
+    grouped = group_near_copies(Corpus(spark, folder).texts(), Similarity(shingle_words=2))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document names one of the three base licenses, all licenses found in it, and the best score."""
     n_words = F.regexp_count(text_of("text"), F.lit(LICENSE_WORD)).cast("long")
