@@ -7,41 +7,53 @@ out by array expressions within the patent's own row, with no join and no iterat
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.functions.text import strip
+from patentloom.functions.text import ANY_WHITESPACE, strip
 from patentloom.operators.stored import current_records
 
-# "2. " starts a claim, also when glued to the one before, as on Dutch pages. "claim 2. " and "FIG. 2. " do not.
-_LABEL = r"([0-9]{1,4}) ?\.\s"
-_BEFORE_LABEL = rf"(?i)(?={_LABEL})(?<![0-9]|claim |claims |fig\. |figure )"
-_REFERENCE = r"(?i)\bclaims?\s++([0-9]{1,4}+(?:(?:\s*+(?:,|or|and|to|through|-|–))++\s*+[0-9]{1,4}+)*+)"
-_SPAN = r"(?i)([0-9]++)(?:\s*+(?:to|through|-|–)\s*+([0-9]++))?"
-_ALL_EARLIER = r"(?i)\b(?:preceding|previous|foregoing)\s+claims?\b"
+_SPACE = f"{ANY_WHITESPACE}*+"
+# "2. The" and "1-3. (canceled)" are labels, also when glued to the claim before, as on Dutch pages.
+# "claim 2. The" and "FIG. 2. The" are not.
+_LABEL = rf"([0-9]{{1,9}})(?:-([0-9]{{1,9}}))?\.{ANY_WHITESPACE}++(?=[A-Z(])"
+_BEFORE_LABEL = rf"(?={_LABEL})(?<![0-9-]|(?i:claim |claims |fig\. |figure ))"
+_SENTENCE_ENDS = ("", ".", ":", ")")
+#: A wider range is a span of quantities or serial numbers, and stays in the text of the claim around it.
+_WIDEST_LABEL = 10_000
+
+_THROUGH = rf"{_SPACE}(?:to|through|-|–){_SPACE}"
+_SPAN = rf"([0-9]++)(?:{_THROUGH}([0-9]++))?+"
+_JOINER = rf"(?:{_SPACE}(?:[,/]|(?:and|or)(?![a-z])))++{_SPACE}"
+_NAMED = rf"claims?{_SPACE}{_SPAN}(?:{_JOINER}{_SPAN})*+"
+_EARLIER = rf"(?:preceding|previous|foregoing){ANY_WHITESPACE}++claim"
+_REFERENCE = rf"(?i)(?<![a-z])(?:{_NAMED}|(?:the{ANY_WHITESPACE}++)?{_EARLIER}s?+(?![a-z]|{_SPACE}[0-9]))"
 
 
 def claim_trees(patents: DataFrame) -> DataFrame:
-    """One row per claim of each patent's current record.
+    """``split_claims`` for each patent's current record."""
+    return split_claims(current_records(patents, "claims"), "publication_number")
+
+
+def split_claims(texts: DataFrame, *keys: str) -> DataFrame:
+    """One row per claim in the column ``claims``, with the given key columns.
 
     ``depends_on`` lists the earlier claims that it refers to, and ``parent_claim`` is the first of them.
     Following parents leads to the independent ``root_claim`` in ``depth`` steps. References to later or
-    absent claims are ignored, so there are no cycles. A text without numbers is a single claim.
+    absent claims are ignored, so there are no cycles. Every number of a range label such as ``1-3. (canceled)``
+    is a claim with that text, and a text without labels is a single claim.
     """
     claims = F.col("claims")
     rows = (
-        current_records(patents, "claims")
-        .where(strip(claims) != "")
-        .select("publication_number", F.split(claims, _BEFORE_LABEL).alias("pieces"))
-        .withColumn(
-            "labels", F.transform("pieces", lambda piece: F.regexp_extract(piece, rf"\A{_LABEL}", 1).try_cast("int"))
-        )
+        texts.where(strip(claims) != "")
+        .select(*keys, F.split(claims, _BEFORE_LABEL).alias("pieces"))
+        .withColumn("labels", _labels(F.col("pieces")))
         .withColumn("starts", _claim_starts(F.col("labels")))
-        .select("publication_number", _claims(F.col("pieces"), F.col("starts")).alias("claims"))
+        .select(*keys, _claims(F.col("pieces"), F.col("starts")).alias("claims"))
         .withColumn("numbers", claims["claim_no"])
         .withColumn("depends_on", F.transform(claims, lambda claim: _references(claim, F.col("numbers"))))
         .withColumn("place", _places(F.col("numbers"), F.col("depends_on")))
-        .select("publication_number", F.inline_outer(F.arrays_zip("claims", "depends_on", "place")))
+        .select(*keys, F.inline_outer(F.arrays_zip("claims", "depends_on", "place")))
     )
     return rows.select(
-        "publication_number",
+        *keys,
         "claims.claim_no",
         (F.size("depends_on") == 0).alias("is_independent"),
         F.get("depends_on", 0).alias("parent_claim"),
@@ -52,40 +64,81 @@ def claim_trees(patents: DataFrame) -> DataFrame:
     )
 
 
+def _labels(pieces: Column) -> Column:
+    """Everything that looks like a label: its numbers, its piece, and whether a sentence ends before it."""
+
+    def label(piece: Column, at: Column) -> Column:
+        first, last = (F.regexp_extract(piece, rf"\A{_LABEL}", group).try_cast("int") for group in (1, 2))
+        ending = F.right(F.coalesce(strip(F.get(pieces, at - 1)), F.lit("")), F.lit(1))
+        return F.struct(
+            first.alias("first"),
+            F.coalesce(last, first).alias("last"),
+            at.alias("at"),
+            ending.isin(*_SENTENCE_ENDS).alias("stands_apart"),
+        )
+
+    found = F.transform(pieces, label)
+    return F.filter(found, lambda label: (label["last"] - label["first"]).between(0, _WIDEST_LABEL))
+
+
 def _claim_starts(labels: Column) -> Column:
-    """The pieces that start a claim: numbers must rise, and may skip one only if it does not follow later."""
+    """The labels that start a claim, as opposed to numbers that happen to end a sentence.
+
+    The next number in turn does, unless it comes again in a better place. A higher one does if the next number never
+    comes, and if it stands apart from the sentence before it or the numbering goes on from it.
+    """
+
+    def consider(starts: Column, label: Column) -> Column:
+        def follows(number: Column, apart: bool) -> Column:
+            def fits(other: Column) -> Column:
+                return (other["first"] == number) & (other["at"] > label["at"]) & (other["stands_apart"] | (not apart))
+
+            return F.exists(labels, fits)
 
-    def consider(starts: Column, piece: Column) -> Column:
-        expected = F.coalesce(F.try_element_at(starts, F.lit(-1))["claim_no"], F.lit(0)) + 1
-        comes_later = F.array_position(F.slice(labels, piece["at"] + 1, F.size(labels)), expected) > 0
-        is_start = (piece["claim_no"] == expected) | ((piece["claim_no"] > expected) & ~comes_later)
-        return F.when(is_start, F.array_append(starts, piece)).otherwise(starts)
+        expected = F.coalesce(F.try_element_at(starts, F.lit(-1))["last"], F.lit(0)) + 1
+        is_next = (label["first"] == expected) & (label["stands_apart"] | ~follows(expected, True))
+        is_credible = label["stands_apart"] | follows(label["last"] + 1, False)
+        skips = (label["first"] > expected) & is_credible & ~follows(expected, False)
+        return F.when(is_next | skips, F.array_append(starts, label)).otherwise(starts)
 
-    pieces = F.transform(labels, lambda label, at: F.struct(label.alias("claim_no"), at.alias("at")))
-    return F.aggregate(pieces, F.array().cast("array<struct<claim_no: int, at: int>>"), consider)
+    return F.aggregate(labels, F.slice(labels, 1, 0), consider)
 
 
 def _claims(pieces: Column, starts: Column) -> Column:
-    def claim(start: Column, index: Column) -> Column:
+    def claim(number: Column, text: Column) -> Column:
+        return F.struct(number.alias("claim_no"), strip(text).alias("claim_text"))
+
+    def labelled(start: Column, index: Column) -> Column:
         end = F.coalesce(F.get(starts, index + 1)["at"], F.size(pieces))
-        text = F.array_join(F.slice(pieces, start["at"] + 1, end - start["at"]), "")
-        return F.struct(
-            start["claim_no"].alias("claim_no"), strip(F.regexp_replace(text, rf"\A{_LABEL}", "")).alias("claim_text")
-        )
+        written = F.array_join(F.slice(pieces, start["at"] + 1, end - start["at"]), "")
+        text = F.regexp_replace(written, rf"\A{_LABEL}", "")
+        return F.transform(F.sequence(start["first"], start["last"]), lambda number: claim(number, text))
 
-    only_claim = F.array(F.struct(F.lit(1).alias("claim_no"), F.lit(0).alias("at")))
-    return F.transform(F.when(F.size(starts) > 0, starts).otherwise(only_claim), claim)
+    only_claim = F.array(claim(F.lit(1), F.array_join(pieces, "")))
+    return F.when(F.size(starts) > 0, F.flatten(F.transform(starts, labelled))).otherwise(only_claim)
 
 
 def _references(claim: Column, numbers: Column) -> Column:
-    def expand(span: Column) -> Column:
-        first, last = (F.regexp_extract(span, _SPAN, group).try_cast("int") for group in (1, 2))
-        return F.sequence(first, F.coalesce(last, first))
-
-    mentions = F.array_join(F.regexp_extract_all(claim["claim_text"], F.lit(_REFERENCE), 1), ",")
-    named = F.array_intersect(F.flatten(F.transform(F.regexp_extract_all(mentions, F.lit(_SPAN), 0), expand)), numbers)
-    meant = F.when(claim["claim_text"].rlike(_ALL_EARLIER), numbers).otherwise(named)
-    return F.filter(meant, lambda number: number < claim["claim_no"])
+    """The earlier claims that a claim names, in the order in which it does."""
+    own = claim["claim_no"]
+
+    def between(first: Column, last: Column) -> Column:
+        return F.struct(first.cast("double").alias("first"), F.least(last, own - 1).cast("double").alias("last"))
+
+    def bounds(span: Column) -> Column:
+        first, last = (F.regexp_extract(span, f"(?i){_SPAN}", group).try_cast("double") for group in (1, 2))
+        return between(first, F.coalesce(last, first))
+
+    def spans(reference: Column) -> Column:
+        named = F.transform(F.regexp_extract_all(reference, F.lit(f"(?i){_SPAN}"), 0), bounds)
+        first = F.when(reference.rlike(r"(?is)\Athe.*claim\z"), own - 1).otherwise(0)
+        return F.when(reference.rlike("[0-9]"), named).otherwise(F.array(between(first, own)))
+
+    def members(span: Column) -> Column:
+        return F.filter(numbers, lambda number: number.between(span["first"], span["last"]))
+
+    references = F.regexp_extract_all(claim["claim_text"], F.lit(_REFERENCE), 0)
+    return F.array_distinct(F.flatten(F.transform(F.flatten(F.transform(references, spans)), members)))
 
 
 def _places(numbers: Column, depends_on: Column) -> Column:

@@ -28,6 +28,25 @@ CASES = {
         (23, [], 23, 0, "B of claim 22"),
         (24, [23], 23, 1, "C of claim 24 or claim 23"),
     ],
+    "1. A. 2. B. 3. C. 4. D of the preceding claim. 5. E of any preceding claim 2 to 3. 6. F of the previous claims.": [
+        (1, [], 1, 0, "A."),
+        (2, [], 2, 0, "B."),
+        (3, [], 3, 0, "C."),
+        (4, [3], 3, 1, "D of the preceding claim."),
+        (5, [2, 3], 2, 1, "E of any preceding claim 2 to 3."),
+        (6, [1, 2, 3, 4, 5], 1, 1, "F of the previous claims."),
+    ],
+    "1. A pump sold since 1999. It is red.": [(1, [], 1, 0, "A pump sold since 1999. It is red.")],
+    "1. A ratio of 2. 2. The pump of size 3. It is red. 3. A disclaimer 1 of claims 2 to 1 and/or 99999999999.": [
+        (1, [], 1, 0, "A ratio of 2."),
+        (2, [], 2, 0, "The pump of size 3. It is red."),
+        (3, [], 3, 0, "A disclaimer 1 of claims 2 to 1 and/or 99999999999."),
+    ],
+    "1-3. (canceled) 4. A pump. 12345. The pump of claim 4.": [
+        *((number, [], number, 0, "(canceled)") for number in (1, 2, 3)),
+        (4, [], 4, 0, "A pump."),
+        (12345, [4], 4, 1, "The pump of claim 4."),
+    ],
     "The ornamental design as shown.": [(1, [], 1, 0, "The ornamental design as shown.")],
     " \n": [],
     None: [],
