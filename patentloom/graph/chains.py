@@ -1,35 +1,40 @@
 """Chains of ever older prior art: how long they get, and which citations they run through.
 
 Both are dynamic programmes over a graph that dates make acyclic. Advancing one edge per Spark job would
-pass over all edges as often as the longest chain is long. Instead time is cut into bands, which are settled
-in order. Most edges enter a band from an earlier one and take one distributed join. Only the edges with both
-ends inside a band are walked in a task, and the bands are cut from a count of the edges so that these never
-exceed a fixed budget. Such bands always exist, since no edge lies within a single day. Every edge is used
-once, and the number of jobs does not depend on the length of the chains.
+take as many jobs as the longest chain is long. Instead time is cut into bands, which are settled in order.
+Most edges lead from one band to a later one, and a band sends its new values along them once. The few edges
+inside a band fall into connected pieces, which are walked in parallel. Bands are narrowed until no piece exceeds
+a fixed budget, which always succeeds since no edge lies within a single day. Every edge is used once, and the
+number of jobs does not depend on the length of the chains.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from patentloom.graph.components import connected_groups
 from patentloom.graph.edges import citation_edges
 from patentloom.operators.links import document_dates
-from patentloom.persistence.scratch import GrowingTable, materialize, materialize_measured
-from patentloom.session import concurrently
+from patentloom.persistence.scratch import GrowingTable, materialize, materialize_alone, materialize_measured
+from patentloom.session import concurrently, parallelism
 
-#: The most edges that one task may walk, and the largest share of all edges.
+#: The most edges in one connected piece, and the largest share of all edges inside one band.
 MAX_TASK_EDGES = 1_000_000
-MAX_TASK_SHARE = 0.2
+MAX_BAND_SHARE = 0.2
 
-#: Dates are numbered within 2^23 days, which hold the years 1 to 9999 both forwards and mirrored.
+#: Dates are numbered within 2^23 days, which hold the years 1 to 9999.
 _DAY_BITS = 23
 #: Logarithms of path counts are summed in brackets of this width, inside which ``exp`` cannot overflow.
 _BRACKET = 500.0
 _VALUES = "node bigint, value double"
+_ROWS_PER_BATCH = 10_000
 
 
 def dated_graph(all_links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -50,7 +55,7 @@ def dated_graph(all_links: DataFrame) -> tuple[DataFrame, DataFrame]:
 def chain_depths(all_links: DataFrame, max_task_edges: int = MAX_TASK_EDGES) -> DataFrame:
     """For each document of a dated edge, the ``depth`` of the longest chain of prior art behind it."""
     documents, edges = dated_graph(all_links)
-    values = _sweep(_steps(edges, "cited", "citing", 1), _LONGEST_PATH, max_task_edges)
+    values = _sweep(_banded(edges, max_task_edges), "cited", "citing", _LONGEST_PATH)
     known = values.unionByName(edges.select(F.col("cited_node").alias("node"), F.lit(0.0).alias("value")))
     depths = known.groupBy("node").agg(F.max("value").cast("int").alias("depth"))
     return documents.join(depths, "node").drop("node")
@@ -63,10 +68,11 @@ def main_path_weights(all_links: DataFrame, max_task_edges: int = MAX_TASK_EDGES
     go on from the cited end. Counts grow exponentially with chain length, so they are kept as logarithms.
     """
     _, edges = dated_graph(all_links)
+    banded = _banded(edges, max_task_edges)
     leading, following = concurrently(
         edges.sparkSession,
-        lambda: materialize(_total_counts(_sweep(_steps(edges, "citing", "cited", -1), _PATH_COUNT, max_task_edges))),
-        lambda: materialize(_total_counts(_sweep(_steps(edges, "cited", "citing", 1), _PATH_COUNT, max_task_edges))),
+        lambda: materialize(_total_counts(_sweep(banded, "citing", "cited", _PATH_COUNT))),
+        lambda: materialize(_total_counts(_sweep(banded, "cited", "citing", _PATH_COUNT))),
     )
     counted = edges.join(leading.toDF("citing_node", "leading"), "citing_node", "left")
     counted = counted.join(following.toDF("cited_node", "following"), "cited_node", "left")
@@ -85,14 +91,18 @@ class _Recurrence(NamedTuple):
 
     step: float
     combine: Callable[[float, float], float]
-    #: The same on a table of ``node`` and ``value``. It may leave a node a few rows, still to be combined.
+    #: The same on the ``value`` of rows that are otherwise equal. It may leave a few, still to be combined.
     reduce: Callable[[DataFrame], DataFrame]
 
 
+def _by_node(values: DataFrame) -> GroupedData:
+    return values.groupBy(*values.drop("value").columns)
+
+
 def _sum_counts(values: DataFrame) -> DataFrame:
     bracketed = values.withColumn("floor", F.floor(F.col("value") / _BRACKET) * _BRACKET)
     summed = F.col("floor") + F.log(F.sum(F.exp(F.col("value") - F.col("floor"))))
-    return bracketed.groupBy("node", "floor").agg(summed.alias("value")).drop("floor")
+    return _by_node(bracketed).agg(summed.alias("value")).drop("floor")
 
 
 def _total_counts(values: DataFrame) -> DataFrame:
@@ -103,47 +113,82 @@ def _total_counts(values: DataFrame) -> DataFrame:
     return brackets.select("node", (F.col("most") + F.log(rest)).alias("value"))
 
 
-_LONGEST_PATH = _Recurrence(1.0, max, lambda values: values.groupBy("node").agg(F.max("value").alias("value")))
+_LONGEST_PATH = _Recurrence(1.0, max, lambda values: _by_node(values).agg(F.max("value").alias("value")))
 _PATH_COUNT = _Recurrence(0.0, np.logaddexp, _sum_counts)
 
 
-def _steps(edges: DataFrame, source: str, target: str, direction: int) -> DataFrame:
-    """The edges as steps from ``source`` to ``node``, with day numbers that rise along every step."""
+class _Banded(NamedTuple):
+    #: The first day of each band, by which it is known.
+    bands: list[int]
+    #: ``<end>_node``, ``<end>_day`` and ``<end>_band`` of both ends of the edges that lead to another band.
+    crossing: DataFrame
+    #: The same of the edges inside a band, with their connected ``piece``.
+    inner: DataFrame
 
-    def day(end: str) -> Column:
-        return F.unix_date(f"{end}_date") * direction + (1 << (_DAY_BITS - 1))
 
-    return edges.select(
-        F.col(f"{source}_node").alias("source"),
-        day(source).alias("source_day"),
-        F.col(f"{target}_node").alias("node"),
-        day(target).alias("day"),
-    )
+def _banded(edges: DataFrame, max_task_edges: int) -> _Banded:
+    """Cut time into bands that hold as many edges as all tasks together may walk, or fewer if a piece is too large."""
+    spark, ends = edges.sparkSession, ("citing", "cited")
+    days = [(F.unix_date(f"{end}_date") + (1 << (_DAY_BITS - 1))).alias(f"{end}_day") for end in ends]
+    edges = edges.select("citing_node", "cited_node", *days)
+    budget = min(max_task_edges * parallelism(spark), MAX_BAND_SHARE * edges.count())
+    is_inner = F.col("citing_band") == F.col("cited_band")
+    while True:
+        bands = _bands(edges, budget)
+        placed = edges.withColumns({f"{end}_band": _band_of(F.col(f"{end}_day"), bands) for end in ends})
+        inner = materialize_alone(spark, partial(_with_pieces, placed.where(is_inner)))
+        if budget <= max_task_edges or inner.groupBy("piece").count().where(F.col("count") > max_task_edges).isEmpty():
+            return _Banded(bands, placed.where(~is_inner), inner)
+        budget = max(budget / 4, max_task_edges)
 
 
-def _sweep(steps: DataFrame, recurrence: _Recurrence, max_task_edges: int) -> DataFrame:
-    """Rows of ``node`` and ``value`` that combine to the value of each node that has a predecessor."""
-    # Sorted by day, the files let each band skip the steps of all others.
-    in_order = steps.orderBy("day", "node", "source")
-    bands, by_day = concurrently(
-        steps.sparkSession, lambda: _bands(steps, max_task_edges), lambda: materialize(in_order)
-    )
-    settled = GrowingTable(steps.select("node", F.lit(0.0).alias("value")).limit(0))
-    for first_day, last_day in bands:
-        arriving = by_day.where(F.col("day").between(first_day, last_day))
-        is_inner = F.col("source_day") >= first_day
-        entering = arriving.where(~is_inner).join(settled.whole().toDF("source", "value"), "source", "left")
-        seeds = recurrence.reduce(entering.select("node", (F.zeroifnull("value") + recurrence.step).alias("value")))
-        settled.append(seeds.unionByName(_walk(arriving.where(is_inner), seeds, recurrence)))
+def _band_of(day: Column, bands: list[int]) -> Column:
+    if len(bands) == 1:
+        return F.lit(bands[0])
+    earlier, later = bands[: len(bands) // 2], bands[len(bands) // 2 :]
+    return F.when(day < later[0], _band_of(day, earlier)).otherwise(_band_of(day, later))
+
+
+def _with_pieces(inner: DataFrame) -> DataFrame:
+    pieces = connected_groups(inner.select("citing_node", "cited_node")).toDF("citing_node", "piece")
+    return inner.join(pieces, "citing_node").sortWithinPartitions("citing_band")
+
+
+def _sweep(graph: _Banded, source: str, target: str, recurrence: _Recurrence) -> DataFrame:
+    """Rows of ``node`` and ``value`` that combine to the value of each node that has a predecessor.
+
+    A band reads only what was sent to it, and joins only its own values to the edges that leave it. Everything is
+    written in the order of the bands, so that each can skip the data of the others.
+    """
+    step = F.col(f"{source}_node").alias("source"), F.col(f"{target}_node").alias("node")
+    crossing = materialize(graph.crossing.orderBy(f"{source}_band", f"{source}_node", f"{target}_node"))
+    nothing = crossing.select(F.lit(0).alias("band"), step[1], F.lit(0.0).alias("value")).limit(0)
+    sent, settled = GrowingTable(nothing), GrowingTable(nothing.drop("band"))
+    in_order = sorted(graph.bands, reverse=source == "citing")
+    for band in in_order:
+        starts_here = F.col(f"{source}_band") == band
+        received = recurrence.reduce(sent.whole().where(F.col("band") == band).drop("band"))
+        inner = graph.inner.where(starts_here).select(*step, "piece", _progress(source, target))
+        settled.append(received.unionByName(_walk(inner, received, recurrence)))
+        if band != in_order[-1]:
+            leaving = crossing.where(starts_here).select(*step, F.col(f"{target}_band").alias("band"))
+            valued = leaving.join(settled.newest().toDF("source", "value"), "source", "left")
+            news = valued.select("band", "node", (F.zeroifnull("value") + recurrence.step).alias("value"))
+            sent.append(recurrence.reduce(news).sortWithinPartitions("band"))
     return settled.whole()
 
 
-def _bands(steps: DataFrame, max_task_edges: int) -> list[tuple[int, int]]:
-    """First and last day of each band, found by halving the calendar until no part holds too many steps.
+def _progress(source: str, target: str) -> Column:
+    """A ``day`` number that rises along every step."""
+    return (F.col(f"{target}_day") * (-1 if source == "citing" else 1)).alias("day")
 
-    Only the spans that are too full are collected, and each of those stands for a whole budget of steps.
+
+def _bands(edges: DataFrame, budget: float) -> list[int]:
+    """The first day of each band, found by halving the calendar until no part holds more edges than the budget.
+
+    Only the spans that are too full are collected, and each of those stands for a whole budget of edges.
     """
-    budget = min(max_task_edges, MAX_TASK_SHARE * steps.count())
+    steps = edges.select(F.col("citing_day").alias("day"), F.col("cited_day").alias("source_day"))
     # A step lies inside an aligned span of 2^k days if its two day numbers differ in their last k bits only.
     differing_bits = F.length(F.bin(F.col("day").bitwiseXOR(F.col("source_day"))))
     spans = (
@@ -159,10 +204,10 @@ def _bands(steps: DataFrame, max_task_edges: int) -> list[tuple[int, int]]:
     )
     too_full = {(span.first_day, span.k): span for span in spans.where(F.col("n_inside") > budget).collect()}
 
-    def cut(first_day: int, k: int) -> Iterator[tuple[int, int]]:
+    def cut(first_day: int, k: int) -> Iterator[int]:
         span = too_full.get((first_day, k))
         if span is None:
-            yield first_day, first_day + (1 << k) - 1
+            yield first_day
             return
         middle = first_day + (1 << (k - 1))
         if span.earliest < middle:
@@ -170,7 +215,8 @@ def _bands(steps: DataFrame, max_task_edges: int) -> list[tuple[int, int]]:
         if span.latest >= middle:
             yield from cut(middle, k - 1)
 
-    return list(cut(0, _DAY_BITS))
+    # A part in which no edge starts adds none to the band before it.
+    return sorted({0, *cut(0, _DAY_BITS)})
 
 
 def _walk(inner: DataFrame, seeds: DataFrame, recurrence: _Recurrence) -> DataFrame:
@@ -178,9 +224,13 @@ def _walk(inner: DataFrame, seeds: DataFrame, recurrence: _Recurrence) -> DataFr
     step, combine = recurrence.step, recurrence.combine
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values, added = {}, {}
-        for batch in batches:
-            for source, node, value in zip(*batch.to_pydict().values()):
+        rows, added = (row for batch in batches for row in zip(*batch.to_pydict().values())), {}
+        for _, piece in groupby(rows, itemgetter(0)):
+            if len(added) >= _ROWS_PER_BATCH:
+                yield pa.record_batch({"node": list(added), "value": list(added.values())})
+                added = {}
+            values = {}
+            for _, source, node, value in piece:
                 if source is not None:
                     value = values.get(source, 0.0) + step
                     added[node] = combine(added[node], value) if node in added else value
@@ -188,10 +238,7 @@ def _walk(inner: DataFrame, seeds: DataFrame, recurrence: _Recurrence) -> DataFr
         if added:
             yield pa.record_batch({"node": list(added), "value": list(added.values())})
 
-    needed = seeds.join(inner.select(F.col("source").alias("node")), "node", "left_semi")
-    in_order = (
-        inner.unionByName(needed, allowMissingColumns=True)
-        .repartition(1)
-        .sortWithinPartitions(F.asc_nulls_first("day"))
-    )
-    return in_order.select("source", "node", "value").mapInArrow(walk, _VALUES)
+    needed = seeds.join(inner.select(F.col("source").alias("node"), "piece").distinct(), "node")
+    by_piece = inner.unionByName(needed, allowMissingColumns=True).repartition("piece")
+    in_order = by_piece.sortWithinPartitions("piece", F.asc_nulls_first("day"))
+    return in_order.select("piece", "source", "node", "value").mapInArrow(walk, _VALUES)

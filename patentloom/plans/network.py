@@ -6,7 +6,7 @@ from patentloom.graph import chains, communities, components, reach, relatedness
 from patentloom.graph.edges import citation_edges, edge_table
 from patentloom.graph.pagerank import pagerank
 from patentloom.operators.links import directed_links
-from patentloom.persistence.scratch import save
+from patentloom.persistence.scratch import materialize_alone, save
 from patentloom.schemas import BACKWARD, FORWARD
 from patentloom.sources.crawl import Crawl
 
@@ -27,38 +27,38 @@ def build_citation_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 def citation_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     """The influence of every document, as its PageRank after 20 iterations."""
-    return pagerank(edges_of(Crawl(spark, folder)))
+    return materialize_alone(spark, lambda: pagerank(edges_of(Crawl(spark, folder))))
 
 
 def citation_components(spark: SparkSession, folder: str) -> DataFrame:
     """The connected group of every document. Small groups are isolated technology islands."""
-    return components.citation_components(edges_of(Crawl(spark, folder)))
+    return materialize_alone(spark, lambda: components.citation_components(edges_of(Crawl(spark, folder))))
 
 
 def technology_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that cite mostly among themselves."""
-    return communities.technology_communities(edges_of(Crawl(spark, folder)))
+    return materialize_alone(spark, lambda: communities.technology_communities(edges_of(Crawl(spark, folder))))
 
 
 def citation_generations(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Everything that builds on a landmark patent, by default the most cited one, generation by generation."""
-    return reach.citation_generations(edges_of(Crawl(spark, folder)), root)
+    return materialize_alone(spark, lambda: reach.citation_generations(edges_of(Crawl(spark, folder)), root))
 
 
 def approx_indirect_citers(spark: SparkSession, folder: str) -> DataFrame:
     """About how many documents build on each document within three citation steps."""
-    estimates = reach.approx_indirect_citers(edges_of(Crawl(spark, folder)), steps=3)
+    estimates = materialize_alone(spark, lambda: reach.approx_indirect_citers(edges_of(Crawl(spark, folder)), steps=3))
     return estimates.withColumnRenamed("n_within", "n_within_three")
 
 
 def citation_chain_depth(spark: SparkSession, folder: str) -> DataFrame:
     """How cumulative each invention is: the longest chain of ever older prior art behind it."""
-    return chains.chain_depths(links_of(Crawl(spark, folder)))
+    return materialize_alone(spark, lambda: chains.chain_depths(links_of(Crawl(spark, folder))))
 
 
 def citation_main_path(spark: SparkSession, folder: str) -> DataFrame:
     """Each citation's share of all citation chains, the basis for tracing a technology's main path."""
-    return chains.main_path_weights(links_of(Crawl(spark, folder)))
+    return materialize_alone(spark, lambda: chains.main_path_weights(links_of(Crawl(spark, folder))))
 
 
 def co_citation_pairs(spark: SparkSession, folder: str) -> DataFrame:
