@@ -1,9 +1,11 @@
 """Predicting who raised a citation, and how often a patent is cited."""
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, FeatureHasher
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,16 +58,16 @@ def fit_examiner_model(backward: DataFrame, worklist_us: DataFrame) -> Fit:
     counts = examples.where(~held_out).groupBy(label, "traits").agg(F.count("*").cast("double").alias("weight"))
     # Half an example of each kind keeps the model defined when the links have one label only, or none.
     prior = small_table(backward.sparkSession, [(0.0, ["prior"], 0.5), (1.0, ["prior"], 0.5)], counts.schema)
+    counts = materialize(counts.unionByName(prior))
+    n_traits = counts.select(F.explode("traits")).distinct().count()
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=1_000),
-        GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", predictionCol="probability", regParam=0.01, tol=1e-3
-        ),
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=n_traits),
+        LogisticRegression(weightCol="weight", regParam=0.001, standardization=False, tol=1e-4),
     ]
-    model = Pipeline(stages=stages).fit(materialize(counts.unionByName(prior)))
+    model = Pipeline(stages=stages).fit(counts)
 
     scored = model.transform(examples.where(held_out))
-    scored = scored.select(*shown, F.round("probability", _DIGITS).alias("probability"))
+    scored = scored.select(*shown, F.round(vector_to_array("probability")[1], _DIGITS).alias("probability"))
     scored, found = materialize_measured(scored, n_held_out=F.count("*"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     area = evaluator.evaluate(scored.select(label, "probability")) if found["n_held_out"] else None
