@@ -4,14 +4,17 @@ Every command is a library function, and its options are that function's paramet
 """
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from patentloom.jobs import delivery, ingest, lists, maintenance
+from patentloom.jobs import delivery, imports, ingest, lists, maintenance
+from patentloom.persistence.scratch import materialize, save
 from patentloom.persistence.table_set import ConcurrentWriteError
 from patentloom.plans.catalog import QUERIES
 from patentloom.session import build_session
@@ -35,8 +38,11 @@ JOBS = {
     "ingest-runs": ingest.ingest_runs,
     "rebuild": delivery.rebuild_and_deliver,
     "adopt": maintenance.adopt_tables,
-    "import-databases": maintenance.import_databases,
+    "import-databases": imports.import_databases,
+    "adopt-folder": imports.adopt_working_folder,
     "compact": maintenance.compact_store,
+    "reshard": maintenance.reshard_store,
+    "repair": maintenance.repair_partial_writes,
     "unused-batches": maintenance.unused_batches,
     "upsert": maintenance.upsert_patents,
     "merge-citations": maintenance.merge_forward_citations,
@@ -53,6 +59,16 @@ JOBS = {
     "stream-citations": count_arriving_citations,
 }
 
+#: The jobs that return a report, each with the column that sums it up and the values of it that mean failure.
+REPORTS = {
+    delivery.verify_exports: ("verdict", {"mismatch", "missing_csv"}),
+    delivery.rebuild_and_deliver: ("verdict", {"mismatch", "missing_csv"}),
+    delivery.export_new_shards: ("action", set()),
+    imports.import_databases: ("problem", {"unreadable", "unrecognised"}),
+    imports.adopt_working_folder: ("verdict", {"mismatch", "missing_csv", "unreadable", "unrecognised"}),
+    maintenance.repair_partial_writes: ("table_name", set()),
+}
+
 _OPTION_STYLES = {
     int: {"type": int},
     int | None: {"type": int},
@@ -88,9 +104,7 @@ def _add_command(commands, name: str, function: Callable) -> None:
             f"--{parameter.name.replace('_', '-')}", **need, **_OPTION_STYLES.get(parameter.annotation, {})
         )
     if signature.return_annotation is DataFrame:
-        command.add_argument(
-            "--result", help="write all resulting rows to this new Parquet folder instead of showing some"
-        )
+        command.add_argument("--result", help="write the resulting rows to this new Parquet folder, and print none")
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
@@ -106,13 +120,29 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     except (ValueError, FileNotFoundError, AnalysisException, DeliveryError, ConcurrentWriteError) as error:
         log.error("%s", error)
         return 1
-    if result_path:
-        result.write.parquet(result_path)
-    elif isinstance(result, DataFrame):
-        result.show(100, truncate=60)
+    if isinstance(result, DataFrame):
+        if result_path:
+            result = save(result, result_path)
+        else:
+            result = materialize(result) if function in REPORTS else result
+            _print_all(result)
     elif result is not None:
         print(result)
-    return 0
+    return _sum_up(result, *REPORTS[function]) if function in REPORTS else 0
+
+
+def _print_all(rows: DataFrame) -> None:
+    """Print every row whole, tab-separated. Only one partition at a time is fetched."""
+    table = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    table.writerow(rows.columns)
+    table.writerows(rows.toLocalIterator())
+
+
+def _sum_up(report: DataFrame, column: str, failures: set[str]) -> int:
+    counts = dict(sorted(report.groupBy(column).count().collect()))
+    failed = not failures.isdisjoint(counts)
+    log.log(logging.ERROR if failed else logging.INFO, "rows by %s: %s", column, counts)
+    return int(failed)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -33,6 +33,10 @@ LITERATURE_HEADING = "h3[id=nplCitations]"
 TABLE = "div.responsive-table"
 ROW = "div.tr"
 CELL = "span.td"
+#: The heading of each citation list.
+LIST_HEADINGS = {"backward": BACKWARD_HEADING, "literature": LITERATURE_HEADING, "forward": FORWARD_HEADING}
+#: The cells of a citation row are number, priority date, publication date, assignee and title.
+CITATION_CELLS = 5
 
 _LANDMARKS = frozenset({
     HEAD_TITLE, FOOTER, TITLE, CITED_BY_LINK, CITATIONS_LINK, ABSTRACT, STATUS_LABEL, STATUS_VALUE,
@@ -56,8 +60,8 @@ _MARKUP = re.compile(
              | [!?/][^>]*+>? ))""",
     re.DOTALL | re.VERBOSE | re.ASCII,
 )
-# No character has such a number, and Python refuses to convert thousands of digits.
-_HUGE_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
+# Python refuses to convert thousands of digits. Eight significant ones already show that no character is meant.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _TAG_NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?|(/>)""", re.ASCII)
 _OPENS, _CLOSES, _STANDS_ALONE = range(3)
@@ -84,7 +88,7 @@ class _TagMeanings(dict):
 
 def _start_tag(name: str, rest: str) -> tuple[int, str, tuple[str, ...]]:
     found = _ATTRIBUTE.findall(rest)
-    attributes = {key.lower(): unescape(double or single or bare) for key, double, single, bare, _ in found}
+    attributes = {key.lower(): _decoded(double or single or bare) for key, double, single, bare, _ in found}
     classes = attributes.get("class", "").split()
     attributes["class"] = " ".join(classes)
     tests = [f".{token}" for token in classes] + [f"[{key}={value}]" for key, value in attributes.items()]
@@ -96,6 +100,10 @@ def _start_tag(name: str, rest: str) -> tuple[int, str, tuple[str, ...]]:
 _MEANINGS = _TagMeanings()
 
 
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _text_node(text: str) -> str:
     if text.strip(_ASCII_SPACE):
         return text
@@ -143,9 +151,9 @@ class Page:
 
     def __init__(self, html: str, is_dutch: bool):
         self.is_dutch = is_dutch
-        pieces = _MARKUP.split(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+        pieces = _MARKUP.split(html)
         self._tags = pieces[1::2]
-        self._texts = [_text_node(unescape(text)) if "&" in text or text.isspace() else text for text in pieces[2::2]]
+        self._texts = [_text_node(_decoded(text)) if "&" in text or text.isspace() else text for text in pieces[2::2]]
         self._starts, self._ends = _index(self._tags)
 
     def has(self, landmark: str) -> bool:
@@ -193,18 +201,29 @@ class Page:
         parts = self.inside(self.first(nl_container), nl_part)
         return ["".join(map(self.own_text, self.inside(part, TRANSLATION)[:1])) for part in parts]
 
-    def table(self, heading: str) -> dict | None:
-        """The rows of the first table after a heading, with ``rows`` None if no table follows."""
+    def table(self, heading: str) -> int | None:
+        """The first table after a heading."""
+        return self.first(TABLE, after=self.first(heading)) if self.has(heading) else None
+
+    def lacks_table(self) -> bool:
+        return any(self.has(heading) and self.table(heading) is None for heading in LIST_HEADINGS.values())
+
+    def short_rows(self) -> list[str]:
+        """The texts of the rows in both citation tables that have too few cells to be an entry."""
+        rows = [row for heading in (BACKWARD_HEADING, FORWARD_HEADING) for row in self.inside(self.table(heading), ROW)]
+        return [self.text(row) for row in rows if len(self.inside(row, CELL)) < CITATION_CELLS]
+
+    def row_texts(self, heading: str) -> list[str] | None:
+        return list(map(self.text, self.inside(self.table(heading), ROW))) if self.has(heading) else None
+
+    def rows_with_cells(self, heading: str) -> list[tuple] | None:
         if not self.has(heading):
             return None
-        table = self.first(TABLE, after=self.first(heading))
-        if table is None:
-            return {"rows": None}
-        rows = self.inside(table, ROW)
-        return {"rows": [(self.text(row), list(map(self.text, self.inside(row, CELL)))) for row in rows]}
+        rows = self.inside(self.table(heading), ROW)
+        return [(self.text(row), list(map(self.text, self.inside(row, CELL)))) for row in rows]
 
 
-_TABLE_TYPE = "struct<rows: array<struct<text: string, cells: array<string>>>>"
+_ROWS_TYPE = "array<struct<text: string, cells: array<string>>>"
 
 #: The Spark type of each fragment, and how it is cut from a page.
 FRAGMENTS = {
@@ -224,7 +243,10 @@ FRAGMENTS = {
     "n_claim_elements": ("int", lambda page: len(page.inside(page.first(CLAIMS_SECTION), NL_CLAIM))),
     "claim_fragments": ("array<string>", lambda page: page.body(US_CLAIMS, CLAIMS_SECTION, NL_CLAIM)),
     "description_fragments": ("array<string>", lambda page: page.body(US_DESCRIPTION, NL_DESCRIPTION, NL_PARAGRAPH)),
-    "backward_table": (_TABLE_TYPE, lambda page: page.table(BACKWARD_HEADING)),
-    "forward_table": (_TABLE_TYPE, lambda page: page.table(FORWARD_HEADING)),
-    "literature_table": (_TABLE_TYPE, lambda page: page.table(LITERATURE_HEADING)),
+    "lacks_table": ("boolean", lambda page: page.lacks_table()),
+    "short_rows": ("array<string>", lambda page: page.short_rows()),
+    "absent_headings": ("array<string>", lambda page: [name for name, at in LIST_HEADINGS.items() if not page.has(at)]),
+    "backward_rows": (_ROWS_TYPE, lambda page: page.rows_with_cells(BACKWARD_HEADING)),
+    "forward_rows": (_ROWS_TYPE, lambda page: page.rows_with_cells(FORWARD_HEADING)),
+    "literature_rows": ("array<string>", lambda page: page.row_texts(LITERATURE_HEADING)),
 }

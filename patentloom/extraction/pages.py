@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from patentloom.extraction.markup import FRAGMENTS, Page
+from patentloom.extraction.markup import CITATION_CELLS, FRAGMENTS, Page
 from patentloom.functions.patents import (
     citation_origin,
     claims_heading_count,
@@ -32,8 +32,6 @@ RECORD_FIELDS = (*PAGE_FIELDS, *CITATION_LISTS.values())
 NOT_FOUND_TITLE = "Error 404"
 #: How the header row and the family divider of a citation table begin.
 _NOT_AN_ENTRY = rf"\A{ANY_WHITESPACE}*+(?:Publication|Family)"
-#: The cells of a citation row are number, priority date, publication date, assignee and title.
-_CITATION_CELLS = 5
 #: Results go back in small slices, so that the JVM cleans one while Python cuts the next.
 _PAGES_PER_SLICE = 256
 
@@ -53,7 +51,7 @@ def classify_captures(captures: DataFrame) -> DataFrame:
 
 
 def parse_pages(captures: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    """Replace ``html`` by ``outcome``, ``reason`` and the given ones of ``RECORD_FIELDS``.
+    """Replace ``html`` by ``outcome``, ``reason`` and the given ones of ``RECORD_FIELDS`` and ``absent_lists``.
 
     ``outcome`` is the first that applies of ``fetch_error``, ``not_found``, ``incomplete``, ``rejected``
     and ``good``. ``reason`` names the first fault of a rejected page. The fields are null unless the page
@@ -112,7 +110,7 @@ def _cut_fragments(captures: DataFrame, names: Sequence[str]) -> DataFrame:
 
 _VERDICT_FRAGMENTS = (
     "head_title", "has_footer", "title", "cited_by_label", "citations_label", "status_text", "has_us_text",
-    "has_claims_section", "backward_table", "forward_table", "literature_table",
+    "has_claims_section", "lacks_table", "short_rows",
 )
 
 
@@ -131,28 +129,18 @@ def _load_failure() -> Column:
 @cache
 def _first_fault() -> Column:
     bad_count = _declared_total(F.col("cited_by_label")).isNull() | _declared_total(F.col("citations_label")).isNull()
-    backward, forward = F.col("backward_table"), F.col("forward_table")
-    no_table = _lacks_table(backward) | _lacks_table(forward) | _lacks_table(F.col("literature_table"))
     return (
         F.when(F.col("title").isNull(), "missing_title")
         .when(bad_count, "bad_count")
         .when(F.col("status_text").isNull(), "missing_status_value")
         .when(~is_dutch(F.col("publication_number")) & ~F.col("has_us_text"), "missing_text")
         .when(~F.col("has_claims_section"), "missing_claims_section")
-        .when(no_table | _has_short_entry(backward) | _has_short_entry(forward), "bad_table")
+        .when(F.col("lacks_table") | F.exists("short_rows", _is_entry), "bad_table")
     )
 
 
-def _lacks_table(table: Column) -> Column:
-    return table.isNotNull() & table["rows"].isNull()
-
-
-def _is_entry(row: Column) -> Column:
-    return ~row["text"].rlike(_NOT_AN_ENTRY)
-
-
-def _has_short_entry(table: Column) -> Column:
-    return F.exists(table["rows"], lambda row: (F.size(row["cells"]) < _CITATION_CELLS) & _is_entry(row))
+def _is_entry(row_text: Column) -> Column:
+    return ~row_text.rlike(_NOT_AN_ENTRY)
 
 
 def _declared_total(label: Column) -> Column:
@@ -163,11 +151,11 @@ def _claim_count(heading: Column, n_elements: Column) -> Column:
     return F.when(is_dutch(F.col("publication_number")), n_elements).otherwise(claims_heading_count(heading))
 
 
-def _citations(table: Column) -> Column:
+def _citations(rows: Column) -> Column:
     """The entries of a citation table. An absent heading gives one placeholder, an empty table nothing."""
 
     def entry(row: Column) -> Column:
-        number, _, published, assignee, title = (F.get(row["cells"], index) for index in range(_CITATION_CELLS))
+        number, _, published, assignee, title = (F.get(row["cells"], index) for index in range(CITATION_CELLS))
         return F.struct(
             compact_citation_number(number).alias("patent_citation"),
             strip(published).alias("publication_date"),
@@ -177,12 +165,12 @@ def _citations(table: Column) -> Column:
         )
 
     placeholder = F.struct(*[F.lit(PLACEHOLDER).alias(name) for name in LITERATURE_FIELDS], F.lit("").alias("cited_by"))
-    return F.coalesce(F.transform(F.filter(table["rows"], _is_entry), entry), F.array(placeholder))
+    return F.coalesce(F.transform(F.filter(rows, lambda row: _is_entry(row["text"])), entry), F.array(placeholder))
 
 
-def _literature(table: Column) -> Column:
+def _literature(rows: Column) -> Column:
     """The titles of a literature table. Its first row is the header, whatever it holds."""
-    entries = F.filter(table["rows"]["text"], lambda _, index: index > 0)
+    entries = F.filter(rows, lambda _, index: index > 0)
     return F.coalesce(F.transform(entries, literature_title), F.array(F.lit(PLACEHOLDER)))
 
 
@@ -200,9 +188,10 @@ _FIELDS = {
     "total_cited_by": _Field(("cited_by_label",), _declared_total),
     "total_patent_citations": _Field(("citations_label",), _declared_total),
     "status": _Field(("status_text",), strip),
-    "backward": _Field(("backward_table",), _citations),
-    "literature": _Field(("literature_table",), _literature),
-    "forward": _Field(("forward_table",), _citations),
+    "backward": _Field(("backward_rows",), _citations),
+    "literature": _Field(("literature_rows",), _literature),
+    "forward": _Field(("forward_rows",), _citations),
+    "absent_lists": _Field(("absent_headings",), lambda names: names),
 }
 
 

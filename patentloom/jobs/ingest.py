@@ -1,7 +1,7 @@
 """Ingest: turn a list of patents and their captured pages into new rows of the store.
 
 All variants share one job. It drops the patents that are done, parses the captures of the others once,
-decides per patent on a few narrow columns, and appends records, citations and rejects in a single step.
+decides per patent on a few narrow columns, and appends records, citations and failures in a single step.
 The store is the only record of progress, so a rerun adds nothing and a stopped run leaves nothing.
 """
 
@@ -17,12 +17,12 @@ from patentloom.extraction.pages import RECORD_FIELDS, parse_pages, rejected_pag
 from patentloom.extraction.records import as_stored, citation_rows, tombstones
 from patentloom.functions.cells import present
 from patentloom.functions.patents import is_tombstone
-from patentloom.operators.attempts import captures_of, patent_outcome, resolve_attempts
+from patentloom.operators.attempts import captures_of, failed_visits, patent_outcome, resolve_attempts, visits
 from patentloom.operators.joins import stack
 from patentloom.operators.ordering import first_per, running_totals
-from patentloom.operators.stored import keyed, of_patents, stored_keys
+from patentloom.operators.stored import keyed, stored_keys
 from patentloom.operators.worklist import SHARD_SIZE, check_range, first_mentions, in_range, list_positions, range_shard
-from patentloom.persistence.scratch import materialize, measured, scratch_scope
+from patentloom.persistence.scratch import materialize, materialize_measured, measured, scratch_scope
 from patentloom.persistence.table_set import Version
 from patentloom.schemas import (
     CITATION_LISTS,
@@ -35,7 +35,7 @@ from patentloom.schemas import (
 )
 from patentloom.session import concurrently
 from patentloom.sources.crawl import read_captures
-from patentloom.sources.store import ORIGINS, REJECTS, PatentStore
+from patentloom.sources.store import FAILURES, ORIGINS, REJECTS, PatentStore
 from patentloom.sources.worklists import read_worklist
 
 log = logging.getLogger(__name__)
@@ -78,7 +78,7 @@ class IngestReport:
 
 def ingest_prepared(spark: SparkSession, worklist: str, captures: str, store: str) -> IngestReport:
     """Ingest the patents of a prepared list that have no real record yet, retrying earlier 404s."""
-    listed = prepared_patents(read_worklist(spark, worklist, PREPARED_LIST))
+    listed = prepared_patents(read_worklist(spark, worklist, PREPARED_LIST, store))
     return ingest(PatentStore(spark, store), listed, read_captures(spark, captures), Policy())
 
 
@@ -93,7 +93,7 @@ def ingest_range(
 ) -> IngestReport:
     """Ingest a range of positions of a raw Dutch or US list in file order; by default all ranges at once."""
     check_range(from_index, to_index)
-    positions = list_positions(read_worklist(spark, worklist, country_list(country)), country, to_index=to_index)
+    positions = list_positions(read_worklist(spark, worklist, country_list(country), store), country, to_index=to_index)
     listed = in_range(_lowest_positions(positions.withColumn("shard", F.lit(MAIN_SHARD))), from_index)
     return ingest(PatentStore(spark, store), listed, read_captures(spark, captures), Policy(retry_not_found=False))
 
@@ -110,12 +110,14 @@ def ingest_shards(
 ) -> IngestReport:
     """Ingest a range of a list's numeric patents into shards of consecutive positions that each resume by themselves.
 
-    The US list is taken newest first. The Dutch list has no years and stays in file order.
+    The US list is taken newest first. Dutch patents have no range shards, and go to the main shard in file order.
     """
+    if country != "US":
+        return ingest_range(spark, worklist, captures, store, country, from_index, to_index)
     check_range(from_index, to_index)
-    rows = read_worklist(spark, worklist, country_list(country))
     shard = range_shard(country, F.col("row_idx"), shard_size)
-    positions = list_positions(rows, country, newest_first=country == "US", to_index=to_index)
+    rows = read_worklist(spark, worklist, country_list(country), store)
+    positions = list_positions(rows, country, newest_first=True, to_index=to_index)
     listed = in_range(_lowest_positions(positions.withColumn("shard", shard)), from_index)
     policy = Policy(retry_not_found=False, per_shard=True)
     return ingest(PatentStore(spark, store), listed, read_captures(spark, captures), policy)
@@ -126,7 +128,7 @@ def ingest_runs(spark: SparkSession, worklist: str, captures: str, store: str) -
     pages = read_captures(spark, captures)
     listed, runs = concurrently(
         spark,
-        lambda: materialize(prepared_patents(read_worklist(spark, worklist, PREPARED_LIST))),
+        lambda: materialize(prepared_patents(read_worklist(spark, worklist, PREPARED_LIST, store))),
         lambda: sorted(run.run_no for run in pages.select("run_no").distinct().collect()),
     )
     return {
@@ -194,15 +196,22 @@ def _append_gains(store: PatentStore, progress: DataFrame, captures: DataFrame,
     pending, last_ids = concurrently(store.spark, lambda: materialize(progress.where("is_pending")), store.last_ids)
 
     sizes = {f"n_{name}": F.array_size(name) for name in CITATION_LISTS.values()}
-    pages = materialize(parse_pages(captures_of(captures, pending), RECORD_FIELDS).withColumns(sizes), "pages")
+    parsed = parse_pages(captures_of(captures, pending), RECORD_FIELDS).withColumns(sizes)
+    pages, span = materialize_measured(parsed, first_capture=F.min("capture_id"))
     gains, tally = _decide(pending, pages, policy)
 
-    rejected = of_patents(rejected_pages(pages), pending)
-    rejects = {REJECTS: rejected.join(store.table(REJECTS), "capture_id", "left_anti")}
+    def unrecorded(table: str, rows: DataFrame) -> DataFrame:
+        recent = store.table(table).where(F.col("capture_id") >= span["first_capture"])
+        return rows.join(recent, "capture_id", "left_anti")
+
+    problems = {
+        REJECTS: unrecorded(REJECTS, rejected_pages(pages)),
+        FAILURES: unrecorded(FAILURES, failed_visits(visits(pages))),
+    }
     if tally["ok"] or tally["n_tombstoned"]:
-        rows = store.append(_new_rows(_reserve_ids(gains, last_ids), pages) | rejects, last_ids)
+        rows = store.append(_new_rows(_reserve_ids(gains, last_ids), pages) | problems, last_ids)
     else:
-        rows = store.tables.write(append=rejects)
+        rows = store.tables.write(append=problems)
 
     n_listed, n_pending = listing.get["n_listed"], listing.get["n_pending"]
     outcomes = Counter({outcome: tally[outcome] for outcome in _CAPTURED_OUTCOMES})

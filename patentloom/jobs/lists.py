@@ -27,7 +27,7 @@ def split_worklist(spark: SparkSession, worklist: str, output: str, rows_per_fil
     Each ``file_no=<n>`` in it holds one file with a header and the rows in list order. Missing cells are
     written empty. The files of a rerun replace the earlier ones once all of them are complete.
     """
-    rows = read_worklist(spark, worklist, PREPARED_LIST)
+    rows = read_worklist(spark, worklist, PREPARED_LIST, output)
     cells = {name: present(F.col(f"`{name}`")) for name in rows.columns if name != "src_order"}
     chunks = assign_chunks(rows.withColumns(cells), rows_per_file)
     ordered = chunks.repartition("file_no").sortWithinPartitions("file_no", "row_idx").drop("src_order", "row_idx")
@@ -53,7 +53,7 @@ def plan_worker_shares(
     spark: SparkSession, worklist: str, store: str, output: str, n_workers: int = N_WORKERS, site: str = DEFAULT_SITE
 ) -> DataFrame:
     """Write each fetch worker's share of the new and once-not-found patents, as ``worker=<n>``."""
-    rows = read_worklist(spark, worklist, PREPARED_LIST)
+    rows = read_worklist(spark, worklist, PREPARED_LIST, output)
     queue = worker_queue(rows, PatentStore(spark, store).table(PATENTS), n_workers, site)
     tables = TableSet(spark, output)
     folder = f"{tables.new_batch()}/shares"
@@ -83,7 +83,7 @@ def load_list_files(spark: SparkSession, files: str, output: str) -> DataFrame:
 def report_dropped_rows(spark: SparkSession, worklist_nl: str, worklist_us: str, output: str) -> DataFrame:
     """Write the list rows that numeric cleaning does not keep as ``dropped``, and count all rows by verdict."""
     paths = {"NL": worklist_nl, "US": worklist_us}
-    lists = {country: read_worklist(spark, path, country_list(country)) for country, path in paths.items()}
+    lists = {country: read_worklist(spark, path, country_list(country), output) for country, path in paths.items()}
     verdicts = materialize(cleaning_verdicts(lists))
     TableSet(spark, output).write(replace={"dropped": verdicts.where(F.col("verdict") != "kept")})
     return verdicts.groupBy("country", "verdict").agg(

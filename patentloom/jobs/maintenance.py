@@ -1,26 +1,39 @@
 """Jobs that bring other data into the store, keep it current and keep it tidy."""
 
 import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.extraction.records import as_stored
-from patentloom.jobs.delivery import range_shards
-from patentloom.operators.attempts import last_good_pages
-from patentloom.operators.merges import citer_sightings, patent_changes, unseen_rows
-from patentloom.operators.ordering import running_totals
+from patentloom.functions.patents import is_tombstone
+from patentloom.operators.attempts import captures_of, last_good_pages
+from patentloom.operators.joins import stack, union_all
+from patentloom.operators.merges import citer_sightings, patent_changes
+from patentloom.operators.ordering import last_per, running_totals
+from patentloom.operators.repairs import lacking_rows, unfinished_lists
 from patentloom.operators.stored import compacted, current_records, typed_patents
+from patentloom.operators.worklist import SHARD_SIZE, list_positions, range_shard
 from patentloom.persistence.keyed_table import KeyedTable
 from patentloom.persistence.location import Location
-from patentloom.persistence.scratch import materialize, materialize_measured, save
+from patentloom.persistence.scratch import materialize, materialize_alone, save, scratch_scope
 from patentloom.persistence.table_set import TableSet
-from patentloom.schemas import FORWARD, MAIN_SHARD, PAGE_FIELDS, PATENTS, STORED_TABLES, TOTAL_FIELDS
-from patentloom.session import parallelism, small_table
+from patentloom.schemas import (
+    CITATION_LISTS,
+    FORWARD,
+    MAIN_SHARD,
+    PAGE_FIELDS,
+    PATENTS,
+    STORED_TABLES,
+    TOTAL_FIELDS,
+    country_list,
+)
+from patentloom.session import parallelism
 from patentloom.sources.crawl import Crawl, read_captures
 from patentloom.sources.page_folder import as_captures, read_page_folder
-from patentloom.sources.shard_databases import find_databases, plan_pieces, read_pieces
-from patentloom.sources.store import ORIGINS, REJECTS, PatentStore
+from patentloom.sources.store import FAILURES, MOVES, ORIGINS, REJECTS, PatentStore
+from patentloom.sources.worklists import read_worklist
 
 log = logging.getLogger(__name__)
 
@@ -43,42 +56,81 @@ def adopt_tables(spark: SparkSession, folder: str, store: str) -> None:
     PatentStore(spark, store).create().adopt(paths)
 
 
-def import_databases(
-    spark: SparkSession, source: str, store: str, from_index: int = 0, to_index: int | None = None
-) -> DataFrame:
-    """Import SQLite files into the store, and return the files that were skipped with their ``problem``.
+def compact_store(spark: SparkSession, store: str) -> dict[str, int]:
+    """Rewrite the store without repeated inserts, outdated tombstones and orphaned citation rows.
+
+    Readers see the old tables until all four new ones are complete.
+    """
+    target = PatentStore.existing(spark, store)
+    scattered = [name for name in (REJECTS, FAILURES, ORIGINS) if len(target.tables.folders(name)) > 1]
+    bookkeeping = {name: target.table(name) for name in scattered}
+    return target.tables.write(replace=compacted(target.stored_tables()) | bookkeeping)
+
+
+def reshard_store(spark: SparkSession, worklist: str, store: str, shard_size: int = SHARD_SIZE) -> dict[str, int]:
+    """Move all stored rows to the range shards of their patents' positions in a US list, newest first.
 
-    ``source`` is a single file, which becomes the main shard, or a folder of shard files. Of those, all are
-    imported, or with ``to_index`` the US shards of a range of positions.
+    Range runs over that list then resume without fetching those patents again. Rows of unlisted patents go to the
+    main shard, as do tombstones, which would block a range. Ids start again from 1 in the old order, and the store's
+    ``moves`` table says where each row came from. Readers see the old tables until all new ones are complete.
     """
-    location = Location(spark, source)
-    if location.is_file():
-        databases = small_table(spark, [(MAIN_SHARD, location.mounted_path())], "shard string, path string")
-    else:
-        databases = find_databases(
-            spark, source, None if to_index is None else range_shards(spark, from_index, to_index)
+    home = range_shard("US", F.min("row_idx"), shard_size).alias("home")
+    target, old_place = PatentStore.existing(spark, store), {"shard": "old_shard", "id": "old_id"}
+    stored = {table: rows.withColumnsRenamed(old_place) for table, rows in target.stored_tables().items()}
+
+    def listed_key(table: str) -> DataFrame:
+        stays_open = is_tombstone(F.col("status")) if table == PATENTS else F.lit(False)
+        key = F.when(~stays_open, F.col("publication_number")).alias("publication_number")
+        return stored[table].select(*old_place.values(), key)
+
+    def moved(rows: DataFrame, table: str) -> DataFrame:
+        return rows.join(moves.where(F.col("table_name") == table), list(old_place.values()))
+
+    with scratch_scope(spark):
+        positions = list_positions(read_worklist(spark, worklist, country_list("US"), store), "US", newest_first=True)
+        homes = materialize(positions.groupBy("publication_number").agg(home))
+        keys = stack({table: listed_key(table) for table in stored}).join(homes, "publication_number", "left")
+        places = keys.select("table_name", F.coalesce("home", F.lit(MAIN_SHARD)).alias("shard"), *old_place.values())
+        numbered = running_totals(materialize(places), ["table_name", "shard"], [*old_place.values()], {"id": F.lit(1)})
+        moves, origins = materialize(numbered), target.table(ORIGINS)
+        tables = {table: as_stored(moved(rows, table), table) for table, rows in stored.items()}
+        tables[ORIGINS] = moved(origins.withColumnsRenamed(old_place), PATENTS).select(*origins.columns)
+        return target.tables.write(replace=tables | {MOVES: moves})
+
+
+def repair_partial_writes(spark: SparkSession, store: str, captures: Sequence[str]) -> DataFrame:
+    """Refill the citation lists that a stop cut short, and return those for which there is no good page.
+
+    A patent's last good page is taken from the last of the ``captures`` tables that has one. Missing entries are
+    appended under new ids in page order, all in one step. No stored row changes, and a second repair adds nothing.
+    """
+    target = PatentStore.existing(spark, store)
+    stored, names = target.stored_tables(), list(CITATION_LISTS.values())
+
+    def repair() -> DataFrame:
+        lists = materialize(unfinished_lists(stored))
+        candidates = union_all(
+            last_good_pages(captures_of(read_captures(spark, path), lists), names).withColumn("recency", F.lit(at))
+            for at, path in enumerate(captures)
         )
-    return import_shard_files(PatentStore(spark, store), databases)
+        pages = materialize(last_per(candidates, ["publication_number"], ["recency"]))
+        lacking = {table: materialize(lacking_rows(lists, pages, stored[table], table)) for table in CITATION_LISTS}
+        _append_in_order(target, lacking, ["publication_number", "pos"])
+        return lists.join(pages, "publication_number", "left_anti")
 
+    return materialize_alone(spark, repair)
 
-def import_shard_files(store: PatentStore, databases: DataFrame) -> DataFrame:
-    """Append the rows of the files in ``databases`` (``shard``, ``path``) whose shard and id are not stored yet."""
-    pieces, found = materialize_measured(plan_pieces(databases), n_skipped=F.count("problem"))
-    store.create()
-    new_rows = {table: unseen_rows(read_pieces(pieces, table), store.table(table)) for table in STORED_TABLES}
-    written = store.tables.write(append=new_rows)
-    log.info("imported %s into %s and skipped %d files", written, store.path, found["n_skipped"])
-    return pieces.where(F.col("problem").isNotNull()).select("shard", "path", "problem")
 
+def _append_in_order(store: PatentStore, new: Mapping[str, DataFrame], order_by: Sequence[str]) -> None:
+    """Append rows that have a ``shard`` to their tables, with ids that go on from the shard's last."""
+    last_ids = store.last_ids()
 
-def compact_store(spark: SparkSession, store: str) -> dict[str, int]:
-    """Rewrite the store without repeated inserts, outdated tombstones and orphaned citation rows.
+    def numbered(table: str) -> DataFrame:
+        rows = running_totals(new[table], ["shard"], order_by, {"id": F.lit(1)}).join(last_ids, "shard", "left")
+        return as_stored(rows.withColumn("id", F.col("id") + F.zeroifnull(f"last_{table}")), table)
 
-    Readers see the old tables until all four new ones are complete.
-    """
-    target = PatentStore.existing(spark, store)
-    bookkeeping = {name: target.table(name) for name in (REJECTS, ORIGINS) if len(target.tables.folders(name)) > 1}
-    return target.tables.write(replace=compacted(target.stored_tables()) | bookkeeping)
+    if tables := [table for table, rows in new.items() if not rows.isEmpty()]:
+        log.info("appended to %s: %s", store.path, store.append({table: numbered(table) for table in tables}, last_ids))
 
 
 def unused_batches(spark: SparkSession, location: str) -> list[str]:
@@ -119,17 +171,9 @@ def merge_forward_citations(spark: SparkSession, store: str, captures: str) -> D
     target = PatentStore.existing(spark, store)
     patents = materialize(current_records(target.table(PATENTS)).select("publication_number", "shard"))
     recaptured, citers = citer_sightings(patents, target.table(FORWARD), read_captures(spark, captures))
-    citers, found = materialize_measured(citers, n_new=F.count_if(~F.col("is_stored")))
-    if found["n_new"]:
-        new = (
-            citers.where(~F.col("is_stored"))
-            .select("publication_number", "entry.*")
-            .join(patents, "publication_number")
-        )
-        numbered = running_totals(new, ["shard"], ["publication_number", "patent_citation"], {"id": F.lit(1)})
-        last_ids = target.last_ids()
-        rows = numbered.join(last_ids, "shard", "left").withColumn("id", F.col("id") + F.zeroifnull(f"last_{FORWARD}"))
-        target.append({FORWARD: as_stored(rows, FORWARD)}, last_ids)
+    citers = materialize(citers)
+    new = citers.where(~F.col("is_stored")).select("publication_number", "entry.*").join(patents, "publication_number")
+    _append_in_order(target, {FORWARD: new}, ["publication_number", "patent_citation"])
     counts = citers.groupBy("publication_number").agg(
         F.count_if("is_stored").alias("n_stored"),
         F.count_if(~F.col("is_stored")).alias("n_added"),

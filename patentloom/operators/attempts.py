@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patentloom.extraction.pages import good_pages
 from patentloom.operators.ordering import first_per, last_per
-from patentloom.operators.stored import keyed
+from patentloom.operators.stored import keyed, of_patents, stored_keys
 from patentloom.persistence.scratch import materialize_measured
 from patentloom.schemas import FETCH_ORDER, FINAL_ATTEMPT
 
@@ -17,24 +17,18 @@ _BYTES_PER_ENTRY = 48
 
 
 def captures_of(captures: DataFrame, patents: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """At least all captures of the given patents, leaving out the others where that saves work.
+    """The captures of the given patents, which are read more than once.
 
-    Parsing is the costly step, but shuffling HTML to avoid it can cost more. Keys of a measured small size
-    are broadcast. If even the keys that have captures are too many, the HTML is shuffled only when that
-    rules out most of it, and is otherwise returned whole. ``patents`` is read more than once.
+    HTML is shuffled only as a last resort: the keys are broadcast if they are measured to be small, or else
+    those of them that have captures, if these are.
     """
     keys = patents.select("publication_number")
     size = F.coalesce(F.sum(F.octet_length("publication_number") + _BYTES_PER_ENTRY), F.lit(0))
     if keys.agg(size).first()[0] <= broadcast_bytes:
-        return captures.join(F.broadcast(keys), "publication_number", "left_semi")
+        return of_patents(captures, F.broadcast(keys))
 
-    captured = captures.groupBy("publication_number").count().join(keys, "publication_number", "left_semi")
-    keys, wanted = materialize_measured(captured, size=size, n_captures=F.sum("count"))
-    if wanted["size"] <= broadcast_bytes:
-        return captures.join(F.broadcast(keys), "publication_number", "left_semi")
-    if wanted["n_captures"] * 2 < captures.count():
-        return captures.join(keys, "publication_number", "left_semi")
-    return captures
+    keys, wanted = materialize_measured(of_patents(stored_keys(captures), keys), size=size)
+    return of_patents(captures, F.broadcast(keys) if wanted["size"] <= broadcast_bytes else keys)
 
 
 def resolve_attempts(pages: DataFrame, order: Sequence[str] = FETCH_ORDER, carry: Sequence[str] = ()) -> DataFrame:
@@ -100,15 +94,42 @@ def retry_yield(pages: DataFrame) -> DataFrame:
 
     A visit is all captures of one patent in one run. It is rescued if any of them is good.
     """
-    visits = keyed(pages).groupBy("publication_number", "run_no").agg(
+    tried = keyed(pages).groupBy("publication_number", "run_no").agg(
         F.min_by("outcome", F.struct(*FETCH_ORDER)).alias("first_outcome"),
         F.bool_or(F.col("outcome") == "good").alias("is_rescued"),
     )
-    failed = visits.where(F.col("first_outcome") != "good").groupBy("first_outcome")
+    failed = tried.where(F.col("first_outcome") != "good").groupBy("first_outcome")
     counts = failed.agg(F.count("*").alias("n_visits"), F.count_if("is_rescued").alias("n_rescued"))
     return counts.withColumn("rescued_share", F.col("n_rescued") / F.col("n_visits"))
 
 
+def visits(pages: DataFrame) -> DataFrame:
+    """For each run and patent: its ``n_attempts``, whether any ``succeeded``, and how its last capture ended.
+
+    ``detail`` is the error of a failed fetch or the fault of a rejected page.
+    """
+    ending = F.struct("capture_id", "outcome", F.coalesce("error", "reason").alias("detail"))
+    return keyed(pages).groupBy("run_no", "publication_number").agg(
+        F.size(F.collect_set("attempt")).cast("long").alias("n_attempts"),
+        F.max_by(ending, F.struct(*FETCH_ORDER)).alias("last"),
+        F.bool_or(F.col("outcome") == "good").alias("succeeded"),
+    ).select("run_no", "publication_number", "n_attempts", "last.*", "succeeded")
+
+
+def failed_visits(all_visits: DataFrame) -> DataFrame:
+    return all_visits.where(~F.col("succeeded")).drop("succeeded")
+
+
+def failure_history(pages: DataFrame) -> DataFrame:
+    """Each failed visit, with the patent's ``n_failed_runs`` so far and the later run that ``recovered`` it."""
+    of_patent = Window.partitionBy("publication_number")
+    history = {
+        "n_failed_runs": F.count_if(~F.col("succeeded")).over(of_patent.orderBy("run_no")),
+        "recovered_run": F.min(F.when(F.col("succeeded"), F.col("run_no"))).over(of_patent.orderBy(F.desc("run_no"))),
+    }
+    return failed_visits(visits(pages).withColumns(history))
+
+
 def status_history(captures: DataFrame) -> DataFrame:
     """The legal statuses that each patent went through, from ``from_run`` up to but excluding ``to_run``.
 

@@ -13,29 +13,12 @@ from patentloom.operators.attempts import captures_of
 from patentloom.operators.links import links
 from patentloom.operators.stored import of_patents, stored_keys
 from patentloom.persistence.scratch import materialize
-from patentloom.schemas import CITATION_FIELDS, FETCH_ORDER, FORWARD, INSERT_ORDER
+from patentloom.schemas import CITATION_FIELDS, FETCH_ORDER, FORWARD
 
 #: The fields that change during a patent's life, and so decide whether a page is an update.
 TRACKED_FIELDS = ("patent_title", "status", "total_cited_by")
 
 
-def unseen_rows(imported: DataFrame, stored: DataFrame) -> DataFrame:
-    """The imported rows whose shard and id are not stored yet.
-
-    An id that the store has given to another patent fails the job, since skipping that row would lose it.
-    """
-    known = stored.select(*INSERT_ORDER, F.struct("publication_number").alias("known"))
-    clash = F.format_string(
-        "id %d of shard %s already belongs to another patent; import into a new store", "id", "shard"
-    )
-    is_new = (
-        F.when(F.col("known").isNull(), True)
-        .when(F.col("known.publication_number").eqNullSafe(F.col("publication_number")), False)
-        .otherwise(F.raise_error(clash))
-    )
-    return imported.join(known, list(INSERT_ORDER), "left").where(is_new).select(*imported.columns)
-
-
 def patent_changes(pages: DataFrame, target: DataFrame) -> DataFrame:
     """Add to each patent's page its ``previous_status`` in the target and the ``action`` that it calls for.
 
@@ -59,7 +42,7 @@ def citer_sightings(patents: DataFrame, forward: DataFrame, captures: DataFrame)
     A citer's row says whether it ``is_stored`` and holds the first ``entry`` that shows it on a page, null if
     none does. Citers are compared by document key, so markers and kind codes never make one new.
     """
-    pages = of_patents(good_pages(captures_of(captures, patents), ["forward"]), patents)
+    pages = good_pages(captures_of(captures, patents), ["forward"])
     pages = materialize(pages.select("publication_number", *FETCH_ORDER, "forward"))
     recaptured = materialize(stored_keys(pages))
     pair = ["publication_number", "document"]

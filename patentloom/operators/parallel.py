@@ -13,7 +13,8 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether the scanned files are so few and small that most cores would get no task."""
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files = scan.inputFiles()
+    # The names stay in the JVM, and are fetched only if they are few.
+    files = scan._jdf.inputFiles()
     return 0 < len(files) < cores and sum(Location(spark, file).size() for file in files) < cores * _SMALLEST_SPLIT // 2
 
 

@@ -14,9 +14,11 @@ from patentloom.operators.ordering import first_per
 from patentloom.schemas import MAIN_SHARD, STORED_COLUMNS
 
 
-def shard_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``n_rows`` of every given table in every shard that any of them has, zeros included."""
+def shard_row_counts(tables: Mapping[str, DataFrame], also_in: DataFrame | None = None) -> DataFrame:
+    """``n_rows`` of every given table in every shard that any of them has or ``also_in`` names, zeros included."""
     rows = stack({table: frame.select("shard") for table, frame in tables.items()})
+    if also_in is not None:
+        rows = rows.unionByName(also_in.select("shard"), allowMissingColumns=True)
     counts = rows.groupBy("shard").agg(*[F.count_if(F.col("table_name") == table).alias(table) for table in tables])
     return counts.unpivot("shard", list(tables), "table_name", "n_rows")
 
@@ -37,32 +39,39 @@ def measure_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack({table: measured(table) for table in tables})
 
 
-def csv_record_counts(export_files: DataFrame) -> DataFrame:
+def split_export_files(export_files: DataFrame) -> DataFrame:
+    """The ``record_no`` and ``record`` of each record in a table of export files. An empty file has one null record."""
+    records = F.posexplode_outer(csv_records(F.col("content"), F.lit(","))).alias("record_no", "record")
+    files = export_files.where(F.col("table_name").isNotNull()).select("file_name", "shard", "table_name", records)
+    return files.withColumn("record_no", F.col("record_no").cast("long"))
+
+
+def csv_record_counts(records: DataFrame) -> DataFrame:
     """``csv_rows`` per shard and table: records rather than lines, damaged ones too, without the headers."""
-    n_records = F.greatest(F.size(csv_records(F.col("content"), F.lit(","))) - 1, F.lit(0))
-    files = export_files.where(F.col("table_name").isNotNull())
-    return files.groupBy("shard", "table_name").agg(F.sum(n_records).alias("csv_rows"))
+    return records.groupBy("shard", "table_name").agg(F.count_if(F.col("record_no") > 0).alias("csv_rows"))
+
+
+def count_verdict() -> Column:
+    """How ``csv_rows`` compares with ``db_rows``: ok, mismatch or missing_csv."""
+    verdict = F.when(F.col("csv_rows").isNull(), "missing_csv").when(F.col("csv_rows") == F.col("db_rows"), "ok")
+    return verdict.otherwise("mismatch")
 
 
 def compare_counts(stored: Mapping[str, DataFrame], exported: DataFrame) -> DataFrame:
-    """The ``verdict`` on each stored shard and table, given its ``csv_rows``: ok, mismatch or missing_csv."""
+    """The ``verdict`` on each stored shard and table, given its ``csv_rows``."""
     in_store = shard_row_counts(stored).withColumnRenamed("n_rows", "db_rows")
-    counts = in_store.join(exported, ["shard", "table_name"], "left")
-    verdict = F.when(F.col("csv_rows").isNull(), "missing_csv").when(F.col("csv_rows") == F.col("db_rows"), "ok")
-    return counts.withColumn("verdict", verdict.otherwise("mismatch"))
+    return in_store.join(exported, ["shard", "table_name"], "left").withColumn("verdict", count_verdict())
 
 
-def exported_records(export_files: DataFrame, table: str) -> DataFrame:
-    """Every record of a table's export files, with its fields by position; an empty field is null.
+def exported_records(records: DataFrame, table: str) -> DataFrame:
+    """Every record of a table's exports but the headers, with its fields by position; an empty field is null.
 
     ``problem`` is null for a sound record. Any other keeps its text in ``record``, and has ``unclosed_quote``,
     ``wrong_field_count`` or ``bad_id``.
     """
     comma, names = F.lit(","), STORED_COLUMNS[table]
     records = (
-        export_files.where(F.col("table_name") == table)
-        .select("file_name", "shard", F.posexplode(csv_records(F.col("content"), comma)).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
+        records.where((F.col("table_name") == table) & (F.col("record_no") > 0))
         .withColumn("fields", csv_fields(F.col("record"), comma))
         .withColumn("id", readable_id(F.get("fields", 0)))
     )
@@ -98,7 +107,7 @@ def export_differences(stored: DataFrame, export_files: DataFrame, table: str) -
     shards = export_files.where(F.col("table_name") == table).select("shard").distinct()
     sides = {
         "stored": lookup(stored, shards, "shard", "left_semi"),
-        "exported": exported_records(export_files, table).where(F.col("problem").isNull()),
+        "exported": exported_records(split_export_files(export_files), table).where(F.col("problem").isNull()),
     }
     rows = stack({side: frame.select("shard", "id", digest.alias("digest")) for side, frame in sides.items()}, "side")
     compared = rows.groupBy("shard", "id").agg(

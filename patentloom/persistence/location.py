@@ -33,12 +33,14 @@ class Location:
         """The sorted names in this folder; none if it does not exist."""
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path)) if self.exists() else []
 
+    def is_mounted(self) -> bool:
+        return str(self).startswith("file:")
+
     def mounted_path(self) -> str:
         """The operating-system path, for libraries that cannot read through Hadoop."""
-        uri = self._fs.makeQualified(self._path).toUri()
-        if uri.getScheme() != "file":
+        if not self.is_mounted():
             raise ValueError(f"{self} must be on a file system that is mounted on every executor")
-        return uri.getPath()
+        return self._fs.makeQualified(self._path).toUri().getPath()
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

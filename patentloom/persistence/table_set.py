@@ -42,6 +42,7 @@ class TableSet:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = Location(spark, root)
+        self.versions = self.root / "_versions"
         self.version = self.version_at(self._latest_number())
 
     def version_at(self, number: int) -> Version:
@@ -109,7 +110,7 @@ class TableSet:
         return [f"{self.root}/{name}" for name in self.root.names() if name.startswith("batch-") and name not in used]
 
     def _version_file(self, number: int) -> Location:
-        return self.root / f"_versions/{number:09d}.json"
+        return self.versions / f"{number:09d}.json"
 
     def _latest_number(self) -> int:
         """Versions have no gaps, so a few probes find the last one even after a stream has written very many."""

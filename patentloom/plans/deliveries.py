@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.jobs import delivery
-from patentloom.operators.reconcile import export_differences, measure_rows
+from patentloom.operators.reconcile import (
+    export_differences,
+    exported_records,
+    measure_rows,
+    restored_rows,
+    split_export_files,
+)
 from patentloom.schemas import FORWARD, PATENTS, STORED_TABLES, export_schema
 from patentloom.sources.crawl import Crawl
 from patentloom.sources.exports import ExportFolder
@@ -80,6 +86,9 @@ def restore_cited_by_exports(spark: SparkSession, folder: str) -> DataFrame:
     records with one id, the first counts.
     """
     crawl = Crawl(spark, folder)
+    files = crawl["export_files"].where(F.col("table_name") == FORWARD)
+    if files.isEmpty():
+        return restored_rows(exported_records(split_export_files(files), FORWARD))
     return delivery.restore_table(spark, crawl.path("export_files"), crawl.output("restored"), FORWARD)
 
 

@@ -86,6 +86,12 @@ def extract_patent_records(spark: SparkSession, folder: str) -> DataFrame:
     return save(attempts.first_good_pages(crawl.pages(), pages.RECORD_FIELDS), crawl.output("records"))
 
 
+def failed_patents_by_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The patents that failed in each crawl run, why, and whether a later run got them, written as a table."""
+    crawl = Crawl(spark, folder)
+    return save(attempts.failure_history(pages.parse_pages(crawl.pages())), crawl.output("failures"))
+
+
 def retry_yield(spark: SparkSession, folder: str) -> DataFrame:
     """The share of visits that a retry rescued, by how they first failed: the basis for a retry policy."""
     return attempts.retry_yield(pages.parse_pages(Crawl(spark, folder).pages()))

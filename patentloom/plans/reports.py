@@ -1,11 +1,13 @@
 """Reports on citations, owners and texts, exact and approximate."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from patentloom.analytics import fulltext, impact, owners, portfolio, sketches
+from patentloom.analytics import fulltext, impact, novelty, owners, portfolio, sketches
 from patentloom.analytics.claims import claim_trees
+from patentloom.functions.cells import present
 from patentloom.operators.stored import recorded_keys
-from patentloom.operators.worklist import first_mentions
+from patentloom.operators.worklist import first_mentions, industry_codes, list_years
 from patentloom.persistence.scratch import save
 from patentloom.plans.network import edges_of, links_of
 from patentloom.schemas import BACKWARD, FORWARD, LITERATURE, PATENTS
@@ -79,6 +81,22 @@ def title_term_trends(spark: SparkSession, folder: str) -> DataFrame:
     return fulltext.title_term_trends(Crawl(spark, folder)[FORWARD])
 
 
+def originality_generality(spark: SparkSession, folder: str) -> DataFrame:
+    """How many industries each stored patent draws on, and how many build on it.
+
+    Both measures are 0 for a single industry, near 1 for many, and null without a document whose industry is known.
+    """
+    crawl = Crawl(spark, folder)
+    industries = industry_codes(crawl["worklist_prepared"].where(present(F.col("publication_number")).isNotNull()))
+    return novelty.originality_and_generality(crawl[PATENTS], edges_of(crawl), industries)
+
+
+def patent_text_novelty(spark: SparkSession, folder: str) -> DataFrame:
+    """How many pairs of terms each listed US patent is first to combine, and how often later patents take them up."""
+    crawl = Crawl(spark, folder)
+    return novelty.text_novelty(crawl.texts(), list_years(crawl["worklist_us"]))
+
+
 def claim_dependency_trees(spark: SparkSession, folder: str) -> DataFrame:
     """Every single claim of the stored patents, linked to the claims that it builds on."""
     return claim_trees(Crawl(spark, folder)[PATENTS])

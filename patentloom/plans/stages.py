@@ -11,15 +11,7 @@ from patentloom.operators import progress, reconcile, stored, worklist
 from patentloom.operators.attempts import resolve_attempts, with_decisions
 from patentloom.operators.joins import stack
 from patentloom.plans.pages import page_fields
-from patentloom.schemas import (
-    BACKWARD,
-    CITATION_LISTS,
-    COUNTRY_LISTS,
-    LITERATURE_FIELDS,
-    PAGE_FIELDS,
-    PATENTS,
-    PLACEHOLDER,
-)
+from patentloom.schemas import BACKWARD, CITATION_LISTS, COUNTRY_LISTS, LITERATURE, PAGE_FIELDS, PATENTS
 from patentloom.sources.crawl import Crawl
 from patentloom.sources.store import PatentStore
 
@@ -113,7 +105,7 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_record_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The records of each table and shard in the earlier exports."""
-    return reconcile.csv_record_counts(Crawl(spark, folder)["export_files"])
+    return reconcile.csv_record_counts(reconcile.split_export_files(Crawl(spark, folder)["export_files"]))
 
 
 def page_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,15 +121,8 @@ def page_claim_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_placeholders(spark: SparkSession, folder: str) -> DataFrame:
     """The citation tables to which each good page gives only a placeholder, for want of that heading."""
-    good = page_fields(Crawl(spark, folder).pages(), *CITATION_LISTS.values())
-    first_entries = good.select(
-        "capture_id",
-        F.get("backward", 0)["patent_citation"].alias("backward"),
-        F.get("literature", 0).alias("literature"),
-        F.get("forward", 0)["patent_citation"].alias("forward"),
-    )
-    firsts = first_entries.unpivot("capture_id", list(CITATION_LISTS.values()), "citation_list", "first_entry")
-    return firsts.where(F.col("first_entry") == PLACEHOLDER).drop("first_entry")
+    good = page_fields(Crawl(spark, folder).pages(), "absent_lists")
+    return good.select("capture_id", F.explode("absent_lists").alias("citation_list"))
 
 
 def tombstone_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,6 +148,5 @@ def appended_patent_rows(spark: SparkSession, folder: str) -> DataFrame:
 def appended_citation_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The three citation tables, with ids, that all captures give in an empty store."""
     store = _rebuilt_store(Crawl(spark, folder))
-    return stack(
-        {table: store.table(table).select("id", "publication_number", *LITERATURE_FIELDS) for table in CITATION_LISTS}
-    )
+    tables = {table: store.table(table).drop("shard") for table in CITATION_LISTS}
+    return stack(tables | {LITERATURE: tables[LITERATURE].withColumn("cited_by", F.lit(None).cast("string"))})

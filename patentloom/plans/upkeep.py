@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from patentloom.jobs import maintenance
 from patentloom.operators import audits
-from patentloom.operators.joins import stack
+from patentloom.operators.joins import lookup, stack
 from patentloom.operators.links import citer_counts
 from patentloom.operators.merges import TRACKED_FIELDS
 from patentloom.operators.stored import key_states, typed_patents
-from patentloom.schemas import BACKWARD, FORWARD, PATENTS, STORED_TABLES
+from patentloom.schemas import BACKWARD, CITATION_FIELDS, CITATION_LISTS, FORWARD, LITERATURE, PATENTS, STORED_TABLES
 from patentloom.sources.crawl import Crawl
-from patentloom.sources.store import PatentStore
+from patentloom.sources.store import MOVES, PatentStore
 
 
 def stored_key_states(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +43,31 @@ def compact_store(spark: SparkSession, folder: str) -> DataFrame:
     return stack({table: rows.select("shard", "id", "publication_number") for table, rows in tables.items()})
 
 
+def reshard_store(spark: SparkSession, folder: str, shard_size: int = 5_000) -> DataFrame:
+    """Every stored row's new and old place after moving it to the range shard of its patent in the US list."""
+    crawl = Crawl(spark, folder)
+    path = crawl.new_store(*STORED_TABLES).path
+    maintenance.reshard_store(spark, crawl.path("worklist_us"), path, shard_size)
+    store = PatentStore(spark, path)
+    rows = stack({table: store.table(table).select("shard", "id", "publication_number") for table in STORED_TABLES})
+    return rows.join(store.table(MOVES), ["table_name", "shard", "id"])
+
+
+def repair_partial_writes(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that refilling the cut-off citation lists appends, from the recaptures or else the captures.
+
+    ``pos`` counts a list's new rows from 0 in page order.
+    """
+    crawl = Crawl(spark, folder)
+    before = crawl.new_store(*STORED_TABLES)
+    maintenance.repair_partial_writes(spark, before.path, [crawl.path("captures"), crawl.path("recaptures")])
+    gained = PatentStore(spark, before.path).stored_tables(since=before.version)
+    gained[LITERATURE] = gained[LITERATURE].withColumn("cited_by", F.lit(None).cast("string"))
+    rows, key = stack({table: gained[table] for table in CITATION_LISTS}), ["table_name", "publication_number"]
+    listed = lookup(rows, rows.groupBy(*key).agg(F.min("id").alias("first_id")), key)
+    return listed.select(*key, (F.col("id") - F.col("first_id")).cast("int").alias("pos"), "shard", *CITATION_FIELDS)
+
+
 def upsert_recaptured_patents(spark: SparkSession, folder: str) -> DataFrame:
     """The table of one row per patent after merging the newest good pages, with what happened to each.
 

@@ -79,6 +79,7 @@ CRAWL_TABLES = {
     "worklist_prepared": _worklist("publication_number", "patent_num", "sic"),
     "worklist_files": StructType(text_fields("file_name", "country", "content")),
     "captures": CAPTURES,
+    "recaptures": CAPTURES,
     "export_files": StructType(text_fields("file_name", "shard", "table_name", "content")),
     **{table: stored_schema(table) for table in STORED_TABLES},
 }

@@ -1,13 +1,13 @@
 """CSV exports of the stored tables: writing them, and reading them back without loss."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,12 +15,13 @@ from patentloom.functions.text import percent_decode
 from patentloom.operators.joins import stack
 from patentloom.operators.ordering import last_per
 from patentloom.operators.parallel import spread
-from patentloom.operators.reconcile import csv_record_counts, shard_row_counts
+from patentloom.operators.reconcile import csv_record_counts, shard_row_counts, split_export_files
 from patentloom.persistence.location import Location, is_parquet
 from patentloom.persistence.scratch import measured, save
 from patentloom.persistence.table_set import TableSet
-from patentloom.schemas import CRAWL_TABLES, STORED_TABLES, export_schema, stored_schema, text_fields
+from patentloom.schemas import CRAWL_TABLES, MAIN_SHARD, STORED_TABLES, export_schema, stored_schema, text_fields
 from patentloom.session import small_table
+from patentloom.sources.csv_files import read_csv_records
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,8 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
 
 _MANIFEST = "shard string, table_name string, n_rows bigint, batch string"
-_PLACE = ("file_name", "shard", "table_name")
+#: The folders in which a single-machine crawl leaves the files of its main database.
+_MAIN_FOLDERS = ("", "US_patent_data")
 
 
 class DeliveryError(RuntimeError):
@@ -72,17 +74,27 @@ class ExportFolder:
     def exists(self) -> bool:
         return self.tables.version.number > 0
 
-    def write(self, stored: Mapping[str, DataFrame], compress: bool = True) -> ExportReport:
-        """Export the given tables for every shard found in any of them. A table that fails is reported."""
+    def write(
+        self,
+        stored: Mapping[str, DataFrame],
+        shards: DataFrame | None = None,
+        compress: bool = True,
+        in_id_order: bool = False,
+    ) -> ExportReport:
+        """Export the given tables, which hold the named ``shards`` or else all. A table that fails is reported.
+
+        Their earlier exports are replaced, even where no rows are left. Each task writes the rows that it reads,
+        unless ``in_id_order`` asks for the shuffle that makes a shard's files follow each other by id.
+        """
         batch = self.tables.new_batch()
         write = partial(_write_csv, path=f"{batch}/csv", compression="gzip" if compress else "none")
         done, failures = {}, {}
         # One after the other, because Spark jobs that append below the same folder share their staging area.
         for table, rows in stored.items():
-            # Ranges of (shard, id) give few files per shard, in id order, and split a very large shard evenly.
-            ranged = rows.select(*stored_schema(table).names).repartitionByRange("shard", "id")
+            dealt = rows.repartitionByRange("shard", "id") if in_id_order else rows
+            labelled = dealt.select(*stored_schema(table).names, F.lit(table).alias("table_name"))
             try:
-                write(ranged.withColumn("table_name", F.lit(table)).sortWithinPartitions("shard", "table_name", "id"))
+                write(labelled.sortWithinPartitions("shard", "table_name", "id"))
             except (PySparkException, Py4JJavaError) as error:
                 log.error("could not export %s: %s", table, error)
                 failures[table] = str(error)
@@ -90,14 +102,17 @@ class ExportFolder:
                 done[table] = rows
         if not done:
             return ExportReport({}, failures)
-        return ExportReport(self._finish(batch, done, write), failures, f"{batch}/csv")
+        return ExportReport(self._finish(batch, done, shards, write), failures, f"{batch}/csv")
 
-    def _finish(self, batch: str, done: Mapping[str, DataFrame], write: Callable[..., None]) -> dict[str, int]:
+    def _finish(
+        self, batch: str, done: Mapping[str, DataFrame], shards: DataFrame | None, write: Callable[..., None]
+    ) -> dict[str, int]:
         """Bring the manifest up to date, give the empty tables their headers, and publish the batch."""
         name = batch.rsplit("/", 1)[1]
-        entries = shard_row_counts(done).withColumn("batch", F.lit(name))
+        entries = shard_row_counts(done, also_in=shards).withColumn("batch", F.lit(name))
         if self.exists():
-            entries = last_per(entries.unionByName(self.manifest()), ["shard", "table_name"], ["batch"])
+            earlier = self.manifest().where(F.lit(shards is not None) | ~F.col("table_name").isin(*done))
+            entries = last_per(entries.unionByName(earlier), ["shard", "table_name"], ["batch"])
         table_name, is_new = F.col("table_name"), F.col("batch") == name
         needs_header = is_new & (F.col("n_rows") == 0)
         entries, observation = measured(
@@ -142,6 +157,20 @@ class ExportFolder:
             records = records.join(self.manifest(), ["shard", "table_name", "batch"], "left_semi")
         return records.select(*schema.names)
 
+    def raw_records(self, tables: Sequence[str]) -> DataFrame:
+        """The records of the tables' current exports as they stand in the files, damaged or not."""
+        folders = sorted({folder for table in tables for folder in self.tables.folders(table)})
+        if not folders:
+            return split_export_files(small_table(self.spark, [], CRAWL_TABLES["export_files"]))
+        patterns = [f"{folder}/shard=*/table_name={{{','.join(tables)}}}" for folder in folders]
+        name, batch, shard, table = (
+            F.regexp_extract("file", r"/(([^/]*)/csv/shard=([^/]*)/table_name=([^/]*)/[^/]*)\z", group)
+            for group in (1, 2, 3, 4)
+        )
+        place = {"file_name": name, "batch": batch, "shard": _partition_value(shard), "table_name": table}
+        records = read_csv_records(self.spark, patterns, ",").withColumns(place)
+        return records.join(self.manifest(), ["shard", "table_name", "batch"], "left_semi").drop("file", "batch")
+
     def record_counts(self) -> DataFrame:
         """``csv_rows`` of each exported shard and table, counted on the files. Damage shows as a shortfall."""
         found = shard_row_counts({table: self.read(table, skip_damage=True) for table in STORED_TABLES})
@@ -153,38 +182,58 @@ def _write_csv(rows: DataFrame, path: str, **options) -> None:
     rows.write.mode("append").partitionBy("shard", "table_name").options(**CSV_WRITE_OPTIONS | options).csv(path)
 
 
-def read_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """Exports made by other tools, one row per file: ``file_name``, ``shard``, ``table_name``, ``content``.
+def _partition_value(folder_name: Column) -> Column:
+    return F.when(folder_name == "__HIVE_DEFAULT_PARTITION__", "").otherwise(percent_decode(folder_name))
+
+
+def read_exported_records(
+    spark: SparkSession, path: str, tables: Sequence[str] = STORED_TABLES, shard: str | None = None
+) -> DataFrame:
+    """The ``file_name``, ``shard``, ``table_name``, ``record_no`` and text of each exported ``record`` of the tables.
 
-    ``path`` is a ``*.parquet`` table of that form, or a folder holding ``<shard>/<table>.csv`` or
-    ``<shard>/<table>/*.csv``. An archive ``<shard>.zip`` has a row without table name and content.
+    ``path`` is an ``ExportFolder``, a ``*.parquet`` table of export files, or a folder that other tools filled with
+    ``<shard>/<table>.csv`` or ``<shard>/<table>/*.csv``, plain or gzipped. A flat folder of ``<table>.csv`` counts as
+    the main shard. With ``shard``, a folder of other tools is taken to be that shard's, and the rest narrowed to it.
     """
+    own = ExportFolder(spark, path)
+    if own.exists():
+        records = own.raw_records(tables)
+    elif is_parquet(path):
+        records = split_export_files(spread(_export_file_table(spark, path), "file_name"))
+    else:
+        found = read_csv_records(spark, path, ",", pathGlobFilter="*.{csv,csv.gz}")
+        records = _with_places(found, Location(spark, path), shard)
+    records = records.where(F.col("table_name").isin(*tables))
+    return records if shard is None else records.where(F.col("shard") == shard)
+
+
+def list_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """``shard`` and ``table_name`` of the exports that other tools made. An archive ``<shard>.zip`` names no table."""
     if is_parquet(path):
-        return spread(spark.read.schema(CRAWL_TABLES["export_files"]).parquet(path), "file_name")
-    content = F.make_valid_utf8(F.col("content").cast("string")).alias("content")
-    tables = _find(spark.read.format("binaryFile"), Location(spark, path), "csv").select(*_PLACE, content)
-    archives = _find(spark.read.format("binaryFile"), Location(spark, path), "zip").select("file_name")
-    archives = archives.withColumn("shard", F.regexp_extract("file_name", r"([^/]*)\.zip\z", 1))
-    return tables.where(F.col("table_name") != "").unionByName(archives, allowMissingColumns=True)
+        return _export_file_table(spark, path).select("shard", "table_name")
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz,zip}")
+    files = listed.select(percent_decode(F.col("_metadata.file_path")).alias("file"))
+    tables = _with_places(files.where(~F.col("file").endswith(".zip")), Location(spark, path), None)
+    archives = files.select(F.regexp_extract("file", r"([^/]*)\.zip\z", 1).alias("shard")).where("shard != ''")
+    return tables.where("table_name != ''").select("shard", "table_name").unionByName(archives, True)
 
 
-def count_exported_records(spark: SparkSession, path: str) -> DataFrame:
-    """``csv_rows`` per shard and table in an ``ExportFolder``, or in anything that ``read_export_files`` reads."""
+def count_exported_records(spark: SparkSession, path: str, shard: str | None = None) -> DataFrame:
+    """``csv_rows`` per shard and table in anything that ``read_exported_records`` reads. A missing path has none."""
     own = ExportFolder(spark, path)
     if own.exists() or not Location(spark, path).exists():
         return own.record_counts()
-    if is_parquet(path):
-        return csv_record_counts(read_export_files(spark, path))
-    # Plain files may be of any size, so they are streamed. The listing adds those that have only a header.
-    reader = spark.read.format("csv").schema("id string").options(header=True, escape='"', multiLine=True)
-    records = _find(reader, Location(spark, path), "csv").select(*_PLACE, F.lit(1).alias("n"))
-    files = read_export_files(spark, path).select(*_PLACE, F.lit(0).alias("n"))
-    return records.unionByName(files).groupBy("shard", "table_name").agg(F.sum("n").alias("csv_rows"))
-
-
-def _find(reader: DataFrameReader, folder: Location, suffix: str) -> DataFrame:
-    """Read all files of one kind below a folder, adding each one's name in it and the shard and table it names."""
-    rows = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{suffix}").load(str(folder))
-    name = F.substr(percent_decode(F.col("_metadata.file_path")), F.lit(len(str(folder)) + 2))
-    place = (name, F.substring_index(name, "/", 1), F.regexp_extract(name, r"/([^/.]*)", 1))
-    return rows.withColumns(dict(zip(_PLACE, place, strict=True)))
+    return csv_record_counts(read_exported_records(spark, path, shard=shard))
+
+
+def _export_file_table(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(CRAWL_TABLES["export_files"]).parquet(path)
+
+
+def _with_places(rows: DataFrame, folder: Location, shard: str | None) -> DataFrame:
+    """Replace ``file`` by its name in the folder, the table that this names, and the shard whose folder it is in."""
+    root = str(folder).rsplit("/", 1)[0] if folder.is_file() else str(folder)
+    name = F.substr("file", F.lit(len(root) + 2))
+    parent, table = (F.regexp_extract(name, rf"(?:\A|([^/]*)/)({'|'.join(STORED_TABLES)})[./]", at) for at in (1, 2))
+    its_shard = F.when(parent.isin(*_MAIN_FOLDERS), MAIN_SHARD).otherwise(parent) if shard is None else F.lit(shard)
+    return rows.withColumns({"file_name": name, "shard": its_shard, "table_name": table}).drop("file")

@@ -1,94 +1,121 @@
-"""Reading the stored tables out of SQLite files that each hold one shard.
+"""Reading the stored tables out of a crawl's SQLite files.
 
-Executors open the files read-only, so they must lie on a file system that every executor mounts. A table
-is cut into id ranges that are read by different tasks, so one very large file is no bottleneck.
+A file on a file system that the executors mount is opened read-only and cut into id ranges for different tasks, so
+its size does not matter. SQLite cannot seek in any other store, such as HDFS, so there Spark reads each file whole.
 """
 
-import os
 import sqlite3
 from collections.abc import Iterator
 from contextlib import closing
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from patentloom.functions.text import percent_decode
 from patentloom.operators.parallel import fan_out
 from patentloom.persistence.location import Location
-from patentloom.schemas import STORED_COLUMNS, STORED_TABLES, stored_schema
+from patentloom.persistence.scratch import materialize_counted
+from patentloom.schemas import MAIN_SHARD, STORED_COLUMNS, STORED_TABLES
 
-#: A shard's file is named ``patent_data_<shard>.db``.
-FILE_PREFIX, FILE_SUFFIX = "patent_data_", ".db"
+#: The main database. A range shard has ``patent_data_<shard>.db``, and a serial run ``patent_data_<country>.db``.
+MAIN_DATABASE = "patent_data.db"
+_RANGE_NAME = r"\Apatent_data_([A-Z]{2}_[0-9]+_[0-9]+)\.db\z"
+_MAIN_NAME = r"\Apatent_data(_[A-Z]{2})?\.db\z"
 
-_PIECES = "shard string, path string, problem string, table_name string, first_id bigint, last_id bigint"
+_PIECES = "database_file string, shard string, path string, table_name string, first_id bigint, last_id bigint"
+_ROWS = "database_file string, shard string, table_name string, id bigint, fields array<string>"
 _ROWS_PER_FETCH = 1_000
+_ALL_IDS = -(2**63), 2**63 - 1
 
 
-def find_databases(spark: SparkSession, folder: str, shards: DataFrame | None = None) -> DataFrame:
-    """``shard`` and ``path`` of the given shards' files, or of all shard files in the folder."""
-    if shards is None:
-        listed = spark.read.format("binaryFile").option("pathGlobFilter", f"{FILE_PREFIX}*{FILE_SUFFIX}").load(folder)
-        shards = listed.select(F.regexp_extract("path", rf"/{FILE_PREFIX}([^/]*)\{FILE_SUFFIX}\z", 1).alias("shard"))
-    start = f"{Location(spark, folder).mounted_path()}/{FILE_PREFIX}"
-    return shards.select("shard", F.concat(F.lit(start), "shard", F.lit(FILE_SUFFIX)).alias("path"))
+def range_database(shard: Column) -> Column:
+    return F.format_string("patent_data_%s.db", F.url_encode(shard))
 
 
-def plan_pieces(databases: DataFrame, rows_per_piece: int = 200_000) -> DataFrame:
-    """Cut each table of each file into id ranges of at most ``rows_per_piece`` rows.
+def find_databases(spark: SparkSession, source: str, shard: str | None = None) -> DataFrame:
+    """The ``database_file`` at ``source``, or each ``*.db`` in that folder, with the ``shard`` that its name gives.
 
-    A file that cannot be used has one row instead, whose ``problem`` is ``missing`` or ``unreadable``.
+    A name that gives none gets ``shard``, which by default leaves the file unrecognised.
     """
-    arrow_schema = to_arrow_schema(StructType.fromDDL(_PIECES))
+    pattern = "*" if Location(spark, source).is_file() else "*.db"
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(source)
+    path = percent_decode(F.regexp_replace("_metadata.file_path", r"\Afile:/*", "/"))
+    name = F.substring_index(path, "/", -1)
+    its_range = F.nullif(F.regexp_extract(name, _RANGE_NAME, 1), F.lit(""))
+    named = F.when(name.rlike(_MAIN_NAME), MAIN_SHARD).otherwise(its_range)
+    return files.select(
+        name.alias("database_file"), F.coalesce(named, F.lit(shard)).alias("shard"), path.alias("path"), "content"
+    )
+
+
+def read_databases(databases: DataFrame, is_mounted: bool, rows_per_piece: int = 200_000) -> DataFrame:
+    """The ``table_name``, ``id`` and text ``fields`` of every row in the files, with its file and shard.
+
+    A file that cannot be read, or not to its end, has a row without a ``table_name``.
+    """
+    read = partial(_read, to_arrow_schema(StructType.fromDDL(_ROWS)))
+    if not is_mounted:
+        return databases.drop("path").mapInArrow(read, _ROWS)
+    pieces, n_pieces = materialize_counted(plan_pieces(databases, rows_per_piece))
+    return fan_out(pieces, "path", "table_name", "first_id", at_most=n_pieces).mapInArrow(read, _ROWS)
+
+
+def plan_pieces(databases: DataFrame, rows_per_piece: int) -> DataFrame:
+    """Cut each table into id ranges of at most ``rows_per_piece`` rows, with one index lookup per range."""
+    schema = to_arrow_schema(StructType.fromDDL(_PIECES))
+
+    def pieces_of(file: dict) -> Iterator[dict]:
+        with _open(file) as database:
+            for table in _tables_in(database):
+                [first] = database.execute(f"SELECT min(id) FROM {table}").fetchone()
+                while first is not None:
+                    last = min(first + rows_per_piece - 1, _ALL_IDS[1])
+                    yield file | {"table_name": table, "first_id": first, "last_id": last}
+                    [first] = database.execute(f"SELECT min(id) FROM {table} WHERE id > ?", [last]).fetchone()
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                pieces = [file | piece for piece in _pieces_of(file["path"], rows_per_piece)]
-                yield pa.RecordBatch.from_pylist(pieces, arrow_schema)
-
-    files = fan_out(databases.select("shard", "path"), "path", at_most=databases.count())
-    return files.distinct().mapInArrow(plan, _PIECES)
-
-
-def read_pieces(pieces: DataFrame, table: str) -> DataFrame:
-    """The rows of one stored table in the planned pieces, each with the shard of its file."""
-    schema = stored_schema(table)
-    arrow_schema = to_arrow_schema(schema)
-    as_text = ", ".join(f"CAST({name} AS TEXT)" for name in STORED_COLUMNS[table])
-    statement = f"SELECT id, {as_text}, :shard FROM {table} WHERE id BETWEEN :first_id AND :last_id"
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in batch.to_pylist():
-                with _open(piece["path"]) as database:
-                    cursor = database.execute(statement, piece)
-                    while rows := cursor.fetchmany(_ROWS_PER_FETCH):
-                        yield pa.record_batch(list(map(list, zip(*rows))), schema=arrow_schema)
-
-    wanted = pieces.where(F.col("table_name") == table)
-    return fan_out(wanted, "path", "first_id", at_most=wanted.count()).mapInArrow(read, schema)
-
-
-def _open(path: str) -> closing[sqlite3.Connection]:
-    return closing(sqlite3.connect(f"{Path(path).as_uri()}?mode=ro", uri=True))
-
-
-def _pieces_of(path: str, rows_per_piece: int) -> list[dict]:
-    if not os.path.isfile(path):
-        return [{"problem": "missing"}]
-    try:
-        with _open(path) as database:
-            held = {name for (name,) in database.execute("SELECT name FROM sqlite_schema")}
-            return [
-                {"table_name": table, "first_id": first, "last_id": last}
-                for table in STORED_TABLES
-                if table in held
-                for first, last in database.execute(
-                    f"SELECT min(id), max(id) FROM {table} GROUP BY id / ?", [rows_per_piece]
-                )
-            ]
-    except sqlite3.DatabaseError:
-        return [{"problem": "unreadable"}]
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            try:
+                pieces = list(pieces_of(file))
+            except sqlite3.DatabaseError:
+                pieces = [file]
+            yield pa.RecordBatch.from_pylist(pieces, schema)
+
+    files = databases.drop("content")
+    return fan_out(files, "path", at_most=files.count()).mapInArrow(plan, _PIECES)
+
+
+def _read(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each piece. A piece that names no table stands for its whole file."""
+    for piece in (piece for batch in batches for piece in batch.to_pylist()):
+        origin = {"database_file": piece["database_file"], "shard": piece["shard"]}
+        ids = (piece["first_id"], piece["last_id"]) if piece.get("table_name") else _ALL_IDS
+        try:
+            with _open(piece) as database:
+                for table in [piece["table_name"]] if piece.get("table_name") else _tables_in(database):
+                    as_text = ", ".join(f"CAST({name} AS TEXT)" for name in STORED_COLUMNS[table])
+                    cursor = database.execute(f"SELECT id, {as_text} FROM {table} WHERE id BETWEEN ? AND ?", ids)
+                    while fetched := cursor.fetchmany(_ROWS_PER_FETCH):
+                        rows = [origin | {"table_name": table, "id": row[0], "fields": row[1:]} for row in fetched]
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+        except sqlite3.DatabaseError:
+            yield pa.RecordBatch.from_pylist([origin], schema)
+
+
+def _open(file: dict) -> closing[sqlite3.Connection]:
+    if "content" in file:
+        database = sqlite3.connect(":memory:")
+        database.deserialize(file["content"])
+        return closing(database)
+    # A file that was listed but is not there means that this executor lacks the mount, which must fail the job.
+    return closing(sqlite3.connect(f"{Path(file['path']).resolve(strict=True).as_uri()}?mode=ro", uri=True))
+
+
+def _tables_in(database: sqlite3.Connection) -> list[str]:
+    held = {name for (name,) in database.execute("SELECT name FROM sqlite_schema")}
+    return [table for table in STORED_TABLES if table in held]

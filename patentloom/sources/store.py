@@ -14,12 +14,22 @@ from patentloom.schemas import STORED_TABLES, stored_schema
 REJECTS = "rejects"
 #: The list position and the capture that each ingested patent row came from.
 ORIGINS = "origins"
+#: The patents that were captured in a crawl run without success, each with how its last attempt ended.
+FAILURES = "failures"
+#: The rows that came from database files, so that no import repeats one, and the last check of those files.
+IMPORTED, IMPORT_CHECKS = "imported", "import_checks"
+#: Where the last resharding took each row from.
+MOVES = "moves"
 _LAST_IDS = "last_ids"
 
 _SCHEMAS = {
     **{table: stored_schema(table) for table in STORED_TABLES},
     REJECTS: "capture_id bigint, publication_number string, reason string",
     ORIGINS: "shard string, id bigint, row_idx bigint, capture_id bigint",
+    FAILURES: "run_no int, publication_number string, n_attempts long, capture_id long, outcome string, detail string",
+    IMPORTED: "database_file string, table_name string, id bigint, digest bigint",
+    IMPORT_CHECKS: "database_file string, table_name string, shard string, db_rows long, csv_rows long, verdict string",
+    MOVES: "table_name string, shard string, id bigint, old_shard string, old_id bigint",
     _LAST_IDS: ", ".join(["shard string", *(f"last_{table} bigint" for table in STORED_TABLES)]),
 }
 

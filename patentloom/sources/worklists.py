@@ -1,54 +1,104 @@
 """Reading lists of patent numbers. Every cell stays text, so that a key such as ``007`` is not damaged."""
 
+import logging
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from patentloom.functions.cells import present
-from patentloom.functions.csv_text import csv_fields, csv_records, has_unclosed_quote
+from patentloom.functions.csv_text import csv_fields, csv_records
 from patentloom.operators.ordering import number_rows
 from patentloom.operators.parallel import fan_out
 from patentloom.persistence.location import is_parquet
-from patentloom.schemas import COUNTRY_LISTS, CRAWL_TABLES, ListLayout, text_fields
+from patentloom.persistence.scratch import materialize
+from patentloom.schemas import COUNTRY_LISTS, CRAWL_TABLES, ListLayout
+from patentloom.sources.csv_files import read_csv_records
+
+log = logging.getLogger(__name__)
 
 
-def read_worklist(spark: SparkSession, path: str, layout: ListLayout) -> DataFrame:
+def read_worklist(spark: SparkSession, path: str, layout: ListLayout, quarantine_in: str | None = None) -> DataFrame:
     """A list with its file order in ``src_order``, from CSV or from a ``*.parquet`` table loaded earlier.
 
-    A CSV list is one file, or a folder of files with the same header that follow each other by name. Its
-    columns are found by name, declared as text, and all kept. Spark can split a large file between tasks
-    only if no cell holds a line break, so a first parallel pass over the lines checks for that.
+    A CSV list is one file, or a folder of files with the same header that follow each other by name. All columns are
+    kept as text, and of a repeated name the first counts. A record that is wider than the header cannot be trusted. It
+    is set aside in a new folder below ``<quarantine_in>/_quarantine``, and without that place it is an error.
     """
     if is_parquet(path):
         return spark.read.schema(CRAWL_TABLES[layout.table]).parquet(path)
-    broken_lines = spark.read.text(path).where(has_unclosed_quote(F.col("value"), F.lit(layout.separator)))
-    reader = spark.read.options(sep=layout.separator, header=True, escape='"', multiLine=not broken_lines.isEmpty())
-    rows = reader.csv(path, schema=StructType(text_fields(*reader.csv(path).columns)), enforceSchema=False)
-    if layout.key not in rows.columns:
-        raise ValueError(f"{path} has no column {layout.key!r}; its header is {rows.columns}")
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return number_rows(rows.withColumn("_place", place), ["_place"], "src_order").drop("_place")
+    records = materialize(read_csv_records(spark, path, layout.separator))
+    records = records.withColumn("fields", csv_fields(F.col("record"), F.lit(layout.separator)))
+    header, *others = [row.fields for row in records.where("record_no = 0").select("fields").distinct().take(2)] or [[]]
+    if others:
+        raise ValueError(f"the files of {path} have different headers: {header} and {others[0]}")
+    if layout.key not in header:
+        raise ValueError(f"{path} has no column {layout.key!r}; its header is {header}")
+
+    too_wide = F.size("fields") > len(header)
+    _set_aside(records.where(too_wide).drop("fields"), quarantine_in)
+    rows = number_rows(records.where((F.col("record_no") > 0) & ~too_wide).drop("record"), list_order(), "src_order")
+    names = _column_names(header, CRAWL_TABLES[layout.table].names)
+    cells = [F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(names)]
+    return rows.select(*cells, "src_order")
+
+
+def list_order() -> list[Column]:
+    """How records follow each other by ``file`` and ``record_no``. The files of a split list go by their number."""
+    file_no = F.regexp_extract("file", r"/file_no=([0-9]+)/", 1).try_cast("long")
+    return [file_no, F.col("file"), F.col("record_no")]
+
+
+def _set_aside(too_wide: DataFrame, quarantine_in: str | None) -> None:
+    first = too_wide.first()
+    if first is None:
+        return
+    problem = f"record {first.record_no} of {first.file} has more fields than its header"
+    if quarantine_in is None:
+        raise ValueError(problem)
+    folder = f"{quarantine_in}/_quarantine/list-{uuid.uuid4().hex[:8]}"
+    too_wide.write.parquet(folder)
+    log.warning("%s; all %d such records are left out and kept in %s", problem, too_wide.count(), folder)
+
+
+def _column_names(header: list[str], declared: list[str]) -> list[str]:
+    """The header cells, with its position added to each that is blank or that Spark could mistake for another."""
+    names, taken = [], {"", *declared}
+    for at, name in enumerate(header):
+        is_declared = name in declared and name != "src_order" and name not in header[:at]
+        while name.lower() in taken and not is_declared:
+            name = f"{name}_{at}"
+        names.append(name)
+        taken.add(name.lower())
+    return names
 
 
 def parse_list_files(files: DataFrame) -> DataFrame:
     """Split delivered lists (``file_name``, ``country``, ``content``) into records, each file by its own header.
 
-    One row per record with ``record_no``, ``raw_key``, ``year`` and ``firm``. ``problem`` is null for a
-    usable record, and ``too_many_fields`` for one that is wider than its header, which then keeps its text
-    in ``record``. A refused file has one row without a ``record_no`` whose ``problem`` is the reason.
+    The result is that of ``list_records``, with the cells ``raw_key``, ``year`` and ``firm``.
     """
-    separator = _by_country("separator")
     delivered = fan_out(files, "file_name").dropDuplicates(["file_name"])
-    split = delivered.select(
-        "file_name", "country", csv_records(F.regexp_replace("content", r"\A\ufeff", ""), separator).alias("records")
-    ).withColumn("header", csv_fields(F.get("records", 0), separator))
-
     wanted = {"raw_key": _by_country("key"), "year": F.lit("year"), "firm": F.lit("firm")}
+    records = list_records(delivered, _by_country("separator"), wanted)
+    return records.select("file_name", "record_no", "country", *wanted, "problem", "record")
+
+
+def list_records(files: DataFrame, separator: Column, wanted: Mapping[str, Column]) -> DataFrame:
+    """Replace each file's ``content`` by its records, with ``record_no`` and the cells under the wanted headings.
+
+    The first of those is the key. ``problem`` is null for a usable record, and ``too_many_fields`` for one that is
+    wider than its header, which then keeps its text in ``record``. A refused file has one row without a ``record_no``
+    whose ``problem`` is the reason.
+    """
+    split = files.withColumn("records", csv_records(F.regexp_replace("content", r"\A\ufeff", ""), separator))
+    split = split.drop("content").withColumn("header", csv_fields(F.get("records", 0), separator))
     places = {f"{name}_at": F.array_position("header", heading).cast("int") - 1 for name, heading in wanted.items()}
     refusal = (
         F.when(separator.isNull(), "unknown_country")
         .when(F.col("header").isNull(), "empty_file")
-        .when(F.col("raw_key_at") < 0, "no_key_column")
+        .when(F.col(next(iter(places))) < 0, "no_key_column")
     )
     records = (
         split.withColumns({**places, "width": F.size("header")})
@@ -61,9 +111,8 @@ def parse_list_files(files: DataFrame) -> DataFrame:
     )
     too_wide = F.size("fields") > F.col("width")
     return records.select(
-        "file_name",
+        *files.drop("content").columns,
         F.col("record_no").cast("long"),
-        "country",
         *[present(F.get("fields", F.col(f"{name}_at"))).alias(name) for name in wanted],
         F.coalesce("refusal", F.when(too_wide, "too_many_fields")).alias("problem"),
         F.when(too_wide, F.col("record")).alias("record"),

@@ -178,13 +178,34 @@ def page_claim_counts(crawl):
 
 
 def page_placeholders(crawl):
-    placeholders = (["0"], [("0", "0", "0", "0", "")])
-    return [
-        (page.capture_id, name)
-        for page in good(crawl.pages)
-        for name in LISTS
-        if getattr(page, name) in placeholders
-    ]
+    return [(page.capture_id, name) for page in good(crawl.pages) for name in page.absent_lists]
+
+
+def failed_patents_by_run(crawl):
+    for key, pages in grouped(crawl.pages).items():
+        failed = [visit for visit in grouped(pages, "run_no").values() if not good(visit)]
+        for n_failed, (*earlier, last) in enumerate(failed, 1):
+            recovered = min((page.run_no for page in good(pages) if page.run_no > last.run_no), default=None)
+            n_attempts = len({page.attempt for page in (*earlier, last)})
+            detail = {"fetch_error": last.error, "rejected": last.reason}.get(last.outcome)
+            yield last.run_no, key, n_attempts, last.capture_id, last.outcome, detail, n_failed, recovered
+
+
+def repair_partial_writes(crawl):
+    pages = {page.publication_number: page for page in good(crawl.pages + crawl.pages_of("recaptures"))}
+    tables = {name: grouped(crawl.rows(table)) for table, name in CITATION_LISTS.items()}
+    for key, record in recorded(crawl).items():
+        lists = [[row for row in tables[name].get(key, []) if row.shard == record.shard] for name in LISTS]
+        totals = record.total_patent_citations, None, record.total_cited_by
+        for at, ((table, name), rows, total) in enumerate(zip(CITATION_LISTS.items(), lists, totals)):
+            place, identify = (3, str) if name == "literature" else (0, document_key)
+            held = [row.title if name == "literature" else row.patent_citation for row in rows]
+            has_all = rows and re.fullmatch("[0-9]{1,9}", total or "") and len(rows) >= int(total)
+            if key in pages and not ("0" in held or any(lists[at + 1 :]) or has_all):
+                known = {identify(value) for value in held if value is not None}
+                fitting = [entry for entry in entries(pages[key], name) if not rows or entry[place] != "0"]
+                new = [entry for entry in fitting if identify(entry[place]) not in known]
+                yield from ((table, key, pos, record.shard, *entry, None)[:9] for pos, entry in enumerate(new))
 
 
 def tombstone_rows(crawl):
@@ -263,7 +284,7 @@ def appended_patent_rows(crawl):
 def appended_citation_rows(crawl):
     pages = firsts(good(crawl.pages))
     for table, name in CITATION_LISTS.items():
-        rows = [(key, *entry[:4]) for key in sorted(pages) for entry in entries(pages[key], name)]
+        rows = [(key, *entry, None)[:6] for key in sorted(pages) for entry in entries(pages[key], name)]
         yield from ((table, row_id, *row) for row_id, row in enumerate(rows, 1))
 
 

@@ -76,7 +76,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
         "captures": _captures(dice),
         "worklist_files": _list_files(dice),
     }
-    return {**tables, "export_files": _export_files(dice, tables)}
+    return {**tables, "export_files": _export_files(dice, tables), "recaptures": _captures(dice)[::4]}
 
 
 def _key(dice: random.Random, highest: int = 70) -> str | None:

@@ -169,6 +169,8 @@ def record(everything: list[Element], is_dutch: bool) -> dict:
     fields["literature"] = ["0"] if works is None else [re.sub(r"\*", "", row.text).strip() for row in works[1:]]
     fields["backward"] = citations(table_rows(everything, "patentCitations"))
     fields["forward"] = citations(table_rows(everything, "citedBy"))
+    headings = {"backward": "patentCitations", "literature": "nplCitations", "forward": "citedBy"}
+    fields["absent_lists"] = [name for name, heading in headings.items() if table_rows(everything, heading) is None]
     return fields
 
 

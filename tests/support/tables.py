@@ -1,6 +1,7 @@
 """Writing and reading crawl tables without Spark, comparing results, and disturbing jobs."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from functools import cache, cached_property
 from pathlib import Path
@@ -38,7 +39,10 @@ class CrawlData:
     @cached_property
     def pages(self) -> list[SimpleNamespace]:
         """The captures in the order of fetching, each with what the page model finds in it."""
-        captures = sorted(self.rows("captures"), key=lambda row: (row.run_no, row.attempt, row.capture_id))
+        return self.pages_of("captures")
+
+    def pages_of(self, table: str) -> list[SimpleNamespace]:
+        captures = sorted(self.rows(table), key=lambda row: (row.run_no, row.attempt, row.capture_id))
         return [
             SimpleNamespace(**vars(row), **read_page(row.html, row.publication_number, row.error))
             for row in captures
@@ -105,6 +109,13 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def remote_address(spark: SparkSession, folder: Path) -> str:
+    """An address of a local folder that, like one in HDFS, only Spark can open."""
+    name = f"m{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./in", folder.parent.as_uri())
+    return f"viewfs://{name}/in/{folder.name}"
+
+
 class Stopped(Exception):
     """Stands for a job that was killed."""
 

@@ -3,8 +3,10 @@
 import pytest
 
 from patentloom.cli import JOBS, build_parser, run
+from patentloom.schemas import PATENTS
 from patentloom.sources.store import PatentStore
 from tests.support.samples import page
+from tests.support.tables import write_rows
 
 
 @pytest.fixture
@@ -21,7 +23,7 @@ def test_from_saved_pages_to_a_verified_delivery(spark, command, tmp_path):
         "ingest-range --worklist ~/list.csv --captures ~/captures --store ~/store --country US --to-index 5"
     ) == 0
     assert command("export --store ~/store --output ~/out --tables patent_datas patent_citations") == 0
-    assert command("verify --store ~/store --exports ~/out --result ~/checks") == 0
+    assert command("verify --store ~/store --exports ~/out --result ~/checks") == 1
     assert command("stream-sessions --captures ~/captures --output ~/sessions --max-files 1") == 0
     checks = spark.read.parquet(f"{tmp_path}/checks").where("verdict = 'ok'")
     assert {row.table_name: row.csv_rows for row in checks.collect()} == {"patent_datas": 1, "patent_citations": 2}
@@ -33,6 +35,15 @@ def test_from_saved_pages_to_a_verified_delivery(spark, command, tmp_path):
     assert spark.sql("SELECT publication_number FROM patent_datas").collect() == [("US1",)]
 
 
+def test_verify_prints_every_failure_and_fails(spark, command, tmp_path, capsys, caplog):
+    rows = [{"id": 1, "shard": f"US_{n}_{n + 1}"} for n in range(115)]
+    PatentStore(spark, f"{tmp_path}/store").adopt({PATENTS: write_rows(tmp_path / "rows.parquet", PATENTS, rows)})
+    assert command("verify --store ~/store --exports ~/out") == 1
+    assert capsys.readouterr().out.count("missing_csv\n") == 460 and "'missing_csv': 460" in caplog.text
+    assert command("export-range --store ~/store --output ~/out --from-index 0 --to-index 1") == 0
+    assert command("verify --store ~/store --exports ~/out --shard US_0_1") == 0
+
+
 def test_a_named_query_takes_its_parameters(command, messy, capsys):
     assert command(f"query search_patent_text --folder {messy.folder} --query rotor") == 0
     assert "score" in capsys.readouterr().out

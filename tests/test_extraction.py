@@ -10,10 +10,20 @@ from pyspark.sql import functions as F
 
 from patentloom.extraction import markup
 from patentloom.extraction.pages import RECORD_FIELDS, parse_pages
+from patentloom.plans.stages import page_placeholders
 from patentloom.session import small_table
 from tests.support.page_model import TreeBuilder, read_page, select
-from tests.support.samples import NOT_FOUND, STATUS_LABEL, citation_row, page, status_block, table, translation
-from tests.support.tables import assert_same_rows
+from tests.support.samples import (
+    NOT_FOUND,
+    STATUS_LABEL,
+    captures,
+    citation_row,
+    page,
+    status_block,
+    table,
+    translation,
+)
+from tests.support.tables import assert_same_rows, write_crawl
 
 PLACEHOLDERS = [("0", "0", "0", "0", "")]
 
@@ -186,3 +196,15 @@ def test_ordinary_web_pages_never_give_a_record(spark, data_dir):
         ("not_found", None),
         ("rejected", "missing_title"),
     }
+
+
+def test_a_numeric_entity_is_judged_by_its_value_however_many_digits_it_has():
+    zeros = "0" * 5_000
+    parsed = markup.Page(f"<p>&#{zeros}65;&#{zeros};&#1{zeros};&#000001114109;", False)
+    assert parsed.text(parsed.first("p")) == "A\ufffd\ufffd\U0010fffd"
+
+
+def test_an_entry_that_reads_like_a_placeholder_is_none(spark, tmp_path):
+    html = page(backward=table("patentCitations", citation_row("0")))
+    crawl = write_crawl(tmp_path, {"captures": captures(("US1", 1, html))})
+    assert page_placeholders(spark, crawl.folder).collect() == [(1, "forward")]

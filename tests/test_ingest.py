@@ -9,7 +9,7 @@ from patentloom.operators.attempts import captures_of
 from patentloom.schemas import BACKWARD, FORWARD, LITERATURE, PATENTS, STORED_TABLES
 from patentloom.session import small_table
 from patentloom.sources.crawl import read_captures
-from patentloom.sources.store import REJECTS, PatentStore
+from patentloom.sources.store import FAILURES, REJECTS, PatentStore
 from tests.support.samples import NOT_FOUND, captures, page, stored
 from tests.support.tables import stopped_before_publishing, store_contents, write_rows
 
@@ -51,6 +51,11 @@ def test_a_first_run_a_rerun_and_a_recovery(spark, paths, tmp_path):
     assert first[FORWARD] == [(1, "US1", "0", "0", "0", "0", "", "main")]
     assert first[LITERATURE] == [(1, "US1", "0", "0", "0", 'Doe, "Pumps"', "main")]
     assert first[REJECTS] == [(9, "US4", "missing_title")]
+    assert sorted(PatentStore(spark, paths.store).table(FAILURES).collect()) == [
+        (1, "US2", 3, 5, "not_found", None),
+        (1, "US3", 3, 8, "fetch_error", "timed out"),
+        (1, "US4", 1, 9, "rejected", "missing_title"),
+    ]
 
     version = PatentStore(spark, paths.store).version
     again = ingest_prepared(spark, **vars(paths))
@@ -111,6 +116,15 @@ def test_each_shard_resumes_by_itself_and_continues_its_own_ids(spark, tmp_path)
     ]
 
 
+def test_dutch_patents_go_to_the_main_shard_and_are_not_stored_again(spark, tmp_path):
+    (tmp_path / "nl.csv").write_text("appln_nr_original\n7\n8\n")
+    pages = write_rows(tmp_path / "captures.parquet", "captures", captures(("NL7", 1, page()), ("NL8", 1, page())))
+    earlier = write_rows(tmp_path / "earlier.parquet", PATENTS, stored({"publication_number": "NL7"}))
+    PatentStore(spark, f"{tmp_path}/store").adopt({PATENTS: earlier})
+    ingest_shards(spark, f"{tmp_path}/nl.csv", pages, f"{tmp_path}/store", "NL", 0, 10_000)
+    assert [row[:3] for row in patents_in(spark, f"{tmp_path}/store")] == [("main", 1, "NL7"), ("main", 2, "NL8")]
+
+
 @pytest.mark.parametrize("job", [ingest_range, ingest_shards])
 @pytest.mark.parametrize("arguments", [("DE", 0, 5), ("us", 0, 5), ("US", -1, 5), ("NL", 0, -5)])
 def test_bad_arguments_are_refused_before_anything_is_written(spark, paths, job, arguments):
@@ -125,11 +139,11 @@ def test_bad_arguments_are_refused_before_anything_is_written(spark, paths, job,
         (["US1", "US2", "US3"], 1000, {"US1", "US2", "US3"}),
         (["US1", *(f"NL{n}" for n in range(50))], 100, {"US1"}),
         (["US1", "US4"], 0, {"US1", "US4"}),
-        (["US1", "US2", "US3"], 0, {"US1", "US2", "US3", "US4", "US98", "US99"}),
+        (["US1", "US2", "US3"], 0, {"US1", "US2", "US3"}),
     ],
     ids=["few keys", "few captured keys", "few captures", "most captures"],
 )
-def test_captures_are_narrowed_only_where_it_pays(spark, paths, wanted, broadcast_bytes, kept):
+def test_captures_are_narrowed_alike_at_every_size(spark, paths, wanted, broadcast_bytes, kept):
     patents = small_table(spark, [(key,) for key in wanted], "publication_number string")
     narrowed = captures_of(read_captures(spark, paths.captures), patents, broadcast_bytes)
     assert sorted(row.capture_id for row in narrowed.collect()) == [

@@ -4,8 +4,9 @@ import pytest
 
 from patentloom.jobs import maintenance
 from patentloom.schemas import FORWARD, PATENTS
+from patentloom.sources.store import MOVES, PatentStore
 from tests.support.samples import NOT_FOUND, captures, citation_row, page, status_block, stored, table
-from tests.support.tables import assert_same_rows, stopped_before_publishing, store_contents, write_crawl
+from tests.support.tables import assert_same_rows, stopped_before_publishing, store_contents, write_crawl, write_rows
 
 CITERS = table("citedBy", *map(citation_row, ["US7B2 *", "US8A", "US8B1", "US1A", "*"]))
 
@@ -69,3 +70,40 @@ def test_a_new_citer_is_added_once_whatever_its_kind_code(spark, pages_and_store
     assert merged[FORWARD][4:] == [(5, "US1", "US8A", "1999-02-03", "Acme", "Seal", "", "main")]
     assert_same_rows(maintenance.merge_forward_citations(spark, store, pages), [("US1", 3, 0, 1)])
     assert store_contents(spark, store) == merged
+
+
+def test_a_repair_survives_a_stop_reports_lists_without_a_page_and_adds_nothing_twice(spark, pages_and_store, tmp_path):
+    pages, store = pages_and_store
+    later = write_rows(tmp_path / "later.parquet", "recaptures", captures(("US1", 1, page(forward=CITERS))))
+    before = store_contents(spark, store)
+    with stopped_before_publishing():
+        maintenance.repair_partial_writes(spark, store, [pages, later])
+    unrepaired = maintenance.repair_partial_writes(spark, store, [pages, later])
+    assert [row.publication_number for row in unrepaired.collect()] == ["US3"] * 3
+    after = store_contents(spark, store)
+    assert after[FORWARD][:4] == before[FORWARD]
+    added = [(row.id, row.patent_citation) for row in after[FORWARD][4:]]
+    assert added == [(5, "US8A"), (6, "US8B1"), (7, "US1A"), (8, "*")]
+    maintenance.repair_partial_writes(spark, store, [pages, later])
+    assert store_contents(spark, store) == after
+
+
+def test_resharding_is_all_or_nothing_and_settles(spark, pages_and_store, tmp_path):
+    (_, store), worklist = pages_and_store, tmp_path / "us.csv"
+    worklist.write_text(",patent_num,year,year\n0,3,1990,2020\n1,2,2000,0\n2,1,2010,0\n")
+    before = store_contents(spark, store)
+    with stopped_before_publishing():
+        maintenance.reshard_store(spark, str(worklist), store, 2)
+    assert store_contents(spark, store) == before
+
+    maintenance.reshard_store(spark, str(worklist), store, 2)
+    after = store_contents(spark, store)
+    assert [(row.shard, row.id, row.publication_number) for row in after[PATENTS]] == [
+        *[("US_0_2", 1, "US1"), ("US_0_2", 2, "US1"), ("US_2_4", 1, "US3")],
+        *[("main", 1, "US1"), ("main", 2, "US2"), ("main", 3, None)],
+    ]
+    assert (PATENTS, "US_2_4", 1, "main", 5) in PatentStore(spark, store).table(MOVES).collect()
+    maintenance.reshard_store(spark, str(worklist), store, 2)
+    assert store_contents(spark, store) == after
+    with pytest.raises(ValueError, match="at least one position"):
+        maintenance.reshard_store(spark, str(worklist), store, 0)

@@ -18,6 +18,12 @@ MODELS = {
     if hasattr(module, name)
 }
 STATED_IN_SQL = list(filter(has_reference_sql, QUERIES))
+_CATALOGUE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+#: The name and type of each column of each query, as the catalogue promises them.
+DOCUMENTED = {
+    name: re.findall(r"`(\w+) (\S+)`", columns)
+    for name, columns in re.findall(r"^### `(\w+)`$.*?^- Columns: ([^\n]*)", _CATALOGUE, re.MULTILINE | re.DOTALL)
+}
 
 
 @pytest.fixture(scope="module")
@@ -26,6 +32,7 @@ def results(request, spark, crawl):
 
     def run(name: str) -> tuple[list[str], list]:
         result = QUERIES[name](spark, crawl.folder)
+        assert result.dtypes == DOCUMENTED[name]
         return result.columns, result.collect()
 
     selected = [item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames]
@@ -63,20 +70,17 @@ def test_only_open_ended_queries_lack_an_exact_check():
     }
 
 
-def test_every_query_is_documented():
-    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
-    assert re.findall(r"^### `(\w+)`$", text, re.MULTILINE) == list(QUERIES)
-
-
-def test_every_query_gives_no_rows_for_an_empty_crawl(spark, tmp_path):
+def test_every_query_gives_its_documented_columns_and_no_rows_for_an_empty_crawl(spark, tmp_path):
     folder = write_crawl(tmp_path, {}).folder
 
-    def outcome(query) -> int | str:
+    def outcome(query) -> tuple[list, int] | str:
         try:
-            return len(query(spark, folder).collect())
+            result = query(spark, folder)
+            return result.dtypes, len(result.collect())
         except Exception as error:
             return repr(error)
 
     with ThreadPoolExecutor(4) as pool:
         outcomes = dict(zip(QUERIES, pool.map(outcome, QUERIES.values())))
-    assert {name: found for name, found in outcomes.items() if found} == {}
+    assert {name: found for name, found in outcomes.items() if found != (DOCUMENTED.get(name), 0)} == {}
+    assert list(DOCUMENTED) == list(QUERIES)

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on a large crawl."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -54,12 +55,33 @@ def test_counting_captures_reads_no_html(plans_of):
 
 @pytest.mark.parametrize(
     "name",
-    ["rank_us_newest_first", "plan_worker_shares", "rebuild_and_deliver", "co_citation_pairs", "harmonize_assignees"],
+    [
+        "rank_us_newest_first",
+        "plan_worker_shares",
+        "rebuild_and_deliver",
+        "co_citation_pairs",
+        "harmonize_assignees",
+        "citation_chain_depth",
+        "citation_main_path",
+    ],
 )
 def test_no_step_gathers_all_rows_or_pairs_them_all(plans_of, name):
     assert not re.search("SinglePartition|CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans_of(name))
 
 
+def test_an_export_shuffles_no_rows(spark, messy, monkeypatch, plan_of):
+    plans, write = [], DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda to, path: plans.append(plan_of(to._df)) or write(to, path))
+    QUERIES["export_cited_by"](spark, messy.folder)
+    assert plans and "Exchange" not in "".join(plans)
+
+
+def test_an_iterative_query_leaves_only_its_result(spark, messy, tmp_path):
+    with mock.patch("patentloom.persistence.scratch._shared_folder", return_value=str(tmp_path)):
+        QUERIES["citation_components"](spark, messy.folder)
+    assert [table.name.partition("-")[0] for table in tmp_path.glob("*/*")] == ["result"]
+
+
 def test_a_top_k_is_cut_before_the_shuffle(spark, plan_of):
     rows = spark.range(100, numPartitions=4).withColumn("key", F.col("id") % 3)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(top_per(rows, ["key"], ["id"], 2)))

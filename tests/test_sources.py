@@ -1,22 +1,18 @@
 """Readers, the versioned tables and the scratch space. Damaged files here are made up for the tests."""
 
-import hashlib
-import sqlite3
-from contextlib import closing
 from types import SimpleNamespace
 
 import pytest
 
-from patentloom.jobs.maintenance import import_databases, load_page_folder
+from patentloom.jobs.maintenance import load_page_folder
 from patentloom.persistence.keyed_table import KeyedTable
 from patentloom.persistence.location import Location
 from patentloom.persistence.scratch import materialize, scratch_path, scratch_scope
 from patentloom.persistence.table_set import ConcurrentWriteError, TableSet
-from patentloom.schemas import BACKWARD, CAPTURES, COUNTRY_LISTS, PATENTS, STORED_COLUMNS
+from patentloom.schemas import CAPTURES, COUNTRY_LISTS
 from patentloom.session import concurrently, small_table
-from patentloom.sources.shard_databases import find_databases, plan_pieces, read_pieces
 from patentloom.sources.worklists import read_worklist
-from tests.support.tables import assert_same_rows, settings, store_contents
+from tests.support.tables import assert_same_rows, settings
 
 
 def test_a_csv_list_keeps_cells_as_text_and_rows_in_order(spark, tmp_path):
@@ -51,50 +47,6 @@ def test_a_page_folder_loads_unchanged_as_captures(spark, tmp_path):
     assert_same_rows(loaded.select("publication_number", "html"), zip(["US1", "NL2", "a/b+c 100%"], files.values()))
 
 
-def save_database(path, rows: list[tuple]) -> None:
-    with closing(sqlite3.connect(path)) as database, database:
-        database.execute(f"CREATE TABLE {BACKWARD} (id INTEGER PRIMARY KEY, {', '.join(STORED_COLUMNS[BACKWARD])})")
-        database.executemany(f"INSERT INTO {BACKWARD} VALUES (?, ?, ?, ?, ?, ?, ?)", rows)
-
-
-def test_importing_databases_skips_bad_files_and_repeats_nothing(spark, tmp_path):
-    file, store = tmp_path / "patent_data_US_0_10000.db", f"{tmp_path}/store"
-    save_database(file, [(1, "007", 0, None, "", "é\n", "examiner")])
-    (tmp_path / "patent_data_US_20000_30000.db").write_text("this is not a database")
-    digest = hashlib.sha256(file.read_bytes()).digest()
-
-    skipped = import_databases(spark, str(tmp_path), store, 0, 30_000)
-    assert_same_rows(
-        skipped.select("shard", "problem"), [("US_10000_20000", "missing"), ("US_20000_30000", "unreadable")]
-    )
-    assert import_databases(spark, str(tmp_path), store).count() == 1
-    assert import_databases(spark, str(file), store).count() == 0
-    contents = store_contents(spark, store)
-    assert contents[BACKWARD] == [
-        (1, "007", "0", None, "", "é\n", "examiner", shard)
-        for shard in ("US_0_10000", "main")
-    ]
-    assert contents[PATENTS] == []
-    assert hashlib.sha256(file.read_bytes()).digest() == digest
-
-
-def test_an_import_whose_ids_are_taken_fails_and_changes_nothing(spark, tmp_path):
-    save_database(tmp_path / "first.db", [(1, *"abcdef")])
-    save_database(tmp_path / "other.db", [(1, *"uvwxyz"), (2, *"uvwxyz")])
-    import_databases(spark, f"{tmp_path}/first.db", f"{tmp_path}/store")
-    with pytest.raises(Exception, match="id 1 of shard main already belongs to another patent"):
-        import_databases(spark, f"{tmp_path}/other.db", f"{tmp_path}/store")
-    assert store_contents(spark, f"{tmp_path}/store")[BACKWARD] == [(1, *"abcdef", "main")]
-
-
-def test_a_large_table_is_read_in_pieces(spark, tmp_path):
-    ids = [*range(1, 2500), 10**15]
-    save_database(tmp_path / "patent_data_US_0_10000.db", [(row_id, *"abcdef") for row_id in ids])
-    pieces = plan_pieces(find_databases(spark, str(tmp_path)), rows_per_piece=1200)
-    assert pieces.count() == 4
-    assert sorted(row.id for row in read_pieces(pieces, BACKWARD).collect()) == ids
-
-
 def test_a_reader_keeps_its_version_and_a_stale_writer_fails(spark, tmp_path):
     writer = TableSet(spark, str(tmp_path))
     writer.write(append={"a": spark.range(2), "b": spark.range(1)})
@@ -133,6 +85,16 @@ def test_an_upsert_replaces_all_rows_of_a_key_also_across_folding(spark, tmp_pat
         assert len(table.tables.folders("t")) <= 2
 
 
+def test_small_upserts_never_rewrite_a_large_first_layer(spark, tmp_path):
+    table = KeyedTable(TableSet(spark, str(tmp_path)), "t", "id long, n long", ["id"], max_layers=3)
+    table.upsert(spark.range(50_000).selectExpr("id", "id AS n"))
+    [first_layer] = table.tables.folders("t")
+    for n in range(1, 5):
+        table.upsert(small_table(spark, [(0, -n)], "id long, n long"))
+    assert table.tables.folders("t")[0] == first_layer
+    assert_same_rows(table.read().where("id < 2"), [(0, -4), (1, 1)])
+
+
 def test_scratch_data_goes_to_the_folder_that_the_session_names(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
