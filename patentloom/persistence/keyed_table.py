@@ -5,14 +5,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patentloom.persistence.table_set import TableSet
+from patentloom.persistence.location import Location
+from patentloom.persistence.table_set import TableSet, Version
 
 
 class KeyedTable:
     """A table in which writing a key replaces all earlier rows of that key.
 
-    An upsert appends only the changed keys, and a reader takes each key's newest rows. After ``max_layers``
-    upserts the layers are folded into one, so the whole table is rewritten only that rarely.
+    An upsert appends only the changed keys, and a reader takes each key's newest rows. At ``max_layers``
+    the newest layers are folded into one. An older layer is rewritten only when those above it are as large.
     """
 
     def __init__(self, tables: TableSet, name: str, schema: str, keys: Sequence[str], max_layers: int = 32):
@@ -25,11 +26,9 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.name in self.tables.version.folders
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, of all keys or of the keys found in ``only``."""
+    def read(self) -> DataFrame:
+        """The current rows of all keys."""
         layers = self.tables.read(self.name, self.schema)
-        if only is not None:
-            layers = layers.join(only.select(*self.keys), self.keys, "left_semi")
         return (self._newest(layers) if len(self.tables.folders(self.name)) > 1 else layers).drop("_layer")
 
     def upsert(
@@ -39,12 +38,17 @@ class KeyedTable:
         marks: Mapping[str, int] | None = None,
     ) -> None:
         """Replace the rows of the keys in ``rows``, in one step with appends to other tables of the set."""
+        if len(self.tables.folders(self.name)) >= self.max_layers:
+            self._fold_newest()
         layer = rows.withColumn("_layer", F.lit(self.tables.version.number + 1).cast("long"))
-        if len(self.tables.folders(self.name)) < self.max_layers:
-            self.tables.write(append={self.name: layer, **(also_append or {})}, marks=marks)
-        else:
-            folded = self._newest(self.tables.read(self.name, self.schema).unionByName(layer))
-            self.tables.write(append=also_append, replace={self.name: folded}, marks=marks)
+        self.tables.write(append={self.name: layer, **(also_append or {})}, marks=marks)
+
+    def _fold_newest(self) -> None:
+        sizes = [Location(self.tables.spark, folder).size() for folder in self.tables.folders(self.name)]
+        n_kept = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), max(len(sizes) - 2, 0))
+        kept, folder = self.tables.version.folders[self.name][:n_kept], f"{self.tables.new_batch()}/{self.name}"
+        self._newest(self.tables.read(self.name, self.schema, Version(folders={self.name: kept}))).write.parquet(folder)
+        self.tables.publish(replace={self.name: [*kept, folder]})
 
     def _newest(self, layers: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))

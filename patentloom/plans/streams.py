@@ -63,4 +63,4 @@ def stream_new_worklist_keys(spark: SparkSession, folder: str) -> DataFrame:
 def stream_citation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each patent's distinct citers, examiner citers and latest citation date."""
     crawl = Crawl(spark, folder)
-    return count_arriving_citations(spark, crawl.path(FORWARD), crawl.output("counts"))
+    return count_arriving_citations(spark, crawl.new_store(FORWARD).path, crawl.output("counts"))

@@ -1,5 +1,7 @@
 """Keeping forward-citation figures current while citation rows are appended."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from patentloom.operators.links import links
 from patentloom.persistence.keyed_table import KeyedTable
 from patentloom.persistence.table_set import TableSet
 from patentloom.schemas import FORWARD, stored_schema
-from patentloom.streaming.runner import Pace, arriving, run_once_per_batch
+from patentloom.sources.store import PatentStore
+from patentloom.streaming.runner import Pace, arriving, arriving_files, run, run_once_per_batch
 
 
 def citation_counts(tables: TableSet) -> KeyedTable:
@@ -19,11 +22,39 @@ def citation_counts(tables: TableSet) -> KeyedTable:
 def count_arriving_citations(spark: SparkSession, citations: str, output: str, pace: Pace = Pace()) -> DataFrame:
     """Keep each patent's distinct citers, examiner citers and latest citation date up to date.
 
+    ``citations`` is a patent store, whose published versions are followed, or a folder in which Parquet files of
+    forward citations arrive. When a store is rewritten, as by a compaction, it is counted afresh.
+    """
+
+    def catch_up(*_) -> None:
+        if folders := PatentStore(spark, citations).tables.folders(FORWARD):
+            # Appending leaves the first folder as it is, so its name tells the rewritings apart.
+            checkpoint = f"_checkpoint-{hashlib.sha256(folders[0].encode()).hexdigest()[:16]}"
+            tables = TableSet(spark, output)
+            if checkpoint not in tables.version.marks:
+                tables.publish(replace={citation_counts(tables).name: []}, marks={checkpoint: 0})
+            once = Pace(pace.max_files)
+            _count(arriving(spark, folders, stored_schema(FORWARD), once), output, once, checkpoint)
+
+    store = PatentStore(spark, citations)
+    if not store.exists():
+        _count(arriving(spark, citations, stored_schema(FORWARD), pace), output, pace, "_checkpoint")
+    elif pace.every:
+        versions = arriving_files(spark, str(store.tables.versions), "*.json", Pace())
+        run(versions, f"{output}/_checkpoint", pace, catch_up)
+    else:
+        catch_up()
+    return citation_counts(TableSet(spark, output)).read()
+
+
+def _count(citations: DataFrame, output: str, pace: Pace, checkpoint: str) -> None:
+    """Add a stream of forward citations to the figures.
+
     Spark's state lets a citer through once per patent, ever, and once more if an examiner raised it. The state
     is keyed by the pair, so the citers of a much cited patent spread over all partitions. Dates bypass it,
     since repeats cannot change a maximum. Only the patents that a batch touched are written.
     """
-    arrived = links(arriving(spark, citations, stored_schema(FORWARD), pace))
+    arrived = links(citations)
     roles = F.when(F.col("cited_by") == "examiner", F.lit([False, True])).otherwise(F.lit([False]))
     new_citers = (
         arrived.select("publication_number", "document", F.explode(roles).alias("as_examiner"))
@@ -39,5 +70,4 @@ def count_arriving_citations(spark: SparkSession, citations: str, output: str, p
     def apply(changed: DataFrame, tables: TableSet, marks: dict[str, int]) -> None:
         citation_counts(tables).upsert(changed, marks=marks)
 
-    run_once_per_batch(figures, output, pace, apply, mode="update")
-    return citation_counts(TableSet(spark, output)).read()
+    run_once_per_batch(figures, output, pace, apply, mode="update", checkpoint=checkpoint)

@@ -6,15 +6,21 @@ from pyspark.sql import functions as F
 from patentloom.functions.cells import present
 from patentloom.functions.patents import DEFAULT_SITE, page_url
 from patentloom.jobs.ingest import Policy, ingest, prepared_patents
+from patentloom.operators.ordering import number_rows
 from patentloom.operators.stored import of_patents, recorded_keys, stored_keys
 from patentloom.operators.worklist import first_mentions
-from patentloom.persistence.keyed_table import KeyedTable
-from patentloom.persistence.scratch import materialize, scratch_scope
+from patentloom.persistence.location import is_parquet
+from patentloom.persistence.scratch import materialize, materialize_counted, scratch_scope
 from patentloom.persistence.table_set import TableSet
-from patentloom.schemas import CRAWL_TABLES, PATENTS, PREPARED_LIST
+from patentloom.schemas import CRAWL_TABLES, PREPARED_LIST
 from patentloom.sources.store import PatentStore
-from patentloom.sources.worklists import read_worklist
-from patentloom.streaming.runner import Pace, arriving, arriving_pages, run, run_once_per_batch
+from patentloom.sources.worklists import list_order, list_records, read_worklist
+from patentloom.streaming.indexes import PatentIndex, StoredStatuses, edition_of, narrowing_to
+from patentloom.streaming.runner import Pace, arriving, arriving_files, arriving_pages, run, run_once_per_batch
+
+_QUEUE = "publication_number string, src_order bigint, patent_num string, url string"
+#: The mark that counts the CSV rows seen so far, from which later ones are numbered on.
+_N_LIST_ROWS = "n_list_rows"
 
 
 def ingest_arriving_captures(
@@ -23,45 +29,63 @@ def ingest_arriving_captures(
     """Run the batch ingest on each micro-batch of captures, trying a patent's pages in order of arrival.
 
     The state is the store itself, not a watermarked deduplication: a 404 can recover at any later time, and
-    a replayed batch finds its patents done and adds nothing. Of the list, which is read anew each time, and of
-    the store, only the rows of the batch's own patents are shuffled.
+    a replayed batch finds its patents done and adds nothing. The list and the stored keys are indexed once, and
+    again only if the list changes or the store is rewritten. A batch looks up just its own patents in them.
     """
+    list_index, statuses = PatentIndex(spark), StoredStatuses(spark)
+
+    def load_list() -> DataFrame:
+        return prepared_patents(read_worklist(spark, worklist, PREPARED_LIST, store))
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope(spark):
-            target, arrived = PatentStore(spark, store), materialize(stored_keys(batch))
-            listed = prepared_patents(of_patents(read_worklist(spark, worklist, PREPARED_LIST), arrived))
-            ingest(target, listed, batch, Policy(order=["capture_id"]), of_patents(target.table(PATENTS), arrived))
+            target, narrow = PatentStore(spark, store), narrowing_to(materialize(stored_keys(batch)))
+            listed = narrow(list_index.rows(edition_of(spark, worklist), load_list))
+            ingest(target, listed, batch, Policy(order=["capture_id"]), narrow(statuses.rows(target)))
 
     run(arriving_pages(spark, captures, pace), f"{store}/_checkpoint", pace, handle)
 
 
-def fetch_queue(tables: TableSet) -> KeyedTable:
-    schema = "publication_number string, src_order bigint, patent_num string, url string"
-    return KeyedTable(tables, "queue", schema, ["publication_number"])
-
-
 def queue_arriving_keys(
     spark: SparkSession, worklist: str, store: str, output: str, site: str = DEFAULT_SITE, pace: Pace = Pace()
 ) -> DataFrame:
     """Append each patent of arriving prepared-list files to the fetch queue once, unless it has a real record.
 
-    The queue is its own memory of what was seen, so repeats are caught however far apart they arrive.
+    ``worklist`` is a ``*.parquet`` table, or a folder of CSV files such as ``split-list`` writes. Their rows are
+    numbered as they arrive, and records that cannot be used go to ``quarantine``. Spark's state remembers every key, so
+    repeats are caught however far apart they arrive, without reading the queue.
     """
+    statuses, is_table = StoredStatuses(spark), is_parquet(worklist)
 
     def apply(batch: DataFrame, tables: TableSet, marks: dict[str, int]) -> None:
-        queue, arrived = fetch_queue(tables), materialize(first_mentions(batch, "publication_number", "patent_num"))
-        recorded = recorded_keys(of_patents(PatentStore(spark, store).table(PATENTS), arrived))
-        known = recorded.unionByName(queue.read(only=arrived).select("publication_number"))
-        new = arrived.join(known, "publication_number", "left_anti")
-        rows = new.select(
+        batch, set_aside = materialize(batch), {}
+        rows, unseen = batch.where(~F.col("is_unseen_key")), batch.where("is_unseen_key")
+        if not is_table:
+            set_aside["quarantine"] = rows.where("problem IS NOT NULL").select("file", "record_no", "problem", "record")
+            n_earlier = tables.version.marks.get(_N_LIST_ROWS, 0)
+            rows, n_rows = materialize_counted(number_rows(rows.where("problem IS NULL"), list_order(), "src_order"))
+            rows = rows.withColumn("src_order", F.col("src_order") + n_earlier)
+            marks = marks | {_N_LIST_ROWS: n_earlier + n_rows}
+        recorded = recorded_keys(narrowing_to(unseen)(statuses.rows(PatentStore(spark, store))))
+        new = of_patents(first_mentions(rows, "publication_number", "patent_num"), unseen)
+        queued = new.join(recorded, "publication_number", "left_anti").select(
             "publication_number",
             "src_order",
             present(F.col("patent_num")).alias("patent_num"),
             page_url(F.col("publication_number"), site).alias("url"),
         )
-        queue.upsert(rows, marks=marks)
+        tables.write(append={"queue": queued, **set_aside}, marks=marks)
+
+    list_rows = _arriving_list_rows(spark, worklist, pace).withColumn("is_unseen_key", F.lit(False))
+    unseen_keys = list_rows.select("publication_number").dropDuplicates().withColumn("is_unseen_key", F.lit(True))
+    run_once_per_batch(list_rows.unionByName(unseen_keys, allowMissingColumns=True), output, pace, apply)
+    return TableSet(spark, output).read("queue", _QUEUE)
+
 
-    list_rows = arriving(spark, worklist, CRAWL_TABLES[PREPARED_LIST.table], pace).drop("sic")
-    run_once_per_batch(list_rows, output, pace, apply)
-    return fetch_queue(TableSet(spark, output)).read()
+def _arriving_list_rows(spark: SparkSession, worklist: str, pace: Pace) -> DataFrame:
+    if is_parquet(worklist):
+        return arriving(spark, worklist, CRAWL_TABLES[PREPARED_LIST.table], pace).drop("sic")
+    published_parts = TableSet(spark, worklist).folders("parts")
+    files = arriving_files(spark, published_parts or worklist, "*.csv", pace)
+    columns = {name: F.lit(name) for name in (PREPARED_LIST.key, "patent_num")}
+    return list_records(files, F.lit(PREPARED_LIST.separator), columns)

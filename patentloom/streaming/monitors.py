@@ -7,7 +7,7 @@ from patentloom.extraction.pages import classify_captures
 from patentloom.operators.ordering import first_per
 from patentloom.operators.stored import keyed
 from patentloom.persistence.keyed_table import KeyedTable
-from patentloom.persistence.scratch import materialize, materialize_measured
+from patentloom.persistence.scratch import materialize_measured
 from patentloom.persistence.table_set import TableSet
 from patentloom.schemas import CAPTURES
 from patentloom.streaming.runner import Pace, arriving, arriving_pages, run_once_per_batch
@@ -66,30 +66,31 @@ def _count_by_hour(captures: DataFrame) -> DataFrame:
     return hours.withColumn("is_outage", F.col("n_fetch_error") > F.col("n_fetches") * OUTAGE_SHARE)
 
 
-def retry_sessions(tables: TableSet) -> KeyedTable:
+def retry_sessions(tables: TableSet, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """The current sessions, joined up from the time slots that ``track_retry_sessions`` keeps."""
+    return _merge_spans(_session_slots(tables).read(), gap_minutes)
+
+
+def _session_slots(tables: TableSet) -> KeyedTable:
     schema = (
-        "publication_number string, first_at timestamp_ntz, last_at timestamp_ntz, "
+        "publication_number string, slot timestamp_ntz, first_at timestamp_ntz, last_at timestamp_ntz, "
         "n_captures bigint, n_errors bigint, max_attempt int"
     )
-    return KeyedTable(tables, "sessions", schema, ["publication_number"])
+    return KeyedTable(tables, "session_slots", schema, ["publication_number", "slot"])
 
 
 def track_retry_sessions(
     spark: SparkSession, captures: str, output: str, gap_minutes: int = SESSION_GAP_MINUTES, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep a table of each patent's bursts of fetches, which a pause of more than ``gap_minutes`` separates.
+    """Keep track of each patent's bursts of fetches, which a pause of more than ``gap_minutes`` separates.
 
-    Spark's session windows close for good behind a watermark. Here a batch is merged with the stored
-    sessions of its patents, so a row of any age can still extend a session or join two.
+    Spark's session windows close for good behind a watermark. But fetches within one gap-long time slot always share
+    a session, so Spark's state sums them per patent and slot, and a batch writes only the slots that it touched.
+    Slots are joined into sessions on reading, so a row of any age can still extend a session or join two.
     """
 
-    def apply(batch: DataFrame, tables: TableSet, marks: dict[str, int]) -> None:
-        sessions = retry_sessions(tables)
-        # Fetches within one gap-long slot always share a session. That leaves a hot patent one row per slot.
-        slot = F.window("first_at", f"{gap_minutes} minutes")
-        arrived = materialize(_span(batch.groupBy("publication_number", slot)))
-        stored = sessions.read(only=arrived)
-        sessions.upsert(_merge_spans(arrived.unionByName(stored), gap_minutes), marks=marks)
+    def apply(touched: DataFrame, tables: TableSet, marks: dict[str, int]) -> None:
+        _session_slots(tables).upsert(touched, marks=marks)
 
     fetches = keyed(arriving(spark, captures, CAPTURES, pace)).select(
         "publication_number",
@@ -99,16 +100,14 @@ def track_retry_sessions(
         F.col("error").isNotNull().cast("int").alias("n_errors"),
         F.col("attempt").alias("max_attempt"),
     )
-    run_once_per_batch(fetches, output, pace, apply)
-    return retry_sessions(TableSet(spark, output)).read()
+    slots = _span(fetches.groupBy("publication_number", F.window("first_at", f"{gap_minutes} minutes").alias("slot")))
+    run_once_per_batch(slots.withColumn("slot", F.col("slot.start")), output, pace, apply, mode="update")
+    return retry_sessions(TableSet(spark, output), gap_minutes)
 
 
 def _span(groups: GroupedData) -> DataFrame:
     figures = {"first_at": F.min, "last_at": F.max, "n_captures": F.sum, "n_errors": F.sum, "max_attempt": F.max}
-    return (
-        groups.agg(*[combine(name).alias(name) for name, combine in figures.items()])
-        .select("publication_number", *figures)
-    )
+    return groups.agg(*[combine(name).alias(name) for name, combine in figures.items()])
 
 
 def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
@@ -116,4 +115,4 @@ def _merge_spans(spans: DataFrame, gap_minutes: int) -> DataFrame:
     reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opens_session = F.col("first_at") > reached + F.make_dt_interval(mins=F.lit(gap_minutes))
     numbered = spans.withColumn("opens", opens_session).withColumn("session", F.count_if("opens").over(in_time))
-    return _span(numbered.groupBy("publication_number", "session"))
+    return _span(numbered.groupBy("publication_number", "session")).drop("session")

@@ -1,9 +1,13 @@
 """What the streaming jobs share: the file source, the trigger, and applying each micro-batch once."""
 
-from collections.abc import Callable
+import os.path
+import re
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from patentloom.operators.parallel import leaves_cores_idle
@@ -23,17 +27,34 @@ class Pace:
     every: str | None = None
 
 
-def arriving(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    """The Parquet files of a folder as a stream, oldest first. A single file is a stream that has ended."""
-    reader = spark.readStream.format("parquet").schema(schema)
-    if pace.max_files:
-        reader = reader.option("maxFilesPerTrigger", pace.max_files)
-    location = Location(spark, path)
-    if not location.is_file():
-        return reader.load(path)
-    # The file source refuses the name of a file, but takes a pattern that matches only that file.
-    folder, name = str(location).rsplit("/", 1)
-    return reader.load(f"{folder}/{{{name}}}")
+def arriving(spark: SparkSession, paths: str | Sequence[str], schema: StructType, pace: Pace) -> DataFrame:
+    """The Parquet files of some folders as a stream, oldest first. A single file is a stream that has ended."""
+    return _file_source(spark, pace).load(_pattern(spark, paths), "parquet", schema)
+
+
+def arriving_files(spark: SparkSession, paths: str | Sequence[str], names: str, pace: Pace) -> DataFrame:
+    """The ``file`` name and whole text ``content`` of each file that matches ``names``, at any depth."""
+    source = _file_source(spark, pace).options(pathGlobFilter=names, recursiveFileLookup=True)
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = source.load(_pattern(spark, paths), "binaryFile", schema)
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return files.select(F.col("path").alias("file"), text.alias("content"))
+
+
+def _file_source(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    # By default Spark would pass over a file that is a week older than the newest one it has seen.
+    source = spark.readStream.option("maxFileAge", "36500d")
+    return source.option("maxFilesPerTrigger", pace.max_files) if pace.max_files else source
+
+
+def _pattern(spark: SparkSession, paths: str | Sequence[str]) -> str:
+    """The file source takes one folder, but not a file or several folders, unless a pattern matches just those."""
+    if isinstance(paths, str) and not Location(spark, paths).is_file():
+        return paths
+    addresses = [str(Location(spark, path)) for path in ([paths] if isinstance(paths, str) else paths)]
+    escaped = [re.sub(r"[*?,\[\]{}\\]", r"\\\g<0>", address) for address in addresses]
+    parent = os.path.commonprefix(escaped).rpartition("/")[0]
+    return f"{parent}/{{{','.join(address[len(parent) + 1 :] for address in escaped)}}}"
 
 
 def arriving_pages(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
@@ -63,6 +84,7 @@ def run_once_per_batch(
     pace: Pace,
     apply: Callable[[DataFrame, TableSet, dict[str, int]], None],
     mode: str = "append",
+    checkpoint: str = "_checkpoint",
 ) -> None:
     """Like ``run``, for changes that must not be applied twice.
 
@@ -81,4 +103,4 @@ def run_once_per_batch(
             # Stateful operators save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
 
-    run(stream, f"{output}/_checkpoint", pace, handle, mode)
+    run(stream, f"{output}/{checkpoint}", pace, handle, mode)
