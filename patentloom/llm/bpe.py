@@ -184,8 +184,9 @@ class Encoder:
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Add the token ids of each whole text as ``ids_col``, without a shuffle.
 
-    Nothing is added, padded or cut off. The string of an added token gives that token's id. A null or empty text has
-    no ids, and repeated rows get the same ids.
+    Nothing is added, padded or cut off. The string of an added token gives that token's id. A null or empty text has no
+    ids, and repeated rows get the same ids. Texts may be of any length, other columns pass through unless an output
+    replaces them, and an empty table stays empty.
     """
     corpus_session(docs.sparkSession)
 

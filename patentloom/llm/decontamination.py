@@ -65,7 +65,8 @@ def find_contamination(
 
     Punctuation, spacing and a change of the whole item to upper or lower case do not hide it. An item shorter than
     ``window`` is one window; one with fewer than ``min_literals`` tokens, or a null text, matches nothing. A null or
-    empty document is clean, and rows with a null or repeated id are each judged by their own text.
+    empty document is clean, and rows with a null or repeated id are each judged by their own text. Texts may be of any
+    length, other columns pass through unless an output replaces them, and an empty table stays empty.
     """
     spark, key = corpus_session(docs.sparkSession), document_key(id_col, text_col)
 

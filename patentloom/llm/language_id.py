@@ -94,8 +94,9 @@ def identify_languages(
 
     A further language must gain ``penalty`` times the logarithm of the number of stretches. The score is the main
     language's share or, for a text in one language, the probability that it is that one. Ties go to the first in
-    alphabetical order. A null text, a text without a letter, or a model without languages gives ``und``, score 0
-    and no shares. Only the text is read, so repeated rows get the same result.
+    alphabetical order. A null text, a text without a letter, or a model without languages gives ``und``, score 0 and no
+    shares. Only the text is read, so repeated rows get the same result. Texts may be of any length, other columns pass
+    through unless an output replaces them, and an empty table stays empty.
     """
     languages = model.languages
     shared = corpus_session(docs.sparkSession).sparkContext.broadcast(model.log_probabilities)

@@ -45,9 +45,10 @@ def scan_licenses(
 
     Each has its word range ``start`` to ``stop`` (from 0, ``stop`` excluded), the position of its ``template`` among
     ``templates``, that one's ``label``, and a ``score``: the matching words over the length of the template or of the
-    passage, whichever is longer. Diagonals merge across up to ``max_shift`` inserted or dropped words. Case is
-    ignored for A to Z. Overlapping matches of different templates are all listed. A null or empty text has an empty
-    list, and rows with a null or repeated id are each scanned by their own text.
+    passage, whichever is longer. Diagonals merge across up to ``max_shift`` inserted or dropped words. Case is ignored
+    for A to Z. Overlapping matches of different templates are all listed. A null or empty text has an empty list, and
+    rows with a null or repeated id are each scanned by their own text. Texts may be of any length, other columns pass
+    through unless an output replaces them, and an empty table stays empty.
     """
     corpus_session(docs.sparkSession)
     key = document_key(id_col, text_col)

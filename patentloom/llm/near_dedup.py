@@ -20,11 +20,11 @@ from patentloom.graph.components import compose, connected_groups
 from patentloom.llm.batches import distinct, window_hashes, word_hashes
 from patentloom.llm.columns import document_key, text_of, with_findings
 from patentloom.llm.setsketch import SetSketcher
-from patentloom.llm.settings import corpus_session
+from patentloom.llm.settings import corpus_session, run_in_steps
 from patentloom.llm.tile_links import Similarity, link_tile, padded
 from patentloom.operators.joins import lookup
 from patentloom.operators.parallel import fan_out
-from patentloom.persistence.scratch import materialize, materialize_alone, materialize_measured
+from patentloom.persistence.scratch import materialize, materialize_measured
 
 #: What a document weighs in a tile besides its words, as a number of words.
 _ROW_LOAD = 300
@@ -47,11 +47,12 @@ def group_near_copies(
 
     A null or wordless text has no shingles and is linked with nothing. Repeated rows get the same result. A row with a
     null id is linked with nothing, has a null ``component_id`` and is kept. Different texts under one id are grouped
-    each by itself.
+    each by itself. Texts may be of any length, other columns pass through unless an output replaces them, and an empty
+    table stays empty.
     """
     spark, key = corpus_session(docs.sparkSession), document_key(id_col, text_col)
     texts = docs.select(key, text_of(text_col).alias("text"))
-    groups = materialize_alone(spark, lambda: _components(texts, similarity, block_words))
+    groups = run_in_steps(spark, lambda: _components(texts, similarity, block_words))
     return with_findings(
         docs,
         key,

@@ -30,9 +30,10 @@ def pseudonymise(
     Over the whole corpus, the same entity gets the same surrogate and different ones get different surrogates. A
     given name becomes another of its group in ``given_names``; no other surrogate is a real entity of the corpus.
 
-    Whoever knows ``key`` can test guesses about the originals, and Spark's plans and event logs reveal it.
-    A text without entities is unchanged, a null text stays null, and rows with a null or repeated id are each
-    rewritten by their own text.
+    Whoever knows ``key`` can test guesses about the originals, and Spark's plans and event logs reveal it. A text
+    without entities is unchanged, a null text stays null, and rows with a null or repeated id are each rewritten by
+    their own text. Texts may be of any length, other columns pass through unless an output replaces them, and an empty
+    table stays empty.
     """
     spark, doc = corpus_session(docs.sparkSession), document_key(id_col, text_col)
     known_names = [name for names in given_names.values() for name in names]

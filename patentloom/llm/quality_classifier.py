@@ -89,9 +89,10 @@ def resample(
 ) -> DataFrame:
     """Add each document's ``log_weight``, and as ``kept`` whether it is among the ``share`` of all rows that is drawn.
 
-    One pass finds the k-th largest perturbed weight exactly and a second compares with it, so no text is shuffled.
-    The noise is a hash of the seed, id and text: a rerun draws the same documents, and repeated rows tie and are kept
-    or rejected together. A null or wordless text has a null weight and is never drawn.
+    One pass finds the k-th largest perturbed weight exactly and a second compares with it, so no text is shuffled. The
+    noise is a hash of the seed, id and text: a rerun draws the same documents, and repeated rows tie and are kept or
+    rejected together. A null or wordless text has a null weight and is never drawn. Texts may be of any length, other
+    columns pass through unless an output replaces them, and an empty table stays empty.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1")

@@ -140,7 +140,8 @@ def apply_cascade(docs: DataFrame, cascade: Sequence[Step]) -> DataFrame:
     """Add ``kept``, and as ``failed_rule`` the first rule of the cascade that a document fails, else null.
 
     Each row is judged alone and whole, without a shuffle, so repeated rows get the same verdict. Under the standard
-    rules a null or empty text has too few words.
+    rules a null or empty text has too few words. Texts may be of any length, other columns pass through unless an
+    output replaces them, and an empty table stays empty.
     """
     failures = [F.when(step.rule.fails, step.rule.name) for step in cascade]
     first_failure = F.coalesce(*failures, F.lit(None).cast("string"))

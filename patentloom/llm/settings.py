@@ -1,17 +1,28 @@
-"""Session settings for jobs whose rows are whole documents."""
+"""Session settings for jobs whose rows are whole documents. None affects a result, and the session's own win."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
+
+from patentloom.persistence.scratch import materialize_alone
 from patentloom.session import RUNTIME_DEFAULTS, apply_defaults
 
-CORPUS_DEFAULTS = {
-    # Documents differ in length by orders of magnitude, so a batch for Python is bounded by bytes, not by rows.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
-    # Every step ends in a written table, after which its shuffle files are of no further use.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+#: Documents differ in length by orders of magnitude, so a batch for Python is bounded by bytes, not by rows.
+CORPUS_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def corpus_session(spark: SparkSession) -> SparkSession:
-    """Set each of ``CORPUS_DEFAULTS`` that the session's owner has left unset. None affects a result."""
     return apply_defaults(spark, RUNTIME_DEFAULTS | CORPUS_DEFAULTS)
+
+
+def run_in_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Write what ``build`` returns. Its steps each end in a written table, so their shuffle files go at once."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        return materialize_alone(spark, build)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize_alone(spark, build)
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from patentloom.llm.batches import distinct, list_array, slide, window_hashes, word_hashes
 from patentloom.llm.columns import WORD, document_key, find_all, let, text_of, with_findings
-from patentloom.llm.settings import corpus_session
+from patentloom.llm.settings import corpus_session, run_in_steps
 from patentloom.operators.joins import lookup
-from patentloom.persistence.scratch import materialize, materialize_alone
+from patentloom.persistence.scratch import materialize
 
 
 def remove_repeated_spans(docs: DataFrame, k: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -30,8 +30,9 @@ def remove_repeated_spans(docs: DataFrame, k: int = 50, id_col: str = "doc_id",
     Windows are judged on the input. ``removed_spans`` lists what was cut, as disjoint word ranges ``start`` to ``stop``
     (from 0, ``stop`` excluded), and ``n_removed`` counts those words. Kept words keep the white space after them.
 
-    A text that is null, shorter than ``k`` words, or only repeats itself is unchanged. Rows with the same id never
-    cut each other, and a row with a null id neither loses words nor makes others lose any.
+    A text that is null, shorter than ``k`` words, or only repeats itself is unchanged. Rows with the same id never cut
+    each other, and a row with a null id neither loses words nor makes others lose any. Texts may be of any length,
+    other columns pass through unless an output replaces them, and an empty table stays empty.
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -50,7 +51,7 @@ def remove_repeated_spans(docs: DataFrame, k: int = 50, id_col: str = "doc_id",
             "n_removed": F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["stop"] - span["start"]),
         }
 
-    return with_findings(docs, key, materialize_alone(spark, spans_by_document), shortened)
+    return with_findings(docs, key, run_in_steps(spark, spans_by_document), shortened)
 
 
 def repeated_spans(texts: DataFrame, k: int) -> DataFrame:

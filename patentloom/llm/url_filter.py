@@ -33,9 +33,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides it, and the ``verdict``.
 
     ``rules`` has the columns of ``RULES``. A rule fits its host and all subdomains, if the URL's path starts with the
-    rule's. The longest rule wins, then the one with the longer host, then a block. Without a fitting rule, ``rule``
-    is null and the verdict is ``default``. A null URL, or one without ``://``, has an empty host and path. A rule's
-    null path fits every path; a rule without a host or a verdict is ignored. Repeated rows get the same verdict.
+    rule's. The longest rule wins, then the one with the longer host, then a block. Without a fitting rule, ``rule`` is
+    null and the verdict is ``default``. A null URL, or one without ``://``, has an empty host and path. A rule's null
+    path fits every path; a rule without a host or a verdict is ignored. Repeated rows get the same verdict. URLs may be
+    of any length, other columns pass through unless an output replaces them, and an empty table stays empty.
     """
     spark, address = corpus_session(pages.sparkSession), address_of(text_of(url_col))
     addresses = pages.select(address.alias("point")).distinct()

@@ -55,5 +55,17 @@ def test_other_columns_survive_every_stage(result):
     assert {row[name] for row in result for name in CLASHING} == {"own"}
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"), list(zip(corpus_pipeline.STAGES, [[0, 0, 3, 4], [0, 1, 2, 3, 4], *[[0, 0, 1, 2, 3, 4]] * 3]))
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, kept):
+    ids_and_texts = [(0, CLEAN[0]), (1, None), (2, ""), (None, CLEAN[1]), (4, prose("long", 50_000))]
+    rows = [(doc_id, text, None, None, at) for at, (doc_id, text) in enumerate(ids_and_texts)]
+    docs, (name, apply) = small_table(spark, [rows[0], *rows], DOCUMENTS), stage
+    result = apply(spark, docs, write_corpus(spark, tmp_path, CLEAN[:1], repeated=0))
+    assert sorted(row.n_chars for row in result.collect()) == kept
+    assert name == "bpe" or result.dtypes == docs.dtypes
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], repeated=0)).collect() == []
