@@ -1,11 +1,13 @@
 """From raw documents to token ids: select by quality, drop near copies and benchmark leaks, pseudonymise, encode.
 
-Each stage takes a session, the documents that the stage before it kept, and the corpus folder.
+Each stage takes a session, the documents that the stage before it kept, and the corpus folder. Texts may be of any
+length and any column may be null. Further columns pass through every stage, whatever their names, except that the last
+replaces ``ids`` and ``n_tokens``. No documents give no documents.
+
 Run it with ``spark-submit corpus_pipeline.py <corpus folder> <new output folder>``.
 """
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from patentloom.llm.decontamination import find_contamination
 from patentloom.llm.near_dedup import group_near_copies
 from patentloom.llm.pii import pseudonymise
 from patentloom.llm.quality_classifier import select_like_labelled
-from patentloom.persistence.scratch import materialize_alone
+from patentloom.persistence.location import TemporaryFolder
+from patentloom.persistence.scratch import save, scratch_path, scratch_scope
 from patentloom.session import build_session
 
 
@@ -72,10 +75,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the corpus's documents. Each result is written to the shared folder and read back."""
-    docs = Corpus(spark, sf_dir).documents()
-    for _, stage in STAGES:
-        docs = materialize_alone(spark, partial(stage, spark, docs, sf_dir))
+    """Apply all stages to the corpus's documents. Each result lies in the shared folder until the next is written."""
+    docs, previous = Corpus(spark, sf_dir).documents(), None
+    for name, stage in STAGES:
+        folder = TemporaryFolder(spark, scratch_path(spark, name))
+        with scratch_scope(spark):
+            docs = save(stage(spark, docs, sf_dir), f"{folder}/documents")
+        if previous:
+            previous.discard()
+        previous = folder
     return docs
 
 
