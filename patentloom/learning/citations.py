@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, FeatureHasher
+from pyspark.ml.feature import CountVectorizer, FeatureHasher, HashingTF
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,8 @@ from patentloom.session import small_table
 
 #: Later digits of an estimate depend on the order in which the tasks of a fit happened to finish.
 _DIGITS = 8
+#: The most weights that Spark's generalised linear model can fit. More traits than that are hashed, so none is dropped.
+_MAX_WEIGHTS = 4_095
 
 
 def _category(*parts: Column) -> Column:
@@ -56,13 +58,16 @@ def fit_examiner_model(backward: DataFrame, worklist_us: DataFrame) -> Fit:
     counts = examples.where(~held_out).groupBy(label, "traits").agg(F.count("*").cast("double").alias("weight"))
     # Half an example of each kind keeps the model defined when the links have one label only, or none.
     prior = small_table(backward.sparkSession, [(0.0, ["prior"], 0.5), (1.0, ["prior"], 0.5)], counts.schema)
+    counts = materialize(counts.unionByName(prior))
+    n_traits = counts.select(F.explode("traits")).distinct().count()
+    encoder = CountVectorizer(vocabSize=n_traits) if n_traits <= _MAX_WEIGHTS else HashingTF(numFeatures=_MAX_WEIGHTS)
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=1_000),
+        encoder.setInputCol("traits").setOutputCol("features"),
         GeneralizedLinearRegression(
             family="binomial", weightCol="weight", predictionCol="probability", regParam=0.01, tol=1e-3
         ),
     ]
-    model = Pipeline(stages=stages).fit(materialize(counts.unionByName(prior)))
+    model = Pipeline(stages=stages).fit(counts)
 
     scored = model.transform(examples.where(held_out))
     scored = scored.select(*shown, F.round("probability", _DIGITS).alias("probability"))
