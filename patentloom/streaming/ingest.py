@@ -51,11 +51,12 @@ def queue_arriving_keys(
 ) -> DataFrame:
     """Append each patent of arriving prepared-list files to the fetch queue once, unless it has a real record.
 
-    ``worklist`` is a ``*.parquet`` table, or a folder of CSV files such as ``split-list`` writes. Their rows are
+    ``worklist`` holds Parquet files, or else CSV files such as those that ``split-list`` writes. Their rows are
     numbered as they arrive, and records that cannot be used go to ``quarantine``. Spark's state remembers every key, so
     repeats are caught however far apart they arrive, without reading the queue.
     """
-    statuses, is_table = StoredStatuses(spark), is_parquet(worklist)
+    statuses = StoredStatuses(spark)
+    is_table = is_parquet(worklist) or not spark.read.load(worklist, "binaryFile", pathGlobFilter="*.parquet").isEmpty()
 
     def apply(batch: DataFrame, tables: TableSet, marks: dict[str, int]) -> None:
         batch, set_aside = materialize(batch), {}
@@ -76,16 +77,16 @@ def queue_arriving_keys(
         )
         tables.write(append={"queue": queued, **set_aside}, marks=marks)
 
-    list_rows = _arriving_list_rows(spark, worklist, pace).withColumn("is_unseen_key", F.lit(False))
+    list_rows = _arriving_list_rows(spark, worklist, is_table, pace).withColumn("is_unseen_key", F.lit(False))
     unseen_keys = list_rows.select("publication_number").dropDuplicates().withColumn("is_unseen_key", F.lit(True))
     run_once_per_batch(list_rows.unionByName(unseen_keys, allowMissingColumns=True), output, pace, apply)
     return TableSet(spark, output).read("queue", _QUEUE)
 
 
-def _arriving_list_rows(spark: SparkSession, worklist: str, pace: Pace) -> DataFrame:
-    if is_parquet(worklist):
+def _arriving_list_rows(spark: SparkSession, worklist: str, is_table: bool, pace: Pace) -> DataFrame:
+    if is_table:
         return arriving(spark, worklist, CRAWL_TABLES[PREPARED_LIST.table], pace).drop("sic")
     published_parts = TableSet(spark, worklist).folders("parts")
-    files = arriving_files(spark, published_parts or worklist, "*.csv", pace)
+    files = arriving_files(spark, published_parts or worklist, "*", pace)
     columns = {name: F.lit(name) for name in (PREPARED_LIST.key, "patent_num")}
     return list_records(files, F.lit(PREPARED_LIST.separator), columns)
