@@ -5,7 +5,6 @@ the same one. A draw is checked against all real entities and all other surrogat
 """
 
 from collections.abc import Mapping, Sequence
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,8 @@ from patentloom.llm.settings import corpus_session
 from patentloom.llm.surrogates import draw, identity_of, other_given_name, written_like
 from patentloom.persistence.scratch import GrowingTable, materialize, materialize_alone, materialize_counted
 
+_MAX_DRAWS = 200
+
 
 def pseudonymise(
     docs: DataFrame,
@@ -63,14 +64,14 @@ def pseudonymise(
 def assign_surrogates(entities: DataFrame, key: bytes, given_names: Mapping[object, Sequence[str]]) -> DataFrame:
     """Give each distinct ``kind`` and ``identity`` a ``surrogate`` of its own.
 
-    Of the entities that draw the same free value, the smallest gets it and the others draw again. As a crowded format
-    is widened after a few draws, this always ends.
+    Of the entities that draw the same free value, the smallest gets it and the others draw again. A crowded format is
+    widened after a few draws. IPv4 addresses cannot grow longer, so a corpus with about half of them all is an error.
     """
     kind, identity = F.col("kind"), F.col("identity")
     entities, n_waiting = materialize_counted(entities)
     names = entities.where(kind == GIVEN_NAME).withColumn("surrogate", other_given_name(key, identity, given_names))
     assigned, waiting = GrowingTable(names), entities.where(kind != GIVEN_NAME)
-    for attempt in count():
+    for attempt in range(_MAX_DRAWS):
         if not n_waiting:
             return assigned.whole()
         taken = entities.select("kind", identity.alias("surrogate")).union(assigned.whole().select("kind", "surrogate"))
@@ -78,3 +79,4 @@ def assign_surrogates(entities: DataFrame, key: bytes, given_names: Mapping[obje
         free = drawn.join(taken, ["kind", "surrogate"], "left_anti")
         assigned.append(free.groupBy("kind", "surrogate").agg(F.min("identity").alias("identity")))
         waiting, n_waiting = materialize_counted(waiting.join(assigned.newest(), ["kind", "identity"], "left_anti"))
+    raise ValueError(f"no free surrogate was found for {n_waiting} entities")

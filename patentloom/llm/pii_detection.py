@@ -52,7 +52,7 @@ _NUMERIC_SHAPES = {
 _ASSIGNED_SECRET = (
     r"""(?<=[=:"']|[=:] )"""
     rf"""(?<=(?i:{"|".join(SECRET_SETTINGS)})["']? {{0,2}}[=:] {{0,2}}["']?)"""
-    r"""(?:(?<=["'])[^\s"']{6,}+|(?=[^\s\d]{0,40}\d)[\w+/-]{8,}+)"""
+    r"""(?:(?<=["'])(?=[^\s"']{0,40}\p{Alnum})[^\s"']{6,}+|(?=[^\s\d]{0,40}\d)[\w+/-]{8,}+)"""
 )
 _ENTITY = "|".join([*_SHAPES.values(), rf"(?=[\d+(])(?:{'|'.join(_NUMERIC_SHAPES.values())})", _ASSIGNED_SECRET])
 
