@@ -58,11 +58,12 @@ def with_findings(
 ) -> DataFrame:
     """Add the columns that ``outputs`` derives from each row's finding, a struct that is null if there is none.
 
-    The first column of ``findings`` is unique and is matched with ``key``. It should be a written table, which
-    Spark broadcasts if its size allows, and for which it can otherwise split a hot key.
+    The first column of ``findings`` is unique and is matched with ``key``. It should be a written table, so that
+    Spark can split a hot key. It is never broadcast: it grows with the corpus, and the size of its compressed
+    files says too little about the memory that it needs.
     """
     name = _unused_name(rows)
-    packed, finding = findings.select(F.struct("*").alias(name)), F.col(name)
+    packed, finding = findings.select(F.struct("*").alias(name)).hint("merge"), F.col(name)
     joined = rows.join(packed, key == finding[findings.columns[0]], "left")
     return joined.withColumns(dict(outputs(finding))).drop(name)
 

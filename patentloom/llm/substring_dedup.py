@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from patentloom.llm.batches import distinct, list_array, slide, window_hashes, word_hashes
 from patentloom.llm.columns import WORD, document_key, find_all, let, text_of, with_findings
 from patentloom.llm.settings import corpus_session, run_in_steps
-from patentloom.operators.joins import lookup
 from patentloom.persistence.scratch import materialize
 
 
@@ -65,16 +64,21 @@ def repeated_spans(texts: DataFrame, k: int) -> DataFrame:
     originals = materialize(outlines.groupBy("digest").agg(*first_copy))
     whole_texts = outlines.select("digest", "doc", F.lit(0).alias("start"), F.col("outline.n_words").alias("stop"))
 
-    suspects = materialize(texts.join(materialize(_shared_minimizers(originals)), "doc"))
+    suspects = materialize(_merge_join(texts, _shared_minimizers(originals), "doc"))
     occurrences = materialize(_kmer_occurrences(suspects, k))
     paths = _path_occurrences(occurrences, _path_ends(materialize(_repeated_edges(occurrences))))
 
     spans = materialize(_spelled_out(paths, suspects, k)).unionByName(whole_texts.where(F.col("stop") >= k))
     sources = spans.groupBy("digest").agg(F.min("doc.id").alias("source_id"), F.max("doc.id").alias("last_id"))
-    traced = lookup(spans, sources.where(F.col("source_id") < F.col("last_id")), "digest")
+    traced = _merge_join(spans, sources.where(F.col("source_id") < F.col("last_id")), "digest")
     return traced.where(F.col("source_id") < F.col("doc.id")).select("doc", "start", "stop", "source_id").distinct()
 
 
+def _merge_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join a table that grows with the corpus, alike at every size. Writing it first lets Spark split a hot key."""
+    return rows.join(materialize(table).hint("merge"), key)
+
+
 def _digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256)).alias("digest")
 
@@ -100,7 +104,8 @@ def _shared_minimizers(originals: DataFrame) -> DataFrame:
     """For each document that has any, the minimizers that another document has too."""
     anchors = originals.select("doc", F.explode("outline.minimizers").alias("minimizer"))
     shared = anchors.groupBy("minimizer").count().where(F.col("count") > 1).select("minimizer")
-    return lookup(anchors, shared, "minimizer").groupBy("doc").agg(F.collect_list("minimizer").alias("shared"))
+    by_document = _merge_join(anchors, shared, "minimizer").groupBy("doc")
+    return by_document.agg(F.collect_list("minimizer").alias("shared"))
 
 
 def _kmer_occurrences(suspects: DataFrame, k: int) -> DataFrame:
@@ -147,7 +152,7 @@ def _path_ends(edges: DataFrame) -> DataFrame:
 
 def _path_occurrences(occurrences: DataFrame, ends: DataFrame) -> DataFrame:
     """For each document, where the first and the last k-mers of the paths that it walks start, in order."""
-    marks = lookup(occurrences.drop("before"), ends, "kmer")
+    marks = _merge_join(occurrences.drop("before"), ends, "kmer")
     return marks.groupBy("doc").agg(
         F.sort_array(F.collect_set(F.when(F.col("opens"), F.col("start")))).alias("firsts"),
         F.sort_array(F.collect_set(F.when(~F.col("opens"), F.col("start")))).alias("lasts"),
@@ -164,7 +169,7 @@ def _spelled_out(paths: DataFrame, suspects: DataFrame, k: int) -> DataFrame:
 
         return F.zip_with("firsts", "lasts", span)
 
-    return lookup(suspects, paths, "doc").select("doc", F.inline(let(find_all(F.col("text")), spans)))
+    return _merge_join(suspects, paths, "doc").select("doc", F.inline(let(find_all(F.col("text")), spans)))
 
 
 def _merged(spans: Column) -> Column:
