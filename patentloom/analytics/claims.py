@@ -15,7 +15,8 @@ _SPACE = f"{ANY_WHITESPACE}*+"
 # "claim 2. The" and "FIG. 2. The" are not.
 _LABEL = rf"([0-9]{{1,9}})(?:-([0-9]{{1,9}}))?\.{ANY_WHITESPACE}++(?=[A-Z(])"
 _BEFORE_LABEL = rf"(?={_LABEL})(?<![0-9-]|(?i:claim |claims |fig\. |figure ))"
-_SENTENCE_ENDS = ("", ".", ":", ")")
+#: A label stands apart at the start, after the end of a sentence, or after the wide gap that a line break leaves.
+_BREAK = rf"(?:\A|[.:)]|{ANY_WHITESPACE}{{2}}){_SPACE}\z"
 #: A wider range is a span of quantities or serial numbers, and stays in the text of the claim around it.
 _WIDEST_LABEL = 10_000
 
@@ -65,16 +66,16 @@ def split_claims(texts: DataFrame, *keys: str) -> DataFrame:
 
 
 def _labels(pieces: Column) -> Column:
-    """Everything that looks like a label: its numbers, its piece, and whether a sentence ends before it."""
+    """Everything that looks like a label: its numbers, its piece, and whether it stands apart."""
 
     def label(piece: Column, at: Column) -> Column:
         first, last = (F.regexp_extract(piece, rf"\A{_LABEL}", group).try_cast("int") for group in (1, 2))
-        ending = F.right(F.coalesce(strip(F.get(pieces, at - 1)), F.lit("")), F.lit(1))
+        ending = F.right(F.coalesce(F.get(pieces, at - 1), F.lit("")), F.lit(2))
         return F.struct(
             first.alias("first"),
             F.coalesce(last, first).alias("last"),
             at.alias("at"),
-            ending.isin(*_SENTENCE_ENDS).alias("stands_apart"),
+            ending.rlike(_BREAK).alias("stands_apart"),
         )
 
     found = F.transform(pieces, label)
@@ -85,7 +86,7 @@ def _claim_starts(labels: Column) -> Column:
     """The labels that start a claim, as opposed to numbers that happen to end a sentence.
 
     The next number in turn does, unless it comes again in a better place. A higher one does if the next number never
-    comes, and if it stands apart from the sentence before it or the numbering goes on from it.
+    comes, and if it stands apart or the numbering goes on from it.
     """
 
     def consider(starts: Column, label: Column) -> Column:

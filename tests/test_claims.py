@@ -2,6 +2,7 @@
 
 import re
 
+from patentloom.analytics.claims import split_claims
 from patentloom.plans.reports import claim_dependency_trees
 from patentloom.schemas import PATENTS
 from tests.support import crawl_model
@@ -73,3 +74,16 @@ def test_the_claims_of_a_patent_add_up_to_its_text(spark, supplied):
         ) == re.sub(r"\s", "", texts[key])
         depths = {claim.claim_no: claim.depth for claim in claims}
         assert all(claim.depth == depths.get(claim.parent_claim, -1) + 1 for claim in claims)
+
+
+def test_amended_claims_are_split_at_every_label_but_years(spark, supplied):
+    filings = spark.read.parquet(supplied.path("amended_claims"))
+    label = re.compile(r"(?<![0-9-])(?<!since )([0-9]+)(?:-([0-9]+))?\.\s+[A-Z(]")
+    expected = [
+        (filing.amendment_id, number)
+        for filing in filings.collect()
+        if (filing.claims or "").strip()
+        for first, last in label.findall(filing.claims) or [(1, 1)]
+        for number in range(int(first), int(last or first) + 1)
+    ]
+    assert_same_rows(split_claims(filings, "amendment_id").select("amendment_id", "claim_no"), expected)
