@@ -104,9 +104,9 @@ def identify_languages(
     def guess(text: str | None) -> tuple:
         if text is None or not languages:
             return UNDETERMINED, 0.0, []
-        log_likelihoods = _stretch_log_likelihoods(text, shared.value)
-        chosen, shares = select_languages(log_likelihoods, penalty)
-        main, totals = chosen[shares.argmax()], log_likelihoods.sum(axis=0)
+        likelihoods = _stretch_likelihoods(text, shared.value)
+        chosen, shares = select_languages(likelihoods, penalty)
+        main, totals = chosen[shares.argmax()], np.log(likelihoods).sum(axis=0)
         score = shares.max() if len(chosen) > 1 else np.exp(totals[main] - np.logaddexp.reduce(totals))
         return languages[main], min(score, 1.0), [(languages[at], share) for at, share in zip(chosen, shares)]
 
@@ -121,22 +121,22 @@ def identify_languages(
     )
 
 
-def _stretch_log_likelihoods(text: str, log_probabilities: np.ndarray) -> np.ndarray:
-    """By stretch and language. N-grams overlap, so their evidence is averaged over the orders."""
+def _stretch_likelihoods(text: str, log_probabilities: np.ndarray) -> np.ndarray:
+    """By stretch and language, relative to the best one. The orders overlap, so their evidence is averaged."""
     blocks = []
     for buckets in _ngram_blocks(text):
         by_position = log_probabilities.take(buckets, axis=0).sum(axis=0)
         blocks.append(np.add.reduceat(by_position, np.arange(0, len(by_position), _STRETCH_BYTES)))
-    return np.concatenate(blocks, dtype=np.float64) / len(_ORDERS)
+    evidence = np.concatenate(blocks, dtype=np.float64) / len(_ORDERS)
+    return np.exp(evidence - evidence.max(axis=1, keepdims=True)) + _LIKELIHOOD_FLOOR
 
 
-def select_languages(log_likelihoods: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+def select_languages(likelihoods: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
     """The columns whose mixture has the best penalised likelihood, and their proportions.
 
     Languages are added in the order of their share in the mixture of all. No subset fits better than that mixture,
     which ends the search as soon as the next penalty cannot be earned back.
     """
-    likelihoods = np.exp(log_likelihoods - log_likelihoods.max(axis=1, keepdims=True)) + _LIKELIHOOD_FLOOR
     price = penalty * np.log1p(len(likelihoods))
     alone = np.log(likelihoods).sum(axis=0)
     best, best_fit = (np.array([alone.argmax()]), np.ones(1)), alone.max()

@@ -43,6 +43,12 @@ def test_the_penalty_decides_whether_a_few_foreign_words_add_a_language(spark, m
     assert set(identify_languages(docs, model, penalty=0.1).first().lang_shares) == {"en", "de"}
 
 
+def test_a_single_chosen_language_is_never_scored_below_the_others(spark, model):
+    texts = [f"{prose(seed, 8)} {prose(seed, 3, 'ru')}" for seed in range(200)]
+    guesses = identify_languages(documents(spark, texts), model, penalty=100).collect()
+    assert min(row.score for row in guesses) >= 1 / len(model.languages)
+
+
 def test_texts_without_letters_are_undetermined(spark, model):
     guesses = in_order(identify_languages(documents(spark, [None, "", " 12 + 3! ", "😀", "a", "字"]), model))
     assert [(row.lang_pred, row.score, row.lang_shares) for row in guesses[:4]] == [("und", 0.0, {})] * 4
