@@ -1,18 +1,19 @@
 """Column expressions and joins that the corpus operators share."""
 
 from collections.abc import Callable, Mapping, Sequence
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from patentloom.functions import text as text_functions
+
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_of(column: str) -> Column:
-    """A text column in which null reads as the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column in which null reads as the empty text, and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def find_all(text: Column, pattern: str = WORD) -> Column:
@@ -20,9 +21,9 @@ def find_all(text: Column, pattern: str = WORD) -> Column:
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
+    """Lower-case A to Z and nothing else, taking the much faster way where a text has only ASCII."""
     only_ascii = F.octet_length(text) == F.length(text)
-    return F.when(only_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.when(only_ascii, F.lower(text)).otherwise(text_functions.ascii_lower(text))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -1,5 +1,7 @@
 """What all operators promise alike: for nulls, repeated rows, clashing column names and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,12 +17,12 @@ from patentloom.llm.quality_rules import apply_cascade, plan_cascade, standard_r
 from patentloom.llm.substring_dedup import remove_repeated_spans
 from patentloom.llm.url_filter import RULES, judge_urls
 from patentloom.session import small_table
-from tests.llm.samples import prose
+from tests.llm.samples import in_order, prose
 
 # The addresses are made up for the test.
 MARKED, PLAIN = f"http://a.example/ {prose(0, 60)} MIT License jo@a.example", prose(1, 60)
 ROWS = [(1, MARKED), (2, MARKED), (2, MARKED), (None, MARKED), (None, PLAIN), (1, PLAIN)]
-ROWS += [(3, None), (None, None), (4, "")]
+ROWS += [(3, None), (None, None), (4, ""), (5, "broken")]
 #: Names that the operators use on the way, and names that need quoting.
 EXTRA = "doc words tokens start width hash key point node group digest count rank _range _ __ x_1 a.b".split()
 
@@ -59,10 +61,10 @@ OPERATORS = {
     "quality_rules": (check_rules, "kept", "kept", [0, 1, 2, 3, 4, 5]),
     "language_id": (guess_languages, "lang_pred", "lang_pred = 'und'", [6, 7, 8]),
     "decontamination": (decontaminate, "contaminated", "contaminated", [0, 1, 2, 3]),
-    "bpe": (round_trip, "ids", "decoded = coalesce(text, '')", list(range(9))),
+    "bpe": (round_trip, "ids", "decoded = coalesce(make_valid_utf8(text), '')", list(range(10))),
     "pii": (lambda docs: pseudonymise(docs, b"made up"), "entities", "size(entities) = 1", [0, 1, 2, 3]),
     "substring_dedup": (remove_repeated_spans, "n_removed", "n_removed > 0", [1, 2]),
-    "quality_classifier": (select, "kept", "kept", [0, 1, 2, 3, 4, 5]),
+    "quality_classifier": (select, "kept", "kept", [0, 1, 2, 3, 4, 5, 9]),
     "near_dedup": (group_near_copies, "kept", "NOT kept", [1, 2]),
     "licenses": (scan_licenses, "licenses", "size(licenses) = 1", [0, 1, 2, 3]),
     "url_filter": (filter_urls, "verdict", "verdict = 'block'", [0, 1, 2, 3]),
@@ -70,22 +72,35 @@ OPERATORS = {
 
 
 def odd_table(spark, rows):
-    return small_table(spark, [(at, *row) for at, row in enumerate(rows)], "row int, doc_id long, text string")
+    docs = small_table(spark, [(at, *row) for at, row in enumerate(rows)], "row int, doc_id long, text string")
+    # Bytes that are not UTF-8, made up for the test.
+    return docs.withColumn("text", F.expr("if(text = 'broken', string(X'61FF62'), text)"))
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark):
+    """The input columns, result columns and rows of each operator. They run side by side, as each leaves cores idle."""
+
+    def run(name: str, n_rows: int) -> tuple[list[str], list[str], list]:
+        operator, output, test, _ = OPERATORS[name]
+        own_values = {column: F.concat(F.lit("own"), "row") for column in [*EXTRA, output]}
+        docs = odd_table(spark, ROWS[:n_rows]).withColumns(own_values)
+        result = operator(docs)
+        return docs.columns, result.columns, in_order(result.withColumn("holds", F.expr(test)))
+
+    with ThreadPoolExecutor(4) as pool:
+        return {(name, n_rows): pool.submit(run, name, n_rows) for name in OPERATORS for n_rows in (len(ROWS), 0)}
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_every_row_comes_back_once_with_its_other_columns(spark, name):
-    operator, output, test, holding = OPERATORS[name]
-    docs = odd_table(spark, ROWS).withColumns({column: F.concat(F.lit("own"), "row") for column in [*EXTRA, output]})
-    result = operator(docs)
-    assert result.columns[: len(docs.columns)] == docs.columns and len(set(result.columns)) == len(result.columns)
-    rows = result.withColumn("holds", F.expr(test)).orderBy("row").collect()
+def test_every_row_comes_back_once_with_its_other_columns(outcomes, name):
+    (given, columns, rows), holding = outcomes[name, len(ROWS)].result(), OPERATORS[name][-1]
+    assert columns[: len(given)] == given and len(set(columns)) == len(columns)
     assert [(row.row, row.holds) for row in rows] == [(at, at in holding) for at in range(len(ROWS))]
     assert all(row[column] == f"own{row.row}" for row in rows for column in EXTRA)
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_an_empty_table_gives_an_empty_result(spark, name):
-    operator, output, _, _ = OPERATORS[name]
-    result = operator(odd_table(spark, []))
-    assert output in result.columns and result.collect() == []
+def test_an_empty_table_gives_the_same_columns_and_no_rows(outcomes, name):
+    _, columns, rows = outcomes[name, 0].result()
+    assert (columns, rows) == (outcomes[name, len(ROWS)].result()[1], [])
