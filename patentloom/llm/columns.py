@@ -63,10 +63,13 @@ def with_findings(
     Spark can split a hot key. It is never broadcast: it grows with the corpus, and the size of its compressed
     files says too little about the memory that it needs.
     """
-    name = _unused_name(rows)
+    key_name = _unused_name(rows)
+    # As a column of its own, the key does not drag the text that it is made from through the shuffle.
+    keyed = rows.withColumn(key_name, key)
+    name = _unused_name(keyed)
     packed, finding = findings.select(F.struct("*").alias(name)).hint("merge"), F.col(name)
-    joined = rows.join(packed, key == finding[findings.columns[0]], "left")
-    return joined.withColumns(dict(outputs(finding))).drop(name)
+    joined = keyed.join(packed, F.col(key_name) == finding[findings.columns[0]], "left")
+    return joined.withColumns(dict(outputs(finding))).drop(key_name, name)
 
 
 def _unused_name(rows: DataFrame) -> str:
