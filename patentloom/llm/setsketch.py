@@ -5,13 +5,15 @@ of many exponentially spaced levels the minimum lies, which takes two bytes. Ske
 registers are equal with a probability of at least the Jaccard similarity of their sets.
 """
 
+from functools import reduce
+
 import numpy as np
 
-#: Levels shrink by the factor ``BASE``. With this rate and this many levels, sets of up to 10^19 elements fit.
+#: Levels shrink by the factor ``BASE``, and draws have the rate ``RATE``. These are the values that the paper suggests.
 BASE, RATE, TOP_LEVEL = 1.001, 20.0, 65_535
 
 _ELEMENTS_AT_ONCE = 512
-_GRID = np.linspace(0, 1, 101)
+_GRID, _GRID_STEPS = np.arange(-4, 5)[:, None], (1 / 8, 1 / 32, 1 / 128)
 
 
 class SetSketcher:
@@ -22,13 +24,14 @@ class SetSketcher:
 
     def sketch(self, hashes: np.ndarray) -> np.ndarray:
         """The registers of a set of well-mixed 64-bit hashes. Those of the empty set are 0."""
+        parts = (hashes[start : start + _ELEMENTS_AT_ONCE] for start in range(0, len(hashes), _ELEMENTS_AT_ONCE))
+        return reduce(merge, map(self._sketch_part, parts), np.zeros(len(self._multipliers), "<u2"))
+
+    def _sketch_part(self, hashes: np.ndarray) -> np.ndarray:
         elements = (hashes >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
-        lowest = np.full(len(self._multipliers), np.iinfo(np.uint32).max, np.uint32)
-        for start in range(0, len(elements), _ELEMENTS_AT_ONCE):
-            draws = elements[start : start + _ELEMENTS_AT_ONCE] * self._multipliers
-            lowest = np.minimum(lowest, draws.min(axis=0))
-        minima = -np.log1p(-(lowest / 2.0**32)) / RATE
-        return np.clip(1 - np.log(minima) / np.log(BASE), 0, TOP_LEVEL).astype("<u2")
+        lowest_uniform = (elements * self._multipliers).min(axis=0) / 2.0**32
+        minima = -np.log1p(-lowest_uniform) / RATE
+        return np.minimum(1 - np.log(np.minimum(minima, 1)) / np.log(BASE), TOP_LEVEL).astype("<u2")
 
 
 def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -37,26 +40,31 @@ def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 class JointEstimate:
-    """What two sketches and the sizes of their sets say about the Jaccard similarity.
+    """What sketches and the sizes of their sets say about the Jaccard similarity of one set to each of some others.
 
     The likelihood uses how many registers are higher, lower and equal, which tells more than the equal ones alone.
+    It has a single peak, which ever finer grids close in on.
     """
 
-    def __init__(self, left: np.ndarray, right: np.ndarray, left_size: int, right_size: int):
-        higher, lower = np.count_nonzero(left > right), np.count_nonzero(left < right)
-        self._counts = np.array([higher, lower, len(left) - higher - lower])
-        self._shares = np.array([[left_size], [right_size]]) / (left_size + right_size)
-        possible = _GRID * min(left_size, right_size) / max(left_size, right_size)
-        fits = self._log_likelihood(possible)
-        self.similarity, self._best_fit = possible[fits.argmax()], fits.max()
-
-    def _log_likelihood(self, similarities: np.ndarray) -> np.ndarray:
-        own_parts = np.maximum(self._shares - self._shares[::-1] * similarities, 0)
-        unequal = -np.log1p(-own_parts * (BASE - 1) / BASE) / np.log(BASE)
-        return self._counts @ np.log(np.maximum(np.vstack([unequal, 1 - unequal.sum(axis=0)]), 1e-300))
-
-    def could_reach(self, threshold: float, log_odds: float = 16.0) -> bool:
-        """False only if the estimate is lower, and ``exp(log_odds)`` times as likely as ``threshold`` or more."""
-        if self.similarity >= threshold:
-            return True
-        return self._best_fit - self._log_likelihood(np.array([threshold]))[0] < log_odds
+    def __init__(self, sketch: np.ndarray, size: int, other_sketches: np.ndarray, other_sizes: np.ndarray):
+        higher, lower = (sketch > other_sketches).sum(axis=1), (sketch < other_sketches).sum(axis=1)
+        self._counts = higher, lower, len(sketch) - higher - lower
+        self._share = size / (size + other_sizes)
+        highest = np.minimum(size, other_sizes) / np.maximum(size, other_sizes)
+        self.similarity = highest / 2
+        for step in _GRID_STEPS:
+            tried = np.clip(self.similarity + step * _GRID, 0, highest)
+            fits = self._log_likelihood(tried)
+            self.similarity, self._best_fit = tried[fits.argmax(axis=0), np.arange(len(highest))], fits.max(axis=0)
+
+    def _log_likelihood(self, similarity: np.ndarray | float) -> np.ndarray:
+        def chance_to_lead(share: np.ndarray) -> np.ndarray:
+            return np.log1p(np.maximum(share - (1 - share) * similarity, 0) * (1 / BASE - 1)) / -np.log(BASE)
+
+        higher, lower = chance_to_lead(self._share), chance_to_lead(1 - self._share)
+        chances = higher, lower, 1 - higher - lower
+        return sum(n * np.log(np.maximum(chance, 1e-300)) for n, chance in zip(self._counts, chances))
+
+    def could_reach(self, threshold: float, log_odds: float = 16.0) -> np.ndarray:
+        """False only where the estimate is lower, and ``exp(log_odds)`` times as likely as ``threshold`` or more."""
+        return (self.similarity >= threshold) | (self._best_fit - self._log_likelihood(threshold) < log_odds)

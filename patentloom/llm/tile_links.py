@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 from patentloom.llm.batches import by_owner, distinct, slide, split_words
 from patentloom.llm.setsketch import JointEstimate
 
+_FIRST_TRIES = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -63,6 +65,18 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     sizes = np.array([len(shingles) for shingles in sets])
     known = pc.index_in(tile["group"], tile["group"]).to_numpy()
     n_shareable, roots = _shared_with_other_groups(sets, known), known.copy()
+    in_row = np.zeros(max(own[-1] for own in sets) + 1, bool)
+
+    def verified(row: int, others: np.ndarray) -> np.ndarray:
+        estimate = JointEstimate(registers[row], sizes[row], registers[others], sizes[others])
+        others = others[estimate.could_reach(similarity.percent / 100)]
+        if not len(others):
+            return others
+        in_row[sets[row]] = True
+        is_common = in_row[np.concatenate([sets[other] for other in others.tolist()])]
+        in_row[sets[row]] = False
+        n_common = np.add.reduceat(is_common, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        return others[similarity.reached(n_common, sizes[others] + sizes[row])]
 
     for row in range(1, len(tile)):
         others = np.flatnonzero(roots[:row] != roots[row])
@@ -70,14 +84,12 @@ def link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         others = others[similarity.reached(most_in_common, sizes[others] + sizes[row])]
         n_equal_bands = np.count_nonzero(bands[others] == bands[row], axis=1)
         others = others[np.argsort(-n_equal_bands, kind="stable")[: np.count_nonzero(n_equal_bands)]]
+        # One link settles all candidates of its group, so the most promising few are tried before the rest.
+        n_tried = _FIRST_TRIES
         while len(others):
-            other, others = others[0], others[1:]
-            estimate = JointEstimate(registers[row], registers[other], sizes[row], sizes[other])
-            if estimate.could_reach(similarity.percent / 100):
-                n_common = len(np.intersect1d(sets[row], sets[other], assume_unique=True))
-                if similarity.reached(n_common, sizes[row] + sizes[other]):
-                    roots[roots == roots[row]] = roots[other]
-                    others = others[roots[others] != roots[row]]
+            roots[np.isin(roots, roots[verified(row, others[:n_tried])])] = roots[row]
+            others = others[n_tried:][roots[others[n_tried:]] != roots[row]]
+            n_tried *= _FIRST_TRIES
 
     moved = np.flatnonzero(roots != known)
     return pa.table({"a": tile["group"].take(moved), "b": tile["group"].take(roots[moved])})

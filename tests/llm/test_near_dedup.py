@@ -64,7 +64,7 @@ def test_the_joint_estimate_is_unbiased_and_beats_counting_equal_registers(n_lef
     for seed in range(200):
         hashes = random_hashes(seed, n_left + n_common + n_right)
         left, right = sketch(hashes[: n_left + n_common]), sketch(hashes[n_left:])
-        estimate = JointEstimate(left, right, n_left + n_common, n_common + n_right)
+        estimate = JointEstimate(left, n_left + n_common, right[None], np.array([n_common + n_right]))
         assert estimate.could_reach(0.8) == (truth >= 0.8)
         joint.append(estimate.similarity)
         plain.append(np.mean(left == right))
