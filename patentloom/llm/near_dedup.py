@@ -6,30 +6,31 @@
 3. A neighbourhood is compared in *tiles* of bounded size, each of which returns a spanning forest of verified links.
    A large one is cut into blocks, and a ring of tiles first connects the bulk of it. Then whatever is left outside its
    largest group meets every block, so no pair that shares a bucket is left undecided and none is ever written out.
+   Where much is left, as with short texts around one piece of boilerplate, it is first split by its rarest shingles.
 4. The links are contracted into connected groups.
 """
 
 import hashlib
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.graph.components import compose, connected_groups
-from patentloom.llm.batches import distinct, window_hashes, word_hashes
+from patentloom.llm import tiling
+from patentloom.llm.batches import distinct, list_array, window_hashes, word_hashes
 from patentloom.llm.columns import document_key, text_of, with_findings
 from patentloom.llm.setsketch import SetSketcher
 from patentloom.llm.settings import corpus_session, run_in_steps
 from patentloom.llm.tile_links import Similarity, link_tile, padded
 from patentloom.operators.joins import lookup
 from patentloom.operators.parallel import fan_out
-from patentloom.persistence.scratch import materialize, materialize_measured
+from patentloom.persistence.scratch import materialize, materialize_counted, materialize_measured
 
 #: What a document weighs in a tile besides its words, as a number of words.
 _ROW_LOAD = 300
-#: Up to so many blocks, a ring of tiles holds every pair of them.
-_RING_COVERS = 3
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "load": pa.int64(), "digest": pa.binary(), "registers": pa.binary()})
 
 
@@ -68,7 +69,8 @@ def group_near_copies(
 def _components(texts: DataFrame, similarity: Similarity, block_words: int) -> DataFrame:
     sketches = materialize(texts.select("doc", _sketch(F.col("text"), similarity).alias("s")).select("doc", "s.*"))
     linkable = (F.col("n_shingles") > 0) & F.col("doc.id").isNotNull()
-    firsts = sketches.where(linkable).groupBy("digest").agg(F.min(F.struct("doc", "load", "registers")).alias("first"))
+    first = F.struct("doc", "n_shingles", "load", "registers")
+    firsts = sketches.where(linkable).groupBy("digest").agg(F.min(first).alias("first"))
     nodes = _numbered(firsts.select("digest", "first.*"))
 
     groups = _linked_groups(nodes, texts, similarity, block_words)
@@ -85,6 +87,10 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumn("node", F.monotonically_increasing_id()))
 
 
+def _shingles(words: np.ndarray, width: int) -> np.ndarray:
+    return distinct(window_hashes(padded(words, width), width))
+
+
 def _sketch(text: Column, similarity: Similarity) -> Column:
     sketcher, width = SetSketcher(similarity.n_bands * similarity.band_size), similarity.shingle_words
 
@@ -92,7 +98,7 @@ def _sketch(text: Column, similarity: Similarity) -> Column:
     def sketch(texts: pa.Array) -> pa.Array:
         rows = []
         for words in word_hashes(pc.ascii_lower(texts)):
-            shingles = distinct(window_hashes(padded(words, width), width))
+            shingles = _shingles(words, width)
             digest = hashlib.blake2b(shingles, digest_size=16).digest()
             rows.append((len(shingles), len(words) + _ROW_LOAD, digest, sketcher.sketch(shingles).tobytes()))
         return pa.array(rows, _SKETCH)
@@ -100,28 +106,48 @@ def _sketch(text: Column, similarity: Similarity) -> Column:
     return sketch(text)
 
 
+def _shingle_hashes(text: Column, width: int) -> Column:
+    @F.arrow_udf("array<long>")
+    def shingle_hashes(texts: pa.Array) -> pa.Array:
+        return list_array([_shingles(words, width) for words in word_hashes(pc.ascii_lower(texts))], np.int64)
+
+    return shingle_hashes(text)
+
+
 def _linked_groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_words: int) -> DataFrame:
     """The ``group`` of every ``node`` that has a link."""
 
+    def with_texts(rows: DataFrame) -> DataFrame:
+        """Add ``registers`` and ``text`` to one row per node."""
+        sketched = nodes.select("node", "doc", "registers").join(rows, "node")
+        return lookup(texts, sketched, "doc").dropDuplicates(["doc"])
+
     def connect(seats: DataFrame) -> DataFrame:
-        """The groups that links join, given in which tiles each node sits."""
-        tiles = seats.groupBy("node", "group").agg(F.collect_set("tile").alias("tiles"))
-        seated = lookup(texts, nodes.join(tiles, "node").select("doc", "group", "registers", "tiles"), "doc")
-        rows = seated.dropDuplicates(["doc"]).select(F.explode("tiles").alias("tile"), "group", "registers", "text")
-        by_tile = fan_out(rows, "tile").groupBy("tile")
-        links = by_tile.applyInArrow(lambda tile: link_tile(tile, similarity), "a long, b long")
+        seated = with_texts(seats.groupBy("node", "group").agg(F.collect_set("tile").alias("tiles")))
+        rows = fan_out(seated.select(F.explode("tiles").alias("tile"), "group", "registers", "text"), "tile")
+        links = rows.groupBy("tile").applyInArrow(lambda tile: link_tile(tile, similarity), "a long, b long")
         return materialize(connected_groups(links))
 
+    def split_swarms(residents: DataFrame) -> DataFrame:
+        centres, n_swarms = materialize_counted(tiling.swarms(residents, similarity, block_words))
+        if not n_swarms:
+            return residents
+        swarming = residents.join(centres, "centre", "left_semi")
+        shingles = _shingle_hashes(F.col("text"), similarity.shingle_words).alias("shingles")
+        sets = with_texts(swarming.select("node").distinct()).select("node", shingles)
+        split = tiling.undecided_residents(tiling.rare_shingle_buckets(swarming.join(sets, "node"), similarity))
+        return residents.join(centres, "centre", "left_anti").unionByName(split)
+
     members = _neighbourhoods(nodes, similarity)
-    residents = members.select("centre", "node", "load").distinct()
-    sizes, measures = materialize_measured(
-        residents.groupBy("centre").agg(_n_blocks(F.lit(True), block_words).alias("n_blocks")), most=F.max("n_blocks")
-    )
-    groups = connect(_ring_seats(residents.join(sizes, "centre")))
-    if (measures["most"] or 0) <= _RING_COVERS:
+    residents = members.drop("bucket").distinct()
+    sizes = residents.groupBy("centre").agg(tiling.n_blocks(F.lit(True), block_words).alias("n_blocks"))
+    sizes, measures = materialize_measured(sizes, n_crowded=F.count_if(F.col("n_blocks") > tiling.RING_COVERS))
+    groups = connect(tiling.ring_seats(residents.join(sizes, "centre")))
+    if not measures["n_crowded"]:
         return groups
-    crowded = members.join(sizes.where(F.col("n_blocks") > _RING_COVERS), "centre", "left_semi")
-    return compose([_with_groups(nodes, groups), connect(_remaining_seats(_with_groups(crowded, groups), block_words))])
+    crowded = members.join(sizes.where(F.col("n_blocks") > tiling.RING_COVERS), "centre", "left_semi")
+    undecided = split_swarms(tiling.undecided_residents(_with_groups(crowded, groups)))
+    return compose([_with_groups(nodes, groups), connect(tiling.remaining_seats(undecided, block_words))])
 
 
 def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -129,7 +155,7 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     n_bytes = 2 * similarity.band_size
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.n_bands - 1))))
     bucket = F.xxhash64("band", F.substring("registers", F.col("band") * n_bytes + 1, n_bytes))
-    entries = banded.select(bucket.alias("bucket"), "node", "load")
+    entries = banded.select(bucket.alias("bucket"), "node", "n_shingles", "load")
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     members = materialize(lookup(entries, buckets.where(F.col("n") > 1).drop("n"), "bucket"))
     nearest = members.groupBy("node").agg(F.min("leader").alias("centre"))
@@ -139,41 +165,3 @@ def _neighbourhoods(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-
-
-def _n_blocks(counted: Column, block_words: int) -> Column:
-    return F.least(F.ceil(F.sum(F.when(counted, F.col("load"))) / block_words), F.count_if(counted))
-
-
-def _block(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), n_blocks)
-
-
-def _tile(block: Column, other: Column) -> Column:
-    return F.xxhash64("centre", F.least(block, other), F.greatest(block, other))
-
-
-def _ring_seats(residents: DataFrame) -> DataFrame:
-    """Seat each block with the one before and the one after it."""
-    block = _block("n_blocks")
-    tiles = F.array(*[_tile(block, F.pmod(block + step, "n_blocks")) for step in (-1, 1)])
-    return residents.select("node", F.col("node").alias("group"), F.explode(tiles).alias("tile"))
-
-
-def _remaining_seats(members: DataFrame, block_words: int) -> DataFrame:
-    """For the buckets that still span several groups, seat all pairs of blocks but those within the largest group."""
-    members = materialize(members)
-    undecided = members.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("mixed")).where("mixed")
-    residents = materialize(lookup(members, undecided, "bucket").select("centre", "node", "load", "group").distinct())
-    loads = residents.groupBy("centre", "group").agg(F.sum("load").alias("load"))
-    largest = loads.groupBy("centre").agg(F.max_by("group", "load").alias("bulk"))
-    residents = materialize(lookup(residents, largest, "centre"))
-
-    outside = F.col("group") != F.col("bulk")
-    sizes = residents.groupBy("centre").agg(
-        _n_blocks(outside, block_words).alias("n_outer"), _n_blocks(~outside, block_words).alias("n_inner")
-    )
-    block = F.when(outside, _block("n_outer")).otherwise(F.col("n_outer") + _block("n_inner"))
-    n_partners = F.col("n_outer") + F.when(outside, F.col("n_inner")).otherwise(0)
-    paired = lookup(residents, sizes, "centre").withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-    return paired.where(F.col("partner") != block).select("node", "group", _tile(block, F.col("partner")).alias("tile"))

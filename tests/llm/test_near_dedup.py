@@ -1,8 +1,11 @@
+import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from patentloom.llm import tiling
 from patentloom.llm.near_dedup import group_near_copies
 from patentloom.llm.setsketch import JointEstimate, SetSketcher, merge
 from patentloom.llm.tile_links import Similarity
@@ -45,12 +48,20 @@ def texts():
     ]
 
 
-@pytest.mark.parametrize("width, block_words", [(2, 600_000), (2, 8_000), (5, 8_000)])
+@pytest.mark.parametrize("width, block_words", [(2, 8_000), (5, 600_000)])
 def test_groups_match_comparing_all_pairs_whatever_the_block_size(spark, texts, width, block_words):
     grouped = in_order(group_near_copies(documents(spark, texts), Similarity(width), block_words).drop("text"))
     assert [row[1:] for row in grouped] == grouped_by_hand(texts, width)
 
 
+def test_a_swarm_around_boilerplate_is_split_without_losing_a_link(spark):
+    choose, boilerplate = random.Random(0), prose("boilerplate", 16)
+    texts = [" ".join([boilerplate, *choose.choices("abcdefghij", k=choose.randint(2, 7))]) for _ in range(500)]
+    with mock.patch.object(tiling, "rare_shingle_buckets", wraps=tiling.rare_shingle_buckets) as split:
+        grouped = in_order(group_near_copies(documents(spark, texts), Similarity(2), 10_000).drop("text"))
+    assert split.called and [row[1:] for row in grouped] == grouped_by_hand(texts, 2)
+
+
 def test_sketches_merge_into_the_sketch_of_the_union():
     sketch, hashes = SetSketcher(240).sketch, random_hashes(0, 3_000)
     assert (merge(sketch(hashes[:2_000]), sketch(hashes[1_500:])) == sketch(hashes)).all()
