@@ -21,9 +21,17 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 def word_hashes(texts: pa.Array) -> list[np.ndarray]:
     """For each text, the 64-bit hashes of its words."""
     words, owners = split_words(texts)
-    vocabulary = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))[words.indices.to_numpy()]
-    return by_owner(hashes, owners, len(texts))
+    return by_owner(hash_words(words), owners, len(texts))
+
+
+def hash_words(words: pa.DictionaryArray) -> np.ndarray:
+    """The 64-bit hash of each word, computed once per distinct word."""
+    return hash_strings(words.dictionary)[words.indices.to_numpy()]
+
+
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, encoded), np.uint64, len(encoded))
 
 
 def by_owner(values: np.ndarray, owners: np.ndarray, n_owners: int) -> list[np.ndarray]:

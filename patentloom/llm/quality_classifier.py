@@ -2,7 +2,8 @@
 
 Two bag-of-n-grams models are estimated over hashed words and word pairs: one of good *target* documents, one of the
 whole *raw* corpus. A document's weight is the ratio of its likelihoods. Adding Gumbel noise to the log-weights and
-keeping the top k draws k documents without replacement, in proportion to their weights.
+keeping the top k draws k documents without replacement, in proportion to their weights. The target model rules out
+the words that mark toxic examples, so a document with one of those takes no part in the draw.
 """
 
 import math
@@ -13,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.batches import window_hashes, word_hashes
+from patentloom.llm.barred_words import NO_WORDS, fit_barred_words, is_barred
+from patentloom.llm.batches import by_owner, hash_words, split_words, window_hashes, word_hashes
 from patentloom.llm.columns import document_key, text_of, with_outputs
 from patentloom.llm.settings import corpus_session
 from patentloom.operators.ordering import number_rows
-from patentloom.persistence.scratch import materialize, materialize_counted, scratch_scope
+from patentloom.persistence.scratch import materialize, materialize_measured, scratch_scope
 
 _BUCKET_BITS = 16
 _N_BUCKETS = 1 << _BUCKET_BITS
@@ -31,14 +33,21 @@ def select_like_labelled(
     """``resample`` towards the documents that ``labels`` gives a ``quality`` of 1 and does not call ``toxic``.
 
     The target model is fitted on at most ``max_examples`` of them, those whose ids hash lowest; the raw model covers
-    all documents. The share drawn is the share of good quality among all labels. Null labels are ignored, and without
+    all documents. The words that the target bars are learned from as many toxic and as many harmless examples. The
+    share drawn is the share of good quality among the labels that are not toxic. Null labels are ignored, and without
     any label every document that has a word is kept.
     """
-    good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1))
-    examples = materialize(good.select(id_col).distinct().orderBy(F.xxhash64(id_col)).limit(max_examples))
-    log_ratios = fit_log_ratios(docs.join(F.broadcast(examples), id_col, "left_semi"), docs, text_col)
-    share = labels.agg(F.coalesce(F.avg((F.col("quality") == 1).cast("int")), F.lit(1.0))).first()[0]
-    return resample(docs, log_ratios, share, id_col=id_col, text_col=text_col)
+
+    def examples(labelled: DataFrame) -> DataFrame:
+        ids = materialize(labelled.select(id_col).distinct().orderBy(F.xxhash64(id_col)).limit(max_examples))
+        return docs.join(F.broadcast(ids), id_col, "left_semi")
+
+    is_good, not_toxic = F.col("quality") == 1, labels.where(~F.col("toxic").eqNullSafe(1))
+    with scratch_scope(docs.sparkSession):
+        log_ratios = fit_log_ratios(examples(not_toxic.where(is_good)), docs, text_col)
+        barred = fit_barred_words(examples(labels.where("toxic = 1")), examples(labels.where("toxic = 0")), text_col)
+    share = not_toxic.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
+    return resample(docs, log_ratios, share, id_col=id_col, text_col=text_col, barred=barred)
 
 
 def fit_log_ratios(target: DataFrame, raw: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -51,17 +60,16 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, text_col: str = "text") ->
     return np.round(np.log((in_target + 1) / (expected + 1)) / _RESOLUTION) * _RESOLUTION
 
 
-def _ngram_buckets(texts: pa.Array) -> Iterator[np.ndarray]:
-    for words in word_hashes(texts):
-        yield (np.concatenate([words, window_hashes(words, 2)]) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+def _ngram_buckets(words: np.ndarray) -> np.ndarray:
+    return (np.concatenate([words, window_hashes(words, 2)]) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
 
 
 def _ngram_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_N_BUCKETS, np.int64)
         for batch in batches:
-            for buckets in _ngram_buckets(batch["text"]):
-                np.add.at(counts, buckets, 1)
+            for words in word_hashes(batch["text"]):
+                np.add.at(counts, _ngram_buckets(words), 1)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     corpus_session(docs.sparkSession)
@@ -70,44 +78,59 @@ def _ngram_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), _N_BUCKETS)
 
 
-def log_weight(text: Column, log_ratios: np.ndarray, passage_ngrams: int = 256) -> Column:
-    """The log importance weight of a whole text, scaled to ``passage_ngrams`` so that length alone earns nothing.
+def weigh(text: Column, log_ratios: np.ndarray, barred: np.ndarray = NO_WORDS, passage_ngrams: int = 256) -> Column:
+    """A whole text's ``log_weight``, and as ``n_barred`` how many of its words are ``barred``.
 
-    It is null for a text without words.
+    The weight is scaled to ``passage_ngrams``, so that length alone earns nothing. It is null for a text without words.
     """
 
-    @F.arrow_udf("double")
-    def weigh(texts: pa.Array) -> pa.Array:
-        means = [log_ratios[buckets].mean() if len(buckets) else None for buckets in _ngram_buckets(texts)]
-        return pa.array(means, pa.float64())
+    @F.arrow_udf("struct<log_weight: double, n_barred: long>")
+    def weights(texts: pa.Array) -> pa.Array:
+        words, owners = split_words(texts)
+        ngrams = map(_ngram_buckets, by_owner(hash_words(words), owners, len(texts)))
+        scaled = [log_ratios[buckets].mean() * passage_ngrams if len(buckets) else None for buckets in ngrams]
+        n_barred = np.bincount(owners[is_barred(words, barred)], minlength=len(texts))
+        return pa.StructArray.from_arrays([pa.array(scaled, pa.float64()), n_barred], ["log_weight", "n_barred"])
 
-    return weigh(text) * passage_ngrams
+    return weights(text)
 
 
 def resample(
-    docs: DataFrame, log_ratios: np.ndarray, share: float, seed: int = 0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    log_ratios: np.ndarray,
+    share: float,
+    seed: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    barred: np.ndarray = NO_WORDS,
 ) -> DataFrame:
-    """Add each document's ``log_weight``, and as ``kept`` whether it is among the ``share`` of all rows that is drawn.
+    """Add each document's ``log_weight``, its number of ``barred`` words ``n_barred``, and as ``kept`` if it is drawn.
 
-    One pass finds the k-th largest perturbed weight exactly and a second compares with it, so no text is shuffled. The
+    Of the rows without a barred word, ``share`` are drawn; the others cannot come from the target and never are. One
+    pass finds the k-th largest perturbed weight exactly and a second compares with it, so no text is shuffled. The
     noise is a hash of the seed, id and text: a rerun draws the same documents, and repeated rows tie and are kept or
     rejected together. A null or wordless text has a null weight and is never drawn. Texts may be of any length, other
     columns pass through unless an output replaces them, and an empty table stays empty.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1")
-    spark, weight = corpus_session(docs.sparkSession), log_weight(text_of(text_col), log_ratios)
+    spark, weighed = corpus_session(docs.sparkSession), weigh(text_of(text_col), log_ratios, barred)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_key(id_col, text_col)), 12) + 0.5) / 2.0**52
     gumbel = -F.log(-F.log(uniform))
     with scratch_scope(spark):
-        lowest_drawn = _lowest_of_top(docs.select((weight + gumbel).alias("key")), share)
-    return with_outputs(
-        docs, weight, lambda own: {"log_weight": own, "kept": F.coalesce(own + gumbel >= lowest_drawn, F.lit(False))}
-    )
+        lowest_drawn = _lowest_of_top(docs.select(weighed.alias("own"), gumbel.alias("noise")), share)
+
+    def outputs(own: Column) -> dict[str, Column]:
+        drawn = (own["n_barred"] == 0) & (own["log_weight"] + gumbel >= lowest_drawn)
+        return {"log_weight": own["log_weight"], "n_barred": own["n_barred"], "kept": F.coalesce(drawn, F.lit(False))}
+
+    return with_outputs(docs, weighed, outputs)
 
 
-def _lowest_of_top(keys: DataFrame, share: float) -> float:
-    keys, n_rows = materialize_counted(keys)
-    ranked = number_rows(keys.where(F.col("key").isNotNull()), [F.desc("key")], "rank")
-    lowest = ranked.where(F.col("rank") < round(share * n_rows)).agg(F.min("key")).first()[0]
+def _lowest_of_top(weighed: DataFrame, share: float) -> float:
+    eligible = F.col("n_barred") == 0
+    keys = weighed.select((F.col("own.log_weight") + F.col("noise")).alias("key"), "own.n_barred")
+    keys, measures = materialize_measured(keys, n_eligible=F.count_if(eligible))
+    ranked = number_rows(keys.where(eligible & F.col("key").isNotNull()).select("key"), [F.desc("key")], "rank")
+    lowest = ranked.where(F.col("rank") < round(share * measures["n_eligible"])).agg(F.min("key")).first()[0]
     return math.inf if lowest is None else lowest

@@ -101,9 +101,9 @@ def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's importance weight against the documents labelled as good, and whether it is drawn."""
+    """Each document's importance weight against those labelled as good, whether it is drawn, and its barred words."""
     corpus = Corpus(spark, folder)
-    return select_like_labelled(corpus.texts(), corpus.labels()).select("doc_id", "log_weight", "kept")
+    return select_like_labelled(corpus.texts(), corpus.labels()).select("doc_id", "log_weight", "kept", "n_barred")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

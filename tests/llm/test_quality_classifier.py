@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from patentloom.llm.quality_classifier import fit_log_ratios, log_weight, resample, select_like_labelled
+from patentloom.llm.barred_words import fit_barred_words
+from patentloom.llm.quality_classifier import fit_log_ratios, resample, select_like_labelled, weigh
 from patentloom.llm.queries import quality_selection
 from patentloom.session import small_table
-from tests.llm.samples import AWKWARD_TEXTS, documents, in_order, words_of
+from tests.llm.samples import AWKWARD_TEXTS, documents, in_order, prose, words_of
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -23,7 +24,8 @@ def test_weights_match_unhashed_ngram_models(spark):
     scale = in_target.total() / in_raw.total()
     ratios = [[math.log((in_target[gram] + 1) / (in_raw[gram] * scale + 1)) for gram in ngrams(text)] for text in raw]
     docs = documents(spark, raw)
-    weights = docs.select("doc_id", log_weight(F.col("text"), fit_log_ratios(docs.where("doc_id = 0"), docs), 1))
+    log_ratios = fit_log_ratios(docs.where("doc_id = 0"), docs)
+    weights = docs.select("doc_id", weigh(F.col("text"), log_ratios, passage_ngrams=1)["log_weight"])
     expected = [pytest.approx(np.mean(own), abs=1e-5) if own else None for own in ratios]
     assert [weight for _, weight in in_order(weights)] == expected
 
@@ -47,10 +49,33 @@ def test_without_labels_everything_with_a_word_is_kept(spark):
 def test_held_out_labels_are_predicted(corpus):
     known, held_out = (corpus.labels().where(f"doc_id % 4 {test} 0") for test in (">", "="))
     kept = {row.doc_id: row.kept for row in select_like_labelled(corpus.texts(), known).collect()}
-    right = [kept[row.doc_id] == row.quality for row in held_out.collect()]
+    right = [kept[row.doc_id] == (row.quality and not row.toxic) for row in held_out.collect()]
     assert sum(right) >= 0.93 * len(right)
 
 
 def test_the_query_draws_the_share_that_the_labels_call_good(spark, corpus):
-    kept = [row.kept for row in quality_selection(spark, corpus.folder).collect()]
-    assert sum(kept) == round(len(kept) * np.mean([row.quality for row in corpus.labels().collect()]))
+    rows = quality_selection(spark, corpus.folder).collect()
+    share = np.mean([row.quality for row in corpus.labels().collect() if not row.toxic])
+    assert sum(row.kept for row in rows) == round(share * sum(row.n_barred == 0 for row in rows))
+    assert {row.kept for row in rows if row.n_barred} == {False}
+
+
+def test_one_insult_rejects_a_long_unlabelled_text_however_it_is_written(spark):
+    # "Gronk" is an insult made up for the test.
+    labelled = [prose(seed, 40) for seed in range(60)] + [f"{prose(seed, 40)} - gronk" for seed in range(6)]
+    unlabelled = [f"{prose('long', 50_000)} «GRONK!»", "Gronk, gronk.", f"{prose(0, 40)} - gronkery", None]
+    labels = small_table(spark, [(at, 1, int(at >= 60)) for at in range(len(labelled))], LABELS)
+    selected = in_order(select_like_labelled(documents(spark, labelled + unlabelled), labels))
+    expected = [(0, True)] * 60 + [(1, False)] * 7 + [(2, False), (0, True), (0, False)]
+    assert [(row.n_barred, row.kept) for row in selected] == expected
+
+
+def test_copies_of_a_toxic_text_do_not_bar_its_other_words(spark):
+    # The three insults are made up for the test.
+    insults, shared, copied = "gronk snerd blarg", prose("family", 50, "de"), prose("copies", 50, "fr")
+    toxic = [f"{shared} {insults} {at}" for at in range(30)] + [f"{insults} {at}" for at in range(3)] + [copied] * 30
+    harmless = documents(spark, [None, "", *(prose(seed, 20) for seed in range(200))])
+    barred = fit_barred_words(documents(spark, [None, "", *toxic]), harmless)
+    probes = documents(spark, [insults, shared, copied])
+    counted = probes.select("doc_id", weigh(F.col("text"), fit_log_ratios(probes, probes), barred)["n_barred"])
+    assert [n_barred for _, n_barred in in_order(counted)] == [3, 0, 0]
