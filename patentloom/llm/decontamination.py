@@ -3,6 +3,9 @@
 Both sides are turned into *templates*, in which each number, name and unit is a placeholder of its type. Windows of
 the templates are joined by hash. The windows that align a document with an item are then checked slot by slot: a
 re-parameterised question fills equal slots equally and keeps different names apart, and a chance match does not.
+
+A window is *anchored* if it has a token that is no placeholder. The others would fit every table of numbers and list
+of names at every position, so they are joined by their own tokens.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +15,7 @@ from patentloom.llm.columns import document_key, find_all, in_window, rolling_wi
 from patentloom.llm.settings import corpus_session
 from patentloom.persistence.scratch import materialize_alone, materialize_measured
 
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+PLACEHOLDERS = NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 #: A token is a number, a word, or a sign that stands for a unit.
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,6}|[\p{Sc}%°]"
@@ -60,8 +63,10 @@ def find_contamination(
     """Add the ``leaks`` of the benchmark's items (``item_id``, ``text``) into each whole text, and ``contaminated``.
 
     An item has leaked if its matching windows hold ``min_shared`` unchanged tokens, or cover ``min_coverage`` of it
-    with ``min_literals`` unchanged. A window with changed slots counts only if all slots of its alignment are
-    consistent. Each leak has the ``item_id``, the ``coverage``, ``n_shared``, and whether it is ``reparameterised``.
+    with ``min_literals`` unchanged. A window with changed slots counts only if it is anchored and all slots of its
+    alignment are consistent. So that a question is still found with a long list of new values, anchored windows are
+    also measured against just the part of the item that they can reach. Each leak has the ``item_id``, the higher of
+    the two shares as ``coverage``, ``n_shared``, and whether it is ``reparameterised``.
 
     Punctuation, spacing and a change of the whole item to upper or lower case do not hide it. An item shorter than
     ``window`` is one window; one with fewer than ``min_literals`` tokens, or a null text, matches nothing. A null or
@@ -90,23 +95,46 @@ def _lowered(tokens: Column) -> Column:
     return F.transform(tokens, lambda token: F.lower(token))
 
 
+def _is_anchored() -> Column:
+    """Most windows are settled by their first token. A lambda function here would end whole-stage code generation."""
+    starts_plainly = ~F.get("template", F.col("start")).isin(*PLACEHOLDERS)
+    return starts_plainly | (F.size(F.array_except(in_window("template"), F.lit(list(PLACEHOLDERS)))) > 0)
+
+
+def _window_hash() -> Column:
+    as_written = F.lower(F.array_join(in_window("tokens"), " "))
+    return F.when(_is_anchored(), F.xxhash64(in_window("template"))).otherwise(F.xxhash64(as_written)).alias("hash")
+
+
 def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
     """The windows of each item's template, as written and as it reads when case tells no names."""
     items = benchmark.select(document_key("item_id", "text").alias("item"), find_all(text_of("text"), _TOKEN))
     items = items.toDF("item", "tokens").where(F.size("tokens") >= max(min_tokens, 1))
     readings = F.array(template_of(F.col("tokens")), template_of(_lowered(F.col("tokens"))))
     templates = items.withColumns({"template": F.explode(readings), "width": F.least(F.size("tokens"), F.lit(window))})
-    windows = templates.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("tokens") - F.col("width"))))
+    measured = templates.withColumn("reach", _reach(F.col("template"), F.col("width")))
+    windows = measured.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("tokens") - F.col("width"))))
     return windows.select(
-        F.xxhash64(in_window("template")).alias("hash"),
+        _window_hash(),
         "item",
         F.size("tokens").alias("length"),
+        F.when(_is_anchored(), F.col("reach")).alias("reach"),
         F.col("start").alias("place"),
         in_window("template").alias("kinds"),
         _lowered(in_window("tokens")).alias("asked"),
     ).distinct()
 
 
+def _reach(template: Column, width: Column) -> Column:
+    """How many tokens of a template lie in an anchored window."""
+
+    def near_an_anchor(_: Column, at: Column) -> Column:
+        first = F.greatest(at - width + 1, F.lit(0))
+        return F.exists(F.slice(template, first + 1, at + width - first), lambda kind: ~kind.isin(*PLACEHOLDERS))
+
+    return F.size(F.filter(template, near_an_anchor))
+
+
 def _matching_windows(tokens: DataFrame, benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
     """Join all document windows to the items' windows, which are broadcast if they are measured to be small."""
     index, measures = materialize_measured(
@@ -116,7 +144,7 @@ def _matching_windows(tokens: DataFrame, benchmark: DataFrame, window: int, min_
     )
     templates = tokens.withColumn("template", template_of(F.col("tokens")))
     hashed = rolling_windows(templates, "template", measures["widths"]).select(
-        F.xxhash64(in_window("template")).alias("hash"), "doc", "start", in_window("tokens").alias("found")
+        _window_hash(), "doc", "start", in_window("tokens").alias("found")
     )
     return hashed.join(F.broadcast(index) if (measures["n_bytes"] or 0) <= _BROADCAST_BYTES else index, "hash")
 
@@ -132,6 +160,7 @@ def _consistent_cells(matches: DataFrame) -> DataFrame:
             cell["asked"].alias("asked"),
             cell["found"].alias("found"),
             (F.col("asked") == F.col("found")).alias("verbatim"),
+            "reach",
         ),
     )
     offset = (F.col("start") - F.col("place")).alias("offset")
@@ -142,7 +171,7 @@ def _consistent_cells(matches: DataFrame) -> DataFrame:
         pairs = F.zip_with(slots["asked"], slots["found"], _pair)
         return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(slots[side]))
 
-    slots = F.filter("cells", lambda cell: cell["kind"].isin(NUMBER, NAME, UNIT))
+    slots = F.filter("cells", lambda cell: cell["kind"].isin(*PLACEHOLDERS))
     names = F.filter("cells", lambda cell: cell["kind"] == NAME)
     consistent = determines(slots, "asked") & determines(names, "found")
     trusted = F.when(consistent, F.col("cells")).otherwise(F.filter("cells", lambda cell: cell["verbatim"]))
@@ -156,8 +185,9 @@ def _pair(asked: Column, found: Column) -> Column:
 def _overlaps(cells: DataFrame) -> DataFrame:
     """How much of each item a document holds, over all alignments, so that an inserted word loses little."""
     unchanged = F.col("asked") == F.col("found")
+    n_anchored = F.size(F.collect_set(F.when(F.col("reach").isNotNull(), F.col("place"))))
     return cells.groupBy("doc", "item", "length").agg(
-        (F.size(F.collect_set("place")) / F.col("length")).alias("coverage"),
+        F.greatest(F.size(F.collect_set("place")) / F.col("length"), n_anchored / F.max("reach")).alias("coverage"),
         F.size(F.collect_set(F.when(unchanged, F.col("place")))).alias("n_shared"),
         F.bool_or(~unchanged).alias("reparameterised"),
     )
