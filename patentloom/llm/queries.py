@@ -131,9 +131,13 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's host and path, and what ``URL_RULES`` say about it. A page that no rule fits is allowed."""
+    """Each page's host and path, and what ``URL_RULES`` say about it.
+
+    ``rule`` fits the address as written. Without one, the address's canonical form is judged, and else it is allowed.
+    """
     judged = judge_urls(Corpus(spark, folder).urls(), small_table(spark, URL_RULES, RULES))
-    return judged.select("page_id", "host", "path", "rule", "verdict")
+    rule = F.when(~F.col("canonicalised"), F.col("rule")).alias("rule")
+    return judged.select("page_id", "host", "path", rule, "verdict")
 
 
 def _listed(values: Column) -> Column:

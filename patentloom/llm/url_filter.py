@@ -24,6 +24,12 @@ def address_of(url: Column) -> Column:
     return F.struct(ascii_lower(host).alias("host"), path.alias("path"))
 
 
+def canonical(address: Column) -> Column:
+    """The place that an address leads to: its host without user, port and final dot, and ``/`` for an empty path."""
+    host = F.regexp_replace(F.substring_index(address["host"], "@", -1), r"\.?(?::[0-9]*+)?\z", "")
+    return F.struct(host.alias("host"), F.when(address["path"] == "", "/").otherwise(address["path"]).alias("path"))
+
+
 def host_key(host: Column) -> Column:
     """``www.example.net`` as ``net.example.www.``. The last dot keeps ``example.net`` apart from ``examples.net``."""
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
@@ -33,20 +39,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url", default
     """Add each URL's ``host`` and ``path``, the ``rule`` that decides it, and the ``verdict``.
 
     ``rules`` has the columns of ``RULES``. A rule fits its host and all subdomains, if the URL's path starts with the
-    rule's. The longest rule wins, then the one with the longer host, then a block. Without a fitting rule, ``rule`` is
-    null and the verdict is ``default``. A null URL, or one without ``://``, has an empty host and path. A rule's null
-    path fits every path; a rule without a host or a verdict is ignored. Repeated rows get the same verdict. URLs may be
-    of any length, other columns pass through unless an output replaces them, and an empty table stays empty.
+    rule's. The longest rule wins, then the one with the longer host, then a block. If none fits the address as written,
+    one that fits its ``canonical`` form decides and ``canonicalised`` is true, so that a port does not get round a
+    block. Failing that too, ``rule`` is null and the verdict is ``default``.
+
+    A null URL, or one without ``://``, has an empty host and path. A rule's null path fits every path; a rule without a
+    host or a verdict is ignored. Repeated rows get the same verdict. URLs may be of any length, other columns pass
+    through unless an output replaces them, and an empty table stays empty.
     """
     spark, address = corpus_session(pages.sparkSession), address_of(text_of(url_col))
-    addresses = pages.select(address.alias("point")).distinct()
+    addresses = pages.select(address.alias("address")).distinct()
     return with_findings(
         pages,
         address,
-        materialize_alone(spark, lambda: _deciding_rules(addresses, _distinct_rules(rules))),
+        materialize_alone(spark, lambda: _deciding_rules(_readings(addresses), _distinct_rules(rules))),
         lambda decided: {
             "host": address["host"],
             "path": address["path"],
+            "canonicalised": decided["as_written"].eqNullSafe(False),
             "rule": decided["rule"],
             "verdict": F.coalesce(decided["verdict"], F.lit(default)),
         },
@@ -59,13 +69,21 @@ def _distinct_rules(rules: DataFrame) -> DataFrame:
     return by_address.agg(F.max_by("verdict", F.col("verdict") == BLOCK).alias("verdict"))
 
 
-def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+def _readings(addresses: DataFrame) -> DataFrame:
+    """A ``point`` for each address as written, and another for its canonical form where that differs."""
+    address = F.col("address")
+    readings = addresses.withColumn("reading", F.explode(F.array_distinct(F.array(address, canonical(address)))))
+    as_written = (F.col("reading") == address).alias("as_written")
+    return readings.select(F.struct("address", "reading.host", "reading.path", as_written).alias("point"))
+
+
+def _deciding_rules(readings: DataFrame, rules: DataFrame) -> DataFrame:
     def path_key(host: Column, path: str) -> Column:
         return F.concat(host, F.lit("?"), path).alias("key")
 
     listed_host = host_key(F.col("host"))
     under_hosts = prefix_join(
-        addresses.select(host_key(F.col("point.host")).alias("key"), "point"),
+        readings.select(host_key(F.col("point.host")).alias("key"), "point"),
         rules.select(listed_host.alias("key"), listed_host.alias("prefix")).distinct(),
     )
     fitting = prefix_join(
@@ -73,5 +91,6 @@ def _deciding_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         rules.select(path_key(listed_host, "path"), F.struct("host", "path", "verdict").alias("prefix")),
     )
     rule = F.concat("prefix.host", "prefix.path")
-    ranked = F.struct(F.length(rule), F.length("prefix.host"), rule.alias("rule"), "prefix.verdict")
-    return fitting.groupBy("point").agg(F.max(ranked).alias("best")).select("point", "best.rule", "best.verdict")
+    ranked = F.struct("point.as_written", F.length(rule), F.length("prefix.host"), rule.alias("rule"), "prefix.verdict")
+    decided = fitting.groupBy("point.address").agg(F.max(ranked).alias("best"))
+    return decided.select("address", "best.as_written", "best.rule", "best.verdict")

@@ -15,12 +15,14 @@ def judged_by_hand(url, rules):
     rest = re.split("[?#]", (url or "").partition("://")[2])[0]
     host, slash, path = rest.partition("/")
     host, path = lower_ascii(host), slash + path
+    bare_host = re.sub(r":[0-9]*\Z", "", host.rpartition("@")[2]).removesuffix(".")
     fitting = [
-        (len(own + start), len(own), verdict == "block", own + start, verdict)
+        (not canonicalised, len(own + start), len(own), verdict == "block", canonicalised, own + start, verdict)
+        for canonicalised, read_host, read_path in [(False, host, path), (True, bare_host, path or "/")]
         for own, start, verdict in rules
-        if f".{host}".endswith(f".{own}") and path.startswith(start)
+        if f".{read_host}".endswith(f".{own}") and read_path.startswith(start)
     ]
-    return host, path, *max(fitting, default=(None, "allow"))[-2:]
+    return host, path, *max(fitting, default=(False, None, "allow"))[-3:]
 
 
 def test_nested_rules_match_trying_every_rule(spark):
@@ -40,6 +42,20 @@ def test_nested_rules_match_trying_every_rule(spark):
     assert [row[2:] for row in in_order(judged)] == [judged_by_hand(url, rules) for url in urls]
 
 
+def test_another_spelling_of_an_address_does_not_get_round_a_block(spark):
+    rules = [("bad.example", "/", "block"), ("bad.example", "/open/", "allow"), ("bad.example:81", "/", "allow")]
+    # The user name and password are made up for the test.
+    evasive = ["x://bad.example:443/a", "x://www.BAD.example./", "x://jo:pw@bad.example.:80/", "x://bad.example?q"]
+    expected = {
+        **dict.fromkeys(evasive, (True, "bad.example/", "block")),
+        "x://bad.example:443/open/a": (True, "bad.example/open/", "allow"),
+        "x://bad.example:81/a": (False, "bad.example:81/", "allow"),
+        "x://bad.example@good.example/": (False, None, "allow"),
+    }
+    judged = judge_urls(small_table(spark, list(enumerate(expected)), PAGES), small_table(spark, rules, RULES))
+    assert [row[-3:] for row in in_order(judged)] == list(expected.values())
+
+
 def test_incomplete_and_conflicting_rules(spark):
     rules = [(None, "/", "allow"), ("c", "/", None), ("A", None, "allow"), ("b", "/", "allow"), ("b", "/", "block")]
     pages = small_table(spark, list(enumerate(["x://a", "x://b/", "x://c/", None])), PAGES)
