@@ -31,31 +31,43 @@ class Step:
     rejection: float
 
 
-def text_measures(text: Column) -> dict[str, Column]:
-    """The counts that the standard rules are stated in. All are 0 for a null or empty text."""
+def text_measures(text: Column, words: Column | None = None) -> dict[str, Column]:
+    """The counts that the standard rules are stated in. All are 0 for a null or empty text.
+
+    Given a column that holds the text's ``words``, the measures need not each split it again.
+    """
     text = F.coalesce(text, F.lit(""))
+    words = find_all(text) if words is None else words
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 
-    def count(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def count(pattern: str, within: Column = text) -> Column:
+        return F.regexp_count(within, F.lit(pattern))
 
+    has_ellipsis = text.contains("...") | text.contains("…")
     measures = {
-        "n_words": count(WORD),
-        "word_chars": F.length(text) - count(r"[\x20\x09-\x0D]"),
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": count(r"[#*$%&|<>]"),
         "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": let(find_all(text), lambda words: _words_in_repeated_windows(words, 5)),
+        "n_repeat_words": let(words, lambda found: _words_in_repeated_windows(found, 5)),
         "n_lines": F.size(lines),
-        "n_letterless_words": count(r"(?<!\S)[^\s\p{L}]++(?!\S)"),
+        "n_letterless_words": count(r"\s[^\s\p{L}]++(?!\S)", F.concat(F.lit(" "), text)),
         "n_capital_runs": count(r"\p{Lu}{2,}"),
         "n_bullet_lines": count(r"(?dm)^[ \t]*+[-*•‣◦][ \t]"),
-        "n_cut_off_lines": count(r"(?dm)(?:\.\.\.|…)[ \t\r]*+$"),
+        "n_cut_off_lines": F.when(has_ellipsis, count(r"(?dm)(?:\.\.\.|…)[ \t\r]*+$")).otherwise(0),
     }
     return {name: value.cast("long") for name, value in measures.items()}
 
 
 def _words_in_repeated_windows(words: Column, width: int) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting brings equal windows together."""
+    """How many words lie in a window that occurs twice or more. Sorting brings equal windows together.
+
+    Most texts repeat no window. Hashes prove that far more cheaply, so only the others have their windows spelled out.
+    """
+
+    def may_repeat(hashes: Column) -> Column:
+        window_hashes = F.transform(hashes, lambda _, at: F.xxhash64(F.slice(hashes, at + 1, width)))
+        return F.size(F.array_distinct(window_hashes)) < F.size(hashes)
 
     def repeated(ordered: Column) -> Column:
         def equal(at: Column, other: Column) -> Column:
@@ -69,12 +81,12 @@ def _words_in_repeated_windows(words: Column, width: int) -> Column:
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda window, at: F.struct(window.alias("window"), at.alias("start")))
-        starts = F.sort_array(let(F.sort_array(placed), repeated)["start"])
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(let(starts, covered))
+        return let(F.sort_array(let(F.sort_array(placed), repeated)["start"]), covered)
 
     firsts = F.sequence(F.lit(1), F.size(words) - width + 1)
     windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, width)))
-    return F.when(F.size(words) > width, let(windows, count)).otherwise(0)
+    suspect = let(F.transform(words, lambda word: F.xxhash64(word)), may_repeat)
+    return F.when((F.size(words) > width) & suspect, count(windows)).otherwise(0)
 
 
 def base_rules(measures: Mapping[str, Column]) -> list[Rule]:

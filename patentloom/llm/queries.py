@@ -40,8 +40,9 @@ def reference_sql(query: str) -> str:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts, whether it fails a base rule, and whether the whole cascade keeps it."""
     reported = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    measures = text_measures(F.col("text"))
-    docs = Corpus(spark, folder).texts().withColumns({name: measures[name] for name in reported})
+    measures = text_measures(F.col("text"), F.col("words"))
+    split = Corpus(spark, folder).texts().withColumn("words", find_all(text_of("text")))
+    docs = split.withColumns({name: measures[name] for name in reported})
     measures |= {name: F.col(name) for name in reported}
     judged = apply_cascade(docs, plan_cascade(docs, standard_rules(measures)))
     base_failed = F.greatest(*[rule.fails for rule in base_rules(measures)])
