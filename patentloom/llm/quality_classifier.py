@@ -4,10 +4,12 @@ Two bag-of-n-grams models are estimated over hashed words and word pairs: one of
 whole *raw* corpus. A document's weight is the ratio of its likelihoods. Adding Gumbel noise to the log-weights and
 keeping the top k draws k documents without replacement, in proportion to their weights. The target model rules out
 the words that mark toxic examples, so a document with one of those takes no part in the draw.
+
+Copies of a text count once, in the models and in the draw, and share its verdict.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from patentloom.llm.barred_words import NO_WORDS, fit_barred_words, is_barred
 from patentloom.llm.batches import by_owner, hash_words, split_words, window_hashes, word_hashes
-from patentloom.llm.columns import document_key, text_of, with_outputs
+from patentloom.llm.columns import text_of, with_outputs
 from patentloom.llm.settings import corpus_session
 from patentloom.operators.ordering import number_rows
 from patentloom.persistence.scratch import materialize, materialize_measured, scratch_scope
@@ -25,6 +27,9 @@ _BUCKET_BITS = 16
 _N_BUCKETS = 1 << _BUCKET_BITS
 #: Log-ratios are whole multiples of this, so that their sums are exact and a recomputed weight is the same weight.
 _RESOLUTION = 2.0**-20
+_PASSAGE_NGRAMS = 256
+#: Texts that may have copies are picked out by so many bits of their hash, which bounds what is broadcast.
+_SLOT_BITS = 22
 
 
 def select_like_labelled(
@@ -33,9 +38,10 @@ def select_like_labelled(
     """``resample`` towards the documents that ``labels`` gives a ``quality`` of 1 and does not call ``toxic``.
 
     The target model is fitted on at most ``max_examples`` of them, those whose ids hash lowest; the raw model covers
-    all documents. The words that the target bars are learned from as many toxic and as many harmless examples. The
-    share drawn is the share of good quality among the labels that are not toxic. Null labels are ignored, and without
-    any label every document that has a word is kept.
+    all documents. The words that the target bars are learned from as many toxic and as many harmless examples. As
+    many texts are drawn as have a weight that clears the cut which best parts the labelled good texts from the labelled
+    junk, so the number follows what ``docs`` holds. Null labels are ignored. Unless ``docs`` has labelled texts of both
+    kinds there is no cut, and every document that has a word and no barred one is kept.
     """
 
     def examples(labelled: DataFrame) -> DataFrame:
@@ -44,18 +50,27 @@ def select_like_labelled(
 
     is_good, not_toxic = F.col("quality") == 1, labels.where(~F.col("toxic").eqNullSafe(1))
     with scratch_scope(docs.sparkSession):
-        log_ratios = fit_log_ratios(examples(not_toxic.where(is_good)), docs, text_col)
+        target = examples(not_toxic.where(is_good))
+        in_target, in_raw = _ngram_counts(target, text_col), _ngram_counts(docs, text_col)
         barred = fit_barred_words(examples(labels.where("toxic = 1")), examples(labels.where("toxic = 0")), text_col)
-    share = not_toxic.agg(F.coalesce(F.avg(is_good.cast("int")), F.lit(1.0))).first()[0]
-    return resample(docs, log_ratios, share, id_col=id_col, text_col=text_col, barred=barred)
+        verdicts = not_toxic.select(F.col(id_col).alias("id"), is_good.alias("good")).dropna().distinct()
+        held_out = _held_out_weights(target, in_target, in_raw, text_col)
+
+        def n_above_cut(weights: DataFrame) -> Column:
+            return F.count_if(F.col("log_weight") >= _calibrated_cut(weights, verdicts, held_out))
+
+        return _draw(docs, _log_ratios(in_target, in_raw), barred, n_above_cut, 0, id_col, text_col)
 
 
 def fit_log_ratios(target: DataFrame, raw: DataFrame, text_col: str = "text") -> np.ndarray:
-    """For each n-gram bucket, the log of its probability in ``target`` over that in ``raw``, from all their texts.
+    """For each n-gram bucket, the log of its probability in ``target`` over that in ``raw``, from their distinct texts.
 
     Both models are smoothed by what one occurrence means in the target. Without target words all ratios are 1.
     """
-    in_target, in_raw = _ngram_counts(target, text_col), _ngram_counts(raw, text_col)
+    return _log_ratios(_ngram_counts(target, text_col), _ngram_counts(raw, text_col))
+
+
+def _log_ratios(in_target: np.ndarray, in_raw: np.ndarray) -> np.ndarray:
     expected = in_raw * (in_target.sum() / max(in_raw.sum(), 1))
     return np.round(np.log((in_target + 1) / (expected + 1)) / _RESOLUTION) * _RESOLUTION
 
@@ -72,13 +87,64 @@ def _ngram_counts(docs: DataFrame, text_col: str) -> np.ndarray:
                 np.add.at(counts, _ngram_buckets(words), 1)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    corpus_session(docs.sparkSession)
-    partial = docs.select(text_of(text_col).alias("text")).mapInArrow(count, "bucket long, n long")
-    totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    with scratch_scope(corpus_session(docs.sparkSession)):
+        partial = _distinct_texts(docs, text_col).mapInArrow(count, "bucket long, n long")
+        totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), _N_BUCKETS)
 
 
-def weigh(text: Column, log_ratios: np.ndarray, barred: np.ndarray = NO_WORDS, passage_ngrams: int = 256) -> Column:
+def _distinct_texts(docs: DataFrame, text_col: str) -> DataFrame:
+    """Each ``text`` exactly once. Only those that share a hash slot with a repeated one are shuffled and compared."""
+    texts = docs.select(text_of(text_col).alias("text")).withColumn("wording", F.xxhash64("text"))
+    slot = F.shiftrightunsigned("wording", 64 - _SLOT_BITS).alias("slot")
+    repeated = materialize(texts.groupBy("wording").count().where(F.col("count") > 1).select(slot).distinct())
+    slotted, repeated = texts.select("text", slot), F.broadcast(repeated)
+    single, doubtful = (slotted.join(repeated, "slot", how).select("text") for how in ("left_anti", "left_semi"))
+    return single.union(doubtful.distinct())
+
+
+def _held_out_weights(target: DataFrame, in_target: np.ndarray, in_raw: np.ndarray, text_col: str) -> DataFrame:
+    """Each target text's ``wording``, and as ``held_out`` the log-weight it would have if it had no label.
+
+    A text's own n-grams in the target model flatter it. A cut set by such weights is too high for unlabelled texts.
+    """
+    n_target, n_raw = in_target.sum(), max(in_raw.sum(), 1)
+
+    def weight(buckets: np.ndarray) -> float:
+        own, counts = np.unique(buckets, return_counts=True)
+        expected = in_raw[own] * ((n_target - len(buckets)) / n_raw)
+        return np.average(np.log((in_target[own] - counts + 1) / (expected + 1)), weights=counts) * _PASSAGE_NGRAMS
+
+    @F.arrow_udf("double")
+    def weights(texts: pa.Array) -> pa.Array:
+        ngrams = map(_ngram_buckets, word_hashes(texts))
+        return pa.array([weight(buckets) if len(buckets) else None for buckets in ngrams], pa.float64())
+
+    text = text_of(text_col)
+    weighed = target.select(F.xxhash64(text).alias("wording"), weights(text).alias("held_out"))
+    return weighed.groupBy("wording").agg(F.min("held_out").alias("held_out"))
+
+
+def _calibrated_cut(weights: DataFrame, verdicts: DataFrame, held_out: DataFrame) -> float:
+    """The log-weight that puts the fewest labelled texts on the wrong side, midway between its two neighbours.
+
+    All labelled texts are counted, by whole units of weight, which is the scale of the noise. Of equal cuts the lowest
+    is taken.
+    """
+    labelled = weights.join(verdicts.hint("merge"), "id").select("wording", "log_weight", "good").distinct()
+    level = F.floor(F.coalesce("held_out", "log_weight")).alias("level")
+    levels = labelled.join(held_out.hint("merge"), "wording", "left").groupBy(level)
+    counts = levels.agg(F.count_if("good"), F.count_if(~F.col("good"))).collect()
+    level, n_good, n_junk = np.array(sorted(counts), np.int64).reshape(-1, 3).T
+    if not (n_good.any() and n_junk.any()):
+        return -math.inf
+    n_below = np.argmax(np.cumsum([0, *(n_junk - n_good)[:-1]]))
+    return float(level[n_below - 1] + 1 + level[n_below]) / 2 if n_below else -math.inf
+
+
+def weigh(
+    text: Column, log_ratios: np.ndarray, barred: np.ndarray = NO_WORDS, passage_ngrams: int = _PASSAGE_NGRAMS
+) -> Column:
     """A whole text's ``log_weight``, and as ``n_barred`` how many of its words are ``barred``.
 
     The weight is scaled to ``passage_ngrams``, so that length alone earns nothing. It is null for a text without words.
@@ -106,31 +172,49 @@ def resample(
 ) -> DataFrame:
     """Add each document's ``log_weight``, its number of ``barred`` words ``n_barred``, and as ``kept`` if it is drawn.
 
-    Of the rows without a barred word, ``share`` are drawn; the others cannot come from the target and never are. One
-    pass finds the k-th largest perturbed weight exactly and a second compares with it, so no text is shuffled. The
-    noise is a hash of the seed, id and text: a rerun draws the same documents, and repeated rows tie and are kept or
+    Of the distinct texts that have words and no barred one, ``share`` are drawn; the others cannot come from the target
+    and never are. One pass finds the k-th largest perturbed weight exactly and a second compares with it, so no text is
+    shuffled. The noise is a hash of the seed and text: a rerun draws the same documents, and copies tie and are kept or
     rejected together. A null or wordless text has a null weight and is never drawn. Texts may be of any length, other
     columns pass through unless an output replaces them, and an empty table stays empty.
     """
     if not 0 <= share <= 1:
         raise ValueError("share must be from 0 to 1")
-    spark, weighed = corpus_session(docs.sparkSession), weigh(text_of(text_col), log_ratios, barred)
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), document_key(id_col, text_col)), 12) + 0.5) / 2.0**52
-    gumbel = -F.log(-F.log(uniform))
-    with scratch_scope(spark):
-        lowest_drawn = _lowest_of_top(docs.select(weighed.alias("own"), gumbel.alias("noise")), share)
+    return _draw(docs, log_ratios, barred, lambda _: F.bround(F.count("*") * share), seed, id_col, text_col)
+
+
+def _draw(
+    docs: DataFrame,
+    log_ratios: np.ndarray,
+    barred: np.ndarray,
+    n_drawn: Callable[[DataFrame], Column],
+    seed: int,
+    id_col: str,
+    text_col: str,
+) -> DataFrame:
+    """Gumbel top-k. Given the rows' weights, ``n_drawn`` states k as an aggregate over the distinct eligible texts."""
+    weighed, wording = weigh(text_of(text_col), log_ratios, barred), F.xxhash64(text_of(text_col))
+    with scratch_scope(corpus_session(docs.sparkSession)):
+        weights = docs.select(F.col(id_col).alias("id"), wording.alias("wording"), weighed.alias("own"))
+        weights = materialize(weights.select("id", "wording", "own.*")).where(F.col("log_weight").isNotNull())
+        eligible = weights.where(F.col("n_barred") == 0).select("wording", "log_weight").distinct()
+        lowest_drawn = _lowest_of_top(eligible, n_drawn(weights), seed)
 
     def outputs(own: Column) -> dict[str, Column]:
-        drawn = (own["n_barred"] == 0) & (own["log_weight"] + gumbel >= lowest_drawn)
+        drawn = (own["n_barred"] == 0) & (own["log_weight"] + _gumbel(wording, seed) >= lowest_drawn)
         return {"log_weight": own["log_weight"], "n_barred": own["n_barred"], "kept": F.coalesce(drawn, F.lit(False))}
 
     return with_outputs(docs, weighed, outputs)
 
 
-def _lowest_of_top(weighed: DataFrame, share: float) -> float:
-    eligible = F.col("n_barred") == 0
-    keys = weighed.select((F.col("own.log_weight") + F.col("noise")).alias("key"), "own.n_barred")
-    keys, measures = materialize_measured(keys, n_eligible=F.count_if(eligible))
-    ranked = number_rows(keys.where(eligible & F.col("key").isNotNull()).select("key"), [F.desc("key")], "rank")
-    lowest = ranked.where(F.col("rank") < round(share * measures["n_eligible"])).agg(F.min("key")).first()[0]
+def _gumbel(wording: Column, seed: int) -> Column:
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), wording), 12) + 0.5) / 2.0**52
+    return -F.log(-F.log(uniform))
+
+
+def _lowest_of_top(texts: DataFrame, k: Column, seed: int) -> float:
+    key = F.col("log_weight") + _gumbel(F.col("wording"), seed)
+    keys, measures = materialize_measured(texts.select("log_weight", key.alias("key")), k=k)
+    ranked = number_rows(keys.select("key"), [F.desc("key")], "rank")
+    lowest = ranked.where(F.col("rank") < measures["k"]).agg(F.min("key")).first()[0]
     return math.inf if lowest is None else lowest

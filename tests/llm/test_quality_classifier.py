@@ -12,6 +12,13 @@ from patentloom.session import small_table
 from tests.llm.samples import AWKWARD_TEXTS, documents, in_order, prose, words_of
 
 LABELS = "doc_id long, quality int, toxic int"
+CLEAN = [prose(seed, 300) for seed in range(80)]
+# The junk is made up for the test.
+JUNK = [prose(seed, 300).replace(" ", "$$$ ") for seed in range(100, 120)]
+
+
+def labels_of_every_other(spark):
+    return small_table(spark, [(at, int(at < len(CLEAN)), 0) for at in range(0, len(CLEAN + JUNK), 2)], LABELS)
 
 
 def test_weights_match_unhashed_ngram_models(spark):
@@ -31,12 +38,14 @@ def test_weights_match_unhashed_ngram_models(spark):
 
 
 def test_exactly_k_are_drawn_in_proportion_to_their_weights(spark):
-    docs = documents(spark, ["good", "poor"] * 10_000)
-    log_ratios = fit_log_ratios(docs.where("text = 'good'"), docs)
+    # White space makes the texts distinct and leaves their weights alone.
+    paddings = [f"{at:b}".replace("0", " ").replace("1", "\t") for at in range(10_000)]
+    docs = documents(spark, [word + padding for padding in paddings for word in ("good", "poor")])
+    log_ratios = fit_log_ratios(docs.where("text LIKE 'good%'"), docs)
     three_to_one = (log_ratios > 0) * math.log(3) / 256
     drawn = resample(docs, three_to_one, 0.05).where("kept").collect()
     assert len(drawn) == 1_000
-    assert Counter(row.text for row in drawn)["good"] == pytest.approx(745, abs=45)
+    assert Counter(row.text.strip() for row in drawn)["good"] == pytest.approx(745, abs=45)
     assert sorted(resample(docs.repartition(5), three_to_one, 0.05).where("kept").collect()) == sorted(drawn)
 
 
@@ -53,10 +62,33 @@ def test_held_out_labels_are_predicted(corpus):
     assert sum(right) >= 0.93 * len(right)
 
 
-def test_the_query_draws_the_share_that_the_labels_call_good(spark, corpus):
+def test_unlabelled_copies_in_a_third_of_the_rows_change_no_weight_and_no_verdict(spark):
+    labels = labels_of_every_other(spark)
+    plain = in_order(select_like_labelled(documents(spark, CLEAN + JUNK), labels))
+    flooded = in_order(select_like_labelled(documents(spark, CLEAN + JUNK + [CLEAN[1]] * 50), labels))
+    assert [row.kept for row in flooded] == [True] * 80 + [False] * 20 + [True] * 50
+    assert flooded[:100] == plain
+
+
+def test_nothing_is_rejected_from_an_all_clean_input(spark):
+    selected = select_like_labelled(documents(spark, CLEAN), labels_of_every_other(spark))
+    assert [row.kept for row in selected.collect()] == [True] * 80
+
+
+def test_more_junk_than_the_labels_suggest_is_all_rejected(spark):
+    # The junk is made up for the test.
+    more = [prose(seed, 300).replace(" ", "$$$ ") for seed in range(200, 300)]
+    selected = in_order(select_like_labelled(documents(spark, CLEAN + JUNK + more), labels_of_every_other(spark)))
+    assert [row.kept for row in selected] == [True] * 80 + [False] * 120
+
+
+def test_the_query_keeps_good_texts_and_gives_copies_one_verdict(spark, corpus):
     rows = quality_selection(spark, corpus.folder).collect()
-    share = np.mean([row.quality for row in corpus.labels().collect() if not row.toxic])
-    assert sum(row.kept for row in rows) == round(share * sum(row.n_barred == 0 for row in rows))
+    kept, texts = {row.doc_id: row.kept for row in rows}, dict(corpus.texts().collect())
+    harmless = [row for row in corpus.labels().collect() if not row.toxic]
+    assert np.mean([kept[row.doc_id] for row in harmless if row.quality]) >= 0.97
+    assert np.mean([kept[row.doc_id] for row in harmless if not row.quality]) <= 0.05
+    assert len({(texts[doc_id], verdict) for doc_id, verdict in kept.items()}) == len(set(texts.values()))
     assert {row.kept for row in rows if row.n_barred} == {False}
 
 
