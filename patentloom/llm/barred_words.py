@@ -11,13 +11,15 @@ from string import punctuation
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.batches import by_owner, distinct, hash_strings, list_array, split_words
 from patentloom.llm.columns import text_of
+from patentloom.llm.near_dedup import group_near_copies
 from patentloom.llm.settings import corpus_session
-from patentloom.persistence.scratch import materialize, materialize_counted, scratch_scope
+from patentloom.llm.tile_links import Similarity
+from patentloom.persistence.scratch import materialize_counted, materialize_measured, scratch_scope
 
 NO_WORDS = np.empty(0, np.int64)
 
@@ -26,28 +28,27 @@ _PUNCTUATION = punctuation + "¡¿«»„“”‘’…"
 _MIN_ODDS = 4
 #: and if its share of the toxic examples is so many times its share of the harmless ones.
 _MIN_LIFT = 30
-#: A family of near copies makes all its rare words suspect, so each example bars only its most widespread suspects.
-_WORDS_PER_EXAMPLE = 3
+#: Near copies would make all their rare words suspect, so texts this similar are one family and one example.
+_FAMILY = Similarity(shingle_words=2)
 
 
 def fit_barred_words(toxic: DataFrame, harmless: DataFrame, text_col: str = "text") -> np.ndarray:
-    """The sorted hashes of the words that mark the ``toxic`` examples, at most three for each of them.
+    """The sorted hashes of all words that mark the ``toxic`` examples.
 
-    Copies of a toxic text count once. Null and empty texts have no words, and without examples of both kinds no word
-    is barred.
+    A family of exact or near copies of a toxic text counts once, with the words of all its members. Null and empty
+    texts have no words, and without examples of both kinds no word is barred.
     """
     with scratch_scope(corpus_session(toxic.sparkSession)):
-        sets = toxic.select(_word_set(text_of(text_col)).alias("words")).distinct()
-        sets, n_toxic = materialize_counted(sets.withColumn("example", F.xxhash64("words")))
-        if n_toxic < _MIN_ODDS:
+        texts = toxic.select(text_of(text_col).alias("text")).distinct()
+        texts, n_texts = materialize_counted(texts.withColumn("doc_id", F.xxhash64("text")))
+        if n_texts < _MIN_ODDS:
             return NO_WORDS
-        uses = sets.select("example", F.explode("words").alias("word"))
+        sets = group_near_copies(texts, _FAMILY).select("component_id", "kept", _word_set(F.col("text")).alias("words"))
+        sets, measures = materialize_measured(sets, n_families=F.count_if("kept"))
+        uses = sets.select("component_id", F.explode("words").alias("word")).distinct()
         counts = uses.groupBy("word").count().join(_document_counts(harmless, text_col).hint("merge"), "word", "left")
-        min_odds = max(_MIN_ODDS, _MIN_LIFT * n_toxic / (harmless.count() + 1))
-        suspects = materialize(counts.where(F.col("count") >= min_odds * (F.zeroifnull("n_documents") + 1)))
-        rank = F.row_number().over(Window.partitionBy("example").orderBy(F.desc("count"), "word"))
-        ranked = uses.join(suspects.hint("merge"), "word").withColumn("rank", rank)
-        barred = ranked.where(F.col("rank") <= _WORDS_PER_EXAMPLE).select("word").distinct()
+        min_odds = max(_MIN_ODDS, _MIN_LIFT * measures["n_families"] / (harmless.count() + 1))
+        barred = counts.where(F.col("count") >= min_odds * (F.zeroifnull("n_documents") + 1)).select("word")
         return np.sort(barred.toArrow()["word"].to_numpy())
 
 

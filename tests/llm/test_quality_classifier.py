@@ -111,3 +111,21 @@ def test_copies_of_a_toxic_text_do_not_bar_its_other_words(spark):
     probes = documents(spark, [insults, shared, copied])
     counted = probes.select("doc_id", weigh(F.col("text"), fit_log_ratios(probes, probes), barred)["n_barred"])
     assert [n_barred for _, n_barred in in_order(counted)] == [3, 0, 0]
+
+
+def barred_counts(spark, toxic, probes):
+    harmless = documents(spark, [prose(seed, 20) for seed in range(200)])
+    barred, probes = fit_barred_words(documents(spark, toxic), harmless), documents(spark, probes)
+    counted = probes.select("doc_id", weigh(F.col("text"), fit_log_ratios(probes, probes), barred)["n_barred"])
+    return [n_barred for _, n_barred in in_order(counted)]
+
+
+def test_an_insult_that_always_stands_beside_three_commoner_ones_is_barred(spark):
+    # The four insults are made up for the test.
+    toxic = [f"{prose(seed, 20)} gronk snerd blarg {'zorp' * (seed < 5)}" for seed in range(8)]
+    assert barred_counts(spark, toxic, ["gronk snerd blarg", "zorp", prose(0, 20)]) == [3, 1, 0]
+
+
+def test_one_family_of_near_copies_is_too_few_examples_to_bar_a_word(spark):
+    shared = prose("family", 50, "de")
+    assert barred_counts(spark, [f"{shared} {at}" for at in range(10)], [shared]) == [0]
