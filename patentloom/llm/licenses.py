@@ -46,16 +46,17 @@ def scan_licenses(
     Each has its word range ``start`` to ``stop`` (from 0, ``stop`` excluded), the position of its ``template`` among
     ``templates``, that one's ``label``, and a ``score``: the matching words over the length of the template or of the
     passage, whichever is longer. Diagonals merge across up to ``max_shift`` inserted or dropped words. Case is ignored
-    for A to Z. Overlapping matches of different templates are all listed. A null or empty text has an empty list, and
-    rows with a null or repeated id are each scanned by their own text. Texts may be of any length, other columns pass
-    through unless an output replaces them, and an empty table stays empty.
+    for A to Z. Overlapping matches of different templates are all listed, unless both are ``exclusive``. A null or
+    empty text has an empty list, and rows with a null or repeated id are each scanned by their own text. Texts may be
+    of any length, other columns pass through unless an output replaces them, and an empty table stays empty.
     """
     corpus_session(docs.sparkSession)
     key = document_key(id_col, text_col)
     words = docs.select(key, find_all(ascii_lower(text_of(text_col)), LICENSE_WORD).alias("words"))
     spans = _verified_spans(_merge_neighbours(_diagonals(_votes(words, templates, k)), max_shift))
     span = F.struct("start", "stop", "template", "label", "score")
-    findings = materialize(spans.groupBy("doc").agg(F.sort_array(F.collect_list(span)).alias("spans")))
+    listed = spans.groupBy("doc").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    findings = materialize(listed.withColumn("spans", _unbeaten(F.col("spans"), templates)))
     return with_findings(docs, key, findings, lambda found: {"licenses": F.coalesce(found["spans"], F.array())})
 
 
@@ -87,13 +88,16 @@ def _diagonals(votes: DataFrame) -> DataFrame:
 def _merge_neighbours(diagonals: DataFrame, max_shift: int) -> DataFrame:
     """Number the ``chain`` of each diagonal. One joins the last if it is near it and goes on in the template."""
     in_order = Window.partitionBy("doc", "template").orderBy("start", F.desc("stop"), "diagonal")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    # A phrase that a template repeats also votes for a false diagonal, within the range of the true one.
-    outermost = diagonals.withColumn("inside", F.col("stop") <= reached).where("inside IS NOT TRUE")
+    earlier, inside = in_order.rowsBetween(Window.unboundedPreceding, -1), F.col("inside")
     place = F.col("start") - F.col("diagonal")
-    near = F.abs(F.col("diagonal") - F.lag("diagonal").over(in_order)) <= max_shift
-    begins = F.when(near & (place > F.lag(place).over(in_order)), 0).otherwise(1)
-    return outermost.withColumn("begins", begins).withColumn("chain", F.sum("begins").over(in_order))
+    marked = diagonals.withColumn("inside", F.col("stop") <= F.zeroifnull(F.max("stop").over(earlier)))
+    last = F.last(F.when(~inside, F.struct("diagonal", place.alias("place"))), ignorenulls=True).over(earlier)
+    near = F.abs(F.col("diagonal") - F.col("last.diagonal")) <= max_shift
+    # A phrase that a template repeats also votes for a false diagonal, within the range of the true one.
+    # A near one within that range is the stretch between two edits that cancel out, and belongs to the passage.
+    kept = marked.withColumn("last", last).where(~inside | near)
+    begins = F.when(inside | near & (place > F.col("last.place")), 0).otherwise(1)
+    return kept.withColumn("chain", F.sum(begins).over(in_order))
 
 
 def _verified_spans(chained: DataFrame) -> DataFrame:
@@ -104,5 +108,16 @@ def _verified_spans(chained: DataFrame) -> DataFrame:
     return spans.withColumn("score", score).where(F.col("score") >= F.col("min_score"))
 
 
+def _unbeaten(spans: Column, templates: Sequence[Template]) -> Column:
+    """Leave out the exclusive matches that overlap a better exclusive match of another label."""
+    exclusive = [number for number, template in enumerate(templates) if template.exclusive]
+
+    def beats(other: Column, own: Column) -> Column:
+        rival = other["template"].isin(exclusive) & (other["label"] != own["label"])
+        return rival & (other["start"] < own["stop"]) & (own["start"] < other["stop"]) & (other["score"] > own["score"])
+
+    return F.filter(spans, lambda own: ~(own["template"].isin(exclusive) & F.exists(spans, lambda x: beats(x, own))))
+
+
 def _union_of(places: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(places)))

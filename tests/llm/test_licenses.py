@@ -9,6 +9,22 @@ from tests.llm.samples import AWKWARD_TEXTS, documents, in_order, lower_ascii, p
 
 PHRASES = {("mit", "license"): "mit", ("apache", "license"): "apache", ("general", "public", "license"): "gpl"}
 MIT = next(template.text for template in NOTICES if template.label == "mit")
+MIT_CONDITIONS = """
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+"""
+MIT_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS
+OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+BSD_CLAUSES = """
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution.
+3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
 
 
 def mentions_by_hand(text):
@@ -59,6 +75,30 @@ def test_neighbouring_diagonals_merge_into_one_verified_span(spark):
     ]
 
 
+def test_later_paragraphs_alone_get_the_label_of_their_own_notice(spark):
+    public_domain = MIT_DISCLAIMER.replace("OR COPYRIGHT HOLDERS", "")
+    # The address is made up for the test.
+    unrelated = "For more information, please refer to <https://help.example/>"
+    docs = documents(spark, [MIT_CONDITIONS, MIT_DISCLAIMER, BSD_CLAUSES, public_domain, unrelated])
+    labels = [[span.label for span in row.licenses] for row in in_order(scan_licenses(docs))]
+    assert labels == [["mit"], ["mit"], ["bsd", "bsd"], ["unlicense"], []]
+
+
+def test_one_span_covers_a_whole_notice(spark):
+    rest = "and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"
+    notice = f"{MIT}, {rest}{MIT_CONDITIONS}{MIT_DISCLAIMER}"
+    found = scan_licenses(documents(spark, [f"{prose(0, 10)} {notice} {prose(1, 10)}"])).first().licenses
+    assert (10, 10 + len(re.findall(r"\w+", notice)), 1.0) in [(span.start, span.stop, span.score) for span in found]
+    assert {span.label for span in found} == {"mit"}
+
+
+def test_the_words_between_two_edits_that_cancel_out_count(spark):
+    words = re.findall(r"\w+", MIT_DISCLAIMER)
+    reworded = " ".join([*words[:10], "2.", *words[10:65], *words[66:]])
+    [span] = scan_licenses(documents(spark, [reworded])).first().licenses
+    assert (span.start, span.stop, span.label, span.score) == (0, len(words), "mit", pytest.approx(1 - 1 / len(words)))
+
+
 def test_templates_of_one_word_or_none(spark):
     docs = documents(spark, ["under the WTFPL, the wtfpl"])
     found = scan_licenses(docs, [Template("blank", " - "), Template("wtfpl", "WTFPL")]).first().licenses
