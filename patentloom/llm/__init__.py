@@ -1,6 +1,6 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Every operator takes a DataFrame and returns each of its rows once, with further columns. Columns that it does not
-read pass through, whatever their names; one that has the name of an output is replaced by that output. An empty
-table gives an empty result with the same columns.
+Unless it says otherwise, an operator takes a DataFrame and returns each of its rows once, with further columns. Columns
+that it does not read pass through, whatever their names; one that has the name of an output is replaced by that output.
+An empty table gives an empty result with the same columns.
 """

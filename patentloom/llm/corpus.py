@@ -1,4 +1,4 @@
-"""A corpus folder: documents, web pages, benchmark items and quality labels, each as ``<name>.parquet``."""
+"""A corpus folder: documents, web pages, embeddings, benchmark items and quality labels, each as ``<name>.parquet``."""
 
 import os
 
@@ -31,6 +31,9 @@ class Corpus:
     def urls(self) -> DataFrame:
         return self._table("pages").select("page_id", "url")
 
+    def embeddings(self) -> DataFrame:
+        return self._table("embeddings").select("vec_id", "embedding", "label")
+
     def benchmark(self) -> DataFrame:
         return self._table("benchmark").select("item_id", "text")
 

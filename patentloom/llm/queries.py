@@ -1,4 +1,4 @@
-"""Named queries over a corpus folder. Each applies one operator to a whole table, and returns a row per input row."""
+"""Named queries over a corpus folder. Each applies one operator to a whole table, and returns its full result."""
 
 import hashlib
 from importlib.resources import files
@@ -11,9 +11,11 @@ from patentloom.llm.bpe import decode_ids, encode_texts
 from patentloom.llm.columns import find_all, text_of
 from patentloom.llm.corpus import Corpus, default_vocabulary, surrogate_key
 from patentloom.llm.decontamination import find_contamination
+from patentloom.llm.filter_audit import audit_filters, mark_later_copies
 from patentloom.llm.language_id import identify_languages, learn_languages
 from patentloom.llm.license_templates import BASE_PHRASES, STANDARD_TEMPLATES
 from patentloom.llm.licenses import LICENSE_WORD, scan_licenses
+from patentloom.llm.mixing import mix_sources
 from patentloom.llm.near_dedup import group_near_copies
 from patentloom.llm.pii import pseudonymise
 from patentloom.llm.quality_classifier import select_like_labelled
@@ -21,6 +23,9 @@ from patentloom.llm.quality_rules import apply_cascade, base_rules, plan_cascade
 from patentloom.llm.substring_dedup import remove_repeated_spans
 from patentloom.llm.tile_links import Similarity
 from patentloom.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls
+from patentloom.llm.vector_codes import compress_vectors
+from patentloom.operators.joins import lookup
+from patentloom.persistence.scratch import materialize
 from patentloom.session import small_table
 
 #: The host, path and verdict of each rule that ``url_verdicts`` applies.
@@ -141,5 +146,49 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", rule, "verdict")
 
 
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in each of their 120 orders, and how many good and toxic documents go.
+
+    A document fails A if it is short, B if it repeats its words, C if it has many capitals, D if it has markup symbols,
+    and E if an earlier document has the same text.
+    """
+    corpus, text, n_words = Corpus(spark, folder), F.col("text"), F.size("words")
+    own_tests = {
+        "A": n_words < 200,
+        "B": 2 * F.size(F.array_distinct("words")) < n_words,
+        "C": 50 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > F.length(text),
+        "D": F.greatest(*[text.contains(symbol) for symbol in "#$%&*|"]),
+    }
+    split = corpus.documents().withColumn("text", text_of("text")).withColumn("words", find_all(text))
+    tested = split.withColumns(own_tests | {"digest": F.unhex(F.sha2(text, 256))})
+    tested = mark_later_copies(materialize(tested.select("doc_id", "source", "digest", *own_tests)))
+    labels = corpus.labels().groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic")
+    )
+    filters = {name: F.col(name) for name in own_tests} | {"E": F.col("is_copy")}
+    marks = {name: F.col(name) for name in ("good", "toxic")}
+    return audit_filters(tested.join(labels, "doc_id", "left"), filters, F.col("source"), marks)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's four-byte code and error, the total error of its label, and a digest of the codebooks."""
+    coded, codebooks = compress_vectors(Corpus(spark, folder).embeddings())
+    # Inside a struct, null labels are equal.
+    coded = coded.withColumn("label", F.struct("label"))
+    return lookup(coded, coded.groupBy("label").agg(F.try_sum("error").alias("label_error")), "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.digest()).alias("codebooks_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix as large as the corpus, whose sources weigh 1, 2 and 3 in turn."""
+    mix = mix_sources(Corpus(spark, folder).documents(), weight=1 + F.col("source_no") % 3)
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def _listed(values: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(values)), ",")

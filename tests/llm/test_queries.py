@@ -4,10 +4,10 @@ import pytest
 from patentloom.llm import queries
 
 
-@pytest.mark.parametrize("name", ["deduplicated_substrings", "near_copy_groups", "url_verdicts"])
+@pytest.mark.parametrize("name", ["deduplicated_substrings", "filter_interactions", "near_copy_groups", "url_verdicts"])
 def test_a_query_matches_its_sql(spark, corpus, name):
     database = duckdb.connect()
-    for table in ("documents", "pages"):
+    for table in ("documents", "labels", "pages"):
         database.read_parquet(f"{corpus.folder}/{table}.parquet").create_view(table)
     expected, found = database.sql(queries.reference_sql(name)), getattr(queries, name)(spark, corpus.folder)
     assert found.columns == expected.columns
