@@ -1,9 +1,11 @@
 """Predicting who raised a citation, and how often a patent is cited."""
 
 from pyspark.ml import Pipeline
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, HashingTF
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.feature import CountVectorizer, FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,6 @@ from patentloom.session import small_table
 
 #: Later digits of an estimate depend on the order in which the tasks of a fit happened to finish.
 _DIGITS = 8
-#: The most weights that Spark's generalised linear model can fit. More traits than that are hashed, so none is dropped.
-_MAX_WEIGHTS = 4_095
 
 
 def _category(*parts: Column) -> Column:
@@ -34,7 +34,8 @@ def fit_examiner_model(backward: DataFrame, worklist_us: DataFrame) -> Fit:
 
     Examiners favour recent prior art from their own office, and applicants their own patents. A logistic
     regression learns this from keys, dates and owners, never from the markers. All its features are
-    categories, so it trains on one weighted row per combination, however many links there are.
+    categories, so it trains on one weighted row per combination, however many links there are. Each
+    trait has a weight of its own; their number is bounded by the pairs of two-character office codes.
     """
     labelled = lookup(
         links(backward).where(F.col("cited_by").isNotNull()), list_years(worklist_us), "publication_number", "left"
@@ -60,17 +61,14 @@ def fit_examiner_model(backward: DataFrame, worklist_us: DataFrame) -> Fit:
     prior = small_table(backward.sparkSession, [(0.0, ["prior"], 0.5), (1.0, ["prior"], 0.5)], counts.schema)
     counts = materialize(counts.unionByName(prior))
     n_traits = counts.select(F.explode("traits")).distinct().count()
-    encoder = CountVectorizer(vocabSize=n_traits) if n_traits <= _MAX_WEIGHTS else HashingTF(numFeatures=_MAX_WEIGHTS)
     stages = [
-        encoder.setInputCol("traits").setOutputCol("features"),
-        GeneralizedLinearRegression(
-            family="binomial", weightCol="weight", predictionCol="probability", regParam=0.01, tol=1e-3
-        ),
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=n_traits),
+        LogisticRegression(weightCol="weight", regParam=0.002, standardization=False, tol=1e-4),
     ]
     model = Pipeline(stages=stages).fit(counts)
 
     scored = model.transform(examples.where(held_out))
-    scored = scored.select(*shown, F.round("probability", _DIGITS).alias("probability"))
+    scored = scored.select(*shown, F.round(vector_to_array("probability")[1], _DIGITS).alias("probability"))
     scored, found = materialize_measured(scored, n_held_out=F.count("*"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
     area = evaluator.evaluate(scored.select(label, "probability")) if found["n_held_out"] else None

@@ -4,11 +4,10 @@ import json
 import math
 import re
 from collections import Counter, defaultdict
-from unittest import mock
 
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from patentloom.learning.citations import fit_examiner_model
@@ -19,7 +18,7 @@ from patentloom.schemas import BACKWARD, PATENTS
 from patentloom.sources.crawl import Crawl
 from tests.support import crawl_model, graph_model
 from tests.support.samples import stored
-from tests.support.tables import CrawlData, Stopped, assert_same_rows, write_crawl
+from tests.support.tables import CrawlData, assert_same_rows, write_crawl
 
 
 @pytest.fixture(scope="module")
@@ -58,18 +57,16 @@ def test_examiner_citations_are_ranked_well(spark, large, tmp_path):
     assert PipelineModel.load(f"{tmp_path}/model").stages
 
 
-def test_the_examiner_model_keeps_even_its_rarest_traits(spark, tmp_path):
-    offices = [first + second for first in "ABCDEF" for second in "ABCDEF"]
+def test_the_examiner_model_keeps_even_its_rarest_traits_among_thousands(spark, tmp_path):
+    offices = [first + second for first in "ABCDEFGH" for second in "ABCDEFGHI"]
     pairs = [
         {"publication_number": f"{citing}1", "patent_citation": f"{cited}2", "cited_by": ""}
         for citing in offices
-        for cited in offices[:29]
+        for cited in offices
     ]
     crawl = Crawl(spark, write_crawl(tmp_path, {BACKWARD: stored(*pairs)}).folder)
-    with mock.patch.object(Pipeline, "fit", autospec=True, side_effect=Stopped) as fit, pytest.raises(Stopped):
-        fit_examiner_model(crawl[BACKWARD], crawl["worklist_us"])
-    pipeline, examples = fit.call_args.args
-    assert len(pipeline.getStages()[0].fit(examples).vocabulary) > len(pairs)
+    encoder, regression = fit_examiner_model(crawl[BACKWARD], crawl["worklist_us"]).model.stages
+    assert len(regression.coefficients) == len(encoder.vocabulary) > len(pairs) > 5_000
 
 
 def test_held_out_labels_and_markers_change_no_probability(spark, messy):
