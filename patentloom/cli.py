@@ -39,6 +39,7 @@ JOBS = {
     "rebuild": delivery.rebuild_and_deliver,
     "adopt": maintenance.adopt_tables,
     "import-databases": imports.import_databases,
+    "sync-databases": imports.sync_databases,
     "adopt-folder": imports.adopt_working_folder,
     "compact": maintenance.compact_store,
     "reshard": maintenance.reshard_store,
@@ -51,6 +52,8 @@ JOBS = {
     "export-shards": delivery.export_shards,
     "export-new-shards": delivery.export_new_shards,
     "verify": delivery.verify_exports,
+    "damaged-exports": delivery.damaged_exports,
+    "mend": delivery.mend_delivery,
     "restore": delivery.restore_table,
     "stream-ingest": ingest_arriving_captures,
     "stream-queue": queue_arriving_keys,
@@ -59,13 +62,17 @@ JOBS = {
     "stream-citations": count_arriving_citations,
 }
 
+_SKIPPED_DATABASE = {"locked", "unreadable", "unrecognised", "zero_bytes"}
 #: The jobs that return a report, each with the column that sums it up and the values of it that mean failure.
 REPORTS = {
     delivery.verify_exports: ("verdict", {"mismatch", "missing_csv"}),
     delivery.rebuild_and_deliver: ("verdict", {"mismatch", "missing_csv"}),
     delivery.export_new_shards: ("action", set()),
-    imports.import_databases: ("problem", {"unreadable", "unrecognised"}),
-    imports.adopt_working_folder: ("verdict", {"mismatch", "missing_csv", "unreadable", "unrecognised"}),
+    delivery.damaged_exports: ("damage", {"zero_bytes", "cut_off", "corrupt", "unreadable"}),
+    delivery.mend_delivery: ("verdict", set()),
+    imports.import_databases: ("problem", _SKIPPED_DATABASE),
+    imports.sync_databases: ("outcome", _SKIPPED_DATABASE),
+    imports.adopt_working_folder: ("verdict", {"mismatch", "missing_csv", *_SKIPPED_DATABASE}),
     maintenance.repair_partial_writes: ("table_name", set()),
 }
 

@@ -1,4 +1,4 @@
-"""Jobs that take over the SQLite files of a crawl that ran on a single machine."""
+"""Jobs that take over the SQLite files of a single-machine crawl, or keep in step with one that is still running."""
 
 import logging
 
@@ -7,19 +7,30 @@ from pyspark.sql import functions as F
 
 from patentloom.jobs.delivery import range_shards
 from patentloom.operators.joins import lookup, stack
-from patentloom.operators.reconcile import count_verdict, csv_record_counts
+from patentloom.operators.reconcile import count_verdict
 from patentloom.operators.worklist import SHARD_SIZE
 from patentloom.persistence.location import Location
-from patentloom.persistence.scratch import materialize, materialize_alone
+from patentloom.persistence.scratch import materialize, materialize_alone, materialize_counted
 from patentloom.schemas import MAIN_SHARD, STORED_COLUMNS, STORED_TABLES
-from patentloom.sources.exports import read_exported_records
-from patentloom.sources.shard_databases import MAIN_DATABASE, find_databases, range_database, read_databases
-from patentloom.sources.store import IMPORT_CHECKS, IMPORTED, PatentStore
+from patentloom.sources.deliveries import open_delivery
+from patentloom.sources.files import ZERO_BYTES
+from patentloom.sources.shard_databases import (
+    MAIN_DATABASE,
+    WAIT_SECONDS,
+    find_databases,
+    range_database,
+    read_databases,
+)
+from patentloom.sources.sqlite_files import FIELD_SEPARATOR
+from patentloom.sources.store import IMPORT_CHECKS, IMPORT_MARKS, IMPORTED, PatentStore
 
 log = logging.getLogger(__name__)
 
 _FILE = ["database_file", "shard"]
 _PLACE = ["shard", "table_name", "id"]
+_TABLE = ["database_file", "table_name"]
+#: Stores keep coarse modification times, so a file that is younger than this may change without showing it.
+_SETTLED_AFTER = "INTERVAL 1 MINUTE"
 
 
 def import_databases(
@@ -30,18 +41,34 @@ def import_databases(
     to_index: int | None = None,
     shard_size: int = SHARD_SIZE,
     shard: str | None = None,
+    wait_seconds: int = WAIT_SECONDS,
 ) -> DataFrame:
     """Import an SQLite file, or a folder of them, and return the files that were skipped with their ``problem``.
 
     A file's name gives its shard: its range, or ``main`` for the main and serial databases. A file of another name is
     ``unrecognised`` unless ``shard`` is given. With ``to_index``, only the US shards of a range of positions are
-    imported, and those without a file are ``missing``.
+    imported, and those without a file are ``missing``. Other files may have ``zero_bytes``, be ``unreadable``, or
+    still be ``locked`` by a writer after ``wait_seconds``.
     """
     wanted = None if to_index is None else range_shards(spark, from_index, to_index, shard_size)
-    files = import_files(PatentStore(spark, store), source, wanted, shard)
+    files = import_files(PatentStore(spark, store), source, wanted, shard, wait_seconds)
     return files.where(F.col("problem").isNotNull()).select(*_FILE, "problem")
 
 
+def sync_databases(
+    spark: SparkSession, source: str, store: str, shard: str | None = None, wait_seconds: int = WAIT_SECONDS
+) -> DataFrame:
+    """Copy the rows that crawlers have committed to an SQLite file, or a folder of them, since the last sync.
+
+    Each database is read as of one moment, from where the last sync or import left it. Those marks are published with
+    the rows, so a stopped sync can be repeated. The result has each file's ``n_new`` rows and its ``outcome``:
+    ``copied``, ``unchanged``, or a problem as for ``import-databases``. A file with a problem waits for the next sync.
+    """
+    files = import_files(PatentStore(spark, store), source, shard=shard, wait_seconds=wait_seconds, from_marks=True)
+    outcome = F.coalesce("problem", F.when(F.col("n_new") > 0, "copied").otherwise("unchanged"))
+    return files.select(*_FILE, outcome.alias("outcome"), "n_new")
+
+
 def adopt_working_folder(spark: SparkSession, source: str, store: str, csv_folder: str | None = None) -> DataFrame:
     """Import all databases of a crawl's working folder, and check each against its folder of CSV files.
 
@@ -52,12 +79,11 @@ def adopt_working_folder(spark: SparkSession, source: str, store: str, csv_folde
     files = import_files(target, source)
     imported = files.where(F.col("problem").isNull()).unpivot(_FILE, list(STORED_TABLES), "table_name", "db_rows")
     if csv_folder:
-        exported = csv_record_counts(read_exported_records(spark, csv_folder, shard=MAIN_SHARD)).drop("shard")
+        exported = open_delivery(spark, csv_folder, shard=MAIN_SHARD).record_counts()
     else:
         owner = F.when(F.col("shard") == MAIN_SHARD, MAIN_DATABASE).otherwise(range_database(F.col("shard")))
-        counts = csv_record_counts(read_exported_records(spark, source))
-        exported = counts.select(owner.alias("database_file"), "table_name", "csv_rows")
-    checks = imported.join(exported, exported.columns[:-1], "left").select(
+        exported = open_delivery(spark, source).record_counts().withColumn("database_file", owner)
+    checks = imported.join(exported.drop("shard"), [key for key in _TABLE if key in exported.columns], "left").select(
         "database_file", "table_name", "shard", "db_rows", "csv_rows", count_verdict().alias("verdict")
     )
     skipped = files.where(F.col("problem").isNotNull()).select(*_FILE, F.col("problem").alias("verdict"))
@@ -66,53 +92,112 @@ def adopt_working_folder(spark: SparkSession, source: str, store: str, csv_folde
 
 
 def import_files(
-    store: PatentStore, source: str, wanted: DataFrame | None = None, shard: str | None = None
+    store: PatentStore,
+    source: str,
+    wanted: DataFrame | None = None,
+    shard: str | None = None,
+    wait_seconds: float = WAIT_SECONDS,
+    from_marks: bool = False,
 ) -> DataFrame:
     """Append the rows not imported yet from the files at ``source``, or from those of the ``wanted`` shards.
 
-    Returns each file with its ``problem``, or its number of rows in each table. A damaged file gives no rows at all.
+    Returns each file with its ``problem``, or the rows read from each table and how many of all were new. A file with a
+    problem gives no rows at all. With ``from_marks``, what earlier imports read is not read again.
     """
-    spark, listed = store.spark, find_databases(store.spark, source, shard)
-    if wanted is not None:
-        names = wanted.withColumn("database_file", range_database(F.col("shard")))
-        listed = names.join(listed.drop("shard"), "database_file", "left")
-    chosen = listed.dropna(subset=["shard", "path"])
+    spark, marks = store.spark, store.table(IMPORT_MARKS)
 
     def run() -> DataFrame:
-        rows = materialize(read_databases(chosen, Location(spark, source).is_mounted()))
-        damaged = rows.where(F.col("table_name").isNull()).select("database_file", F.lit(True).alias("is_damaged"))
-        _append_new(store.create(), rows.join(damaged, "database_file", "left_anti"))
-
-        counts = rows.groupBy("database_file").pivot("table_name", list(STORED_TABLES)).count()
-        problem = (
+        listed = find_databases(spark, source, shard)
+        if wanted is not None:
+            names = wanted.withColumn("database_file", range_database(F.col("shard")))
+            listed = names.join(listed.drop("shard"), "database_file", "left")
+        refusal = (
             F.when(F.col("path").isNull(), "missing")
             .when(F.col("shard").isNull(), "unrecognised")
-            .when(F.col("is_damaged"), "unreadable")
+            .when(F.col("size") == 0, ZERO_BYTES)
         )
-        files = listed.join(counts, "database_file", "left").join(damaged.distinct(), "database_file", "left")
-        return files.select(*_FILE, problem.alias("problem"), *STORED_TABLES).fillna(0)
+        listed = materialize(listed.withColumn("refusal", refusal))
+        chosen = listed.where(F.col("refusal").isNull())
+        if from_marks:
+            chosen = _resumed(chosen, marks, Location(spark, source).is_mounted())
+        rows = read_databases(chosen, source, wait_seconds=wait_seconds)
+
+        problems = rows.dropna(subset="problem").groupBy("database_file").agg(F.max("problem").alias("problem"))
+        problems, n_problems = materialize_counted(problems)
+        sound = rows.join(problems, "database_file", "left_anti") if n_problems else rows.dropna(subset="id")
+        spans = materialize(_spans(sound))
+        new = _append_new(store.create(), sound, spans, _moved_marks(marks, spans, chosen, problems))
+
+        counts = spans.groupBy("database_file").pivot("table_name", list(STORED_TABLES)).sum("n_rows")
+        for details in (problems, counts, new.groupBy("database_file").agg(F.count("*").alias("n_new"))):
+            listed = listed.join(details, "database_file", "left")
+        problem = F.coalesce("refusal", "problem").alias("problem")
+        return listed.select(*_FILE, problem, *STORED_TABLES, "n_new").fillna(0)
 
     return materialize_alone(spark, run)
 
 
+def _resumed(databases: DataFrame, marks: DataFrame, is_mounted: bool) -> DataFrame:
+    """The databases with their marks. Where a look means a copy, those that are known to be unchanged are left out."""
+    by_file = marks.groupBy("database_file").agg(F.collect_list(F.struct("table_name", "id", "digest")).alias("known"))
+    resumed = databases.join(by_file, "database_file", "left").withColumn("marks", F.coalesce("known", "marks"))
+    return resumed if is_mounted else resumed.join(marks, ["database_file", "edition"], "left_anti")
+
+
+def _spans(rows: DataFrame) -> DataFrame:
+    """For each file and table, the number of rows read, their ``first`` id, and the id and digest of the last."""
+    extent = F.count("*").alias("n_rows"), F.min("id").alias("first"), F.max("id").alias("id")
+    lasts = lookup(rows, rows.groupBy(*_TABLE).agg(*extent), [*_TABLE, "id"])
+    return lasts.withColumn("digest", F.sha2(F.array_join("fields", FIELD_SEPARATOR, ""), 256)).drop("fields")
+
+
+def _moved_marks(marks: DataFrame, spans: DataFrame, databases: DataFrame, problems: DataFrame) -> DataFrame:
+    """The last row ever read from each file and table, and the ``edition`` of an unmounted file that was read whole."""
+    moved = marks.join(spans, _TABLE, "left_anti").unionByName(spans.select(*_TABLE, "id", "digest"), True)
+    is_telling = ~F.col("path").startswith("/") & (F.col("modified") < F.col("listed_at") - F.expr(_SETTLED_AFTER))
+    read = databases.join(problems, "database_file", "left_anti").where(is_telling)
+    editions = moved.join(read.select("database_file", F.col("edition").alias("read")), "database_file", "left")
+    return editions.withColumn("edition", F.coalesce("read", "edition")).select(*marks.columns)
+
+
 def _digest(fields: Column) -> Column:
     return F.xxhash64(F.to_json(fields))
 
 
-def _append_new(store: PatentStore, rows: DataFrame) -> None:
-    """A row is new unless it came from a file of the same name before, or the store has it under the same id."""
-    ledger = store.table(IMPORTED)
+def _append_new(store: PatentStore, rows: DataFrame, spans: DataFrame, marks: DataFrame) -> DataFrame:
+    """Append and return the rows that neither came from a file of the same name before nor are stored under their id.
+
+    The store and the ledger of imported rows are read only from the lowest id at which a row could be known, and so not
+    at all while the files merely grow.
+    """
+    earlier_marks, marks = store.table(IMPORT_MARKS), materialize(marks)
+    has_moved = not marks.exceptAll(earlier_marks).isEmpty()
+    if not has_moved and spans.isEmpty():
+        return rows
+    last_ids = store.last_ids()
+    last_stored = last_ids.toDF("shard", *STORED_TABLES).unpivot("shard", None, "table_name", "last_stored")
+    reach = spans.join(last_stored, ["shard", "table_name"], "left")
+    reach = reach.join(earlier_marks.select(*_TABLE, F.col("id").alias("last_read")), _TABLE, "left")
+    first = F.col("first")
+    stored_from, read_from = reach.agg(
+        F.min(F.when(first <= F.col("last_stored"), first)),
+        F.min(F.when(first <= F.coalesce("last_read", first), first)),
+    ).first()
+
+    ledger = store.table(IMPORTED).where(F.col("id") >= F.lit(read_from))
     stored = stack(
         {
             table: held.select("shard", "id", _digest(F.array(*STORED_COLUMNS[table])).alias("stored_digest"))
             for table, held in store.stored_tables().items()
         }
-    )
+    ).where(F.col("id") >= F.lit(stored_from))
     unseen = rows.withColumn("digest", _digest(F.col("fields"))).join(ledger, ledger.columns, "left_anti")
-    new = materialize(unseen.join(stored, _PLACE, "left").where(~F.col("digest").eqNullSafe(F.col("stored_digest"))))
+    is_new = ~F.col("digest").eqNullSafe(F.col("stored_digest"))
+    new, n_new = materialize_counted(unseen.join(stored, _PLACE, "left").where(is_new))
+    if not has_moved and not n_new:
+        return new
 
-    last_ids = store.last_ids()
-    placed = lookup(new, _id_shifts(new, last_ids), ["database_file", "table_name"])
+    placed = lookup(new, _id_shifts(new, last_stored), _TABLE)
     tables = {
         table: placed.where(F.col("table_name") == table).select(
             (F.col("id") + F.col("shift")).alias("id"),
@@ -121,18 +206,18 @@ def _append_new(store: PatentStore, rows: DataFrame) -> None:
         )
         for table, names in STORED_COLUMNS.items()
     }
-    written = store.tables.write(append=tables | {IMPORTED: new.select(*ledger.columns)})
+    written = store.append(tables | {IMPORTED: new.select(*ledger.columns)}, last_ids, {IMPORT_MARKS: marks})
     log.info("imported into %s: %s", store.path, written)
+    return new
 
 
-def _id_shifts(new: DataFrame, last_ids: DataFrame) -> DataFrame:
+def _id_shifts(new: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows keep their ids. Only if one is taken, all of that file and table move behind the shard's last, in order."""
     first_claimant = F.min("database_file").over(Window.partitionBy(*_PLACE))
     is_taken = F.col("stored_digest").isNotNull() | (F.col("database_file") != first_claimant)
     spans = new.withColumn("is_taken", is_taken).groupBy(*_FILE, "table_name").agg(
         F.min("id").alias("first"), F.max("id").alias("last"), F.bool_or("is_taken").alias("moves")
     )
-    stored = last_ids.toDF("shard", *STORED_TABLES).unpivot("shard", list(STORED_TABLES), "table_name", "last_stored")
     in_table = Window.partitionBy("shard", "table_name")
     n_moved = F.sum(F.when(F.col("moves"), F.col("last") - F.col("first") + 1)).over(in_table.orderBy("database_file"))
     new_last = F.greatest("last_stored", F.max("last").over(in_table)) + n_moved

@@ -13,6 +13,8 @@ from patentloom.operators.joins import lookup, stack, union_all
 from patentloom.operators.ordering import first_per
 from patentloom.schemas import MAIN_SHARD, STORED_COLUMNS
 
+_EXPORT = ["shard", "table_name"]
+
 
 def shard_row_counts(tables: Mapping[str, DataFrame], also_in: DataFrame | None = None) -> DataFrame:
     """``n_rows`` of every given table in every shard that any of them has or ``also_in`` names, zeros included."""
@@ -52,22 +54,54 @@ def csv_record_counts(records: DataFrame) -> DataFrame:
 
 
 def count_verdict() -> Column:
-    """How ``csv_rows`` compares with ``db_rows``: ok, mismatch or missing_csv."""
-    verdict = F.when(F.col("csv_rows").isNull(), "missing_csv").when(F.col("csv_rows") == F.col("db_rows"), "ok")
-    return verdict.otherwise("mismatch")
+    """How ``csv_rows`` compares with ``db_rows``: missing_csv, mismatch, or ok unless a file ``is_broken``."""
+    is_ok = (F.col("csv_rows") == F.col("db_rows")) & ~F.col("is_broken")
+    return F.when(F.col("csv_rows").isNull(), "missing_csv").when(is_ok, "ok").otherwise("mismatch")
 
 
 def compare_counts(stored: Mapping[str, DataFrame], exported: DataFrame) -> DataFrame:
-    """The ``verdict`` on each stored shard and table, given its ``csv_rows``."""
-    in_store = shard_row_counts(stored).withColumnRenamed("n_rows", "db_rows")
-    return in_store.join(exported, ["shard", "table_name"], "left").withColumn("verdict", count_verdict())
+    """The ``verdict`` on each stored shard and table, given its ``csv_rows`` and ``is_broken``."""
+    compared = shard_row_counts(stored).withColumnRenamed("n_rows", "db_rows").join(exported, _EXPORT, "left")
+    return compared.select(*_EXPORT, "db_rows", "csv_rows", count_verdict().alias("verdict"))
+
+
+def compare_values(stored: Mapping[str, DataFrame], files: DataFrame, records: DataFrame) -> DataFrame:
+    """The ``verdict`` on each table of each stored shard that has ``files``, given the ``records`` of the sound ones.
+
+    ``n_lacking`` counts the stored rows that no record equals in every field, null being the empty field. Both sides
+    shuffle a digest in place of their texts, and repeats of a record are summed first.
+    """
+    comma = F.lit(",")
+
+    def side(rows: DataFrame, fields: Column, is_stored: bool) -> DataFrame:
+        digest = F.unhex(F.sha2(F.to_json(fields), 256)).alias("digest")
+        return rows.select(*_EXPORT, digest, F.lit(is_stored).alias("is_stored"))
+
+    def as_exported(table: str) -> DataFrame:
+        fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("id", *STORED_COLUMNS[table])]
+        return side(stored[table].withColumn("table_name", F.lit(table)), F.array(*fields), True)
+
+    found = F.when(~has_unclosed_quote(F.col("record"), comma), csv_fields(F.col("record"), comma))
+    rows = union_all([side(records.where(F.col("record_no") > 0), found, False), *map(as_exported, stored)])
+    n_stored, n_exported = F.count_if("is_stored").alias("n_stored"), F.count_if(~F.col("is_stored")).alias("n_found")
+    counts = rows.groupBy(*_EXPORT, "digest").agg(n_stored, n_exported).groupBy(*_EXPORT).agg(
+        F.sum("n_found").alias("csv_rows"),
+        F.sum(F.when(F.col("n_found") == 0, F.col("n_stored"))).alias("n_lacking"),
+    )
+    states = files.groupBy(*_EXPORT).agg(F.count("*").alias("n_files"), F.count("damage").alias("n_damaged"))
+    delivered = shard_row_counts(stored).withColumnRenamed("n_rows", "db_rows").join(files, "shard", "left_semi")
+    figures = ["n_files", "n_damaged", "csv_rows", "db_rows", "n_lacking"]
+    compared = delivered.join(states, _EXPORT, "left").join(counts, _EXPORT, "left").fillna(0, figures)
+    is_ok = (F.col("n_damaged") + F.col("n_lacking") == 0) & (F.col("csv_rows") == F.col("db_rows"))
+    verdict = F.when(F.col("n_files") == 0, "missing_csv").when(is_ok, "ok").otherwise("mismatch")
+    return compared.select(*_EXPORT, *figures, verdict.alias("verdict"))
 
 
-def exported_records(records: DataFrame, table: str) -> DataFrame:
+def exported_records(records: DataFrame, table: str, is_garbled: Column | bool = False) -> DataFrame:
     """Every record of a table's exports but the headers, with its fields by position; an empty field is null.
 
     ``problem`` is null for a sound record. Any other keeps its text in ``record``, and has ``unclosed_quote``,
-    ``wrong_field_count`` or ``bad_id``.
+    ``wrong_field_count`` or ``bad_id``, or ``garbled`` if the given condition says that it cannot be trusted.
     """
     comma, names = F.lit(","), STORED_COLUMNS[table]
     records = (
@@ -76,7 +110,8 @@ def exported_records(records: DataFrame, table: str) -> DataFrame:
         .withColumn("id", readable_id(F.get("fields", 0)))
     )
     problem = (
-        F.when(has_unclosed_quote(F.col("record"), comma), "unclosed_quote")
+        F.when(F.lit(is_garbled), "garbled")
+        .when(has_unclosed_quote(F.col("record"), comma), "unclosed_quote")
         .when(F.size("fields") != len(names) + 1, "wrong_field_count")
         .when(F.col("id").isNull(), "bad_id")
     )

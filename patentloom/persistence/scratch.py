@@ -15,7 +15,9 @@ from contextvars import ContextVar
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.persistence.location import TemporaryFolder
+from patentloom.persistence.location import Location, TemporaryFolder
+
+SPOOL_SETTING = "spark.patentloom.spool.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _application_folders_lock = threading.Lock()
@@ -58,6 +60,19 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
+def spool_folder(spark: SparkSession) -> str:
+    """An operating-system folder in which tasks can keep files for libraries that cannot read through Hadoop.
+
+    It is the one that ``SPOOL_SETTING`` names, or else the shared folder if that is mounted.
+    """
+    named, shared = spark.conf.get(SPOOL_SETTING, None), Location(spark, _shared_folder(spark))
+    if named or shared.is_mounted():
+        return named or shared.mounted_path()
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {SPOOL_SETTING} to a mounted folder that every executor can write to")
+    return tempfile.gettempdir()
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing ``path`` is an error."""
     rows.write.parquet(path)

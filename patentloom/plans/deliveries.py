@@ -13,6 +13,7 @@ from patentloom.operators.reconcile import (
 )
 from patentloom.schemas import FORWARD, PATENTS, STORED_TABLES, export_schema
 from patentloom.sources.crawl import Crawl
+from patentloom.sources.deliveries import open_delivery
 from patentloom.sources.exports import ExportFolder
 
 
@@ -43,7 +44,7 @@ def export_new_shards(spark: SparkSession, folder: str) -> DataFrame:
     actions = delivery.export_new_shards(
         spark, crawl.new_store(*STORED_TABLES).path, output, crawl.path("export_files")
     )
-    written = ExportFolder(spark, output).record_counts().groupBy("shard").agg(
+    written = open_delivery(spark, output).record_counts().groupBy("shard").agg(
         *[F.sum(F.when(F.col("table_name") == table, F.col("csv_rows"))).alias(f"n_{table}") for table in STORED_TABLES]
     )
     return actions.join(written, "shard", "left").fillna(0)

@@ -6,24 +6,46 @@ line and on whether it began inside. Each split is scanned for both cases, and a
 tells which case holds. The records are those that ``csv_records`` finds in the same text.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from patentloom.functions.csv_text import has_unclosed_quote
-from patentloom.functions.text import percent_decode
 from patentloom.persistence.scratch import materialize
+from patentloom.sources.files import FileSet, runs
 
 _SPLIT = ["file", "split"]
 #: The two cases: a line or a split begins outside quotes, or inside.
 _CASES = {"outside": False, "inside": True}
+_SUMMARY = """file string, split long, text_size long, line_no long, is_return boolean, n_bytes long,
+    n_begun_outside long, ends_outside boolean, n_begun_inside long, ends_inside boolean"""
 
 
-def read_csv_records(spark: SparkSession, paths: str | Sequence[str], separator: str, **options) -> DataFrame:
+def read_csv_records(spark: SparkSession, paths: str | Sequence[str], separator: str) -> DataFrame:
     """The ``file``, ``record_no`` and text of every ``record`` in plain or compressed files. A header is number 0."""
-    lines = spark.read.options(**options, lineSep="\n", recursiveFileLookup=True).text(paths)
-    scanned = materialize(_scan_splits(lines, F.lit(separator)))
+    return split_records(FileSet(spark, paths).lines(), separator)
+
+
+def count_records(lines: DataFrame, separator: str) -> DataFrame:
+    """``n_records`` of each ``file`` that has ``FileSet.lines``, its header included.
+
+    The task that reads a split sums it up for both cases, and only those summaries are shuffled. No text is written
+    and no record is put together, so a quote that is never closed costs no memory.
+    """
+    flags = _classify(lines, F.lit(separator)).withColumn("is_return", F.col("line") == "\r").drop("line")
+    in_file, begins_inside = Window.partitionBy("file").orderBy("split", "line_no"), F.col("begins_outside")
+    summaries = _with_beginnings(flags.mapInArrow(_summarise, _SUMMARY), in_file)
+    has_stray_return = F.col("is_return") & ~_in_case("ends", begins_inside) & _ends_unterminated(in_file)
+    n_begun = _in_case("n_begun", begins_inside) + F.when(has_stray_return, 1).otherwise(0)
+    return summaries.withColumn("n_begun", n_begun).groupBy("file").agg(F.sum("n_begun").alias("n_records"))
+
+
+def split_records(lines: DataFrame, separator: str) -> DataFrame:
+    """The ``file``, ``record_no`` and text of every ``record`` in ``FileSet.lines``."""
+    scanned = materialize(_scan_splits(_classify(lines, F.lit(separator))))
     placed = scanned.join(_place_splits(scanned), _SPLIT)
 
     begins_inside = _in_case("begins", F.col("split_begins_inside"))
@@ -61,24 +83,51 @@ def _with_beginnings(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     return counted.withColumn("last_set", last_set).withColumns(beginnings).drop("flipped", "last_set")
 
 
-def _scan_splits(lines: DataFrame, separator: Column) -> DataFrame:
-    """Each line with, for either case of its split, whether it begins in quotes and how many records have begun."""
-    line = F.make_valid_utf8("value")
-    steps = lines.select(
-        percent_decode(F.col("_metadata.file_path")).alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.when(~F.col("_metadata.file_name").endswith(".gz"), F.col("_metadata.file_size")).alias("text_size"),
-        F.monotonically_increasing_id().alias("line_no"),
-        (F.octet_length("value") + 1).alias("n_bytes"),
+def _classify(lines: DataFrame, separator: Column) -> DataFrame:
+    """Each line with whether it could begin a record, and whether it ends in quotes in either case."""
+    line = F.make_valid_utf8("line")
+    return lines.select(
+        *_SPLIT,
+        F.when(~F.col("file").endswith(".gz"), F.col("size")).alias("text_size"),
+        "line_no",
+        (F.octet_length("line") + 1).alias("n_bytes"),
         line.alias("line"),
+        (~line.isin("", "\r")).alias("has_text"),
         (line.contains('"') & has_unclosed_quote(line, separator)).alias("ends_outside"),
         (~line.contains('"') | has_unclosed_quote(F.concat(F.lit('"'), line), separator)).alias("ends_inside"),
     )
-    in_split, has_text = Window.partitionBy(*_SPLIT).orderBy("line_no"), ~F.col("line").isin("", "\r")
+
+
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for the lines that each batch has of each split, by the rule of ``_with_beginnings``."""
+    for lines in (lines for batch in batches for lines in runs(batch, *_SPLIT)):
+        from_outside, from_inside, has_text, n_bytes = (
+            np.asarray(lines[name]) for name in ("ends_outside", "ends_inside", "has_text", "n_bytes")
+        )
+        [summary] = lines[-1:].select([*_SPLIT, "text_size", "line_no", "is_return"]).to_pylist()
+        summary["n_bytes"] = int(n_bytes.sum())
+        flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+        last_set = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(lines)), -1))
+        for case, first in _CASES.items():
+            ends = np.where(last_set < 0, first, (from_outside ^ flipped)[last_set]) ^ flipped
+            summary[f"n_begun_{case}"] = int(np.count_nonzero(has_text & ~np.append(first, ends[:-1])))
+            summary[f"ends_{case}"] = bool(ends[-1])
+        yield pa.RecordBatch.from_pylist([summary | {"text_size": pa.scalar(summary["text_size"], pa.int64())}])
+
+
+def _scan_splits(steps: DataFrame) -> DataFrame:
+    """Each line with, for either case of its split, whether it begins in quotes and how many records have begun."""
+    in_split, has_text = Window.partitionBy(*_SPLIT).orderBy("line_no"), F.col("has_text")
     counts = {f"n_begun_{case}": F.count_if(has_text & ~F.col(f"begins_{case}")).over(in_split) for case in _CASES}
     return _with_beginnings(steps, in_split).withColumns(counts)
 
 
+def _ends_unterminated(in_file: WindowSpec) -> Column:
+    """Whether a stretch of lines is the last of a file that lacks its final line feed."""
+    # The lines add up to one byte more than such a file has, less the three of a byte order mark that was skipped.
+    return (F.sum("n_bytes").over(in_file) - F.col("text_size")).isin(1, -2) & F.lead("split").over(in_file).isNull()
+
+
 def _place_splits(scanned: DataFrame) -> DataFrame:
     """For each split, which case holds, how many records began before it, and which line lacks its line feed."""
     splits = scanned.groupBy(*_SPLIT, "text_size").agg(
@@ -89,11 +138,9 @@ def _place_splits(scanned: DataFrame) -> DataFrame:
     )
     in_file, begins_inside = Window.partitionBy("file").orderBy("split"), F.col("begins_outside")
     n_begun = _in_case("n_begun", begins_inside)
-    # The lines add up to one byte more than such a file has, less the three of a byte order mark that was skipped.
-    is_cut = (F.sum("n_bytes").over(in_file) - F.col("text_size")).isin(1, -2) & F.lead("split").over(in_file).isNull()
     return _with_beginnings(splits, in_file).select(
         *_SPLIT,
         begins_inside.alias("split_begins_inside"),
         (F.sum(n_begun).over(in_file) - n_begun).alias("n_earlier"),
-        F.when(is_cut, F.col("last_line")).alias("unterminated_line"),
+        F.when(_ends_unterminated(in_file), F.col("last_line")).alias("unterminated_line"),
     )

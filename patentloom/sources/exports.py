@@ -1,27 +1,23 @@
 """CSV exports of the stored tables: writing them, and reading them back without loss."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from patentloom.functions.text import percent_decode
 from patentloom.operators.joins import stack
 from patentloom.operators.ordering import last_per
-from patentloom.operators.parallel import spread
-from patentloom.operators.reconcile import csv_record_counts, shard_row_counts, split_export_files
-from patentloom.persistence.location import Location, is_parquet
+from patentloom.operators.reconcile import shard_row_counts
 from patentloom.persistence.scratch import measured, save
 from patentloom.persistence.table_set import TableSet
-from patentloom.schemas import CRAWL_TABLES, MAIN_SHARD, STORED_TABLES, export_schema, stored_schema, text_fields
+from patentloom.schemas import STORED_TABLES, export_schema, stored_schema, text_fields
 from patentloom.session import small_table
-from patentloom.sources.csv_files import read_csv_records
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +34,6 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "lineSep": "\n"}
 
 _MANIFEST = "shard string, table_name string, n_rows bigint, batch string"
-#: The folders in which a single-machine crawl leaves the files of its main database.
-_MAIN_FOLDERS = ("", "US_patent_data")
 
 
 class DeliveryError(RuntimeError):
@@ -140,100 +134,18 @@ class ExportFolder:
             entries = entries.join(shard_row_counts(up_to_date_with), ["shard", "table_name", "n_rows"], "left_semi")
         return entries.groupBy("shard").count().where(F.col("count") == len(STORED_TABLES)).select("shard")
 
-    def read(self, table: str, skip_damage: bool = False) -> DataFrame:
-        """The records of a table's current exports, with their shard. An empty field comes back as null.
-
-        With ``skip_damage``, a lost folder gives no records and a corrupt file those before the damage.
-        """
-        schema, listed = stored_schema(table), self.tables.folders(table)
-        folders = [folder for folder in listed if not skip_damage or Location(self.spark, folder).exists()]
+    def read(self, table: str) -> DataFrame:
+        """The records of a table's current exports, with their shard. An empty field comes back as null."""
+        schema, folders = stored_schema(table), self.tables.folders(table)
         if not folders:
             return small_table(self.spark, [], schema)
-        reader = self.spark.read.schema(StructType([*schema, *text_fields("table_name")]))
-        reader = reader.options(**CSV_READ_OPTIONS, ignoreCorruptFiles=skip_damage)
+        reader = self.spark.read.schema(StructType([*schema, *text_fields("table_name")])).options(**CSV_READ_OPTIONS)
         batches = stack({folder.split("/")[-2]: reader.csv(folder) for folder in folders}, "batch")
         records = batches.where(F.col("table_name") == table).fillna("", ["shard"])
-        if len(listed) > 1:
+        if len(folders) > 1:
             records = records.join(self.manifest(), ["shard", "table_name", "batch"], "left_semi")
         return records.select(*schema.names)
 
-    def raw_records(self, tables: Sequence[str]) -> DataFrame:
-        """The records of the tables' current exports as they stand in the files, damaged or not."""
-        folders = sorted({folder for table in tables for folder in self.tables.folders(table)})
-        if not folders:
-            return split_export_files(small_table(self.spark, [], CRAWL_TABLES["export_files"]))
-        patterns = [f"{folder}/shard=*/table_name={{{','.join(tables)}}}" for folder in folders]
-        name, batch, shard, table = (
-            F.regexp_extract("file", r"/(([^/]*)/csv/shard=([^/]*)/table_name=([^/]*)/[^/]*)\z", group)
-            for group in (1, 2, 3, 4)
-        )
-        place = {"file_name": name, "batch": batch, "shard": _partition_value(shard), "table_name": table}
-        records = read_csv_records(self.spark, patterns, ",").withColumns(place)
-        return records.join(self.manifest(), ["shard", "table_name", "batch"], "left_semi").drop("file", "batch")
-
-    def record_counts(self) -> DataFrame:
-        """``csv_rows`` of each exported shard and table, counted on the files. Damage shows as a shortfall."""
-        found = shard_row_counts({table: self.read(table, skip_damage=True) for table in STORED_TABLES})
-        exported = self.manifest().select("shard", "table_name").join(found, ["shard", "table_name"], "left")
-        return exported.select("shard", "table_name", F.coalesce("n_rows", F.lit(0)).alias("csv_rows"))
-
 
 def _write_csv(rows: DataFrame, path: str, **options) -> None:
     rows.write.mode("append").partitionBy("shard", "table_name").options(**CSV_WRITE_OPTIONS | options).csv(path)
-
-
-def _partition_value(folder_name: Column) -> Column:
-    return F.when(folder_name == "__HIVE_DEFAULT_PARTITION__", "").otherwise(percent_decode(folder_name))
-
-
-def read_exported_records(
-    spark: SparkSession, path: str, tables: Sequence[str] = STORED_TABLES, shard: str | None = None
-) -> DataFrame:
-    """The ``file_name``, ``shard``, ``table_name``, ``record_no`` and text of each exported ``record`` of the tables.
-
-    ``path`` is an ``ExportFolder``, a ``*.parquet`` table of export files, or a folder that other tools filled with
-    ``<shard>/<table>.csv`` or ``<shard>/<table>/*.csv``, plain or gzipped. A flat folder of ``<table>.csv`` counts as
-    the main shard. With ``shard``, a folder of other tools is taken to be that shard's, and the rest narrowed to it.
-    """
-    own = ExportFolder(spark, path)
-    if own.exists():
-        records = own.raw_records(tables)
-    elif is_parquet(path):
-        records = split_export_files(spread(_export_file_table(spark, path), "file_name"))
-    else:
-        found = read_csv_records(spark, path, ",", pathGlobFilter="*.{csv,csv.gz}")
-        records = _with_places(found, Location(spark, path), shard)
-    records = records.where(F.col("table_name").isin(*tables))
-    return records if shard is None else records.where(F.col("shard") == shard)
-
-
-def list_export_files(spark: SparkSession, path: str) -> DataFrame:
-    """``shard`` and ``table_name`` of the exports that other tools made. An archive ``<shard>.zip`` names no table."""
-    if is_parquet(path):
-        return _export_file_table(spark, path).select("shard", "table_name")
-    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{csv,csv.gz,zip}")
-    files = listed.select(percent_decode(F.col("_metadata.file_path")).alias("file"))
-    tables = _with_places(files.where(~F.col("file").endswith(".zip")), Location(spark, path), None)
-    archives = files.select(F.regexp_extract("file", r"([^/]*)\.zip\z", 1).alias("shard")).where("shard != ''")
-    return tables.where("table_name != ''").select("shard", "table_name").unionByName(archives, True)
-
-
-def count_exported_records(spark: SparkSession, path: str, shard: str | None = None) -> DataFrame:
-    """``csv_rows`` per shard and table in anything that ``read_exported_records`` reads. A missing path has none."""
-    own = ExportFolder(spark, path)
-    if own.exists() or not Location(spark, path).exists():
-        return own.record_counts()
-    return csv_record_counts(read_exported_records(spark, path, shard=shard))
-
-
-def _export_file_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CRAWL_TABLES["export_files"]).parquet(path)
-
-
-def _with_places(rows: DataFrame, folder: Location, shard: str | None) -> DataFrame:
-    """Replace ``file`` by its name in the folder, the table that this names, and the shard whose folder it is in."""
-    root = str(folder).rsplit("/", 1)[0] if folder.is_file() else str(folder)
-    name = F.substr("file", F.lit(len(root) + 2))
-    parent, table = (F.regexp_extract(name, rf"(?:\A|([^/]*)/)({'|'.join(STORED_TABLES)})[./]", at) for at in (1, 2))
-    its_shard = F.when(parent.isin(*_MAIN_FOLDERS), MAIN_SHARD).otherwise(parent) if shard is None else F.lit(shard)
-    return rows.withColumns({"file_name": name, "shard": its_shard, "table_name": table}).drop("file")

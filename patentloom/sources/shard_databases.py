@@ -1,36 +1,46 @@
-"""Reading the stored tables out of a crawl's SQLite files.
+"""Reading the stored tables out of a crawl's SQLite files, of any size and in bounded memory.
 
-A file on a file system that the executors mount is opened read-only and cut into id ranges for different tasks, so
-its size does not matter. SQLite cannot seek in any other store, such as HDFS, so there Spark reads each file whole.
+A file on a file system that the executors mount is opened read-only and cut into id ranges for different tasks. SQLite
+cannot seek in any other store, such as HDFS. There Spark reads the file in splits and streams them to a task, which
+spools them to a private copy, reads that by id range and removes it. A lost executor costs only that task.
 """
 
-import sqlite3
+import os
+import time
 from collections.abc import Iterator
-from contextlib import closing
 from functools import partial
+from itertools import groupby
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from patentloom.functions.text import percent_decode
+from patentloom.operators.joins import union_all
 from patentloom.operators.parallel import fan_out
 from patentloom.persistence.location import Location
-from patentloom.persistence.scratch import materialize_counted
-from patentloom.schemas import MAIN_SHARD, STORED_COLUMNS, STORED_TABLES
+from patentloom.persistence.scratch import materialize, materialize_counted, spool_folder
+from patentloom.schemas import MAIN_SHARD
+from patentloom.sources.files import UNREADABLE, FileSet, escape_glob, file_contents
+from patentloom.sources.sqlite_files import LOCKED, READ_FAULTS, fetch_rows, id_ranges, open_database, problem_of
 
 #: The main database. A range shard has ``patent_data_<shard>.db``, and a serial run ``patent_data_<country>.db``.
 MAIN_DATABASE = "patent_data.db"
+#: How long to wait for a writer.
+WAIT_SECONDS = 30
 _RANGE_NAME = r"\Apatent_data_([A-Z]{2}_[0-9]+_[0-9]+)\.db\z"
 _MAIN_NAME = r"\Apatent_data(_[A-Z]{2})?\.db\z"
+#: The files beside a database that hold part of its state.
+_JOURNALS = "-journal", "-wal"
 
-_PIECES = "database_file string, shard string, path string, table_name string, first_id bigint, last_id bigint"
-_ROWS = "database_file string, shard string, table_name string, id bigint, fields array<string>"
-_ROWS_PER_FETCH = 1_000
-_ALL_IDS = -(2**63), 2**63 - 1
+_MARKS = "array<struct<table_name: string, id: bigint, digest: string>>"
+_ORIGIN = dict.fromkeys(["database_file", "shard", "table_name", "problem"], pa.string())
+_PIECES = pa.schema(_ORIGIN | {"path": pa.string(), "first_id": pa.int64(), "last_id": pa.int64()})
+_ROWS = pa.schema(_ORIGIN | {"id": pa.int64(), "fields": pa.list_(pa.string())})
+#: Every page of rows starts with this byte, so the pieces between two of them stay short.
+_PAGE_START = "\r"
 
 
 def range_database(shard: Column) -> Column:
@@ -40,82 +50,140 @@ def range_database(shard: Column) -> Column:
 def find_databases(spark: SparkSession, source: str, shard: str | None = None) -> DataFrame:
     """The ``database_file`` at ``source``, or each ``*.db`` in that folder, with the ``shard`` that its name gives.
 
-    A name that gives none gets ``shard``, which by default leaves the file unrecognised.
+    A name that gives none gets ``shard``, which by default leaves the file unrecognised. ``edition`` changes when the
+    file or its journal is written to. ``marks`` says where to take up each table, and is empty.
     """
-    pattern = "*" if Location(spark, source).is_file() else "*.db"
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(source)
-    path = percent_decode(F.regexp_replace("_metadata.file_path", r"\Afile:/*", "/"))
-    name = F.substring_index(path, "/", -1)
-    its_range = F.nullif(F.regexp_extract(name, _RANGE_NAME, 1), F.lit(""))
-    named = F.when(name.rlike(_MAIN_NAME), MAIN_SHARD).otherwise(its_range)
-    return files.select(
-        name.alias("database_file"), F.coalesce(named, F.lit(shard)).alias("shard"), path.alias("path"), "content"
+    name, now = F.col("database_file"), time.time()
+    files = _database_files(spark, source).listing().withColumn("database_file", _database_of(F.col("file")))
+    is_main = F.substring_index("file", "/", -1) == name
+    databases = files.groupBy("database_file").agg(
+        F.max(F.when(is_main, F.regexp_replace("file", r"\Afile:/*", "/"))).alias("path"),
+        F.max(F.when(is_main, F.col("size"))).alias("size"),
+        F.collect_list("uri").alias("uris"),
+        F.max("modified").alias("modified"),
+        F.bit_xor(F.xxhash64("file", "size", "modified")).alias("edition"),
     )
+    its_range = F.nullif(F.regexp_extract(name, _RANGE_NAME, 1), F.lit(""))
+    its_shard = F.coalesce(F.when(name.rlike(_MAIN_NAME), MAIN_SHARD), its_range, F.lit(shard))
+    details = {"shard": its_shard, "marks": F.array().cast(_MARKS), "listed_at": F.timestamp_seconds(F.lit(now))}
+    return databases.dropna(subset="path").withColumns(details)
 
 
-def read_databases(databases: DataFrame, is_mounted: bool, rows_per_piece: int = 200_000) -> DataFrame:
-    """The ``table_name``, ``id`` and text ``fields`` of every row in the files, with its file and shard.
+def read_databases(
+    databases: DataFrame, source: str, rows_per_piece: int = 200_000, wait_seconds: float = WAIT_SECONDS
+) -> DataFrame:
+    """A written table of the ``table_name``, ``id`` and text ``fields`` of every row, with its file and shard.
 
-    A file that cannot be read, or not to its end, has a row without a ``table_name``.
+    Each database is read as of one moment. One that cannot be read to its end has a row with its ``problem``: it is
+    ``locked`` if a writer did not make way in time, and else ``unreadable``.
     """
-    read = partial(_read, to_arrow_schema(StructType.fromDDL(_ROWS)))
-    if not is_mounted:
-        return databases.drop("path").mapInArrow(read, _ROWS)
-    pieces, n_pieces = materialize_counted(plan_pieces(databases, rows_per_piece))
-    return fan_out(pieces, "path", "table_name", "first_id", at_most=n_pieces).mapInArrow(read, _ROWS)
-
-
-def plan_pieces(databases: DataFrame, rows_per_piece: int) -> DataFrame:
-    """Cut each table into id ranges of at most ``rows_per_piece`` rows, with one index lookup per range."""
-    schema = to_arrow_schema(StructType.fromDDL(_PIECES))
-
-    def pieces_of(file: dict) -> Iterator[dict]:
-        with _open(file) as database:
-            for table in _tables_in(database):
-                [first] = database.execute(f"SELECT min(id) FROM {table}").fetchone()
-                while first is not None:
-                    last = min(first + rows_per_piece - 1, _ALL_IDS[1])
-                    yield file | {"table_name": table, "first_id": first, "last_id": last}
-                    [first] = database.execute(f"SELECT min(id) FROM {table} WHERE id > ?", [last]).fetchone()
+    if not Location(databases.sparkSession, source).is_mounted():
+        return _read_between_writes(databases, source, rows_per_piece, wait_seconds)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            try:
+                with open_database(piece["path"], wait_seconds) as database:
+                    yield from _batches(database, piece, piece["table_name"], piece["first_id"], piece["last_id"])
+            except READ_FAULTS as fault:
+                yield pa.RecordBatch.from_pylist([piece | {"problem": problem_of(fault)}], _ROWS)
+
+    pieces, n_pieces = materialize_counted(plan_pieces(databases, rows_per_piece, wait_seconds))
+    dealt = fan_out(pieces.where("problem IS NULL"), "path", "table_name", "first_id", at_most=n_pieces)
+    refused = pieces.where("problem IS NOT NULL").select(*_ORIGIN)
+    return materialize(dealt.mapInArrow(read, from_arrow_schema(_ROWS)).unionByName(refused, allowMissingColumns=True))
+
+
+def plan_pieces(databases: DataFrame, rows_per_piece: int, wait_seconds: float = WAIT_SECONDS) -> DataFrame:
+    """Cut what each table holds beyond its mark into id ranges of at most ``rows_per_piece`` rows."""
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_pylist()):
             try:
-                pieces = list(pieces_of(file))
-            except sqlite3.DatabaseError:
-                pieces = [file]
-            yield pa.RecordBatch.from_pylist(pieces, schema)
-
-    files = databases.drop("content")
-    return fan_out(files, "path", at_most=files.count()).mapInArrow(plan, _PIECES)
-
-
-def _read(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of each piece. A piece that names no table stands for its whole file."""
-    for piece in (piece for batch in batches for piece in batch.to_pylist()):
-        origin = {"database_file": piece["database_file"], "shard": piece["shard"]}
-        ids = (piece["first_id"], piece["last_id"]) if piece.get("table_name") else _ALL_IDS
-        try:
-            with _open(piece) as database:
-                for table in [piece["table_name"]] if piece.get("table_name") else _tables_in(database):
-                    as_text = ", ".join(f"CAST({name} AS TEXT)" for name in STORED_COLUMNS[table])
-                    cursor = database.execute(f"SELECT id, {as_text} FROM {table} WHERE id BETWEEN ? AND ?", ids)
-                    while fetched := cursor.fetchmany(_ROWS_PER_FETCH):
-                        rows = [origin | {"table_name": table, "id": row[0], "fields": row[1:]} for row in fetched]
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-        except sqlite3.DatabaseError:
-            yield pa.RecordBatch.from_pylist([origin], schema)
-
-
-def _open(file: dict) -> closing[sqlite3.Connection]:
-    if "content" in file:
-        database = sqlite3.connect(":memory:")
-        database.deserialize(file["content"])
-        return closing(database)
-    # A file that was listed but is not there means that this executor lacks the mount, which must fail the job.
-    return closing(sqlite3.connect(f"{Path(file['path']).resolve(strict=True).as_uri()}?mode=ro", uri=True))
-
-
-def _tables_in(database: sqlite3.Connection) -> list[str]:
-    held = {name for (name,) in database.execute("SELECT name FROM sqlite_schema")}
-    return [table for table in STORED_TABLES if table in held]
+                with open_database(file["path"], wait_seconds) as database:
+                    ranges = id_ranges(database, _marks_of(file), rows_per_piece)
+                pieces = [file | dict(zip(["table_name", "first_id", "last_id"], found)) for found in ranges]
+            except READ_FAULTS as fault:
+                pieces = [file | {"problem": problem_of(fault)}]
+            yield pa.RecordBatch.from_pylist(pieces, _PIECES)
+
+    files = databases.select("database_file", "shard", "path", "marks")
+    return fan_out(files, "path", at_most=files.count()).mapInArrow(plan, from_arrow_schema(_PIECES))
+
+
+def _database_files(spark: SparkSession, source: str) -> FileSet:
+    location, endings = Location(spark, source), f"{{,{','.join(_JOURNALS)}}}"
+    if not location.is_file():
+        return FileSet(spark, source, f"*.db{endings}", recursive=False)
+    return FileSet(spark, escape_glob(str(location)) + endings, recursive=False)
+
+
+def _database_of(file: Column) -> Column:
+    return F.regexp_replace(F.substring_index(file, "/", -1), rf"(?:{'|'.join(_JOURNALS)})\z", "")
+
+
+def _marks_of(file: dict) -> dict[str, tuple[int, str]]:
+    return {mark["table_name"]: (mark["id"], mark["digest"]) for mark in file["marks"]}
+
+
+def _batches(database, file: dict, table: str, first: int, last: int) -> Iterator[pa.RecordBatch]:
+    origin = {"database_file": file["database_file"], "shard": file["shard"], "table_name": table}
+    for rows in fetch_rows(database, table, first, last):
+        yield pa.RecordBatch.from_pylist([origin | {"id": row[0], "fields": row[1:]} for row in rows], _ROWS)
+
+
+def _read_between_writes(databases: DataFrame, source: str, rows_per_piece: int, wait_seconds: float) -> DataFrame:
+    """Other stores have no locks. A copy counts if its files are unchanged afterwards, and else it is made again."""
+    spark, deadline, parts = databases.sparkSession, time.monotonic() + wait_seconds, []
+    databases = materialize(databases.select("database_file", "shard", "marks", "edition", "uris"))
+    while True:
+        rows = materialize(_read_copies(databases, source, rows_per_piece))
+        now = find_databases(spark, source).select("database_file", "edition", "uris")
+        changed = databases.join(now, ["database_file", "edition"], "left_anti").drop("edition", "uris")
+        changed, n_changed = materialize_counted(changed.join(now, "database_file", "left"))
+        lost = databases.join(rows, "database_file", "left_anti").select("database_file", "shard")
+        rows = rows.where("id IS NOT NULL OR problem IS NOT NULL").unionByName(_with_problem(lost, UNREADABLE), True)
+        parts.append(rows.join(changed, "database_file", "left_anti") if n_changed else rows)
+        databases = changed
+        if not n_changed or time.monotonic() > deadline:
+            return union_all(parts).unionByName(_with_problem(changed, LOCKED), allowMissingColumns=True)
+
+
+def _with_problem(databases: DataFrame, problem: str) -> DataFrame:
+    return databases.select("database_file", "shard", F.lit(problem).alias("problem"))
+
+
+def _read_copies(databases: DataFrame, source: str, rows_per_piece: int) -> DataFrame:
+    """The rows of the databases, and a row without an id for each that reached a task.
+
+    Only the names and marks are collected, which is no more than Spark's own file index holds.
+    """
+    spark, by_name = databases.sparkSession, {row.database_file: row.asDict(True) for row in databases.collect()}
+    owners = {name + ending: file for name, file in by_name.items() for ending in ("", *_JOURNALS)}
+    files = _database_files(spark, source).only([uri for file in by_name.values() for uri in file["uris"] or ()])
+    pieces = files.pieces(_PAGE_START).withColumn("database_file", _database_of(F.col("file")))
+    in_order = fan_out(pieces, "database_file", at_most=len(by_name))
+    in_order = in_order.sortWithinPartitions("database_file", "file", "split", "line_no")
+    read = partial(_spool_and_read, owners, spool_folder(spark), rows_per_piece)
+    return in_order.select("file", "size", "bytes").mapInArrow(read, from_arrow_schema(_ROWS))
+
+
+def _spool_and_read(
+    owners: dict[str, dict], spool: str, rows_per_piece: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    contents = ((address.rsplit("/", 1)[1], chunks) for address, chunks in file_contents(batches))
+    for file, own in groupby(contents, lambda content: owners[content[0]]):
+        os.makedirs(spool, exist_ok=True)
+        with TemporaryDirectory(dir=spool) as folder:
+            try:
+                for name, chunks in own:
+                    with Path(folder, name).open("wb") as copy:
+                        copy.writelines(chunks)
+                # The copy is writable, so that SQLite can roll back what its journal marks as not committed.
+                with open_database(Path(folder, file["database_file"]), 0, "rw") as database:
+                    for found in id_ranges(database, _marks_of(file), rows_per_piece):
+                        yield from _batches(database, file, *found)
+                problem = None
+            except READ_FAULTS as fault:
+                problem = problem_of(fault)
+        yield pa.RecordBatch.from_pylist([file | {"problem": problem}], _ROWS)

@@ -18,6 +18,8 @@ ORIGINS = "origins"
 FAILURES = "failures"
 #: The rows that came from database files, so that no import repeats one, and the last check of those files.
 IMPORTED, IMPORT_CHECKS = "imported", "import_checks"
+#: The last row that was read from each table of each database file, where a sync takes it up.
+IMPORT_MARKS = "import_marks"
 #: Where the last resharding took each row from.
 MOVES = "moves"
 _LAST_IDS = "last_ids"
@@ -29,6 +31,7 @@ _SCHEMAS = {
     FAILURES: "run_no int, publication_number string, n_attempts long, capture_id long, outcome string, detail string",
     IMPORTED: "database_file string, table_name string, id bigint, digest bigint",
     IMPORT_CHECKS: "database_file string, table_name string, shard string, db_rows long, csv_rows long, verdict string",
+    IMPORT_MARKS: "database_file string, table_name string, id bigint, digest string, edition bigint",
     MOVES: "table_name string, shard string, id bigint, old_shard string, old_id bigint",
     _LAST_IDS: ", ".join(["shard string", *(f"last_{table} bigint" for table in STORED_TABLES)]),
 }
@@ -98,7 +101,13 @@ class PatentStore:
             known = known.unionByName(ids, allowMissingColumns=True)
         return materialize(known.groupBy("shard").agg(*[F.max(name).alias(name) for name in known.columns[1:]]))
 
-    def append(self, rows: Mapping[str, DataFrame], last_ids: DataFrame) -> dict[str, int]:
-        """Append rows that were numbered on from ``last_ids`` to several tables in one step, and count them."""
-        written = self.tables.write(rows, replace={_LAST_IDS: last_ids}, marks={_LAST_IDS: self.version.number})
+    def append(
+        self, rows: Mapping[str, DataFrame], last_ids: DataFrame, replace: Mapping[str, DataFrame] | None = None
+    ) -> dict[str, int]:
+        """Append rows that were numbered on from ``last_ids`` to several tables in one step, and count them.
+
+        The bookkeeping tables in ``replace`` change in the same step.
+        """
+        replace = {**(replace or {}), _LAST_IDS: last_ids}
+        written = self.tables.write(rows, replace, marks={_LAST_IDS: self.version.number})
         return {table: written[table] for table in rows}

@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from patentloom.persistence.location import is_parquet
 from patentloom.persistence.scratch import materialize
 from patentloom.schemas import COUNTRY_LISTS, CRAWL_TABLES, ListLayout
 from patentloom.sources.csv_files import read_csv_records
+from patentloom.sources.files import escape_glob
 
 log = logging.getLogger(__name__)
 
@@ -93,25 +94,39 @@ def list_records(files: DataFrame, separator: Column, wanted: Mapping[str, Colum
     whose ``problem`` is the reason.
     """
     split = files.withColumn("records", csv_records(F.regexp_replace("content", r"\A\ufeff", ""), separator))
-    split = split.drop("content").withColumn("header", csv_fields(F.get("records", 0), separator))
+    split = _with_layout(split.drop("content"), F.get("records", 0), separator, wanted)
+    accepted = F.posexplode_outer(F.when(F.col("refusal").isNull(), F.col("records"))).alias("record_no", "record")
+    return _cells(split.select("*", accepted), files.drop("content").columns, separator, wanted)
+
+
+def read_list_files(files: DataFrame, separator: str, wanted: Mapping[str, Column]) -> DataFrame:
+    """Like ``list_records``, for a table with the address of each ``file``. The files are read in splits."""
+    addresses = [escape_glob(row.file) for row in files.select("file").collect()]
+    records = materialize(read_csv_records(files.sparkSession, addresses, separator))
+    headers = files.join(records.where("record_no = 0"), "file", "left")
+    layouts = _with_layout(headers, F.col("record"), F.lit(separator), wanted).drop("record_no", "record")
+    layouts, is_refused = materialize(layouts), F.col("refusal").isNotNull()
+    rows = records.join(layouts.where(~is_refused), "file").unionByName(layouts.where(is_refused), True)
+    return _cells(rows, files.columns, F.lit(separator), wanted)
+
+
+def _with_layout(files: DataFrame, header: Column, separator: Column, wanted: Mapping[str, Column]) -> DataFrame:
+    """Add the header's ``width``, the place of each wanted heading in it, and the reason for a ``refusal``."""
     places = {f"{name}_at": F.array_position("header", heading).cast("int") - 1 for name, heading in wanted.items()}
     refusal = (
         F.when(separator.isNull(), "unknown_country")
         .when(F.col("header").isNull(), "empty_file")
         .when(F.col(next(iter(places))) < 0, "no_key_column")
     )
-    records = (
-        split.withColumns({**places, "width": F.size("header")})
-        .withColumn("refusal", refusal)
-        .select(
-            "*", F.posexplode_outer(F.when(F.col("refusal").isNull(), F.col("records"))).alias("record_no", "record")
-        )
-        .where(~F.col("record_no").eqNullSafe(0))
-        .withColumn("fields", csv_fields(F.col("record"), separator))
-    )
+    measured = files.withColumn("header", csv_fields(header, separator)).withColumn("width", F.size("header"))
+    return measured.withColumns(places).withColumn("refusal", refusal).drop("header")
+
+
+def _cells(records: DataFrame, kept: Sequence[str], separator: Column, wanted: Mapping[str, Column]) -> DataFrame:
+    records = records.where(~F.col("record_no").eqNullSafe(0))
     too_wide = F.size("fields") > F.col("width")
-    return records.select(
-        *files.drop("content").columns,
+    return records.withColumn("fields", csv_fields(F.col("record"), separator)).select(
+        *kept,
         F.col("record_no").cast("long"),
         *[present(F.get("fields", F.col(f"{name}_at"))).alias(name) for name in wanted],
         F.coalesce("refusal", F.when(too_wide, "too_many_fields")).alias("problem"),

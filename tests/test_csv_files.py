@@ -2,14 +2,18 @@
 
 import gzip
 import random
+from collections import Counter
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from patentloom.functions.csv_text import csv_fields, csv_records
 from patentloom.schemas import COUNTRY_LISTS
 from patentloom.session import small_table
-from patentloom.sources.csv_files import read_csv_records
+from patentloom.sources.csv_files import count_records, read_csv_records
+from patentloom.sources.files import FileSet
 from patentloom.sources.worklists import parse_list_files, read_worklist
 from tests.support.csv_model import read_records
 from tests.support.tables import assert_same_rows, settings
@@ -27,10 +31,23 @@ def test_files_cut_into_tiny_splits_give_the_records_of_their_whole_text(spark,
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "60", "spark.sql.files.openCostInBytes": "0"}):
         found = read_csv_records(spark, str(tmp_path), ",").withColumn("file", F.substring_index("file", "/", -1))
+        with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+            counts = count_records(FileSet(spark, str(tmp_path)).lines(), ",").collect()
     table = small_table(spark, list(texts.items()), "file string, content string")
     assert_same_rows(found, table.select("file", F.posexplode(csv_records(F.col("content"), F.lit(",")))).collect())
     expected = [(name, at, fields) for name in texts for at, (fields, _) in enumerate(read_records(texts[name]))]
     assert_same_rows(found.withColumn("record", csv_fields(F.col("record"), F.lit(","))), expected)
+    assert Counter({file.rsplit("/")[-1]: n for file, n in counts}) == Counter(name for name, _, _ in expected)
+
+
+def test_counting_records_neither_writes_nor_shuffles_their_text(spark, tmp_path, capsys):
+    (tmp_path / "open.csv").write_text('id\n1\n"' + "never closed\n" * 50_000)
+    with mock.patch.object(DataFrameWriter, "parquet") as write:
+        counts = count_records(FileSet(spark, str(tmp_path)).lines(), ",")
+        counts.explain()
+        assert ([row.n_records for row in counts.collect()], write.call_count) == ([3], 0)
+    after_summing_up, before = capsys.readouterr().out.split("MapInArrow")
+    assert (before.count("Exchange"), after_summing_up.count("Exchange")) == (0, 1)
 
 
 def test_a_list_file_reads_like_the_same_text_delivered_in_a_table(spark, tmp_path):

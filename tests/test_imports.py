@@ -66,7 +66,7 @@ def test_a_working_folder_is_imported_once_and_checked_even_without_a_mount(spar
 def test_a_large_table_is_read_in_pieces_and_planning_reads_none_of_them(spark, tmp_path):
     ids, file = [*range(1, 2500), 10**15], tmp_path / "patent_data_US_0_10000.db"
     save_database(file, [(row_id, "x" * 200, *"bcdef") for row_id in ids])
-    rows = read_databases(find_databases(spark, str(tmp_path)), is_mounted=True, rows_per_piece=1200)
+    rows = read_databases(find_databases(spark, str(tmp_path)), str(tmp_path), rows_per_piece=1200)
     assert sorted(row.id for row in rows.collect()) == ids
 
     with file.open("r+b") as damaged:
