@@ -14,7 +14,7 @@ from patentloom.persistence.scratch import materialize, materialize_counted, scr
 from patentloom.persistence.table_set import TableSet
 from patentloom.schemas import CRAWL_TABLES, PREPARED_LIST
 from patentloom.sources.store import PatentStore
-from patentloom.sources.worklists import list_order, list_records, read_worklist
+from patentloom.sources.worklists import list_order, read_list_files, read_worklist
 from patentloom.streaming.indexes import PatentIndex, StoredStatuses, edition_of, narrowing_to
 from patentloom.streaming.runner import Pace, arriving, arriving_files, arriving_pages, run, run_once_per_batch
 
@@ -51,42 +51,46 @@ def queue_arriving_keys(
 ) -> DataFrame:
     """Append each patent of arriving prepared-list files to the fetch queue once, unless it has a real record.
 
-    ``worklist`` holds Parquet files, or else CSV files such as those that ``split-list`` writes. Their rows are
-    numbered as they arrive, and records that cannot be used go to ``quarantine``. Spark's state remembers every key, so
-    repeats are caught however far apart they arrive, without reading the queue.
+    ``worklist`` holds Parquet files, or else CSV files such as those that ``split-list`` writes. Repeats are caught
+    however far apart they arrive. For Parquet, Spark's state remembers every key. CSV files are streamed by name and
+    read in splits, so they may have any size, and a batch looks up its keys in the queue. Their rows are numbered as
+    they arrive, and records that cannot be used go to ``quarantine``.
     """
     statuses = StoredStatuses(spark)
-    is_table = is_parquet(worklist) or not spark.read.load(worklist, "binaryFile", pathGlobFilter="*.parquet").isEmpty()
-
-    def apply(batch: DataFrame, tables: TableSet, marks: dict[str, int]) -> None:
-        batch, set_aside = materialize(batch), {}
-        rows, unseen = batch.where(~F.col("is_unseen_key")), batch.where("is_unseen_key")
-        if not is_table:
-            set_aside["quarantine"] = rows.where("problem IS NOT NULL").select("file", "record_no", "problem", "record")
-            n_earlier = tables.version.marks.get(_N_LIST_ROWS, 0)
-            rows, n_rows = materialize_counted(number_rows(rows.where("problem IS NULL"), list_order(), "src_order"))
-            rows = rows.withColumn("src_order", F.col("src_order") + n_earlier)
-            marks = marks | {_N_LIST_ROWS: n_earlier + n_rows}
+
+    def entries(rows: DataFrame, unseen: DataFrame) -> DataFrame:
         recorded = recorded_keys(narrowing_to(unseen)(statuses.rows(PatentStore(spark, store))))
         new = of_patents(first_mentions(rows, "publication_number", "patent_num"), unseen)
-        queued = new.join(recorded, "publication_number", "left_anti").select(
+        return new.join(recorded, "publication_number", "left_anti").select(
             "publication_number",
             "src_order",
             present(F.col("patent_num")).alias("patent_num"),
             page_url(F.col("publication_number"), site).alias("url"),
         )
-        tables.write(append={"queue": queued, **set_aside}, marks=marks)
 
-    list_rows = _arriving_list_rows(spark, worklist, is_table, pace).withColumn("is_unseen_key", F.lit(False))
-    unseen_keys = list_rows.select("publication_number").dropDuplicates().withColumn("is_unseen_key", F.lit(True))
-    run_once_per_batch(list_rows.unionByName(unseen_keys, allowMissingColumns=True), output, pace, apply)
+    def apply_rows(batch: DataFrame, tables: TableSet, marks: dict[str, int]) -> None:
+        batch = materialize(batch)
+        tables.write({"queue": entries(batch.where("NOT is_unseen_key"), batch.where("is_unseen_key"))}, marks=marks)
+
+    def apply_files(files: DataFrame, tables: TableSet, marks: dict[str, int]) -> None:
+        columns = {name: F.lit(name) for name in (PREPARED_LIST.key, "patent_num")}
+        records = read_list_files(materialize(files), PREPARED_LIST.separator, columns)
+        n_earlier = tables.version.marks.get(_N_LIST_ROWS, 0)
+        rows, n_rows = materialize_counted(number_rows(records.where("problem IS NULL"), list_order(), "src_order"))
+        keys = materialize(stored_keys(rows))
+        unseen = keys.join(narrowing_to(keys)(tables.read("queue", _QUEUE)), "publication_number", "left_anti")
+        appended = {
+            "queue": entries(rows.withColumn("src_order", F.col("src_order") + n_earlier), materialize(unseen)),
+            "quarantine": records.where("problem IS NOT NULL").select("file", "record_no", "problem", "record"),
+        }
+        tables.write(appended, marks=marks | {_N_LIST_ROWS: n_earlier + n_rows})
+
+    if is_parquet(worklist) or not spark.read.load(worklist, "binaryFile", pathGlobFilter="*.parquet").isEmpty():
+        rows = arriving(spark, worklist, CRAWL_TABLES[PREPARED_LIST.table], pace).drop("sic")
+        unseen_keys = rows.select("publication_number").dropDuplicates().withColumn("is_unseen_key", F.lit(True))
+        flagged = rows.withColumn("is_unseen_key", F.lit(False)).unionByName(unseen_keys, allowMissingColumns=True)
+        run_once_per_batch(flagged, output, pace, apply_rows)
+    else:
+        published_parts = TableSet(spark, worklist).folders("parts")
+        run_once_per_batch(arriving_files(spark, published_parts or worklist, "*", pace), output, pace, apply_files)
     return TableSet(spark, output).read("queue", _QUEUE)
-
-
-def _arriving_list_rows(spark: SparkSession, worklist: str, is_table: bool, pace: Pace) -> DataFrame:
-    if is_table:
-        return arriving(spark, worklist, CRAWL_TABLES[PREPARED_LIST.table], pace).drop("sic")
-    published_parts = TableSet(spark, worklist).folders("parts")
-    files = arriving_files(spark, published_parts or worklist, "*", pace)
-    columns = {name: F.lit(name) for name in (PREPARED_LIST.key, "patent_num")}
-    return list_records(files, F.lit(PREPARED_LIST.separator), columns)

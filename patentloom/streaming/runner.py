@@ -1,7 +1,6 @@
 """What the streaming jobs share: the file source, the trigger, and applying each micro-batch once."""
 
 import os.path
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,6 +14,7 @@ from patentloom.persistence.location import Location
 from patentloom.persistence.scratch import scratch_scope
 from patentloom.persistence.table_set import TableSet
 from patentloom.schemas import CAPTURES
+from patentloom.sources.files import escape_glob
 
 
 @dataclass(frozen=True)
@@ -33,12 +33,10 @@ def arriving(spark: SparkSession, paths: str | Sequence[str], schema: StructType
 
 
 def arriving_files(spark: SparkSession, paths: str | Sequence[str], names: str, pace: Pace) -> DataFrame:
-    """The ``file`` name and whole text ``content`` of each file that matches ``names``, at any depth."""
+    """The address of each ``file`` that matches ``names``, at any depth. No file is opened."""
     source = _file_source(spark, pace).options(pathGlobFilter=names, recursiveFileLookup=True)
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = source.load(_pattern(spark, paths), "binaryFile", schema)
-    text = F.make_valid_utf8(F.col("content").cast("string"))
-    return files.select(F.col("path").alias("file"), text.alias("content"))
+    return source.load(_pattern(spark, paths), "binaryFile", schema).select(F.col("path").alias("file"))
 
 
 def _file_source(spark: SparkSession, pace: Pace) -> DataStreamReader:
@@ -52,7 +50,7 @@ def _pattern(spark: SparkSession, paths: str | Sequence[str]) -> str:
     if isinstance(paths, str) and not Location(spark, paths).is_file():
         return paths
     addresses = [str(Location(spark, path)) for path in ([paths] if isinstance(paths, str) else paths)]
-    escaped = [re.sub(r"[*?,\[\]{}\\]", r"\\\g<0>", address) for address in addresses]
+    escaped = [escape_glob(address) for address in addresses]
     parent = os.path.commonprefix(escaped).rpartition("/")[0]
     return f"{parent}/{{{','.join(address[len(parent) + 1 :] for address in escaped)}}}"
 
