@@ -9,6 +9,8 @@ from patentloom.functions import text as text_functions
 
 #: A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: For use in a character class: Thai, Lao, Myanmar, Khmer, kana and Han, which are written without spaces.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\x{20000}-\x{3ffff}"
 
 
 def text_of(column: str) -> Column:
@@ -50,27 +52,31 @@ def document_key(id_col: str, text_col: str) -> Column:
 
 def with_outputs(rows: DataFrame, value: Column, outputs: Callable[[Column], Mapping[str, Column]]) -> DataFrame:
     """Add the columns that ``outputs`` derives from ``value``, which is computed once per row."""
-    name = _unused_name(rows)
+    name = unused_name(rows)
     return rows.withColumn(name, value).withColumns(dict(outputs(F.col(name)))).drop(name)
 
 
 def with_findings(
-    rows: DataFrame, key: Column, findings: DataFrame, outputs: Callable[[Column], Mapping[str, Column]]
+    rows: DataFrame,
+    key: Column,
+    findings: DataFrame,
+    outputs: Callable[[Column], Mapping[str, Column]],
+    strategy: str = "merge",
 ) -> DataFrame:
     """Add the columns that ``outputs`` derives from each row's finding, a struct that is null if there is none.
 
     The first column of ``findings`` is unique and is matched with ``key``. It should be a written table, so that
-    Spark can split a hot key. It is never broadcast: it grows with the corpus, and the size of its compressed
-    files says too little about the memory that it needs.
+    Spark can split a hot key. By default it is never broadcast: it grows with the corpus, and the size of its
+    compressed files says too little about the memory that it needs.
     """
-    key_name = _unused_name(rows)
+    key_name = unused_name(rows)
     # As a column of its own, the key does not drag the text that it is made from through the shuffle.
     keyed = rows.withColumn(key_name, key)
-    name = _unused_name(keyed)
-    packed, finding = findings.select(F.struct("*").alias(name)).hint("merge"), F.col(name)
+    name = unused_name(keyed)
+    packed, finding = findings.select(F.struct("*").alias(name)).hint(strategy), F.col(name)
     joined = keyed.join(packed, F.col(key_name) == finding[findings.columns[0]], "left")
     return joined.withColumns(dict(outputs(finding))).drop(key_name, name)
 
 
-def _unused_name(rows: DataFrame) -> str:
+def unused_name(rows: DataFrame) -> str:
     return "_" * (1 + max(map(len, rows.columns), default=0))

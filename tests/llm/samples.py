@@ -4,6 +4,7 @@ import random
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from xxhash import xxh64_intdigest
 
 from patentloom.session import small_table
 
@@ -51,6 +52,14 @@ def lower_ascii(text: str | None) -> str:
     return (text or "").encode().lower().decode()
 
 
+def spark_hash(*values: bytes) -> int:
+    """What ``xxhash64`` gives for columns with these bytes, as an unsigned number."""
+    hashed = 42
+    for value in values:
+        hashed = xxh64_intdigest(value, hashed)
+    return hashed
+
+
 def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
     """The texts with their positions as ids."""
     return small_table(spark, list(enumerate(texts)), DOCS)
