@@ -1,193 +1,163 @@
 """Finding benchmark items in documents, even with their numbers, names and units changed.
 
-Both sides are turned into *templates*, in which each number, name and unit is a placeholder of its type. Windows of
-the templates are joined by hash. The windows that align a document with an item are then checked slot by slot: a
-re-parameterised question fills equal slots equally and keeps different names apart, and a chance match does not.
-
-A window is *anchored* if it has a token that is no placeholder. The others would fit every table of numbers and list
-of names at every position, so they are joined by their own tokens.
+Both sides are read as templates, and the windows of the templates are joined by hash. The windows that align a document
+with an item at one offset are then checked slot by slot: a re-parameterised question fills its slots consistently, and
+a chance match does not. Only those windows are shuffled, and an item's values are fetched only for alignments.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.columns import document_key, find_all, in_window, rolling_windows, text_of, with_findings
+from patentloom.llm.benchmark_index import HEAD_TOKENS, BenchmarkIndex, head_hash, index_benchmark, window_hash
+from patentloom.llm.columns import document_key, in_window, let, text_of
+from patentloom.llm.rare_findings import (
+    broadcast_if_small,
+    fits_broadcast,
+    split_by_keys,
+    with_rare_findings,
+    without_keys,
+)
 from patentloom.llm.settings import corpus_session
-from patentloom.persistence.scratch import materialize_alone, materialize_measured
-
-PLACEHOLDERS = NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
-
-#: A token is a number, a word, or a sign that stands for a unit.
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,6}|[\p{Sc}%°]"
-_CAPITALISED = r"^\p{Lu}\p{Ll}"
+from patentloom.llm.templates import NAME, QUANTITY, agree, readings, tokens_of
+from patentloom.persistence.scratch import materialize_alone
 
-#: English words that are read as numbers, as units, and never as names.
-NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
-    seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand
-    million""".split()
-UNIT_NAMES = """second minute hour day week month year cent dollar euro pound gram kilogram ounce ton millimeter
-    centimeter meter kilometer millimetre centimetre metre kilometre yard mile liter litre gallon degree""".split()
-UNIT_SIGNS = "foot feet inch inches percent mm cm km mg kg lb lbs oz ft ml mph $ € £ ¥ % °".split()
-FUNCTION_WORDS = """an and as at but by each for from he how if in is it of on she the then there they this to we what
-    when where which who why with""".split()
 
-_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_WINDOW = 400
+@dataclass(frozen=True)
+class Evidence:
+    """What it takes to call an item leaked.
 
+    Its matching windows of ``window`` tokens must hold ``min_shared`` of its own tokens unchanged. Or they cover
+    ``min_coverage`` of its own tokens and have ``min_literals`` unchanged ones, so a shorter item must be verbatim.
+    Wording that more than ``max_owners`` items have, such as an instruction, is no item's own.
+    """
 
-def template_of(tokens: Column) -> Column:
-    """The tokens in lower case, with numbers, units and capitalised words replaced by their placeholders."""
-    units = [*UNIT_NAMES, *(f"{name}s" for name in UNIT_NAMES), *UNIT_SIGNS]
-
-    def canonical(token: Column, lowered: Column) -> Column:
-        return (
-            F.when(((token >= "0") & (token < ":")) | lowered.isin(NUMBER_WORDS), NUMBER)
-            .when(lowered.isin(units), UNIT)
-            .when((token != lowered) & ~lowered.isin(FUNCTION_WORDS) & token.rlike(_CAPITALISED), NAME)
-            .otherwise(lowered)
-        )
+    window: int = 8
+    min_shared: int = 13
+    min_coverage: float = 0.8
+    min_literals: int = 4
+    max_owners: int = 3
 
-    return F.zip_with(tokens, _lowered(tokens), canonical)
+    def __post_init__(self):
+        if self.window < HEAD_TOKENS or min(self.min_shared, self.min_literals, self.max_owners) < 1:
+            raise ValueError(f"{self} needs positive numbers and a window of at least {HEAD_TOKENS}")
 
 
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    window: int = 8,
-    min_shared: int = 13,
-    min_coverage: float = 0.8,
-    min_literals: int = 4,
+    evidence: Evidence = Evidence(),
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Add the ``leaks`` of the benchmark's items (``item_id``, ``text``) into each whole text, and ``contaminated``.
 
-    An item has leaked if its matching windows hold ``min_shared`` unchanged tokens, or cover ``min_coverage`` of it
-    with ``min_literals`` unchanged. A window with changed slots counts only if it is anchored and all slots of its
-    alignment are consistent. So that a question is still found with a long list of new values, anchored windows are
-    also measured against just the part of the item that they can reach. Each leak has the ``item_id``, the higher of
-    the two shares as ``coverage``, ``n_shared``, and whether it is ``reparameterised``.
+    Each leak has the ``item_id``, the ``coverage`` of the item's own tokens, how many of them are unchanged as
+    ``n_shared``, and whether it is ``reparameterised``. Of items that tie, because they are equal in all that the
+    document kept of them, the smallest id is named. Case, spacing and punctuation hide nothing, but signs between
+    operands count. ``doubtful_items`` lists the items that are too short to be looked for inside a text.
 
-    Punctuation, spacing and a change of the whole item to upper or lower case do not hide it. An item shorter than
-    ``window`` is one window; one with fewer than ``min_literals`` tokens, or a null text, matches nothing. A null or
-    empty document is clean, and rows with a null or repeated id are each judged by their own text. Texts may be of any
-    length, other columns pass through unless an output replaces them, and an empty table stays empty.
+    A null or empty document is clean, and rows with a null or repeated id are each judged by their own text. Texts may
+    be of any length, other columns pass through unless an output replaces them, and an empty table stays empty.
     """
-    spark, key = corpus_session(docs.sparkSession), document_key(id_col, text_col)
-
-    def leaks_by_document() -> DataFrame:
-        tokens = docs.select(key, find_all(text_of(text_col), _TOKEN).alias("tokens"))
-        overlaps = _overlaps(_consistent_cells(_matching_windows(tokens, benchmark, window, min_literals)))
-        nearly_whole = (F.col("coverage") >= min_coverage) & (F.col("n_shared") >= min_literals)
-        leaked = overlaps.where((F.col("n_shared") >= min_shared) | nearly_whole)
-        leak = F.struct(F.col("item.id").alias("item_id"), "coverage", "n_shared", "reparameterised")
-        return leaked.groupBy("doc").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
-
-    return with_findings(
+    return with_rare_findings(
         docs,
-        key,
-        materialize_alone(spark, leaks_by_document),
+        document_key(id_col, text_col),
+        _leaks_by_document(docs, benchmark, evidence, id_col, text_col),
         lambda found: {"contaminated": found.isNotNull(), "leaks": F.coalesce(found["leaks"], F.array())},
     )
 
 
-def _lowered(tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.lower(token))
-
-
-def _is_anchored() -> Column:
-    """Most windows are settled by their first token. A lambda function here would end whole-stage code generation."""
-    starts_plainly = ~F.get("template", F.col("start")).isin(*PLACEHOLDERS)
-    return starts_plainly | (F.size(F.array_except(in_window("template"), F.lit(list(PLACEHOLDERS)))) > 0)
-
+def drop_contaminated(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    evidence: Evidence = Evidence(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows that ``find_contamination`` calls clean, with their columns unchanged."""
+    leaks = _leaks_by_document(docs, benchmark, evidence, id_col, text_col)
+    return without_keys(docs, document_key(id_col, text_col), leaks)
 
-def _window_hash() -> Column:
-    as_written = F.lower(F.array_join(in_window("tokens"), " "))
-    return F.when(_is_anchored(), F.xxhash64(in_window("template"))).otherwise(F.xxhash64(as_written)).alias("hash")
 
+def doubtful_items(benchmark: DataFrame) -> DataFrame:
+    """The ``item_id`` and ``n_tokens`` of the items that nearly any text would hold, having fewer than three tokens.
 
-def _item_windows(benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """The windows of each item's template, as written and as it reads when case tells no names."""
-    items = benchmark.select(document_key("item_id", "text").alias("item"), find_all(text_of("text"), _TOKEN))
-    items = items.toDF("item", "tokens").where(F.size("tokens") >= max(min_tokens, 1))
-    readings = F.array(template_of(F.col("tokens")), template_of(_lowered(F.col("tokens"))))
-    templates = items.withColumns({"template": F.explode(readings), "width": F.least(F.size("tokens"), F.lit(window))})
-    measured = templates.withColumn("reach", _reach(F.col("template"), F.col("width")))
-    windows = measured.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("tokens") - F.col("width"))))
-    return windows.select(
-        _window_hash(),
-        "item",
-        F.size("tokens").alias("length"),
-        F.when(_is_anchored(), F.col("reach")).alias("reach"),
-        F.col("start").alias("place"),
-        in_window("template").alias("kinds"),
-        _lowered(in_window("tokens")).alias("asked"),
-    ).distinct()
+    Such an item is found only in a document that consists of it, and one without a token nowhere.
+    """
+    counted = benchmark.select("item_id", F.size(tokens_of(text_of("text"))).alias("n_tokens"))
+    return counted.where(F.col("n_tokens") < HEAD_TOKENS)
 
 
-def _reach(template: Column, width: Column) -> Column:
-    """How many tokens of a template lie in an anchored window."""
+def _leaks_by_document(
+    docs: DataFrame, benchmark: DataFrame, evidence: Evidence, id_col: str, text_col: str
+) -> DataFrame:
+    def build() -> DataFrame:
+        index = index_benchmark(benchmark, evidence.window, evidence.max_owners)
+        texts = docs.select(document_key(id_col, text_col), text_of(text_col).alias("text"))
+        overlaps = _overlaps(_consistent_alignments(_matching_windows(texts, index), index))
+        has_literals = F.col("n_unchanged") >= F.least("length", F.lit(evidence.min_literals))
+        nearly_whole = (F.col("coverage") >= evidence.min_coverage) & has_literals
+        leaked = overlaps.where((F.col("n_shared") >= evidence.min_shared) | nearly_whole)
+        leak = F.struct(F.col("item.id").alias("item_id"), "coverage", "n_shared", "reparameterised")
+        merit = F.struct("coverage", ~F.col("reparameterised"), "n_shared")
+        best_readings = leaked.groupBy("doc", "item").agg(F.max_by(leak, merit).alias("leak"))
+        return best_readings.groupBy("doc").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
 
-    def near_an_anchor(_: Column, at: Column) -> Column:
-        first = F.greatest(at - width + 1, F.lit(0))
-        return F.exists(F.slice(template, first + 1, at + width - first), lambda kind: ~kind.isin(*PLACEHOLDERS))
+    return materialize_alone(corpus_session(docs.sparkSession), build)
 
-    return F.size(F.filter(template, near_an_anchor))
 
+def _matching_windows(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """The values ``found`` in each window of a ``doc`` that is the window of a ``family`` at some ``place``.
 
-def _matching_windows(tokens: DataFrame, benchmark: DataFrame, window: int, min_tokens: int) -> DataFrame:
-    """Join all document windows to the items' windows, which are broadcast if they are measured to be small."""
-    index, measures = materialize_measured(
-        _item_windows(benchmark, window, min_tokens),
-        widths=F.collect_set(F.size("kinds")),
-        n_bytes=F.sum(_BYTES_PER_WINDOW + 2 * F.octet_length(F.array_join("asked", ""))),
-    )
-    templates = tokens.withColumn("template", template_of(F.col("tokens")))
-    hashed = rolling_windows(templates, "template", measures["widths"]).select(
-        _window_hash(), "doc", "start", in_window("tokens").alias("found")
-    )
-    return hashed.join(F.broadcast(index) if (measures["n_bytes"] or 0) <= _BROADCAST_BYTES else index, "hash")
-
-
-def _consistent_cells(matches: DataFrame) -> DataFrame:
-    """The aligned tokens of all unchanged windows, and of changed ones whose alignment has consistent slots."""
-    matches = matches.withColumn("found", _lowered(F.col("found")))
-    cells = F.transform(
-        F.arrays_zip("kinds", "asked", "found"),
-        lambda cell, at: F.struct(
-            (F.col("place") + at).alias("place"),
-            cell["kinds"].alias("kind"),
-            cell["asked"].alias("asked"),
-            cell["found"].alias("found"),
-            (F.col("asked") == F.col("found")).alias("verbatim"),
-            "reach",
-        ),
-    )
+    A window leaves the row of its text before any shuffle. If the index is too large to broadcast, every width is tried
+    at every start, and a bitmap sifts the hashes first.
+    """
+    starts = F.explode(F.sequence(F.lit(0), F.size("template") - 1))
+    positions, is_small = readings(texts, distinct=True).withColumn("start", starts), fits_broadcast(index.windows)
+    if is_small:
+        positions = positions.withColumn("head", head_hash()).join(F.broadcast(index.heads), "head")
+    else:
+        [widths] = index.heads.select(F.explode("widths").alias("width")).agg(F.collect_set("width")).first()
+        positions = positions.withColumn("widths", F.lit(widths))
+    stands_alone = F.col("width") == F.size("template")
+    windows = positions.withColumn("width", F.explode("widths")).where((F.col("width") >= HEAD_TOKENS) | stands_alone)
+    hashed = windows.select(window_hash().alias("hash"), "doc", "start", in_window("values").alias("found"))
+    if is_small:
+        return hashed.join(F.broadcast(index.windows), "hash")
+    return split_by_keys(hashed, F.col("hash"), index.windows)[0].join(index.windows.hint("merge"), "hash")
+
+
+def _consistent_alignments(matches: DataFrame, index: BenchmarkIndex) -> DataFrame:
+    """For each offset at which the slots agree, the ``places`` of the item that it covers and those ``unchanged``."""
     offset = (F.col("start") - F.col("place")).alias("offset")
-    aligned = matches.select("doc", "item", "length", offset, F.explode(cells).alias("cell"))
-    alignments = aligned.groupBy("doc", "item", "length", "offset").agg(F.collect_set("cell").alias("cells"))
-
-    def determines(slots: Column, side: str) -> Column:
-        pairs = F.zip_with(slots["asked"], slots["found"], _pair)
-        return F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(slots[side]))
-
-    slots = F.filter("cells", lambda cell: cell["kind"].isin(*PLACEHOLDERS))
-    names = F.filter("cells", lambda cell: cell["kind"] == NAME)
-    consistent = determines(slots, "asked") & determines(names, "found")
-    trusted = F.when(consistent, F.col("cells")).otherwise(F.filter("cells", lambda cell: cell["verbatim"]))
-    return alignments.select("doc", "item", "length", F.inline(trusted))
-
-
-def _pair(asked: Column, found: Column) -> Column:
-    return F.concat_ws(" ", asked, found)
-
-
-def _overlaps(cells: DataFrame) -> DataFrame:
-    """How much of each item a document holds, over all alignments, so that an inserted word loses little."""
-    unchanged = F.col("asked") == F.col("found")
-    n_anchored = F.size(F.collect_set(F.when(F.col("reach").isNotNull(), F.col("place"))))
-    return cells.groupBy("doc", "item", "length").agg(
-        F.greatest(F.size(F.collect_set("place")) / F.col("length"), n_anchored / F.max("reach")).alias("coverage"),
-        F.size(F.collect_set(F.when(unchanged, F.col("place")))).alias("n_shared"),
-        F.bool_or(~unchanged).alias("reparameterised"),
+    tokens = matches.select("doc", "family", offset, "place", F.posexplode("found").alias("at", "found"))
+    cell = F.struct((F.col("place") + F.col("at")).alias("place"), "found")
+    alignments = tokens.groupBy("doc", "family", "offset").agg(F.collect_set(cell).alias("cells"))
+    cells = F.transform("cells", lambda cell: cell.withField("asked", F.get("asked", cell["place"])))
+    compared = alignments.join(broadcast_if_small(index.families), "family").withColumn("cells", cells)
+    unchanged = F.filter("cells", lambda cell: cell["asked"] == cell["found"])["place"]
+    compared = compared.withColumns({"places": F.col("cells.place"), "unchanged": unchanged})
+
+    def all_agree(slots: Column) -> Column:
+        return F.forall(slots, lambda first: F.forall(slots, lambda second: (first >= second) | agree(first, second)))
+
+    slots = F.filter("cells", lambda cell: cell["asked"].startswith(NAME) | cell["asked"].startswith(QUANTITY))
+    fillings = F.array_distinct(F.transform(slots, lambda slot: slot.dropFields("place")))
+    return compared.where((F.size("unchanged") == F.size("places")) | let(fillings, all_agree))
+
+
+def _overlaps(alignments: DataFrame) -> DataFrame:
+    """How much of each family a document holds, over all alignments, so that an inserted word loses little."""
+
+    def n_distinct(places: Column | str) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_set(places))))
+
+    sized = alignments.withColumns({"length": F.size("asked"), "n_own": F.size("own")})
+    return sized.groupBy("doc", "family", "item", "length", "n_own").agg(
+        (n_distinct(F.array_intersect("places", "own")) / F.col("n_own")).alias("coverage"),
+        n_distinct(F.array_intersect("unchanged", "own")).alias("n_shared"),
+        n_distinct("unchanged").alias("n_unchanged"),
+        (n_distinct("unchanged") < n_distinct("places")).alias("reparameterised"),
     )
