@@ -4,13 +4,13 @@ Each distinct entity of the corpus draws a surrogate from a keyed hash of its id
 the same one. A draw is checked against all real entities and all other surrogates, and repeated if it collides.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.columns import document_key, text_of, with_findings
-from patentloom.llm.pii_detection import GIVEN_NAME, GIVEN_NAMES, entity_pattern, kind_of
+from patentloom.llm.columns import document_key, find_all, let, text_of
+from patentloom.llm.person_names import GIVEN_NAMES, GivenNames, find_names, with_context
+from patentloom.llm.pii_detection import GIVEN_NAME, MENTION, SURNAME, find_mentions, kind_of
+from patentloom.llm.rare_findings import with_rare_findings
 from patentloom.llm.settings import corpus_session
 from patentloom.llm.surrogates import draw, identity_of, other_given_name, written_like
 from patentloom.persistence.scratch import GrowingTable, materialize, materialize_alone, materialize_counted
@@ -21,62 +21,87 @@ _MAX_DRAWS = 200
 def pseudonymise(
     docs: DataFrame,
     key: bytes,
-    given_names: Mapping[object, Sequence[str]] = GIVEN_NAMES,
+    given_names: GivenNames = GIVEN_NAMES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Replace the entities in each whole text, and list the ``kind`` and ``surrogate`` of each as ``entities``.
 
     Entities are names, email addresses, phone, card, account and national id numbers, network addresses and secrets.
-    Over the whole corpus, the same entity gets the same surrogate and different ones get different surrogates. A
-    given name becomes another of its group in ``given_names``; no other surrogate is a real entity of the corpus.
+    Over the whole corpus, the same entity gets the same surrogate and different ones get different surrogates. A given
+    name keeps its script and its gender where that is known. One of ``given_names`` becomes another of its group, and
+    an initial another letter; no other surrogate is a real entity of the corpus.
 
     Whoever knows ``key`` can test guesses about the originals, and Spark's plans and event logs reveal it. A text
     without entities is unchanged, a null text stays null, and rows with a null or repeated id are each rewritten by
     their own text. Texts may be of any length, other columns pass through unless an output replaces them, and an empty
     table stays empty.
     """
-    spark, doc = corpus_session(docs.sparkSession), document_key(id_col, text_col)
-    known_names = [name for names in given_names.values() for name in names]
-    pattern = entity_pattern(text_of(text_col), known_names)
+    spark, doc, text = corpus_session(docs.sparkSession), document_key(id_col, text_col), text_of(text_col)
 
     def entities_by_document() -> DataFrame:
-        found = F.posexplode(F.regexp_extract_all(text_of(text_col), pattern, 0)).alias("at", "mention")
-        typed = docs.select(doc, found).withColumn("kind", kind_of(F.col("mention"), known_names))
-        mentions = materialize(typed.withColumn("identity", identity_of(F.col("kind"), F.col("mention"))))
-        surrogates = assign_surrogates(mentions.select("kind", "identity").distinct(), key, given_names)
+        mentions = _typed_mentions(docs.select(doc, text.alias("text")), given_names)
+        surrogates = assign_surrogates(mentions.select("kind", "identity", "gender").distinct(), key, given_names)
         written = written_like(F.col("kind"), F.col("mention"), F.col("surrogate")).alias("surrogate")
         placed = mentions.join(surrogates, ["kind", "identity"]).withColumn("entity", F.struct("kind", written))
         in_order = F.sort_array(F.collect_set(F.struct("at", "entity")))
-        return placed.groupBy("doc").agg(in_order["entity"].alias("entities"))
+        return placed.groupBy("doc").agg(in_order["at"].alias("places"), in_order["entity"].alias("entities"))
 
     def rewritten(found: Column) -> dict[str, Column]:
-        between = F.split(text_of(text_col), pattern)
-        spliced = F.zip_with(between, found["entities"]["surrogate"], lambda plain, new: F.concat_ws("", plain, new))
+        surrogates = _scattered(found["entities"]["surrogate"], found["places"])
+        mentions = F.zip_with(surrogates, find_all(text, MENTION), lambda new, old: F.coalesce(new, old))
+        spliced = F.zip_with(F.split(text, MENTION), mentions, lambda plain, mention: F.concat_ws("", plain, mention))
         return {
             text_col: F.when(found.isNull(), F.col(text_col)).otherwise(F.array_join(spliced, "")),
             "entities": F.coalesce(found["entities"], F.array()),
         }
 
-    return with_findings(docs, doc, materialize_alone(spark, entities_by_document), rewritten)
+    return with_rare_findings(docs, doc, materialize_alone(spark, entities_by_document), rewritten)
 
 
-def assign_surrogates(entities: DataFrame, key: bytes, given_names: Mapping[object, Sequence[str]]) -> DataFrame:
-    """Give each distinct ``kind`` and ``identity`` a ``surrogate`` of its own.
+def assign_surrogates(entities: DataFrame, key: bytes, given_names: GivenNames) -> DataFrame:
+    """Give each distinct ``kind`` and ``identity``, which has one ``gender`` or none, a ``surrogate`` of its own.
 
     Of the entities that draw the same free value, the smallest gets it and the others draw again. A crowded format is
     widened after a few draws. IPv4 addresses cannot grow longer, so a corpus with about half of them all is an error.
     """
-    kind, identity = F.col("kind"), F.col("identity")
-    entities, n_waiting = materialize_counted(entities)
-    names = entities.where(kind == GIVEN_NAME).withColumn("surrogate", other_given_name(key, identity, given_names))
-    assigned, waiting = GrowingTable(names), entities.where(kind != GIVEN_NAME)
+    kind, identity, value = F.col("kind"), F.col("identity"), ["space", "surrogate"]
+    # Given names and surnames look alike, so they must not share a value either.
+    space = F.when(kind == GIVEN_NAME, SURNAME).otherwise(kind)
+    listed = F.when(kind == GIVEN_NAME, other_given_name(key, identity, given_names))
+    entities = materialize(entities.withColumns({"space": space, "surrogate": listed}))
+    assigned = GrowingTable(entities.dropna(subset="surrogate").select(*value, kind, identity))
+    waiting, n_waiting = materialize_counted(entities.where("surrogate IS NULL"))
+    candidate = draw(key, kind, identity, F.col("gender"), F.col("attempt"), given_names)
     for attempt in range(_MAX_DRAWS):
         if not n_waiting:
-            return assigned.whole()
-        taken = entities.select("kind", identity.alias("surrogate")).union(assigned.whole().select("kind", "surrogate"))
-        drawn = materialize(waiting.withColumn("surrogate", draw(key, kind, identity, F.lit(attempt))))
-        free = drawn.join(taken, ["kind", "surrogate"], "left_anti")
-        assigned.append(free.groupBy("kind", "surrogate").agg(F.min("identity").alias("identity")))
+            return assigned.whole().drop("space")
+        taken = entities.select("space", identity.alias("surrogate")).union(assigned.whole().select(*value))
+        drawn = materialize(waiting.withColumn("attempt", F.lit(attempt)).withColumn("surrogate", candidate))
+        winners = drawn.join(taken, value, "left_anti").groupBy(*value).agg(F.min(F.struct(kind, identity)).alias("to"))
+        assigned.append(winners.select(*value, "to.*"))
         waiting, n_waiting = materialize_counted(waiting.join(assigned.newest(), ["kind", "identity"], "left_anti"))
     raise ValueError(f"no free surrogate was found for {n_waiting} entities")
+
+
+def _typed_mentions(texts: DataFrame, given_names: GivenNames) -> DataFrame:
+    """Each ``mention`` that is to be replaced, with its place, ``kind``, ``gender`` and ``identity``."""
+    found = materialize(with_context(find_mentions(texts), given_names))
+    names = find_names(found.where("word != ''"), texts, given_names).withColumnRenamed("word", "mention")
+    entity = F.col("entity")
+    others = found.where(entity != "").select("doc", "at", entity.alias("mention"), kind_of(entity).alias("kind"))
+    mentions = names.unionByName(others, allowMissingColumns=True)
+    return materialize(mentions.withColumn("identity", identity_of(F.col("kind"), F.col("mention"))))
+
+
+def _scattered(values: Column, places: Column) -> Column:
+    """An array that has the values at their rising places, and nulls in between."""
+
+    def spread_out(bound: Column) -> Column:
+        def after_gap(value: Column, at: Column) -> Column:
+            n_skipped = F.get(bound, at) - F.coalesce(F.get(bound, at - 1), F.lit(-1)) - 1
+            return F.array_append(F.array_repeat(F.lit(None).cast("string"), n_skipped), value)
+
+        return F.flatten(F.transform(values, after_gap))
+
+    return let(places, spread_out)

@@ -1,84 +1,92 @@
-"""Patterns that find personal data and secrets in a text."""
+"""Patterns that find personal data and secrets in a text, and the capitalised words that could be names.
 
-from collections.abc import Iterable
+Every pattern runs to the end of its entity, however long that is, and takes linear time.
+"""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patentloom.llm.columns import find_all, let
+from patentloom.llm.columns import UNSPACED
 
 EMAIL, IP, DEVICE, CARD, IBAN, NATIONAL_ID, PHONE = "email", "ip", "device", "card", "iban", "national_id", "phone"
 SECRET, GIVEN_NAME, SURNAME = "secret", "given_name", "surname"
 
-#: Common given names, by script and by the gender that they conventionally mark.
-GIVEN_NAMES = {
-    ("latin", "female"): """Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Isabel Jane
-        Jennifer Julia Laura Linda Lisa Lucia Maria Marie Mary Olivia Priya Sabine Sarah Sofia Sophie Susan""".split(),
-    ("latin", "male"): """Ahmed Antonio Bob Carlos Charles Daniel David George Hans Jacques James John Jose Joseph Juan
-        Klaus Louis Luis Michael Miguel Mohammed Paul Peter Pierre Richard Robert Stefan Thomas William""".split(),
-    ("cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
-    ("greek", "female"): "Αγγελική Βασιλική Ελένη Κατερίνα Μαρία Σοφία".split(),
-    ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος".split(),
-}
-#: Titles after which capitalised words are a name.
-TITLES = "Mr Mrs Ms Mx Miss Dr Prof Herr Frau Mme Mlle Sr Sra".split()
 #: Names of settings whose value is a secret, and the prefixes of well-known access keys.
-SECRET_SETTINGS = "token secret password passwd apikey api_key api-key access_key secret_key private_key".split()
+PASSWORD_SETTINGS = "password passwd passphrase pwd".split()
+SECRET_SETTINGS = [*PASSWORD_SETTINGS, *"token secret apikey api_key api-key access_key secret_key private_key".split()]
 KEY_PREFIX = r"AKIA|ASIA|AIza|gh[opsu]_|sk-|sk_live_|xox[abps]-"
+#: The lines around a private key in PEM format.
+KEY_BEGIN, KEY_END = (rf"-----{edge} [A-Z ]{{0,20}}PRIVATE KEY(?: BLOCK)?-----" for edge in ("BEGIN", "END"))
 
-_START, _END = r"(?<![\p{L}\p{M}\p{N}_])", r"(?![\p{L}\p{M}\p{N}_])"
+#: Scripts that attach their words to whatever they quote. A change to one of them ends an entity.
+_ATTACHING = rf"{UNSPACED}\uac00-\ud7af"
+_LETTER = rf"[a-zA-Z[\p{{L}}\p{{M}}&&[^{_ATTACHING}]]]"
+_IN_WORD = rf"[\w{_LETTER}]"
+_START, _END = rf"(?<!{_IN_WORD})", rf"(?!{_IN_WORD})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = r"\p{XDigit}{1,4}"
-_NAME_PART = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
+_CAPITALISED = rf"\p{{Lu}}(?:['’]\p{{Lu}}(?=\p{{L}}{{2}}))?{_LETTER}*+"
+_ATTACHED_WORD = rf"(?<![{_ATTACHING}])[{_ATTACHING}]++"
 
 #: What each kind looks like on its own. The first that fits counts.
 _SHAPES = {
-    EMAIL: r"[\p{L}\p{N}_][\p{L}\p{M}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,10}\p{L}{2,24}",
+    EMAIL: (
+        rf"(?:(?<!{_IN_WORD}[.%+-]){_IN_WORD}[{_IN_WORD}.%+-]*+|{_ATTACHED_WORD})"
+        rf"@(?:[\p{{L}}\p{{N}}-]++\.){{1,126}}(?:{_LETTER}{{2,}}+|{_ATTACHED_WORD})"
+    ),
     IBAN: r"[A-Z]{2}\d{2}(?=[ A-Z]{0,6}\d)(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?",
     DEVICE: rf"(?={_HEX}:)(?=[A-Fa-f:]{{0,38}}\d)(?:{_HEX}(?::{_HEX}){{5,7}}|(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})",
-    SECRET: rf"(?:{KEY_PREFIX})(?=[\w-]{{0,40}}[A-Z\d])[\w-]{{16,}}+",
+    SECRET: (
+        rf"(?:{KEY_PREFIX})(?=[a-z_-]*+[A-Z\d])[\w-]{{16,}}+"
+        rf"|{KEY_BEGIN}(?=\W*+(?!END )\w)(?:(?:[^-]++|-(?!----))++{KEY_END}|(?:\s++[\w+/=]++(?! ))++)"
+    ),
 }
 _NUMERIC_SHAPES = {
     IP: rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     CARD: r"(?<!\d\.)(?:\d{15,16}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     NATIONAL_ID: r"\d{3}-\d{2}-\d{4}",
     PHONE: (
-        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}"
+        r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+(?=(?:[ .()-]{0,2}\d){8})\d{1,3}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){5,12}"
     ),
 }
-#: The cheap test for an assignment just before comes first, as the test for the setting's name is slow.
+
+
+def _after(settings: list[str], assignment: str) -> str:
+    return rf"""(?<=(?i:{"|".join(settings)})["']?{assignment})"""
+
+
+#: A quoted value runs to its closing quote. A bare one runs to white space, less the punctuation of a sentence. It is
+#: a secret if it has a digit, follows an equals sign directly, or is a password and no phrase. The cheap test for an
+#: assignment comes first, as the test for the setting's name is slow.
 _ASSIGNED_SECRET = (
-    r"""(?<=[=:"']|[=:] )"""
-    rf"""(?<=(?i:{"|".join(SECRET_SETTINGS)})["']? {{0,2}}[=:] {{0,2}}["']?)"""
-    r"""(?:(?<=["'])(?=[^\s"']{0,40}\p{Alnum})[^\s"']{6,}+|(?=[^\s\d]{0,40}\d)[\w+/-]{8,}+)"""
+    rf"""(?<=[=:"']|[=:] ){_after(SECRET_SETTINGS, """ {0,2}[=:] {0,2}["']?""")}(?=[^\s"'\w]*+\w)"""
+    r"""(?:(?<=")[^"\n]++(?=")|(?<=')[^'\n]++(?=')"""
+    rf"""|(?:(?=[^\s\d]*+\d)|(?<=\w=)(?!=)|{_after(PASSWORD_SETTINGS, " {0,2}[=:] {0,2}")}(?!\w++ ++\w))"""
+    r"""\S*[^\s.,;:)\]}"'])"""
 )
-_ENTITY = "|".join([*_SHAPES.values(), rf"(?=[\d+(])(?:{'|'.join(_NUMERIC_SHAPES.values())})", _ASSIGNED_SECRET])
+_ENTITY = "|".join([_ASSIGNED_SECRET, *_SHAPES.values(), rf"(?=[\d+(])(?:{'|'.join(_NUMERIC_SHAPES.values())})"])
+
+#: A *mention* is an entity of a fixed format, which is the first group, or else a capitalised word, the second.
+MENTION = rf"{_START}(?:({_ENTITY})|({_CAPITALISED})){_END}"
 
 
-def entity_pattern(text: Column, given_names: Iterable[str]) -> Column:
-    """The pattern that matches every entity of this text.
+def find_mentions(texts: DataFrame) -> DataFrame:
+    """Replace ``text`` by its mentions, each numbered ``at`` its place among them, as an ``entity`` or as a ``word``.
 
-    A name is a known given name or a title, followed by capitalised words. Each part of such a name is then an
-    entity wherever the text has it, so that a later "Smith" is found with the earlier "Mary Smith".
+    The other of the two is empty. Each comes with the text ``before`` and ``after`` it, up to the next mention, and
+    with the ``previous`` and the ``next`` mention if those are words.
     """
-    titles = "|".join(TITLES)
-    lead = rf"(?:(?:{titles})\.?|{'|'.join(rf'\Q{name}\E' for name in given_names) or '(?!)'})"
-    names = find_all(text, rf"(?=\p{{Lu}}\p{{L}}{{1,40}}+\.? \p{{Lu}}){_START}{lead}(?:[ -]{_NAME_PART}){{1,3}}")
-    parts = F.array_except(find_all(F.array_join(names, " "), _NAME_PART), F.lit(TITLES))
-    return let(
-        parts,
-        lambda found: F.concat(
-            F.lit(f"{_START}(?:{_ENTITY}"),
-            F.when(F.size(found) > 0, F.format_string(r"|(?=\p{Lu})(?:%s)", F.array_join(found, "|"))).otherwise(""),
-            F.lit(f"){_END}"),
-        ),
-    )
-
-
-def kind_of(mention: Column, given_names: Iterable[str]) -> Column:
-    """The kind of something that ``entity_pattern`` matched."""
-    shapes = [F.when(mention.rlike(f"^(?:{shape})$"), kind) for kind, shape in (_SHAPES | _NUMERIC_SHAPES).items()]
-    name = F.when(mention.isin(*given_names), GIVEN_NAME).when(mention.rlike(f"^{_NAME_PART}$"), SURNAME)
-    return F.coalesce(*shapes, name, F.lit(SECRET))
+    # To the patterns, one control character is like the other, which leaves the first free to mark the cuts.
+    cut = F.regexp_replace(F.replace("text", F.lit("\x00"), F.lit("\x01")), MENTION, "\x00$1\x00$2\x00")
+    pieces = texts.withColumn("pieces", F.split(cut, "\x00"))
+    last = F.expr("size(pieces) div 3 - 1").cast("int")
+    mentions = pieces.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
+    steps = {"previous": -1, "before": 0, "entity": 1, "word": 2, "after": 3, "next": 5}
+    around = [F.get("pieces", 3 * F.col("at") + step).alias(name) for name, step in steps.items()]
+    return mentions.select(*texts.drop("text").columns, "at", *around)
+
+
+def kind_of(entity: Column) -> Column:
+    shapes = [F.when(entity.rlike(rf"\A(?:{shape})\z"), kind) for kind, shape in (_SHAPES | _NUMERIC_SHAPES).items()]
+    return F.coalesce(*shapes, F.lit(SECRET))

@@ -6,28 +6,53 @@ of a surname, and the punctuation of a number. The rest is the entity's *identit
 
 import hashlib
 import hmac
-from collections.abc import Mapping, Sequence
-from string import digits
+from collections.abc import Iterable, Mapping
+from string import ascii_lowercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from patentloom.llm.columns import find_all, let
-from patentloom.llm.pii_detection import CARD, DEVICE, EMAIL, IBAN, IP, KEY_PREFIX, NATIONAL_ID, PHONE, SECRET, SURNAME
+from patentloom.llm.person_names import FEMALE, MALE, GivenNames
+from patentloom.llm.pii_detection import (
+    CARD,
+    DEVICE,
+    EMAIL,
+    GIVEN_NAME,
+    IBAN,
+    IP,
+    KEY_BEGIN,
+    KEY_END,
+    KEY_PREFIX,
+    NATIONAL_ID,
+    PHONE,
+    SECRET,
+    SURNAME,
+)
 
 #: Endings of Slavic and Greek surnames that mark gender.
 _GENDERED_ENDINGS = "ova eva ska ov ev ski ова ева ина ая ов ев ин ий ου ος ης ας".split()
+#: What a coined given name ends in, by script and gender.
+_GIVEN_ENDINGS = {
+    ("latin", FEMALE): "a",
+    ("latin", MALE): "o",
+    ("cyrillic", FEMALE): "а",
+    ("cyrillic", MALE): "ий",
+    ("greek", FEMALE): "α",
+    ("greek", MALE): "ος",
+}
+_INITIALS = ascii_lowercase, "абвгдежзиклмнопрстуфхэюя", "αβγδεζηθικλμνξοπρστυφχψω"
 
 #: By kind, a pattern whose three groups are the head that stays, the core, and the tail that stays.
 _PARTS = {
     EMAIL: r"^()(.*)(\.\p{L}+)$",
     PHONE: r"^(\+\d{1,3}(?=\D)|\+\d|)(.*)()$",
-    SECRET: rf"^({KEY_PREFIX}|)(.*)()$",
+    SECRET: rf"\A((?:{KEY_BEGIN}|{KEY_PREFIX})(?=\W*+\w)|)(.*?)({KEY_END}|)\z",
     SURNAME: rf"^()(.{{2,}}?)({'|'.join(_GENDERED_ENDINGS)}|)$",
 }
 #: Kinds whose identity ignores punctuation, and kinds whose identity ignores case.
 _PUNCTUATED = (CARD, IBAN, NATIONAL_ID, PHONE)
-_CASELESS = (DEVICE, EMAIL, SURNAME)
+_CASELESS = (DEVICE, EMAIL, GIVEN_NAME, SURNAME)
 
 #: A character is redrawn from the alphabet of the first class that has it. Words keep their script and stay
 #: pronounceable, and hexadecimal codes stay hexadecimal.
@@ -38,6 +63,7 @@ _WORD_ALPHABETS = {
     r"\p{IsCyrillic}": "бвгдзклмнпрстф",
     "[αεηιουωάέήίόύώ]": "αεηιο",
     r"\p{IsGreek}": "βγδκλμνπρστφχ",
+    r"\p{IsHan}": "山川林海天星云月明华文安",
     r"\p{L}": "bcdfghjklmnprstvwz",
 }
 _CODE_ALPHABETS = {
@@ -47,8 +73,10 @@ _CODE_ALPHABETS = {
     r"\p{Lu}": "GHIJKLMNOPQRSTUVWXYZ",
     r"\p{L}": "ghijklmnopqrstuvwxyz",
 }
-#: After each so many collisions a format counts as used up, and the surrogate may be a digit longer.
+#: After each so many collisions a format counts as used up, and the surrogate may be a character longer.
 _ATTEMPTS_PER_FORMAT = 8
+#: A given name tries so many listed names of its script and gender before one is coined for it.
+_ATTEMPTS_FROM_LIST = 3
 
 
 def keyed_hash(key: bytes, message: Column) -> Column:
@@ -79,38 +107,65 @@ def written_like(kind: Column, mention: Column, surrogate: Column) -> Column:
 
     poured = F.array_join(F.aggregate(_characters(core), F.array(F.lit(""), surrogate), pour), "")
     recased = F.array_join(F.zip_with(_characters(surrogate), _characters(core), recase), "")
-    written = F.when(kind.isin(*_PUNCTUATED), poured).when(kind.isin(*_CASELESS), recased).otherwise(surrogate)
+    written = (
+        F.when(kind.isin(*_PUNCTUATED), poured)
+        .when(kind.isin(GIVEN_NAME, SURNAME) & (core == F.upper(core)), F.upper(surrogate))
+        .when(kind.isin(*_CASELESS), recased)
+        .otherwise(surrogate)
+    )
     return F.concat(_part(kind, mention, 1), written, _part(kind, mention, 3))
 
 
-def other_given_name(key: bytes, name: Column, given_names: Mapping[object, Sequence[str]]) -> Column:
-    """The next name of the same script and gender in a keyed cycle, so that no two names get the same one."""
+def other_given_name(key: bytes, name: Column, given_names: GivenNames) -> Column:
+    """The next listed name of the same script and gender, or the next initial, in a keyed cycle. Else null."""
     successors = {}
-    for names in given_names.values():
-        cycle = sorted(set(names), key=lambda given: hmac.digest(key, given.encode(), "sha256"))
+    for names in [*_INITIALS, *given_names.values()]:
+        unclaimed = {name.lower() for name in names} - successors.keys()
+        cycle = sorted(unclaimed, key=lambda given: hmac.digest(key, given.encode(), "sha256"))
         successors |= zip(cycle, cycle[1:] + cycle[:1])
-    lookup = F.map_from_arrays(F.lit(list(successors)), F.lit(list(successors.values())))
-    return F.try_element_at(lookup.cast("map<string, string>"), name)
+    return F.nullif(F.try_element_at(F.map_from_arrays(_words(successors), _words(successors.values())), name), name)
 
 
-def draw(key: bytes, kind: Column, identity: Column, attempt: Column) -> Column:
+def draw(
+    key: bytes, kind: Column, identity: Column, gender: Column, attempt: Column, given_names: GivenNames
+) -> Column:
     """A candidate surrogate in the identity's format. Card numbers and IBANs keep their check sums."""
 
     def from_seed(seed: Column) -> Column:
         n_extra = F.floor(attempt / _ATTEMPTS_PER_FORMAT).cast("int")
-        pattern = F.concat(identity, F.repeat(F.lit("0"), n_extra))
-        code = _redrawn(pattern, seed, _CODE_ALPHABETS)
+        filler = F.when(kind.isin(GIVEN_NAME, SURNAME), identity).otherwise("0")
+        pattern = F.concat(identity, F.left(F.repeat(filler, n_extra), n_extra))
+        code, word = (_redrawn(pattern, seed, alphabets) for alphabets in (_CODE_ALPHABETS, _WORD_ALPHABETS))
         return (
             F.when(kind == IP, _address(identity, seed, n_extra == 0))
             .when(kind == CARD, let(code, lambda drawn: _card_number(identity, drawn)))
             .when(kind == IBAN, let(code, lambda drawn: _iban(identity, drawn)))
-            .when(kind.isin(EMAIL, SURNAME), _redrawn(pattern, seed, _WORD_ALPHABETS))
+            .when(kind == GIVEN_NAME, let(word, lambda drawn: _given_name(drawn, gender, seed, attempt, given_names)))
+            .when(kind.isin(EMAIL, SURNAME), word)
             .otherwise(code)
         )
 
     return let(keyed_hash(key, F.concat_ws(" ", kind, attempt, identity)), from_seed)
 
 
+def _words(words: Iterable[str]) -> Column:
+    return F.split(F.lit("\n".join(words)), "\n")
+
+
+def _given_name(coined: Column, gender: Column, seed: Column, attempt: Column, given_names: GivenNames) -> Column:
+    def belongs_to(script: str, own_gender: str) -> Column:
+        return (gender == own_gender) & coined.rlike(rf"\A\p{{Is{script}}}")
+
+    listed = [
+        F.when(belongs_to(*group), F.lower(F.get(_words(names), _below(len(names), seed, F.lit(-1)))))
+        for group, names in given_names.items()
+        if names
+    ]
+    stem = F.regexp_replace(coined, r"(?<=..)[aeiouаеиоуαεηιο]+\z", "")
+    ended = [F.when(belongs_to(*group), F.concat(stem, F.lit(ending))) for group, ending in _GIVEN_ENDINGS.items()]
+    return F.coalesce(*[F.when(attempt < _ATTEMPTS_FROM_LIST, name) for name in listed], *ended, coined)
+
+
 def _part(kind: Column, mention: Column, group: int) -> Column:
     parts = [F.when(kind == name, F.regexp_extract(mention, f"(?s){parts}", group)) for name, parts in _PARTS.items()]
     return F.coalesce(*parts, mention if group == 2 else F.lit(""))
