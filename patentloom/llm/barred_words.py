@@ -1,8 +1,8 @@
-"""Words to which the target model of the quality classifier gives no probability at all.
+"""Words that veto a document, whatever its importance weight.
 
 Smoothing and scaling by length keep importance weights steady, but they also let a few insults vanish in a long and
 otherwise good text. So the words that tell toxic examples from harmless ones are exempt from both: a text with one of
-them cannot come from the target. Words are compared by 64-bit hashes, without case and surrounding punctuation.
+them is not kept. Words are compared by 64-bit hashes, without case and surrounding punctuation.
 """
 
 from collections.abc import Iterator
@@ -30,6 +30,8 @@ _MIN_ODDS = 4
 _MIN_LIFT = 30
 #: Near copies would make all their rare words suspect, so texts this similar are one family and one example.
 _FAMILY = Similarity(shingle_words=2)
+#: The words travel with every task, which bounds their number. So many mean that the labels do not mark abuse.
+_MAX_WORDS = 1 << 20
 
 
 def fit_barred_words(toxic: DataFrame, harmless: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -49,6 +51,9 @@ def fit_barred_words(toxic: DataFrame, harmless: DataFrame, text_col: str = "tex
         counts = uses.groupBy("word").count().join(_document_counts(harmless, text_col).hint("merge"), "word", "left")
         min_odds = max(_MIN_ODDS, _MIN_LIFT * measures["n_families"] / (harmless.count() + 1))
         barred = counts.where(F.col("count") >= min_odds * (F.zeroifnull("n_documents") + 1)).select("word")
+        barred, n_words = materialize_counted(barred)
+        if n_words > _MAX_WORDS:
+            raise ValueError(f"{n_words} words mark the toxic examples; fit on fewer examples, or check their labels")
         return np.sort(barred.toArrow()["word"].to_numpy())
 
 

@@ -2,14 +2,16 @@
 
 Two bag-of-n-grams models are estimated over hashed words and word pairs: one of good *target* documents, one of the
 whole *raw* corpus. A document's weight is the ratio of its likelihoods. Adding Gumbel noise to the log-weights and
-keeping the top k draws k documents without replacement, in proportion to their weights. The target model rules out
-the words that mark toxic examples, so a document with one of those takes no part in the draw.
+keeping the top k draws k documents without replacement, in proportion to their weights. Apart from the draw, the words
+that mark toxic examples veto a document.
 
-Copies of a text count once, in the models and in the draw, and share its verdict.
+In the models a family of exact or near copies counts once. In the draw exact copies do, and share their verdict.
 """
 
 import math
-from collections.abc import Callable, Iterator
+import warnings
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +20,11 @@ from pyspark.sql import functions as F
 
 from patentloom.llm.barred_words import NO_WORDS, fit_barred_words, is_barred
 from patentloom.llm.batches import by_owner, hash_words, split_words, window_hashes, word_hashes
-from patentloom.llm.columns import text_of, with_outputs
+from patentloom.llm.columns import text_of, with_findings
+from patentloom.llm.rare_findings import with_rare_findings, without_keys
 from patentloom.llm.settings import corpus_session
-from patentloom.operators.ordering import number_rows
+from patentloom.llm.text_families import family_traits, reduced_shares
+from patentloom.operators.joins import union_all
 from patentloom.persistence.scratch import materialize, materialize_measured, scratch_scope
 
 _BUCKET_BITS = 16
@@ -28,46 +32,136 @@ _N_BUCKETS = 1 << _BUCKET_BITS
 #: Log-ratios are whole multiples of this, so that their sums are exact and a recomputed weight is the same weight.
 _RESOLUTION = 2.0**-20
 _PASSAGE_NGRAMS = 256
-#: Texts that may have copies are picked out by so many bits of their hash, which bounds what is broadcast.
-_SLOT_BITS = 22
+_HISTOGRAM_BINS = 1 << 14
 
 
-def select_like_labelled(
+class NoCutWarning(UserWarning):
+    """The labels do not say which weights are too low, so no text will be rejected for its weight."""
+
+
+@dataclass(frozen=True, eq=False)
+class QualityModel:
+    #: For each n-gram bucket, the log of its probability in the target over that in the raw corpus.
+    log_ratios: np.ndarray
+    #: The log-weight that best parts good examples from junk, or minus infinity if there is none.
+    cut: float
+    #: The sorted hashes of the words that veto a document.
+    barred: np.ndarray
+
+
+def fit_quality_model(
     docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``resample`` towards the documents that ``labels`` gives a ``quality`` of 1 and does not call ``toxic``.
+) -> QualityModel:
+    """Learn from a corpus and the ``quality`` and ``toxic`` labels of some of its ids. The model fits any table.
 
-    The target model is fitted on at most ``max_examples`` of them, those whose ids hash lowest; the raw model covers
-    all documents. The words that the target bars are learned from as many toxic and as many harmless examples. As
-    many texts are drawn as have a weight that clears the cut which best parts the labelled good texts from the labelled
-    junk, so the number follows what ``docs`` holds. Null labels are ignored. Unless ``docs`` has labelled texts of both
-    kinds there is no cut, and every document that has a word and no barred one is kept.
+    The examples are at most ``max_examples`` each of the toxic, the good and the other labelled ids, those that hash
+    lowest. The raw model covers all documents. Null labels say nothing, and of contradicting ones the higher counts.
+    Unless the corpus has good and junk examples that a cut can part, a ``NoCutWarning`` says so.
     """
+    with scratch_scope(corpus_session(docs.sparkSession)):
+        text, verdicts = text_of(text_col), F.broadcast(_sampled_labels(labels, max_examples, id_col))
+        labelled = docs.select(F.col(id_col).alias("id"), text.alias("text")).join(verdicts, "id", "left")
+        example_text = F.when(F.coalesce("quality", "toxic").isNotNull(), F.col("text")).alias("text")
+        traits = materialize(labelled.select(*family_traits(F.col("text")), "quality", "toxic", example_text))
 
-    def examples(labelled: DataFrame) -> DataFrame:
-        ids = materialize(labelled.select(id_col).distinct().orderBy(F.xxhash64(id_col)).limit(max_examples))
-        return docs.join(F.broadcast(ids), id_col, "left_semi")
+        not_toxic = traits.where(~F.col("toxic").eqNullSafe(1))
+        good, junk = (_with_shares(own, own) for own in map(not_toxic.where, ["quality = 1", "quality = 0"]))
+        in_target, in_raw = _ngram_counts(good), _ngram_counts(_with_shares(docs.select(text.alias("text")), traits))
+        cut = _calibrated_cut(good, junk, in_target, in_raw)
+        barred = fit_barred_words(traits.where("toxic = 1"), traits.where("toxic = 0"))
+    if cut == -math.inf:
+        warnings.warn("no cut parts labelled good texts from junk, so every text with a word is drawn", NoCutWarning, 2)
+    return QualityModel(_log_ratios(in_target, in_raw), cut, barred)
 
-    is_good, not_toxic = F.col("quality") == 1, labels.where(~F.col("toxic").eqNullSafe(1))
-    with scratch_scope(docs.sparkSession):
-        target = examples(not_toxic.where(is_good))
-        in_target, in_raw = _ngram_counts(target, text_col), _ngram_counts(docs, text_col)
-        barred = fit_barred_words(examples(labels.where("toxic = 1")), examples(labels.where("toxic = 0")), text_col)
-        verdicts = not_toxic.select(F.col(id_col).alias("id"), is_good.alias("good")).dropna().distinct()
-        held_out = _held_out_weights(target, in_target, in_raw, text_col)
 
-        def n_above_cut(weights: DataFrame) -> Column:
-            return F.count_if(F.col("log_weight") >= _calibrated_cut(weights, verdicts, held_out))
+def select_by_model(docs: DataFrame, model: QualityModel, seed: int = 0, text_col: str = "text") -> DataFrame:
+    """Like ``resample``, but draw as many texts as have a weight that clears the model's cut. Ids play no part."""
+    return _with_verdicts(docs, _verdicts_by_cut(docs, model, seed, text_col), text_col)
 
-        return _draw(docs, _log_ratios(in_target, in_raw), barred, n_above_cut, 0, id_col, text_col)
+
+def drop_rejected(docs: DataFrame, model: QualityModel, seed: int = 0, text_col: str = "text") -> DataFrame:
+    """The rows that ``select_by_model`` keeps, with their columns unchanged."""
+    rejected = _verdicts_by_cut(docs, model, seed, text_col).where("NOT kept")
+    return without_keys(docs, F.xxhash64(text_of(text_col)), rejected)
+
+
+def select_like_labelled(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 200_000, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``select_by_model`` with the model of these very documents. Their texts are scanned four times in all."""
+    return select_by_model(docs, fit_quality_model(docs, labels, max_examples, id_col, text_col), text_col=text_col)
+
+
+def resample(
+    docs: DataFrame,
+    log_ratios: np.ndarray,
+    share: float,
+    seed: int = 0,
+    text_col: str = "text",
+    barred: np.ndarray = NO_WORDS,
+) -> DataFrame:
+    """Add each text's ``log_weight``, its ``n_barred`` words, whether it is ``drawn``, and ``kept`` if also not barred.
+
+    Of the distinct texts that have words, ``share`` are drawn. The noise is a hash of the seed and text: a rerun draws
+    the same documents, and copies tie and are kept or rejected together. A null or wordless text has a null weight and
+    is never drawn. Texts may be of any length, other columns pass through unless an output replaces them, and an empty
+    table stays empty.
+    """
+    if not 0 <= share <= 1:
+        raise ValueError("share must be from 0 to 1")
+    k = F.bround(F.count("log_weight") * share)
+    return _with_verdicts(docs, _verdicts(docs, log_ratios, barred, k, seed, text_col), text_col)
 
 
 def fit_log_ratios(target: DataFrame, raw: DataFrame, text_col: str = "text") -> np.ndarray:
-    """For each n-gram bucket, the log of its probability in ``target`` over that in ``raw``, from their distinct texts.
+    """For each n-gram bucket, the log of its probability in ``target`` over that in ``raw``.
 
     Both models are smoothed by what one occurrence means in the target. Without target words all ratios are 1.
     """
-    return _log_ratios(_ngram_counts(target, text_col), _ngram_counts(raw, text_col))
+
+    def counts(docs: DataFrame) -> np.ndarray:
+        texts = docs.select(text_of(text_col).alias("text"))
+        return _ngram_counts(_with_shares(texts, materialize(texts.select(*family_traits(F.col("text"))))))
+
+    with scratch_scope(corpus_session(raw.sparkSession)):
+        return _log_ratios(counts(target), counts(raw))
+
+
+def weigh(
+    text: Column, log_ratios: np.ndarray, barred: np.ndarray = NO_WORDS, passage_ngrams: int = _PASSAGE_NGRAMS
+) -> Column:
+    """A whole text's ``log_weight``, and as ``n_barred`` how many of its words are ``barred``.
+
+    The weight is scaled to ``passage_ngrams``, so that length alone earns nothing. It is null for a text without words.
+    """
+
+    @F.arrow_udf("struct<log_weight: double, n_barred: long>")
+    def weights(texts: pa.Array) -> pa.Array:
+        words, owners = split_words(texts)
+        ngrams = map(_ngram_buckets, by_owner(hash_words(words), owners, len(texts)))
+        scaled = [log_ratios[buckets].mean() * passage_ngrams if len(buckets) else None for buckets in ngrams]
+        n_barred = np.bincount(owners[is_barred(words, barred)], minlength=len(texts))
+        return pa.StructArray.from_arrays([pa.array(scaled, pa.float64()), n_barred], ["log_weight", "n_barred"])
+
+    return weights(text)
+
+
+def _sampled_labels(labels: DataFrame, max_examples: int, id_col: str) -> DataFrame:
+    verdicts = labels.groupBy(id_col).agg(F.max("quality"), F.max("toxic")).toDF("id", "quality", "toxic")
+    role = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good").otherwise("other")
+    by_hash = materialize(verdicts.dropna(subset="id")).orderBy(F.xxhash64("id"), "id")
+    samples = [by_hash.where(role == name).limit(max_examples) for name in ("toxic", "good", "other")]
+    return materialize(union_all(samples))
+
+
+def _with_shares(texts: DataFrame, traits: DataFrame) -> DataFrame:
+    """The ``text`` of the rows that count, each with the ``share`` of one count that it stands for."""
+
+    def share(reduced: Column) -> dict[str, Column]:
+        return {"share": F.coalesce(reduced["share"], F.lit(1.0))}
+
+    shared_out = with_rare_findings(texts.select("text"), F.xxhash64("text"), reduced_shares(traits), share)
+    return shared_out.where("share > 0")
 
 
 def _log_ratios(in_target: np.ndarray, in_raw: np.ndarray) -> np.ndarray:
@@ -79,32 +173,21 @@ def _ngram_buckets(words: np.ndarray) -> np.ndarray:
     return (np.concatenate([words, window_hashes(words, 2)]) >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
 
 
-def _ngram_counts(docs: DataFrame, text_col: str) -> np.ndarray:
+def _ngram_counts(texts: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_N_BUCKETS, np.int64)
+        counts = np.zeros(_N_BUCKETS)
         for batch in batches:
-            for words in word_hashes(batch["text"]):
-                np.add.at(counts, _ngram_buckets(words), 1)
+            for words, share in zip(word_hashes(batch["text"]), batch["share"].to_numpy()):
+                np.add.at(counts, _ngram_buckets(words), share)
         yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    with scratch_scope(corpus_session(docs.sparkSession)):
-        partial = _distinct_texts(docs, text_col).mapInArrow(count, "bucket long, n long")
-        totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), _N_BUCKETS)
-
-
-def _distinct_texts(docs: DataFrame, text_col: str) -> DataFrame:
-    """Each ``text`` exactly once. Only those that share a hash slot with a repeated one are shuffled and compared."""
-    texts = docs.select(text_of(text_col).alias("text")).withColumn("wording", F.xxhash64("text"))
-    slot = F.shiftrightunsigned("wording", 64 - _SLOT_BITS).alias("slot")
-    repeated = materialize(texts.groupBy("wording").count().where(F.col("count") > 1).select(slot).distinct())
-    slotted, repeated = texts.select("text", slot), F.broadcast(repeated)
-    single, doubtful = (slotted.join(repeated, "slot", how).select("text") for how in ("left_anti", "left_semi"))
-    return single.union(doubtful.distinct())
+    totals = texts.mapInArrow(count, "bucket long, n double").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    # The shares of a text add up to 1, so rounding removes all that depends on the order of the sums.
+    return np.rint(np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), _N_BUCKETS))
 
 
-def _held_out_weights(target: DataFrame, in_target: np.ndarray, in_raw: np.ndarray, text_col: str) -> DataFrame:
-    """Each target text's ``wording``, and as ``held_out`` the log-weight it would have if it had no label.
+def _held_out_weight(text: Column, in_target: np.ndarray, in_raw: np.ndarray) -> Column:
+    """The log-weight that a target text would have without its label.
 
     A text's own n-grams in the target model flatter it. A cut set by such weights is too high for unlabelled texts.
     """
@@ -120,101 +203,56 @@ def _held_out_weights(target: DataFrame, in_target: np.ndarray, in_raw: np.ndarr
         ngrams = map(_ngram_buckets, word_hashes(texts))
         return pa.array([weight(buckets) if len(buckets) else None for buckets in ngrams], pa.float64())
 
-    text = text_of(text_col)
-    weighed = target.select(F.xxhash64(text).alias("wording"), weights(text).alias("held_out"))
-    return weighed.groupBy("wording").agg(F.min("held_out").alias("held_out"))
+    return weights(text)
 
 
-def _calibrated_cut(weights: DataFrame, verdicts: DataFrame, held_out: DataFrame) -> float:
-    """The log-weight that puts the fewest labelled texts on the wrong side, midway between its two neighbours.
+def _calibrated_cut(good: DataFrame, junk: DataFrame, in_target: np.ndarray, in_raw: np.ndarray) -> float:
+    """The log-weight that puts the fewest examples on the wrong side, midway between its two neighbours.
 
-    All labelled texts are counted, by whole units of weight, which is the scale of the noise. Of equal cuts the lowest
-    is taken.
+    Examples are counted by whole units of weight, which is the scale of the noise. Of equal cuts the lowest is taken.
     """
-    labelled = weights.join(verdicts.hint("merge"), "id").select("wording", "log_weight", "good").distinct()
-    level = F.floor(F.coalesce("held_out", "log_weight")).alias("level")
-    levels = labelled.join(held_out.hint("merge"), "wording", "left").groupBy(level)
-    counts = levels.agg(F.count_if("good"), F.count_if(~F.col("good"))).collect()
-    level, n_good, n_junk = np.array(sorted(counts), np.int64).reshape(-1, 3).T
+    text, share = F.col("text"), F.col("share")
+    votes = good.select(_held_out_weight(text, in_target, in_raw), share, F.lit(0.0)).union(
+        junk.select(weigh(text, _log_ratios(in_target, in_raw))["log_weight"], F.lit(0.0), share)
+    )
+    levels = votes.toDF("log_weight", "good", "junk").groupBy(F.floor("log_weight")).sum("good", "junk").collect()
+    level, n_good, n_junk = np.rint(sorted(row for row in levels if row[0] is not None)).reshape(-1, 3).T
     if not (n_good.any() and n_junk.any()):
         return -math.inf
     n_below = np.argmax(np.cumsum([0, *(n_junk - n_good)[:-1]]))
     return float(level[n_below - 1] + 1 + level[n_below]) / 2 if n_below else -math.inf
 
 
-def weigh(
-    text: Column, log_ratios: np.ndarray, barred: np.ndarray = NO_WORDS, passage_ngrams: int = _PASSAGE_NGRAMS
-) -> Column:
-    """A whole text's ``log_weight``, and as ``n_barred`` how many of its words are ``barred``.
-
-    The weight is scaled to ``passage_ngrams``, so that length alone earns nothing. It is null for a text without words.
-    """
-
-    @F.arrow_udf("struct<log_weight: double, n_barred: long>")
-    def weights(texts: pa.Array) -> pa.Array:
-        words, owners = split_words(texts)
-        ngrams = map(_ngram_buckets, by_owner(hash_words(words), owners, len(texts)))
-        scaled = [log_ratios[buckets].mean() * passage_ngrams if len(buckets) else None for buckets in ngrams]
-        n_barred = np.bincount(owners[is_barred(words, barred)], minlength=len(texts))
-        return pa.StructArray.from_arrays([pa.array(scaled, pa.float64()), n_barred], ["log_weight", "n_barred"])
-
-    return weights(text)
-
+def _verdicts_by_cut(docs: DataFrame, model: QualityModel, seed: int, text_col: str) -> DataFrame:
+    return _verdicts(docs, model.log_ratios, model.barred, F.count_if(F.col("log_weight") >= model.cut), seed, text_col)
 
-def resample(
-    docs: DataFrame,
-    log_ratios: np.ndarray,
-    share: float,
-    seed: int = 0,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    barred: np.ndarray = NO_WORDS,
-) -> DataFrame:
-    """Add each document's ``log_weight``, its number of ``barred`` words ``n_barred``, and as ``kept`` if it is drawn.
 
-    Of the distinct texts that have words and no barred one, ``share`` are drawn; the others cannot come from the target
-    and never are. One pass finds the k-th largest perturbed weight exactly and a second compares with it, so no text is
-    shuffled. The noise is a hash of the seed and text: a rerun draws the same documents, and copies tie and are kept or
-    rejected together. A null or wordless text has a null weight and is never drawn. Texts may be of any length, other
-    columns pass through unless an output replaces them, and an empty table stays empty.
-    """
-    if not 0 <= share <= 1:
-        raise ValueError("share must be from 0 to 1")
-    return _draw(docs, log_ratios, barred, lambda _: F.bround(F.count("*") * share), seed, id_col, text_col)
-
-
-def _draw(
-    docs: DataFrame,
-    log_ratios: np.ndarray,
-    barred: np.ndarray,
-    n_drawn: Callable[[DataFrame], Column],
-    seed: int,
-    id_col: str,
-    text_col: str,
+def _verdicts(
+    docs: DataFrame, log_ratios: np.ndarray, barred: np.ndarray, k: Column, seed: int, text_col: str
 ) -> DataFrame:
-    """Gumbel top-k. Given the rows' weights, ``n_drawn`` states k as an aggregate over the distinct eligible texts."""
-    weighed, wording = weigh(text_of(text_col), log_ratios, barred), F.xxhash64(text_of(text_col))
-    with scratch_scope(corpus_session(docs.sparkSession)):
-        weights = docs.select(F.col(id_col).alias("id"), wording.alias("wording"), weighed.alias("own"))
-        weights = materialize(weights.select("id", "wording", "own.*")).where(F.col("log_weight").isNotNull())
-        eligible = weights.where(F.col("n_barred") == 0).select("wording", "log_weight").distinct()
-        lowest_drawn = _lowest_of_top(eligible, n_drawn(weights), seed)
-
-    def outputs(own: Column) -> dict[str, Column]:
-        drawn = (own["n_barred"] == 0) & (own["log_weight"] + _gumbel(wording, seed) >= lowest_drawn)
-        return {"log_weight": own["log_weight"], "n_barred": own["n_barred"], "kept": F.coalesce(drawn, F.lit(False))}
-
-    return with_outputs(docs, weighed, outputs)
-
-
-def _gumbel(wording: Column, seed: int) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), wording), 12) + 0.5) / 2.0**52
-    return -F.log(-F.log(uniform))
-
-
-def _lowest_of_top(texts: DataFrame, k: Column, seed: int) -> float:
-    key = F.col("log_weight") + _gumbel(F.col("wording"), seed)
-    keys, measures = materialize_measured(texts.select("log_weight", key.alias("key")), k=k)
-    ranked = number_rows(keys.select("key"), [F.desc("key")], "rank")
-    lowest = ranked.where(F.col("rank") < measures["k"]).agg(F.min("key")).first()[0]
-    return math.inf if lowest is None else lowest
+    """Gumbel top-k, with a row per ``wording``. ``k`` is an aggregate over their weights."""
+    text = text_of(text_col)
+    weighed = docs.select(F.xxhash64(text).alias("wording"), weigh(text, log_ratios, barred).alias("own"))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "wording"), 12) + 0.5) / 2.0**52
+    perturbed = F.col("log_weight") - F.log(-F.log(uniform))
+    texts = weighed.select("wording", "own.*").distinct().withColumn("key", perturbed)
+    texts, measures = materialize_measured(texts, k=k, low=F.min("key"), high=F.max("key"))
+    drawn = F.coalesce(F.col("key") >= _kth_largest_key(texts, **measures), F.lit(False))
+    return texts.withColumns({"kept": drawn & (F.col("n_barred") == 0), "drawn": drawn}).drop("key")
+
+
+def _kth_largest_key(texts: DataFrame, k: int, low: float, high: float) -> float:
+    """Close in on it by histograms of fixed size, each over the one bin of the last that holds it."""
+    key = F.col("key")
+    while k and low < high:
+        bins = texts.where(key.between(low, high)).groupBy(F.floor((key - low) / (high - low) * _HISTOGRAM_BINS))
+        for _, n_keys, low, high in sorted(bins.agg(F.count("*"), F.min(key), F.max(key)).collect(), reverse=True):
+            if k <= n_keys:
+                break
+            k -= n_keys
+    return low if k else math.inf
+
+
+def _with_verdicts(docs: DataFrame, verdicts: DataFrame, text_col: str) -> DataFrame:
+    wording = F.xxhash64(text_of(text_col))
+    return with_findings(docs, wording, verdicts, lambda own: {name: own[name] for name in verdicts.columns[1:]})

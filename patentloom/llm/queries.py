@@ -107,9 +107,13 @@ def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's importance weight against those labelled as good, whether it is drawn, and its barred words."""
+    """Each document's importance weight against those labelled as good, and whether it is kept.
+
+    It is kept if it is ``drawn`` and has none of the words that mark toxic examples.
+    """
     corpus = Corpus(spark, folder)
-    return select_like_labelled(corpus.texts(), corpus.labels()).select("doc_id", "log_weight", "kept", "n_barred")
+    selected = select_like_labelled(corpus.texts(), corpus.labels())
+    return selected.select("doc_id", "log_weight", "kept", "drawn", "n_barred")
 
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:

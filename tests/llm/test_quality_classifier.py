@@ -5,11 +5,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from patentloom.llm import barred_words, quality_classifier
 from patentloom.llm.barred_words import fit_barred_words
-from patentloom.llm.quality_classifier import fit_log_ratios, resample, select_like_labelled, weigh
+from patentloom.llm.quality_classifier import (
+    NoCutWarning,
+    fit_log_ratios,
+    fit_quality_model,
+    resample,
+    select_by_model,
+    select_like_labelled,
+    weigh,
+)
 from patentloom.llm.queries import quality_selection
 from patentloom.session import small_table
-from tests.llm.samples import AWKWARD_TEXTS, documents, in_order, prose, words_of
+from tests.llm.samples import AWKWARD_TEXTS, documents, in_order, prose, spark_hash, words_of
 
 LABELS = "doc_id long, quality int, toxic int"
 CLEAN = [prose(seed, 300) for seed in range(80)]
@@ -51,7 +60,8 @@ def test_exactly_k_are_drawn_in_proportion_to_their_weights(spark):
 
 def test_without_labels_everything_with_a_word_is_kept(spark):
     labels = small_table(spark, [(3, None, None)], LABELS)
-    selected = in_order(select_like_labelled(documents(spark, AWKWARD_TEXTS), labels))
+    with pytest.warns(NoCutWarning):
+        selected = in_order(select_like_labelled(documents(spark, AWKWARD_TEXTS), labels))
     assert [row.kept for row in selected] == [bool(words_of(text)) for text in AWKWARD_TEXTS]
 
 
@@ -70,6 +80,36 @@ def test_unlabelled_copies_in_a_third_of_the_rows_change_no_weight_and_no_verdic
     assert flooded[:100] == plain
 
 
+def test_a_flood_of_near_copies_does_not_sink_their_text_and_the_corpus_is_read_four_times(spark):
+    texts, n_read = CLEAN + JUNK + [f"{CLEAN[1]} {at}" for at in range(500)], spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts)
+    selected = in_order(select_like_labelled(docs.mapInArrow(counting, docs.schema), labels_of_every_other(spark)))
+    assert [row.kept for row in selected] == [True] * 80 + [False] * 20 + [True] * 500
+    assert n_read.value == 4 * len(texts)
+
+
+def test_a_fitted_model_draws_the_top_k_of_any_table_whatever_its_ids(spark, monkeypatch):
+    def key(row):
+        wording = spark_hash(row.text.encode()).to_bytes(8, "little")
+        return row.log_weight - math.log(-math.log(((spark_hash(bytes(4), wording) >> 12) + 0.5) / 2**52))
+
+    monkeypatch.setattr(quality_classifier, "_HISTOGRAM_BINS", 8)
+    model = fit_quality_model(documents(spark, CLEAN + JUNK), labels_of_every_other(spark))
+    blends = [" ".join(CLEAN[1].split()[:at] + JUNK[1].split()[at:]) for at in range(1, 300)]
+    blends = [blend + " " * n_spaces for blend in blends for n_spaces in range(8)]
+    batch = documents(spark, CLEAN + JUNK + blends).withColumn("doc_id", F.col("doc_id") + 1_000)
+    rows = in_order(select_by_model(batch, model))
+    assert [row.kept for row in rows[:100]] == [True] * 80 + [False] * 20
+    above_cut = {row for row in rows if row.log_weight >= model.cut}
+    assert {row for row in rows if row.drawn} == set(sorted(rows, key=key)[-len(above_cut) :]) != above_cut
+
+
 def test_nothing_is_rejected_from_an_all_clean_input(spark):
     selected = select_like_labelled(documents(spark, CLEAN), labels_of_every_other(spark))
     assert [row.kept for row in selected.collect()] == [True] * 80
@@ -100,6 +140,7 @@ def test_one_insult_rejects_a_long_unlabelled_text_however_it_is_written(spark):
     selected = in_order(select_like_labelled(documents(spark, labelled + unlabelled), labels))
     expected = [(0, True)] * 60 + [(1, False)] * 7 + [(2, False), (0, True), (0, False)]
     assert [(row.n_barred, row.kept) for row in selected] == expected
+    assert all(row.drawn for row in selected if row.text)
 
 
 def test_copies_of_a_toxic_text_do_not_bar_its_other_words(spark):
@@ -129,3 +170,10 @@ def test_an_insult_that_always_stands_beside_three_commoner_ones_is_barred(spark
 def test_one_family_of_near_copies_is_too_few_examples_to_bar_a_word(spark):
     shared = prose("family", 50, "de")
     assert barred_counts(spark, [f"{shared} {at}" for at in range(10)], [shared]) == [0]
+
+
+def test_more_barred_words_than_a_task_should_carry_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(barred_words, "_MAX_WORDS", 1)
+    with pytest.raises(ValueError, match="2 words mark"):
+        # The two insults are made up for the test.
+        barred_counts(spark, [f"{prose(seed, 20)} gronk snerd" for seed in range(8)], [])
