@@ -203,6 +203,8 @@ def decode_ids(docs: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids", te
     """Add the text that each list of ids spells as ``text_col``.
 
     Null and unknown ids spell nothing, a null list is the empty text, and bytes that are not UTF-8 become U+FFFD.
+    Repeated rows get the same text. Lists may be of any length, other columns pass through unless ``text_col`` replaces
+    one, and an empty table stays empty.
     """
     corpus_session(docs.sparkSession)
     spellings, unknown = pa.array([*vocabulary.spellings, b""], pa.binary()), len(vocabulary.spellings)

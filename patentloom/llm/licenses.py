@@ -46,9 +46,10 @@ def scan_licenses(
     Each has its word range ``start`` to ``stop`` (from 0, ``stop`` excluded), the position of its ``template`` among
     ``templates``, that one's ``label``, and a ``score``: the matching words over the length of the template or of the
     passage, whichever is longer. Diagonals merge across up to ``max_shift`` inserted or dropped words. Case is ignored
-    for A to Z. Overlapping matches of different templates are all listed, unless both are ``exclusive``. A null or
-    empty text has an empty list, and rows with a null or repeated id are each scanned by their own text. Texts may be
-    of any length, other columns pass through unless an output replaces them, and an empty table stays empty.
+    for A to Z. Overlapping matches of different templates are all listed, but of two ``exclusive`` ones with
+    different labels only the better, on a tie the earlier template. A null or empty text has an empty list, and rows
+    with a null or repeated id are each scanned by their own text. Texts may be of any length, other columns pass
+    through unless an output replaces them, and an empty table stays empty.
     """
     corpus_session(docs.sparkSession)
     key = document_key(id_col, text_col)
@@ -114,7 +115,9 @@ def _unbeaten(spans: Column, templates: Sequence[Template]) -> Column:
 
     def beats(other: Column, own: Column) -> Column:
         rival = other["template"].isin(exclusive) & (other["label"] != own["label"])
-        return rival & (other["start"] < own["stop"]) & (own["start"] < other["stop"]) & (other["score"] > own["score"])
+        wins_tie = (other["score"] == own["score"]) & (other["template"] < own["template"])
+        overlaps = (other["start"] < own["stop"]) & (own["start"] < other["stop"])
+        return rival & overlaps & ((other["score"] > own["score"]) | wins_tie)
 
     return F.filter(spans, lambda own: ~(own["template"].isin(exclusive) & F.exists(spans, lambda x: beats(x, own))))
 

@@ -1,9 +1,10 @@
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from patentloom.llm.language_id import fit_proportions, identify_languages, learn_languages
+from patentloom.llm.language_id import fit_proportions, identify_languages, learn_languages, select_languages
 from patentloom.llm.queries import document_languages
 from patentloom.session import small_table
 from tests.llm.samples import SYLLABLES, documents, in_order, prose
@@ -78,3 +79,22 @@ def test_held_out_documents_get_their_language(spark, corpus):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in guesses)
     right = [row.lang_pred == doc.lang for row, doc in zip(guesses, in_order(corpus.documents())) if row.held_out]
     assert sum(right) >= 0.98 * len(right)
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_chosen_languages_are_the_best_of_all_sets(seed):
+    draw = np.random.default_rng(seed)
+    spoken = draw.choice(4, 60, p=draw.dirichlet([0.4] * 4))
+    likelihoods = np.exp(draw.normal(size=(60, 4)) + 6 * np.eye(4)[spoken])
+
+    def penalised_fit(chosen):
+        return fit_proportions(likelihoods[:, chosen])[1] - 3 * np.log1p(60) * len(chosen)
+
+    best = max((list(chosen) for size in range(1, 5) for chosen in combinations(range(4), size)), key=penalised_fit)
+    assert select_languages(likelihoods, 3)[0].tolist() == best
+
+
+def test_of_two_equally_likely_languages_the_first_in_the_alphabet_is_named(spark):
+    model = learn_languages(small_table(spark, [(prose(0, 200), lang) for lang in ("zz", "aa")], LABELLED))
+    [row] = identify_languages(documents(spark, [prose(1, 50)]), model).collect()
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(0.5))

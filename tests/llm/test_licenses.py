@@ -1,4 +1,6 @@
+import random
 import re
+from difflib import SequenceMatcher
 
 import pytest
 
@@ -104,3 +106,24 @@ def test_templates_of_one_word_or_none(spark):
     found = scan_licenses(docs, [Template("blank", " - "), Template("wtfpl", "WTFPL")]).first().licenses
     assert [(span.start, span.label) for span in found] == [(2, "wtfpl"), (4, "wtfpl")]
     assert scan_licenses(docs, []).first().licenses == []
+
+
+def test_merged_spans_equal_a_full_alignment(spark):
+    choose, notice, texts, expected = random.Random(0), [f"w{at}" for at in range(80)], [], []
+    for seed in range(40):
+        words = notice.copy()
+        for at in sorted(choose.sample(range(8, 72, 8), 3), reverse=True):
+            words[at : at + choose.randrange(4)] = ["edit"] * choose.randrange(4)
+        words = [*prose(seed, seed).split(), *words, "end"]
+        *blocks, _ = SequenceMatcher(None, words, notice, autojunk=False).get_matching_blocks()
+        start, stop = blocks[0].a, blocks[-1].a + blocks[-1].size
+        texts.append(" ".join(words))
+        expected.append([(start, stop, sum(block.size for block in blocks) / max(len(notice), stop - start))])
+    found = in_order(scan_licenses(documents(spark, texts), [Template("own", " ".join(notice), 0.5)]))
+    assert [[(span.start, span.stop, span.score) for span in row.licenses] for row in found] == expected
+
+
+def test_of_two_exclusive_templates_that_tie_the_earlier_counts(spark):
+    templates = [Template(label, f"you may use this work {label}", 0.5, exclusive=True) for label in ("now", "later")]
+    [row] = scan_licenses(documents(spark, ["You may use this work."]), templates).collect()
+    assert [span.label for span in row.licenses] == ["now"]
