@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from patentloom.graph.components import compose, connected_groups
 from patentloom.llm import tiling
 from patentloom.llm.batches import distinct, list_array, window_hashes, word_hashes
-from patentloom.llm.columns import document_key, text_of, with_findings
+from patentloom.llm.columns import document_key, text_of, unused_name, with_findings
+from patentloom.llm.rare_findings import with_rare_findings, without_keys
 from patentloom.llm.setsketch import SetSketcher
 from patentloom.llm.settings import corpus_session, run_in_steps
 from patentloom.llm.tile_links import Similarity, link_tile, padded
@@ -66,6 +67,27 @@ def group_near_copies(
     )
 
 
+def drop_near_copies(
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_words: int = 600_000,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """The rows that ``group_near_copies`` keeps, with their columns unchanged. Of repeated rows one stays."""
+    spark, key = corpus_session(docs.sparkSession), document_key(id_col, text_col)
+    texts = docs.select(key, text_of(text_col).alias("text"))
+    groups = run_in_steps(spark, lambda: _components(texts, similarity, block_words))
+    is_first, is_repeated = F.col("component_id").eqNullSafe(F.col("doc.id")), F.col("count") > 1
+    single = without_keys(docs, key, groups.where(~is_first | is_repeated))
+    repeated = groups.where(is_first & is_repeated)
+    if repeated.isEmpty():
+        return single
+    name = f"{unused_name(docs)}doc"
+    copies = with_rare_findings(docs, key, repeated.select("doc"), lambda found: {name: found["doc"]})
+    return single.union(copies.where(F.col(name).isNotNull()).dropDuplicates([name]).drop(name))
+
+
 def _components(texts: DataFrame, similarity: Similarity, block_words: int) -> DataFrame:
     sketches = materialize(texts.select("doc", _sketch(F.col("text"), similarity).alias("s")).select("doc", "s.*"))
     linkable = (F.col("n_shingles") > 0) & F.col("doc.id").isNotNull()
@@ -79,7 +101,7 @@ def _components(texts: DataFrame, similarity: Similarity, block_words: int) -> D
     named = lookup(grouped, grouped.groupBy("group").agg(F.min("id").alias("component_id")), "group")
 
     linked = lookup(sketches.where(linkable), named, "digest").select("doc", "n_shingles", "component_id")
-    return linked.union(sketches.where(~linkable).select("doc", "n_shingles", "doc.id")).distinct()
+    return linked.union(sketches.where(~linkable).select("doc", "n_shingles", "doc.id")).groupBy(linked.columns).count()
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
