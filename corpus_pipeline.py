@@ -14,41 +14,52 @@ from pyspark.sql import functions as F
 
 from patentloom.llm.bpe import encode_texts
 from patentloom.llm.corpus import Corpus, default_vocabulary, surrogate_key
-from patentloom.llm.decontamination import find_contamination
-from patentloom.llm.near_dedup import group_near_copies
+from patentloom.llm.decontamination import drop_contaminated
+from patentloom.llm.near_dedup import drop_near_copies
 from patentloom.llm.pii import pseudonymise
-from patentloom.llm.quality_classifier import select_like_labelled
+from patentloom.llm.quality_classifier import drop_rejected, fit_quality_model
+from patentloom.llm.tile_links import Similarity
 from patentloom.persistence.location import TemporaryFolder
 from patentloom.persistence.scratch import save, scratch_path, scratch_scope
 from patentloom.session import build_session
 
+SHINGLE_SETTING = "spark.patentloom.pipeline.shingleWords"
+
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws. Those without a word go."""
-    return _unpacked(select_like_labelled(_packed(docs), Corpus(spark, sf_dir).labels()).where("kept"), docs)
+    """Keep the documents that importance resampling draws and no barred word vetoes. Those without a word go.
+
+    The model is fitted on the corpus folder's own documents and labels, so ``docs`` may be any new batch.
+    """
+    corpus = Corpus(spark, sf_dir)
+    return drop_rejected(docs, fit_quality_model(corpus.texts(), corpus.labels()))
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies, by five-word shingles and a similarity of 0.8.
+def keep_first_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of each group of near copies, at a similarity of 0.8. Of repeated rows one stays.
 
-    Of repeated rows one stays.
+    Shingles have five words unless ``SHINGLE_SETTING`` says otherwise. Shorter ones link copies with more edits.
     """
-    firsts = group_near_copies(_packed(docs)).where("kept")
-    ids_are_unique = docs.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
-    return _unpacked(firsts if ids_are_unique else firsts.dropDuplicates(["doc_id", "text"]), docs)
+    return drop_near_copies(docs, Similarity(shingle_words=int(spark.conf.get(SHINGLE_SETTING, "5"))))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark item, those without a text among them."""
-    judged = find_contamination(_packed(docs), Corpus(spark, sf_dir).benchmark())
-    return _unpacked(judged.where(~F.col("contaminated")), docs)
+    return drop_contaminated(docs, Corpus(spark, sf_dir).benchmark())
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with surrogates for its personal data and secrets. A null text stays null."""
-    rewritten = pseudonymise(_packed(docs), surrogate_key(spark))
-    n_chars = F.when(F.size("entities") > 0, F.length("text")).otherwise(F.col("others.n_chars"))
-    return _unpacked(rewritten.withColumn("others", F.col("others").withField("n_chars", n_chars)), docs)
+    """Keep every document, with surrogates for its personal data and secrets.
+
+    A null text stays null. If there is a column ``n_chars``, it gets the new length of a rewritten text.
+    """
+    # Inside a struct, no further column can be replaced by the operator's output.
+    packed = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("others"))
+    columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in columns:
+        new_length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.size("entities") > 0, new_length).otherwise(columns["n_chars"])
+    return pseudonymise(packed, surrogate_key(spark)).select([value.alias(name) for name, value in columns.items()])
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,18 +67,9 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return encode_texts(docs, default_vocabulary()).withColumn("n_tokens", F.size("ids").cast("long")).drop("text")
 
 
-def _packed(docs: DataFrame) -> DataFrame:
-    """Put all columns but the id and the text into one, so that no output of an operator can replace them."""
-    return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("others"))
-
-
-def _unpacked(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    return rows.select([F.col(name) if name == "text" else F.col("others")[name].alias(name) for name in docs.columns])
-
-
 STAGES = [
     ("quality_classifier", select_quality),
-    ("near_dedup", drop_near_copies),
+    ("near_dedup", keep_first_copies),
     ("decontamination", drop_benchmark_leaks),
     ("pii", replace_personal_data),
     ("bpe", encode_tokens),
