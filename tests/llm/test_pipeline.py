@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from patentloom.llm.bpe import decode_ids
 from patentloom.session import small_table
-from tests.llm.samples import edited, prose
+from tests.llm.samples import documents, edited, prose
+from tests.support.tables import settings
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 CLASHING = ["kept", "entities", "others"]
@@ -21,13 +22,14 @@ TEXTS = [
     None,
     "",
 ]
+FLOOD = [f"{CLEAN[2]} {at}" for at in range(100)]
 
 
 def write_corpus(spark, folder, texts, repeated):
     rows = [(at, text, None, "web", text and len(text) or None) for at, text in enumerate(texts)]
     docs = small_table(spark, rows + rows[:repeated], DOCUMENTS).withColumns(dict.fromkeys(CLASHING, F.lit("own")))
     docs.write.parquet(f"{folder}/documents.parquet")
-    labels = [(at, int(at < 44), 0) for at, *_ in rows + rows[:repeated]]
+    labels = [(at, int(at < 44), 0) for at, *_ in rows[: len(TEXTS)] + rows[:repeated]]
     small_table(spark, labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
     small_table(spark, [(0, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
@@ -35,7 +37,7 @@ def write_corpus(spark, folder, texts, repeated):
 
 @pytest.fixture(scope="module")
 def result(spark, tmp_path_factory, vocabulary):
-    encoded = corpus_pipeline.run(spark, write_corpus(spark, tmp_path_factory.mktemp("corpus"), TEXTS, repeated=2))
+    encoded = corpus_pipeline.run(spark, write_corpus(spark, tmp_path_factory.mktemp("corpus"), TEXTS + FLOOD, 2))
     return decode_ids(encoded, vocabulary).orderBy("doc_id").collect()
 
 
@@ -67,5 +69,19 @@ def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, kept):
     assert name == "bpe" or result.dtypes == docs.dtypes
 
 
+def test_a_new_batch_needs_neither_labels_nor_further_columns(spark, tmp_path):
+    folder = write_corpus(spark, tmp_path, TEXTS, repeated=0)
+    batch = documents(spark, TEXTS[40:]).withColumn("doc_id", F.col("doc_id") + 1_000)
+    result = corpus_pipeline.replace_personal_data(spark, corpus_pipeline.select_quality(spark, batch, folder), folder)
+    assert {doc_id: ADDRESS in text for doc_id, text in result.collect()} == dict.fromkeys(range(1_000, 1_004), False)
+
+
+@pytest.mark.parametrize(("chosen", "n_kept"), [({}, 2), ({corpus_pipeline.SHINGLE_SETTING: "2"}, 1)])
+def test_shorter_shingles_also_drop_a_copy_with_many_edits(spark, chosen, n_kept):
+    with settings(spark, chosen):
+        kept = corpus_pipeline.keep_first_copies(spark, documents(spark, [CLEAN[0], edited(CLEAN[0], 0, 12)]), "")
+    assert kept.count() == n_kept
+
+
 def test_an_empty_corpus_gives_an_empty_result(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], repeated=0)).collect() == []
