@@ -41,8 +41,27 @@ def split_claims(texts: DataFrame, *keys: str) -> DataFrame:
     absent claims are ignored, so there are no cycles. Every number of a range label such as ``1-3. (canceled)``
     is a claim with that text, and a text without labels is a single claim.
     """
+    return claim_lists(texts, *keys).select(*keys, F.inline_outer("claims")).select(
+        *keys,
+        "claim_no",
+        (F.size("depends_on") == 0).alias("is_independent"),
+        F.get("depends_on", 0).alias("parent_claim"),
+        "depends_on",
+        "root_claim",
+        "depth",
+        "claim_text",
+    )
+
+
+def claim_lists(texts: DataFrame, *keys: str) -> DataFrame:
+    """What ``split_claims`` finds, as one array ``claims`` per text. A label spans ``first_no`` to ``last_no``."""
+
+    def with_links(claim: Column, at: Column) -> Column:
+        place, linked = F.get("place", at), claim.withField("depends_on", F.get("depends_on", at))
+        return linked.withField("root_claim", place["root_claim"]).withField("depth", place["depth"])
+
     claims = F.col("claims")
-    rows = (
+    return (
         texts.where(strip(claims) != "")
         .select(*keys, F.split(claims, _BEFORE_LABEL).alias("pieces"))
         .withColumn("labels", _labels(F.col("pieces")))
@@ -51,17 +70,7 @@ def split_claims(texts: DataFrame, *keys: str) -> DataFrame:
         .withColumn("numbers", claims["claim_no"])
         .withColumn("depends_on", F.transform(claims, lambda claim: _references(claim, F.col("numbers"))))
         .withColumn("place", _places(F.col("numbers"), F.col("depends_on")))
-        .select(*keys, F.inline_outer(F.arrays_zip("claims", "depends_on", "place")))
-    )
-    return rows.select(
-        *keys,
-        "claims.claim_no",
-        (F.size("depends_on") == 0).alias("is_independent"),
-        F.get("depends_on", 0).alias("parent_claim"),
-        "depends_on",
-        "place.root_claim",
-        "place.depth",
-        "claims.claim_text",
+        .select(*keys, F.transform(claims, with_links).alias("claims"))
     )
 
 
@@ -106,16 +115,18 @@ def _claim_starts(labels: Column) -> Column:
 
 
 def _claims(pieces: Column, starts: Column) -> Column:
-    def claim(number: Column, text: Column) -> Column:
-        return F.struct(number.alias("claim_no"), strip(text).alias("claim_text"))
+    def claim(number: Column, first: Column, last: Column, text: Column) -> Column:
+        label = first.alias("first_no"), last.alias("last_no")
+        return F.struct(number.alias("claim_no"), *label, strip(text).alias("claim_text"))
 
     def labelled(start: Column, index: Column) -> Column:
         end = F.coalesce(F.get(starts, index + 1)["at"], F.size(pieces))
         written = F.array_join(F.slice(pieces, start["at"] + 1, end - start["at"]), "")
         text = F.regexp_replace(written, rf"\A{_LABEL}", "")
-        return F.transform(F.sequence(start["first"], start["last"]), lambda number: claim(number, text))
+        label = start["first"], start["last"]
+        return F.transform(F.sequence(*label), lambda number: claim(number, *label, text))
 
-    only_claim = F.array(claim(F.lit(1), F.array_join(pieces, "")))
+    only_claim = F.array(claim(*[F.lit(1)] * 3, F.array_join(pieces, "")))
     return F.when(F.size(starts) > 0, F.flatten(F.transform(starts, labelled))).otherwise(only_claim)
 
 

@@ -49,11 +49,8 @@ def search(patents: DataFrame, query: str, k: int = 100) -> DataFrame:
     return top(matches, [F.round("score", 9).desc(), "publication_number"], k).select("rank", *matches.columns)
 
 
-def citation_text_similarity(edges: DataFrame, patents: DataFrame) -> DataFrame:
-    """For each edge between two stored patents, their ``n_shared_words`` and the cosine of their TF-IDF vectors.
-
-    A patent's vector is one map, no larger than its own text, so an edge is one row and not one per word.
-    """
+def word_weights(patents: DataFrame) -> DataFrame:
+    """The TF-IDF ``weight`` of each ``word`` in the subject of each patent, and the ``n_patents`` that have it."""
     texts = current_records(patents, words(*SUBJECT_FIELDS).alias("words"))
     occurrences = (
         texts.select("publication_number", F.explode_outer("words").alias("word"))
@@ -64,10 +61,19 @@ def citation_text_similarity(edges: DataFrame, patents: DataFrame) -> DataFrame:
     occurrences, n_patents = concurrently(
         patents.sparkSession, lambda: materialize(occurrences.fillna("")), recorded_keys(patents).count
     )
-    rarities = occurrences.groupBy("word").agg(F.log(n_patents / F.count("*")).alias("rarity"))
-    weight = F.when(F.col("word") != "", F.col("count") * F.col("rarity"))
+    weight = F.when(F.col("word") != "", F.col("count") * F.log(n_patents / F.col("n_patents")))
+    spread = occurrences.groupBy("word").agg(F.count("*").alias("n_patents"))
+    return lookup(occurrences, spread, "word").withColumn("weight", weight)
+
+
+def citation_text_similarity(edges: DataFrame, patents: DataFrame) -> DataFrame:
+    """For each edge between two stored patents, their ``n_shared_words`` and the cosine of their TF-IDF vectors.
+
+    A patent's vector is one map, no larger than its own text, so an edge is one row and not one per word.
+    """
+    weight = F.col("weight")
     vectors = materialize(
-        lookup(occurrences, rarities, "word")
+        word_weights(patents)
         .groupBy("publication_number")
         .agg(
             F.map_from_entries(F.collect_list(F.when(weight.isNotNull(), F.struct("word", weight)))).alias("weights"),

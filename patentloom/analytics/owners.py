@@ -134,3 +134,30 @@ def citation_flows(all_links: DataFrame) -> DataFrame:
     return lookup(flows, totals, "citing_owner").select(
         *flows.columns, (F.col("n_edges") / F.col("n_all")).alias("share")
     )
+
+
+def knowledge_search(worklist_us: DataFrame, edges: DataFrame, memory_years: int = 5) -> DataFrame:
+    """Per firm and year, how many of its citations go to its own patents, to prior art that it knows, or to new art.
+
+    A citation's earlier uses are the firm's citations of the same document in the ``memory_years`` before. Following
+    Katila and Ahuja (2002), ``search_scope`` is the share of new citations and ``search_depth`` the mean of earlier
+    uses. Citations are counted per year first, so a window holds at most one row per year, however large the firm.
+    """
+    number = F.concat(F.lit("US"), present(F.col("patent_num"))).alias("publication_number")
+    holdings = materialize(worklist_us.select(present(F.col("firm")).alias("firm"), number).dropna().distinct())
+    dated = holdings.join(list_years(worklist_us).drop("firm").dropna(), "publication_number")
+    citations = materialize(lookup(edges, dated.withColumnRenamed("publication_number", "citing"), "citing"))
+
+    n, is_own = F.col("count"), F.col("is_own").isNotNull()
+    remembered = Window.partitionBy("firm", "cited").orderBy("year").rangeBetween(-memory_years, -1)
+    uses = citations.groupBy("firm", "cited", "year").count().withColumn("n_earlier", F.sum(n).over(remembered))
+    uses = uses.join(holdings.toDF("firm", "cited").withColumn("is_own", F.lit(True)), ["firm", "cited"], "left")
+    kind = F.when(is_own, "own").when(F.col("n_earlier") > 0, "repeated").otherwise("new")
+    totals = uses.groupBy("firm", "year").agg(
+        F.sum(n).alias("n_citations"),
+        *[F.sum(F.when(kind == name, n).otherwise(0)).alias(f"n_{name}") for name in ("own", "repeated", "new")],
+        (F.sum(F.when(kind == "new", n).otherwise(0)) / F.sum(n)).alias("search_scope"),
+        (F.sum(n.cast("double") * F.zeroifnull("n_earlier")) / F.sum(n)).alias("search_depth"),
+    )
+    citing = citations.groupBy("firm", "year").agg(F.count_distinct("citing").alias("n_patents"))
+    return citing.join(totals, ["firm", "year"])

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patentloom.analytics import fulltext, impact, novelty, owners, portfolio, sketches
+from patentloom.analytics import fulltext, impact, neighbours, novelty, owners, portfolio, sketches
+from patentloom.analytics.amendments import compare_claims
 from patentloom.analytics.claims import claim_trees
 from patentloom.functions.cells import present
+from patentloom.operators.joins import stack
+from patentloom.operators.parallel import spread
 from patentloom.operators.stored import recorded_keys
 from patentloom.operators.worklist import first_mentions, industry_codes, list_years
 from patentloom.persistence.scratch import save
 from patentloom.plans.network import edges_of, links_of
-from patentloom.schemas import BACKWARD, FORWARD, LITERATURE, PATENTS
+from patentloom.schemas import BACKWARD, FILING_TABLES, FORWARD, LITERATURE, PATENTS
 from patentloom.sources.crawl import Crawl
 
 
@@ -102,6 +105,25 @@ def claim_dependency_trees(spark: SparkSession, folder: str) -> DataFrame:
     return claim_trees(Crawl(spark, folder)[PATENTS])
 
 
+def amended_claim_trees(spark: SparkSession, folder: str) -> DataFrame:
+    """The claim trees of every later filing, and claim by claim what it changes against the stored claims."""
+    crawl, key = Crawl(spark, folder), ["table_name", "amendment_id", "claim_no"]
+    filings = spread(stack({table: crawl[table] for table in FILING_TABLES}), "amendment_id")
+    compared = compare_claims(filings, crawl.texts())
+    return compared.select(*key, *compared.drop(*key).columns)
+
+
+def firm_knowledge_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Year by year, whether each firm builds on its own patents, returns to prior art that it knows, or explores."""
+    crawl = Crawl(spark, folder)
+    return owners.knowledge_search(crawl["worklist_us"], edges_of(crawl))
+
+
+def nearest_patents_by_text(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every stored patent the ``k`` closest in wording, whether or not a citation joins them."""
+    return neighbours.nearest_patents(Crawl(spark, folder).texts(), k)
+
+
 def approx_distinct_citers(spark: SparkSession, folder: str) -> DataFrame:
     """About how many documents and owners cite each shard and the whole store, from written sketches."""
     crawl = Crawl(spark, folder)

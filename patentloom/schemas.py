@@ -72,6 +72,10 @@ CAPTURES = StructType(
     ]
 )
 
+#: The tables of later filings, which word a patent's claims anew or edit them.
+FILING_TABLES = ("amended_claims", "revised_claims")
+_FILINGS = StructType([StructField("amendment_id", LongType()), *text_fields("publication_number", "claims")])
+
 #: Every table of a crawl folder, by name.
 CRAWL_TABLES = {
     "worklist_nl": _worklist("appln_nr_original", "firm"),
@@ -81,6 +85,7 @@ CRAWL_TABLES = {
     "captures": CAPTURES,
     "recaptures": CAPTURES,
     "export_files": StructType(text_fields("file_name", "shard", "table_name", "content")),
+    **dict.fromkeys(FILING_TABLES, _FILINGS),
     **{table: stored_schema(table) for table in STORED_TABLES},
 }
 

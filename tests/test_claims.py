@@ -3,7 +3,7 @@
 import re
 
 from patentloom.analytics.claims import split_claims
-from patentloom.plans.reports import claim_dependency_trees
+from patentloom.plans.reports import amended_claim_trees, claim_dependency_trees
 from patentloom.schemas import PATENTS
 from tests.support import crawl_model
 from tests.support.samples import stored
@@ -87,3 +87,43 @@ def test_amended_claims_are_split_at_every_label_but_years(spark, supplied):
         for number in range(int(first), int(last or first) + 1)
     ]
     assert_same_rows(split_claims(filings, "amendment_id").select("amendment_id", "claim_no"), expected)
+
+
+def test_a_filing_is_compared_with_the_stored_claims_one_by_one(spark, tmp_path):
+    before = "1. A 2. B of claim 1 3. C 4. D of claim 3 5. E of claim 4 6. F 7. G."
+    after = "1-2. (Canceled) 3. C, narrowed 4. D  of claim 3 5. E of claim 4 6. G. 8. H of claims 6 or 5"
+    filings = [(1, "US1", after), (2, None, "1. A"), (3, "US1", " "), (4, "US1", None)]
+    rows = [dict(zip(["amendment_id", "publication_number", "claims"], filing)) for filing in filings]
+    tables = {PATENTS: stored({"publication_number": "US1", "claims": before}), "revised_claims": rows}
+    result = amended_claim_trees(spark, write_crawl(tmp_path, tables).folder)
+    assert_same_rows(
+        result.drop("table_name", "publication_number"),
+        [
+            (1, 1, 2, "(Canceled)", [], 0, 1, [], "cancelled", False),
+            (1, 2, None, None, None, None, None, [1], "cancelled", False),
+            (1, 3, 3, "C, narrowed", [], 0, 3, [], "reworded", False),
+            (1, 4, 4, "D  of claim 3", [3], 1, 3, [3], "unchanged", True),
+            (1, 5, 5, "E of claim 4", [4], 2, 3, [4], "unchanged", True),
+            (1, 6, 6, "G.", [], 0, 6, [], "renumbered", False),
+            (1, 7, None, None, None, None, None, [], "dropped", False),
+            (1, 8, 8, "H of claims 6 or 5", [6, 5], 1, 6, None, "added", True),
+            (2, 1, 1, "A", [], 0, 1, None, "added", False),
+        ],
+    )
+
+
+def test_the_changes_of_all_revisions_equal_a_comparison_in_plain_python(spark, supplied):
+    filings = spark.read.parquet(supplied.path("revised_claims"))
+    stored_claims, expected = crawl_model.grouped(claim_dependency_trees(spark, supplied.folder).collect()), {}
+    for claim in sorted(split_claims(filings, "amendment_id", "publication_number").collect()):
+        earlier = {old.claim_no: old.claim_text.split() for old in stored_claims.get(claim.publication_number, [])}
+        words = claim.claim_text.split()
+        if not claim.claim_text.lower().startswith("(cancel"):
+            change = "renumbered" if words in earlier.values() else "reworded" if claim.claim_no in earlier else "added"
+            parents = [expected.get((claim.amendment_id, parent), ("", False)) for parent in claim.depends_on]
+            inherits = any(own in ("added", "reworded") or inherited for own, inherited in parents)
+            change = "unchanged" if words == earlier.get(claim.claim_no) else change
+            expected[claim.amendment_id, claim.claim_no] = change, inherits
+    rows = amended_claim_trees(spark, supplied.folder).where("table_name = 'revised_claims'")
+    standing = rows.where("change NOT IN ('cancelled', 'dropped')").collect()
+    assert {(row.amendment_id, row.claim_no): (row.change, row.ancestor_changed) for row in standing} == expected

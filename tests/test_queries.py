@@ -55,6 +55,7 @@ def test_query_equals_its_model(crawl, results, name):
 
 def test_only_open_ended_queries_lack_an_exact_check():
     assert QUERIES.keys() - MODELS.keys() - set(STATED_IN_SQL) == {
+        "amended_claim_trees",
         "approx_distinct_citers",
         "approx_heavy_assignees",
         "approx_indirect_citers",
@@ -63,6 +64,7 @@ def test_only_open_ended_queries_lack_an_exact_check():
         "claim_dependency_trees",
         "classify_patent_industry",
         "cluster_patent_topics",
+        "nearest_patents_by_text",
         "predict_citation_impact",
         "predict_examiner_citations",
         "recommend_prior_art",
