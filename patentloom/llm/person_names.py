@@ -1,7 +1,8 @@
 """Telling which capitalised words name people, from their context and from how the corpus writes them elsewhere.
 
 1. Each word that stands in a row with another capitalised one gets a class. The corpus decides whether it is *common*:
-   more often in lower case or after an article than capitalised inside a sentence.
+   more often in lower case or after an article than capitalised inside a sentence. It also tells whether a common word
+   is used of people too, as after a title.
 2. A pattern over those classes picks out the full names of each document.
 3. Their words make up the corpus's lexicon of names, with one kind and gender each. A word of the lexicon is then also
    a name where it stands alone: in any document, or if it is common only in one that has it in a full name.
@@ -37,14 +38,20 @@ GIVEN_NAMES = {
 TITLES = {"F": "Mrs Ms Miss Frau Mme Mlle Sra".split(), "M": "Mr Herr Sr".split(), "T": "Dr Prof Mx".split()}
 #: Small words inside a name, and words after which a capitalised phrase names a thing or a place.
 PARTICLES = ["van", "van der", "von", "de", "de la", "del", "da", "di", "bin"]
-ARTICLES = "the an in near".split()
+ARTICLES = "the an our its der die das in near via use using".split()
+#: What follows a person rather than a thing.
+PERSON_CUES = [", who", " said", " says", " told", " asked", " wrote", " met"]
 #: Words that make a phrase the name of a place, a body or a work.
-THING_WORDS = """new north south san santa saint united street avenue road city county river island republic university
-    college school institute hospital bank company inc ltd corp foundation association license licence""".split()
+THING_WORDS = """new north south great grand los las san santa saint mount united national international federal royal
+    supreme street avenue road square bridge tower city county state states river ocean valley island republic
+    university college school institute museum hospital court council bank company group inc ltd corp foundation
+    association license licence act war award chapter section figure table""".split()
+#: A word with such an English ending is common, even if the corpus happens to have it only in headings.
+_COMMON_FORM = r"(?:.{5}ing|.{4}(?:ment|ness|ity)|..(?:tion|sion|ogy|ture|tive|ical|ural|ual|ware|ship))\z"
 #: Words beside Spark's stop words that often stand capitalised next to a name and are no part of it.
 NEIGHBOUR_WORDS = """yesterday today tomorrow later meanwhile however also please dear hello hi thanks regards ask call
     contact email meet see president senator judge professor doctor author monday tuesday wednesday thursday friday
-    saturday sunday""".split()
+    saturday sunday jr chief director""".split()
 _STOP_WORD_LANGUAGES = "english french german spanish russian".split()
 
 #: A document is spelled with two letters per word. The first says what precedes the word:
@@ -52,17 +59,21 @@ _STOP_WORD_LANGUAGES = "english french german spanish russian".split()
 #:   > an article                        - other text of the sentence     ^ the start of a sentence
 #: The second is its class:
 #:   F M T title      i initial                G listed given name    E the same, at the end of a phrase
-#:   N proper noun    n not seen elsewhere     c common               H U C as G, N or n, and c, in capitals
-#:   t article        s other ordinary word    o word for a thing
-_MORE = "(?:[_.][iGENnc])*+"
-_THING = "(?<![FMT])(?:.[Nn](?:_[Nnc])*+_o|.o|>[Nnc]|(?<=t)_[Nnc])(?:_[Nnco])*+"
+#:   N proper noun    n not seen elsewhere     c common               p common, but also used of people
+#:   t article        s other ordinary word    o word for a thing     H U C as G, N or n, and c or p, in capitals
+_NEXT = "[_.][iGENncp]"
+_MORE = f"(?:{_NEXT})*+"
+_THING = "(?<![FMT])(?:(?:.[Nn]|-[cp])(?:_[Nncp])*+_o|.o|>[Nncp]|(?<=t)_[Nncp])(?:_[Nncpo])*+"
 _FULL_NAMES = [
-    rf"(?<=[FMT])(?:[_.][HUC](?:_[HU])*+|[_.][iGENnc]|(?<=[FM])\.[so]){_MORE}",
-    ".[NnU],(?:E|[GH](?=_i))(?:[_.]i)*+",
-    f".G(?:_U|[_.][iGENnc]){_MORE}",
+    # Mrs. Margaret Quill
+    rf"(?<=[FMT])(?:[_.][HUC](?:_[HU])*+|{_NEXT}|(?<=[FM])\.[so]){_MORE}",
+    # Quill, John F.
+    ".[NnpU],(?:E|[GH](?=_i))(?:[_.]i)*+",
+    # John Quill, and JOHN QUILL
+    f".G(?:_U|{_NEXT}){_MORE}",
     ".H(?:[_.]i)*+[_.][HUC](?:_[HU])*+",
-    f"(?!.._[GE])(?:.N(?:[_.]i)*+[_.][GENnc]|.n(?:[_.][ic])*+[_.][GENn]){_MORE}",
-    ".N_[GE](?!_[GENn])",
+    # Tobias Quill, Tobias Brown and Rose Quill, unless a listed name comes next and starts a name itself
+    f"(?!.._G_[GENnp])(?:.N(?:[_.]i)*+[_.][GENnp]|.n(?:[_.][ic])*+[_.][Nnp]|(?:-c|.p)_[Nn]){_MORE}",
 ]
 _PHRASE = f"{_THING}|({'|'.join(_FULL_NAMES)})|.."
 #: A word that the corpus capitalises so many times more often than it uses it in a full name is about something else.
@@ -71,10 +82,11 @@ _LOWER_CASE_WORD = r"(?<!\S)\p{Ll}++(?![^\s,.;:!?)]|\.\w)"
 
 
 def with_context(mentions: DataFrame, given_names: GivenNames) -> DataFrame:
-    """Replace what surrounds a mention by its ``link`` letter, and whether it is ``in_row`` and ``closes`` one."""
+    """Replace what surrounds a mention by its ``link`` letter and the flags ``in_row``, ``closes`` and ``personal``."""
+    titles = [title for own in TITLES.values() for title in own]
 
     def link(left: Column, gap: Column, right: Column) -> Column:
-        is_abbreviated = (F.length(left) == 1) | left.isin(sum(TITLES.values(), []))
+        is_abbreviated = (F.length(left) == 1) | left.isin(titles)
         letter = (
             F.when(gap.isin(" ", "-", *(f" {particle} " for particle in PARTICLES)), "_")
             .when(gap.isin(".", ". ") & is_abbreviated, ".")
@@ -85,11 +97,13 @@ def with_context(mentions: DataFrame, given_names: GivenNames) -> DataFrame:
     word, lead = F.col("word"), F.right("before", F.lit(6))
     from_previous = link(F.col("previous"), F.col("before"), word)
     context = F.when(lead.rlike(rf"\b(?:{'|'.join(ARTICLES)}) \z"), ">").when(lead.rlike(r"[\p{Ll},] \z"), "-")
+    has_cue = F.left("after", F.lit(7)).rlike(rf"\A(?:{'|'.join(PERSON_CUES)})\b")
     return mentions.withColumns(
         {
             "link": F.coalesce(from_previous, context, F.lit("^")),
             "in_row": F.coalesce(from_previous, link(word, F.col("after"), F.col("next"))).isNotNull(),
             "closes": ~F.col("after").startswith(" ") & (F.col("after") != "-"),
+            "personal": from_previous.isNotNull() & (F.col("previous").isin(titles) | has_cue),
         }
     ).drop("previous", "before", "after", "next")
 
@@ -132,16 +146,18 @@ def _listed(given_names: GivenNames) -> list[str]:
 
 
 def _usage(wanted: DataFrame, words: DataFrame, texts: DataFrame) -> DataFrame:
-    """How often the whole corpus uses each wanted ``lemma`` as an ordinary word, and how often as a proper noun."""
-    plain = texts.select(F.explode(find_all(F.col("text"), _LOWER_CASE_WORD)).alias("lemma"), F.lit(">").alias("link"))
-    uses, _ = split_by_keys(plain.union(words.select("lemma", "link")), F.col("lemma"), wanted)
+    """How often the whole corpus uses each wanted ``lemma`` as an ordinary word, as a proper noun, and of a person."""
+    plain = texts.select(F.explode(find_all(F.col("text"), _LOWER_CASE_WORD)), F.lit(">"), F.lit(False))
+    uses, _ = split_by_keys(words.select("lemma", "link", "personal").union(plain), F.col("lemma"), wanted)
     return uses.groupBy("lemma").agg(
-        F.count_if(F.col("link") == ">").alias("n_ordinary"), F.count_if(F.col("link") == "-").alias("n_proper")
+        F.count_if(F.col("link") == ">").alias("n_ordinary"),
+        F.count_if(F.col("link") == "-").alias("n_proper"),
+        F.count_if("personal").alias("n_personal"),
     )
 
 
 def _is_common() -> Column:
-    return F.col("n_ordinary") > F.col("n_proper")
+    return (F.col("n_ordinary") > F.col("n_proper")) | F.col("lemma").rlike(_COMMON_FORM)
 
 
 def _word_class(given_names: GivenNames) -> Column:
@@ -155,7 +171,7 @@ def _word_class(given_names: GivenNames) -> Column:
         .when(lemma.isin(ARTICLES), "t")
         .when(F.expr(f"lemma IN {tuple(filter(str.isalpha, stop_words + NEIGHBOUR_WORDS))}"), "s")
         .when(lemma.isin(THING_WORDS), "o")
-        .when(_is_common(), F.when(in_capitals, "C").otherwise("c"))
+        .when(_is_common(), F.when(in_capitals, "C").when(F.col("n_personal") > 0, "p").otherwise("c"))
         .when(in_capitals, "U")
         .when(F.col("n_proper") > F.col("n_ordinary"), "N")
         .otherwise("n")

@@ -1,6 +1,6 @@
 """Patterns that find personal data and secrets in a text, and the capitalised words that could be names.
 
-Every pattern runs to the end of its entity, however long that is, and takes linear time.
+Every pattern runs to the end of its entity, however long that is.
 """
 
 from pyspark.sql import Column, DataFrame
