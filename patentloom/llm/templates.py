@@ -1,9 +1,9 @@
 """Reading a text as a template, in which each quantity, unit and name is a typed slot.
 
-A text has three *readings*: word for word, with slots for quantities and units, and with slots for names too. Only the
+A text has three *readings*: word for word, with slots for quantities and units, and with slots for people too. Only the
 last depends on capitals, so no change of case hides a text from the first two. The *value* of a slot is written as
-``#12:dollars`` for a quantity, ``#:miles`` for a unit by itself, and ``@mary@jones`` for a run of name words. Its
-placeholder is the start of that: ``#``, ``#:`` or ``@``.
+``#12:dollars`` for a quantity, ``#:miles`` for a unit by itself, ``@mary@jones`` for a run of name words, and ``~her``
+for a pronoun, which changes with the name. Its placeholder is the start of that: ``#``, ``#:``, ``@`` or ``~``.
 """
 
 from collections.abc import Iterable
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patentloom.llm.columns import UNSPACED, find_all
 
-PLACEHOLDERS = QUANTITY, UNIT, NAME = "#", "#:", "@"
+PLACEHOLDERS = QUANTITY, UNIT, NAME, PRONOUN = "#", "#:", "@", "~"
 
 #: English words that are read as numbers, and that are never names.
 ONES = "one two three four five six seven eight nine".split()
@@ -51,6 +51,8 @@ _QUANTITY = (
     rf"|({_any_of(_UNIT_OF)}))(?![^ ])"
 )
 _NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{_any_of(FUNCTION_WORDS)})(?![^ ]))[^ ]++"
+_PERSON = rf"(?<![^ ])({_NAME_WORD})(?: (?={_NAME_WORD}))?"
+_PRONOUN = r"(?i)(?<![^ ])(?:s?he|her|hi[ms])(?![^ ])"
 
 
 def tokens_of(text: Column) -> Column:
@@ -65,13 +67,13 @@ def readings(texts: DataFrame, distinct: bool = False) -> DataFrame:
     marked = (
         texts.withColumn("plain", F.array_join(tokens_of(F.col("text")), " "))
         .withColumn("counted", F.regexp_replace("plain", _QUANTITY, "#$2$3$4:$1$5$6"))
-        .withColumn("named", F.regexp_replace("counted", rf"(?<![^ ])({_NAME_WORD})(?: (?={_NAME_WORD}))?", "@$1"))
+        .withColumn("named", F.regexp_replace(F.regexp_replace("counted", _PRONOUN, "~$0"), _PERSON, "@$1"))
     )
     later = [F.nullif("counted", "plain"), F.nullif("named", "counted")] if distinct else ["counted", "named"]
     others = texts.drop("text").columns
     read = marked.select(*others, F.posexplode(F.array("plain", *later)).alias("reading", "marked"))
     read = read.where(F.col("marked") != "").withColumn("marked", F.lower("marked"))
-    slotted = F.split(F.regexp_replace("marked", "([#@]:?)[^ ]*+", "$1"), " ")
+    slotted = F.split(F.regexp_replace("marked", "([#@~]:?)[^ ]*+", "$1"), " ")
     template = F.when(F.col("reading") > 0, slotted).otherwise(F.col("values")).alias("template")
     return read.withColumn("values", F.split("marked", " ")).select(*others, "reading", "values", template)
 
