@@ -1,6 +1,6 @@
 """Predicting who raised a citation, and how often a patent is cited."""
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, FeatureHasher
@@ -16,7 +16,7 @@ from patentloom.operators.joins import lookup
 from patentloom.operators.links import links
 from patentloom.operators.stored import current_records
 from patentloom.operators.worklist import list_years
-from patentloom.persistence.scratch import materialize, materialize_measured
+from patentloom.persistence.scratch import materialize, materialize_measured, scratch_path
 from patentloom.schemas import TEXT_FIELDS
 from patentloom.session import small_table
 
@@ -65,7 +65,10 @@ def fit_examiner_model(backward: DataFrame, worklist_us: DataFrame) -> Fit:
         CountVectorizer(inputCol="traits", outputCol="features", vocabSize=n_traits),
         LogisticRegression(weightCol="weight", regParam=0.002, standardization=False, tol=1e-4),
     ]
-    model = Pipeline(stages=stages).fit(counts)
+    # A fresh model holds the session in its training summary and cannot be sent to tasks. A loaded one has no summary.
+    path = scratch_path(backward.sparkSession, "model")
+    Pipeline(stages=stages).fit(counts).save(path)
+    model = PipelineModel.load(path)
 
     scored = model.transform(examples.where(held_out))
     scored = scored.select(*shown, F.round(vector_to_array("probability")[1], _DIGITS).alias("probability"))
