@@ -7,9 +7,11 @@ tells which case holds. The records are those that ``csv_records`` finds in the
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -43,6 +45,12 @@ def count_records(lines: DataFrame, separator: str) -> DataFrame:
     return summaries.withColumn("n_begun", n_begun).groupBy("file").agg(F.sum("n_begun").alias("n_records"))
 
 
+def stream_records(lines: DataFrame, separator: str) -> DataFrame:
+    """Like ``split_records``, for gzip files. One task reads such a file in order, so nothing is shuffled."""
+    flags = _classify(lines, F.lit(separator)).select("file", "line", "ends_outside", "ends_inside")
+    return flags.mapInArrow(_assemble, "file string, record_no long, record string")
+
+
 def split_records(lines: DataFrame, separator: str) -> DataFrame:
     """The ``file``, ``record_no`` and text of every ``record`` in ``FileSet.lines``."""
     scanned = materialize(_scan_splits(_classify(lines, F.lit(separator))))
@@ -98,21 +106,50 @@ def _classify(lines: DataFrame, separator: Column) -> DataFrame:
     )
 
 
+def _line_ends(lines: pa.RecordBatch, begins_inside: bool) -> np.ndarray:
+    """Whether each of some consecutive lines ends inside quotes, by the rule of ``_with_beginnings``."""
+    from_outside, from_inside = (np.asarray(lines[f"ends_{case}"]) for case in _CASES)
+    flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
+    last_set = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(lines)), -1))
+    return np.where(last_set < 0, begins_inside, (from_outside ^ flipped)[last_set]) ^ flipped
+
+
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for the lines that each batch has of each split, by the rule of ``_with_beginnings``."""
+    """One row for the lines that each batch has of each split, with the place of the last of them."""
     for lines in (lines for batch in batches for lines in runs(batch, *_SPLIT)):
-        from_outside, from_inside, has_text, n_bytes = (
-            np.asarray(lines[name]) for name in ("ends_outside", "ends_inside", "has_text", "n_bytes")
-        )
-        [summary] = lines[-1:].select([*_SPLIT, "text_size", "line_no", "is_return"]).to_pylist()
-        summary["n_bytes"] = int(n_bytes.sum())
-        flipped = np.logical_xor.accumulate(from_outside & ~from_inside)
-        last_set = np.maximum.accumulate(np.where(from_outside == from_inside, np.arange(len(lines)), -1))
+        summary = {name: lines[name][-1:] for name in (*_SPLIT, "text_size", "line_no", "is_return")}
+        summary["n_bytes"] = [pc.sum(lines["n_bytes"])]
         for case, first in _CASES.items():
-            ends = np.where(last_set < 0, first, (from_outside ^ flipped)[last_set]) ^ flipped
-            summary[f"n_begun_{case}"] = int(np.count_nonzero(has_text & ~np.append(first, ends[:-1])))
-            summary[f"ends_{case}"] = bool(ends[-1])
-        yield pa.RecordBatch.from_pylist([summary | {"text_size": pa.scalar(summary["text_size"], pa.int64())}])
+            ends = _line_ends(lines, first)
+            begun = np.asarray(lines["has_text"]) & ~np.append(first, ends[:-1])
+            summary |= {f"n_begun_{case}": [np.count_nonzero(begun)], f"ends_{case}": ends[-1:]}
+        yield pa.record_batch(summary)
+
+
+def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stretches = (lines for batch in batches for lines in runs(batch, "file"))
+    for file, own in groupby(stretches, lambda lines: lines["file"][0].as_py()):
+        n_earlier = 0
+        for records in _records_of(own):
+            numbers = np.arange(n_earlier, n_earlier + len(records))
+            yield pa.record_batch({"file": pa.repeat(file, len(records)), "record_no": numbers, "record": records})
+            n_earlier += len(records)
+
+
+def _records_of(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The records that end in each stretch of one file's lines. Those of an open record are carried over."""
+    open_lines = []
+    for lines in stretches:
+        stops = np.flatnonzero(~_line_ends(lines, bool(open_lines))) + 1 + sum(map(len, open_lines))
+        open_lines.append(lines["line"])
+        if len(stops):
+            texts = pa.concat_arrays(open_lines)
+            records = pc.binary_join(pa.ListArray.from_arrays(np.append(0, stops), texts), pa.scalar("\n", texts.type))
+            records = pc.if_else(pc.ends_with(records, "\r"), pc.utf8_slice_codeunits(records, 0, -1), records)
+            yield records.filter(pc.not_equal(records, ""))
+            open_lines = [texts[stops[-1] :]] if stops[-1] < len(texts) else []
+    if open_lines:
+        yield pa.array(["".join(f"{line}\n" for part in open_lines for line in part.to_pylist())])
 
 
 def _scan_splits(steps: DataFrame) -> DataFrame:

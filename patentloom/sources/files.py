@@ -20,6 +20,8 @@ from patentloom.functions.text import percent_decode
 from patentloom.session import small_table
 
 ZERO_BYTES, CUT_OFF, CORRUPT, UNREADABLE = "zero_bytes", "cut_off", "corrupt", "unreadable"
+#: For ``FileSet.where``.
+GZIPPED, PLAIN = "LIKE '%.gz'", "NOT LIKE '%.gz'"
 
 #: With these options a read fault ends the file, not the job.
 LENIENT = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
@@ -124,8 +126,8 @@ def find_damage(files: FileSet, listed: DataFrame) -> DataFrame:
         verdicts = [{"file": file, "fault": _gzip_fault(chunks)} for file, chunks in file_contents(batches)]
         yield pa.RecordBatch.from_pylist(verdicts, pa.schema({"file": pa.string(), "fault": pa.string()}))
 
-    packed = files.where("LIKE '%.gz'").pieces("\n", **_PACKED).select("file", "size", "bytes")
-    plain = files.where("NOT LIKE '%.gz'").lines(**LENIENT)
+    packed = files.where(GZIPPED).pieces("\n", **_PACKED).select("file", "size", "bytes")
+    plain = files.where(PLAIN).lines(**LENIENT)
     is_short = F.sum(F.octet_length("line") + 1) + _BYTE_ORDER_MARK_BYTES < F.max("size")
     verdicts = packed.mapInArrow(test_streams, "file string, fault string").union(
         plain.groupBy("file").agg(F.when(is_short, UNREADABLE))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from patentloom.functions.csv_text import csv_fields, csv_records
 from patentloom.schemas import COUNTRY_LISTS
 from patentloom.session import small_table
-from patentloom.sources.csv_files import count_records, read_csv_records
+from patentloom.sources.csv_files import count_records, read_csv_records, stream_records
 from patentloom.sources.files import FileSet
 from patentloom.sources.worklists import parse_list_files, read_worklist
 from tests.support.csv_model import read_records
@@ -40,6 +40,20 @@ def test_files_cut_into_tiny_splits_give_the_records_of_their_whole_text(spark,
     assert Counter({file.rsplit("/")[-1]: n for file, n in counts}) == Counter(name for name, _, _ in expected)
 
 
+def test_gzip_files_are_cut_into_records_in_the_task_that_reads_them(spark, tmp_path, capsys):
+    dice, pieces = random.Random(4), ['"', '""', ',"', ",", "\n", "\n", "\r\n", "\r", "a", "é"]
+    texts = {f"{n}.csv.gz": "".join(dice.choices(pieces, k=n * 5)) + "\n" for n in range(40)}
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(gzip.compress(text.encode()))
+    table = small_table(spark, list(texts.items()), "file string, content string")
+    expected = table.select("file", F.posexplode(csv_records(F.col("content"), F.lit(",")))).collect()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        found = stream_records(FileSet(spark, str(tmp_path)).lines(), ",")
+        assert_same_rows(found.withColumn("file", F.substring_index("file", "/", -1)), expected)
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_counting_records_neither_writes_nor_shuffles_their_text(spark, tmp_path, capsys):
     (tmp_path / "open.csv").write_text('id\n1\n"' + "never closed\n" * 50_000)
     with mock.patch.object(DataFrameWriter, "parquet") as write:
