@@ -176,8 +176,8 @@ def _append_new(store: PatentStore, rows: DataFrame, spans: DataFrame, marks: Da
         return rows
     last_ids = store.last_ids()
     last_stored = last_ids.toDF("shard", *STORED_TABLES).unpivot("shard", None, "table_name", "last_stored")
-    reach = spans.join(last_stored, ["shard", "table_name"], "left")
-    reach = reach.join(earlier_marks.select(*_TABLE, F.col("id").alias("last_read")), _TABLE, "left")
+    last_read = earlier_marks.select(*_TABLE, F.col("id").alias("last_read"))
+    reach = spans.join(last_stored, ["shard", "table_name"], "left").join(last_read, _TABLE, "left")
     first = F.col("first")
     stored_from, read_from = reach.agg(
         F.min(F.when(first <= F.col("last_stored"), first)),
@@ -192,8 +192,9 @@ def _append_new(store: PatentStore, rows: DataFrame, spans: DataFrame, marks: Da
         }
     ).where(F.col("id") >= F.lit(stored_from))
     unseen = rows.withColumn("digest", _digest(F.col("fields"))).join(ledger, ledger.columns, "left_anti")
-    is_new = ~F.col("digest").eqNullSafe(F.col("stored_digest"))
-    new, n_new = materialize_counted(unseen.join(stored, _PLACE, "left").where(is_new))
+    # A row beyond its file's mark is new even if another file of the shard has put an equal one in its place.
+    is_new = (F.col("id") > F.col("last_read")) | ~F.col("digest").eqNullSafe(F.col("stored_digest"))
+    new, n_new = materialize_counted(unseen.join(last_read, _TABLE, "left").join(stored, _PLACE, "left").where(is_new))
     if not has_moved and not n_new:
         return new
 

@@ -121,6 +121,14 @@ def test_a_reader_waits_for_a_lock_keeps_to_one_moment_and_lets_writers_in(tmp_p
     assert fetched == [[1, 2, 3], [4, 5, 6]]
 
 
+def test_two_files_of_one_shard_may_commit_equal_rows(spark, tmp_path):
+    commit(tmp_path / "patent_data_US.db", "b")
+    for title in "ab":
+        commit(tmp_path / MAIN, title)
+        synced(spark, tmp_path, tmp_path / "store")
+    assert titles_in(spark, tmp_path / "store") == ["a", "b", "b"]
+
+
 def test_a_growing_file_is_taken_up_at_its_mark_and_a_replaced_one_from_its_start(spark, tmp_path):
     store = tmp_path / "store"
     commit(tmp_path / MAIN, *["x" * 200] * 1_000)
