@@ -26,10 +26,10 @@ FUNCTION_WORDS = """an and as at but by each for from he how if in is it of on s
 #: Units, each with its other spellings. A plural in s is understood.
 UNITS = [
     spellings.split()
-    for spellings in """second; minute; hour; day; week; month; year; cent; dollar $; euro €; pound £ lb; yen ¥;
-    milligram mg; gram; kilogram kg; ounce oz; ton; millimeter millimetre mm; centimeter centimetre cm; meter metre;
-    kilometer kilometre km; inch inches; foot feet ft; yard; mile; milliliter ml; liter litre; gallon; mph; degree °;
-    percent %""".split(";")
+    for spellings in """second sec; minute min; hour hr; day; week; month; year; cent; dollar $; euro €; pound £ lb;
+    yen ¥; milligram mg; gram g; kilogram kg; ounce oz; ton; millimeter millimetre mm; centimeter centimetre cm;
+    meter metre m; kilometer kilometre km; inch inches; foot feet ft; yard; mile; milliliter ml; liter litre; gallon;
+    mph; degree °; percent %""".split(";")
 ]
 _UNIT_OF = {word + plural: words[0] for words in UNITS for word in words for plural in ("", "s" * word.isalpha())}
 
@@ -50,7 +50,8 @@ _QUANTITY = (
     rf"(?:(?<=ty) ({_any_of(ONES)}))?(?: ({_any_of(MULTIPLES)}))?(?: (?!\p{{Sc}} \d)({_any_of(_UNIT_OF)}))?"
     rf"|({_any_of(_UNIT_OF)}))(?![^ ])"
 )
-_NAME_WORD = rf"(?=\p{{Lu}}\p{{Ll}})(?!(?i:{_any_of(FUNCTION_WORDS)})(?![^ ]))[^ ]++"
+#: A name word is capitalised, or is a single capital before such a word, as in O'Brien and John F. Quill.
+_NAME_WORD = rf"(?=(?:[B-HJ-Z] )?\p{{Lu}}\p{{Ll}})(?!(?i:{_any_of(FUNCTION_WORDS)})(?![^ ]))[^ ]++"
 _PERSON = rf"(?<![^ ])({_NAME_WORD})(?: (?={_NAME_WORD}))?"
 _PRONOUN = r"(?i)(?<![^ ])(?:s?he|her|hi[ms])(?![^ ])"
 
