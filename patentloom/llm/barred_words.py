@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from patentloom.llm.batches import by_owner, distinct, hash_strings, list_array, split_words
 from patentloom.llm.columns import text_of
-from patentloom.llm.near_dedup import group_near_copies
 from patentloom.llm.settings import corpus_session
-from patentloom.llm.tile_links import Similarity
+from patentloom.llm.text_families import with_shares
 from patentloom.persistence.scratch import materialize_counted, materialize_measured, scratch_scope
 
 NO_WORDS = np.empty(0, np.int64)
@@ -28,8 +27,6 @@ _PUNCTUATION = punctuation + "¡¿«»„“”‘’…"
 _MIN_ODDS = 4
 #: and if its share of the toxic examples is so many times its share of the harmless ones.
 _MIN_LIFT = 30
-#: Near copies would make all their rare words suspect, so texts this similar are one family and one example.
-_FAMILY = Similarity(shingle_words=2)
 #: The words travel with every task, which bounds their number. So many mean that the labels do not mark abuse.
 _MAX_WORDS = 1 << 20
 
@@ -37,18 +34,19 @@ _MAX_WORDS = 1 << 20
 def fit_barred_words(toxic: DataFrame, harmless: DataFrame, text_col: str = "text") -> np.ndarray:
     """The sorted hashes of all words that mark the ``toxic`` examples.
 
-    A family of exact or near copies of a toxic text counts once, with the words of all its members. Null and empty
-    texts have no words, and without examples of both kinds no word is barred.
+    A family of exact or near copies of a toxic text counts once, or it would make all its rare words suspect. Null and
+    empty texts have no words, and without examples of both kinds no word is barred.
     """
+    if toxic.isEmpty():
+        return NO_WORDS
     with scratch_scope(corpus_session(toxic.sparkSession)):
-        texts = toxic.select(text_of(text_col).alias("text")).distinct()
-        texts, n_texts = materialize_counted(texts.withColumn("doc_id", F.xxhash64("text")))
-        if n_texts < _MIN_ODDS:
+        texts = with_shares(toxic.select(text_of(text_col).alias("text")))
+        sets = texts.select("share", _word_set(F.col("text")).alias("words"))
+        sets, measures = materialize_measured(sets, n_families=F.round(F.zeroifnull(F.sum("share"))))
+        if measures["n_families"] < _MIN_ODDS:
             return NO_WORDS
-        sets = group_near_copies(texts, _FAMILY).select("component_id", "kept", _word_set(F.col("text")).alias("words"))
-        sets, measures = materialize_measured(sets, n_families=F.count_if("kept"))
-        uses = sets.select("component_id", F.explode("words").alias("word")).distinct()
-        counts = uses.groupBy("word").count().join(_document_counts(harmless, text_col).hint("merge"), "word", "left")
+        uses = sets.withColumn("word", F.explode("words")).groupBy("word").agg(F.round(F.sum("share")).alias("count"))
+        counts = uses.join(_document_counts(harmless, text_col).hint("merge"), "word", "left")
         min_odds = max(_MIN_ODDS, _MIN_LIFT * measures["n_families"] / (harmless.count() + 1))
         barred = counts.where(F.col("count") >= min_odds * (F.zeroifnull("n_documents") + 1)).select("word")
         barred, n_words = materialize_counted(barred)

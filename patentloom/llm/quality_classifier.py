@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from patentloom.llm.barred_words import NO_WORDS, fit_barred_words, is_barred
 from patentloom.llm.batches import by_owner, hash_words, split_words, window_hashes, word_hashes
 from patentloom.llm.columns import text_of, with_findings
-from patentloom.llm.rare_findings import with_rare_findings, without_keys
+from patentloom.llm.rare_findings import without_keys
 from patentloom.llm.settings import corpus_session
-from patentloom.llm.text_families import family_traits, reduced_shares
+from patentloom.llm.text_families import family_traits, with_shares
 from patentloom.operators.joins import union_all
 from patentloom.persistence.scratch import materialize, materialize_measured, scratch_scope
 
@@ -64,10 +64,11 @@ def fit_quality_model(
         example_text = F.when(F.coalesce("quality", "toxic").isNotNull(), F.col("text")).alias("text")
         traits = materialize(labelled.select(*family_traits(F.col("text")), "quality", "toxic", example_text))
 
-        not_toxic = traits.where(~F.col("toxic").eqNullSafe(1))
-        good, junk = (_with_shares(own, own) for own in map(not_toxic.where, ["quality = 1", "quality = 0"]))
-        in_target, in_raw = _ngram_counts(good), _ngram_counts(_with_shares(docs.select(text.alias("text")), traits))
-        cut = _calibrated_cut(good, junk, in_target, in_raw)
+        graded = traits.where(F.col("quality").isin(0, 1) & ~F.col("toxic").eqNullSafe(1))
+        examples = with_shares(graded.select("text", "quality"), graded)
+        in_target = _ngram_counts(examples.where("quality = 1"))
+        in_raw = _ngram_counts(with_shares(docs.select(text.alias("text")), traits))
+        cut = _calibrated_cut(examples.where("quality = 1"), examples.where("quality = 0"), in_target, in_raw)
         barred = fit_barred_words(traits.where("toxic = 1"), traits.where("toxic = 0"))
     if cut == -math.inf:
         warnings.warn("no cut parts labelled good texts from junk, so every text with a word is drawn", NoCutWarning, 2)
@@ -118,13 +119,9 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, text_col: str = "text") ->
 
     Both models are smoothed by what one occurrence means in the target. Without target words all ratios are 1.
     """
-
-    def counts(docs: DataFrame) -> np.ndarray:
-        texts = docs.select(text_of(text_col).alias("text"))
-        return _ngram_counts(_with_shares(texts, materialize(texts.select(*family_traits(F.col("text"))))))
-
     with scratch_scope(corpus_session(raw.sparkSession)):
-        return _log_ratios(counts(target), counts(raw))
+        texts = [docs.select(text_of(text_col).alias("text")) for docs in (target, raw)]
+        return _log_ratios(*[_ngram_counts(with_shares(own)) for own in texts])
 
 
 def weigh(
@@ -154,16 +151,6 @@ def _sampled_labels(labels: DataFrame, max_examples: int, id_col: str) -> DataFr
     return materialize(union_all(samples))
 
 
-def _with_shares(texts: DataFrame, traits: DataFrame) -> DataFrame:
-    """The ``text`` of the rows that count, each with the ``share`` of one count that it stands for."""
-
-    def share(reduced: Column) -> dict[str, Column]:
-        return {"share": F.coalesce(reduced["share"], F.lit(1.0))}
-
-    shared_out = with_rare_findings(texts.select("text"), F.xxhash64("text"), reduced_shares(traits), share)
-    return shared_out.where("share > 0")
-
-
 def _log_ratios(in_target: np.ndarray, in_raw: np.ndarray) -> np.ndarray:
     expected = in_raw * (in_target.sum() / max(in_raw.sum(), 1))
     return np.round(np.log((in_target + 1) / (expected + 1)) / _RESOLUTION) * _RESOLUTION

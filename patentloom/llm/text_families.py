@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patentloom.llm.batches import window_hashes, word_hashes
-from patentloom.llm.rare_findings import split_by_keys
+from patentloom.llm.rare_findings import split_by_keys, with_rare_findings
 from patentloom.llm.setsketch import SetSketcher
 from patentloom.llm.tile_links import padded
 from patentloom.persistence.scratch import materialize
@@ -30,15 +30,28 @@ def family_traits(text: Column) -> list[Column]:
     return [F.xxhash64(text).alias("wording"), sketch(text).alias("registers")]
 
 
-def reduced_shares(traits: DataFrame) -> DataFrame:
-    """For each ``wording`` in a written table of ``family_traits`` that does not count fully, the ``share`` of one row.
+def with_shares(texts: DataFrame, traits: DataFrame | None = None) -> DataFrame:
+    """The rows with a ``text`` that counts, each with the ``share`` of one count that it stands for.
 
-    A text counts only if it has the lowest hash in all its bands, and its exact copies divide that one count.
+    A text counts only if it has the lowest hash in all its bands, and its exact copies divide that one count. Rows that
+    differ in another column are never of one family. ``traits`` is the same rows as a written table with their
+    ``family_traits``, if there is one already.
     """
+    scope = texts.drop("text").columns
+    traits = materialize(texts.select(*scope, *family_traits(F.col("text")))) if traits is None else traits
+
+    def share(reduced: Column) -> dict[str, Column]:
+        return {"share": F.coalesce(reduced["share"], F.lit(1.0))}
+
+    key = F.xxhash64(F.xxhash64("text"), *scope)
+    return with_rare_findings(texts, key, _reduced_shares(traits, scope), share).where("share > 0")
+
+
+def _reduced_shares(traits: DataFrame, scope: list[str]) -> DataFrame:
     n_bytes, band = 2 * _BAND_SIZE, F.col("band")
     banded = traits.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(_N_BANDS - 1))))
-    bucket = F.xxhash64(band, F.substring("registers", band * n_bytes + 1, n_bytes)).alias("bucket")
-    entries = banded.select(bucket, "wording")
+    bucket = F.xxhash64(band, F.substring("registers", band * n_bytes + 1, n_bytes), *scope).alias("bucket")
+    entries = banded.select(bucket, F.xxhash64("wording", *scope).alias("wording"))
     leaders = entries.groupBy("bucket").agg(F.min("wording").alias("leader"), F.count("*").alias("n_rows"))
     leaders = materialize(leaders.where("n_rows > 1").drop("n_rows"))
     members = split_by_keys(entries, F.col("bucket"), leaders)[0].groupBy("bucket", "wording").count()
