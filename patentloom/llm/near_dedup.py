@@ -22,7 +22,7 @@ from patentloom.graph.components import compose, connected_groups
 from patentloom.llm import tiling
 from patentloom.llm.batches import distinct, list_array, window_hashes, word_hashes
 from patentloom.llm.columns import document_key, text_of, unused_name, with_findings
-from patentloom.llm.rare_findings import with_rare_findings, without_keys
+from patentloom.llm.rare_findings import split_by_keys, with_rare_findings, without_keys
 from patentloom.llm.setsketch import SetSketcher
 from patentloom.llm.settings import corpus_session, run_in_steps
 from patentloom.llm.tile_links import Similarity, link_tile, padded
@@ -140,9 +140,10 @@ def _linked_groups(nodes: DataFrame, texts: DataFrame, similarity: Similarity, b
     """The ``group`` of every ``node`` that has a link."""
 
     def with_texts(rows: DataFrame) -> DataFrame:
-        """Add ``registers`` and ``text`` to one row per node."""
-        sketched = nodes.select("node", "doc", "registers").join(rows, "node")
-        return lookup(texts, sketched, "doc").dropDuplicates(["doc"])
+        """Add ``registers`` and ``text`` to one row per node. Hardly any other text is shuffled."""
+        sketched = materialize(nodes.select("node", "doc", "registers").join(rows, "node"))
+        wanted, _ = split_by_keys(texts, F.col("doc"), sketched.select("doc"))
+        return wanted.join(sketched, "doc").dropDuplicates(["doc"])
 
     def connect(seats: DataFrame) -> DataFrame:
         seated = with_texts(seats.groupBy("node", "group").agg(F.collect_set("tile").alias("tiles")))
