@@ -32,6 +32,8 @@ from patentloom.persistence.scratch import materialize, materialize_counted, mat
 
 #: What a document weighs in a tile besides its words, as a number of words.
 _ROW_LOAD = 300
+#: The work in a tile can grow with the square of its rows, so a block has no more than about so many.
+_BLOCK_ROWS = 400
 _SKETCH = pa.struct({"n_shingles": pa.int64(), "load": pa.int64(), "digest": pa.binary(), "registers": pa.binary()})
 
 
@@ -89,7 +91,8 @@ def drop_near_copies(
 
 
 def _components(texts: DataFrame, similarity: Similarity, block_words: int) -> DataFrame:
-    sketches = materialize(texts.select("doc", _sketch(F.col("text"), similarity).alias("s")).select("doc", "s.*"))
+    sketch = _sketch(F.col("text"), similarity, max(_ROW_LOAD, block_words // _BLOCK_ROWS))
+    sketches = materialize(texts.select("doc", sketch.alias("s")).select("doc", "s.*"))
     linkable = (F.col("n_shingles") > 0) & F.col("doc.id").isNotNull()
     first = F.struct("doc", "n_shingles", "load", "registers")
     firsts = sketches.where(linkable).groupBy("digest").agg(F.min(first).alias("first"))
@@ -113,7 +116,7 @@ def _shingles(words: np.ndarray, width: int) -> np.ndarray:
     return distinct(window_hashes(padded(words, width), width))
 
 
-def _sketch(text: Column, similarity: Similarity) -> Column:
+def _sketch(text: Column, similarity: Similarity, row_load: int) -> Column:
     sketcher, width = SetSketcher(similarity.n_bands * similarity.band_size), similarity.shingle_words
 
     @F.arrow_udf("struct<n_shingles: long, load: long, digest: binary, registers: binary>")
@@ -122,7 +125,7 @@ def _sketch(text: Column, similarity: Similarity) -> Column:
         for words in word_hashes(pc.ascii_lower(texts)):
             shingles = _shingles(words, width)
             digest = hashlib.blake2b(shingles, digest_size=16).digest()
-            rows.append((len(shingles), len(words) + _ROW_LOAD, digest, sketcher.sketch(shingles).tobytes()))
+            rows.append((len(shingles), len(words) + row_load, digest, sketcher.sketch(shingles).tobytes()))
         return pa.array(rows, _SKETCH)
 
     return sketch(text)
