@@ -57,23 +57,26 @@ _STOP_WORD_LANGUAGES = "english french german spanish russian".split()
 #: A document is spelled with two letters per word. The first says what precedes the word:
 #:   _ the word before it and a space    . an abbreviation and its dot    , a word and a comma
 #:   > an article                        - other text of the sentence     ^ the start of a sentence
+#:   ! as the dot, where that points to a person: between spaced initials, or before a word that is used of people
 #: The second is its class:
 #:   F M T title      i initial                G listed given name    E the same, at the end of a phrase
 #:   N proper noun    n not seen elsewhere     c common               p common, but also used of people
 #:   t article        s other ordinary word    o word for a thing     H U C as G, N or n, and c or p, in capitals
-_NEXT = "[_.][iGENncp]"
+_NEXT = "[_.!][iGENncp]"
 _MORE = f"(?:{_NEXT})*+"
 _THING = "(?<![FMT])(?:(?:.[Nn]|-[cp])(?:_[Nncp])*+_o|.o|>[Nncp]|(?<=t)_[Nncp])(?:_[Nncpo])*+"
 _FULL_NAMES = [
     # Mrs. Margaret Quill
-    rf"(?<=[FMT])(?:[_.][HUC](?:_[HU])*+|{_NEXT}|(?<=[FM])\.[so]){_MORE}",
+    f"(?<=[FMT])(?:[_.!][HUC](?:_[HU])*+|{_NEXT}|(?<=[FM])[.!][so]){_MORE}",
+    # J. K. Quill, and J. Quill if the corpus has a person of that name, but neither U.S. Steel nor an answer B. Paris
+    rf"[-^_]i(?:\.i)*+!(?:i[.!])*+[GENnp]{_MORE}(?!_o)",
     # Quill, John F.
-    ".[NnpU],(?:E|[GH](?=_i))(?:[_.]i)*+",
+    ".[NnpU],(?:E|[GH](?=_i))(?:[_.!]i)*+",
     # John Quill, and JOHN QUILL
     f".G(?:_U|{_NEXT}){_MORE}",
-    ".H(?:[_.]i)*+[_.][HUC](?:_[HU])*+",
+    ".H(?:[_.!]i)*+[_.!][HUC](?:_[HU])*+",
     # Tobias Quill, Tobias Brown and Rose Quill, unless a listed name comes next and starts a name itself
-    f"(?!.._G_[GENnp])(?:.N(?:[_.]i)*+[_.][GENnp]|.n(?:[_.][ic])*+[_.][Nnp]|(?:-c|.p)_[Nn]){_MORE}",
+    f"(?!.._G_[GENnp])(?:.N(?:[_.!]i)*+[_.!][GENnp]|.n(?:[_.!][ic])*+[_.!][Nnp]|(?:-c|.p)_[Nn]){_MORE}",
 ]
 _PHRASE = f"{_THING}|({'|'.join(_FULL_NAMES)})|.."
 #: A word that the corpus capitalises so many times more often than it uses it in a full name is about something else.
@@ -89,6 +92,7 @@ def with_context(mentions: DataFrame, given_names: GivenNames) -> DataFrame:
         is_abbreviated = (F.length(left) == 1) | left.isin(titles)
         letter = (
             F.when(gap.isin(" ", "-", *(f" {particle} " for particle in PARTICLES)), "_")
+            .when((gap == ". ") & (F.length(left) == 1) & (F.length(right) == 1), "!")
             .when(gap.isin(".", ". ") & is_abbreviated, ".")
             .when((gap == ", ") & F.lower(right).isin(_listed(given_names)), ",")
         )
@@ -181,7 +185,8 @@ def _word_class(given_names: GivenNames) -> Column:
 
 def _full_names(rows: DataFrame) -> DataFrame:
     """The words of the full names, each with its ``kind`` there and the ``gender`` of a title right before it."""
-    in_order = F.sort_array(F.collect_set(F.struct("at", "lemma", "class", F.concat("link", "class").alias("letters"))))
+    link = F.when((F.col("link") == ".") & (F.col("n_personal") > 0), "!").otherwise(F.col("link"))
+    in_order = F.sort_array(F.collect_set(F.struct("at", "lemma", "class", F.concat(link, "class").alias("letters"))))
     spelled = rows.groupBy("doc").agg(in_order.alias("words"))
     phrases, names = (F.regexp_extract_all(F.array_join("words.letters", ""), F.lit(_PHRASE), at) for at in (0, 1))
 

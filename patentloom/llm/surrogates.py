@@ -56,15 +56,24 @@ _CASELESS = (DEVICE, EMAIL, GIVEN_NAME, SURNAME)
 
 #: A character is redrawn from the alphabet of the first class that has it. Words keep their script and stay
 #: pronounceable, and hexadecimal codes stay hexadecimal.
+_CONSONANTS = "bcdfghjklmnprstvwz"
 _WORD_ALPHABETS = {
     r"\d": digits,
     "[aeiouyà-æè-ïò-öø-ý]": "aeiou",
+    r"\p{IsLatin}": _CONSONANTS,
     "[аеёиоуыэюя]": "аеиоу",
     r"\p{IsCyrillic}": "бвгдзклмнпрстф",
     "[αεηιουωάέήίόύώ]": "αεηιο",
     r"\p{IsGreek}": "βγδκλμνπρστφχ",
     r"\p{IsHan}": "山川林海天星云月明华文安",
-    r"\p{L}": "bcdfghjklmnprstvwz",
+    r"\p{IsHiragana}": "かきこさしたとなのはまみやゆり",
+    r"\p{IsKatakana}": "カキコサシタトナノハマミヤユリ",
+    r"\p{IsHangul}": "가나다라미민서수아영은재준지현",
+    r"[\p{IsArabic}&&\p{L}]": "بتجحدرسعفقكلمنه",
+    r"[\p{IsHebrew}&&\p{L}]": "אבגדהזחטלסעקרשת",
+    r"[\p{IsDevanagari}&&\p{L}]": "कगचजतदनपबमरलवसह",
+    r"[\p{IsThai}&&\p{L}]": "กคงจชดตนบปพมรลว",
+    r"\p{L}": _CONSONANTS,
 }
 _CODE_ALPHABETS = {
     r"\d": digits,
