@@ -45,7 +45,7 @@ def split_export_files(export_files: DataFrame) -> DataFrame:
     """The ``record_no`` and ``record`` of each record in a table of export files. An empty file has one null record."""
     records = F.posexplode_outer(csv_records(F.col("content"), F.lit(","))).alias("record_no", "record")
     files = export_files.where(F.col("table_name").isNotNull()).select("file_name", "shard", "table_name", records)
-    return files.withColumn("record_no", F.col("record_no").cast("long"))
+    return files.withColumns({"record_no": F.col("record_no").cast("long"), "open_line": F.lit(None).cast("long")})
 
 
 def csv_record_counts(records: DataFrame) -> DataFrame:
@@ -71,7 +71,6 @@ def compare_values(stored: Mapping[str, DataFrame], files: DataFrame, records: D
     ``n_lacking`` counts the stored rows that no record equals in every field, null being the empty field. Both sides
     shuffle a digest in place of their texts, and repeats of a record are summed first.
     """
-    comma = F.lit(",")
 
     def side(rows: DataFrame, fields: Column, is_stored: bool) -> DataFrame:
         digest = F.unhex(F.sha2(F.to_json(fields), 256)).alias("digest")
@@ -81,8 +80,9 @@ def compare_values(stored: Mapping[str, DataFrame], files: DataFrame, records: D
         fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("id", *STORED_COLUMNS[table])]
         return side(stored[table].withColumn("table_name", F.lit(table)), F.array(*fields), True)
 
-    found = F.when(~has_unclosed_quote(F.col("record"), comma), csv_fields(F.col("record"), comma))
-    rows = union_all([side(records.where(F.col("record_no") > 0), found, False), *map(as_exported, stored)])
+    counted = records.where((F.col("record_no") > 0) & (F.zeroifnull("open_line") == 0))
+    found = F.when(~_is_unclosed(), csv_fields(F.col("record"), F.lit(",")))
+    rows = union_all([side(counted, found, False), *map(as_exported, stored)])
     n_stored, n_exported = F.count_if("is_stored").alias("n_stored"), F.count_if(~F.col("is_stored")).alias("n_found")
     counts = rows.groupBy(*_EXPORT, "digest").agg(n_stored, n_exported).groupBy(*_EXPORT).agg(
         F.sum("n_found").alias("csv_rows"),
@@ -97,6 +97,10 @@ def compare_values(stored: Mapping[str, DataFrame], files: DataFrame, records: D
     return compared.select(*_EXPORT, *figures, verdict.alias("verdict"))
 
 
+def _is_unclosed() -> Column:
+    return F.col("open_line").isNotNull() | has_unclosed_quote(F.col("record"), F.lit(","))
+
+
 def exported_records(records: DataFrame, table: str, is_garbled: Column | bool = False) -> DataFrame:
     """Every record of a table's exports but the headers, with its fields by position; an empty field is null.
 
@@ -111,7 +115,7 @@ def exported_records(records: DataFrame, table: str, is_garbled: Column | bool =
     )
     problem = (
         F.when(F.lit(is_garbled), "garbled")
-        .when(has_unclosed_quote(F.col("record"), comma), "unclosed_quote")
+        .when(_is_unclosed(), "unclosed_quote")
         .when(F.size("fields") != len(names) + 1, "wrong_field_count")
         .when(F.col("id").isNull(), "bad_id")
     )
@@ -123,12 +127,13 @@ def exported_records(records: DataFrame, table: str, is_garbled: Column | bool =
         *[F.nullif(F.get("fields", place), F.lit("")).alias(name) for place, name in enumerate(names, 1)],
         "problem",
         F.when(F.col("problem").isNotNull(), F.col("record")).alias("record"),
+        "open_line",
     )
 
 
 def restored_rows(records: DataFrame) -> DataFrame:
     """One row per shard and id among the sound ``exported_records``: the first by file name and place."""
-    sound = records.where(F.col("problem").isNull()).drop("problem", "record")
+    sound = records.where(F.col("problem").isNull()).drop("problem", "record", "open_line")
     return first_per(sound, ["shard", "id"], ["file_name", "record_no"]).drop("file_name", "record_no")
 
 

@@ -4,6 +4,9 @@ Spark's CSV source can either split a file between tasks or allow line breaks in
 Here files are read as lines, in splits. A line ends a record unless it ends inside quotes, which depends only on the
 line and on whether it began inside. Each split is scanned for both cases, and a scan over the splits' outcomes then
 tells which case holds. The records are those that ``csv_records`` finds in the same text.
+
+A quote that is never closed makes all the rest of its file one record. If that has several lines, they are not put
+together. Each is a row with the record's number and its own, ``open_line``, which is null for every other record.
 """
 
 from collections.abc import Iterator, Sequence
@@ -14,8 +17,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patentloom.functions.csv_text import has_unclosed_quote
+from patentloom.operators.joins import lookup
 from patentloom.persistence.scratch import materialize
 from patentloom.sources.files import FileSet, runs
 
@@ -24,10 +29,11 @@ _SPLIT = ["file", "split"]
 _CASES = {"outside": False, "inside": True}
 _SUMMARY = """file string, split long, text_size long, line_no long, is_return boolean, n_bytes long,
     n_begun_outside long, ends_outside boolean, n_begun_inside long, ends_inside boolean"""
+_SCAN = "begins_outside boolean, n_begun_outside long, begins_inside boolean, n_begun_inside long"
 
 
 def read_csv_records(spark: SparkSession, paths: str | Sequence[str], separator: str) -> DataFrame:
-    """The ``file``, ``record_no`` and text of every ``record`` in plain or compressed files. A header is number 0."""
+    """The ``file``, ``record_no``, ``record`` and ``open_line`` of plain or compressed files. A header is number 0."""
     return split_records(FileSet(spark, paths).lines(), separator)
 
 
@@ -38,7 +44,7 @@ def count_records(lines: DataFrame, separator: str) -> DataFrame:
     and no record is put together, so a quote that is never closed costs no memory.
     """
     flags = _classify(lines, F.lit(separator)).withColumn("is_return", F.col("line") == "\r").drop("line")
-    in_file, begins_inside = Window.partitionBy("file").orderBy("split", "line_no"), F.col("begins_outside")
+    in_file, begins_inside = Window.partitionBy("file").orderBy("split", "line_no"), F.col("begins_inside")
     summaries = _with_beginnings(flags.mapInArrow(_summarise, _SUMMARY), in_file)
     has_stray_return = F.col("is_return") & ~_in_case("ends", begins_inside) & _ends_unterminated(in_file)
     n_begun = _in_case("n_begun", begins_inside) + F.when(has_stray_return, 1).otherwise(0)
@@ -46,15 +52,23 @@ def count_records(lines: DataFrame, separator: str) -> DataFrame:
 
 
 def stream_records(lines: DataFrame, separator: str) -> DataFrame:
-    """Like ``split_records``, for gzip files. One task reads such a file in order, so nothing is shuffled."""
+    """Like ``split_records``, for small gzip files. One task reads such a file in order, so nothing is written.
+
+    The task holds the lines of a record until it ends, which at worst are all that the file has.
+    """
     flags = _classify(lines, F.lit(separator)).select("file", "line", "ends_outside", "ends_inside")
-    return flags.mapInArrow(_assemble, "file string, record_no long, record string")
+    return flags.mapInArrow(_assemble, "file string, record_no long, record string, open_line long")
 
 
 def split_records(lines: DataFrame, separator: str) -> DataFrame:
-    """The ``file``, ``record_no`` and text of every ``record`` in ``FileSet.lines``."""
-    scanned = materialize(_scan_splits(_classify(lines, F.lit(separator))))
-    placed = scanned.join(_place_splits(scanned), _SPLIT)
+    """The ``file``, ``record_no``, text and ``open_line`` of every ``record`` in ``FileSet.lines``.
+
+    A split is scanned by the task that reads it. The splits' places are written, so Spark broadcasts them if their size
+    allows, and then the only text to be shuffled is that of records with a line break in a cell.
+    """
+    flags = _classify(lines, F.lit(separator))
+    scanned = materialize(flags.mapInArrow(_scan_splits, StructType([*flags.schema, *StructType.fromDDL(_SCAN)])))
+    placed = lookup(scanned, _place_splits(scanned), _SPLIT)
 
     begins_inside = _in_case("begins", F.col("split_begins_inside"))
     is_unterminated = F.col("line_no").eqNullSafe(F.col("unterminated_line"))
@@ -67,11 +81,14 @@ def split_records(lines: DataFrame, separator: str) -> DataFrame:
         .when(ends_inside, F.concat("line", F.lit("\n")))
         .otherwise(F.regexp_replace("line", r"\r\z", ""))
     )
-    parts = placed.withColumns({"record_no": n_begun - 1, "record": text, "is_whole": ~begins_inside & ~ends_inside})
+    open_line = F.when(F.col("line_no") >= F.col("open_from"), F.col("line_no") - F.col("open_from"))
+    is_row = open_line.isNotNull() | (~begins_inside & ~ends_inside)
+    parts = placed.withColumns({"record_no": n_begun - 1, "record": text, "open_line": open_line, "is_row": is_row})
 
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line_no", "record")))
-    joined = parts.where("NOT is_whole").groupBy("file", "record_no").agg(F.array_join(in_order["record"], ""))
-    return parts.where("is_whole AND record != ''").select("file", "record_no", "record").union(joined)
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("split", "line_no", "record")))["record"], "")
+    joined = parts.where("NOT is_row").groupBy("file", "record_no").agg(in_order.alias("record"))
+    rows = parts.where("is_row AND record != ''").select("file", "record_no", "record", "open_line")
+    return rows.unionByName(joined, allowMissingColumns=True)
 
 
 def _in_case(name: str, is_inside: Column) -> Column:
@@ -79,7 +96,7 @@ def _in_case(name: str, is_inside: Column) -> Column:
 
 
 def _with_beginnings(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """From whether each step ends in quotes in either case, whether it begins in quotes in either case of the first.
+    """From whether each step through a file ends in quotes in either case, whether it ``begins_inside`` them.
 
     A step sets that state, flips it or keeps it. So the state is the last one set, flipped as often as steps did since.
     """
@@ -87,8 +104,7 @@ def _with_beginnings(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     from_outside, from_inside, flipped = F.col("ends_outside"), F.col("ends_inside"), F.col("flipped")
     counted = steps.withColumn("flipped", F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1)
     last_set = F.last(F.when(from_outside == from_inside, from_outside != flipped), ignorenulls=True).over(earlier)
-    beginnings = {f"begins_{case}": F.coalesce("last_set", F.lit(first)) != flipped for case, first in _CASES.items()}
-    return counted.withColumn("last_set", last_set).withColumns(beginnings).drop("flipped", "last_set")
+    return counted.withColumn("begins_inside", F.coalesce(last_set, F.lit(False)) != flipped).drop("flipped")
 
 
 def _classify(lines: DataFrame, separator: Column) -> DataFrame:
@@ -130,14 +146,21 @@ def _assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stretches = (lines for batch in batches for lines in runs(batch, "file"))
     for file, own in groupby(stretches, lambda lines: lines["file"][0].as_py()):
         n_earlier = 0
-        for records in _records_of(own):
-            numbers = np.arange(n_earlier, n_earlier + len(records))
-            yield pa.record_batch({"file": pa.repeat(file, len(records)), "record_no": numbers, "record": records})
+        for records, is_open in _records_of(own):
+            counted = np.arange(len(records))
+            yield pa.record_batch(
+                {
+                    "file": pa.repeat(file, len(records)),
+                    "record_no": np.full_like(counted, n_earlier) if is_open else n_earlier + counted,
+                    "record": records,
+                    "open_line": counted if is_open else pa.nulls(len(records), pa.int64()),
+                }
+            )
             n_earlier += len(records)
 
 
-def _records_of(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
-    """The records that end in each stretch of one file's lines. Those of an open record are carried over."""
+def _records_of(stretches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, bool]]:
+    """The records that end in each stretch of one file's lines. At last, and marked, the lines of an open record."""
     open_lines = []
     for lines in stretches:
         stops = np.flatnonzero(~_line_ends(lines, bool(open_lines))) + 1 + sum(map(len, open_lines))
@@ -146,17 +169,26 @@ def _records_of(stretches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
             texts = pa.concat_arrays(open_lines)
             records = pc.binary_join(pa.ListArray.from_arrays(np.append(0, stops), texts), pa.scalar("\n", texts.type))
             records = pc.if_else(pc.ends_with(records, "\r"), pc.utf8_slice_codeunits(records, 0, -1), records)
-            yield records.filter(pc.not_equal(records, ""))
+            yield records.filter(pc.not_equal(records, "")), False
             open_lines = [texts[stops[-1] :]] if stops[-1] < len(texts) else []
     if open_lines:
-        yield pa.array(["".join(f"{line}\n" for part in open_lines for line in part.to_pylist())])
+        left_open = pa.array([f"{line}\n" for part in open_lines for line in part.to_pylist()])
+        yield left_open, len(left_open) > 1
 
 
-def _scan_splits(steps: DataFrame) -> DataFrame:
+def _scan_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each line with, for either case of its split, whether it begins in quotes and how many records have begun."""
-    in_split, has_text = Window.partitionBy(*_SPLIT).orderBy("line_no"), F.col("has_text")
-    counts = {f"n_begun_{case}": F.count_if(has_text & ~F.col(f"begins_{case}")).over(in_split) for case in _CASES}
-    return _with_beginnings(steps, in_split).withColumns(counts)
+    stretches = (lines for batch in batches for lines in runs(batch, *_SPLIT))
+    for _, own in groupby(stretches, lambda lines: [lines[name][0] for name in _SPLIT]):
+        is_inside, n_earlier = dict(_CASES), dict.fromkeys(_CASES, 0)
+        for lines in own:
+            for case in _CASES:
+                ends = _line_ends(lines, is_inside[case])
+                begins = np.append(is_inside[case], ends[:-1])
+                n_begun = n_earlier[case] + np.cumsum(np.asarray(lines["has_text"]) & ~begins)
+                is_inside[case], n_earlier[case] = ends[-1], n_begun[-1]
+                lines = lines.append_column(f"begins_{case}", begins).append_column(f"n_begun_{case}", n_begun)
+            yield lines
 
 
 def _ends_unterminated(in_file: WindowSpec) -> Column:
@@ -166,18 +198,28 @@ def _ends_unterminated(in_file: WindowSpec) -> Column:
 
 
 def _place_splits(scanned: DataFrame) -> DataFrame:
-    """For each split, which case holds, how many records began before it, and which line lacks its line feed."""
+    """For each split, which case holds, how many records began before it, and which line lacks its line feed.
+
+    If the file ends in an open record of several lines, ``open_from`` is where that starts, as this split counts lines.
+    """
     splits = scanned.groupBy(*_SPLIT, "text_size").agg(
         F.sum("n_bytes").alias("n_bytes"),
+        F.count("*").alias("n_lines"),
         F.max("line_no").alias("last_line"),
         *[F.max(f"n_begun_{case}").alias(f"n_begun_{case}") for case in _CASES],
+        *[F.max(F.when(~F.col(f"begins_{case}"), F.col("line_no"))).alias(f"last_start_{case}") for case in _CASES],
         *[F.max_by(_in_case("ends", F.col(f"begins_{case}")), "line_no").alias(f"ends_{case}") for case in _CASES],
     )
-    in_file, begins_inside = Window.partitionBy("file").orderBy("split"), F.col("begins_outside")
-    n_begun = _in_case("n_begun", begins_inside)
-    return _with_beginnings(splits, in_file).select(
+    in_file, begins_inside = Window.partitionBy("file").orderBy("split"), F.col("begins_inside")
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n_begun, file_end = _in_case("n_begun", begins_inside), F.col("file_end")
+    n_later_lines = F.sum("n_lines").over(whole_file) - F.sum("n_lines").over(in_file)
+    n_continued = F.min(file_end - _in_case("last_start", begins_inside)).over(whole_file)
+    stays_open = F.last(_in_case("ends", begins_inside)).over(whole_file) & (n_continued > 0)
+    return _with_beginnings(splits, in_file).withColumn("file_end", F.col("last_line") + n_later_lines).select(
         *_SPLIT,
         begins_inside.alias("split_begins_inside"),
         (F.sum(n_begun).over(in_file) - n_begun).alias("n_earlier"),
         F.when(_ends_unterminated(in_file), F.col("last_line")).alias("unterminated_line"),
+        F.when(stays_open, file_end - n_continued).alias("open_from"),
     )

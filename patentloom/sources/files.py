@@ -44,7 +44,7 @@ class FileSet:
     paths: str | Sequence[str]
     names: str = "*"
     recursive: bool = True
-    #: A condition on the URI, which Spark applies before it opens a file. It does not narrow the ``listing``.
+    #: A condition on the URI and size, which Spark applies before it opens a file. It does not narrow the ``listing``.
     condition: str = "true"
 
     def only(self, uris: Collection[str]) -> "FileSet":
@@ -56,6 +56,11 @@ class FileSet:
     def where(self, comparison: str) -> "FileSet":
         return replace(self, condition=f"{self.condition} AND _metadata.file_path {comparison}")
 
+    def split_off(self, comparison: str, max_bytes: int) -> tuple["FileSet", "FileSet"]:
+        """The files of at most ``max_bytes`` whose URI passes a comparison, and all the others."""
+        chosen = f"(_metadata.file_path {comparison} AND _metadata.file_size <= {max_bytes})"
+        return tuple(replace(self, condition=f"{self.condition} AND {test}") for test in (chosen, f"NOT {chosen}"))
+
     def listing(self) -> DataFrame:
         """Each ``uri`` and ``file`` with its ``size``, and unless that is 0 the time when it was ``modified``."""
         scan = self._scan("binaryFile")

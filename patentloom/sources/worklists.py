@@ -19,27 +19,30 @@ from patentloom.sources.files import escape_glob
 
 log = logging.getLogger(__name__)
 
+_IS_HEADER = "record_no = 0 AND zeroifnull(open_line) = 0"
+
 
 def read_worklist(spark: SparkSession, path: str, layout: ListLayout, quarantine_in: str | None = None) -> DataFrame:
     """A list with its file order in ``src_order``, from CSV or from a ``*.parquet`` table loaded earlier.
 
     A CSV list is one file, or a folder of files with the same header that follow each other by name. All columns are
-    kept as text, and of a repeated name the first counts. A record that is wider than the header cannot be trusted. It
-    is set aside in a new folder below ``<quarantine_in>/_quarantine``, and without that place it is an error.
+    kept as text, and of a repeated name the first counts. A record cannot be trusted if it is wider than the header, or
+    if a quote that is never closed makes it swallow the lines after it. It is set aside in a new folder below
+    ``<quarantine_in>/_quarantine``, and without that place it is an error.
     """
     if is_parquet(path):
         return spark.read.schema(CRAWL_TABLES[layout.table]).parquet(path)
     records = materialize(read_csv_records(spark, path, layout.separator))
     records = records.withColumn("fields", csv_fields(F.col("record"), F.lit(layout.separator)))
-    header, *others = [row.fields for row in records.where("record_no = 0").select("fields").distinct().take(2)] or [[]]
+    header, *others = [row.fields for row in records.where(_IS_HEADER).select("fields").distinct().take(2)] or [[]]
     if others:
         raise ValueError(f"the files of {path} have different headers: {header} and {others[0]}")
     if layout.key not in header:
         raise ValueError(f"{path} has no column {layout.key!r}; its header is {header}")
 
-    too_wide = F.size("fields") > len(header)
-    _set_aside(records.where(too_wide).drop("fields"), quarantine_in)
-    rows = number_rows(records.where((F.col("record_no") > 0) & ~too_wide).drop("record"), list_order(), "src_order")
+    faulty = (F.size("fields") > len(header)) | F.col("open_line").isNotNull()
+    _set_aside(records.where(faulty).drop("fields"), quarantine_in)
+    rows = number_rows(records.where((F.col("record_no") > 0) & ~faulty).drop("record"), list_order(), "src_order")
     names = _column_names(header, CRAWL_TABLES[layout.table].names)
     cells = [F.nullif(F.get("fields", at), F.lit("")).alias(name) for at, name in enumerate(names)]
     return rows.select(*cells, "src_order")
@@ -51,16 +54,17 @@ def list_order() -> list[Column]:
     return [file_no, F.col("file"), F.col("record_no")]
 
 
-def _set_aside(too_wide: DataFrame, quarantine_in: str | None) -> None:
-    first = too_wide.first()
+def _set_aside(faulty: DataFrame, quarantine_in: str | None) -> None:
+    first = faulty.first()
     if first is None:
         return
-    problem = f"record {first.record_no} of {first.file} has more fields than its header"
+    fault = "more fields than its header" if first.open_line is None else "a quote that is never closed"
+    problem = f"record {first.record_no} of {first.file} has {fault}"
     if quarantine_in is None:
         raise ValueError(problem)
     folder = f"{quarantine_in}/_quarantine/list-{uuid.uuid4().hex[:8]}"
-    too_wide.write.parquet(folder)
-    log.warning("%s; all %d such records are left out and kept in %s", problem, too_wide.count(), folder)
+    faulty.write.parquet(folder)
+    log.warning("%s; all %d faulty rows are left out and kept in %s", problem, faulty.count(), folder)
 
 
 def _column_names(header: list[str], declared: list[str]) -> list[str]:
@@ -96,18 +100,21 @@ def list_records(files: DataFrame, separator: Column, wanted: Mapping[str, Colum
     split = files.withColumn("records", csv_records(F.regexp_replace("content", r"\A\ufeff", ""), separator))
     split = _with_layout(split.drop("content"), F.get("records", 0), separator, wanted)
     accepted = F.posexplode_outer(F.when(F.col("refusal").isNull(), F.col("records"))).alias("record_no", "record")
-    return _cells(split.select("*", accepted), files.drop("content").columns, separator, wanted)
+    return _cells(split.select("*", accepted), files.drop("content").columns, separator, wanted, F.lit(False))
 
 
 def read_list_files(files: DataFrame, separator: str, wanted: Mapping[str, Column]) -> DataFrame:
-    """Like ``list_records``, for a table with the address of each ``file``. The files are read in splits."""
+    """Like ``list_records``, for a table with the address of each ``file``. The files are read in splits.
+
+    Where a quote that is never closed swallows further lines, each ``open_line`` has the problem ``unclosed_quote``.
+    """
     addresses = [escape_glob(row.file) for row in files.select("file").collect()]
     records = materialize(read_csv_records(files.sparkSession, addresses, separator))
-    headers = files.join(records.where("record_no = 0"), "file", "left")
+    headers = files.join(records.where(_IS_HEADER).drop("open_line"), "file", "left")
     layouts = _with_layout(headers, F.col("record"), F.lit(separator), wanted).drop("record_no", "record")
     layouts, is_refused = materialize(layouts), F.col("refusal").isNotNull()
     rows = records.join(layouts.where(~is_refused), "file").unionByName(layouts.where(is_refused), True)
-    return _cells(rows, files.columns, F.lit(separator), wanted)
+    return _cells(rows, [*files.columns, "open_line"], F.lit(separator), wanted, F.col("open_line").isNotNull())
 
 
 def _with_layout(files: DataFrame, header: Column, separator: Column, wanted: Mapping[str, Column]) -> DataFrame:
@@ -122,15 +129,17 @@ def _with_layout(files: DataFrame, header: Column, separator: Column, wanted: Ma
     return measured.withColumns(places).withColumn("refusal", refusal).drop("header")
 
 
-def _cells(records: DataFrame, kept: Sequence[str], separator: Column, wanted: Mapping[str, Column]) -> DataFrame:
-    records = records.where(~F.col("record_no").eqNullSafe(0))
-    too_wide = F.size("fields") > F.col("width")
+def _cells(
+    records: DataFrame, kept: Sequence[str], separator: Column, wanted: Mapping[str, Column], is_open: Column
+) -> DataFrame:
+    records = records.where(~F.col("record_no").eqNullSafe(0) | is_open)
+    fault = F.when(is_open, "unclosed_quote").when(F.size("fields") > F.col("width"), "too_many_fields")
     return records.withColumn("fields", csv_fields(F.col("record"), separator)).select(
         *kept,
         F.col("record_no").cast("long"),
         *[present(F.get("fields", F.col(f"{name}_at"))).alias(name) for name in wanted],
-        F.coalesce("refusal", F.when(too_wide, "too_many_fields")).alias("problem"),
-        F.when(too_wide, F.col("record")).alias("record"),
+        F.coalesce("refusal", fault).alias("problem"),
+        F.when(fault.isNotNull(), F.col("record")).alias("record"),
     )
 
 

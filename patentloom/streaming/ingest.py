@@ -79,9 +79,10 @@ def queue_arriving_keys(
         rows, n_rows = materialize_counted(number_rows(records.where("problem IS NULL"), list_order(), "src_order"))
         keys = materialize(stored_keys(rows))
         unseen = keys.join(narrowing_to(keys)(tables.read("queue", _QUEUE)), "publication_number", "left_anti")
+        unusable = records.where("problem IS NOT NULL")
         appended = {
             "queue": entries(rows.withColumn("src_order", F.col("src_order") + n_earlier), materialize(unseen)),
-            "quarantine": records.where("problem IS NOT NULL").select("file", "record_no", "problem", "record"),
+            "quarantine": unusable.select("file", "record_no", "problem", "record", "open_line"),
         }
         tables.write(appended, marks=marks | {_N_LIST_ROWS: n_earlier + n_rows})
 

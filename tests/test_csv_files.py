@@ -2,7 +2,7 @@
 
 import gzip
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from unittest import mock
 
 import pytest
@@ -10,15 +10,30 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from patentloom.functions.csv_text import csv_fields, csv_records
+from patentloom.persistence.scratch import materialize
 from patentloom.schemas import COUNTRY_LISTS
 from patentloom.session import small_table
+from patentloom.sources import csv_files
 from patentloom.sources.csv_files import count_records, read_csv_records, stream_records
 from patentloom.sources.files import FileSet
-from patentloom.sources.worklists import parse_list_files, read_worklist
+from patentloom.sources.worklists import parse_list_files, read_list_files, read_worklist
 from tests.support.csv_model import read_records
 from tests.support.tables import assert_same_rows, settings
 
 
+def put_together(records):
+    """The records by file name, with the lines of each open one joined. Any row that came twice still does."""
+    named = records.withColumn("file", F.substring_index("file", "/", -1)).collect()
+    open_records = defaultdict(list)
+    for row in sorted((row for row in named if row.open_line is not None), key=lambda row: row.open_line):
+        assert row.open_line == len(open_records[row[:2]]) and "\n" not in row.record[:-1]
+        open_records[row[:2]].append(row.record)
+    assert all(len(lines) > 1 for lines in open_records.values())
+    rows = [row[:3] for row in named if row.open_line is None]
+    rows += [(*place, "".join(lines)) for place, lines in open_records.items()]
+    return small_table(records.sparkSession, rows, "file string, record_no long, record string")
+
+
 def test_files_cut_into_tiny_splits_give_the_records_of_their_whole_text(spark, tmp_path):
     dice = random.Random(3)
     pieces = ['"', '""', ',"', ",", "\n", "\n", "\r\n", "\r", "a", "é"]
@@ -29,10 +44,12 @@ def test_files_cut_into_tiny_splits_give_the_records_of_their_whole_text(spark,
     texts["packed.csv.gz"] = 'id\r\n1,"x\ny"\n2\n'
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(texts["packed.csv.gz"].encode()))
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "60", "spark.sql.files.openCostInBytes": "0"}):
-        found = read_csv_records(spark, str(tmp_path), ",").withColumn("file", F.substring_index("file", "/", -1))
+    tiny_splits = {"maxPartitionBytes": "60", "openCostInBytes": "0", "maxPartitionNum": "8"}
+    with settings(spark, {f"spark.sql.files.{name}": value for name, value in tiny_splits.items()}):
         with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+            found = read_csv_records(spark, str(tmp_path), ",")
             counts = count_records(FileSet(spark, str(tmp_path)).lines(), ",").collect()
+    found = put_together(found)
     table = small_table(spark, list(texts.items()), "file string, content string")
     assert_same_rows(found, table.select("file", F.posexplode(csv_records(F.col("content"), F.lit(",")))).collect())
     expected = [(name, at, fields) for name in texts for at, (fields, _) in enumerate(read_records(texts[name]))]
@@ -49,7 +66,7 @@ def test_gzip_files_are_cut_into_records_in_the_task_that_reads_them(spark, tmp_
     expected = table.select("file", F.posexplode(csv_records(F.col("content"), F.lit(",")))).collect()
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
         found = stream_records(FileSet(spark, str(tmp_path)).lines(), ",")
-        assert_same_rows(found.withColumn("file", F.substring_index("file", "/", -1)), expected)
+        assert_same_rows(put_together(found), expected)
     found.explain()
     assert "Exchange" not in capsys.readouterr().out
 
@@ -64,6 +81,36 @@ def test_counting_records_neither_writes_nor_shuffles_their_text(spark, tmp_path
     assert (before.count("Exchange"), after_summing_up.count("Exchange")) == (0, 1)
 
 
+def test_plain_files_shuffle_only_the_records_that_have_several_lines(spark, tmp_path, capsys):
+    (tmp_path / "list.csv").write_text('id\n"two\nlines"\n' + "one line\n" * 1_000)
+
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    with mock.patch.object(csv_files, "materialize", explained):
+        records = read_csv_records(spark, str(tmp_path), ",")
+    assert "Exchange" not in capsys.readouterr().out
+    records.explain()
+    single_lines, _, several_lines = capsys.readouterr().out.partition("collect_list")
+    assert [plan.count("Exchange hashpartitioning") for plan in (single_lines, several_lines)] == [0, 1]
+    assert records.count() == 1_002
+
+
+def test_a_stray_quote_gathers_no_lines_and_hides_no_key_of_a_list(spark, tmp_path):
+    swallowed = ['2,"open\n', *(f"{number},firm\n" for number in range(3, 20_000))]
+    path = tmp_path / "list.csv"
+    path.write_text("".join(['patent_num,firm\n1,"two\nlines"\n', *swallowed]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        rows = read_worklist(spark, str(path), COUNTRY_LISTS["US"], f"{tmp_path}/out")
+    assert_same_rows(rows, [("1", "two\nlines", 0)])
+    [quarantine] = tmp_path.glob("out/_quarantine/*")
+    assert_same_rows(spark.read.parquet(str(quarantine)).select("open_line", "record"), enumerate(swallowed))
+
+    listed = read_list_files(FileSet(spark, str(path)).listing().select("file"), ",", {"key": F.lit("patent_num")})
+    assert_same_rows(listed.groupBy("record_no", "problem").count(), [(1, None, 1), (2, "unclosed_quote", 19_998)])
+
+
 def test_a_list_file_reads_like_the_same_text_delivered_in_a_table(spark, tmp_path):
     text = ",patent_num,Year,year,firm,patent_num\r\n0,1,x,1999,a\rb,9\n1,1,234,x,1999,a,9\r\n2,007\n"
     (tmp_path / "list.csv").write_bytes(text.encode())
@@ -76,7 +123,7 @@ def test_a_list_file_reads_like_the_same_text_delivered_in_a_table(spark, tmp_pa
     delivered = parse_list_files(table).where("problem IS NULL").select("raw_key", "year", "firm")
     assert_same_rows(delivered, [row[:3] for row in expected])
     [quarantine] = tmp_path.glob("out/_quarantine/*")
-    assert_same_rows(spark.read.parquet(str(quarantine)).drop("file"), [(2, "1,1,234,x,1999,a,9")])
+    assert_same_rows(spark.read.parquet(str(quarantine)).drop("file"), [(2, "1,1,234,x,1999,a,9", None)])
 
 
 def test_a_list_is_refused_rather_than_cut_or_mixed_up(spark, tmp_path):

@@ -9,9 +9,11 @@ from unittest import mock
 import pytest
 
 from patentloom.jobs import delivery
+from patentloom.operators.reconcile import compare_values
 from patentloom.persistence.location import Location
 from patentloom.persistence.table_set import TableSet
 from patentloom.schemas import BACKWARD, FORWARD, LITERATURE, PATENTS, export_schema
+from patentloom.sources import deliveries
 from patentloom.sources.exports import ExportFolder
 from patentloom.sources.store import PatentStore
 from tests.support.samples import stored
@@ -86,6 +88,25 @@ def test_a_restore_keeps_what_precedes_a_cut_and_trusts_nothing_that_is_corrupt(
     assert_same_rows(quarantine.distinct(), expected)
 
 
+def test_what_follows_a_stray_quote_is_one_record_that_is_set_aside_line_by_line(spark, store, tmp_path, monkeypatch):
+    short, long = (export_of(["a", '"open', *TITLES[:n_later]]) for n_later in (5, len(TITLES)))
+    texts = {f"main/{FORWARD}.csv": long, f"US_0_1/{FORWARD}.csv.gz": short, f"US_1_2/{FORWARD}.csv.gz": long}
+    files = {name: gzip.compress(text) if name.endswith(".gz") else text for name, text in texts.items()}
+    folder = lay_out(tmp_path / "old", files)
+    monkeypatch.setattr(deliveries, "_SMALL_GZIP_BYTES", 10_000)
+
+    restored = delivery.restore_table(spark, folder, f"{tmp_path}/out")
+    assert_same_rows(restored.select("id", "title"), [(1, "a")] * 3)
+    columns = "file_name string, record_no long, problem string, open_line long, record string"
+    swallowed = {name: text.decode().splitlines(keepends=True)[2:] for name, text in texts.items()}
+    expected = [(name, 2, "unclosed_quote", *line) for name in texts for line in enumerate(swallowed[name])]
+    assert_same_rows(TableSet(spark, f"{tmp_path}/out").read("quarantine", columns), expected)
+
+    found = deliveries.open_delivery(spark, folder)
+    checks = compare_values(PatentStore(spark, store).stored_tables(), found.files, found.records())
+    assert_same_rows(checks.where("n_files > 0").select("csv_rows", "verdict"), [(2, "mismatch")] * 3)
+
+
 def test_a_stopped_and_repeated_mend_replaces_just_the_faulty_tables_in_place(spark, store, tmp_path):
     sound = {f"main/{BACKWARD}.csv.gz": PACKED, f"US_8_9/{FORWARD}.csv.gz": HALF, f"US_0_1/{PATENTS}.csv": b"id\n"}
     faulty = {
