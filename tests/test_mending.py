@@ -7,14 +7,17 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from patentloom.jobs import delivery
 from patentloom.operators.reconcile import compare_values
 from patentloom.persistence.location import Location
 from patentloom.persistence.table_set import TableSet
 from patentloom.schemas import BACKWARD, FORWARD, LITERATURE, PATENTS, export_schema
+from patentloom.session import parallelism
 from patentloom.sources import deliveries
 from patentloom.sources.exports import ExportFolder
+from patentloom.sources.files import FileSet
 from patentloom.sources.store import PatentStore
 from tests.support.samples import stored
 from tests.support.tables import Stopped, assert_same_rows, remote_address, settings, write_rows
@@ -149,3 +152,47 @@ def test_a_mend_of_the_own_layout_publishes_new_exports_and_moves_nothing(spark,
     assert_same_rows(report.select("table_name", "verdict", "rows_after"), [(FORWARD, "mismatch", 2)])
     assert before.items() < contents_of(output).items()
     assert_same_rows(ExportFolder(spark, str(output)).read(FORWARD).select("id", "title"), [(1, "a"), (2, "b")])
+
+
+def test_tiny_files_share_tasks_and_a_large_one_keeps_its_splits(spark, tmp_path):
+    tiny = {f"{at}.csv": b"a\nb\n" for at in range(10 * parallelism(spark))}
+    files = FileSet(spark, lay_out(tmp_path, tiny | {"large.csv": export_of(TITLES)}))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100000"}):
+        lines = files.lines().withColumn("task", F.spark_partition_id()).collect()
+    assert len(lines) == 2 * len(tiny) + 1 + len(TITLES)
+    assert len({line.task for line in lines if line.size == 4}) <= parallelism(spark)
+    assert len({line.task for line in lines if line.size > 4}) == 3
+
+
+def test_the_folders_of_many_shards_are_listed_without_a_job(spark, tmp_path):
+    files = FileSet(spark, lay_out(tmp_path, {f"US_{at}_{at + 1}/{FORWARD}.csv": b"id\n" for at in range(50)}))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        lines = files.lines()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert lines.count() == 50
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup("listing") == []
+    assert spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.threshold", None) is None
+
+
+def test_a_folder_of_many_files_is_set_aside_in_one_move_and_a_stop_after_it_loses_no_shard(spark, store, tmp_path):
+    stale = {f"US_0_1/{FORWARD}/{at}.csv.gz": gzip.compress(export_of([TITLES[at]])) for at in range(100)}
+    old, move, moved = tmp_path / "old", Location.move_if_free, []
+    lay_out(old, stale | {f"US_0_1/{FORWARD}/notes.txt": b"kept"})
+
+    def stop_at_the_first_arrival(file: Location, target: Location) -> bool:
+        if "/_drafts/" not in str(target):
+            if "/_drafts/" in str(file):
+                raise Stopped
+            moved.append(str(file).rsplit("/", 1)[1])
+        return move(file, target)
+
+    with mock.patch.object(Location, "move_if_free", stop_at_the_first_arrival), pytest.raises(Stopped):
+        delivery.mend_delivery(spark, store, str(old))
+    assert moved == [FORWARD, "notes.txt"]
+
+    report = delivery.mend_delivery(spark, store, str(old)).select("table_name", "rows_after")
+    assert_same_rows(report, [(PATENTS, 0), (BACKWARD, 2), (LITERATURE, 0), (FORWARD, 2)])
+    assert stale.items() <= {(name.split("/", 1)[1], text) for name, text in contents_of(old / "_replaced").items()}
+    assert len(contents_of(old / "US_0_1")) == 4 and (old / f"US_0_1/{FORWARD}/notes.txt").read_bytes() == b"kept"
