@@ -1,11 +1,14 @@
 """The nearest patents against comparing all pairs."""
 
+import random
 import re
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 
+from patentloom.analytics import neighbours
 from patentloom.analytics.neighbours import nearest_patents
 from patentloom.plans.reports import nearest_patents_by_text
 from patentloom.schemas import PATENTS, SUBJECT_FIELDS
@@ -48,3 +51,29 @@ def test_equal_texts_that_fill_many_tiles_each_get_their_neighbours(spark, tmp_p
     crawl = Crawl(spark, write_crawl(tmp_path, {PATENTS: patents}).folder)
     found = nearest_patents(crawl[PATENTS], k=3, tile_size=8).collect()
     assert Counter(row.publication_number for row in found) == {f"US{at}": 3 for at in range(41)}
+
+
+def test_a_word_takes_a_few_bytes_on_its_way_to_a_tile(spark, tmp_path, monkeypatch):
+    dice, n_words = random.Random(0), 50
+    coined = ["".join(dice.choices(ascii_lowercase, k=12)) for _ in range(300)]
+    rows = ({"publication_number": f"US{at}", "abstract": " ".join(dice.sample(coined, n_words))} for at in range(60))
+    crawl = write_crawl(tmp_path, {PATENTS: stored(*rows)})
+    frame, sizes = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def weigh_and_map(tiles, *arguments):
+        if tiles.columns == ["members"]:
+            members = tiles.toArrow()["members"].combine_chunks().flatten()
+            sizes.append(members.nbytes / len(members) / n_words)
+        return map_in_arrow(tiles, *arguments)
+
+    monkeypatch.setattr(frame, "mapInArrow", weigh_and_map)
+    found, cosines = nearest_patents_by_text(spark, crawl.folder).collect(), all_cosines(crawl)
+    assert len(found) == 600 and max(sizes) < 4
+    assert all(row.similarity == pytest.approx(cosines[row[0]][row.neighbour], abs=1e-12) for row in found)
+
+
+def test_numbers_of_any_size_survive_packing():
+    vectors = [[0], [127, 128, 0, 16_383, 16_384], [2**63 - 1, 1]]
+    numbers, owners = neighbours._unpack([neighbours._pack(np.array(vector)) for vector in vectors])
+    assert list(zip(owners, numbers)) == [(at, number) for at, vector in enumerate(vectors) for number in vector]
