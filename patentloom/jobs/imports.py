@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.jobs.delivery import range_shards
-from patentloom.operators.joins import lookup, stack
+from patentloom.operators.joins import stack
 from patentloom.operators.reconcile import count_verdict
 from patentloom.operators.worklist import SHARD_SIZE
 from patentloom.persistence.location import Location
@@ -124,7 +124,9 @@ def import_files(
 
         problems = rows.dropna(subset="problem").groupBy("database_file").agg(F.max("problem").alias("problem"))
         problems, n_problems = materialize_counted(problems)
-        sound = rows.join(problems, "database_file", "left_anti") if n_problems else rows.dropna(subset="id")
+        # What is known per file is always broadcast, since a shuffle by file would bring all its rows to one task.
+        faulty = F.broadcast(problems)
+        sound = rows.join(faulty, "database_file", "left_anti") if n_problems else rows.dropna(subset="id")
         spans = materialize(_spans(sound))
         new = _append_new(store.create(), sound, spans, _moved_marks(marks, spans, chosen, problems))
 
@@ -147,7 +149,7 @@ def _resumed(databases: DataFrame, marks: DataFrame, is_mounted: bool) -> DataFr
 def _spans(rows: DataFrame) -> DataFrame:
     """For each file and table, the number of rows read, their ``first`` id, and the id and digest of the last."""
     extent = F.count("*").alias("n_rows"), F.min("id").alias("first"), F.max("id").alias("id")
-    lasts = lookup(rows, rows.groupBy(*_TABLE).agg(*extent), [*_TABLE, "id"])
+    lasts = rows.join(F.broadcast(materialize(rows.groupBy(*_TABLE).agg(*extent))), [*_TABLE, "id"])
     return lasts.withColumn("digest", F.sha2(F.array_join("fields", FIELD_SEPARATOR, ""), 256)).drop("fields")
 
 
@@ -194,11 +196,12 @@ def _append_new(store: PatentStore, rows: DataFrame, spans: DataFrame, marks: Da
     unseen = rows.withColumn("digest", _digest(F.col("fields"))).join(ledger, ledger.columns, "left_anti")
     # A row beyond its file's mark is new even if another file of the shard has put an equal one in its place.
     is_new = (F.col("id") > F.col("last_read")) | ~F.col("digest").eqNullSafe(F.col("stored_digest"))
-    new, n_new = materialize_counted(unseen.join(last_read, _TABLE, "left").join(stored, _PLACE, "left").where(is_new))
+    compared = unseen.join(F.broadcast(last_read), _TABLE, "left").join(stored, _PLACE, "left")
+    new, n_new = materialize_counted(compared.where(is_new))
     if not has_moved and not n_new:
         return new
 
-    placed = lookup(new, _id_shifts(new, last_stored), _TABLE)
+    placed = new.join(F.broadcast(materialize(_id_shifts(new, last_stored))), _TABLE)
     tables = {
         table: placed.where(F.col("table_name") == table).select(
             (F.col("id") + F.col("shift")).alias("id"),

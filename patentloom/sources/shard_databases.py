@@ -129,7 +129,8 @@ def _marks_of(file: dict) -> dict[str, tuple[int, str]]:
 def _batches(database, file: dict, table: str, first: int, last: int) -> Iterator[pa.RecordBatch]:
     origin = {"database_file": file["database_file"], "shard": file["shard"], "table_name": table}
     for rows in fetch_rows(database, table, first, last):
-        yield pa.RecordBatch.from_pylist([origin | {"id": row[0], "fields": row[1:]} for row in rows], _ROWS)
+        shared = [pa.repeat(pa.scalar(origin.get(name), kind), len(rows)) for name, kind in _ORIGIN.items()]
+        yield pa.record_batch([*shared, [row[0] for row in rows], [row[1:] for row in rows]], schema=_ROWS)
 
 
 def _read_between_writes(databases: DataFrame, source: str, rows_per_piece: int, wait_seconds: float) -> DataFrame:

@@ -3,12 +3,15 @@
 import sqlite3
 from contextlib import closing
 
-from patentloom.jobs.imports import adopt_working_folder, import_databases
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from patentloom.jobs.imports import adopt_working_folder, import_databases, sync_databases
 from patentloom.jobs.maintenance import compact_store
 from patentloom.schemas import BACKWARD, PATENTS, STORED_COLUMNS
 from patentloom.sources.shard_databases import find_databases, plan_pieces, read_databases
 from patentloom.sources.store import IMPORT_CHECKS, PatentStore
-from tests.support.tables import assert_same_rows, remote_address, store_contents
+from tests.support.tables import assert_same_rows, remote_address, settings, store_contents
 
 
 def save_database(path, rows: list[tuple]) -> None:
@@ -76,3 +79,29 @@ def test_a_large_table_is_read_in_pieces_and_planning_reads_none_of_them(spark,
     assert [piece.table_name for piece in pieces.collect()] == [BACKWARD] * 4
     assert [row.problem for row in import_databases(spark, str(file), f"{tmp_path}/store").collect()] == ["unreadable"]
     assert store_contents(spark, f"{tmp_path}/store")[BACKWARD] == []
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    return plans
+
+
+def test_the_rows_of_a_file_are_never_shuffled_to_one_task(spark, tmp_path, written_plans):
+    save_database(tmp_path / "patent_data.db", [(1, *"abcdef")])
+    (tmp_path / "patent_data_US.db").write_text("this is not a database")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        import_databases(spark, str(tmp_path), f"{tmp_path}/store")
+        with closing(sqlite3.connect(tmp_path / "patent_data.db")) as database, database:
+            database.execute(f"INSERT INTO {BACKWARD} (publication_number) VALUES ('g')")
+        sync_databases(spark, str(tmp_path), f"{tmp_path}/store")
+    assert [row[:2] for row in store_contents(spark, f"{tmp_path}/store")[BACKWARD]] == [(1, "a"), (2, "g")]
+    with_texts = [plan for plan in written_plans if "fields#" in plan]
+    assert with_texts and not any("hashpartitioning(database_file" in plan for plan in with_texts)
