@@ -10,7 +10,7 @@ from patentloom.operators.joins import stack
 from patentloom.operators.reconcile import count_verdict
 from patentloom.operators.worklist import SHARD_SIZE
 from patentloom.persistence.location import Location
-from patentloom.persistence.scratch import materialize, materialize_alone, materialize_counted
+from patentloom.persistence.scratch import materialize, materialize_alone, materialize_counted, materialize_measured
 from patentloom.schemas import MAIN_SHARD, STORED_COLUMNS, STORED_TABLES
 from patentloom.sources.deliveries import open_delivery
 from patentloom.sources.files import ZERO_BYTES
@@ -31,6 +31,8 @@ _PLACE = ["shard", "table_name", "id"]
 _TABLE = ["database_file", "table_name"]
 #: Stores keep coarse modification times, so a file that is younger than this may change without showing it.
 _SETTLED_AFTER = "INTERVAL 1 MINUTE"
+#: Shuffled ids compress so well that Spark, which sizes tasks by those bytes, would have one sort gigabytes of them.
+_IDS_PER_TASK = 250_000
 
 
 def import_databases(
@@ -217,13 +219,27 @@ def _append_new(store: PatentStore, rows: DataFrame, spans: DataFrame, marks: Da
 
 def _id_shifts(new: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows keep their ids. Only if one is taken, all of that file and table move behind the shard's last, in order."""
-    first_claimant = F.min("database_file").over(Window.partitionBy(*_PLACE))
-    is_taken = F.col("stored_digest").isNotNull() | (F.col("database_file") != first_claimant)
-    spans = new.withColumn("is_taken", is_taken).groupBy(*_FILE, "table_name").agg(
-        F.min("id").alias("first"), F.max("id").alias("last"), F.bool_or("is_taken").alias("moves")
-    )
     in_table = Window.partitionBy("shard", "table_name")
+    spans = new.groupBy(*_FILE, "table_name").agg(
+        F.count("*").alias("n_rows"),
+        F.min("id").alias("first"),
+        F.max("id").alias("last"),
+        F.count("stored_digest").alias("n_stored"),
+    )
+    spans = spans.withColumn("has_rival", F.count("*").over(in_table) > 1)
+    spans, sizes = materialize_measured(spans, n_claims=F.sum(F.when(F.col("has_rival"), F.col("n_rows"))))
+    claims = new.join(F.broadcast(spans.where("has_rival")), _TABLE, "left_semi")
+    spans = spans.join(_lost_claims(claims, sizes["n_claims"] or 0), _TABLE, "left")
+    spans = spans.withColumn("moves", F.greatest("n_stored", "n_lost") > 0)
     n_moved = F.sum(F.when(F.col("moves"), F.col("last") - F.col("first") + 1)).over(in_table.orderBy("database_file"))
     new_last = F.greatest("last_stored", F.max("last").over(in_table)) + n_moved
     shift = F.when(F.col("moves"), new_last - F.col("last")).otherwise(0).alias("shift")
     return spans.join(stored, ["shard", "table_name"], "left").select("database_file", "table_name", shift)
+
+
+def _lost_claims(claims: DataFrame, n_claims: int) -> DataFrame:
+    """For each file and table, how many of its ids an earlier file of the same shard brings too, as ``n_lost``."""
+    first_claimant = F.min("database_file").over(Window.partitionBy(*_PLACE))
+    dealt = claims.select(*_PLACE, "database_file").repartition(n_claims // _IDS_PER_TASK + 1, *_PLACE)
+    lost = dealt.withColumn("is_lost", F.col("database_file") != first_claimant).where("is_lost")
+    return lost.groupBy(*_TABLE).agg(F.count("*").alias("n_lost"))

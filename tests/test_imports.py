@@ -1,13 +1,15 @@
 """Taking over SQLite files. Their rows and the damage to them are made up for the tests."""
 
+import re
 import sqlite3
 from contextlib import closing
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from patentloom.jobs.imports import adopt_working_folder, import_databases, sync_databases
+from patentloom.jobs.imports import _id_shifts, adopt_working_folder, import_databases, sync_databases
 from patentloom.jobs.maintenance import compact_store
+from patentloom.persistence.scratch import materialize
 from patentloom.schemas import BACKWARD, PATENTS, STORED_COLUMNS
 from patentloom.sources.shard_databases import find_databases, plan_pieces, read_databases
 from patentloom.sources.store import IMPORT_CHECKS, PatentStore
@@ -105,3 +107,14 @@ def test_the_rows_of_a_file_are_never_shuffled_to_one_task(spark, tmp_path, writ
     assert [row[:2] for row in store_contents(spark, f"{tmp_path}/store")[BACKWARD]] == [(1, "a"), (2, "g")]
     with_texts = [plan for plan in written_plans if "fields#" in plan]
     assert with_texts and not any("hashpartitioning(database_file" in plan for plan in with_texts)
+
+
+@pytest.mark.parametrize(("shard", "n_tasks", "shift"), [("'main'", "3", 300_000), ("database_file", "1", 0)])
+def test_ids_are_compared_only_within_a_shard_and_in_tasks_of_bounded_size(spark, written_plans, shard, n_tasks, shift):
+    # The two files have one id in common.
+    ids = spark.range(600_000).selectExpr("if(id < 300000, 'a', 'b') database_file", "if(id < 300000, id + 1, id) id")
+    new = ids.selectExpr("*", f"{shard} shard", "'t' table_name", "bigint(null) stored_digest")
+    stored = spark.createDataFrame([], "shard string, table_name string, last_stored long")
+    assert_same_rows(materialize(_id_shifts(materialize(new), stored)), [("a", "t", 0), ("b", "t", shift)])
+    by_id = r"Exchange hashpartitioning\(shard#\d+, table_name#\d+, id#\d+L, (\d+)\)"
+    assert (re.findall(by_id, written_plans[-1]) or ["1"]) == [n_tasks]
