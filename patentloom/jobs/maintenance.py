@@ -29,9 +29,9 @@ from patentloom.schemas import (
     TOTAL_FIELDS,
     country_list,
 )
-from patentloom.session import parallelism
+from patentloom.session import defaulting
 from patentloom.sources.crawl import Crawl, read_captures
-from patentloom.sources.page_folder import as_captures, read_page_folder
+from patentloom.sources.page_folder import FEW_PAGES_AT_ONCE, as_captures, read_page_folder
 from patentloom.sources.store import FAILURES, MOVES, ORIGINS, REJECTS, PatentStore
 from patentloom.sources.worklists import read_worklist
 
@@ -43,8 +43,8 @@ def load_page_folder(
 ) -> DataFrame:
     """Load a folder of saved HTML pages into a new captures table."""
     captures = as_captures(read_page_folder(spark, folder, name_pattern), run_no)
-    # Spark packs only a few dozen small files into a task, which would leave as many tiny Parquet files.
-    return save(captures.coalesce(parallelism(spark)), output)
+    with defaulting(spark, FEW_PAGES_AT_ONCE):
+        return save(captures, output)
 
 
 def adopt_tables(spark: SparkSession, folder: str, store: str) -> None:
