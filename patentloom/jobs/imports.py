sync_live_databases: stop rescanning the rows that a sync copies

Symptom: Every sync scanned its scratch copy of the new rows about ten times and wrote their texts to scratch twice.
Evidence: For 1,556,364 rows the query read 28,257,262. Problems, id ranges, marks and counts each took a full pass, and each table's write also read rows of the other tables.
Fix: Reading tasks now report ranges, marks and problems themselves, and the copy has a folder per table. Rows are compared and rewritten only if the store could already hold one. Database imports share this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1558 -> 1429 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 8.04 -> 4.31 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 5668 -> 4958 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 48.20 -> 25.63 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1609 -> 1396 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 4.26 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentloom.jobs.delivery import range_shards
@@ -20,8 +20,8 @@ from patentloom.sources.shard_databases import (
     find_databases,
     range_database,
     read_databases,
+    row_digest,
 )
-from patentloom.sources.sqlite_files import FIELD_SEPARATOR
 from patentloom.sources.store import IMPORT_CHECKS, IMPORT_MARKS, IMPORTED, PatentStore
 
 log = logging.getLogger(__name__)
@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 _FILE = ["database_file", "shard"]
 _PLACE = ["shard", "table_name", "id"]
 _TABLE = ["database_file", "table_name"]
+_LEDGER = [*_TABLE, "id", "digest"]
 #: Stores keep coarse modification times, so a file that is younger than this may change without showing it.
 _SETTLED_AFTER = "INTERVAL 1 MINUTE"
 #: Shuffled ids compress so well that Spark, which sizes tasks by those bytes, would have one sort gigabytes of them.
@@ -122,21 +123,25 @@ def import_files(
         chosen = listed.where(F.col("refusal").isNull())
         if from_marks:
             chosen = _resumed(chosen, marks, Location(spark, source).is_mounted())
-        rows = read_databases(chosen, source, wait_seconds=wait_seconds)
-
-        problems = rows.dropna(subset="problem").groupBy("database_file").agg(F.max("problem").alias("problem"))
-        problems, n_problems = materialize_counted(problems)
-        # What is known per file is always broadcast, since a shuffle by file would bring all its rows to one task.
-        faulty = F.broadcast(problems)
-        sound = rows.join(faulty, "database_file", "left_anti") if n_problems else rows.dropna(subset="id")
-        spans = materialize(_spans(sound))
-        new = _append_new(store.create(), sound, spans, _moved_marks(marks, spans, chosen, problems))
-
-        counts = spans.groupBy("database_file").pivot("table_name", list(STORED_TABLES)).sum("n_rows")
-        for details in (problems, counts, new.groupBy("database_file").agg(F.count("*").alias("n_new"))):
-            listed = listed.join(details, "database_file", "left")
+        read = read_databases(chosen, source, wait_seconds=wait_seconds, with_spans=True)
+
+        rows, notes = read.where("table_name IS NOT NULL"), read.where("table_name IS NULL")
+        spans, found = materialize_measured(_spans(notes), n_problems=F.count("problem"), n_spans=F.count("*"))
+        problems, sound = spans.where("problem IS NOT NULL"), spans.where("problem IS NULL")
+        if found["n_problems"]:
+            # What is known per file is always broadcast, since a shuffle by file would bring all its rows to one task.
+            rows = rows.join(F.broadcast(problems), "database_file", "left_anti")
+        moved = _moved_marks(marks, sound, chosen, problems)
+        added = _append_new(store.create(), rows, sound, moved, has_rows=found["n_spans"] > found["n_problems"])
+
+        details = problems.select("database_file", "problem").unionByName(sound, allowMissingColumns=True)
+        details = details.unionByName(added.select("database_file", F.col("n_rows").alias("n_new")), True)
+        counts = [F.sum(F.when(F.col("table_name") == table, F.col("n_rows"))).alias(table) for table in STORED_TABLES]
+        by_file = details.groupBy("database_file").agg(
+            F.max("problem").alias("problem"), *counts, F.sum("n_new").alias("n_new")
+        )
         problem = F.coalesce("refusal", "problem").alias("problem")
-        return listed.select(*_FILE, problem, *STORED_TABLES, "n_new").fillna(0)
+        return listed.join(by_file, "database_file", "left").select(*_FILE, problem, *STORED_TABLES, "n_new").fillna(0)
 
     return materialize_alone(spark, run)
 
@@ -148,92 +153,112 @@ def _resumed(databases: DataFrame, marks: DataFrame, is_mounted: bool) -> DataFr
     return resumed if is_mounted else resumed.join(marks, ["database_file", "edition"], "left_anti")
 
 
-def _spans(rows: DataFrame) -> DataFrame:
-    """For each file and table, the number of rows read, their ``first`` id, and the id and digest of the last."""
-    extent = F.count("*").alias("n_rows"), F.min("id").alias("first"), F.max("id").alias("id")
-    lasts = rows.join(F.broadcast(materialize(rows.groupBy(*_TABLE).agg(*extent))), [*_TABLE, "id"])
-    return lasts.withColumn("digest", F.sha2(F.array_join("fields", FIELD_SEPARATOR, ""), 256)).drop("fields")
+def _spans(notes: DataFrame) -> DataFrame:
+    """For each file and table, the number of rows read, their ``first`` and ``last`` id, and the file's ``problem``."""
+    spans = notes.repartition("database_file").groupBy(*_FILE, F.col("of_table").alias("table_name")).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.max_by("last_digest", "last").alias("digest"),
+        F.max("problem").alias("problem"),
+    )
+    return spans.withColumn("problem", F.max("problem").over(Window.partitionBy("database_file")))
 
 
 def _moved_marks(marks: DataFrame, spans: DataFrame, databases: DataFrame, problems: DataFrame) -> DataFrame:
     """The last row ever read from each file and table, and the ``edition`` of an unmounted file that was read whole."""
-    moved = marks.join(spans, _TABLE, "left_anti").unionByName(spans.select(*_TABLE, "id", "digest"), True)
+    lasts = spans.select(*_TABLE, F.col("last").alias("id"), "digest")
+    moved = marks.join(lasts, _TABLE, "left_anti").unionByName(lasts, allowMissingColumns=True)
     is_telling = ~F.col("path").startswith("/") & (F.col("modified") < F.col("listed_at") - F.expr(_SETTLED_AFTER))
     read = databases.join(problems, "database_file", "left_anti").where(is_telling)
     editions = moved.join(read.select("database_file", F.col("edition").alias("read")), "database_file", "left")
     return editions.withColumn("edition", F.coalesce("read", "edition")).select(*marks.columns)
 
 
-def _digest(fields: Column) -> Column:
-    return F.xxhash64(F.to_json(fields))
+def _append_new(store: PatentStore, rows: DataFrame, spans: DataFrame, marks: DataFrame, has_rows: bool) -> DataFrame:
+    """Append those of the rows that are new, together with the ``marks``, and return the spans of the new rows."""
+    changed_marks = marks.exceptAll(store.table(IMPORT_MARKS))
+    if not has_rows and changed_marks.isEmpty():
+        return spans
+    last_ids = store.last_ids()
+    last_stored = last_ids.toDF("shard", *STORED_TABLES).unpivot("shard", None, "table_name", "last_stored")
+    new, spans, n_spans = _new_rows(store, rows, spans, last_stored)
+    if not n_spans and changed_marks.isEmpty():
+        return spans
 
+    shifts, n_shifts = materialize_counted(_id_shifts(new, last_stored, spans).where("shift != 0"))
+    placed = new.join(F.broadcast(shifts), _TABLE, "left") if n_shifts else new.withColumn("shift", F.lit(0))
+    tables = {
+        table: placed.where(F.col("table_name") == table).select(
+            (F.col("id") + F.zeroifnull("shift")).alias("id"),
+            *[F.get("fields", at).alias(name) for at, name in enumerate(names)],
+            "shard",
+        )
+        for table, names in STORED_COLUMNS.items()
+    }
+    written = store.append(tables | {IMPORTED: new.select(*_LEDGER)}, last_ids, {IMPORT_MARKS: marks})
+    log.info("imported into %s: %s", store.path, written)
+    return spans
 
-def _append_new(store: PatentStore, rows: DataFrame, spans: DataFrame, marks: DataFrame) -> DataFrame:
-    """Append and return the rows that neither came from a file of the same name before nor are stored under their id.
 
-    The store and the ledger of imported rows are read only from the lowest id at which a row could be known, and so not
-    at all while the files merely grow.
+def _new_rows(
+    store: PatentStore, rows: DataFrame, spans: DataFrame, last_stored: DataFrame
+) -> tuple[DataFrame, DataFrame, int]:
+    """The rows that neither came from a file of the same name before nor are stored under their id.
+
+    They are returned with their spans and the number of those. The store and the ledger of imported rows are read only
+    from the lowest id at which a row could be known. While the files merely grow, no row is compared at all.
     """
-    earlier_marks, marks = store.table(IMPORT_MARKS), materialize(marks)
-    has_moved = not marks.exceptAll(earlier_marks).isEmpty()
-    if not has_moved and spans.isEmpty():
-        return rows
-    last_ids = store.last_ids()
-    last_stored = last_ids.toDF("shard", *STORED_TABLES).unpivot("shard", None, "table_name", "last_stored")
-    last_read = earlier_marks.select(*_TABLE, F.col("id").alias("last_read"))
+    last_read = store.table(IMPORT_MARKS).select(*_TABLE, F.col("id").alias("last_read"))
     reach = spans.join(last_stored, ["shard", "table_name"], "left").join(last_read, _TABLE, "left")
     first = F.col("first")
-    stored_from, read_from = reach.agg(
+    stored_from, read_from, n_spans = reach.agg(
         F.min(F.when(first <= F.col("last_stored"), first)),
         F.min(F.when(first <= F.coalesce("last_read", first), first)),
+        F.count("*"),
     ).first()
+    if stored_from is None and (read_from is None or not store.tables.folders(IMPORTED)):
+        return rows, spans.withColumn("n_stored", F.lit(0)), n_spans
 
     ledger = store.table(IMPORTED).where(F.col("id") >= F.lit(read_from))
     stored = stack(
         {
-            table: held.select("shard", "id", _digest(F.array(*STORED_COLUMNS[table])).alias("stored_digest"))
+            table: held.select("shard", "id", row_digest(F.array(*STORED_COLUMNS[table])).alias("stored_digest"))
             for table, held in store.stored_tables().items()
         }
     ).where(F.col("id") >= F.lit(stored_from))
-    unseen = rows.withColumn("digest", _digest(F.col("fields"))).join(ledger, ledger.columns, "left_anti")
+    unseen = rows.select(*_LEDGER, "shard", "fields").join(ledger, _LEDGER, "left_anti")
     # A row beyond its file's mark is new even if another file of the shard has put an equal one in its place.
     is_new = (F.col("id") > F.col("last_read")) | ~F.col("digest").eqNullSafe(F.col("stored_digest"))
     compared = unseen.join(F.broadcast(last_read), _TABLE, "left").join(stored, _PLACE, "left")
-    new, n_new = materialize_counted(compared.where(is_new))
-    if not has_moved and not n_new:
-        return new
+    new = materialize(compared.where(is_new))
+    return new, *materialize_counted(_counted_spans(new))
 
-    placed = new.join(F.broadcast(materialize(_id_shifts(new, last_stored))), _TABLE)
-    tables = {
-        table: placed.where(F.col("table_name") == table).select(
-            (F.col("id") + F.col("shift")).alias("id"),
-            *[F.get("fields", at).alias(name) for at, name in enumerate(names)],
-            "shard",
-        )
-        for table, names in STORED_COLUMNS.items()
-    }
-    written = store.append(tables | {IMPORTED: new.select(*ledger.columns)}, last_ids, {IMPORT_MARKS: marks})
-    log.info("imported into %s: %s", store.path, written)
-    return new
 
-
-def _id_shifts(new: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows keep their ids. Only if one is taken, all of that file and table move behind the shard's last, in order."""
-    in_table = Window.partitionBy("shard", "table_name")
-    spans = new.groupBy(*_FILE, "table_name").agg(
+def _counted_spans(new: DataFrame) -> DataFrame:
+    """The spans of rows that were compared with the store, with how many of their ids it holds, as ``n_stored``."""
+    return new.groupBy(*_FILE, "table_name").agg(
         F.count("*").alias("n_rows"),
         F.min("id").alias("first"),
         F.max("id").alias("last"),
         F.count("stored_digest").alias("n_stored"),
     )
+
+
+def _id_shifts(new: DataFrame, stored: DataFrame, spans: DataFrame | None = None) -> DataFrame:
+    """Rows keep their ids. Only if one is taken, all of that file and table move behind the shard's last, in order."""
+    in_table = Window.partitionBy("shard", "table_name")
+    spans = _counted_spans(new) if spans is None else spans
     spans = spans.withColumn("has_rival", F.count("*").over(in_table) > 1)
     spans, sizes = materialize_measured(spans, n_claims=F.sum(F.when(F.col("has_rival"), F.col("n_rows"))))
-    claims = new.join(F.broadcast(spans.where("has_rival")), _TABLE, "left_semi")
-    spans = spans.join(_lost_claims(claims, sizes["n_claims"] or 0), _TABLE, "left")
-    spans = spans.withColumn("moves", F.greatest("n_stored", "n_lost") > 0)
-    n_moved = F.sum(F.when(F.col("moves"), F.col("last") - F.col("first") + 1)).over(in_table.orderBy("database_file"))
+    moves = F.col("n_stored") > 0
+    if sizes["n_claims"]:
+        claims = new.join(F.broadcast(spans.where("has_rival")), _TABLE, "left_semi")
+        spans = spans.join(_lost_claims(claims, sizes["n_claims"]), _TABLE, "left")
+        moves |= F.col("n_lost") > 0
+    n_moved = F.sum(F.when(moves, F.col("last") - F.col("first") + 1)).over(in_table.orderBy("database_file"))
     new_last = F.greatest("last_stored", F.max("last").over(in_table)) + n_moved
-    shift = F.when(F.col("moves"), new_last - F.col("last")).otherwise(0).alias("shift")
+    shift = F.when(moves, new_last - F.col("last")).otherwise(0).alias("shift")
     return spans.join(stored, ["shard", "table_name"], "left").select("database_file", "table_name", shift)
 
 

@@ -16,8 +16,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from patentloom.persistence.location import Location, TemporaryFolder
+from patentloom.session import defaulting
 
 SPOOL_SETTING = "spark.patentloom.spool.dir"
+#: What a Parquet writer holds in memory by default.
+_ROW_GROUP_BYTES = 128 << 20
 
 _application_folders: dict[tuple[str, str], str] = {}
 _application_folders_lock = threading.Lock()
@@ -84,6 +87,17 @@ def materialize(rows: DataFrame, label: str = "step") -> DataFrame:
     return save(rows, scratch_path(rows.sparkSession, label))
 
 
+def materialize_by(rows: DataFrame, column: str, n_values: int) -> DataFrame:
+    """``materialize`` into a folder for each of a column's few values, so that a filter on it reads no other rows.
+
+    A task keeps a file open for each value instead of sorting its rows, and those files share the memory of one.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "step")
+    with defaulting(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(n_values + 1)}):
+        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES // n_values).partitionBy(column).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """``materialize`` what ``build`` returns, and discard every intermediate result that it wrote on the way."""
     path = scratch_path(spark, "result")

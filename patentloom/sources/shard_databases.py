@@ -21,10 +21,18 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from patentloom.operators.joins import union_all
 from patentloom.operators.parallel import fan_out
 from patentloom.persistence.location import Location
-from patentloom.persistence.scratch import materialize, materialize_counted, spool_folder
-from patentloom.schemas import MAIN_SHARD
+from patentloom.persistence.scratch import materialize, materialize_by, materialize_counted, spool_folder
+from patentloom.schemas import MAIN_SHARD, STORED_TABLES
 from patentloom.sources.files import UNREADABLE, FileSet, escape_glob, file_contents
-from patentloom.sources.sqlite_files import LOCKED, READ_FAULTS, fetch_rows, id_ranges, open_database, problem_of
+from patentloom.sources.sqlite_files import (
+    LOCKED,
+    READ_FAULTS,
+    fetch_rows,
+    id_ranges,
+    mark_digest,
+    open_database,
+    problem_of,
+)
 
 #: The main database. A range shard has ``patent_data_<shard>.db``, and a serial run ``patent_data_<country>.db``.
 MAIN_DATABASE = "patent_data.db"
@@ -38,7 +46,8 @@ _JOURNALS = "-journal", "-wal"
 _MARKS = "array<struct<table_name: string, id: bigint, digest: string>>"
 _ORIGIN = dict.fromkeys(["database_file", "shard", "table_name", "problem"], pa.string())
 _PIECES = pa.schema(_ORIGIN | {"path": pa.string(), "first_id": pa.int64(), "last_id": pa.int64()})
-_ROWS = pa.schema(_ORIGIN | {"id": pa.int64(), "fields": pa.list_(pa.string())})
+_SPAN = {"of_table": pa.string(), **dict.fromkeys(["n_rows", "first", "last"], pa.int64()), "last_digest": pa.string()}
+_ROWS = pa.schema(_ORIGIN | {"id": pa.int64(), "fields": pa.list_(pa.string())} | _SPAN)
 #: Every page of rows starts with this byte, so the pieces between two of them stay short.
 _PAGE_START = "\r"
 
@@ -47,6 +56,10 @@ def range_database(shard: Column) -> Column:
     return F.format_string("patent_data_%s.db", F.url_encode(shard))
 
 
+def row_digest(fields: Column) -> Column:
+    return F.xxhash64(F.to_json(fields))
+
+
 def find_databases(spark: SparkSession, source: str, shard: str | None = None) -> DataFrame:
     """The ``database_file`` at ``source``, or each ``*.db`` in that folder, with the ``shard`` that its name gives.
 
@@ -70,28 +83,24 @@ def find_databases(spark: SparkSession, source: str, shard: str | None = None) -
 
 
 def read_databases(
-    databases: DataFrame, source: str, rows_per_piece: int = 200_000, wait_seconds: float = WAIT_SECONDS
+    databases: DataFrame,
+    source: str,
+    rows_per_piece: int = 200_000,
+    wait_seconds: float = WAIT_SECONDS,
+    with_spans: bool = False,
 ) -> DataFrame:
-    """A written table of the ``table_name``, ``id`` and text ``fields`` of every row, with its file and shard.
+    """A written table of the ``table_name``, ``id``, text ``fields`` and ``digest`` of every row, with file and shard.
 
     Each database is read as of one moment. One that cannot be read to its end has a row with its ``problem``: it is
-    ``locked`` if a writer did not make way in time, and else ``unreadable``.
+    ``locked`` if a writer did not make way in time, and else ``unreadable``. ``with_spans`` adds a row for each stretch
+    that was fetched: ``of_table``, ``n_rows``, the ``first`` and ``last`` id, and the ``last_digest`` for a mark.
+    Problems and spans have no ``table_name``. A filter on that column reads only the rows that it keeps.
     """
-    if not Location(databases.sparkSession, source).is_mounted():
-        return _read_between_writes(databases, source, rows_per_piece, wait_seconds)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in (piece for batch in batches for piece in batch.to_pylist()):
-            try:
-                with open_database(piece["path"], wait_seconds) as database:
-                    yield from _batches(database, piece, piece["table_name"], piece["first_id"], piece["last_id"])
-            except READ_FAULTS as fault:
-                yield pa.RecordBatch.from_pylist([piece | {"problem": problem_of(fault)}], _ROWS)
-
-    pieces, n_pieces = materialize_counted(plan_pieces(databases, rows_per_piece, wait_seconds))
-    dealt = fan_out(pieces.where("problem IS NULL"), "path", "table_name", "first_id", at_most=n_pieces)
-    refused = pieces.where("problem IS NOT NULL").select(*_ORIGIN)
-    return materialize(dealt.mapInArrow(read, from_arrow_schema(_ROWS)).unionByName(refused, allowMissingColumns=True))
+    if Location(databases.sparkSession, source).is_mounted():
+        rows = _read_in_place(databases, rows_per_piece, wait_seconds)
+    else:
+        rows = _read_between_writes(databases, source, rows_per_piece, wait_seconds)
+    return rows if with_spans else rows.where("of_table IS NULL").drop(*_SPAN)
 
 
 def plan_pieces(databases: DataFrame, rows_per_piece: int, wait_seconds: float = WAIT_SECONDS) -> DataFrame:
@@ -127,10 +136,41 @@ def _marks_of(file: dict) -> dict[str, tuple[int, str]]:
 
 
 def _batches(database, file: dict, table: str, first: int, last: int) -> Iterator[pa.RecordBatch]:
-    origin = {"database_file": file["database_file"], "shard": file["shard"], "table_name": table}
+    """The rows of a range of ids, and then the span of each fetch."""
+    origin, spans = {"database_file": file["database_file"], "shard": file["shard"], "table_name": table}, []
     for rows in fetch_rows(database, table, first, last):
         shared = [pa.repeat(pa.scalar(origin.get(name), kind), len(rows)) for name, kind in _ORIGIN.items()]
-        yield pa.record_batch([*shared, [row[0] for row in rows], [row[1:] for row in rows]], schema=_ROWS)
+        ids, no_span = [row[0] for row in rows], [pa.nulls(len(rows), kind) for kind in _SPAN.values()]
+        yield pa.record_batch([*shared, ids, [row[1:] for row in rows], *no_span], schema=_ROWS)
+        spans.append(dict(zip(_SPAN, [table, len(ids), ids[0], ids[-1], mark_digest(rows[-1])])))
+    yield _notes(file, *spans)
+
+
+def _notes(file: dict, *notes: dict) -> pa.RecordBatch:
+    """Rows about a file, which belong to none of its tables."""
+    origin = {"database_file": file["database_file"], "shard": file["shard"]}
+    return pa.RecordBatch.from_pylist([origin | note for note in notes], _ROWS)
+
+
+def _write_by_table(rows: DataFrame) -> DataFrame:
+    return materialize_by(rows.withColumn("digest", row_digest(F.col("fields"))), "table_name", len(STORED_TABLES) + 1)
+
+
+def _read_in_place(databases: DataFrame, rows_per_piece: int, wait_seconds: float) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (piece for batch in batches for piece in batch.to_pylist()):
+            if piece["problem"]:
+                yield _notes(piece, {"problem": piece["problem"]})
+                continue
+            try:
+                with open_database(piece["path"], wait_seconds) as database:
+                    yield from _batches(database, piece, piece["table_name"], piece["first_id"], piece["last_id"])
+            except READ_FAULTS as fault:
+                yield _notes(piece, {"problem": problem_of(fault)})
+
+    pieces, n_pieces = materialize_counted(plan_pieces(databases, rows_per_piece, wait_seconds))
+    dealt = fan_out(pieces, "path", "table_name", "first_id", at_most=n_pieces)
+    return _write_by_table(dealt.mapInArrow(read, from_arrow_schema(_ROWS)))
 
 
 def _read_between_writes(databases: DataFrame, source: str, rows_per_piece: int, wait_seconds: float) -> DataFrame:
@@ -138,12 +178,12 @@ def _read_between_writes(databases: DataFrame, source: str, rows_per_piece: int,
     spark, deadline, parts = databases.sparkSession, time.monotonic() + wait_seconds, []
     databases = materialize(databases.select("database_file", "shard", "marks", "edition", "uris"))
     while True:
-        rows = materialize(_read_copies(databases, source, rows_per_piece))
+        rows = _write_by_table(_read_copies(databases, source, rows_per_piece))
         now = find_databases(spark, source).select("database_file", "edition", "uris")
         changed = databases.join(now, ["database_file", "edition"], "left_anti").drop("edition", "uris")
         changed, n_changed = materialize_counted(changed.join(now, "database_file", "left"))
-        lost = databases.join(rows, "database_file", "left_anti").select("database_file", "shard")
-        rows = rows.where("id IS NOT NULL OR problem IS NOT NULL").unionByName(_with_problem(lost, UNREADABLE), True)
+        lost = _with_problem(databases.join(rows.where("table_name IS NULL"), "database_file", "left_anti"), UNREADABLE)
+        rows = rows.dropna("all", subset=["id", "problem", "of_table"]).unionByName(lost, allowMissingColumns=True)
         parts.append(rows.join(changed, "database_file", "left_anti") if n_changed else rows)
         databases = changed
         if not n_changed or time.monotonic() > deadline:
@@ -187,4 +227,4 @@ def _spool_and_read(
                 problem = None
             except READ_FAULTS as fault:
                 problem = problem_of(fault)
-        yield pa.RecordBatch.from_pylist([file | {"problem": problem}], _ROWS)
+        yield _notes(file, {"problem": problem})

@@ -16,9 +16,9 @@ from patentloom.sources.files import UNREADABLE
 LOCKED = "locked"
 #: What reading a locked or damaged file raises.
 READ_FAULTS = sqlite3.DatabaseError, UnicodeDecodeError, EOFError
-#: What stands between the fields of a row in the text whose SHA-256 identifies it.
-FIELD_SEPARATOR = "\x1f"
 
+#: What stands between the fields of a row in the text whose SHA-256 identifies it.
+_FIELD_SEPARATOR = "\x1f"
 #: A read-only connection gets the last code while the journal of a stopped writer waits to be rolled back.
 _LOCK_CODES = sqlite3.SQLITE_BUSY, sqlite3.SQLITE_LOCKED, sqlite3.SQLITE_READONLY
 _CHARACTERS_PER_FETCH = 1 << 21
@@ -79,6 +79,11 @@ def fetch_rows(database: sqlite3.Connection, table: str, first: int, last: int)
         first = rows[-1][0] + 1
 
 
+def mark_digest(row: tuple) -> str:
+    """What a mark keeps of a fetched row, to tell later whether that row is still there."""
+    return hashlib.sha256(_FIELD_SEPARATOR.join(cell or "" for cell in row[1:]).encode()).hexdigest()
+
+
 def _select(database: sqlite3.Connection, table: str, first: int, last: int) -> sqlite3.Cursor:
     as_text = ", ".join(f"CAST({name} AS TEXT)" for name in STORED_COLUMNS[table])
     return database.execute(f"SELECT id, {as_text} FROM {table} WHERE id BETWEEN ? AND ? ORDER BY id", [first, last])
@@ -86,4 +91,4 @@ def _select(database: sqlite3.Connection, table: str, first: int, last: int) ->
 
 def _digest(database: sqlite3.Connection, table: str, row_id: int) -> str | None:
     row = _select(database, table, row_id, row_id).fetchone()
-    return row and hashlib.sha256(FIELD_SEPARATOR.join(cell or "" for cell in row[1:]).encode()).hexdigest()
+    return row and mark_digest(row)

@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from patentloom.persistence.table_set import TableSet
@@ -109,6 +109,23 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def scanned_rows():
+    """How many rows each file scan gives, in the plans of all that a block writes as Parquet."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, *arguments, **options):
+        leaves = writer._df._jdf.queryExecution().sparkPlan().collectLeaves()
+        for scan in map(leaves.apply, range(leaves.size())):
+            if scan.getClass().getSimpleName() == "FileSourceScanExec":
+                (scan.executeColumnar() if scan.supportsColumnar() else scan.execute()).count()
+                counts.append(scan.longMetric("numOutputRows").value())
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", count_and_write):
+        yield counts
+
+
 def remote_address(spark: SparkSession, folder: Path) -> str:
     """An address of a local folder that, like one in HDFS, only Spark can open."""
     name = f"m{uuid.uuid4().hex}"

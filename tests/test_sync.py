@@ -15,8 +15,8 @@ from patentloom.schemas import BACKWARD, STORED_COLUMNS
 from patentloom.sources import shard_databases
 from patentloom.sources.shard_databases import find_databases, read_databases
 from patentloom.sources.sqlite_files import fetch_rows, id_ranges, open_database
-from patentloom.sources.store import PatentStore
-from tests.support.tables import remote_address, settings, stopped_before_publishing
+from patentloom.sources.store import IMPORT_MARKS, PatentStore
+from tests.support.tables import remote_address, scanned_rows, settings, stopped_before_publishing
 
 MAIN, RANGE = "patent_data.db", "patent_data_US_0_100.db"
 
@@ -143,3 +143,24 @@ def test_a_growing_file_is_taken_up_at_its_mark_and_a_replaced_one_from_its_star
     commit(tmp_path / MAIN, "a new start")
     assert synced(spark, tmp_path, store) == {MAIN: ("copied", 1)}
     assert titles_in(spark, store)[1_000:] == ["beyond the damage", "a new start"]
+
+
+def test_new_rows_are_read_back_only_for_their_table_and_the_ledger(spark, tmp_path):
+    for n_rows in (2_000, 20_000):
+        commit(tmp_path / MAIN, *map(str, range(n_rows)))
+        with scanned_rows() as scans:
+            assert synced(spark, tmp_path, tmp_path / "store") == {MAIN: ("copied", n_rows)}
+        assert n_rows < sum(scans) < 2.2 * n_rows
+
+
+def test_null_empty_and_repeated_rows_are_copied_once_and_can_be_the_mark(spark, tmp_path):
+    titles, store = [*["x" * 800_000] * 4, "", "", None, None], tmp_path / "store"
+    commit(tmp_path / MAIN, *titles)
+    commit(tmp_path / RANGE)
+    assert synced(spark, tmp_path, store) == {MAIN: ("copied", 8), RANGE: ("unchanged", 0)}
+    [mark] = PatentStore(spark, str(store)).table(IMPORT_MARKS).collect()
+    commit(tmp_path / MAIN, None)
+    with open_database(tmp_path / MAIN, 0) as database:
+        assert id_ranges(database, {mark.table_name: (mark.id, mark.digest)}, 100) == [(BACKWARD, 9, 9)]
+    assert synced(spark, tmp_path, store) == {MAIN: ("copied", 1), RANGE: ("unchanged", 0)}
+    assert titles_in(spark, store) == [*titles, None]
