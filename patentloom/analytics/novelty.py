patent_text_novelty: stop shuffling every use of a term pair

Symptom: The query shuffled 452 MB for 0.02 GB of input, and broadcast 233 MB on a tenth of that input.
Evidence: Pairs crossed three exchanges as single rows: to be counted by year (114 MB), by pair (102 MB), and to be joined back (171 MB).
Fix: Pairs are now made where they are counted. Those of the 256 most used terms stay in place and get their history by a broadcast of at most 32,640 rows. Any other travels in its rarer term's list of partners, to tasks whose number follows the number of pairs. Terms travel as one string and patents as a number.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1197 -> 658 s, shuffle 5.91 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.22 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 491 -> 169 MB; at 6 GB of input CPU 5230 -> 2351 s, shuffle 34.27 -> 4.83 GB, spill 2.16 -> 0.00 GB, read 1.35 -> 1.31 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 1042 -> 277 MB; with hot keys, at 1 GB of input CPU 1258 -> 626 s, shuffle 5.89 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.22 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 491 -> 169 MB.

@@ -1,18 +1,29 @@
 """How new and how broad an invention is, judged by its words and by the industries around it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patentloom.functions.text import words
 from patentloom.operators.joins import lookup
+from patentloom.operators.ordering import number_rows
 from patentloom.operators.parallel import fan_out
 from patentloom.operators.stored import current_records, recorded_keys
-from patentloom.persistence.scratch import materialize
+from patentloom.persistence.scratch import materialize, materialize_measured
 from patentloom.schemas import SUBJECT_FIELDS
+from patentloom.session import parallelism
 
 MIN_TERM_LETTERS = 4
 #: A patent's pairs are made in pieces of so many first terms, so that a very long text spreads over many tasks.
 _TERMS_PER_PIECE = 256
+#: So many of the most used terms count as common. They form at most 32,640 pairs, whatever the number of patents.
+_COMMON_TERMS = 256
+#: A task sorts about so many pairs.
+_PAIRS_PER_TASK = 1_000_000
+#: A term that may have more pairs than this is cut into parts, which go to different tasks.
+_PAIRS_PER_PART = _PAIRS_PER_TASK // 4
+#: In a list of partners a pair takes a fraction of a row's room, so one task can make the lists for several.
+_SORTERS_PER_LISTER = 8
+_HISTORY = ["patent", "year", "first_year", "n_later"]
 
 
 def originality_and_generality(patents: DataFrame, edges: DataFrame, industries: DataFrame) -> DataFrame:
@@ -42,38 +53,96 @@ def text_novelty(patents: DataFrame, years: DataFrame) -> DataFrame:
     """Each dated patent's pairs of terms, those that no earlier year has, and how often later years use those.
 
     This follows Arts, Hou and Gomez (2021). A pair with a term that no other patent has is new and never reused, so
-    only the pairs of shared terms are written out.
+    only the pairs of shared terms are written out. Their uses are never shuffled one by one.
     """
     terms = F.array_distinct(F.filter(words(*SUBJECT_FIELDS), lambda word: F.length(word) >= MIN_TERM_LETTERS))
-    records = current_records(patents, terms.alias("terms")).select("publication_number", "terms")
-    dated = materialize(records.join(years.select("publication_number", "year").dropna(), "publication_number"))
-
-    pairs = _shared_term_pairs(dated)
-    firsts = pairs.groupBy("a", "b", "year").count().groupBy("a", "b").agg(
-        F.min("year").alias("first_year"), (F.sum("count") - F.min_by("count", "year")).alias("n_later")
+    records = current_records(patents, F.array_join(terms, " ").alias("terms")).select(
+        "publication_number",
+        F.monotonically_increasing_id().alias("patent"),
+        F.array_remove(F.split("terms", " "), "").alias("terms"),
     )
+    dated = records.join(years.select("publication_number", "year").dropna(), "publication_number")
+    dated = materialize(dated.withColumn("n_pairs", _n_pairs("size(terms)")))
+
     is_new = F.col("year") == F.col("first_year")
-    figures = lookup(pairs, firsts.where(F.col("n_later") > 0), ["a", "b"]).groupBy("publication_number").agg(
+    figures = _shared_term_pairs(dated).where(F.col("n_later") > 0).groupBy("patent").agg(
         F.count_if(~is_new).alias("n_old_pairs"), F.sum(F.when(is_new, F.col("n_later"))).alias("n_reuses")
     )
-    n_pairs = F.expr("bigint(size(terms)) * (size(terms) - 1) div 2")
-    return dated.join(figures, "publication_number", "left").select(
+    return dated.join(figures, "patent", "left").select(
         "publication_number",
         "year",
-        n_pairs.alias("n_pairs"),
-        (n_pairs - F.zeroifnull("n_old_pairs")).alias("n_new_pairs"),
+        "n_pairs",
+        (F.col("n_pairs") - F.zeroifnull("n_old_pairs")).alias("n_new_pairs"),
         F.zeroifnull("n_reuses").alias("n_reuses"),
     )
 
 
+def _n_pairs(n_terms: str) -> Column:
+    return F.expr(f"bigint({n_terms}) * ({n_terms} - 1) div 2")
+
+
 def _shared_term_pairs(dated: DataFrame) -> DataFrame:
-    """Each patent's pairs of terms that other patents have too, as integers with ``a`` below ``b``."""
-    uses = dated.select("publication_number", "year", F.explode("terms").alias("term"))
-    shared = uses.groupBy("term").count().where(F.col("count") > 1)
-    coded = lookup(uses, shared.select("term", F.monotonically_increasing_id().alias("code")), "term")
-    lists = coded.groupBy("publication_number", "year").agg(F.sort_array(F.collect_list("code")).alias("codes"))
-    starts = F.explode(F.sequence(F.lit(1), F.size("codes"), F.lit(_TERMS_PER_PIECE)))
-    pieces = fan_out(materialize(lists).withColumn("start", starts), "publication_number", "start")
-    first_terms = pieces.select("*", F.posexplode(F.slice("codes", "start", _TERMS_PER_PIECE)).alias("at", "a"))
-    later_terms = F.slice("codes", F.col("start") + F.col("at") + 1, F.size("codes"))
-    return first_terms.select("publication_number", "year", "a", F.explode(later_terms).alias("b"))
+    """A row for each pair of a patent's shared terms, with the pair's ``first_year`` and ``n_later`` uses after it."""
+    n_rare_pairs = F.sum(_n_pairs("size(codes)") - _n_pairs("n_common"))
+    lists, sizes = materialize_measured(_shared_terms(dated), n_rare_pairs=F.zeroifnull(n_rare_pairs))
+    return _common_pairs(lists).unionByName(_rare_pairs(lists, sizes["n_rare_pairs"] // _PAIRS_PER_TASK + 1))
+
+
+def _shared_terms(dated: DataFrame) -> DataFrame:
+    """Each patent's terms that other patents have too, as ``codes`` from the most used on, with their ``n_parts``."""
+    uses = dated.select("patent", "year", F.size("terms").alias("n_terms"), F.explode("terms").alias("term"))
+    counts = uses.groupBy("term").agg(F.count("*").alias("n_patents"), F.sum("n_terms").alias("most_pairs"))
+    shared = number_rows(materialize(counts.where(F.col("n_patents") > 1)), [F.desc("n_patents"), "term"], "code")
+    n_parts = F.ceil(F.col("most_pairs") / _PAIRS_PER_PART).cast("int").alias("n_parts")
+    coded = lookup(uses, shared.select("term", F.col("code").cast("int"), n_parts), "term")
+    lists = coded.groupBy("patent", "year").agg(
+        F.sort_array(F.collect_list(F.struct("code", "n_parts"))).alias("terms"),
+        F.count_if(F.col("code") < _COMMON_TERMS).cast("int").alias("n_common"),
+    )
+    return lists.select("patent", "year", F.col("terms.code").alias("codes"), "terms.n_parts", "n_common")
+
+
+def _common_pairs(lists: DataFrame) -> DataFrame:
+    """Pairs of two common terms are few and hot. Their uses stay where they are read, and their history is broadcast.
+
+    Making them three times costs less than counting them by year, which would multiply what each task passes on.
+    """
+    terms = lists.select("*", F.posexplode(F.slice("codes", 1, "n_common")).alias("at", "a"))
+    pairs, pair = terms.select("patent", "year", "a", F.explode(F.slice("codes", 1, "at")).alias("b")), ["a", "b"]
+    firsts = pairs.groupBy(*pair).agg(F.min("year").alias("first_year"), F.count("*").alias("n_uses"))
+    first_uses = pairs.join(F.broadcast(firsts), pair).where(F.col("year") <= F.col("first_year"))
+    history = first_uses.groupBy(*pair, "first_year").agg((F.max("n_uses") - F.count("*")).alias("n_later"))
+    return pairs.join(F.broadcast(history), pair).select(*_HISTORY)
+
+
+def _rare_pairs(lists: DataFrame, n_tasks: int) -> DataFrame:
+    """Any other pair travels in its rarer term's list of partners, and becomes a row in the task that has all its uses.
+
+    The lists are dealt out by some of the window's keys, so the window needs no shuffle of its own.
+    """
+    key, year = ["a", "part"], F.col("year")
+    dealt = _dealt(_partner_lists(lists, n_tasks // _SORTERS_PER_LISTER), n_tasks, *key).sortWithinPartitions(*key)
+    pairs, same_pair = dealt.select("*", F.explode("partners").alias("b")), Window.partitionBy(*key, "b")
+    pairs = pairs.withColumn("first_year", F.min(year).over(same_pair))
+    return pairs.withColumn("n_later", F.count_if(year > F.col("first_year")).over(same_pair)).select(*_HISTORY)
+
+
+def _partner_lists(lists: DataFrame, n_tasks: int) -> DataFrame:
+    """A patent's terms ``a`` that are not common, each with the terms before it as ``partners``, ``part`` by part."""
+
+    def part_of(partner: Column) -> Column:
+        return partner % F.col("n_parts")
+
+    starts = F.explode(F.sequence(F.col("n_common") + 1, F.size("codes"), F.lit(_TERMS_PER_PIECE)))
+    pieces = lists.where(F.size("codes") > F.col("n_common")).withColumn("start", starts)
+    first_terms = F.posexplode(F.slice("codes", "start", _TERMS_PER_PIECE)).alias("at", "a")
+    terms, place = _dealt(pieces, n_tasks, "patent", "start").select("*", first_terms), F.col("start") + F.col("at")
+    terms = terms.withColumns({"partners": F.slice("codes", 1, place - 1), "n_parts": F.element_at("n_parts", place)})
+    parts = terms.withColumn("part", F.explode(F.array_distinct(F.transform("partners", part_of))))
+    in_part = F.filter("partners", lambda partner: part_of(partner) == F.col("part"))
+    return parts.select("patent", "year", "a", "part", in_part.alias("partners"))
+
+
+def _dealt(rows: DataFrame, n_tasks: int, *keys: str) -> DataFrame:
+    """``fan_out``, over ``n_tasks`` if the session's partitions are too few."""
+    return rows.repartition(n_tasks, *keys) if n_tasks > parallelism(rows.sparkSession) else fan_out(rows, *keys)
