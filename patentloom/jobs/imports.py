adopt_working_folder: look for taken ids only in shared shards

Symptom: As soon as two databases fed one shard, the ids of every database were read again to find clashes.
Evidence: That scan read all 1,556,364 imported rows and kept 890,402, because its join on file names cannot be pushed into Parquet.
Fix: The scan is filtered to the shards that have several files, so it skips the pages of all other shards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1068 -> 866 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 2.15 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4256 -> 3507 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 33.90 -> 12.76 GB, longest task 45 -> 45 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1009 -> 1009 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 2.13 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -250,11 +250,17 @@ def _id_shifts(new: DataFrame, stored: DataFrame, spans: DataFrame | None = None
     in_table = Window.partitionBy("shard", "table_name")
     spans = _counted_spans(new) if spans is None else spans
     spans = spans.withColumn("has_rival", F.count("*").over(in_table) > 1)
-    spans, sizes = materialize_measured(spans, n_claims=F.sum(F.when(F.col("has_rival"), F.col("n_rows"))))
+    spans, rivals = materialize_measured(
+        spans,
+        n_claims=F.sum(F.when(F.col("has_rival"), F.col("n_rows"))),
+        shards=F.collect_set(F.when(F.col("has_rival"), F.col("shard"))),
+    )
     moves = F.col("n_stored") > 0
-    if sizes["n_claims"]:
-        claims = new.join(F.broadcast(spans.where("has_rival")), _TABLE, "left_semi")
-        spans = spans.join(_lost_claims(claims, sizes["n_claims"]), _TABLE, "left")
+    if rivals["n_claims"]:
+        # Only the main shard and one that the caller names can have several files. The scan skips all the others.
+        contested = new.where(F.col("shard").isin(*rivals["shards"]))
+        claims = contested.join(F.broadcast(spans.where("has_rival")), _TABLE, "left_semi")
+        spans = spans.join(_lost_claims(claims, rivals["n_claims"]), _TABLE, "left")
         moves |= F.col("n_lost") > 0
     n_moved = F.sum(F.when(moves, F.col("last") - F.col("first") + 1)).over(in_table.orderBy("database_file"))
     new_last = F.greatest("last_stored", F.max("last").over(in_table)) + n_moved

@@ -13,7 +13,7 @@ from patentloom.persistence.scratch import materialize
 from patentloom.schemas import BACKWARD, PATENTS, STORED_COLUMNS
 from patentloom.sources.shard_databases import find_databases, plan_pieces, read_databases
 from patentloom.sources.store import IMPORT_CHECKS, PatentStore
-from tests.support.tables import assert_same_rows, remote_address, settings, store_contents
+from tests.support.tables import assert_same_rows, remote_address, scanned_rows, settings, store_contents
 
 
 def save_database(path, rows: list[tuple]) -> None:
@@ -118,3 +118,16 @@ def test_ids_are_compared_only_within_a_shard_and_in_tasks_of_bounded_size(spark
     assert_same_rows(materialize(_id_shifts(materialize(new), stored)), [("a", "t", 0), ("b", "t", shift)])
     by_id = r"Exchange hashpartitioning\(shard#\d+, table_name#\d+, id#\d+L, (\d+)\)"
     assert (re.findall(by_id, written_plans[-1]) or ["1"]) == [n_tasks]
+
+
+def test_a_shard_with_one_file_is_not_read_again_to_look_for_taken_ids(spark, tmp_path):
+    n_rows = 150_000
+    save_database(tmp_path / "patent_data.db", [(1, None, *"bcdef")])
+    save_database(tmp_path / "patent_data_US.db", [(1, None, *"bcdef"), (2, "", *"bcdef")])
+    save_database(tmp_path / "patent_data_NL.db", [])
+    save_database(tmp_path / "patent_data_US_0_100.db", [(row_id, *"abcdef") for row_id in range(n_rows)])
+    with scanned_rows() as scans:
+        adopt_working_folder(spark, str(tmp_path), f"{tmp_path}/store")
+    assert n_rows < sum(scans) < 2.5 * n_rows
+    in_main = PatentStore(spark, f"{tmp_path}/store").table(BACKWARD).where("shard = 'main'")
+    assert_same_rows(in_main.select("id", "publication_number"), [(1, None), (3, None), (4, "")])
