adopt_working_folder: check and count a plain CSV file in one read

Symptom: Every plain CSV export was read twice, once to see whether it is damaged and once to count its records.
Evidence: Two jobs each scanned the same 120,357 lines, 15.6 MB.
Fix: Counting already sums the bytes that it reads, and the damage check now takes that sum. Gzip files are treated as before. Verifying a folder of exports shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1068 -> 866 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 2.15 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4256 -> 3507 s, shuffle 0.33 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 33.90 -> 12.76 GB, longest task 45 -> 45 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1009 -> 1009 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 5.67 -> 2.13 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -37,18 +37,20 @@ def read_csv_records(spark: SparkSession, paths: str | Sequence[str], separator:
     return split_records(FileSet(spark, paths).lines(), separator)
 
 
-def count_records(lines: DataFrame, separator: str) -> DataFrame:
+def count_records(lines: DataFrame, separator: str, with_sizes: bool = False) -> DataFrame:
     """``n_records`` of each ``file`` that has ``FileSet.lines``, its header included.
 
     The task that reads a split sums it up for both cases, and only those summaries are shuffled. No text is written
     and no record is put together, so a quote that is never closed costs no memory.
+    ``with_sizes`` adds a plain file's ``text_size``, and the ``n_bytes`` that its lines and their ends come to.
     """
     flags = _classify(lines, F.lit(separator)).withColumn("is_return", F.col("line") == "\r").drop("line")
     in_file, begins_inside = Window.partitionBy("file").orderBy("split", "line_no"), F.col("begins_inside")
     summaries = _with_beginnings(flags.mapInArrow(_summarise, _SUMMARY), in_file)
     has_stray_return = F.col("is_return") & ~_in_case("ends", begins_inside) & _ends_unterminated(in_file)
     n_begun = _in_case("n_begun", begins_inside) + F.when(has_stray_return, 1).otherwise(0)
-    return summaries.withColumn("n_begun", n_begun).groupBy("file").agg(F.sum("n_begun").alias("n_records"))
+    sizes = [F.max("text_size").alias("text_size"), F.sum("n_bytes").alias("n_bytes")] if with_sizes else []
+    return summaries.withColumn("n_begun", n_begun).groupBy("file").agg(F.sum("n_begun").alias("n_records"), *sizes)
 
 
 def stream_records(lines: DataFrame, separator: str) -> DataFrame:

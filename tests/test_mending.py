@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from patentloom.jobs import delivery
 from patentloom.operators.reconcile import compare_values
 from patentloom.persistence.location import Location
+from patentloom.persistence.scratch import materialize
 from patentloom.persistence.table_set import TableSet
 from patentloom.schemas import BACKWARD, FORWARD, LITERATURE, PATENTS, export_schema
 from patentloom.session import parallelism
@@ -20,7 +21,7 @@ from patentloom.sources.exports import ExportFolder
 from patentloom.sources.files import FileSet
 from patentloom.sources.store import PatentStore
 from tests.support.samples import stored
-from tests.support.tables import Stopped, assert_same_rows, remote_address, settings, write_rows
+from tests.support.tables import Stopped, assert_same_rows, remote_address, scanned_rows, settings, write_rows
 
 HEADER = ",".join(export_schema(FORWARD).names)
 TITLES = [random.Random(at).randbytes(40).hex() for at in range(3_000)]
@@ -196,3 +197,31 @@ def test_a_folder_of_many_files_is_set_aside_in_one_move_and_a_stop_after_it_los
     assert_same_rows(report, [(PATENTS, 0), (BACKWARD, 2), (LITERATURE, 0), (FORWARD, 2)])
     assert stale.items() <= {(name.split("/", 1)[1], text) for name, text in contents_of(old / "_replaced").items()}
     assert len(contents_of(old / "US_0_1")) == 4 and (old / f"US_0_1/{FORWARD}/notes.txt").read_bytes() == b"kept"
+
+
+def test_a_plain_file_is_checked_and_counted_in_one_read(spark, tmp_path):
+    folder = lay_out(tmp_path, {f"main/{FORWARD}.csv": export_of(TITLES)})
+    with scanned_rows() as scans:
+        counts = materialize(deliveries.open_delivery(spark, folder).record_counts())
+    assert_same_rows(counts, [("main", FORWARD, len(TITLES), False)])
+    assert len(TITLES) < sum(scans) < 1.1 * len(TITLES)
+
+
+def test_counting_finds_empty_and_unreadable_plain_files_among_others(spark, tmp_path):
+    unreadable, empty = f"US_0_1/{FORWARD}.csv", f"main/{PATENTS}.csv"
+    # Hadoop keeps a checksum beside this file, which its next content will not match.
+    (Location(spark, str(tmp_path)) / unreadable).create("id\n1\n")
+    files = {
+        unreadable: b"id\n2\n",
+        empty: b"",
+        f"main/{LITERATURE}.csv": b"id\n",
+        f"main/{BACKWARD}.csv": b'\xef\xbb\xbfid\r\n1,"a\nb"\r\n\r\n1,"a\nb"\r\n\xff,"open',
+        f"main/{FORWARD}/1.csv": export_of(["a", ""]),
+        f"main/{FORWARD}/2.csv.gz": PACKED,
+    }
+    found = deliveries.open_delivery(spark, lay_out(tmp_path, files))
+    in_main = {PATENTS: 0, LITERATURE: 0, BACKWARD: 3, FORWARD: len(TITLES) + 2}
+    expected = [("US_0_1", FORWARD, 0, True), *(("main", table, n, False) for table, n in in_main.items())]
+    assert_same_rows(found.record_counts(), expected)
+    damaged = found.files.select("file_name", "damage").dropna()
+    assert_same_rows(damaged, [(unreadable, "unreadable"), (empty, "zero_bytes")])
